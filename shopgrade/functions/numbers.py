@@ -50,6 +50,11 @@ def ratio_or_infinity(numerator: Column, denominator: Column) -> Column:
     return F.when(denominator == 0, unbounded).otherwise(F.try_divide(numerator, denominator))
 
 
+def round_half_up(value: Column, decimals: int) -> Column:
+    """Round so that an exact half goes up, on whichever side of it the noise of floating point has left the value."""
+    return F.round(F.round(value, decimals + 3), decimals)
+
+
 def clip(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
     """Limit a value to a range. Null stays null, so an absent score never turns into a poor one."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))

@@ -18,6 +18,7 @@ from shopgrade.config import (
     ScoringOptions,
 )
 from shopgrade.functions.arrays import let, record, total
+from shopgrade.functions.numbers import round_half_up
 from shopgrade.operators.panel import PANEL_COLUMNS, factor_columns, factor_means, monthly_panel, recent_months
 from shopgrade.operators.relational import evaluate_once
 from shopgrade.operators.scoring import apply_scorecard, is_scored, scale_score, weighted_factors, with_features
@@ -65,7 +66,7 @@ def reason_codes(scores: DataFrame, card: Scorecard, reasons: int = 3) -> DataFr
     """Name the factors that cost each scored client the most points; ties go by the scorecard's order."""
 
     def loss(place: int, name: str) -> Column:
-        points = F.round(MAX_SCORE * card.weights[name] * (1 - F.col(name)), 6)
+        points = round_half_up(MAX_SCORE * card.weights[name] * (1 - F.col(name)), 6)
         return record(points_lost=points, priority=F.lit(-place), factor=F.lit(name), factor_value=F.col(name))
 
     losses = F.sort_array(F.array(*[loss(place, name) for place, name in enumerate(FACTORS)]), asc=False)
