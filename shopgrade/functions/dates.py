@@ -27,18 +27,21 @@ _PLAIN_DAY = rf"^{_YEAR}-\d\d-\d\d"
 _PLAIN_INSTANT = rf"{_PLAIN_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:?\d\d)\z"
 
 
-def _day_of_digits(text: Column, day: Column) -> Column:
-    return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), day).try_cast("date")
+def is_period(text: Column) -> Column:
+    """Whether the text is exactly six digits, YYYYMM, that name a real month."""
+    return text.rlike(rf"^{_YEAR}(?:0[1-9]|1[0-2])\z")
 
 
 def parse_period(text: Column) -> Column:
-    """Read exactly six digits, YYYYMM, as the first day of that month; anything else is null."""
-    return F.when(text.rlike(rf"^{_YEAR}\d\d\z"), _day_of_digits(text, F.lit("01")))
+    """Read YYYYMM as the first day of that month; anything else is null."""
+    year, month = F.substring(text, 1, 4).try_cast("int"), F.substring(text, 5, 2).try_cast("int")
+    return F.when(is_period(text), F.make_date(year, month, F.lit(1)))
 
 
 def parse_compact_date(text: Column) -> Column:
     """Read exactly eight digits, YYYYMMDD, as a day; anything else is null."""
-    return F.when(text.rlike(rf"^{_YEAR}\d{{4}}\z"), _day_of_digits(text, F.substring(text, 7, 2)))
+    dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when(text.rlike(rf"^{_YEAR}\d{{4}}\z"), dashed.try_cast("date"))
 
 
 def parse_date(text: Column) -> Column:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from shopgrade.config import ScoringOptions
 from shopgrade.gold import StoredGold
 from shopgrade.jobs.score import store_scores
-from shopgrade.jobs.transform import digest_for_loading, load_snapshots, store_digests
+from shopgrade.jobs.transform import digest_for_loading, store_digests
 from shopgrade.operators.digest import verdicts
 from shopgrade.operators.manifest import SOURCE_KEY, asks_for, compare_with_cursor, snapshot_manifest
-from shopgrade.operators.relational import latest_by
-from shopgrade.operators.scoring import score_clients, score_requests
+from shopgrade.operators.relational import latest_by, salted_join
+from shopgrade.operators.scoring import score_listed, score_requests
 from shopgrade.operators.signals import Signals
-from shopgrade.sources.snapshots import VERSION_KEY
+from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
 from shopgrade.sources.tables import read_table_if_present
 from shopgrade.storage.schemas import CURSOR
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import KeyedTable
 
 _OUTCOMES = ("unchanged", "loaded", "failed")
+_REQUEST_COLUMNS = ("client_key", "request_id", "platforms", "months_back", "aggregate_last_n")
 
 
 def _loaded(outcomes: DataFrame) -> DataFrame:
@@ -62,11 +63,12 @@ class Refresh:
 
     def adopt(self, cursor: DataFrame) -> None:
         """Take over from an earlier system: store its cursor, and load the versions that it says were loaded."""
-        reached = compare_with_cursor(snapshot_manifest(self.objects), cursor).select(
-            "client_key", "folder", F.regexp_extract("last_generation", r"^-?\d+\z", 0).alias("reached")
-        )
-        behind = F.col("generation") <= F.col("reached").try_cast("decimal(38, 0)")
-        load_snapshots(self.objects.join(materialize(reached), ["client_key", "folder"]).where(behind), self.gold)
+        reached = F.regexp_extract("last_generation", r"^-?\d+\z", 0).try_cast("decimal(38, 0)").alias("reached")
+        limits = compare_with_cursor(snapshot_manifest(self.objects), cursor).select("client_key", "folder", reached)
+        versions = select_snapshots(self.objects).select(*VERSION_KEY).distinct()
+        limited = salted_join(versions, limits, ["client_key", "folder"], spread_by="generation")
+        loaded = materialize(limited.where(F.col("generation") <= F.col("reached")))
+        store_digests(digest_for_loading(self.objects, versions=loaded), self.gold)
         self.cursor.upsert(cursor)
 
     def load_changes(self, requests: DataFrame | None = None) -> DataFrame:
@@ -79,23 +81,22 @@ class Refresh:
             requested = manifest.join(requests.select("client_key", "platforms"), "client_key")
             manifest = requested.where(asks_for(F.col("platforms"), F.col("platform"))).drop("platforms")
         compared = materialize(compare_with_cursor(manifest, self.cursor.read()))
-        changed = compared.where(F.isnotnull("change"))
-        digests = digest_for_loading(self.objects.join(changed, list(VERSION_KEY), "left_semi"))
+        digests = digest_for_loading(self.objects, versions=compared.where(F.isnotnull("change")))
         store_digests(digests, self.gold, keep_newer=False)
 
         outcome = F.when(F.isnull("change"), "unchanged").when(F.col("accepted"), "loaded").otherwise("failed")
-        judged = compared.join(verdicts(digests), [*VERSION_KEY, "platform"], "left")
-        return materialize(judged.select(*SOURCE_KEY, "generation", outcome.alias("outcome")))
+        checked = compared.join(verdicts(digests), [*VERSION_KEY, "platform"], "left")
+        return materialize(checked.select(*SOURCE_KEY, "generation", outcome.alias("outcome")))
 
     def rescore(self, outcomes: DataFrame, requests: DataFrame | None = None) -> DataFrame:
         """Score the clients with a loaded snapshot, even one that yielded no rows, and store their scores."""
         affected = _loaded(outcomes).select("client_key")
         web_daily = read_table_if_present(self.objects.sparkSession, "ga_daily", self.web_daily_path)
         if requests is None:
-            signals = Signals.from_gold(self.gold, web_daily, self.options.lookback_start).of_clients(affected)
-            results = score_clients(signals, self.options, affected)
+            signals = Signals.from_gold(self.gold, web_daily, self.options.lookback_start)
+            results = score_listed(signals, self.options, affected)
         else:
-            signals = Signals.from_gold(self.gold, web_daily).of_clients(affected)
+            signals = Signals.from_gold(self.gold, web_daily)
             results = score_requests(signals, requests.join(affected, "client_key", "left_semi"), self.options)
         return store_scores(results.select("client_key", "status", "score"), self.score_path)
 
@@ -113,12 +114,13 @@ class Refresh:
         """
         if requests is not None:
             latest = latest_by(requests, ["client_key"], "requested_at", "request_id")
-            requests = materialize(latest.select("client_key", "request_id", "platforms", "months_back", "aggregate_last_n"))
+            requests = materialize(latest.select(*_REQUEST_COLUMNS))
         outcomes = self.load_changes(requests)
         results = self.rescore(outcomes, requests)
         self.advance_cursor(outcomes)
 
-        report = outcomes.groupBy("client_key").agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES])
+        counts = [F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES]
+        report = outcomes.groupBy("client_key").agg(*counts)
         if requests is not None:
             report = requests.select("client_key", "request_id").join(report, "client_key", "left").fillna(0, _OUTCOMES)
         skipped = F.col("loaded") == 0

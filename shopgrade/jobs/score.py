@@ -9,7 +9,7 @@ from shopgrade.config import MAX_SCORE, ScoringOptions
 from shopgrade.gold import StoredGold
 from shopgrade.operators.digest import digest
 from shopgrade.operators.overlays import OVERLAY_EXTRACTS
-from shopgrade.operators.scoring import is_scored, score_clients
+from shopgrade.operators.scoring import is_scored, score_clients, score_listed
 from shopgrade.operators.signals import Signals
 from shopgrade.sources.tables import read_table_if_present
 from shopgrade.storage.schemas import SCORE_LOG, SCORES
@@ -55,7 +55,7 @@ def score(
         web_daily_path: The daily web table. If there is none, traffic comes from the monthly gold table.
         overlays_from: A snapshot store from which to take the catalogue and debt bureau overlays.
         clients: Score only the clients named here.
-        roster: Clients to report on even if there is no data for them; by default, `clients`.
+        roster: When all are scored, clients to report on even if there is no data for them.
 
     Returns:
         One row for each client, with its `status` and, if that is `scored`, the score and its breakdown.
@@ -65,5 +65,5 @@ def score(
     if overlays_from is not None:
         signals = signals.with_overlays(materialize(digest(overlays_from, OVERLAY_EXTRACTS)))
     if clients is not None:
-        signals = signals.of_clients(clients)
-    return store_scores(score_clients(signals, options, clients if roster is None else roster), score_path)
+        return store_scores(score_listed(signals, options, clients), score_path)
+    return store_scores(score_clients(signals, options, roster), score_path)

@@ -12,7 +12,7 @@ from shopgrade.functions.numbers import or_zero
 from shopgrade.gold import GOLD_TABLES, PAID_SALES_MONTHLY, SALES_MONTHLY, GoldTable, StoredGold, version_precedence
 from shopgrade.operators.digest import digest, extracted, is_accepted
 from shopgrade.operators.manifest import SOURCE_KEY
-from shopgrade.operators.relational import union_all
+from shopgrade.operators.relational import prefilter, union_all
 from shopgrade.platforms import platform_named
 from shopgrade.sources.snapshots import VERSION_KEY, snapshot_path
 from shopgrade.storage.scratch import materialize
@@ -25,9 +25,20 @@ def _run_together(spark: SparkSession, writes: Sequence[Callable[[], object]]) -
             outcome.result()
 
 
-def digest_for_loading(objects: DataFrame, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:
-    """Read every snapshot that feeds `tables` once, and keep what it yields or, if it is rejected, its body."""
-    return materialize(digest(objects, [table.extract for table in tables], keep_rejected_bodies=True))
+def digest_for_loading(
+    objects: DataFrame, tables: Sequence[GoldTable] = GOLD_TABLES, versions: DataFrame | None = None
+) -> DataFrame:
+    """Read every snapshot that feeds `tables` once, and keep what it yields or, if it is rejected, its body.
+
+    `versions`, with one row for each wanted version, restricts the snapshots. They are picked roughly before parsing
+    and exactly after it, so bodies are not shuffled however many are wanted.
+    """
+    if versions is not None:
+        objects = prefilter(objects, versions, VERSION_KEY)
+    digests = digest(objects, [table.extract for table in tables], keep_rejected_bodies=True)
+    if versions is not None:
+        digests = digests.join(versions.select(*VERSION_KEY), list(VERSION_KEY))
+    return materialize(digests)
 
 
 def quarantine_rejected(digests: DataFrame, gold: StoredGold) -> None:

@@ -61,7 +61,8 @@ def delinquency_examples(debts: DataFrame, orders: DataFrame) -> DataFrame:
             "order_trend": F.log1p(summed(F.col("states"), -2)) - F.log1p(summed(F.col("states"), -5, -3)),
         }
     )
-    return described.where((grade < BAD_GRADE) & F.isnotnull("label")).select("client_key", "month", "label", *_FEATURES)
+    examples = described.where((grade < BAD_GRADE) & F.isnotnull("label"))
+    return examples.select("client_key", "month", "label", *_FEATURES)
 
 
 def predict_delinquency(examples: DataFrame, train_until: date, first_month: date, last_month: date) -> DataFrame:

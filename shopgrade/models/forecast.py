@@ -1,21 +1,26 @@
 """Forecasting each merchant's web revenue for a coming month.
 
-The forecast is an exponentially weighted mean of the logarithm of revenue per day. How fast old months fade, and the
-drift from one month to the next, are learned from the whole portfolio's one-step errors in earlier months.
+Revenue is traffic times revenue per visit. Traffic is measured well and moves for real, while revenue per visit is
+noisy, so each is smoothed at its own pace, on a logarithmic scale. The two paces and the drift from one month to the
+next are learned from the whole portfolio's one-step errors in earlier months.
 """
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import total
+from shopgrade.functions.arrays import record, total
 from shopgrade.functions.dates import month_number, month_of
+from shopgrade.functions.numbers import or_zero
 from shopgrade.operators.web import web_days
 from shopgrade.storage.scratch import materialize
 
 # The candidates for the share of its weight that a month keeps with each month of age.
-_DECAYS = (0.5, 0.1, 0.3, 0.7, 0.9)
+_TRAFFIC_DECAYS = (0.1, 0.4, 0.7)
+_VALUE_DECAYS = (0.4, 0.7, 1.0)
+_UNTRAINED = {"traffic_decay": 0.4, "value_decay": 0.7, "drift": 0.0}
 
 # A forecast rests on the months just before it, and needs revenue in some of them.
 _HISTORY_MONTHS = 6
@@ -23,36 +28,53 @@ _LEAST_MONTHS = 3
 
 
 def _revenue_months(web_daily: DataFrame, since: date | None) -> DataFrame:
-    """Months with positive revenue. `level` is per day covered, so that a first, partial month doesn't look poor."""
+    """Months with positive revenue. Rates are per day covered, so that a first, partial month doesn't look poor."""
     days_covered = F.datediff(F.max("report_date"), F.min("report_date")) + 1
-    months = (
-        web_days(web_daily, since)
-        .groupBy("client_key", month_of("report_date").alias("month"))
-        .agg(F.sum("revenue").alias("revenue"), F.log(F.sum("revenue") / days_covered).alias("level"))
+    months = web_days(web_daily, since).groupBy("client_key", month_of("report_date").alias("month"))
+    totals = months.agg(
+        F.sum("revenue").alias("revenue"),
+        F.log(F.sum("revenue") / days_covered).alias("daily_revenue"),
+        F.log(F.sum("sessions") / days_covered).alias("daily_traffic"),
     )
-    return months.where(F.col("revenue") > 0).withColumn("month_number", month_number("month"))
+    return totals.where(F.col("revenue") > 0).withColumn("month_number", month_number("month"))
 
 
-def _log_forecast(history: Column, month: Column, decay: float) -> Column:
-    weights = F.transform(history, lambda past: F.pow(F.lit(decay), month_number(month) - past["month_number"]))
-    weighted = F.zip_with(weights, history, lambda weight, past: weight * past["level"])
-    return total(weighted, "double") / total(weights, "double") + F.log(F.day(F.last_day(month)))
+def _past_month() -> Column:
+    return F.struct("month_number", "revenue", "daily_revenue", "daily_traffic")
 
 
-def _learn(months: DataFrame) -> tuple[float, float]:
-    """The decay with the least mean absolute error, and the median error that is left with it."""
+def _smoothed(rate: str, decay: str) -> Column:
+    """The exponentially weighted mean of a rate over the months of `history` that have it."""
+    known = F.filter("history", lambda past: past[rate].isNotNull())
+    weights = F.transform(known, lambda past: F.pow(decay, month_number("month") - past["month_number"]))
+    weighted = F.zip_with(weights, known[rate], lambda weight, value: weight * value)
+    return F.try_divide(total(weighted, "double"), total(weights, "double"))
+
+
+def _log_forecast() -> Column:
+    traffic_change = _smoothed("daily_traffic", "traffic_decay") - _smoothed("daily_traffic", "value_decay")
+    return _smoothed("daily_revenue", "value_decay") + or_zero(traffic_change) + F.log(F.day(F.last_day("month")))
+
+
+def _learn(months: DataFrame) -> dict[str, float]:
+    """The two decays with the least mean absolute error, and as `drift` the median error that is left with them."""
     before = Window.partitionBy("client_key").orderBy("month_number").rangeBetween(-_HISTORY_MONTHS, -1)
-    cases = months.withColumn("history", F.collect_list(F.struct("month_number", "level")).over(before))
-    errors = [F.log("revenue") - _log_forecast(F.col("history"), F.col("month"), decay) for decay in _DECAYS]
+    candidates = [
+        record(traffic_decay=F.lit(traffic), value_decay=F.lit(value))
+        for traffic, value in product(_TRAFFIC_DECAYS, _VALUE_DECAYS)
+    ]
     best = (
-        cases.where(F.array_size("history") >= _LEAST_MONTHS)
-        .select(F.posexplode(F.array(errors)).alias("candidate", "error"))
-        .groupBy("candidate")
+        months.withColumn("history", F.collect_list(_past_month()).over(before))
+        .where(F.array_size("history") >= _LEAST_MONTHS)
+        .select("*", F.inline(F.array(candidates)))
+        .withColumn("error", F.log("revenue") - _log_forecast())
+        .groupBy("traffic_decay", "value_decay")
         .agg(F.avg(F.abs("error")).alias("loss"), F.percentile_approx("error", 0.5).alias("drift"))
-        .orderBy("loss", "candidate")
+        .orderBy(F.round("loss", 9), "traffic_decay", "value_decay")
+        .drop("loss")
         .first()
     )
-    return (_DECAYS[best.candidate], best.drift) if best else (_DECAYS[0], 0.0)
+    return best.asDict() if best else _UNTRAINED
 
 
 def forecast_revenue(web_daily: DataFrame, month: date, since: date | None = None) -> DataFrame:
@@ -62,18 +84,19 @@ def forecast_revenue(web_daily: DataFrame, month: date, since: date | None = Non
     """
     months = materialize(_revenue_months(web_daily, since))
     past = F.col("month") < month
-    decay, drift = _learn(months.where(past))
+    model = {name: F.lit(value) for name, value in _learn(months.where(past)).items()}
     clients = (
         months.where(F.col("month").between(F.add_months(F.lit(month), -_HISTORY_MONTHS), month))
         .groupBy("client_key")
         .agg(
-            F.sort_array(F.collect_list(F.when(past, F.struct("month_number", "level", "revenue")))).alias("history"),
+            F.sort_array(F.collect_list(F.when(past, _past_month()))).alias("history"),
             F.max(F.when(~past, F.col("revenue"))).alias("actual"),
         )
+        .withColumns({**model, "month": F.lit(month)})
     )
     return clients.where(F.array_size("history") >= _LEAST_MONTHS).select(
         "client_key",
         F.element_at("history", -1)["revenue"].alias("last_revenue"),
         "actual",
-        F.exp(_log_forecast(F.col("history"), F.lit(month), decay) + drift).alias("forecast"),
+        F.exp(_log_forecast() + F.col("drift")).alias("forecast"),
     )

@@ -16,7 +16,7 @@ from shopgrade.storage.scratch import materialize
 
 _AREAS = ("orders", "traffic", "video")
 
-# The least evidence on which an area is judged.
+# The least evidence on which an area is rated.
 _LEAST_ORDERS = 20
 _LEAST_DAYS = 14
 _LEAST_VIEWS = 1000
@@ -71,8 +71,8 @@ def _traffic_signals(web_daily: DataFrame) -> DataFrame:
         F.log((F.sum("transactions") + 1) / F.sum("sessions")).alias("conversion"),
         (F.max(F.log("sessions")) - F.avg(F.log("sessions"))).alias("burst"),
     )
-    judged = clients.where(F.col("days") >= _LEAST_DAYS)
-    return _signals(judged, "traffic", conversion_rate=F.col("conversion"), session_burst=F.col("burst"))
+    rated = clients.where(F.col("days") >= _LEAST_DAYS)
+    return _signals(rated, "traffic", conversion_rate=F.col("conversion"), session_burst=F.col("burst"))
 
 
 def _video_signals(video_records: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def detect_inflation(
     """Rate each merchant with enough evidence in any area, in robust standard deviations above the portfolio.
 
     `suspicion` is the highest of the three areas' figures, `strongest_signal` names its cause, and `inflated` tells
-    whether it exceeds `threshold`. An area's figure is null where there is too little to judge.
+    whether it exceeds `threshold`. An area's figure is null where there is too little evidence.
     """
     measured = [_order_signals(orders), _traffic_signals(web_daily), _video_signals(video_records)]
     signals = materialize(union_all(measured).where(F.isnotnull("value")))

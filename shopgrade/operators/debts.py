@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.arrays import record
 from shopgrade.functions.commerce import BAD_GRADE, BEST_GRADE, CRITICAL_GRADE, DEBT_WINDOW_MONTHS, WORST_GRADE
-from shopgrade.functions.dates import month_number, parse_period
+from shopgrade.functions.dates import is_period, month_number, parse_period
 from shopgrade.functions.numbers import clip, or_zero
 from shopgrade.functions.text import or_blank, strip
 from shopgrade.operators.relational import latest_by
@@ -24,13 +24,12 @@ def graded_loans(debts: DataFrame, first_month: date | None = None, last_month:
         debts = debts.where(F.col("periodo") >= f"{first_month:%Y%m}")
     if last_month is not None:
         debts = debts.where(F.col("periodo") <= f"{last_month:%Y%m}")
-    loans = debts.select(
+    return debts.where(is_period(F.col("periodo"))).select(
         "client_key",
         parse_period(F.col("periodo")).alias("month"),
         or_blank(F.col("entidad")).alias("lender"),
         or_zero(F.col("situacion")).cast("bigint").alias("grade"),
     )
-    return loans.where(F.isnotnull("month"))
 
 
 def _owed(loans: DataFrame) -> DataFrame:
@@ -150,7 +149,7 @@ def delinquency_spells(debts: DataFrame) -> DataFrame:
 
 
 def lender_exposure(debts: DataFrame, scores: DataFrame, first_month: date, last_month: date) -> DataFrame:
-    """For each lender: its clients in the given months, how many are bad with it or only elsewhere, and their scores."""
+    """For each lender: its clients in the given months, those bad with it or only elsewhere, and their scores."""
     owed = _owed(graded_loans(debts, first_month, last_month))
     relations = owed.groupBy("client_key", "lender").agg((F.max("grade") >= BAD_GRADE).alias("bad"))
     bad_anywhere = F.bool_or("bad").over(Window.partitionBy("client_key"))

@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgrade.config import ScoringOptions
+from shopgrade.config import FACTORS, MAX_SCORE, Scorecard, ScoringOptions
 from shopgrade.functions.dates import utc_day
 from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, VIDEO_ROLLUP, DerivedGold
 from shopgrade.operators.digest import extracted
 from shopgrade.operators.relational import as_of_join
-from shopgrade.operators.scoring import is_scored, score_subjects
+from shopgrade.operators.scoring import apply_scorecard, is_scored, scoring_inputs
 from shopgrade.operators.signals import Signals
 from shopgrade.operators.terms import Terms
 from shopgrade.operators.web import sum_by_month, web_days
@@ -50,7 +50,26 @@ def score_history(digests: DataFrame, web_daily: DataFrame, days: Sequence[date]
         video_rollup=gold.read(VIDEO_ROLLUP),
         subject=("as_of", "client_key"),
     )
-    return score_subjects(signals, replace(Terms.fixed(options), as_of=F.col("as_of"))).where(is_scored())
+    terms = replace(Terms.fixed(options), as_of=F.col("as_of"))
+    return apply_scorecard(scoring_inputs(signals, terms), terms).where(is_scored())
+
+
+def score_changes(history: DataFrame, card: Scorecard) -> DataFrame:
+    """Split each move of a client's score since its previous scored day into the points that each factor brought."""
+    by_day = Window.partitionBy("client_key").orderBy("as_of")
+
+    def gain(name: str) -> Column:
+        return F.col(name) - F.lag(name).over(by_day)
+
+    changes = history.select(
+        "client_key",
+        "as_of",
+        F.lag("as_of").over(by_day).alias("previous_as_of"),
+        "score",
+        gain("score").alias("change"),
+        *[(MAX_SCORE * card.weights[name] * gain(name)).alias(f"{name}_points") for name in FACTORS],
+    )
+    return changes.where(F.isnotnull("previous_as_of"))
 
 
 def sales_restatements(digests: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
-    ends = union_all([edges.select("node", F.lit(True).alias("has_parent")), edges.select(F.col("parent").alias("node"))])
+    children = edges.select("node", F.lit(True).alias("has_parent"))
+    ends = union_all([children, edges.select(F.col("parent").alias("node"))])
     degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.bool_or("has_parent").alias("has_parent"))
     return degrees.where(F.col("has_parent") & (F.col("degree") > 1)).isEmpty()
 

@@ -83,6 +83,20 @@ def outcomes_by_score(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("score").agg(F.count("*").alias("n_clients"), F.count_if("bad").alias("n_bad"))
 
 
+def approval_cutoffs(outcomes: DataFrame) -> DataFrame:
+    """Take each score as the least to approve: the share approved, their bad rate and the share of bad refused."""
+    at_or_above = Window.orderBy(F.desc("score"))
+    everyone = at_or_above.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    approved, bad_approved = F.sum("n_clients").over(at_or_above), F.sum("n_bad").over(at_or_above)
+    return outcomes_by_score(outcomes).select(
+        F.col("score").alias("cut_off"),
+        approved.alias("n_approved"),
+        (approved / F.sum("n_clients").over(everyone)).alias("approval_rate"),
+        (bad_approved / approved).alias("bad_rate"),
+        (1 - F.try_divide(bad_approved, F.sum("n_bad").over(everyone))).alias("bad_refused_share"),
+    )
+
+
 def backtest(outcomes: DataFrame) -> DataFrame:
     """Bad rates for each score band, and as `auc` the chance that a good client outscores a bad one."""
     n_good = F.col("n_clients") - F.col("n_bad")

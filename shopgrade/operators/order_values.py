@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.numbers import or_zero
 from shopgrade.operators.orders import current_orders
-from shopgrade.operators.relational import union_all
 from shopgrade.storage.scratch import materialize
 
 _GROUP = ["client_key", "currency"]
@@ -14,8 +13,8 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # The rank error of the quantile sketches is at most one over this.
 _QUANTILE_ACCURACY = 1000
 
-# Totals in one bucket differ by about 1%.
-_BUCKETS_PER_DOUBLING = 64
+# Totals in one bucket differ by about 2%.
+_BUCKETS_PER_DOUBLING = 32
 
 
 def _valued_orders(orders: DataFrame) -> DataFrame:
@@ -29,6 +28,15 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     return _valued_orders(orders).groupBy(_GROUP).agg(F.count("*").alias("n_orders"), *estimates)
 
 
+def _runs(orders: DataFrame, within: list[str], step: str, *aggregates: Column) -> DataFrame:
+    """Count and sum the orders at each `step` as `n` and `amount`, and those at all higher steps as well."""
+    higher = Window.partitionBy(within).orderBy(F.desc(step)).rowsBetween(Window.unboundedPreceding, -1)
+    runs = orders.groupBy(*within, step).agg(F.count("*").alias("n"), F.sum("total").alias("amount"), *aggregates)
+    return runs.withColumns(
+        {"above": or_zero(F.sum("n").over(higher)), "amount_above": or_zero(F.sum("amount").over(higher))}
+    )
+
+
 def _holds(rank: Column) -> Column:
     """Whether a run of `n` orders, with `above` larger ones before it, holds the order of a given rank."""
     return (F.col("above") < rank) & (rank <= F.col("above") + F.col("n"))
@@ -41,42 +49,40 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
     1%, and only the at most three buckets that hold them are opened into their distinct totals.
     """
     bucket = F.floor(F.log2("total") * _BUCKETS_PER_DOUBLING)
-    valued = materialize(_valued_orders(orders).withColumn("bucket", bucket))
+    valued = materialize(_valued_orders(orders)).withColumn("bucket", bucket)
+    top = F.ceil(F.col("orders") / 100)
+    middle = [F.ceil(F.col("orders") / 2), F.floor(F.col("orders") / 2) + 1]
 
-    largest_first = Window.partitionBy(_GROUP).orderBy(F.desc("bucket"))
-    whole_group = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_group = Window.partitionBy(_GROUP)
+    unpaid = F.sum(F.when(~F.col("paid"), F.col("total")))
     buckets = (
-        valued.groupBy(*_GROUP, "bucket")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("total").alias("amount"),
-            F.sum(F.when(~F.col("paid"), F.col("total"))).alias("unpaid"),
+        _runs(valued, _GROUP, "bucket", unpaid.alias("unpaid"))
+        .withColumns(
+            {
+                "orders": F.sum("n").over(whole_group),
+                "revenue": F.sum("amount").over(whole_group),
+                "unpaid": or_zero(F.sum("unpaid").over(whole_group)),
+            }
         )
-        .withColumns({"above": F.sum("n").over(largest_first) - F.col("n"), "orders": F.sum("n").over(whole_group)})
+        .where(_holds(top) | _holds(middle[0]) | _holds(middle[1]))
+        .select(*_GROUP, "bucket", F.struct("orders", "revenue", "unpaid", "above", "amount_above").alias("outer"))
     )
-
-    top = F.ceil(F.col("orders") / 100)
-    middle = [F.ceil(F.col("orders") / 2), F.floor(F.col("orders") / 2) + 1]
-    needs_opening = _holds(top) | _holds(middle[0]) | _holds(middle[1])
-    in_bucket = Window.partitionBy(*_GROUP, "bucket").orderBy(F.desc("total"))
-    opened = (
-        valued.join(buckets.where(needs_opening).select(*_GROUP, "bucket", "above", "orders"), [*_GROUP, "bucket"])
-        .groupBy(*_GROUP, "bucket", "above", "orders", "total")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum("total").alias("amount"),
-            F.sum(F.when(~F.col("paid"), F.col("total"))).alias("unpaid"),
-        )
-        .withColumn("above", F.col("above") + F.sum("n").over(in_bucket) - F.col("n"))
+    in_buckets = valued.join(buckets, [*_GROUP, "bucket"])
+    totals = _runs(in_buckets, [*_GROUP, "bucket", "outer"], "total").withColumns(
+        {
+            "orders": F.col("outer.orders"),
+            "above": F.col("above") + F.col("outer.above"),
+            "amount_above": F.col("amount_above") + F.col("outer.amount_above"),
+        }
     )
 
-    share_in_top = F.greatest(F.lit(0), F.least("n", top - F.col("above"))) / F.col("n")
     lower, upper = (F.max(F.when(_holds(rank), F.col("total"))) for rank in middle)
-    runs = union_all([buckets.where(~needs_opening), opened])
-    return runs.groupBy(_GROUP).agg(
+    top_amount = F.max(F.when(_holds(top), F.col("amount_above") + (top - F.col("above")) * F.col("total")))
+    revenue = F.max("outer.revenue")
+    return totals.groupBy(_GROUP).agg(
         F.max("orders").alias("orders"),
-        F.sum("amount").alias("revenue"),
+        revenue.alias("revenue"),
         ((lower + upper) / 2).alias("median_total"),
-        (F.sum(F.col("amount") * share_in_top) / F.sum("amount")).alias("top_share"),
-        (or_zero(F.sum("unpaid")) / F.sum("amount")).alias("unpaid_share"),
+        (top_amount / revenue).alias("top_share"),
+        (F.max("outer.unpaid") / revenue).alias("unpaid_share"),
     )

@@ -1,9 +1,9 @@
 """A census of the fields and value types in snapshots, to catch new aliases and schema drift."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
-from itertools import repeat
+from itertools import chain, compress, repeat
 from types import NoneType
 
 import pyarrow as pa
@@ -11,39 +11,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.variants import parse_document
+from shopgrade.operators.relational import evaluate_once
 from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
 
 # Objects whose keys are data, such as days, and not field names.
 _MAP_PATHS = frozenset({"$.ventas_diarias"})
 
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", NoneType: "null"}
 
-def _field_counter(map_paths: frozenset[str]) -> Callable[[Column], Column]:
+
+def _field_counter() -> Callable[[Column], Column]:
     """An Arrow function that counts a document's values by path and type.
 
     No built-in expression descends to an unknown depth. The function is a closure, so it travels with its tasks.
     """
 
+    def census(body: str) -> list[tuple[bytes, str, int]]:
+        counts = Counter()
+        pending = defaultdict(list, {("$", dict): [json.loads(body, parse_int=float)]})
+        while pending:
+            (path, kind), containers = pending.popitem()
+            if kind is list:
+                prefix, steps, values = path, repeat("[]"), [*chain.from_iterable(containers)]
+            else:
+                steps = repeat("*") if path in _MAP_PATHS else chain.from_iterable(containers)
+                prefix, values = f"{path}.", [*chain.from_iterable(map(dict.values, containers))]
+            children = list(zip(steps, map(type, values), strict=False))
+            for (step, child_kind), n in Counter(children).items():
+                counts[(prefix + step).encode(errors="replace"), _TYPE_NAMES[child_kind]] += n
+            is_container = map(isinstance, values, repeat((dict, list)))
+            for (step, child_kind), value in compress(zip(children, values, strict=True), is_container):
+                pending[prefix + step, child_kind].append(value)
+        return [(*field, n) for field, n in counts.items()]
+
     @F.arrow_udf("array<struct<path: string, json_type: string, n_values: bigint>>")
     def count_fields(bodies: pa.Array) -> pa.Array:
-        type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", NoneType: "null"}
-
-        def census(body: str) -> list[tuple[str, str, int]]:
-            counts = Counter()
-            containers = [("$", json.loads(body, parse_int=float))]
-            while containers:
-                path, container = containers.pop()
-                if isinstance(container, list):
-                    children = zip(repeat(f"{path}[]"), container)
-                elif path in map_paths:
-                    children = zip(repeat(f"{path}.*"), container.values())
-                else:
-                    children = ((f"{path}.{key}", value) for key, value in container.items())
-                for child_path, value in children:
-                    counts[child_path, type(value)] += 1
-                    if isinstance(value, (dict, list)):
-                        containers.append((child_path, value))
-            return [(path.encode(errors="replace"), type_names[kind], n) for (path, kind), n in counts.items()]
-
         entry = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("n_values", pa.int64())])
         return pa.array([census(body.as_py()) for body in bodies], pa.list_(entry))
 
@@ -55,8 +57,8 @@ def field_profile(objects: DataFrame) -> DataFrame:
 
     Every snapshot that is a JSON object counts once, also if it is rejected for another reason.
     """
-    body = F.when(parse_document(F.col("body")).isNotNull(), F.col("body")).otherwise("{}")
-    counted = select_snapshots(objects).select(*VERSION_KEY, "platform", _field_counter(_MAP_PATHS)(body).alias("fields"))
+    documents = evaluate_once(select_snapshots(objects), is_object=parse_document(F.col("body")).isNotNull())
+    counted = documents.where("is_object").select(*VERSION_KEY, "platform", _field_counter()("body").alias("fields"))
     fields = counted.distinct().select("platform", F.inline("fields"))
     return fields.groupBy("platform", "path", "json_type").agg(
         F.sum("n_values").alias("n_values"), F.count("*").alias("n_snapshots")

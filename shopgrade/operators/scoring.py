@@ -117,19 +117,27 @@ def apply_scorecard(rows: DataFrame, terms: Terms) -> DataFrame:
     )
 
 
-def score_subjects(signals: Signals, terms: Terms, roster: DataFrame | None = None) -> DataFrame:
-    """Score every subject with a panel row. Those in `roster` without one are reported as `no_panel`."""
+def scoring_inputs(signals: Signals, terms: Terms) -> DataFrame:
+    """One row for each subject with a panel, holding all that `apply_scorecard` needs."""
     subject = list(signals.subject)
-    means = factor_means(recent_months(monthly_panel(signals, terms), subject, terms), subject, terms.scorecard)
-    rows = with_features(means, signals)
+    months = recent_months(monthly_panel(signals, terms), subject, terms)
+    return with_features(factor_means(months, subject, terms.scorecard), signals)
+
+
+def score_clients(signals: Signals, options: ScoringOptions, roster: DataFrame | None = None) -> DataFrame:
+    """Score every client with a panel row. Those in `roster` without one are reported as `no_panel`."""
+    terms = Terms.fixed(options)
+    rows = scoring_inputs(signals, terms)
     if roster is not None:
-        rows = rows.join(roster.select(subject).distinct(), subject, "full")
+        rows = rows.join(roster.select("client_key").distinct(), "client_key", "full")
     return apply_scorecard(rows, terms)
 
 
-def score_clients(signals: Signals, options: ScoringOptions, roster: DataFrame | None = None) -> DataFrame:
-    """Score a whole portfolio under one set of options. A client scores the same alone as among others."""
-    return score_subjects(signals, Terms.fixed(options), roster)
+def score_listed(signals: Signals, options: ScoringOptions, clients: DataFrame) -> DataFrame:
+    """Score exactly the clients that `clients` names. A client scores the same alone as among others."""
+    terms = Terms.fixed(options)
+    rows = scoring_inputs(signals.narrowed_to(clients), terms)
+    return apply_scorecard(clients.select("client_key").distinct().join(rows, "client_key", "left"), terms)
 
 
 def score_requests(signals: Signals, requests: DataFrame, options: ScoringOptions) -> DataFrame:
@@ -139,8 +147,10 @@ def score_requests(signals: Signals, requests: DataFrame, options: ScoringOption
     salted, since one client may make most of them.
     """
     terms = Terms.requested(options, requests.columns)
+    signals = signals.narrowed_to(requests)
     months = salted_join(requests, monthly_sources(signals), ["client_key"], spread_by="request_id")
     recent = recent_months(with_panel(months, terms, signals.web_has_lookback), ["request_id"], terms)
+    means = factor_means(recent, ["request_id"], terms.scorecard)
     features = with_features(requests.select("client_key").distinct(), signals)
     rows = salted_join(requests, features, ["client_key"], spread_by="request_id")
-    return apply_scorecard(rows.join(factor_means(recent, ["request_id"], terms.scorecard), "request_id", "left"), terms)
+    return apply_scorecard(rows.join(means, "request_id", "left"), terms)

@@ -1,6 +1,6 @@
 """The tables that scoring reads, gathered from wherever they come."""
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
 
@@ -12,6 +12,7 @@ from shopgrade.operators.ads import campaign_ratios
 from shopgrade.operators.debts import latest_standing
 from shopgrade.operators.orders import monthly_revenue
 from shopgrade.operators.overlays import bureau_standing, catalog_overlay
+from shopgrade.operators.relational import prefilter
 from shopgrade.operators.web import web_daily_rollup
 
 
@@ -80,13 +81,7 @@ class Signals:
         """Add both overlays from digests that hold `OVERLAY_EXTRACTS`."""
         return replace(self, catalog=catalog_overlay(digests), bureau=bureau_standing(digests))
 
-    def of_clients(self, clients: DataFrame) -> Self:
-        """Keep only the rows of the clients that `clients` names."""
-        keys = clients.select("client_key").distinct()
-        tables = {field.name: getattr(self, field.name) for field in fields(self)}
-        kept = {
-            name: table.join(keys, "client_key", "left_semi")
-            for name, table in tables.items()
-            if isinstance(table, DataFrame)
-        }
-        return replace(self, **kept)
+    def narrowed_to(self, clients: DataFrame) -> Self:
+        """Skip most rows of the clients that `clients` doesn't name. Those that it names keep all of theirs."""
+        present = {name: value for name, value in vars(self).items() if isinstance(value, DataFrame)}
+        return replace(self, **{name: prefilter(table, clients, ["client_key"]) for name, table in present.items()})

@@ -55,7 +55,7 @@ def _weighted(weights: dict[str, float]) -> Column:
 
 
 def video_scores(video_rollup: DataFrame, subject: Sequence[str] = ("client_key",)) -> DataFrame:
-    """Rate each client's latest thirty days of videos. `tt_score` is null if they show too little to judge."""
+    """Rate each client's latest thirty days of videos. `tt_score` is null if there was too little activity."""
 
     def rated(value: Column, top: float) -> Column:
         return clip(or_zero(value) / top)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.dates import month_of, parse_compact_date
+from shopgrade.operators.relational import evaluate_once
 
 
 def web_days(web_daily: DataFrame, since: date | None = None) -> DataFrame:
@@ -17,14 +18,9 @@ def web_days(web_daily: DataFrame, since: date | None = None) -> DataFrame:
     if since is not None:
         # Days written YYYYMMDD sort as text, and only a filter on the raw column reaches the Parquet scan.
         rows = rows.where(F.col("ga_date") >= since.isoformat().replace("-", ""))
-    dated = rows.select(
-        "client_key",
-        parse_compact_date(F.col("ga_date")).alias("report_date"),
-        "sessions",
-        "transactions",
-        F.col("purchase_revenue").alias("revenue"),
-    )
-    return dated.where(F.isnotnull("report_date"))
+    dated = evaluate_once(rows, report_date=parse_compact_date(F.col("ga_date"))).where(F.isnotnull("report_date"))
+    revenue = F.col("purchase_revenue").alias("revenue")
+    return dated.select("client_key", "report_date", "sessions", "transactions", revenue)
 
 
 def sum_by_month(days: DataFrame, *keys: str) -> DataFrame:

@@ -21,7 +21,14 @@ from shopgrade.functions.arrays import let, record, total
 from shopgrade.functions.numbers import round_half_up
 from shopgrade.operators.panel import PANEL_COLUMNS, factor_columns, factor_means, monthly_panel, recent_months
 from shopgrade.operators.relational import evaluate_once
-from shopgrade.operators.scoring import apply_scorecard, is_scored, scale_score, weighted_factors, with_features
+from shopgrade.operators.scoring import (
+    apply_scorecard,
+    is_scored,
+    scale_score,
+    scoring_inputs,
+    weighted_factors,
+    with_features,
+)
 from shopgrade.operators.signals import Signals
 from shopgrade.operators.terms import Terms
 
@@ -51,9 +58,8 @@ def _scored_months(signals: Signals, terms: Terms) -> DataFrame:
 def scores_by_social_policy(signals: Signals, options: ScoringOptions) -> DataFrame:
     """Score every client under each pair of policies for missing social data and for blending the two networks."""
     terms = Terms.fixed(options)
-    means = factor_means(_scored_months(signals, terms), ["client_key"], options.scorecard)
     choices = (
-        with_features(means, signals)
+        scoring_inputs(signals, terms)
         .withColumn("rrss_policy", F.explode(F.lit(list(MISSING_SOCIAL_POLICIES))))
         .withColumn("rrss_blend_policy", F.explode(F.lit(list(BLEND_POLICIES))))
     )

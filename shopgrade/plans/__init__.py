@@ -2,3 +2,20 @@
 
 They show how the operators and jobs fit together. Runs that store tables do so in a scratch folder of their own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shopgrade.plans import learning, loading, records, refreshing, risk, scoring, snapshots, streams
+
+
+def all_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made run, by name."""
+    return {
+        name: function
+        for module in (loading, snapshots, scoring, refreshing, records, risk, learning, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -43,6 +43,11 @@ def load_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, gold.SALES_MONTHLY)
 
 
+def load_paid_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each merchant's monthly sales from paid orders only, for lenders that don't count unpaid revenue."""
+    return _load(spark, data_dir, gold.PAID_SALES_MONTHLY)
+
+
 def load_social_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of each merchant's followers and engagement, one row for each fetch."""
     return _load(spark, data_dir, gold.SOCIAL_METRICS)

@@ -43,7 +43,7 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of order values for each merchant and currency, to judge the benchmark order value."""
+    """Estimate the spread of order values for each merchant and currency, to check the benchmark order value."""
     return order_values.order_value_quantiles(Portfolio(spark, data_dir).table("store_orders"))
 
 

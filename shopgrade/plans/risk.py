@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopgrade.operators import benchmarks, debts, monitoring, whatif
+from shopgrade.operators import benchmarks, debts, history, monitoring, whatif
 from shopgrade.operators.scoring import is_scored, score_clients
 from shopgrade.plans.portfolio import OPTIONS, Portfolio, month_end, month_start
 from shopgrade.storage.scratch import materialize
@@ -53,6 +53,11 @@ def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Portfolio(spark, data_dir).history(_MONTH_ENDS).select("as_of", "client_key", "months_used", "base", "score")
 
 
+def score_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's move of a merchant's score by the points that each of the five factors gained or lost."""
+    return history.score_changes(Portfolio(spark, data_dir).history(_MONTH_ENDS), OPTIONS.scorecard)
+
+
 def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how merchants move between score bands from one month end to the next, entries and exits included."""
     return monitoring.band_migration(score_history(spark, data_dir), _MONTH_ENDS[0], _MONTH_ENDS[-1])
@@ -66,3 +71,8 @@ def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the scores of half a year ago ranked merchants by the delinquency that followed."""
     return monitoring.backtest(Portfolio(spark, data_dir).outcomes())
+
+
+def approval_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many merchants each cut-off would have approved half a year ago, and how many of them turned bad."""
+    return monitoring.approval_cutoffs(Portfolio(spark, data_dir).outcomes())

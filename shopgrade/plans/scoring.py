@@ -54,7 +54,7 @@ def social_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each merchant's latest thirty days of videos from 0 to 1, where there is enough activity to judge."""
+    """Rate each merchant's latest thirty days of videos from 0 to 1, where there is enough activity."""
     gold = DerivedGold(digest(Portfolio(spark, data_dir).objects, [VIDEO_ROLLUP.extract]))
     return social.video_scores(gold.read(VIDEO_ROLLUP))
 
@@ -79,7 +79,8 @@ def monthly_benchmark_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_benchmark_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the monthly benchmark scores to a recent mean and the latest month for each merchant."""
     portfolio = Portfolio(spark, data_dir)
-    return benchmarks.client_benchmark_scores(portfolio.commercial_signals(with_profiles=True), OPTIONS, portfolio.clients)
+    signals = portfolio.commercial_signals(with_profiles=True)
+    return benchmarks.client_benchmark_scores(signals, OPTIONS, portfolio.clients)
 
 
 def _score_stored_gold(portfolio: Portfolio, overlays_from: DataFrame | None = None) -> DataFrame:
@@ -115,6 +116,13 @@ def score_without_daily_web(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select(*_SUMMARY)
 
 
+def score_latest_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every merchant on its latest month alone, which shows a turn long before the twelve-month mean does."""
+    portfolio = Portfolio(spark, data_dir)
+    options = ScoringOptions(AS_OF, aggregation_method="latest")
+    return scoring.score_clients(portfolio.signals(), options, portfolio.clients).select(*_SUMMARY)
+
+
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a whole table of scoring calls, each with its own lookback, overrides, policies and overlay weights."""
     portfolio = Portfolio(spark, data_dir)

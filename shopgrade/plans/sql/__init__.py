@@ -7,13 +7,18 @@ import re
 from importlib.resources import files
 
 
+def exists(name: str) -> bool:
+    """Whether there is a query of this name."""
+    return (files(__name__) / f"{name}.sql").is_file()
+
+
 def _source(name: str) -> str:
     return (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def _needs(name: str) -> list[str]:
     mentioned = re.findall(r"\b(?:FROM|JOIN) (\w+)", _source(name))
-    direct = [other for other in mentioned if (files(__name__) / f"{other}.sql").is_file()]
+    direct = [other for other in mentioned if exists(other)]
     return list(dict.fromkeys(step for other in direct for step in (*_needs(other), other)))
 
 

@@ -1,5 +1,9 @@
 SELECT *,
-       CASE WHEN clicks = 0 THEN 0 WHEN impressions = 0 THEN clicks * 'inf'::DOUBLE ELSE clicks / impressions END AS ctr,
+       CASE
+           WHEN clicks = 0 THEN 0
+           WHEN impressions = 0 THEN clicks * 'inf'::DOUBLE
+           ELSE clicks / impressions
+       END AS ctr,
        CASE
            WHEN conversion_value = 0 THEN 0
            WHEN spend = 0 THEN conversion_value * 'inf'::DOUBLE

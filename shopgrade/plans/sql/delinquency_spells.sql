@@ -12,8 +12,11 @@ spells AS (
     GROUP BY client_key, lender, spell
 )
 SELECT s.*,
-       CASE WHEN min(o.month) = s.last_month + INTERVAL 1 MONTH THEN 'cured' WHEN count(o.month) > 0 THEN 'gap' ELSE 'open' END
-           AS outcome
+       CASE
+           WHEN min(o.month) = s.last_month + INTERVAL 1 MONTH THEN 'cured'
+           WHEN count(o.month) > 0 THEN 'gap'
+           ELSE 'open'
+       END AS outcome
 FROM spells s
 LEFT JOIN owed o ON o.client_key = s.client_key AND o.lender = s.lender AND o.month > s.last_month
 GROUP BY s.client_key, s.lender, s.first_month, s.last_month, s.n_months, s.worst_grade

@@ -9,7 +9,8 @@ SELECT client_key, fetched_at,
        END::DOUBLE AS inventory,
        NOT coalesce(
            list_bool_or([lower(i.severity) = 'error' FOR i IN issues])
-           OR list_bool_or([NOT d.approved OR lower(d.status) IN ('disapproved', 'inactive') FOR d IN destination_statuses]),
+           OR list_bool_or([NOT d.approved OR lower(d.status) IN ('disapproved', 'inactive')
+                            FOR d IN destination_statuses]),
            false
        ) AS approved,
        complete AND approved AND inventory > 0 AS ok

@@ -9,9 +9,9 @@ WITH panel AS (
 bases AS (
     SELECT client_key,
            avg(0.35 * least(1, greatest(0, (sales - 5e6) / 15e6))
-               + 0.20 * least(1, greatest(0, CASE WHEN cost > 0 THEN sales / cost ELSE 0 END - 1.5))
+               + 0.20 * least(1, greatest(0, if(cost > 0, sales / cost, 0) - 1.5))
                + 0.15 * least(1, greatest(0, (conversion_rate - 0.005) / 0.001))
-               + 0.15 * least(1, greatest(0, (12500 - CASE WHEN purchases > 0 THEN cost / purchases ELSE 0 END) / 7500)))
+               + 0.15 * least(1, greatest(0, (12500 - if(purchases > 0, cost / purchases, 0)) / 7500)))
                AS base
     FROM panel
     GROUP BY ALL
@@ -20,13 +20,16 @@ bureau AS (
     SELECT client_key,
            coalesce([1, 0.85, 0.55, 0.25][worst_situation_12m], 0)::DOUBLE * greatest(0.5, 1 - 0.08 * months_bad_12m)
                AS bureau_score,
-           CASE WHEN worst_situation_12m >= 5 THEN 0.35 WHEN worst_situation_12m = 4 AND months_bad_12m >= 3 THEN 0.55 END
-               AS cap
+           CASE
+               WHEN worst_situation_12m >= 5 THEN 0.35
+               WHEN worst_situation_12m = 4 AND months_bad_12m >= 3 THEN 0.55
+           END AS cap
     FROM debt_metrics_rolling
     QUALIFY row_number() OVER (PARTITION BY client_key ORDER BY month DESC) = 1
 )
-SELECT client_key, base, bureau_score,
-       greatest(1, round_even(round(1000 * least(cap, coalesce((0.85 * base + 0.07 * bureau_score) / 0.92, base)), 6), 0))
-           ::BIGINT AS score
-FROM bases
-LEFT JOIN bureau USING (client_key)
+SELECT client_key, base, bureau_score, greatest(1, round_even(round(1000 * capped, 6), 0))::BIGINT AS score
+FROM (
+    SELECT *, least(cap, coalesce((0.85 * base + 0.07 * bureau_score) / 0.92, base)) AS capped
+    FROM bases
+    LEFT JOIN bureau USING (client_key)
+)

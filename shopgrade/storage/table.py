@@ -23,6 +23,7 @@ _DEFINITION = "_table.json"
 _REVISION = "revision="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
+_IS_NEW = "_is_new"
 _ROWS_PER_FILE = 5_000_000
 
 
@@ -92,7 +93,7 @@ class _ParquetTable:
         return reader.parquet(*paths).select(self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema])
+        return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema])
 
     def _partition_value(self) -> Column:
         partitioning = self.spec.partitioning
@@ -109,19 +110,22 @@ class _ParquetTable:
             name = F.concat(F.lit(f"{self.spec.partitioning.column}="), value)
         return dict(rows.groupBy(name.alias("partition")).count().collect())
 
-    def _write(self, rows: DataFrame, new_rows: int) -> None:
-        """Write the next revision, clustered by key so that file statistics can skip other clients.
+    def _write(self, rows: DataFrame, new_rows: int, *precedence: Column | str) -> None:
+        """Write the greatest row of each key by `precedence` as the next revision.
 
-        Partitioning by range spreads a busy day or a large client over as many tasks as it needs.
+        One shuffle by range both brings each key's rows together and clusters the files, so that their statistics can
+        skip other clients. It spreads a busy day or a large client over as many tasks as it needs.
         """
-        partitioning = self.spec.partitioning
-        if partitioning:
-            order = [partitioning.column, *(name for name in self.spec.key if name != partitioning.column)]
+        key, folders = list(self.spec.key), []
+        if partitioning := self.spec.partitioning:
+            folders = [partitioning.column]
+            key = list(dict.fromkeys(folders + key))
             tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(new_rows / _ROWS_PER_FILE))
-            rows = rows.withColumn(partitioning.column, self._partition_value()).repartitionByRange(tasks, *order)
-            writer = rows.sortWithinPartitions(*order).write.partitionBy(partitioning.column)
+            ranged = rows.withColumn(partitioning.column, self._partition_value()).repartitionByRange(tasks, *key)
         else:
-            writer = rows.repartitionByRange(*self.spec.key).sortWithinPartitions(*self.spec.key).write
+            ranged = rows.repartitionByRange(*key)
+        merged = latest_by(ranged, key, *precedence) if precedence else ranged
+        writer = merged.drop(_IS_NEW).sortWithinPartitions(*key).write.partitionBy(*folders)
         number = max(self._revision_numbers(), default=0) + 1
         (
             writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
@@ -147,9 +151,11 @@ class KeyedTable(_ParquetTable):
         rows = self._conform(rows)
         touched = self._rows_per_partition(rows)
         if touched:
+            if precedence:
+                rows = latest_by(rows, self.spec.key, *precedence)
             stored = self._scan(path for name, path in dict(self._folders()).items() if name in touched)
-            both = stored.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-            self._write(latest_by(both, self.spec.key, *precedence, "is_new").drop("is_new"), sum(touched.values()))
+            both = stored.withColumn(_IS_NEW, F.lit(False)).unionByName(rows.withColumn(_IS_NEW, F.lit(True)))
+            self._write(both, sum(touched.values()), *precedence, _IS_NEW)
         return sum(touched.values())
 
     def superseded_paths(self) -> list[str]:
@@ -170,7 +176,10 @@ class LogTable(_ParquetTable):
         """Add the rows whose key is not stored yet, so that repeating an append changes nothing."""
         self.create()
         rows = self._conform(rows)
-        stored = self.read().select(F.struct(*self.spec.key).alias("stored_key"))
-        new = rows.join(stored, F.struct(*self.spec.key) == F.col("stored_key"), "left_anti")
-        if count := new.count():
-            self._write(new.dropDuplicates(list(self.spec.key)), count)
+        if folders := self._folders():
+            touched = self._rows_per_partition(rows)
+            stored = self._scan(path for name, path in folders if name in touched)
+            key = F.struct(*self.spec.key)
+            rows = rows.join(stored.select(key.alias("stored_key")), key == F.col("stored_key"), "left_anti")
+        if count := rows.count():
+            self._write(rows.dropDuplicates(list(self.spec.key)), count)

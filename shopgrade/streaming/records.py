@@ -131,11 +131,9 @@ class MonthlySales(StreamJob):
         ledger = self.table("ledger", _LEDGER)
         ledger.upsert(entries)
         months = [row.month for row in entries.select("month").distinct().collect()]
-        totals = (
-            ledger.read()
-            .where(F.col("month").isin(months))
-            .groupBy(*_SALES.key)
-            .agg(F.count("total").alias("orders"), F.sum("total").alias("gross_revenue"), F.count_if("paid").alias("paid"))
+        touched = ledger.read().where(F.col("month").isin(months))
+        totals = touched.groupBy(*_SALES.key).agg(
+            F.count("total").alias("orders"), F.sum("total").alias("gross_revenue"), F.count_if("paid").alias("paid")
         )
         self.table("sales", _SALES).upsert(materialize(totals))
 

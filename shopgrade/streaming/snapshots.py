@@ -11,8 +11,8 @@ from shopgrade.functions.dates import MICROS_PER_HOUR, time_slot, utc_day
 from shopgrade.gold import StoredGold
 from shopgrade.jobs.transform import load_snapshots, store_digests
 from shopgrade.operators.digest import digest, is_accepted
-from shopgrade.operators.relational import union_all
-from shopgrade.operators.scoring import score_clients
+from shopgrade.operators.relational import prefilter, union_all
+from shopgrade.operators.scoring import score_listed
 from shopgrade.operators.signals import Signals, scoring_tables
 from shopgrade.platforms import PLATFORM_CODES, PLATFORMS
 from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
@@ -93,10 +93,10 @@ class Rescoring(StreamJob):
         accepted = digests.where(is_accepted())
         loaded = LogTable(self.spark, f"{self.path}/loaded", _LOADED)
         loaded.append(accepted)
-        affected = loaded.read().join(accepted.select("client_key").distinct(), "client_key", "left_semi")
+        affected = prefilter(loaded.read(), accepted, ["client_key"])
         counts = affected.groupBy("client_key").agg(F.count("*").alias("snapshots"))
-        signals = Signals.from_gold(stored, web_daily, self.options.lookback_start).of_clients(accepted)
-        scores = score_clients(signals, self.options, accepted).select("client_key", "status", "score")
+        signals = Signals.from_gold(stored, web_daily, self.options.lookback_start)
+        scores = score_listed(signals, self.options, accepted).select("client_key", "status", "score")
         self.table("standings", _STANDINGS).upsert(materialize(counts.join(scores, "client_key")))
 
     def result(self) -> DataFrame:

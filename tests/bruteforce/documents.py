@@ -106,7 +106,7 @@ class Document:
     def _ig(self, root):
         yield {name: self.number(values.integer, root.get(name)) for name in PROFILE_COUNTS.split()} | {
             "metric_timestamp": instant(root.get("timestamp")),
-            "username": root.get("username"),
+            "username": None if root.get("username") is None else str(root["username"]),
             "engagement_rate": self.number(values.decimal, root.get("engagementRate")),
         }
 

@@ -2,11 +2,12 @@
 
 import math
 from collections import Counter
-from dataclasses import fields, replace
+from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import cached_property
 from itertools import pairwise, product
 from statistics import fmean
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
@@ -42,7 +43,7 @@ def _scored(rows):
 
 
 class _Store:
-    """The raw tables, the judged snapshots and the scoring of single clients."""
+    """The raw tables, the checked snapshots and the scoring of single clients."""
 
     def __init__(self, folder):
         self.folder = folder
@@ -127,6 +128,13 @@ class _Loading(_Store):
     def load_sales_monthly(self):
         return self.gold.rows("tn_sales_monthly")
 
+    def load_paid_sales_monthly(self):
+        def paid_only(snapshot):
+            paid = SimpleNamespace(records=[order for order in snapshot["document"].records if order["paid"]])
+            return snapshot | {"rows": yielded(snapshot | {"document": paid})}
+
+        return Gold(paid_only(row) for row in self.snapshots if row["platform"] == "tn").rows("tn_sales_monthly")
+
     def load_social_metrics(self):
         return self.gold.rows("social_metrics")
 
@@ -201,13 +209,15 @@ class _Loading(_Store):
         for versions in groups(rows, "client_key", "month", "currency").values():
             for old, new in pairwise(versions):
                 if old["orders"] != new["orders"] or abs(old["gross_revenue"] - new["gross_revenue"]) > 0.005:
-                    yield new | {f"previous_{name}": old[name] for name in old} | {"shrunk": new["orders"] < old["orders"]}
+                    previous = {f"previous_{name}": old[name] for name in old}
+                    yield new | previous | {"shrunk": new["orders"] < old["orders"]}
 
     def follower_growth(self):
         counts = [row for row in self.load_social_metrics() + self.load_video_rollup() if row["followers"] > 0]
         for history in groups(counts, "client_key", "platform").values():
             for row in history:
-                old = _newest((r for r in history if r["fetched_at"] <= row["fetched_at"] - timedelta(30)), "fetched_at")
+                month_ago = row["fetched_at"] - timedelta(30)
+                old = _newest((other for other in history if other["fetched_at"] <= month_ago), "fetched_at")
                 yield row | {
                     "baseline_at": old and old["fetched_at"],
                     "baseline_followers": old and old["followers"],
@@ -232,7 +242,8 @@ class _Loading(_Store):
         for holders in groups([row for row in accounts if row["account"]], "platform", "account").values():
             merged = set().union(*(group_of[row["client_key"]] for row in holders))
             group_of.update(dict.fromkeys(merged, merged))
-        return [{"client_key": key, "group_key": min(group), "group_size": len(group)} for key, group in group_of.items()]
+        for client, group in group_of.items():
+            yield {"client_key": client, "group_key": min(group), "group_size": len(group)}
 
 
 class _Scoring(_Store):
@@ -286,6 +297,9 @@ class _Scoring(_Store):
     def score_portfolio(self):
         return [self._score(client) for client in self._population]
 
+    def score_latest_month(self):
+        return [self._score(client, Arguments(aggregate_last_n=1)) for client in self._population]
+
     def score_with_overlays(self):
         return _scored(self._score(client, OVERLAID) for client in self._population)
 
@@ -294,7 +308,7 @@ class _Scoring(_Store):
 
     def score_requests(self):
         for request in self._table("run_requests"):
-            given = {field.name: request[field.name] for field in fields(Arguments) if request.get(field.name) is not None}
+            given = {name: request[name] for name in vars(DEFAULTS) if request.get(name) is not None}
             yield request | self._score(request["client_key"], Arguments(**given))
 
     def scores_on(self, day):
@@ -348,7 +362,12 @@ class _Risk(_Scoring):
         ]
 
     def score_stress_test(self):
-        shocks = {"revenue_drop": (0.7, 1, 0), "cost_rise": (1, 1.5, 0), "downgrade": (1, 1, 1), "combined": (0.7, 1.5, 1)}
+        shocks = {
+            "revenue_drop": (0.7, 1, 0),
+            "cost_rise": (1, 1.5, 0),
+            "downgrade": (1, 1, 1),
+            "combined": (0.7, 1.5, 1),
+        }
         for row, (name, (revenue, cost, steps)) in product(self.score_with_overlays(), shocks.items()):
             extras = self._extras(row["client_key"], self.gold)
             if (bureau := extras["bureau"]) and bureau["worst_situation_12m"]:
@@ -369,6 +388,12 @@ class _Risk(_Scoring):
             candidates = range(1001) if any(rises(*known, [1000])) else []
             yield row | next(rises(*known, candidates), {"rise_percent": None, "new_score": None})
 
+    def score_change_attribution(self):
+        for rows in groups(self.score_history(), "client_key").values():
+            for old, new in pairwise(rows):
+                points = {f"{name}_points": 1000 * weight * (new[name] - old[name]) for name, weight in WEIGHTS.items()}
+                yield new | points | {"previous_as_of": old["as_of"], "change": new["score"] - old["score"]}
+
     def score_band_migration(self):
         for earlier, later in pairwise(MONTH_ENDS):
             old, new = (Counter({row["client_key"]: _band(row) for row in self._history[d]}) for d in (earlier, later))
@@ -410,15 +435,28 @@ class _Risk(_Scoring):
                 "auc": fmean(wins) if wins else None,
             }
 
+    def approval_cutoffs(self):
+        rows = self.outcomes()
+        for cut_off in groups(rows, "score"):
+            approved = [row["bad"] for row in rows if row["score"] >= cut_off]
+            refused = [row["score"] < cut_off for row in rows if row["bad"]]
+            yield {
+                "cut_off": cut_off,
+                "n_approved": len(approved),
+                "approval_rate": len(approved) / len(rows),
+                "bad_rate": fmean(approved),
+                "bad_refused_share": fmean(refused) if refused else None,
+            }
+
     def lender_exposure(self):
-        year = self._loans({f"{day:%Y%m}" for day in MONTH_ENDS})
-        loans = [row | {"lender": (row["entidad"] or "").strip().upper()} for row in year if (row["situacion"] or 0) > 0]
+        owed = [row for row in self._loans({f"{day:%Y%m}" for day in MONTH_ENDS}) if (row["situacion"] or 0) > 0]
+        loans = [row | {"lender": (row["entidad"] or "").strip().upper()} for row in owed]
         delinquent = {row["client_key"] for row in loans if row["situacion"] > 2}
         portfolio = _scored(self.score_portfolio())
         for lender, rows in groups(loans, "lender").items():
             clients, bad = {r["client_key"] for r in rows}, {r["client_key"] for r in rows if r["situacion"] > 2}
             known = [row["score"] for row in portfolio if row["client_key"] in clients]
-            counts = {"n_clients": len(clients), "n_bad": len(bad), "n_bad_elsewhere": len((clients - bad) & delinquent)}
+            counts = {"n_clients": len(clients), "n_bad": len(bad), "n_bad_elsewhere": len(clients & delinquent - bad)}
             yield counts | {"lender": lender, "n_scored": len(known), "mean_score": fmean(known) if known else None}
 
 
@@ -442,8 +480,14 @@ class _Refreshing(_Loading, _Scoring):
             changed += [current] * (current in selected and cursor != str(current["generation"]))
         loaded = [row for row in changed if row["accepted"]]
         result = self._score(client, arguments, Gold(before + loaded)) if loaded else {"status": "skipped", "score": 0}
-        counts = {"unchanged": len(selected) - len(changed), "loaded": len(loaded), "failed": len(changed) - len(loaded)}
-        return result | counts | {"client_key": client, "selected": len(selected), "versions": loaded}
+        return result | {
+            "client_key": client,
+            "selected": len(selected),
+            "unchanged": len(selected) - len(changed),
+            "loaded": len(loaded),
+            "failed": len(changed) - len(loaded),
+            "versions": loaded,
+        }
 
     def incremental_refresh(self):
         return [self._refresh(client) for client in self.clients]
@@ -460,7 +504,8 @@ class _Refreshing(_Loading, _Scoring):
         moved = {(v["client_key"], v["platform"]): str(v["generation"]) for r in runs.values() for v in r["versions"]}
         for (client, platform), generation in (self._cursor | moved).items():
             state = {"last_generation": generation, "advanced": (client, platform) in moved}
-            yield state | {"client_key": client, "platform": platform, "score": runs.get(client, {}).get("score") or None}
+            stored_score = runs.get(client, {}).get("score") or None
+            yield state | {"client_key": client, "platform": platform, "score": stored_score}
 
 
 class _Streams(_Loading, _Scoring):
@@ -477,7 +522,7 @@ class _Streams(_Loading, _Scoring):
         }
         for (table, column), client in product(totals.items(), self.clients):
             if rows := self.gold.of(table, client):
-                yield {"gold_table": table, "client_key": client, "n_rows": len(rows), "total": column_sum(rows, column)}
+                yield rows[0] | {"gold_table": table, "n_rows": len(rows), "total": column_sum(rows, column)}
 
     def stream_rescore(self):
         accepted = Counter(row["client_key"] for row in self.snapshots if row["accepted"])

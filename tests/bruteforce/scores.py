@@ -68,7 +68,8 @@ def factors(row):
 
 def rate_profile(row):
     valid = row["engagement_rate"] <= 1 and row["followers"] >= 0
-    return row | {"valid": valid, "ig_score": unit(row["engagement_rate"] * math.log1p(row["followers"])) if valid else None}
+    rating = unit(row["engagement_rate"] * math.log1p(row["followers"])) if valid else None
+    return row | {"valid": valid, "ig_score": rating}
 
 
 def rate_videos(row):
@@ -76,8 +77,8 @@ def rate_videos(row):
     quality = 0.6 * shares + 0.4 * unit(row["comment_rate_30d"] / 0.03)
     reach = 0.65 * unit(math.log(1 + max(row["views_per_follower"], 0), 51)) + 0.35 * shares
     score = np.dot([quality, engagement, reach, row["consistency_score"]], [0.4, 0.25, 0.2, 0.05])
-    marks = {"engagement": engagement, "quality": quality, "reach": reach}
-    return row | marks | {"observable": row["is_observable_30d"], "tt_score": score if row["is_observable_30d"] else None}
+    marks = {"engagement": engagement, "quality": quality, "reach": reach, "observable": row["is_observable_30d"]}
+    return row | marks | {"tt_score": score if marks["observable"] else None}
 
 
 def rate_catalog(document):
@@ -102,7 +103,8 @@ def rate_debts(worst, bad_months):
     if worst is None:
         return {"bureau_score": None, "flag": "bcra_missing"}
     flag = "bcra_critical" if worst > 4 else "bcra_high_risk" * (worst == 4 and bad_months > 2)
-    return {"bureau_score": [1, 0.85, 0.55, 0.25, 0][min(worst, 5) - 1] * (1 - min(0.08 * bad_months, 0.5)), "flag": flag}
+    worth = [1, 0.85, 0.55, 0.25, 0][min(worst, 5) - 1]
+    return {"bureau_score": worth * (1 - min(0.08 * bad_months, 0.5)), "flag": flag}
 
 
 def rate_bureau(document):
@@ -148,7 +150,8 @@ def score(months, arguments, profile=None, videos=None, catalog=None, bureau=Non
     weights = {"catalog_score": arguments.catalog_weight, "bureau_score": arguments.bureau_weight}
     weights["base"] = max(0, 1 - sum(weights.values()))
     present = {name: weight for name, weight in weights.items() if result[name] is not None}
-    has_weight = sum(present.values()) > 0
-    result["blended"] = fmean([result[name] for name in present], list(present.values())) if has_weight else result["base"]
-    result["capped"] = min(result["blended"], {"bcra_critical": 0.35, "bcra_high_risk": 0.55}.get(bureau.get("flag"), 1))
+    present = present if sum(present.values()) > 0 else {"base": 1}
+    result["blended"] = fmean([result[name] for name in present], list(present.values()))
+    ceiling = {"bcra_critical": 0.35, "bcra_high_risk": 0.55}.get(result["bureau_flag"], 1)
+    result["capped"] = min(result["blended"], ceiling)
     return result | {"score": max(1, round(round(1000 * float(result["capped"]), 6)))}

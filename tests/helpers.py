@@ -1,11 +1,14 @@
 """Building small inputs and comparing results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +34,13 @@ def raw_table(spark, name, rows):
     return frame(spark, SCHEMAS[name], rows)
 
 
+def write_tables(folder, **tables):
+    """Store the given raw tables, and an empty one for each of the others, and return their folder."""
+    for name, columns in SCHEMAS.items():
+        pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def snapshot(folder, document, client="c1", generation=1, uploaded="2024-03-02"):
     """A row of the snapshot store. A dict is stored as JSON, anything else as it is."""
     return {
@@ -53,6 +63,12 @@ def values_of(result, *columns):
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def duckdb_rows(folder, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

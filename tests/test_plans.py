@@ -1,21 +1,13 @@
 """Every ready-made run with one right answer, against SQL or the brute-force portfolio."""
 
-import inspect
-from importlib.resources import files
-
 import pytest
 
-from shopgrade.plans import learning, loading, records, refreshing, risk, scoring, snapshots, sql, streams
+from shopgrade.plans import all_runs, sql
 from tests.bruteforce.portfolio import BruteForce
 from tests.helpers import assert_same_rows, duckdb_rows
 
-RUNS = {
-    name: function
-    for module in (loading, snapshots, scoring, refreshing, records, risk, learning, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-WITH_SQL = [name for name in RUNS if (files(sql) / f"{name}.sql").is_file()]
+RUNS = all_runs()
+WITH_SQL = [name for name in RUNS if sql.exists(name)]
 WITH_BRUTE_FORCE = [name for name in RUNS if hasattr(BruteForce, name)]
 
 # Columns that hold the time of the run.
