@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.variants import parse_document
-from shopgrade.operators.relational import evaluate_once
 from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
 
 # Objects whose keys are data, such as days, and not field names.
@@ -57,9 +56,10 @@ def field_profile(objects: DataFrame) -> DataFrame:
 
     Every snapshot that is a JSON object counts once, also if it is rejected for another reason.
     """
-    documents = evaluate_once(select_snapshots(objects), is_object=parse_document(F.col("body")).isNotNull())
-    counted = documents.where("is_object").select(*VERSION_KEY, "platform", _field_counter()("body").alias("fields"))
-    fields = counted.distinct().select("platform", F.inline("fields"))
+    body = F.when(parse_document(F.col("body")).isNotNull(), F.col("body")).otherwise("{}")
+    counted = select_snapshots(objects).select(*VERSION_KEY, "platform", _field_counter()(body).alias("fields"))
+    # For an inner `inline` Spark would add a test for empty arrays, and count every document again to evaluate it.
+    fields = counted.distinct().select("platform", F.inline_outer("fields")).where(F.isnotnull("path"))
     return fields.groupBy("platform", "path", "json_type").agg(
         F.sum("n_values").alias("n_values"), F.count("*").alias("n_snapshots")
     )

@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from functools import cache
 from itertools import product
 from statistics import fmean
 
@@ -96,6 +97,7 @@ def test_weights_are_unknown_without_both_outcomes(spark):
 def test_calibration_is_the_best_falling_fit(spark, data_dir, brute_force):
     by_score = sorted(groups(brute_force.outcomes(), "score").items())
 
+    @cache
     def bad_rate(first, last):
         return fmean(row["bad"] for _, rows in by_score[first : last + 1] for row in rows)
 

@@ -34,7 +34,7 @@ TEXTS = ["x"] * 8 + ["\xa0", "", None]
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     chance = random.Random(2)
 
     def drawn(count, repeated=30, **columns):

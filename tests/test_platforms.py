@@ -10,12 +10,13 @@ import pytest
 from shopgrade import gold
 from shopgrade.gold import GOLD_TABLES, DerivedGold
 from shopgrade.operators.digest import digest, verdicts
+from shopgrade.operators.profile import field_profile
 from shopgrade.platforms import platform_named
 from shopgrade.storage.scratch import materialize
 from tests import examples
 from tests.bruteforce.portfolio import BruteForce
 from tests.examples import PRODUCT, sale
-from tests.helpers import assert_same_rows, raw_table, snapshot, utc, values_of, write_tables
+from tests.helpers import assert_same_rows, physical_plan, raw_table, snapshot, utc, values_of, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -173,6 +174,29 @@ def test_each_fault_is_named(spark):
     assert [(*cases[place][:2], reason) for place, reason in reasons] == cases
 
 
+def test_the_field_profile_counts_each_sound_document_once_at_any_depth(spark):
+    deep = snapshot("tiendanube", {"ventas_diarias": {"a": [[[1, "1"]]], "b": None}, "x.y": True, "x": {"y": False}})
+    profile = field_profile(raw_table(spark, "snapshot_objects", [deep, deep, snapshot("ga", "{"), snapshot("ig", {})]))
+    assert physical_plan(profile).count("ArrowEvalPython") == 1
+    assert values_of(profile, "path", "json_type", "n_values", "n_snapshots") == [
+        ("$.ventas_diarias", "object", 1, 1),
+        ("$.ventas_diarias.*", "array", 1, 1),
+        ("$.ventas_diarias.*", "null", 1, 1),
+        ("$.ventas_diarias.*[]", "array", 1, 1),
+        ("$.ventas_diarias.*[][]", "array", 1, 1),
+        ("$.ventas_diarias.*[][][]", "number", 1, 1),
+        ("$.ventas_diarias.*[][][]", "string", 1, 1),
+        ("$.x", "object", 1, 1),
+        ("$.x.y", "boolean", 2, 1),
+    ]
+
+
+def test_a_digest_parses_each_body_once_and_shuffles_nothing(spark):
+    objects = raw_table(spark, "snapshot_objects", examples.merchant("c1"))
+    plan = physical_plan(digest(objects, [table.extract for table in GOLD_TABLES]).where("reason IS NULL"))
+    assert (plan.count("parseJson"), plan.count("Exchange"), plan.count("Python")) == (1, 0, 0)
+
+
 def mutated(document, chance):
     """A copy of a document in which one value, at any depth, is removed or replaced by an odd one."""
 
