@@ -14,7 +14,7 @@ from shopgrade.jobs.score import log_scores, score
 from shopgrade.jobs.transform import transform
 from shopgrade.plans import all_runs
 from shopgrade.platforms import platform_named
-from shopgrade.session import build_session
+from shopgrade.session import configure, session_builder
 from shopgrade.sources.files import read_object_tree
 from shopgrade.sources.tables import read_object_table, read_table
 
@@ -131,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then write its result or show the first rows of it."""
     arguments = _parser().parse_args(argv)
-    result = arguments.command(build_session(), arguments)
+    result = arguments.command(configure(session_builder().getOrCreate()), arguments)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -4,6 +4,14 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# The jobs build large expressions and run many short queries. These settings stop Spark from recording the Python call
+# site of every expression, and let generated code be reused from one query and one streaming batch to the next.
+_STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on this machine."""
@@ -30,6 +38,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(app_name: str = "shopgrade") -> SparkSession:
-    """Start or join a session. The master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
-    return configure(SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate())
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that can only be chosen before a session starts."""
+    return SparkSession.builder.appName("shopgrade").config(map=_STARTUP_SETTINGS)

@@ -3,9 +3,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from shopgrade.session import configure
+from shopgrade.session import configure, session_builder
 from tests.bruteforce.portfolio import BruteForce
 
 
@@ -16,7 +15,8 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
