@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.config import AGGREGATION_METHODS, BLEND_POLICIES, MISSING_SOCIAL_POLICIES, ScoringOptions
 from shopgrade.jobs.refresh import Refresh
-from shopgrade.jobs.score import log_scores, score
+from shopgrade.jobs.score import answer_requests, log_rejections, log_scores, score
 from shopgrade.jobs.transform import transform
 from shopgrade.plans import all_runs
 from shopgrade.platforms import platform_named
@@ -19,14 +19,20 @@ from shopgrade.sources.files import read_object_tree
 from shopgrade.sources.tables import read_object_table, read_table
 
 
+def _of_clients(rows: DataFrame, arguments: argparse.Namespace) -> DataFrame:
+    return rows.where(F.col("client_key").isin(arguments.client)) if arguments.client else rows
+
+
 def _store(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
     if arguments.object_tree:
-        objects = read_object_tree(spark, arguments.object_tree)
-    elif arguments.object_table:
-        objects = read_object_table(spark, arguments.object_table)
-    else:
-        return None
-    return objects.where(F.col("client_key").isin(arguments.client)) if arguments.client else objects
+        return _of_clients(read_object_tree(spark, arguments.object_tree), arguments)
+    if arguments.object_table:
+        return _of_clients(read_object_table(spark, arguments.object_table), arguments)
+    return None
+
+
+def _requests(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | None:
+    return _of_clients(read_table(spark, "run_requests", arguments.requests), arguments) if arguments.requests else None
 
 
 def _options(arguments: argparse.Namespace) -> ScoringOptions:
@@ -39,27 +45,27 @@ def _transform(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    clients = None
-    if arguments.client:
-        clients = spark.createDataFrame([(client,) for client in arguments.client], "client_key string")
-    results = score(
-        spark,
-        arguments.gold,
-        arguments.scores,
-        _options(arguments),
-        arguments.web_daily,
-        overlays_from=_store(spark, arguments),
-        clients=clients,
-    )
+    settings = arguments.gold, arguments.scores, _options(arguments), arguments.web_daily
+    store, requests = _store(spark, arguments), _requests(spark, arguments)
+    if requests is not None:
+        results = answer_requests(requests, *settings, overlays_from=store)
+    else:
+        clients = arguments.client and spark.createDataFrame(zip(arguments.client), "client_key string")
+        results = score(spark, *settings, overlays_from=store, clients=clients)
     if arguments.log:
         log_scores(results, arguments.log, datetime.now(UTC))
+    if arguments.rejections:
+        log_rejections(results, arguments.rejections, arguments.as_of)
     return results
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    store = _store(spark, arguments)
+    if arguments.platform:
+        folders = [folder for code in arguments.platform for folder in platform_named(code).folders]
+        store = store.where(F.col("folder").isin(folders))
     paths = arguments.gold, arguments.cursor, arguments.scores
-    refresh = Refresh(_store(spark, arguments), *paths, _options(arguments), arguments.web_daily)
-    return refresh.run(read_table(spark, "run_requests", arguments.requests) if arguments.requests else None)
+    return Refresh(store, *paths, _options(arguments), arguments.web_daily).run(_requests(spark, arguments))
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -111,13 +117,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_scoring_arguments(scoring)
     scoring.add_argument("--catalog-weight", type=float, metavar="WEIGHT", help="the catalogue overlay's weight")
     scoring.add_argument("--bureau-weight", type=float, metavar="WEIGHT", help="the debt bureau overlay's weight")
-    scoring.add_argument("--log", metavar="PATH", help="also append the scores to this audit log")
+    scoring.add_argument("--rejections", metavar="PATH", help="append the merchants that get no score to this log")
+    either = scoring.add_mutually_exclusive_group()
+    either.add_argument("--log", metavar="PATH", help="also append the scores to this audit log")
+    either.add_argument("--requests", metavar="PATH", help="a Parquet table of requests, each with its own options")
     scoring.set_defaults(command=_score)
 
     refreshing = commands.add_parser("refresh", parents=[report], help="load what changed and rescore its merchants")
     _add_store_arguments(refreshing, required=True)
     _add_scoring_arguments(refreshing)
     refreshing.add_argument("--cursor", required=True, metavar="PATH", help="the cursor table")
+    refreshing.add_argument("--platform", type=_platform_code, action="append", help="only this; may be repeated")
     refreshing.add_argument("--requests", metavar="PATH", help="a Parquet table of requests to refresh on demand")
     refreshing.set_defaults(command=_refresh)
 

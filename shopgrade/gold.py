@@ -157,8 +157,11 @@ class StoredGold:
         return KeyedTable(self.spark, f"{self.path}/{table.name}", table.spec())
 
     def read(self, table: GoldTable) -> DataFrame:
-        """The current rows of a table."""
-        return self.table(table).read().select(table.column_names)
+        """The current rows of a table. An absent one is an error, lest a wrong path pass for a lack of data."""
+        stored = self.table(table)
+        if not stored.exists():
+            raise FileNotFoundError(f"There is no gold table {table.name} in {self.path}")
+        return stored.read().select(table.column_names)
 
     def quarantine(self) -> LogTable:
         """The rejected snapshots, each with its path, reason and body."""

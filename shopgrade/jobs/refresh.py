@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from shopgrade.config import ScoringOptions
 from shopgrade.gold import StoredGold
-from shopgrade.jobs.score import store_scores
+from shopgrade.jobs.score import store_scores, stored_signals
 from shopgrade.jobs.transform import digest_for_loading, store_digests
 from shopgrade.operators.digest import verdicts
 from shopgrade.operators.manifest import SOURCE_KEY, asks_for, compare_with_cursor, snapshot_manifest
-from shopgrade.operators.relational import latest_by, salted_join
+from shopgrade.operators.relational import empty_frame, latest_by, salted_join
 from shopgrade.operators.scoring import score_listed, score_requests
-from shopgrade.operators.signals import Signals
 from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
-from shopgrade.sources.tables import read_table_if_present
 from shopgrade.storage.schemas import CURSOR
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import KeyedTable
@@ -91,12 +89,13 @@ class Refresh:
     def rescore(self, outcomes: DataFrame, requests: DataFrame | None = None) -> DataFrame:
         """Score the clients with a loaded snapshot, even one that yielded no rows, and store their scores."""
         affected = _loaded(outcomes).select("client_key")
-        web_daily = read_table_if_present(self.objects.sparkSession, "ga_daily", self.web_daily_path)
-        if requests is None:
-            signals = Signals.from_gold(self.gold, web_daily, self.options.lookback_start)
+        if affected.isEmpty():
+            results = empty_frame(affected.sparkSession, "client_key string, status string, score bigint")
+        elif requests is None:
+            signals = stored_signals(self.gold, self.web_daily_path, self.options.lookback_start)
             results = score_listed(signals, self.options, affected)
         else:
-            signals = Signals.from_gold(self.gold, web_daily)
+            signals = stored_signals(self.gold, self.web_daily_path)
             results = score_requests(signals, requests.join(affected, "client_key", "left_semi"), self.options)
         return store_scores(results.select("client_key", "status", "score"), self.score_path)
 

@@ -1,6 +1,6 @@
 """Scoring a portfolio from stored gold tables, and storing the scores."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,11 @@ from shopgrade.config import MAX_SCORE, ScoringOptions
 from shopgrade.gold import StoredGold
 from shopgrade.operators.digest import digest
 from shopgrade.operators.overlays import OVERLAY_EXTRACTS
-from shopgrade.operators.scoring import is_scored, score_clients, score_listed
+from shopgrade.operators.relational import latest_by
+from shopgrade.operators.scoring import is_scored, score_clients, score_listed, score_requests
 from shopgrade.operators.signals import Signals
 from shopgrade.sources.tables import read_table_if_present
-from shopgrade.storage.schemas import SCORE_LOG, SCORES
+from shopgrade.storage.schemas import REJECTIONS, SCORE_LOG, SCORES
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import KeyedTable, LogTable
 
@@ -34,6 +35,22 @@ def log_scores(results: DataFrame, log_path: str, run_at: datetime) -> None:
     LogTable(results.sparkSession, log_path, SCORE_LOG).append(entries)
 
 
+def log_rejections(results: DataFrame, log_path: str, as_of: date) -> None:
+    """Append the clients that a run could not score, each with its status, to a log for follow-up."""
+    rejected = results.where(~is_scored()).withColumn("as_of", F.lit(as_of))
+    LogTable(results.sparkSession, log_path, REJECTIONS).append(rejected)
+
+
+def stored_signals(
+    gold: StoredGold, web_daily_path: str | None, since: date | None = None, overlays_from: DataFrame | None = None
+) -> Signals:
+    """The signals in stored tables. Where there is no daily web table, traffic comes from the monthly gold table."""
+    signals = Signals.from_gold(gold, read_table_if_present(gold.spark, "ga_daily", web_daily_path), since)
+    if overlays_from is None:
+        return signals
+    return signals.with_overlays(materialize(digest(overlays_from, OVERLAY_EXTRACTS)))
+
+
 def score(
     spark: SparkSession,
     gold_path: str,
@@ -60,10 +77,26 @@ def score(
     Returns:
         One row for each client, with its `status` and, if that is `scored`, the score and its breakdown.
     """
-    web_daily = read_table_if_present(spark, "ga_daily", web_daily_path)
-    signals = Signals.from_gold(StoredGold(spark, gold_path), web_daily, options.lookback_start)
-    if overlays_from is not None:
-        signals = signals.with_overlays(materialize(digest(overlays_from, OVERLAY_EXTRACTS)))
+    signals = stored_signals(StoredGold(spark, gold_path), web_daily_path, options.lookback_start, overlays_from)
     if clients is not None:
         return store_scores(score_listed(signals, options, clients), score_path)
     return store_scores(score_clients(signals, options, roster), score_path)
+
+
+def answer_requests(
+    requests: DataFrame,
+    gold_path: str,
+    score_path: str,
+    options: ScoringOptions,
+    web_daily_path: str | None = None,
+    *,
+    overlays_from: DataFrame | None = None,
+) -> DataFrame:
+    """Like `score`, but answer each of a table of requests on its own terms, for which `options` are the defaults.
+
+    A client's stored score is that of its latest request that could be scored.
+    """
+    signals = stored_signals(StoredGold(requests.sparkSession, gold_path), web_daily_path, None, overlays_from)
+    answers = materialize(score_requests(signals, requests, options))
+    store_scores(latest_by(answers.where(is_scored()), ["client_key"], "requested_at", "request_id"), score_path)
+    return answers

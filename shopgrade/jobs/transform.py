@@ -12,9 +12,9 @@ from shopgrade.functions.numbers import or_zero
 from shopgrade.gold import GOLD_TABLES, PAID_SALES_MONTHLY, SALES_MONTHLY, GoldTable, StoredGold, version_precedence
 from shopgrade.operators.digest import digest, extracted, is_accepted
 from shopgrade.operators.manifest import SOURCE_KEY
-from shopgrade.operators.relational import prefilter, union_all
+from shopgrade.operators.relational import union_all
 from shopgrade.platforms import platform_named
-from shopgrade.sources.snapshots import VERSION_KEY, snapshot_path
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to_versions, snapshot_path
 from shopgrade.storage.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def digest_for_loading(
     and exactly after it, so bodies are not shuffled however many are wanted.
     """
     if versions is not None:
-        objects = prefilter(objects, versions, VERSION_KEY)
+        objects = narrow_to_versions(objects, versions)
     digests = digest(objects, [table.extract for table in tables], keep_rejected_bodies=True)
     if versions is not None:
         digests = digests.join(versions.select(*VERSION_KEY), list(VERSION_KEY))

@@ -53,7 +53,7 @@ def campaign_ratios(ad_days: DataFrame) -> DataFrame:
         .select("record_id", *keys, *measures)
         .distinct()
     )
-    totals = records.where(F.isnotnull("month")).groupBy(keys).agg(*[F.sum(name).alias(name) for name in measures])
+    totals = records.where(F.isnotnull("month")).groupBy(keys).agg(*[F.try_sum(name).alias(name) for name in measures])
     spend, impressions, clicks, purchases, conversion_value = map(F.col, measures)
     return totals.withColumns(
         {

@@ -28,7 +28,7 @@ def monthly_sources(signals: Signals) -> DataFrame:
             signals.ads.select(*keys, "spend"),
         ]
     )
-    totals = [F.sum(name).alias(name) for name in stacked.columns if name not in keys]
+    totals = [F.try_sum(name).alias(name) for name in stacked.columns if name not in keys]
     return stacked.where(F.isnotnull("month")).groupBy(keys).agg(*totals)
 
 

@@ -72,7 +72,7 @@ def view_growth(records: DataFrame) -> DataFrame:
         "video_key",
         "fetched_at",
         F.lag("fetched_at").over(by_fetch).alias("previous_at"),
-        *[(F.col(name) - F.lag(name).over(by_fetch)).alias(f"{name}_gained") for name in ("views", "likes")],
+        *[F.try_subtract(name, F.lag(name).over(by_fetch)).alias(f"{name}_gained") for name in ("views", "likes")],
     )
     return gains.where(F.isnotnull("previous_at")).withColumns(
         {

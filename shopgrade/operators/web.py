@@ -24,8 +24,8 @@ def web_days(web_daily: DataFrame, since: date | None = None) -> DataFrame:
 
 
 def sum_by_month(days: DataFrame, *keys: str) -> DataFrame:
-    """Total web days for each client, month and further `keys`. A total is null if all its values are."""
-    sums = [F.sum(name).alias(name) for name in ("sessions", "transactions", "revenue")]
+    """Total web days for each client, month and further `keys`. A total without values, or too large, is null."""
+    sums = [F.try_sum(name).alias(name) for name in ("sessions", "transactions", "revenue")]
     return days.groupBy("client_key", month_of("report_date").alias("month"), *keys).agg(*sums)
 
 

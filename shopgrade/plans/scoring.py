@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.config import MISSING_SOCIAL_POLICIES, MONTHLY_FACTORS, ScoringOptions
 from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, VIDEO_ROLLUP, WEB_MONTHLY, DerivedGold
-from shopgrade.jobs.score import log_scores, score, store_scores
+from shopgrade.jobs.score import log_rejections, log_scores, score, store_scores
 from shopgrade.operators import benchmarks, overlays, panel, scoring, social, web
 from shopgrade.operators.digest import digest
 from shopgrade.operators.history import score_history
@@ -105,6 +105,7 @@ def score_with_overlays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every merchant with both overlays and the risk caps, keeping the breakdown that explains each score."""
     portfolio = Portfolio(spark, data_dir)
     results = _score_stored_gold(portfolio, overlays_from=portfolio.objects)
+    log_rejections(results, f"{portfolio.workspace}/rejections", AS_OF)
     return results.where(scoring.is_scored()).select("client_key", *scoring.BREAKDOWN_COLUMNS)
 
 

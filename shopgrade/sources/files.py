@@ -19,15 +19,18 @@ def _decoded(name: Column) -> Column:
 
 
 def _scan(spark: SparkSession, root: str) -> DataFrame:
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter=SNAPSHOT_FILE_NAME)
+    """Scan the tree as it is listed now. A file that is deleted before it is read is skipped."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=SNAPSHOT_FILE_NAME, ignoreMissingFiles=True)
+    files = reader.format("binaryFile").load(root)
+    modified_at = F.col("_metadata.file_modification_time")
     parts = F.split("path", "/")
     depth = Location(spark, root).qualified().rstrip("/").count("/") + 4
     return files.where(F.array_size(parts) == depth).select(
         _decoded(F.element_at(parts, -3)).alias("client_key"),
         _decoded(F.element_at(parts, -2)).alias("folder"),
         F.element_at(parts, -1).alias("file_name"),
-        F.unix_micros("modificationTime").alias("generation"),
-        F.col("modificationTime").alias("updated_at"),
+        F.unix_micros(modified_at).alias("generation"),
+        modified_at.alias("updated_at"),
         "content",
     )
 
@@ -35,7 +38,8 @@ def _scan(spark: SparkSession, root: str) -> DataFrame:
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read a folder tree as a store of object versions, in which a file's modification time is its generation.
 
-    A query that does not use `body` only lists the files. A body that is not UTF-8 is null.
+    A query that does not use `body` only lists the files, and a filter on `generation` spares the others from being
+    opened. A body that is not UTF-8 is null.
     """
     return _scan(spark, root).withColumn("body", F.try_validate_utf8(F.col("content").cast("string"))).drop("content")
 

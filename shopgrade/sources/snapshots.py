@@ -7,12 +7,15 @@ A store is a DataFrame of object versions with the columns `client_key`, `folder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopgrade.operators.relational import prefilter
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Platform
 
 SNAPSHOT_FILE_NAME = "snapshot-latest.json"
 VERSION_KEY = ("client_key", "folder", "generation")
 
+_NAMED_GENERATIONS = 500
+
 
 def select_snapshots(objects: DataFrame, platforms: tuple[Platform, ...] = PLATFORMS) -> DataFrame:
     """Keep the versions that are snapshots of `platforms`, and add the `platform` of each."""
@@ -22,6 +25,19 @@ def select_snapshots(objects: DataFrame, platforms: tuple[Platform, ...] = PLATF
     return snapshots.withColumn("platform", lookup[F.col("folder")]).drop("file_name")
 
 
+def narrow_to_versions(objects: DataFrame, versions: DataFrame) -> DataFrame:
+    """Skip nearly all objects but the wanted `versions`, without shuffling any body.
+
+    A filter on the generation reaches the scan, which then opens no other files or row groups. Wanted versions are
+    mostly recent, so it names the oldest few and gives a lower bound for the rest. A bit set thins out what is left.
+    """
+    oldest = [row.generation for row in versions.select("generation").orderBy("generation").take(_NAMED_GENERATIONS)]
+    wanted = F.expr(f"generation IN ({', '.join(map(str, oldest))})") if oldest else F.lit(False)
+    if len(oldest) == _NAMED_GENERATIONS:
+        wanted |= F.col("generation") > oldest[-1]
+    return prefilter(objects.where(wanted), versions, VERSION_KEY)
+
+
 def is_preferred_folder() -> Column:
     """Whether a snapshot lies in its platform's preferred folder, and not under an alias."""
     return F.col("folder").isin(*[platform.folders[0] for platform in PLATFORMS])

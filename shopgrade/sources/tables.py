@@ -68,8 +68,8 @@ def read_object_table(spark: SparkSession, path: str) -> DataFrame:
     a table is spread over the cores; the bodies of a larger one are parsed where they are read.
     """
     objects = read_table(spark, "snapshot_objects", path)
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, path).size() < cores * _SMALLEST_SPLIT:
+    cores, location = spark.sparkContext.defaultParallelism, Location(spark, path)
+    if location.exists() and location.size() < cores * _SMALLEST_SPLIT:
         return objects.repartition(cores, "client_key", "folder", "generation")
     return objects
 

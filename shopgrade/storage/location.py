@@ -1,7 +1,17 @@
 """Paths on the session's Hadoop file systems."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# Parquet checksums its own pages, and no reader here waits for a marker. On local disk, where Hadoop starts a process
+# for every file that it creates, leaving both kinds of side file out saves a third of a write.
+WITHOUT_SIDE_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -35,7 +45,7 @@ class Location:
         if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
-        return [name for name in names if name.startswith(prefix)]
+        return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -46,16 +56,12 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file; an existing one is an error."""
-        stream = self._fs.create(self._path, False)
+        """Create a small UTF-8 file that appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def make_temporary_folder(self) -> None:
-        """Create a new folder here that lasts until the application ends; an existing one is an error."""
-        if self.exists():
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(str(self))
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)

@@ -10,6 +10,12 @@ SCORE_LOG = TableSpec(
     partitioning=Partitioning("run_day", "run_at"),
 )
 
+REJECTIONS = TableSpec(
+    "as_of date, client_key string, status string",
+    key=("as_of", "client_key", "status"),
+    partitioning=Partitioning("as_of", "as_of"),
+)
+
 CURSOR = TableSpec(
     "client_key string, platform string, last_generation string, last_updated timestamp",
     key=("client_key", "platform"),

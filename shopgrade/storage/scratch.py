@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.session import is_local
-from shopgrade.storage.location import Location
+from shopgrade.storage.location import WITHOUT_SIDE_FILES, Location
 
 _made_in_scope: ContextVar[list["_ScratchFolder"] | None] = ContextVar("made_in_scope", default=None)
 
@@ -65,5 +65,5 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    frame.write.mode("append").options(**WITHOUT_SIDE_FILES).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

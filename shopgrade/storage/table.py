@@ -1,13 +1,14 @@
 """Upserts and appends on plain Parquet.
 
-Each write goes to a new folder, `<table>/revision=<n>`, and counts only once Spark has put its `_SUCCESS` marker
-there. Nothing is overwritten or deleted, so a failed write changes nothing, and a DataFrame that was read earlier
-can still be recomputed after an executor is lost. A table has one writer at a time.
+Each write goes to a new folder, `<table>/revision=<n>`, and ends by putting there a small index of the revisions that
+now make up each partition. The newest index defines the table. Nothing is overwritten or deleted, so a failed write
+changes nothing, and a DataFrame that was read earlier can still be recomputed after an executor is lost. A table has
+one writer at a time.
 """
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
 
@@ -17,15 +18,19 @@ from pyspark.sql.types import StructType, TimestampType
 
 from shopgrade.functions.dates import month_of, utc_day
 from shopgrade.operators.relational import empty_frame, latest_by
-from shopgrade.storage.location import Location
+from shopgrade.storage.location import WITHOUT_SIDE_FILES, Location
 
 _DEFINITION = "_table.json"
+_INDEX = "_index.json"
 _REVISION = "revision="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _WHOLE_TABLE = ""
 _IS_NEW = "_is_new"
 _ROWS_PER_FILE = 5_000_000
 
+# For each partition's folder name, the revisions that hold its current rows.
+_Index = dict[str, list[int]]
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -64,6 +69,11 @@ class _ParquetTable:
             (self._root / _DEFINITION).write_text(json.dumps(asdict(self.spec), indent=2))
         return self
 
+    def read(self) -> DataFrame:
+        """The current rows. An absent table reads as empty."""
+        index = self._index()
+        return self._scan(index, index.keys())
+
     def _as_created(self, spec: TableSpec) -> TableSpec:
         """An existing table keeps the partitioning that it was created with, and must match in all else."""
         stored = json.loads((self._root / _DEFINITION).read_text())
@@ -74,19 +84,15 @@ class _ParquetTable:
     def _revision_numbers(self) -> list[int]:
         return sorted(int(name.removeprefix(_REVISION)) for name in self._root.names(_REVISION))
 
-    def _folders(self) -> list[tuple[str, str]]:
-        """The partition name and path of every completely written folder, oldest first."""
-        partitioning = self.spec.partitioning
-        folders = []
-        for number in self._revision_numbers():
-            revision = self._root / f"{_REVISION}{number}"
-            if (revision / "_SUCCESS").exists():
-                names = revision.names(f"{partitioning.column}=") if partitioning else [_WHOLE_TABLE]
-                folders += [(name, f"{revision}/{name}") for name in names]
-        return folders
+    def _index(self) -> _Index:
+        for number in reversed(self._revision_numbers()):
+            index = self._root / f"{_REVISION}{number}/{_INDEX}"
+            if index.exists():
+                return json.loads(index.read_text())
+        return {}
 
-    def _scan(self, paths: Iterable[str]) -> DataFrame:
-        paths = list(paths)
+    def _scan(self, index: _Index, partitions: Container[str]) -> DataFrame:
+        paths = [f"{self._root}/{_REVISION}{n}/{name}" for name in index if name in partitions for n in index[name]]
         if not paths:
             return empty_frame(self.spark, self.spec.columns)
         reader = self.spark.read.schema(self.schema).option("basePath", str(self._root))
@@ -110,76 +116,82 @@ class _ParquetTable:
             name = F.concat(F.lit(f"{self.spec.partitioning.column}="), value)
         return dict(rows.groupBy(name.alias("partition")).count().collect())
 
-    def _write(self, rows: DataFrame, new_rows: int, *precedence: Column | str) -> None:
-        """Write the greatest row of each key by `precedence` as the next revision.
+    def _clustered(self, rows: DataFrame, new_rows: int, *precedence: Column | str) -> DataFrame:
+        """Arrange rows for writing, keeping only the greatest of each key by `precedence`, if that is given.
 
         One shuffle by range both brings each key's rows together and clusters the files, so that their statistics can
         skip other clients. It spreads a busy day or a large client over as many tasks as it needs.
         """
-        key, folders = list(self.spec.key), []
+        key = self.spec.key
         if partitioning := self.spec.partitioning:
-            folders = [partitioning.column]
-            key = list(dict.fromkeys(folders + key))
+            key = tuple(dict.fromkeys((partitioning.column, *key)))
             tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(new_rows / _ROWS_PER_FILE))
             ranged = rows.withColumn(partitioning.column, self._partition_value()).repartitionByRange(tasks, *key)
         else:
             ranged = rows.repartitionByRange(*key)
-        merged = latest_by(ranged, key, *precedence) if precedence else ranged
-        writer = merged.drop(_IS_NEW).sortWithinPartitions(*key).write.partitionBy(*folders)
+        return (latest_by(ranged, key, *precedence) if precedence else ranged).sortWithinPartitions(*key)
+
+    def _partitions_in(self, revision: Location) -> list[str]:
+        partitioning = self.spec.partitioning
+        return revision.names(f"{partitioning.column}=") if partitioning else [_WHOLE_TABLE]
+
+    def _write(self, rows: DataFrame, based_on: _Index, replaces: bool) -> None:
+        """Write the next revision, whose partitions either replace those of the index `based_on` or add to them."""
         number = max(self._revision_numbers(), default=0) + 1
-        (
-            writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self._root}/{_REVISION}{number}")
-        )
+        revision = self._root / f"{_REVISION}{number}"
+        writer = rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **WITHOUT_SIDE_FILES)
+        writer.parquet(str(revision), partitionBy=self.spec.partitioning and self.spec.partitioning.column)
+        if self._index() != based_on:
+            raise RuntimeError(f"Another writer changed {self._root} in the meantime")
+        kept = {} if replaces else based_on
+        written = {name: [*kept.get(name, []), number] for name in self._partitions_in(revision)}
+        (revision / _INDEX).write_text(json.dumps(based_on | written))
 
 
 class KeyedTable(_ParquetTable):
     """A table with one row for each key. An upsert rewrites only the partitions that it touches."""
 
-    def read(self) -> DataFrame:
-        """The current rows: the latest revision of each partition. An absent table reads as empty."""
-        return self._scan(dict(self._folders()).values())
-
     def upsert(self, rows: DataFrame, precedence: Sequence[Column] = ()) -> int:
         """Replace the rows whose key matches, insert the others and return the number of rows given.
 
-        Null keys match each other. With `precedence`, the greatest row of each key by those columns stays, be it
-        stored or new. Empty input writes nothing. `rows` is read more than once and should be cheap to recompute.
+        Null keys match each other. `rows` has one row for each key, unless there is a `precedence`: then the greatest
+        row of each key by those columns stays, be it stored or new. Empty input writes nothing. `rows` is read more
+        than once and should be cheap to recompute.
         """
         self.create()
         rows = self._conform(rows)
         touched = self._rows_per_partition(rows)
-        if touched:
-            if precedence:
-                rows = latest_by(rows, self.spec.key, *precedence)
-            stored = self._scan(path for name, path in dict(self._folders()).items() if name in touched)
-            both = stored.withColumn(_IS_NEW, F.lit(False)).unionByName(rows.withColumn(_IS_NEW, F.lit(True)))
-            self._write(both, sum(touched.values()), *precedence, _IS_NEW)
-        return sum(touched.values())
+        if count := sum(touched.values()):
+            index = self._index()
+            new = (latest_by(rows, self.spec.key, *precedence) if precedence else rows).withColumn(_IS_NEW, F.lit(True))
+            both = self._scan(index, touched).withColumn(_IS_NEW, F.lit(False)).unionByName(new)
+            self._write(self._clustered(both, count, *precedence, _IS_NEW).drop(_IS_NEW), index, replaces=True)
+        return count
 
     def superseded_paths(self) -> list[str]:
         """The folders that later revisions replaced, which a retention policy may remove once nothing reads them."""
-        folders = self._folders()
-        current = dict(folders)
-        return [path for name, path in folders if current[name] != path]
+        index = self._index()
+        live = {number for numbers in index.values() for number in numbers}
+        paths = []
+        for number in self._revision_numbers():
+            revision = self._root / f"{_REVISION}{number}"
+            if number in live:
+                paths += [f"{revision}/{name}" for name in self._partitions_in(revision) if number not in index[name]]
+            elif number < max(live, default=0):
+                paths.append(str(revision))
+        return paths
 
 
 class LogTable(_ParquetTable):
     """A table that only grows: stored rows never change."""
 
-    def read(self) -> DataFrame:
-        """All rows ever appended. An absent table reads as empty."""
-        return self._scan(path for _, path in self._folders())
-
     def append(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that repeating an append changes nothing."""
         self.create()
         rows = self._conform(rows)
-        if folders := self._folders():
-            touched = self._rows_per_partition(rows)
-            stored = self._scan(path for name, path in folders if name in touched)
+        if index := self._index():
+            stored = self._scan(index, self._rows_per_partition(rows) if self.spec.partitioning else index)
             key = F.struct(*self.spec.key)
             rows = rows.join(stored.select(key.alias("stored_key")), key == F.col("stored_key"), "left_anti")
         if count := rows.count():
-            self._write(rows.dropDuplicates(list(self.spec.key)), count)
+            self._write(self._clustered(rows.dropDuplicates(list(self.spec.key)), count), index, replaces=False)

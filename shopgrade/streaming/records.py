@@ -72,7 +72,7 @@ class DailyEconomics(StreamJob):
         keys = ["client_key", "report_date"]
         records = typed_ad_days(ad_days).select("record_id", *keys, "spend").where(F.isnotnull("report_date"))
         stacked = union_all([records.dropDuplicates(["record_id"]), web_days(web_daily)])
-        cost, purchases, revenue = (or_zero(F.sum(name)) for name in ("spend", "transactions", "revenue"))
+        cost, purchases, revenue = (or_zero(F.try_sum(name)) for name in ("spend", "transactions", "revenue"))
         return stacked.groupBy(keys).agg(
             cost.alias("cost"),
             purchases.alias("purchases"),

@@ -53,10 +53,10 @@ def _social(document, uploaded):
 
 def debt_rows(document, _=None):
     if document.header["as_of_month"]:
-        debts = [row for row in document.records if row["in_window"] and (row["grade"] or 0) > 0]
+        debts = [row for row in document.records if row["in_window"] and (row["grade"] or 0) >= 1]
         yield document.header | {
             "worst_situation_12m": max((row["grade"] for row in debts), default=1),
-            "months_bad_12m": len({row["month"] for row in debts if row["grade"] > 2}),
+            "months_bad_12m": len({row["month"] for row in debts if row["grade"] >= 3}),
             "entity_count_12m": len(groups(debts, "lender")),
         }
 
@@ -73,7 +73,7 @@ def _catalog(document, uploaded):
         "product_status_ok_share": ok_share,
         "inventory_score": inventory,
         "in_stock_share": share(stock.count(1.0), len(stock)),
-        "merchant_basic": (3 * ok_share + inventory) / 4,
+        "merchant_basic": 0.75 * ok_share + 0.25 * inventory,
     }
 
 
@@ -89,7 +89,7 @@ def _rollup(document, uploaded):
     sums = {f"{name}s_30d": column_sum(recent, f"{name}_count") for name in ("view", "like", "comment", "share")}
     views, likes, comments, shares = sums.values()
     gaps = [(later - earlier) / timedelta(1) for earlier, later in pairwise(sorted(r["publish_ts"] for r in recent))]
-    evenness = 1 - pstdev(gaps) / fmean(gaps) if len(gaps) > 1 and any(gaps) else 0
+    evenness = 1 - pstdev(gaps) / fmean(gaps) if len(gaps) >= 2 and any(gaps) else 0
     yield (
         document.header
         | sums
@@ -102,7 +102,7 @@ def _rollup(document, uploaded):
             "share_rate_30d": share(shares, max(views, 0)),
             "consistency_score": max(evenness, 0),
             "views_per_follower": share(views, max(document.header["followers"], 0)),
-            "is_observable_30d": len(recent) > 2 and views > 999,
+            "is_observable_30d": len(recent) >= 3 and views >= 1000,
         }
     )
 

@@ -418,7 +418,7 @@ class _Risk(_Scoring):
     def outcomes(self):
         loans = groups(self._loans({f"{day:%Y%m}" for day in MONTH_ENDS[6:]}), "client_key")
         worst = {client: max(row["situacion"] or 0 for row in rows) for client, rows in loans.items()}
-        return [r | {"bad": worst[r["client_key"]] > 2} for r in self.scores_on(YEAR_END) if r["client_key"] in worst]
+        return [r | {"bad": worst[r["client_key"]] >= 3} for r in self.scores_on(YEAR_END) if r["client_key"] in worst]
 
     def score_backtest(self):
         rows = [row | {"band": _band(row)} for row in self.outcomes()]
@@ -451,7 +451,7 @@ class _Risk(_Scoring):
     def lender_exposure(self):
         owed = [row for row in self._loans({f"{day:%Y%m}" for day in MONTH_ENDS}) if (row["situacion"] or 0) > 0]
         loans = [row | {"lender": (row["entidad"] or "").strip().upper()} for row in owed]
-        delinquent = {row["client_key"] for row in loans if row["situacion"] > 2}
+        delinquent = {row["client_key"] for row in loans if row["situacion"] >= 3}
         portfolio = _scored(self.score_portfolio())
         for lender, rows in groups(loans, "lender").items():
             clients, bad = {r["client_key"] for r in rows}, {r["client_key"] for r in rows if r["situacion"] > 2}
@@ -501,11 +501,12 @@ class _Refreshing(_Loading, _Scoring):
 
     def refresh_restart(self):
         runs = {row["client_key"]: row for row in self.incremental_refresh()}
-        moved = {(v["client_key"], v["platform"]): str(v["generation"]) for r in runs.values() for v in r["versions"]}
-        for (client, platform), generation in (self._cursor | moved).items():
-            state = {"last_generation": generation, "advanced": (client, platform) in moved}
-            stored_score = runs.get(client, {}).get("score") or None
-            yield state | {"client_key": client, "platform": platform, "score": stored_score}
+        cursors = [row | {"advanced": False} for row in self._table("snapshot_cursor")]
+        for version in (version for run in runs.values() for version in run["versions"]):
+            progress = {"last_generation": str(version["generation"]), "last_updated": None, "advanced": True}
+            cursors.append(version | progress)
+        for (client, _), states in groups(cursors, "client_key", "platform").items():
+            yield states[-1] | {"score": runs.get(client, {}).get("score") or None}
 
 
 class _Streams(_Loading, _Scoring):

@@ -59,7 +59,7 @@ def factors(row):
         "cost": cost,
         "cac": cac,
         "roas": roas,
-        "revenue_score": float(np.interp(row["purchase_revenue"], [5e6, 2e7], [0, 1])),
+        "revenue_score": float(np.interp(row["purchase_revenue"], [5_000_000, 20_000_000], [0, 1])),
         "roas_score": float(np.interp(roas, [1.5, 2.5], [0, 1])),
         "conversion_score": float(np.interp(row["user_conv_rate"], [0.005, 0.006], [0, 1])),
         "cac_score": float(np.interp(cac, [5000, 12500], [1, 0])),
@@ -102,9 +102,9 @@ def rate_catalog(document):
 def rate_debts(worst, bad_months):
     if worst is None:
         return {"bureau_score": None, "flag": "bcra_missing"}
-    flag = "bcra_critical" if worst > 4 else "bcra_high_risk" * (worst == 4 and bad_months > 2)
+    flag = "bcra_critical" if worst >= 5 else "bcra_high_risk" * (worst == 4 and bad_months >= 3)
     worth = [1, 0.85, 0.55, 0.25, 0][min(worst, 5) - 1]
-    return {"bureau_score": worth * (1 - min(0.08 * bad_months, 0.5)), "flag": flag}
+    return {"bureau_score": worth * max(0.5, 1 - 0.08 * bad_months), "flag": flag}
 
 
 def rate_bureau(document):

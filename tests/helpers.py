@@ -78,9 +78,13 @@ def duckdb_rows(folder, sql):
 
 
 def assert_same_rows(result, expected):
-    """Compare a DataFrame with dicts on its own columns, in any order, allowing doubles their rounding noise."""
-    doubles = [name for name, kind in result.dtypes if kind == "double"]
-    exact = [name for name in result.columns if name not in doubles]
+    assert_table_holds(result.toArrow(), expected)
+
+
+def assert_table_holds(table, expected):
+    """Compare an Arrow table with dicts on its own columns, in any order, allowing doubles their rounding noise."""
+    doubles = [field.name for field in table.schema if field.type == pa.float64()]
+    exact = [name for name in table.column_names if name not in doubles]
 
     def ordered(rows):
         picked = [{name: row[name] for name in exact + doubles} for row in rows]
@@ -89,7 +93,7 @@ def assert_same_rows(result, expected):
     def close(left, right):
         return left is right if None in (left, right) else math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
 
-    actual, expected = ordered(rows_of(result)), ordered(expected)
+    actual, expected = ordered(table.to_pylist()), ordered(expected)
     for got, wanted in zip(actual, expected, strict=False):
         same = all(got[name] == wanted[name] for name in exact) and all(close(got[n], wanted[n]) for n in doubles)
         assert same, f"got {got}, expected {wanted}"

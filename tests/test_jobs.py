@@ -10,6 +10,7 @@ from shopgrade.cli import main
 from shopgrade.gold import GOLD_TABLES, SALES_MONTHLY, StoredGold
 from shopgrade.jobs.orders import clean_order_dates
 from shopgrade.jobs.refresh import Refresh
+from shopgrade.jobs.score import answer_requests, score
 from shopgrade.jobs.transform import transform
 from shopgrade.sources.files import inspect_snapshot_files, read_object_tree
 from shopgrade.storage.schemas import ORDER_QUARANTINE, SCORE_LOG, SCORES
@@ -88,6 +89,33 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == written
 
 
+def test_a_refresh_opens_no_unchanged_file_and_skips_a_vanished_one(spark, tmp_path, request):
+    upload(tmp_path, "same", "ga", {"padding": "too long to be opened"}, at=1)
+    upload(tmp_path, "new", "ga", {}, at=2)
+    upload(tmp_path, "gone", "ga", {}, at=3)
+    refresh = refresh_of(spark, tmp_path)
+    refresh.cursor.upsert(raw_table(spark, "snapshot_cursor", [("same", "ga", "1000000", None)]))
+    (tmp_path / "store/gone/ga/snapshot-latest.json").unlink()
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.sources.binaryFile.maxLength"))
+    assert values_of(refresh.load_changes(), "client_key", "outcome") == [("new", "loaded"), ("same", "unchanged")]
+
+
+def test_scoring_refuses_a_folder_without_gold_tables(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no gold table"):
+        score(spark, str(tmp_path / "mistyped"), str(tmp_path / "scores"), OPTIONS)
+
+
+def test_the_latest_request_that_can_be_scored_sets_the_stored_score(spark, tmp_path):
+    transform(raw_table(spark, "snapshot_objects", merchant("c1")), str(tmp_path / "gold"), "tn")
+    arguments = [{}, {"rrss_policy": "neutral"}, {"aggregate_last_n": 0}]
+    requests = [{"request_id": number, "client_key": "c1"} | given for number, given in enumerate(arguments)]
+    paths = str(tmp_path / "gold"), str(tmp_path / "scores")
+    answers = answer_requests(raw_table(spark, "run_requests", requests), *paths, OPTIONS)
+    assert values_of(answers, "request_id", "score") == [(0, 325), (1, 400), (2, None)]
+    assert stored_scores(spark, tmp_path) == {"c1": 400}
+
+
 def test_a_refresh_that_fails_while_scoring_loses_nothing(spark, tmp_path, monkeypatch):
     def unavailable(*_):
         raise OSError("the score table is unavailable")

@@ -1,4 +1,4 @@
-"""The runs over flat tables, against their SQL, on small tables crowded with nulls, ties, repeats and junk."""
+"""The runs over flat tables, against their SQL, on small made-up tables crowded with nulls, ties, repeats and junk."""
 
 import math
 import random

@@ -1,25 +1,44 @@
 """Every ready-made run with one right answer, against SQL or the brute-force portfolio."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import functions as F
 
 from shopgrade.plans import all_runs, sql
 from tests.bruteforce.portfolio import BruteForce
-from tests.helpers import assert_same_rows, duckdb_rows
+from tests.helpers import assert_table_holds, duckdb_rows
 
 RUNS = all_runs()
 WITH_SQL = [name for name in RUNS if sql.exists(name)]
 WITH_BRUTE_FORCE = [name for name in RUNS if hasattr(BruteForce, name)]
 
-# Columns that hold the time of the run.
-LOAD_TIMES = {"load_social_metrics": ["updated_at"], "refresh_restart": ["last_updated"]}
+
+def without_load_times(name, result):
+    """Leave out the values that are the time of the run."""
+    if name == "refresh_restart":
+        return result.withColumn("last_updated", F.when(~F.col("advanced"), F.col("last_updated")))
+    return result.drop("updated_at") if name == "load_social_metrics" else result
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The future result of each selected run. On small tables a run mostly plans, so several go on at once."""
+
+    def compute(name):
+        return without_load_times(name, RUNS[name](spark, data_dir)).toArrow()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compute, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_run_matches_sql(spark, data_dir, name):
-    assert_same_rows(RUNS[name](spark, data_dir), duckdb_rows(data_dir, sql.statement(name)))
+def test_run_matches_sql(results, data_dir, name):
+    assert_table_holds(results[name].result(), duckdb_rows(data_dir, sql.statement(name)))
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_run_matches_brute_force(spark, data_dir, brute_force, name):
-    result = RUNS[name](spark, data_dir).drop(*LOAD_TIMES.get(name, []))
-    assert_same_rows(result, getattr(brute_force, name)())
+def test_run_matches_brute_force(results, brute_force, name):
+    assert_table_holds(results[name].result(), getattr(brute_force, name)())

@@ -198,7 +198,7 @@ def test_a_digest_parses_each_body_once_and_shuffles_nothing(spark):
 
 
 def mutated(document, chance):
-    """A copy of a document in which one value, at any depth, is removed or replaced by an odd one."""
+    """A made-up corruption of a document: one value, at any depth, is removed or replaced by an odd one."""
 
     def places(value):
         for key in value if isinstance(value, dict) else range(len(value)) if isinstance(value, list) else ():

@@ -50,8 +50,7 @@ def test_empty_input_creates_the_table_and_writes_nothing(table, rows, tmp_path)
 
 def test_a_write_that_did_not_finish_changes_nothing(table, rows, tmp_path):
     table.upsert(rows(("a", MONDAY, 1)))
-    unfinished = rows(("a", MONDAY, 99)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.partitionBy("day").parquet(str(tmp_path / "revision=2"))
+    rows(("a", MONDAY, 99)).write.partitionBy("day").parquet(str(tmp_path / "revision=2"))
     assert values_of(table.read()) == [("a", MONDAY, 1)]
     table.upsert(rows(("b", MONDAY, 2)))
     assert values_of(table.read()) == [("a", MONDAY, 1), ("b", MONDAY, 2)]
@@ -71,6 +70,23 @@ def test_only_touched_partitions_are_rewritten(spark, rows, tmp_path):
     assert [folder.name for folder in tmp_path.glob("revision=2/day=*")] == ["day=2024-01-02"]
     assert table.superseded_paths() == [f"{tmp_path}/revision=1/day=2024-01-02"]
 
+    table.upsert(rows(("b", MONDAY, 4)))
+    assert table.superseded_paths() == [f"{tmp_path}/revision=1"]
+    assert not [path for path in table.read().inputFiles() if "revision=1" in path]
+
+
+def test_a_second_writer_is_noticed(spark, table, rows, tmp_path, monkeypatch):
+    clustered = table._clustered
+
+    def overtaken(*arguments):
+        KeyedTable(spark, str(tmp_path), table.spec).upsert(rows(("other", MONDAY, 2)))
+        return clustered(*arguments)
+
+    monkeypatch.setattr(table, "_clustered", overtaken)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        table.upsert(rows(("a", MONDAY, 1)))
+    assert values_of(table.read()) == [("other", MONDAY, 2)]
+
 
 def test_a_table_keeps_its_partitioning_and_refuses_other_columns(spark, tmp_path):
     monthly = replace(SPEC, partitioning=Partitioning("month", "day", monthly=True))
