@@ -43,7 +43,7 @@ def _order_signals(orders: DataFrame) -> DataFrame:
     )
     clients = amounts.groupBy("client_key").agg(
         F.sum("n").alias("orders"),
-        F.count("*").alias("amounts"),
+        (F.max("n") - 1).alias("clones"),
         F.max("total").alias("largest"),
         F.sum(F.col("n") * F.col("total")).alias("revenue"),
         F.sum(F.col("unpaid") * F.col("total")).alias("unpaid"),
@@ -54,7 +54,7 @@ def _order_signals(orders: DataFrame) -> DataFrame:
         "orders",
         unpaid_revenue=F.log((F.col("unpaid") + mean_order) / (F.col("revenue") - F.col("unpaid") + mean_order)),
         outsized_order=F.log(F.col("largest") / mean_order),
-        cloned_orders=F.log(F.col("orders") / F.col("amounts")),
+        cloned_orders=F.log(F.col("orders") / (F.col("orders") - F.col("clones"))),
     )
 
 

@@ -32,5 +32,5 @@ def fit_logistic(
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"), F.col(label).cast("double").alias("label")
     )
-    fitted = LogisticRegression(regParam=2 * penalty, standardization=standardize, tol=1e-7, maxIter=200).fit(training)
+    fitted = LogisticRegression(regParam=2 * penalty, standardization=standardize).fit(training)
     return LogisticModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
