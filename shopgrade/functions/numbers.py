@@ -57,7 +57,7 @@ def round_half_up(value: Column, decimals: int) -> Column:
 
 def clip(value: Column, low: float = 0.0, high: float = 1.0) -> Column:
     """Limit a value to a range. Null stays null, so an absent score never turns into a poor one."""
-    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    return F.when(value.isNotNull(), F.least(F.greatest(F.lit(low), value), F.lit(high)))
 
 
 def ramp(value: Column, worst: float, best: float) -> Column:

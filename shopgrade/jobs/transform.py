@@ -12,7 +12,7 @@ from shopgrade.functions.numbers import or_zero
 from shopgrade.gold import GOLD_TABLES, PAID_SALES_MONTHLY, SALES_MONTHLY, GoldTable, StoredGold, version_precedence
 from shopgrade.operators.digest import digest, extracted, is_accepted
 from shopgrade.operators.manifest import SOURCE_KEY
-from shopgrade.operators.relational import union_all
+from shopgrade.operators.relational import latest_by, union_all
 from shopgrade.platforms import platform_named
 from shopgrade.sources.snapshots import VERSION_KEY, narrow_to_versions, snapshot_path
 from shopgrade.storage.scratch import materialize
@@ -37,7 +37,7 @@ def digest_for_loading(
         objects = narrow_to_versions(objects, versions)
     digests = digest(objects, [table.extract for table in tables], keep_rejected_bodies=True)
     if versions is not None:
-        digests = digests.join(versions.select(*VERSION_KEY), list(VERSION_KEY))
+        digests = latest_by(digests, VERSION_KEY, "updated_at").join(versions.select(*VERSION_KEY), list(VERSION_KEY))
     return materialize(digests)
 
 

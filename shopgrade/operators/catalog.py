@@ -1,6 +1,7 @@
 """The table of catalogue products, which holds one row for each listed product and fetch.
 
-Every window here is over the fetches of one product, so a catalogue of any size spreads over the cluster.
+Windows here run over a list of fetches, never over the products of one, so a catalogue of any size spreads over the
+cluster. The one join by fetch has a plain shuffle on both sides, which lets adaptive execution split a large fetch.
 """
 
 from pyspark.sql import DataFrame, Window

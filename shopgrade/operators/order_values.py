@@ -8,6 +8,7 @@ from shopgrade.operators.orders import current_orders
 from shopgrade.storage.scratch import materialize
 
 _GROUP = ["client_key", "currency"]
+_BUCKET = [*_GROUP, "bucket"]
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The rank error of the quantile sketches is at most one over this.
@@ -28,13 +29,10 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     return _valued_orders(orders).groupBy(_GROUP).agg(F.count("*").alias("n_orders"), *estimates)
 
 
-def _runs(orders: DataFrame, within: list[str], step: str, *aggregates: Column) -> DataFrame:
-    """Count and sum the orders at each `step` as `n` and `amount`, and those at all higher steps as well."""
+def _sum_above(column: str, within: list[str], step: str) -> Column:
+    """Sum a column over the rows with a higher `step`."""
     higher = Window.partitionBy(within).orderBy(F.desc(step)).rowsBetween(Window.unboundedPreceding, -1)
-    runs = orders.groupBy(*within, step).agg(F.count("*").alias("n"), F.sum("total").alias("amount"), *aggregates)
-    return runs.withColumns(
-        {"above": or_zero(F.sum("n").over(higher)), "amount_above": or_zero(F.sum("amount").over(higher))}
-    )
+    return or_zero(F.sum(column).over(higher))
 
 
 def _holds(rank: Column) -> Column:
@@ -48,41 +46,44 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
     No group is ever sorted. A histogram of narrow value buckets locates the two middle ranks and the edge of the top
     1%, and only the at most three buckets that hold them are opened into their distinct totals.
     """
-    bucket = F.floor(F.log2("total") * _BUCKETS_PER_DOUBLING)
-    valued = materialize(_valued_orders(orders)).withColumn("bucket", bucket)
+    by_total = _valued_orders(orders).groupBy(*_GROUP, "total")
+    counted = by_total.agg(F.count("*").alias("n"), F.count_if(~F.col("paid")).alias("n_unpaid"))
+    totals = materialize(counted).withColumns(
+        {"bucket": F.floor(F.log2("total") * _BUCKETS_PER_DOUBLING), "amount": F.col("n") * F.col("total")}
+    )
     top = F.ceil(F.col("orders") / 100)
     middle = [F.ceil(F.col("orders") / 2), F.floor(F.col("orders") / 2) + 1]
 
     whole_group = Window.partitionBy(_GROUP)
-    unpaid = F.sum(F.when(~F.col("paid"), F.col("total")))
-    buckets = (
-        _runs(valued, _GROUP, "bucket", unpaid.alias("unpaid"))
-        .withColumns(
-            {
-                "orders": F.sum("n").over(whole_group),
-                "revenue": F.sum("amount").over(whole_group),
-                "unpaid": or_zero(F.sum("unpaid").over(whole_group)),
-            }
+    histogram = totals.groupBy(_BUCKET).agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.sum(F.col("n_unpaid") * F.col("total")).alias("owed")
+    )
+    deciding_buckets = (
+        histogram.select(
+            *_BUCKET,
+            "n",
+            _sum_above("n", _GROUP, "bucket").alias("above"),
+            _sum_above("amount", _GROUP, "bucket").alias("amount_above"),
+            F.sum("n").over(whole_group).alias("orders"),
+            F.sum("amount").over(whole_group).alias("revenue"),
+            F.sum("owed").over(whole_group).alias("unpaid"),
         )
         .where(_holds(top) | _holds(middle[0]) | _holds(middle[1]))
-        .select(*_GROUP, "bucket", F.struct("orders", "revenue", "unpaid", "above", "amount_above").alias("outer"))
+        .drop("n")
     )
-    in_buckets = valued.join(buckets, [*_GROUP, "bucket"])
-    totals = _runs(in_buckets, [*_GROUP, "bucket", "outer"], "total").withColumns(
+    ranked = totals.join(deciding_buckets, _BUCKET).withColumns(
         {
-            "orders": F.col("outer.orders"),
-            "above": F.col("above") + F.col("outer.above"),
-            "amount_above": F.col("amount_above") + F.col("outer.amount_above"),
+            "above": F.col("above") + _sum_above("n", _BUCKET, "total"),
+            "amount_above": F.col("amount_above") + _sum_above("amount", _BUCKET, "total"),
         }
     )
 
     lower, upper = (F.max(F.when(_holds(rank), F.col("total"))) for rank in middle)
     top_amount = F.max(F.when(_holds(top), F.col("amount_above") + (top - F.col("above")) * F.col("total")))
-    revenue = F.max("outer.revenue")
-    return totals.groupBy(_GROUP).agg(
+    return ranked.groupBy(_GROUP).agg(
         F.max("orders").alias("orders"),
-        revenue.alias("revenue"),
+        F.max("revenue").alias("revenue"),
         ((lower + upper) / 2).alias("median_total"),
-        (top_amount / revenue).alias("top_share"),
-        (F.max("outer.unpaid") / revenue).alias("unpaid_share"),
+        (top_amount / F.max("revenue")).alias("top_share"),
+        (F.max("unpaid") / F.max("revenue")).alias("unpaid_share"),
     )

@@ -53,7 +53,7 @@ class DebtAlerts(StreamJob):
 
     def store(self, batch: DataFrame) -> None:
         """The log skips the alerts that it holds already, so the stream needs no state of its own."""
-        self._log().append(batch)
+        self._log().append(materialize(batch.distinct()))
 
     def result(self) -> DataFrame:
         return self._log().read()
