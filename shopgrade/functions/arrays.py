@@ -28,6 +28,11 @@ def total(values: Column, data_type: str) -> Column:
     return F.aggregate(values, F.lit(0).cast(data_type), F.try_add)
 
 
+def totals(items: Column, **data_types: str) -> Column:
+    """Sum the named fields, each of the given type, over an array of structs, giving a struct of the sums."""
+    return record(**{name: total(items[name], data_type) for name, data_type in data_types.items()})
+
+
 def count_where(items: Column, predicate: Callable[[Column], Column]) -> Column:
     """Count the elements that satisfy a predicate."""
     return length(F.filter(items, predicate))

@@ -12,8 +12,8 @@ from shopgrade.functions.arrays import let
 from shopgrade.functions.dates import parse_timestamp
 from shopgrade.functions.numbers import parse_integer
 
-# How the falsy JSON values other than null and "" print.
-_FALSY = r"^(?:0|-?0\.0|false|\[]|\{})\z"
+# How Spark prints the falsy JSON values.
+_FALSY = r'^(?:null|""|0|-?0\.0|false|\[]|\{})\z'
 
 
 def parse_document(body: Column) -> Column:
@@ -63,8 +63,7 @@ def has_elements(parent: Column, path: str = "$") -> Column:
 
 def truthy(value: Column) -> Column:
     """Whether a value is anything but missing, null, "", false, the number 0, [] or {}. The text "0" is truthy."""
-    text = text_at(value)
-    return F.when(F.schema_of_variant(value) == "STRING", text != "").otherwise(~text.rlike(_FALSY)).eqNullSafe(True)
+    return F.to_json(value).rlike(_FALSY).eqNullSafe(False)
 
 
 def first_truthy(*aliases: Column) -> Column:

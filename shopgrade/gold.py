@@ -1,6 +1,6 @@
 """The eight gold tables: their definitions, and two places to read them from."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
@@ -122,6 +122,11 @@ GOLD_TABLES = (
 PAID_SALES_MONTHLY = replace(SALES_MONTHLY, extract=sales.PAID_MONTHLY)
 
 
+def tables_of(platform_codes: Container[str]) -> list[GoldTable]:
+    """The gold tables that the given platforms fill."""
+    return [table for table in GOLD_TABLES if table.extract.platform.code in platform_codes]
+
+
 def version_precedence() -> tuple[Column, Column]:
     """Among rows with one key the highest generation wins, and on a tie the preferred folder."""
     return F.col("generation"), is_preferred_folder()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.config import ScoringOptions
-from shopgrade.gold import StoredGold
+from shopgrade.gold import StoredGold, tables_of
 from shopgrade.jobs.score import store_scores, stored_signals
 from shopgrade.jobs.transform import digest_for_loading, store_digests
 from shopgrade.operators.digest import verdicts
@@ -79,8 +79,12 @@ class Refresh:
             requested = manifest.join(requests.select("client_key", "platforms"), "client_key")
             manifest = requested.where(asks_for(F.col("platforms"), F.col("platform"))).drop("platforms")
         compared = materialize(compare_with_cursor(manifest, self.cursor.read()))
-        digests = digest_for_loading(self.objects, versions=compared.where(F.isnotnull("change")))
-        store_digests(digests, self.gold, keep_newer=False)
+        changed = compared.where(F.isnotnull("change"))
+        tables = tables_of(changed.agg(F.collect_set("platform")).first()[0])
+        if not tables:
+            return compared.select(*SOURCE_KEY, "generation", F.lit("unchanged").alias("outcome"))
+        digests = digest_for_loading(self.objects, tables, versions=changed)
+        store_digests(digests, self.gold.create(), tables, keep_newer=False)
 
         outcome = F.when(F.isnull("change"), "unchanged").when(F.col("accepted"), "loaded").otherwise("failed")
         checked = compared.join(verdicts(digests), [*VERSION_KEY, "platform"], "left")

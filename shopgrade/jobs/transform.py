@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.functions.numbers import or_zero
-from shopgrade.gold import GOLD_TABLES, PAID_SALES_MONTHLY, SALES_MONTHLY, GoldTable, StoredGold, version_precedence
+from shopgrade.gold import (
+    GOLD_TABLES,
+    PAID_SALES_MONTHLY,
+    SALES_MONTHLY,
+    GoldTable,
+    StoredGold,
+    tables_of,
+    version_precedence,
+)
 from shopgrade.operators.digest import digest, extracted, is_accepted
 from shopgrade.operators.manifest import SOURCE_KEY
 from shopgrade.operators.relational import latest_by, union_all
@@ -101,9 +109,8 @@ def transform(objects: DataFrame, gold_path: str, platform: str | None = None, o
         For each client and platform with a snapshot: how many `snapshots` there were, how many were `rejected`, how
         many rows they yielded (`rows_written`) and how many the tables now hold (`rows_stored`).
     """
-    tables = [PAID_SALES_MONTHLY if only_paid and table is SALES_MONTHLY else table for table in GOLD_TABLES]
-    if platform is not None:
-        wanted = platform_named(platform)
-        tables = [table for table in tables if table.extract.platform is wanted]
+    tables = GOLD_TABLES if platform is None else tables_of([platform_named(platform).code])
+    if only_paid:
+        tables = [PAID_SALES_MONTHLY if table is SALES_MONTHLY else table for table in tables]
     gold = StoredGold(objects.sparkSession, gold_path).create()
     return _load_report(load_snapshots(objects, gold, tables), gold, tables)

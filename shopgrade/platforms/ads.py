@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import group_by, has_null, let, record, total
+from shopgrade.functions.arrays import group_by, has_null, let, record, totals
 from shopgrade.functions.commerce import AD_MEASURES
 from shopgrade.functions.dates import parse_date
 from shopgrade.functions.numbers import or_zero, parse_decimal, ratio_or_infinity
@@ -74,16 +74,15 @@ def _summarise(entries: Column) -> Column:
     """Add up the entries of one campaign and month, under the name that the last of them gives."""
     last = F.element_at(entries, -1)
 
-    def totals(days: Column) -> Column:
-        sums = {name: total(days[name], kind) for name, kind in AD_MEASURES.items()}
+    def with_ratios(sums: Column) -> Column:
         return record(
             **{name: last[name] for name in ("month", "campaign_id", "campaign_name")},
-            **sums,
+            **{name: sums[name] for name in AD_MEASURES},
             ctr=ratio_or_infinity(sums["clicks"], sums["impressions"]),
             roas=ratio_or_infinity(sums["website_purchase_conversion_value"], sums["spend"]),
         )
 
-    return let(F.flatten(entries["days"]), totals)
+    return let(let(F.flatten(entries["days"]), lambda days: totals(days, **AD_MEASURES)), with_ratios)
 
 
 def _monthly(campaigns: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import group_by, has_null, length, let, record, total
+from shopgrade.functions.arrays import group_by, has_null, length, let, record, total, totals
 from shopgrade.functions.commerce import is_recent_video
 from shopgrade.functions.dates import days_between, utc_day
 from shopgrade.functions.numbers import ratio_if_positive
@@ -37,7 +37,8 @@ _ALIASES = {
     "comment_count": ("comment_count", "comments"),
     "share_count": ("share_count", "shares"),
 }
-_COUNTS = ("duration_sec", "view_count", "like_count", "comment_count", "share_count")
+_RUNNING_COUNTS = ("view_count", "like_count", "comment_count", "share_count")
+_COUNTS = ("duration_sec", *_RUNNING_COUNTS)
 _VIDEO_FIELDS = ", ".join(f"{key} variant" for keys in _ALIASES.values() for key in keys)
 
 
@@ -97,19 +98,25 @@ def _consistency(gaps: Column) -> Column:
     return let(evenness, lambda value: F.when(value >= _LEAST_CONSISTENCY, value).otherwise(0.0))
 
 
+def _activity(videos: Column) -> Column:
+    return record(
+        videos=length(videos),
+        sums=totals(videos, **dict.fromkeys(_RUNNING_COUNTS, "bigint")),
+        consistency=let(let(F.sort_array(videos["publish_ts"]), _gaps), _consistency),
+    )
+
+
 def _rollup(content: Column) -> Column:
     """Reach, engagement and posting consistency over the thirty days up to the fetch, as one row."""
     fetched_at = content["fetched_at"]
 
-    def summarise(recent: Column) -> Column:
-        views, likes, comments, shares = (
-            total(recent[name], "bigint") for name in ("view_count", "like_count", "comment_count", "share_count")
-        )
+    def summarise(activity: Column) -> Column:
+        views, likes, comments, shares = (activity["sums"][name] for name in _RUNNING_COUNTS)
         return record(
             as_of_date=utc_day(fetched_at),
             fetched_at=fetched_at,
             open_id=content["open_id"],
-            videos_last_30d=length(recent),
+            videos_last_30d=activity["videos"],
             views_30d=views,
             likes_30d=likes,
             comments_30d=comments,
@@ -117,15 +124,15 @@ def _rollup(content: Column) -> Column:
             er_30d=ratio_if_positive(likes.cast("double") + comments + shares, views),
             comment_rate_30d=ratio_if_positive(comments, views),
             share_rate_30d=ratio_if_positive(shares, views),
-            posts_last_28d=length(recent),
-            consistency_score=let(let(F.sort_array(recent["publish_ts"]), _gaps), _consistency),
+            posts_last_28d=activity["videos"],
+            consistency_score=activity["consistency"],
             followers=content["followers"],
             views_per_follower=ratio_if_positive(views, content["followers"]),
-            is_observable_30d=(length(recent) >= _OBSERVABLE_VIDEOS) & (views >= _OBSERVABLE_VIEWS),
+            is_observable_30d=(activity["videos"] >= _OBSERVABLE_VIDEOS) & (views >= _OBSERVABLE_VIEWS),
         )
 
     recent = F.filter(content["videos"], lambda video: is_recent_video(video["publish_ts"], fetched_at))
-    return F.array(let(recent, summarise))
+    return F.array(let(let(recent, _activity), summarise))
 
 
 PLATFORM = Platform("tiktok", ("tiktok",), _read, _check)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import group_by, has_null, let, record, total
+from shopgrade.functions.arrays import group_by, has_null, let, record, totals
 from shopgrade.functions.dates import month_of, parse_compact_date
 from shopgrade.functions.numbers import or_zero, parse_decimal, ratio_or_zero
 from shopgrade.functions.variants import each, integer, is_misshapen_object, objects, text_at
@@ -42,16 +42,16 @@ def _check(content: Column) -> Column:
 
 
 def _summarise(days: Column) -> Column:
-    sessions = total(days["sessions"], "bigint")
-    transactions = total(days["transactions"], "bigint")
-    revenue = total(days["purchase_revenue"], "double")
-    return record(
-        month=days[0]["month"],
-        sessions=sessions,
-        transactions=transactions,
-        purchaseRevenue=revenue,
-        averagePurchaseRevenue=ratio_or_zero(revenue, transactions),
-        purchaseConversionRate=ratio_or_zero(transactions, sessions),
+    return let(
+        totals(days, sessions="bigint", transactions="bigint", purchase_revenue="double"),
+        lambda sums: record(
+            month=days[0]["month"],
+            sessions=sums["sessions"],
+            transactions=sums["transactions"],
+            purchaseRevenue=sums["purchase_revenue"],
+            averagePurchaseRevenue=ratio_or_zero(sums["purchase_revenue"], sums["transactions"]),
+            purchaseConversionRate=ratio_or_zero(sums["transactions"], sums["sessions"]),
+        ),
     )
 
 

@@ -130,6 +130,7 @@ def test_a_refresh_that_fails_while_scoring_loses_nothing(spark, tmp_path, monke
     refresh.run()
     assert stored_scores(spark, tmp_path) == {"c1": 500}
     assert values_of(refresh.gold.read(SALES_MONTHLY), "orders") == [(1,)]
+    assert values_of(refresh.run()) == [("c1", 1, 0, 0, "skipped", 0)]
 
 
 def test_orders_with_unreadable_dates_are_quarantined(spark, tmp_path):
