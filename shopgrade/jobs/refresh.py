@@ -99,7 +99,7 @@ class Refresh:
             signals = stored_signals(self.gold, self.web_daily_path, self.options.lookback_start)
             results = score_listed(signals, self.options, affected)
         else:
-            signals = stored_signals(self.gold, self.web_daily_path)
+            signals = stored_signals(self.gold, self.web_daily_path).narrowed_to(affected)
             results = score_requests(signals, requests.join(affected, "client_key", "left_semi"), self.options)
         return store_scores(results.select("client_key", "status", "score"), self.score_path)
 

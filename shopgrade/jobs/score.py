@@ -97,6 +97,6 @@ def answer_requests(
     A client's stored score is that of its latest request that could be scored.
     """
     signals = stored_signals(StoredGold(requests.sparkSession, gold_path), web_daily_path, None, overlays_from)
-    answers = materialize(score_requests(signals, requests, options))
+    answers = materialize(score_requests(signals.narrowed_to(requests), requests, options))
     store_scores(latest_by(answers.where(is_scored()), ["client_key"], "requested_at", "request_id"), score_path)
     return answers

@@ -88,7 +88,7 @@ def top_campaigns(ad_days: DataFrame, per_client: int = 3) -> DataFrame:
     largest = top_by(campaigns, ["client_key"], [F.desc("spend"), "campaign_id"], per_client, "spend_rank")
     return largest.join(budgets, "client_key").select(
         "client_key",
-        "spend_rank",
+        F.col("spend_rank").cast("bigint"),
         "campaign_id",
         "campaign_name",
         "spend",

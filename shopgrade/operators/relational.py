@@ -39,11 +39,11 @@ def top_by(
 ) -> DataFrame:
     """Keep each key's first `n` rows in `order`, numbered from 1 in the column `rank`.
 
-    Spark applies the limit within each input partition before it shuffles, so even the hottest key sends at most
+    Spark applies a constant `n` within each input partition before it shuffles, so even the hottest key sends at most
     `n` rows from each.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).where(F.col(rank) <= n).withColumn(rank, F.col(rank).cast("bigint"))
+    return rows.withColumn(rank, place).where(F.col(rank) <= n)
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], *recency: Column | str) -> DataFrame:

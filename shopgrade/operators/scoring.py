@@ -147,7 +147,6 @@ def score_requests(signals: Signals, requests: DataFrame, options: ScoringOption
     salted, since one client may make most of them.
     """
     terms = Terms.requested(options, requests.columns)
-    signals = signals.narrowed_to(requests)
     months = salted_join(requests, monthly_sources(signals), ["client_key"], spread_by="request_id")
     recent = recent_months(with_panel(months, terms, signals.web_has_lookback), ["request_id"], terms)
     means = factor_means(recent, ["request_id"], terms.scorecard)

@@ -29,9 +29,11 @@ def results(request, spark, data_dir):
         return without_load_times(name, RUNS[name](spark, data_dir)).toArrow()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compute, name) for name in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    batches, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    pools = {name: streams if name.startswith("stream_") else batches for name in selected}
+    yield {name: pool.submit(compute, name) for name, pool in pools.items()}
+    batches.shutdown(cancel_futures=True)
+    streams.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
