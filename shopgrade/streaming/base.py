@@ -1,8 +1,10 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +12,21 @@ from shopgrade.storage.scratch import temporary_results
 from shopgrade.storage.table import KeyedTable, TableSpec
 
 
+def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass each record on once, however late it is repeated. Rows with the same `key` must be exact copies.
+
+    Streaming deduplication has no map-side step, so a record repeated millions of times would flood one task. Copies
+    are therefore first thinned out within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables in the folder `path`.

@@ -15,7 +15,7 @@ from shopgrade.operators.videos import typed_videos
 from shopgrade.operators.web import web_days
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import LogTable, Partitioning, TableSpec
-from shopgrade.streaming.base import StreamJob
+from shopgrade.streaming.base import StreamJob, first_deliveries
 
 _BY_MONTH = Partitioning("month", "month")
 
@@ -70,8 +70,9 @@ class DailyEconomics(StreamJob):
 
     def updates(self, ad_days: DataFrame, web_daily: DataFrame) -> DataFrame:
         keys = ["client_key", "report_date"]
-        records = typed_ad_days(ad_days).select("record_id", *keys, "spend").where(F.isnotnull("report_date"))
-        stacked = union_all([records.dropDuplicates(["record_id"]), web_days(web_daily)])
+        records = typed_ad_days(ad_days).select("record_id", *keys, "spend")
+        dated = first_deliveries(records, ["record_id"]).where(F.isnotnull("report_date"))
+        stacked = union_all([dated, web_days(web_daily)])
         cost, purchases, revenue = (or_zero(F.try_sum(name)) for name in ("spend", "transactions", "revenue"))
         return stacked.groupBy(keys).agg(
             cost.alias("cost"),

@@ -19,7 +19,7 @@ from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
 from shopgrade.sources.tables import read_table_if_present
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import LogTable, Partitioning, TableSpec
-from shopgrade.streaming.base import StreamJob
+from shopgrade.streaming.base import StreamJob, first_deliveries
 
 _SESSION_GAP_MICROS = 6 * MICROS_PER_HOUR
 
@@ -108,7 +108,7 @@ class IngestHealth(StreamJob):
     """Monitors each platform's daily upload volume and rejection rate, counting every version once."""
 
     def updates(self, objects: DataFrame) -> DataFrame:
-        versions = digest(objects).dropDuplicates(list(VERSION_KEY))
+        versions = first_deliveries(digest(objects), VERSION_KEY)
         return versions.groupBy(utc_day(F.col("updated_at")).alias("upload_date"), "platform").agg(
             F.count("*").alias("snapshots"),
             F.count("reason").alias("rejected"),
@@ -132,7 +132,7 @@ class UploadSessions(StreamJob):
     """
 
     def updates(self, objects: DataFrame) -> DataFrame:
-        versions = select_snapshots(objects).drop("body").dropDuplicates(list(VERSION_KEY))
+        versions = first_deliveries(select_snapshots(objects).drop("body"), VERSION_KEY)
         slot = F.timestamp_micros(time_slot(F.col("updated_at"), _SESSION_GAP_MICROS) * _SESSION_GAP_MICROS)
         bit = F.coalesce(*[F.when(F.col("platform") == code, 1 << place) for place, code in enumerate(PLATFORM_CODES)])
         return versions.groupBy("client_key", slot.alias("slot")).agg(

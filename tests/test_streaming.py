@@ -69,7 +69,7 @@ def test_daily_economics_count_ad_records_once_and_web_rows_every_time(spark, tm
     web = ("c1", "20240101", 9, 2, 150.0)
     job = DailyEconomics(spark, str(tmp_path))
     deliver(job, ad_days=[ad], ga_daily=[])
-    deliver_twice(job, ad_days=[ad], ga_daily=[web, web, ("c1", "20240102", None, None, float("nan"))])
+    deliver_twice(job, ad_days=[ad] * 25_000, ga_daily=[web, web, ("c1", "20240102", None, None, float("nan"))])
     assert values_of(job.result()) == [("c1", JANUARY, 100, 4, 300, 25, 3), ("c1", date(2024, 1, 2), 0, 0, 0, 0, 0)]
 
 
