@@ -57,10 +57,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
