@@ -38,13 +38,11 @@ def _is_forest_of_stars(edges: DataFrame) -> bool:
     return degrees.where(F.col("has_parent") & (F.col("degree") > 1)).isEmpty()
 
 
-def connected_components(memberships: DataFrame, member: str, link: str) -> DataFrame:
-    """Give as `parent` the lowest member that each `node` is connected to through shared links.
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """Give as `parent` the lowest node that each `node` is connected to. Edges lead from `node` to a lower `parent`.
 
-    A member that is the lowest of its component has no row.
+    A node that is the lowest of its component has no row.
     """
-    lowest = memberships.groupBy(link).agg(F.min(member).alias("parent"))
-    edges = salted_join(memberships, lowest, [link], spread_by=member).select(F.col(member).alias("node"), "parent")
     edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
     steps = cycle((_large_star, _small_star))
     while not _is_forest_of_stars(edges):
@@ -52,6 +50,13 @@ def connected_components(memberships: DataFrame, member: str, link: str) -> Data
     return edges
 
 
+def connected_components(memberships: DataFrame, member: str, link: str) -> DataFrame:
+    """Like `components_of_edges`, for members that are connected through the links they share."""
+    lowest = memberships.groupBy(link).agg(F.min(member).alias("parent"))
+    edges = salted_join(memberships, lowest, [link], spread_by=member).select(F.col(member).alias("node"), "parent")
+    return components_of_edges(edges)
+
+
 def linked_merchants(clients: DataFrame, social_metrics: DataFrame, video_rollup: DataFrame) -> DataFrame:
     """Put each client in the group of all that it shares a username or a video account with, however indirectly.
 
