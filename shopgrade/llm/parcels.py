@@ -1,0 +1,80 @@
+"""Shuffling integer arrays in bulk.
+
+A row for every token would cost more in the shuffle than the token's text. A *parcel* is one row that holds whole
+compressed arrays, with the number of the group that it goes `to` and a `kind` that says what the arrays are.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopgrade.llm.runtime import arrow_schema, ship_library
+from shopgrade.operators.relational import union_all
+
+PARCEL_COLUMNS = "to bigint, kind string, arrays array<array<binary>>"
+
+
+class Parcel(NamedTuple):
+    """Arrays of 64-bit integers on their way to a group."""
+
+    to: int
+    kind: str
+    arrays: Sequence[np.ndarray]
+
+
+def _pack(values: np.ndarray) -> list[bytes]:
+    """Compress each byte position on its own, leaving out the high ones that are all zero."""
+    values = values.astype("<u8")
+    width = (int(values.max(initial=1)).bit_length() + 7) // 8
+    return [zstandard.compress(values.view(np.uint8)[place::8].tobytes(), 1) for place in range(width)]
+
+
+def _unpack(planes: list[bytes]) -> np.ndarray:
+    values = np.zeros(zstandard.frame_content_size(planes[0]), "<i8")
+    for place, plane in enumerate(planes):
+        values.view(np.uint8)[place::8] = np.frombuffer(zstandard.decompress(plane), np.uint8)
+    return values
+
+
+def as_rows(parcels: Iterable[Parcel]) -> dict:
+    """Parcels as rows of `PARCEL_COLUMNS`, column by column."""
+    rows = [(int(to), kind, list(map(_pack, arrays))) for to, kind, arrays in parcels]
+    return {name: [row[place] for row in rows] for place, name in enumerate(Parcel._fields)}
+
+
+def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
+    """The parcels of the given kinds."""
+    return parcels.where(F.col("kind").isin(*kinds))
+
+
+def totals(parcels: DataFrame, groups: int) -> np.ndarray:
+    """Collect the two numbers in each group's parcel of the kind `totals`, as a row. A group without one has zeros."""
+    result = np.zeros((groups, 2), np.int64)
+    for row in of_kind(parcels, "totals").collect():
+        result[row.to] = _unpack(row.arrays[0])
+    return result
+
+
+def receive(
+    parcels: Iterable[DataFrame], step: Callable[[int, Iterator[Parcel]], Iterable[dict]], columns: str
+) -> DataFrame:
+    """Stream each group's parcels, in no order, to `step`, which yields batches of `columns`, column by column."""
+    inbound, schema = union_all(parcels), arrow_schema(columns)
+    ship_library(inbound.sparkSession)
+
+    def apply(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        opened = (Parcel(row["to"], row["kind"], list(map(_unpack, row["arrays"]))) for row in rows)
+        yield from (pa.RecordBatch.from_pydict(result, schema) for result in step(key[0].as_py(), opened))
+
+    return inbound.groupBy("to").applyInArrow(apply, columns)
+
+
+def relay(parcels: Iterable[DataFrame], step: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]) -> DataFrame:
+    """Like `receive`, for a step that answers with parcels."""
+    return receive(parcels, lambda group, inbox: [as_rows(step(group, inbox))], PARCEL_COLUMNS)
