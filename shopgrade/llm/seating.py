@@ -13,6 +13,7 @@ from functools import cache
 import numpy as np
 
 _TABULATED_CUSTOMERS = 256
+_CONTOUR_POINTS = 32
 
 
 @cache
@@ -64,16 +65,23 @@ class Prior:
     def _draw_further_tables(self, others: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Draw the tables beside the first customer's for dishes too crowded to tabulate.
 
-        Their number is Poisson, given that the tables' sizes add up. Its mean and variance are taken at the saddle
-        point `z` of the generating function of `S`, and matched by a binomial distribution.
+        Their number is Poisson, given that the tables' sizes add up. A binomial distribution stands in for it, with
+        the same mean and variance. Both are coefficients of the generating function of `S`, which are found by
+        integrating along a parabola that passes near its saddle point.
         """
-        rest = 1 - self.discount
-        logit = np.zeros(len(others))
+        discount, logit = self.discount, np.zeros(len(others))
         for step in 32 * 0.5 ** np.arange(40):
             odds = np.exp(logit)
-            elsewhere = rates * odds * (1 + odds) ** -self.discount
-            logit += np.where(elsewhere + rest * odds > others, -step, step)
-        mean = -rates * np.expm1(-self.discount * np.log1p(odds)) / self.discount
-        size_variance = elsewhere * (1 + rest * odds) + rest * odds * (1 + odds)
-        trials = np.minimum(np.ceil(size_variance * (mean / elsewhere) ** 2), others).astype(np.int64)
-        return random.binomial(trials, np.minimum(mean / trials, 1))
+            elsewhere, at_first = rates * odds * (1 + odds) ** -discount, (3 - discount) * odds
+            logit += np.where(elsewhere + at_first > others, -step, step)
+        apex, width = np.log1p(1 / odds), (elsewhere * (1 + (1 - discount) * odds) + at_first * (1 + odds)) ** -0.5
+        path = 1 + 1j * np.outer(np.arange(_CONTOUR_POINTS) + 0.5, width / (4 * apex))
+        gap = -np.expm1(-apex * path**2)
+        poisson = rates * (1 - gap**discount) / discount
+        exponent = poisson + others * apex * path**2
+        weights = np.exp(exponent - exponent[0].real) * gap ** (discount - 1) * path
+        weights /= weights.real.sum(axis=0)
+        mean = (weights * poisson).real.sum(axis=0)
+        narrowing = -(weights * (poisson - mean) ** 2).real.sum(axis=0) / mean
+        trials = np.ceil(mean / np.clip(narrowing, 1e-3, 1)).astype(np.int64)
+        return np.minimum(random.binomial(trials, mean / trials), others)
