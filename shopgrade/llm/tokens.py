@@ -52,9 +52,9 @@ class Vocabulary:
 
     def tokenize(self, text: Column | str = "text") -> Column:
         """A text's ids and `end_of_text` as packed bytes of `dtype`. A null or empty text gives just the latter."""
-        return text_function(self._tokenize, "binary", text, _CHUNK_BYTES)
+        return text_function(self.encode, "binary", text, _CHUNK_BYTES)
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Encode each distinct word of a chunk once, with the white space before it, and paste the results together."""
         data, bounds = text_bytes(texts)
         cuts = _token_borders(data, bounds)
