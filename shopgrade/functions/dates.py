@@ -9,18 +9,25 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DAY = rf"{_YEAR}-(?:\d\d-\d\d|\d\d?-\d\d?(?!\d))"
+_ISO_DAY = rf"{_YEAR}-(?:\d\d-\d\d|\d\d?-\d\d?(?={PADDING}\z))"
 _COMPACT_DAY = rf"{_YEAR}\d{{4}}(?={PADDING}\z)"
-_RFC_CLOCK = r"\s+(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\s*(?:[+-]\d{4}|[A-Za-z]{1,3})?(?:\s*\([^()]*\))?"
-_RFC_DAY = rf"\d\d? [A-Za-z]{{3}} {_YEAR}(?={_RFC_CLOCK}{PADDING}\z)"
-_RFC_WEEKDAY = rf"(?:(?i:Mon|Tue|Wed|Thu|Fri|Sat|Sun),\s*(?={_RFC_DAY}))?"
+_COMMENT = r"(?:\s*\([^()]*\))?"
+_RFC_CLOCK = rf"\s+(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?\s*(?:[+-]\d{{4}}|[A-Za-z]{{1,3}})?{_COMMENT}"
+_RFC_DAY = rf"\d\d?\s+[A-Za-z]{{3}}\s+(?:{_YEAR}|1?\d\d)(?={_RFC_CLOCK}{PADDING}\z)"
+_RFC_WEEKDAY = rf"(?:(?i:Mon|Tue|Wed|Thu|Fri|Sat|Sun)\s*,\s*(?={_RFC_DAY}))?"
 
 _ANY_DAY = rf"^{PADDING}{_RFC_WEEKDAY}({_ISO_DAY}|{_COMPACT_DAY}|{_RFC_DAY})"
 _DAY_FORMAT = "[yyyy-M-d][d MMM yyyy][yyyyMMdd]"
 
-_CLOCK = r"(\d\d?:\d\d(?::\d\d(?:\.\d{1,9})?)?)\s*(?:([+-]\d\d(?::?\d\d)?)|Z|UTC?|GMT)?(?:\s*\([^()]*\))?"
-_ANY_INSTANT = rf"{_ANY_DAY}(?:(?:T|\s+){_CLOCK})?{PADDING}\z"
-_INSTANT_FORMAT = f"{_DAY_FORMAT}'T'[H:mm[:ss[.SSSSSSSSS]]][XXX][XX][X]['Z']"
+# The zones that RFC 2822 names, in hours behind UTC. It says to take its one-letter zones as UTC.
+_HOURS_BEHIND = {"EDT": 4, "EST": 5, "CDT": 5, "CST": 6, "MDT": 6, "MST": 7, "PDT": 7, "PST": 8}
+
+# The groups are the day, hour, minute, second, fraction, offset and zone name.
+_CLOCK = r"(\d\d|\d(?=:))(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,6})\d*)?)?)?"
+_ZONE = r"(?:([+-]\d\d(?::?\d\d)?)|((?i:UTC?|GMT|[ECMP][DS]T|[A-IK-Z])))?"
+_INSTANT_DAY = rf"{_YEAR}(?:-\d\d-\d\d|\d{{4}})|{_RFC_DAY}"
+_ANY_INSTANT = rf"^{PADDING}{_RFC_WEEKDAY}({_INSTANT_DAY})(?:(?:T|\s+){_CLOCK}\s*{_ZONE}{_COMMENT})?{PADDING}\z"
+_INSTANT_FORMAT = f"{_DAY_FORMAT}/[H]:[mm]:[ss].[SSSSSS][XXX][XX][X]['Z']"
 
 # Most text is in these forms, which a cast reads ten times faster than a format with optional parts.
 _PLAIN_DAY = rf"^{_YEAR}-\d\d-\d\d"
@@ -44,13 +51,21 @@ def parse_compact_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_YEAR}\d{{4}}\z"), dashed.try_cast("date"))
 
 
+def _with_full_year(text: Column) -> Column:
+    """Give a day in the style of RFC 2822 single spaces, and a short year the century that the standard gives it."""
+    spaced = F.regexp_replace(text, r"\s+", " ")
+    recent = F.regexp_replace(spaced, r" (?:([0-4]\d)|1(\d\d))\b", " 20$1$2")
+    return F.regexp_replace(recent, r" (\d\d)\b", " 19$1")
+
+
 def parse_date(text: Column) -> Column:
-    """Read year-month-day with any suffix, YYYYMMDD or RFC 2822 text; empty or unreadable text is null.
+    """Read year-month-day, YYYYMMDD or RFC 2822 text; empty or unreadable text is null.
 
+    Anything may follow a year-month-day of ten characters, but nothing may follow an unpadded one.
     The result is the day as written. An offset never moves it, so a late sale stays in the shop's own month.
     """
     plain = F.substring(text, 1, 10).try_cast("date")
-    other = F.try_to_date(F.regexp_extract(text, _ANY_DAY, 1), _DAY_FORMAT)
+    other = F.try_to_date(_with_full_year(F.regexp_extract(text, _ANY_DAY, 1)), _DAY_FORMAT)
     return F.when(text.rlike(_PLAIN_DAY), plain).when(text.rlike(_ANY_DAY), other)
 
 
@@ -71,7 +86,10 @@ def parse_timestamp(text: Column) -> Column:
     A day without a clock is midnight, and epoch seconds are unreadable. A time without an offset is UTC: a `Z` is
     appended to every text, and the format skips it after an offset.
     """
-    other = F.try_to_timestamp(F.regexp_replace(text, _ANY_INSTANT, "$1T$2$3Z"), F.lit(_INSTANT_FORMAT))
+    fields = _with_full_year(F.regexp_replace(text, _ANY_INSTANT, "$1/$2:$3:$4.$5$6Z"))
+    zones = F.create_map(*[F.lit(value) for pair in _HOURS_BEHIND.items() for value in pair])
+    behind = F.coalesce(zones[F.upper(F.regexp_extract(text, _ANY_INSTANT, 7))], F.lit(0)) * MICROS_PER_HOUR
+    other = F.timestamp_micros(F.unix_micros(F.try_to_timestamp(fields, F.lit(_INSTANT_FORMAT))) + behind)
     return F.when(text.rlike(_PLAIN_INSTANT), text.try_cast("timestamp")).when(text.rlike(_ANY_INSTANT), other)
 
 

@@ -10,7 +10,7 @@ FROM (
            regexp_replace(text, '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS bare,
            CASE
                WHEN regexp_full_match(bare, '\d{8}') THEN 'compact'
-               WHEN regexp_matches(bare, '^\d{4}-\d\d?-\d\d?') THEN 'iso'
+               WHEN regexp_matches(bare, '^\d{4}-(\d\d-\d\d|\d\d?-\d\d?$)') THEN 'iso'
                WHEN regexp_matches(bare, '^(\w{3}, )?\d\d? \w{3} \d{4} \d\d:\d\d') THEN 'rfc'
            END AS style
     FROM (SELECT created_at AS text FROM store_orders UNION SELECT report_date FROM ad_days)

@@ -56,7 +56,7 @@ def _as_written(value):
 
 
 def day(value):
-    if match := re.match(r"(\d{4})-(\d\d?)-(\d\d?)(?!\d)", text(value).strip()[:10]):
+    if match := re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?)", text(value).strip()[:10]):
         return _calendar_day(match)
     moment = _as_written(value)
     return moment and moment.date()
