@@ -34,7 +34,7 @@ def _revenue_months(web_daily: DataFrame, since: date | None) -> DataFrame:
     totals = months.agg(
         F.sum("revenue").alias("revenue"),
         F.log(F.sum("revenue") / days_covered).alias("daily_revenue"),
-        F.log(F.sum("sessions") / days_covered).alias("daily_traffic"),
+        F.log(F.sum(F.col("sessions").cast("double")) / days_covered).alias("daily_traffic"),
     )
     return totals.where(F.col("revenue") > 0).withColumn("month_number", month_number("month"))
 

@@ -1,61 +1,76 @@
 """Finding merchants whose orders, traffic or video reach look inflated to game the score.
 
 There are no labels, so the portfolio is its own yardstick. Each signal below rises with one way of cheating. Its
-median and upper spread are learned over all merchants, and a merchant is as suspect as its most unusual signal.
+median and upper spread are learned over all merchants, and a merchant is as suspect as its most unusual signal. Thin
+evidence is noisy, so it is drawn towards the median; no merchant is left out for having little.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.numbers import or_zero
+from shopgrade.config import Scorecard
+from shopgrade.functions.dates import month_of
+from shopgrade.functions.numbers import finite, or_zero, ramp
 from shopgrade.operators.orders import current_orders
 from shopgrade.operators.relational import latest_by, union_all
 from shopgrade.operators.videos import typed_videos
 from shopgrade.operators.web import web_days
 from shopgrade.storage.scratch import materialize
 
-_AREAS = ("orders", "traffic", "video")
-
-# The least evidence on which an area is rated.
-_LEAST_ORDERS = 20
-_LEAST_DAYS = 14
-_LEAST_VIEWS = 1000
+# For each area: what its evidence is counted in, and the count at which noise equals the spread between merchants.
+_AREAS = {"orders": ("n_orders", 10), "traffic": ("n_traffic_days", 7), "video": ("n_video_views", 500)}
 
 # In a normal distribution the 90th percentile lies this many standard deviations above the median.
 _P90_DEVIATIONS = 1.2816
 
-# Signals are logarithms. This floor on their spread keeps a very uniform portfolio from making trifles stand out.
+# Signals are logarithms or ratings. This floor on their spread keeps a uniform portfolio from making trifles stand out.
 _LEAST_SPREAD = 0.1
 
 
-def _signals(totals: DataFrame, area: str, **signals: Column) -> DataFrame:
-    wide = totals.select("client_key", *[value.alias(name) for name, value in signals.items()])
-    return wide.unpivot("client_key", list(signals), "signal", "value").withColumn("area", F.lit(area))
+def _total(name: str) -> Column:
+    """A sum of counts that no value can overflow."""
+    return or_zero(F.sum(F.col(name).cast("double")))
+
+
+def _signals(totals: DataFrame, area: str, exact: bool = False, **signals: Column) -> DataFrame:
+    """A row for each client and signal. Its `reliability` grows with the client's `evidence`, unless it is `exact`."""
+    evidence = F.col("evidence").cast("double")
+    reliability = F.lit(1.0) if exact else F.sqrt(evidence / (evidence + _AREAS[area][1]))
+    shared = {"evidence": evidence, "reliability": reliability, "area": F.lit(area)}
+    wide = totals.withColumns(shared | {name: finite(value) for name, value in signals.items()})
+    return wide.unpivot(["client_key", *shared], list(signals), "signal", "value")
 
 
 def _order_signals(orders: DataFrame) -> DataFrame:
     """Revenue counts unpaid orders too, so it can be padded with unpaid, outsized or cloned ones."""
-    amounts = (
-        current_orders(orders)
-        .where(F.col("total") > 0)
-        .groupBy("client_key", "total")
-        .agg(F.count("*").alias("n"), F.count_if(~F.col("paid")).alias("unpaid"))
-    )
+    amounts = orders.groupBy("client_key", "total").agg(F.count("*").alias("n"), F.sum("unpaid").alias("unpaid"))
     clients = amounts.groupBy("client_key").agg(
-        F.sum("n").alias("orders"),
+        F.sum("n").alias("evidence"),
         (F.max("n") - 1).alias("clones"),
         F.max("total").alias("largest"),
         F.sum(F.col("n") * F.col("total")).alias("revenue"),
-        F.sum(F.col("unpaid") * F.col("total")).alias("unpaid"),
+        F.sum("unpaid").alias("unpaid"),
     )
-    mean_order = F.col("revenue") / F.col("orders")
+    count, unpaid_share = F.col("evidence"), F.col("unpaid") / F.col("revenue")
     return _signals(
-        clients.where(F.col("orders") >= _LEAST_ORDERS),
+        clients,
         "orders",
-        unpaid_revenue=F.log((F.col("unpaid") + mean_order) / (F.col("revenue") - F.col("unpaid") + mean_order)),
-        outsized_order=F.log(F.col("largest") / mean_order),
-        cloned_orders=F.log(F.col("orders") / (F.col("orders") - F.col("clones"))),
+        unpaid_revenue=F.log1p(count * unpaid_share) - F.log1p(count * (1 - unpaid_share)),
+        outsized_order=F.log(F.col("largest") / F.col("revenue") * count),
+        cloned_orders=F.log(count / (count - F.col("clones"))),
+    )
+
+
+def _rating_signals(orders: DataFrame, card: Scorecard) -> DataFrame:
+    """How much of the revenue rating rests on unpaid orders. A single order can buy it, so this needs no evidence."""
+    rating, paid_rating = (ramp(F.sum(amount), *card.revenue) for amount in ("total", F.col("total") - F.col("unpaid")))
+    months = (
+        orders.where(F.isnotnull("order_date"))
+        .groupBy("client_key", month_of("order_date"))
+        .agg(F.count("*").alias("n"), (rating - paid_rating).alias("lift"))
     )
+    clients = months.groupBy("client_key").agg(F.sum("n").alias("evidence"), F.avg("lift").alias("lift"))
+    return _signals(clients, "orders", exact=True, unpaid_rating=F.col("lift"))
 
 
 def _traffic_signals(web_daily: DataFrame) -> DataFrame:
@@ -64,55 +79,67 @@ def _traffic_signals(web_daily: DataFrame) -> DataFrame:
         web_days(web_daily)
         .where(F.col("sessions") > 0)
         .groupBy("client_key", "report_date")
-        .agg(F.sum("sessions").alias("sessions"), or_zero(F.sum("transactions")).alias("transactions"))
+        .agg(_total("sessions").alias("sessions"), _total("transactions").alias("transactions"))
     )
     clients = days.groupBy("client_key").agg(
-        F.count("*").alias("days"),
+        F.count("*").alias("evidence"),
         F.log((F.sum("transactions") + 1) / F.sum("sessions")).alias("conversion"),
         (F.max(F.log("sessions")) - F.avg(F.log("sessions"))).alias("burst"),
     )
-    rated = clients.where(F.col("days") >= _LEAST_DAYS)
-    return _signals(rated, "traffic", conversion_rate=F.col("conversion"), session_burst=F.col("burst"))
+    return _signals(clients, "traffic", conversion_rate=F.col("conversion"), session_burst=F.col("burst"))
 
 
 def _video_signals(video_records: DataFrame) -> DataFrame:
     """Bought views draw no response, and bought comments and shares, which weigh most, outrun the likes."""
     videos = latest_by(typed_videos(video_records), ["client_key", "video_key"], "fetched_at", "pos")
     clients = videos.groupBy("client_key").agg(
-        F.sum("views").alias("views"),
-        F.greatest(F.sum("likes"), F.lit(1)).alias("likes"),
-        F.greatest(F.sum("comments") + F.sum("shares"), F.lit(1)).alias("responses"),
+        F.greatest(_total("views"), F.lit(0)).alias("evidence"),
+        F.greatest(_total("likes"), F.lit(1)).alias("likes"),
+        F.greatest(_total("comments") + _total("shares"), F.lit(1)).alias("responses"),
     )
     return _signals(
-        clients.where(F.col("views") >= _LEAST_VIEWS),
+        clients,
         "video",
-        silent_views=F.log(F.col("views") / (F.col("likes") + F.col("responses"))),
+        silent_views=F.log(F.col("evidence") / (F.col("likes") + F.col("responses"))),
         responses_without_likes=F.log(F.col("responses") / F.col("likes")),
     )
 
 
 def detect_inflation(
-    orders: DataFrame, web_daily: DataFrame, video_records: DataFrame, threshold: float = 3.5
+    orders: DataFrame,
+    web_daily: DataFrame,
+    video_records: DataFrame,
+    threshold: float = 3.5,
+    card: Scorecard = Scorecard(),
 ) -> DataFrame:
-    """Rate each merchant with enough evidence in any area, in robust standard deviations above the portfolio.
+    """Rate every merchant in the three tables, in robust standard deviations above the portfolio.
 
-    `suspicion` is the highest of the three areas' figures, `strongest_signal` names its cause, and `inflated` tells
-    whether it exceeds `threshold`. An area's figure is null where there is too little evidence.
+    Each area has a figure, null without any usable row, beside the count of its evidence. `suspicion` is the highest
+    figure, or 0 without one; `strongest_signal` names its cause, and `inflated` tells whether it exceeds `threshold`.
     """
-    measured = [_order_signals(orders), _traffic_signals(web_daily), _video_signals(video_records)]
+    unpaid = F.when(F.col("paid"), 0.0).otherwise(F.col("total")).alias("unpaid")
+    sales = materialize(current_orders(orders).where("total > 0").select("client_key", "order_date", "total", unpaid))
+    measured = _order_signals(sales), _rating_signals(sales, card), _traffic_signals(web_daily), _video_signals(video_records)
     signals = materialize(union_all(measured).where(F.isnotnull("value")))
     median, p90 = (F.percentile_approx("value", [0.5, 0.9])[index] for index in range(2))
     spread = F.greatest((p90 - median) / _P90_DEVIATIONS, F.lit(_LEAST_SPREAD))
     one_row_per_signal = signals.groupBy("signal").agg(median.alias("median"), spread.alias("spread"))
 
-    deviation = (F.col("value") - F.col("median")) / F.col("spread")
+    deviation = F.col("reliability") * (F.col("value") - F.col("median")) / F.col("spread")
+    by_area = []
+    for area, (counted_in, _) in _AREAS.items():
+        own = F.col("area") == area
+        evidence = F.least(or_zero(F.max(F.when(own, F.col("evidence")))), F.lit(2.0**62)).cast("bigint")
+        by_area += [F.max(F.when(own, deviation)).alias(f"{area}_suspicion"), evidence.alias(counted_in)]
+    everyone = [table.select("client_key") for table in (orders, web_daily, video_records)]
     return (
-        signals.join(F.broadcast(one_row_per_signal), "signal")
+        union_all([signals.join(F.broadcast(one_row_per_signal), "signal"), *everyone])
+        .where(F.isnotnull("client_key"))
         .groupBy("client_key")
         .agg(
-            *[F.max(F.when(F.col("area") == area, deviation)).alias(f"{area}_suspicion") for area in _AREAS],
-            F.max(deviation).alias("suspicion"),
+            *by_area,
+            or_zero(F.max(deviation)).alias("suspicion"),
             F.max_by("signal", F.struct(deviation, "signal")).alias("strongest_signal"),
-            (F.max(deviation) > threshold).alias("inflated"),
+            (or_zero(F.max(deviation)) > threshold).alias("inflated"),
         )
     )

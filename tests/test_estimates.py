@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from shopgrade.config import FACTORS
 from shopgrade.models.delinquency import delinquency_examples
 from shopgrade.models.forecast import forecast_revenue
-from shopgrade.models.inflation import detect_inflation
 from shopgrade.models.scorecard import calibrate, refit_weights
 from shopgrade.plans import learning, records, risk, sql
 from shopgrade.plans.portfolio import Portfolio
 from tests.bruteforce.values import day, groups, months_apart
-from tests.helpers import assert_same_rows, duckdb_rows, frame, raw_table, rows_of, utc, values_of
+from tests.helpers import assert_same_rows, duckdb_rows, frame, raw_table, rows_of, utc, values_of, write_tables
 
 
 def assert_quantile(estimate, values, rank, error):
@@ -127,6 +126,9 @@ def test_delinquency_is_predicted_on_held_out_months(spark, data_dir):
     chances = groups(rows_of(predictions), "label")
     gaps = [bad["probability"] - good["probability"] for bad, good in product(chances[True], chances[False])]
     assert fmean((gap > 0) + (gap == 0) / 2 for gap in gaps) >= 0.7
+    rate = len(chances[True]) / len(expected)
+    errors = [(row["probability"] - label) ** 2 for label, rows in chances.items() for row in rows]
+    assert fmean(errors) <= 0.92 * rate * (1 - rate)
 
 
 def test_delinquency_features_never_look_ahead(spark, data_dir):
@@ -164,20 +166,44 @@ def test_the_forecast_learns_growth_without_seeing_its_month(spark):
     assert forecast == pytest.approx(31 * 1.1**12, rel=0.01)
 
 
-def test_planted_cheats_stand_out_from_honest_merchants(spark):
+def test_planted_cheats_stand_out_from_honest_merchants(spark, tmp_path):
     chance = random.Random(11)
     cheats = ["cloned_orders", "conversion_rate", "session_burst", "silent_views", "unpaid_revenue"]
+    cheats += ["outsized_order", "responses_without_likes"]
     orders, web, videos = [], [(None, None, None, None, None)], []
     for client, number in product([*cheats, *(f"honest-{n}" for n in range(80))], range(200)):
         total = 500 if client == "cloned_orders" else round(chance.uniform(100, 900), 2)
+        total *= 100 if (client, number) == ("outsized_order", 1) else 1
         status = "paid" if chance.random() > (0.9 if client == "unpaid_revenue" else 0.15) else "pending"
         orders.append({"order_id": len(orders), "client_key": client, "total": str(total), "payment_status": status})
         sessions = chance.randint(800, 1200) * (50 if (client, number) == ("session_burst", 9) else 1)
         transactions = chance.randint(3, 9) * (10 if client == "conversion_rate" else 1)
         web.append((client, f"{date(2024, 1, 1) + timedelta(number):%Y%m%d}", sessions, transactions, None))
         views = chance.randint(500, 1500) * (100 if client == "silent_views" else 1)
-        response = {"like_count": chance.randint(30, 70), "comment_count": chance.randint(0, 9), "share_count": None}
+        response = {"like_count": chance.randint(30, 70), "comment_count": chance.randint(0, 9)}
+        response["share_count"] = 400 if client == "responses_without_likes" else None
         videos.append({"client_key": client, "id": str(number), "view_count": views} | response)
-    tables = {"store_orders": orders, "ga_daily": web, "video_records": videos}
-    rated = detect_inflation(*[raw_table(spark, name, rows) for name, rows in tables.items()])
-    assert values_of(rated.where("inflated"), "client_key", "strongest_signal") == [(name, name) for name in cheats]
+    for client, month in [*product(["twelve orders"], range(1, 13)), ("one order", 1)]:
+        padding = {"total": str(20_000_000 + month), "created_at": f"2024-{month:02}-01", "payment_status": "pending"}
+        orders.append({"order_id": len(orders), "client_key": client} | padding)
+    orders += [{"order_id": -1, "client_key": "newcomer", "total": "300"}, {"order_id": -2, "client_key": "blank"}]
+    folder = write_tables(tmp_path, store_orders=orders, ga_daily=web, video_records=videos)
+    rated = {row["client_key"]: row for row in rows_of(learning.inflated_signal_detection(spark, folder))}
+    assert {client for client, row in rated.items() if row["inflated"]} == {*cheats, "twelve orders", "one order"}
+    assert [rated[name]["strongest_signal"] for name in cheats] == cheats
+    assert (rated["newcomer"]["n_orders"], rated["blank"]["n_orders"], rated["blank"]["suspicion"]) == (1, 0, 0)
+
+
+def test_every_merchant_is_rated_for_inflation_and_few_are_flagged(spark, data_dir):
+    everyone = " UNION ".join(f"SELECT client_key FROM {name}" for name in ("store_orders", "ga_daily", "video_records"))
+    rated = dict(values_of(learning.inflated_signal_detection(spark, data_dir), "client_key", "inflated"))
+    assert set(rated) == {row["client_key"] for row in duckdb_rows(data_dir, everyone)} - {None}
+    assert fmean(rated.values()) < 0.2
+
+
+def test_one_merchant_with_huge_counts_stops_no_model(spark, tmp_path):
+    web = [("c1", f"20250{month}01", 2**62, 2**62, 1.0) for month in range(1, 7)] * 2
+    counts = dict.fromkeys(("view_count", "like_count", "comment_count", "share_count"), 2**62)
+    folder = write_tables(tmp_path, ga_daily=web, video_records=[{"client_key": "c1", "id": key} | counts for key in "ab"])
+    assert len(rows_of(learning.revenue_forecast(spark, folder))) == 1
+    assert values_of(learning.inflated_signal_detection(spark, folder), "client_key", "inflated") == [("c1", False)]
