@@ -1,7 +1,7 @@
 """The table of catalogue products, which holds one row for each listed product and fetch.
 
 Windows here run over a list of fetches, never over the products of one, so a catalogue of any size spreads over the
-cluster. The one join by fetch has a plain shuffle on both sides, which lets adaptive execution split a large fetch.
+cluster. The one join by fetch is salted by product.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,7 @@ from shopgrade.functions.arrays import record
 from shopgrade.functions.commerce import inventory, is_approved, is_described, is_feed
 from shopgrade.functions.dates import days_between
 from shopgrade.functions.text import first_filled, has_content, is_empty, strip
-from shopgrade.operators.relational import top_by
+from shopgrade.operators.relational import salted_join, top_by
 
 _FETCH = ["client_key", "fetched_at"]
 _PRODUCT = ["client_key", "product_key"]
@@ -41,16 +41,12 @@ def catalog_changes(products: DataFrame) -> DataFrame:
 
     sightings = Window.partitionBy(_PRODUCT).orderBy("fetched_at")
     was_listed = F.lag("fetched_at").over(sightings) == F.col("previous_at")
-    compared = (
-        product_checks(products)
-        .join(fetches, _FETCH)
-        .withColumns(
-            {
-                "old_inventory": F.when(was_listed, F.lag("inventory").over(sightings)),
-                "was_ok": F.lag("ok").over(sightings),
-                "leaves": ~F.lead("fetched_at").over(sightings).eqNullSafe(F.col("next_at")),
-            }
-        )
+    compared = salted_join(product_checks(products), fetches, _FETCH, spread_by="product_key").withColumns(
+        {
+            "old_inventory": F.when(was_listed, F.lag("inventory").over(sightings)),
+            "was_ok": F.lag("ok").over(sightings),
+            "leaves": ~F.lead("fetched_at").over(sightings).eqNullSafe(F.col("next_at")),
+        }
     )
     change = (
         F.when(F.isnull("previous_at"), None)

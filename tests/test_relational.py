@@ -1,15 +1,17 @@
 """The skew-safe building blocks and what is built on them, against brute force on inputs with a hot key."""
 
 import random
+import re
 from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopgrade.operators.catalog import catalog_changes
 from shopgrade.operators.linkage import connected_components
 from shopgrade.operators.relational import as_of_join, latest_by, prefilter, salted_join
-from tests.helpers import frame, physical_plan, utc, values_of
+from tests.helpers import frame, physical_plan, raw_table, utc, values_of
 
 
 def test_latest_by_reduces_each_partition_before_the_shuffle(spark):
@@ -57,3 +59,14 @@ def test_components_span_long_chains_and_hubs(spark):
     memberships = frame(spark, "member int, link string", [*links, *((member, "hub") for member in hub), (99, "alone")])
     expected = sorted((member, min(group)) for group in (*chains, hub) for member in group if member != min(group))
     assert values_of(connected_components(memberships, "member", "link"), "node", "parent") == expected
+
+
+def test_no_shuffle_of_catalog_changes_gathers_the_products_of_a_fetch(spark, request):
+    listed = [(day, number) for day in (1, 2) for number in range(day, 3000 + day)]
+    product = {"client_key": "large", "source": "feed", "pos": 0}
+    rows = [product | {"fetched_at": utc(f"2024-01-0{day}"), "offer_id": str(number)} for day, number in listed]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    changes = catalog_changes(raw_table(spark, "catalog_products", rows))
+    assert re.findall(r"SortMergeJoin .*?(\w+)#\d+L?\]", physical_plan(changes))[0] == "_salt"
+    assert values_of(changes, "product_key", "change") == [("1", "removed"), ("3001", "added")]
