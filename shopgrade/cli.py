@@ -1,4 +1,4 @@
-"""The command line: `shopgrade transform`, `score`, `refresh` and `run`."""
+"""The command line: `shopgrade transform`, `backfill`, `score`, `refresh`, `publish` and `run`."""
 
 import argparse
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.config import AGGREGATION_METHODS, BLEND_POLICIES, MISSING_SOCIAL_POLICIES, ScoringOptions
+from shopgrade.jobs.backfill import backfill
+from shopgrade.jobs.publish import control_totals, publish
 from shopgrade.jobs.refresh import Refresh
 from shopgrade.jobs.score import answer_requests, log_rejections, log_scores, score
 from shopgrade.jobs.transform import transform
@@ -16,7 +18,7 @@ from shopgrade.plans import all_runs
 from shopgrade.platforms import platform_named
 from shopgrade.session import configure, session_builder
 from shopgrade.sources.files import read_object_tree
-from shopgrade.sources.tables import read_object_table, read_table
+from shopgrade.sources.tables import read_table
 
 
 def _of_clients(rows: DataFrame, arguments: argparse.Namespace) -> DataFrame:
@@ -27,7 +29,7 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | No
     if arguments.object_tree:
         return _of_clients(read_object_tree(spark, arguments.object_tree), arguments)
     if arguments.object_table:
-        return _of_clients(read_object_table(spark, arguments.object_table), arguments)
+        return _of_clients(read_table(spark, "snapshot_objects", arguments.object_table), arguments)
     return None
 
 
@@ -44,6 +46,15 @@ def _transform(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return transform(_store(spark, arguments), arguments.gold, arguments.platform, arguments.only_paid)
 
 
+def _backfill(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return backfill(spark.read.parquet(arguments.files), arguments.gold)
+
+
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    publish(spark, arguments.gold, arguments.to)
+    return control_totals(spark, arguments.to)
+
+
 def _score(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     settings = arguments.gold, arguments.scores, _options(arguments), arguments.web_daily
     store, requests = _store(spark, arguments), _requests(spark, arguments)
@@ -96,6 +107,8 @@ def _add_scoring_arguments(parser: argparse.ArgumentParser) -> None:
     options.add_argument("--aggregate-last-n", type=int, metavar="N")
     options.add_argument("--aggregation-method", choices=AGGREGATION_METHODS)
     options.add_argument("--ga-fallback-aov", type=float, metavar="AMOUNT")
+    options.add_argument("--seguidores", type=int, metavar="N", help="followers given by hand")
+    options.add_argument("--engagement-rate-redes", type=float, metavar="RATE", help="engagement given by hand")
     options.add_argument("--rrss-policy", choices=MISSING_SOCIAL_POLICIES)
     options.add_argument("--rrss-blend-policy", choices=BLEND_POLICIES)
 
@@ -109,9 +122,14 @@ def _parser() -> argparse.ArgumentParser:
     loading = commands.add_parser("transform", parents=[report], help="load snapshots into the gold tables")
     _add_store_arguments(loading, required=True)
     loading.add_argument("--platform", type=_platform_code, help="load this platform alone")
-    loading.add_argument("--only-paid", action="store_true", help="leave unpaid orders out of monthly sales")
+    loading.add_argument("--only-paid", action="store_true", help="keep unpaid orders out of monthly sales for good")
     loading.set_defaults(command=_transform)
 
+    listed = commands.add_parser("backfill", parents=[report], help="load a list of archived files")
+    listed.add_argument("--files", required=True, metavar="PATH", help="a Parquet table of path, client_key, platform")
+    listed.add_argument("--gold", required=True, metavar="PATH", help="the folder of the gold tables")
+    listed.set_defaults(command=_backfill)
+
     scoring = commands.add_parser("score", parents=[report], help="score merchants; a store adds both overlays")
     _add_store_arguments(scoring, required=False)
     _add_scoring_arguments(scoring)
@@ -131,6 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--requests", metavar="PATH", help="a Parquet table of requests to refresh on demand")
     refreshing.set_defaults(command=_refresh)
 
+    publishing = commands.add_parser("publish", parents=[report], help="keep plain Parquet copies of the gold tables")
+    publishing.add_argument("--gold", required=True, metavar="PATH", help="the folder of the gold tables")
+    publishing.add_argument("--to", required=True, metavar="PATH", help="the folder of the plain tables")
+    publishing.set_defaults(command=_publish)
+
     running = commands.add_parser("run", parents=[report], help="compute a ready-made run over a folder of raw tables")
     running.add_argument("name", choices=sorted(all_runs()), metavar="NAME", help="one of: %(choices)s")
     running.add_argument("--data", required=True, metavar="PATH", help="the folder of raw tables")

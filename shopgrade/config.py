@@ -56,6 +56,8 @@ class ScoringOptions:
         aggregate_last_n: How many of a client's latest panel rows are averaged.
         aggregation_method: `mean_last_n`, or `latest` to use the latest panel row alone.
         ga_fallback_aov: The order value assumed for web purchases that report no revenue.
+        seguidores: Followers given by hand.
+        engagement_rate_redes: Engagement given by hand. Only together do the two replace the stored social profile.
         rrss_policy: What stands in for missing social data: nothing (`renormalize`) or a middling value (`neutral`).
         rrss_blend_policy: How the two social networks combine: `split`, `best`, `ig_only` or `tt_only`.
         catalog_weight: The weight of the catalogue overlay, where there is one.
@@ -68,6 +70,8 @@ class ScoringOptions:
     aggregate_last_n: int = 12
     aggregation_method: str = "mean_last_n"
     ga_fallback_aov: float = 0.0
+    seguidores: int | None = None
+    engagement_rate_redes: float | None = None
     rrss_policy: str = "renormalize"
     rrss_blend_policy: str = "split"
     catalog_weight: float = 0.08

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 PADDING = r"\p{IsWhite_Space}*+"
 
 
+def utf8_text(content: Column) -> Column:
+    """Bytes as text, or null if they are not UTF-8."""
+    return F.try_validate_utf8(content.cast("string"))
+
+
 def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends."""
     return F.regexp_extract(text, rf"(?s)^{PADDING}(.*\P{{IsWhite_Space}})?", 1)

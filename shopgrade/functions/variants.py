@@ -3,6 +3,7 @@
 VARIANT keeps what a fixed schema would lose: it tells 0 from "0", and a missing key from JSON null.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,20 +16,29 @@ from shopgrade.functions.numbers import parse_integer
 # How Spark prints the falsy JSON values.
 _FALSY = r'^(?:null|""|0|-?0\.0|false|\[]|\{})\z'
 
+# Spark stops reading after the first value and would accept `{} junk`. So a body is parsed as the first of two array
+# elements, and counts only if the parser goes on to find the second. That one is random, so no body can contain it.
+_END = f"end_{uuid.uuid4().hex}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_document(body: Column) -> Column:
-    """Parse text that is exactly one JSON object; anything else gives null.
 
-    Spark stops reading after the first value and would accept `{} junk`. So the body is parsed as the first of
-    two array elements, and counts only if the parser goes on to find the marker that follows it.
-    """
-    marker = F.concat(F.lit("end of "), F.octet_length(body).cast("string"))
+def _followed_by_end(body: Column) -> Column:
+    return F.concat(F.lit("["), body, F.lit(f',{{"{_END}":true}}]'))
+
+
+def parse_document(body: Column) -> Column:
+    """Parse text that is exactly one JSON object. Anything else gives null, as does a VARIANT above 128 MiB."""
 
     def unwrap(pair: Column) -> Column:
-        whole = (text_at(pair, "$[1]") == marker) & value_at(pair, "$[2]").isNull()
-        return F.when(whole & is_object(pair, "$[0]"), value_at(pair, "$[0]"))
+        return F.when(value_at(pair, f"$[1].{_END}").isNotNull() & is_object(pair, "$[0]"), value_at(pair, "$[0]"))
+
+    return let(F.try_parse_json(_followed_by_end(body)), unwrap)
+
 
-    return let(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]'))), unwrap)
+def is_document(body: Column) -> Column:
+    """Whether text of any size is exactly one JSON object. It is only scanned, and nothing is built from it."""
+    pair = F.from_json(_followed_by_end(body), f"array<struct<{_END}: boolean>>", _STRICT)
+    return (body.rlike(r"^[ \t\r\n]*+\{") & F.get(pair, 1)[_END]).eqNullSafe(True)
 
 
 def value_at(parent: Column, path: str) -> Column:

@@ -18,12 +18,17 @@ from shopgrade.storage.table import KeyedTable, LogTable, Partitioning, TableSpe
 
 @dataclass(frozen=True)
 class GoldTable:
-    """A gold table: the extract that fills it, and its columns and key after `client_key` and `platform`."""
+    """A gold table: the extract that fills it, and its columns and key after `client_key` and `platform`.
+
+    The sum of the `control` column serves to compare copies of the table. `variant` names another way of filling it.
+    """
 
     extract: Extract
     columns: str
     key: tuple[str, ...]
     partitioning: Partitioning
+    control: str
+    variant: str = ""
 
     @property
     def name(self) -> str:
@@ -41,7 +46,7 @@ class GoldTable:
         if monthly:
             partitioning = Partitioning("partition_month", partitioning.source, monthly=True)
         columns = f"client_key string, platform string, {self.columns}, folder string, generation bigint"
-        return TableSpec(columns, ("client_key", "platform", *self.key), partitioning)
+        return TableSpec(columns, ("client_key", "platform", *self.key), partitioning, variant=self.variant)
 
 
 _BY_MONTH = Partitioning("month", "month")
@@ -55,6 +60,7 @@ ADS_MONTHLY = GoldTable(
     "website_purchase_conversion_value double, ctr double, roas double",
     key=("month", "campaign_id"),
     partitioning=_BY_MONTH,
+    control="spend",
 )
 WEB_MONTHLY = GoldTable(
     web.MONTHLY,
@@ -62,6 +68,7 @@ WEB_MONTHLY = GoldTable(
     "purchaseConversionRate double",
     key=("month",),
     partitioning=_BY_MONTH,
+    control="purchaseRevenue",
 )
 SALES_MONTHLY = GoldTable(
     sales.MONTHLY,
@@ -69,6 +76,7 @@ SALES_MONTHLY = GoldTable(
     "paid bigint, avg_order_value double",
     key=("month", "currency"),
     partitioning=_BY_MONTH,
+    control="gross_revenue",
 )
 SOCIAL_METRICS = GoldTable(
     social.METRICS,
@@ -77,6 +85,7 @@ SOCIAL_METRICS = GoldTable(
     "total_interactions bigint, media_count bigint, updated_at timestamp",
     key=("fetched_at",),
     partitioning=_BY_FETCH_DAY,
+    control="followers",
 )
 DEBT_METRICS = GoldTable(
     bureau.METRICS,
@@ -84,6 +93,7 @@ DEBT_METRICS = GoldTable(
     "entity_count_12m bigint",
     key=("as_of_month",),
     partitioning=Partitioning("as_of_month", "as_of_month"),
+    control="worst_situation_12m",
 )
 CATALOG_METRICS = GoldTable(
     catalog.FEED_HEALTH,
@@ -91,6 +101,7 @@ CATALOG_METRICS = GoldTable(
     "inventory_score double, in_stock_share double, merchant_basic double",
     key=("as_of_date",),
     partitioning=_BY_AS_OF_DATE,
+    control="merchant_basic",
 )
 VIDEO_METRICS = GoldTable(
     video.METRICS,
@@ -98,6 +109,7 @@ VIDEO_METRICS = GoldTable(
     "view_count bigint, like_count bigint, comment_count bigint, share_count bigint",
     key=("video_id", "fetched_at"),
     partitioning=_BY_FETCH_DAY,
+    control="view_count",
 )
 VIDEO_ROLLUP = GoldTable(
     video.ROLLUP,
@@ -107,6 +119,7 @@ VIDEO_ROLLUP = GoldTable(
     "views_per_follower double, is_observable_30d boolean",
     key=("as_of_date",),
     partitioning=_BY_AS_OF_DATE,
+    control="views_30d",
 )
 
 GOLD_TABLES = (
@@ -119,7 +132,7 @@ GOLD_TABLES = (
     VIDEO_METRICS,
     VIDEO_ROLLUP,
 )
-PAID_SALES_MONTHLY = replace(SALES_MONTHLY, extract=sales.PAID_MONTHLY)
+PAID_SALES_MONTHLY = replace(SALES_MONTHLY, extract=sales.PAID_MONTHLY, variant="only paid orders")
 
 
 def tables_of(platform_codes: Container[str]) -> list[GoldTable]:
@@ -141,10 +154,14 @@ class Gold(Protocol):
 
 @dataclass(frozen=True)
 class StoredGold:
-    """Gold tables and their quarantine, kept in folders below `path`."""
+    """Gold tables and their quarantine, kept in folders below `path`.
+
+    With `clients`, reading skips the buckets that hold none of them.
+    """
 
     spark: SparkSession
     path: str
+    clients: DataFrame | None = None
 
     def create(self, tables: Iterable[GoldTable] = GOLD_TABLES, monthly: bool = False) -> Self:
         """Create the tables that are absent.
@@ -161,12 +178,26 @@ class StoredGold:
         """The stored table, for writing."""
         return KeyedTable(self.spark, f"{self.path}/{table.name}", table.spec())
 
-    def read(self, table: GoldTable) -> DataFrame:
-        """The current rows of a table. An absent one is an error, lest a wrong path pass for a lack of data."""
+    def as_created(self, tables: Iterable[GoldTable]) -> list[GoldTable]:
+        """The tables to load: monthly sales count only paid orders if they were created to, whoever writes them."""
+        stored = self.table(SALES_MONTHLY)
+        only_paid = stored.spec.variant == PAID_SALES_MONTHLY.variant
+        tables = [PAID_SALES_MONTHLY if table is SALES_MONTHLY and only_paid else table for table in tables]
+        if PAID_SALES_MONTHLY in tables and stored.exists() and not only_paid:
+            raise ValueError(f"The monthly sales in {self.path} count unpaid orders too; load paid ones elsewhere")
+        return tables
+
+    def existing(self, table: GoldTable) -> KeyedTable:
+        """The stored table, for reading. An absent one is an error, lest a wrong path pass for a lack of data."""
         stored = self.table(table)
         if not stored.exists():
             raise FileNotFoundError(f"There is no gold table {table.name} in {self.path}")
-        return stored.read().select(table.column_names)
+        return stored
+
+    def read(self, table: GoldTable) -> DataFrame:
+        """The current rows of a table."""
+        near = None if self.clients is None else self.clients.select("client_key")
+        return self.existing(table).read(near).select(table.column_names)
 
     def quarantine(self) -> LogTable:
         """The rejected snapshots, each with its path, reason and body."""
@@ -175,16 +206,11 @@ class StoredGold:
 
 @dataclass(frozen=True)
 class DerivedGold:
-    """The gold tables that loading some digests would leave, computed without storing them.
-
-    `scope` names extra columns of the digests; each of their values gets gold tables of its own.
-    """
+    """The gold tables that loading some digests would leave, computed without storing them."""
 
     digests: DataFrame
-    scope: Sequence[str] = ()
 
     def read(self, table: GoldTable) -> DataFrame:
         """The current rows of a table."""
-        rows = extracted(self.digests, table.extract, *self.scope)
-        current = latest_by(rows, [*self.scope, "client_key", *table.key], *version_precedence())
-        return current.select(*self.scope, *table.column_names)
+        rows = extracted(self.digests, table.extract)
+        return latest_by(rows, ["client_key", *table.key], *version_precedence()).select(table.column_names)

@@ -1,12 +1,15 @@
-"""Cleaning the table of store orders."""
+"""Cleaning the table of store orders, and keeping the history of the orders in snapshots."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopgrade.operators.digest import digest
+from shopgrade.operators.history import order_states
 from shopgrade.operators.orders import normalize_dates
-from shopgrade.storage.schemas import ORDER_QUARANTINE
+from shopgrade.platforms.sales import IDENTIFIED_ORDERS
+from shopgrade.storage.schemas import ORDER_HISTORY, ORDER_QUARANTINE
 from shopgrade.storage.scratch import materialize
-from shopgrade.storage.table import LogTable
+from shopgrade.storage.table import KeyedTable, LogTable
 
 
 def clean_order_dates(orders: DataFrame, quarantine_path: str) -> DataFrame:
@@ -15,3 +18,10 @@ def clean_order_dates(orders: DataFrame, quarantine_path: str) -> DataFrame:
     quarantine = LogTable(orders.sparkSession, quarantine_path, ORDER_QUARANTINE)
     quarantine.append(dated.where(F.col("date_status") == "unreadable"))
     return dated.select("order_id", "client_key", "date_status", "order_date", "month")
+
+
+def store_order_history(objects: DataFrame, history_path: str) -> DataFrame:
+    """Upsert the states of every order in all of a store's order snapshots into a table, and return that table."""
+    history = KeyedTable(objects.sparkSession, history_path, ORDER_HISTORY)
+    history.upsert(materialize(order_states(materialize(digest(objects, [IDENTIFIED_ORDERS])))))
+    return history.read()

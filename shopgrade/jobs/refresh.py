@@ -1,6 +1,6 @@
 """Loading only the snapshots that changed, and rescoring only the merchants that they affect."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shopgrade.operators.manifest import SOURCE_KEY, asks_for, compare_with_curs
 from shopgrade.operators.relational import empty_frame, latest_by, salted_join
 from shopgrade.operators.scoring import score_listed, score_requests
 from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
-from shopgrade.storage.schemas import CURSOR
+from shopgrade.storage.schemas import CURSOR, SCORES
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import KeyedTable
 
@@ -80,7 +80,7 @@ class Refresh:
             manifest = requested.where(asks_for(F.col("platforms"), F.col("platform"))).drop("platforms")
         compared = materialize(compare_with_cursor(manifest, self.cursor.read()))
         changed = compared.where(F.isnotnull("change"))
-        tables = tables_of(changed.agg(F.collect_set("platform")).first()[0])
+        tables = self.gold.as_created(tables_of(changed.agg(F.collect_set("platform")).first()[0]))
         if not tables:
             return compared.select(*SOURCE_KEY, "generation", F.lit("unchanged").alias("outcome"))
         digests = digest_for_loading(self.objects, tables, versions=changed)
@@ -88,18 +88,20 @@ class Refresh:
 
         outcome = F.when(F.isnull("change"), "unchanged").when(F.col("accepted"), "loaded").otherwise("failed")
         checked = compared.join(verdicts(digests), [*VERSION_KEY, "platform"], "left")
-        return materialize(checked.select(*SOURCE_KEY, "generation", outcome.alias("outcome")))
+        still_there = checked.where(F.isnull("change") | F.isnotnull("accepted"))
+        return materialize(still_there.select(*SOURCE_KEY, "generation", outcome.alias("outcome")))
 
     def rescore(self, outcomes: DataFrame, requests: DataFrame | None = None) -> DataFrame:
         """Score the clients with a loaded snapshot, even one that yielded no rows, and store their scores."""
         affected = _loaded(outcomes).select("client_key")
+        gold = replace(self.gold, clients=affected)
         if affected.isEmpty():
             results = empty_frame(affected.sparkSession, "client_key string, status string, score bigint")
         elif requests is None:
-            signals = stored_signals(self.gold, self.web_daily_path, self.options.lookback_start)
+            signals = stored_signals(gold, self.web_daily_path, self.options.lookback_start)
             results = score_listed(signals, self.options, affected)
         else:
-            signals = stored_signals(self.gold, self.web_daily_path).narrowed_to(affected)
+            signals = stored_signals(gold, self.web_daily_path).narrowed_to(affected)
             results = score_requests(signals, requests.join(affected, "client_key", "left_semi"), self.options)
         return store_scores(results.select("client_key", "status", "score"), self.score_path)
 
@@ -108,6 +110,13 @@ class Refresh:
         progress = {"last_generation": F.col("generation").cast("string"), "last_updated": F.current_timestamp()}
         self.cursor.upsert(_loaded(outcomes).withColumns(progress))
 
+    def progress(self) -> DataFrame:
+        """Each client's `stored_score`, and the highest `generation` that its cursors name."""
+        scores = KeyedTable(self.objects.sparkSession, self.score_path, SCORES).read()
+        reached = F.max(F.col("last_generation").try_cast("bigint")).alias("generation")
+        cursors = self.cursor.read().groupBy("client_key").agg(reached)
+        return scores.withColumnRenamed("score", "stored_score").join(cursors, "client_key", "full")
+
     def run(self, requests: DataFrame | None = None) -> DataFrame:
         """Refresh every client in the store or, with `requests`, each requesting client under its latest request.
 

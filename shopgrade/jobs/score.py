@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.config import MAX_SCORE, ScoringOptions
 from shopgrade.gold import StoredGold
-from shopgrade.operators.digest import digest
+from shopgrade.operators.digest import digest_newest
 from shopgrade.operators.overlays import OVERLAY_EXTRACTS
 from shopgrade.operators.relational import latest_by
 from shopgrade.operators.scoring import is_scored, score_clients, score_listed, score_requests
@@ -48,7 +48,7 @@ def stored_signals(
     signals = Signals.from_gold(gold, read_table_if_present(gold.spark, "ga_daily", web_daily_path), since)
     if overlays_from is None:
         return signals
-    return signals.with_overlays(materialize(digest(overlays_from, OVERLAY_EXTRACTS)))
+    return signals.with_overlays(materialize(digest_newest(overlays_from, OVERLAY_EXTRACTS)))
 
 
 def score(
@@ -68,7 +68,7 @@ def score(
         spark: The session.
         gold_path: The folder that holds the gold tables.
         score_path: The score table, which is created if it is absent.
-        options: The day of scoring and the scoring parameters.
+        options: The day of scoring and the scoring parameters, among them followers and engagement given by hand.
         web_daily_path: The daily web table. If there is none, traffic comes from the monthly gold table.
         overlays_from: A snapshot store from which to take the catalogue and debt bureau overlays.
         clients: Score only the clients named here.
@@ -77,7 +77,8 @@ def score(
     Returns:
         One row for each client, with its `status` and, if that is `scored`, the score and its breakdown.
     """
-    signals = stored_signals(StoredGold(spark, gold_path), web_daily_path, options.lookback_start, overlays_from)
+    gold = StoredGold(spark, gold_path, clients)
+    signals = stored_signals(gold, web_daily_path, options.lookback_start, overlays_from)
     if clients is not None:
         return store_scores(score_listed(signals, options, clients), score_path)
     return store_scores(score_clients(signals, options, roster), score_path)

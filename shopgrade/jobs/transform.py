@@ -9,24 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.functions.numbers import or_zero
-from shopgrade.gold import (
-    GOLD_TABLES,
-    PAID_SALES_MONTHLY,
-    SALES_MONTHLY,
-    GoldTable,
-    StoredGold,
-    tables_of,
-    version_precedence,
-)
+from shopgrade.gold import GOLD_TABLES, PAID_SALES_MONTHLY, GoldTable, StoredGold, tables_of, version_precedence
 from shopgrade.operators.digest import digest, extracted, is_accepted
 from shopgrade.operators.manifest import SOURCE_KEY
 from shopgrade.operators.relational import latest_by, union_all
 from shopgrade.platforms import platform_named
-from shopgrade.sources.snapshots import VERSION_KEY, narrow_to_versions, snapshot_path
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, snapshot_path
 from shopgrade.storage.scratch import materialize
 
 
-def _run_together(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
     """Submit independent writes at once, so that small tables don't leave the cluster idle. Any failure is raised."""
     with ThreadPoolExecutor(len(writes)) as pool:
         for outcome in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
@@ -38,11 +30,11 @@ def digest_for_loading(
 ) -> DataFrame:
     """Read every snapshot that feeds `tables` once, and keep what it yields or, if it is rejected, its body.
 
-    `versions`, with one row for each wanted version, restricts the snapshots. They are picked roughly before parsing
-    and exactly after it, so bodies are not shuffled however many are wanted.
+    `versions`, with one row for each wanted version, restricts the snapshots. No other file is opened, and bodies in a
+    table are picked roughly before parsing and exactly after it, so they are not shuffled however many are wanted.
     """
     if versions is not None:
-        objects = narrow_to_versions(objects, versions)
+        objects = narrow_to(objects, versions)
     digests = digest(objects, [table.extract for table in tables], keep_rejected_bodies=True)
     if versions is not None:
         digests = latest_by(digests, VERSION_KEY, "updated_at").join(versions.select(*VERSION_KEY), list(VERSION_KEY))
@@ -51,8 +43,8 @@ def digest_for_loading(
 
 def quarantine_rejected(digests: DataFrame, gold: StoredGold) -> None:
     """Set the rejected snapshots aside whole, each once, with the reason."""
-    rejected = digests.where(~is_accepted()).withColumns({"path": snapshot_path(), "body": F.col("rejected_body")})
-    gold.quarantine().append(rejected)
+    path = F.col("path") if "path" in digests.columns else snapshot_path()
+    gold.quarantine().append(digests.where(~is_accepted()).withColumns({"path": path, "body": F.col("rejected_body")}))
 
 
 def store_digests(
@@ -69,11 +61,12 @@ def store_digests(
         gold.table(table).upsert(extracted(digests, table.extract), precedence)
 
     upserts = [partial(upsert, table) for table in tables]
-    _run_together(gold.spark, [*upserts, partial(quarantine_rejected, digests, gold)])
+    run_together(gold.spark, [*upserts, partial(quarantine_rejected, digests, gold)])
 
 
 def load_snapshots(objects: DataFrame, gold: StoredGold, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:
     """Load snapshots into `tables` as if in generation order, and return their digests."""
+    tables = gold.as_created(tables)
     digests = digest_for_loading(objects, tables)
     store_digests(digests, gold, tables)
     return digests
@@ -103,14 +96,16 @@ def transform(objects: DataFrame, gold_path: str, platform: str | None = None, o
         objects: The store's object versions. Whatever is not a snapshot is ignored.
         gold_path: The folder that holds the gold tables and the quarantine.
         platform: Load this platform alone; case and surrounding spaces don't matter. An unknown one is an error.
-        only_paid: Leave unpaid orders out of monthly sales.
+        only_paid: Create monthly sales without unpaid orders. Every later load, refresh and stream then keeps them so.
+            It is an error if the table exists already and counts them.
 
     Returns:
         For each client and platform with a snapshot: how many `snapshots` there were, how many were `rejected`, how
         many rows they yielded (`rows_written`) and how many the tables now hold (`rows_stored`).
     """
+    gold = StoredGold(objects.sparkSession, gold_path)
     tables = GOLD_TABLES if platform is None else tables_of([platform_named(platform).code])
     if only_paid:
-        tables = [PAID_SALES_MONTHLY if table is SALES_MONTHLY else table for table in tables]
-    gold = StoredGold(objects.sparkSession, gold_path).create()
+        gold.create(gold.as_created([PAID_SALES_MONTHLY]))
+    gold.create()
     return _load_report(load_snapshots(objects, gold, tables), gold, tables)

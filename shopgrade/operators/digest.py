@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.numbers import or_zero
-from shopgrade.functions.variants import parse_document
+from shopgrade.functions.variants import is_document, parse_document
 from shopgrade.operators.relational import evaluate_once, latest_by
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Extract, Platform
-from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, with_bodies
+from shopgrade.storage.scratch import materialize
 
 
 def _content_column(platform: Platform) -> str:
@@ -26,12 +27,15 @@ def _content_column(platform: Platform) -> str:
 def _content(platform: Platform) -> Column:
     """Expressions like this one take thousands of calls into the JVM to build, so each is built only once."""
     document = F.col("document")
-    return F.when((F.col("platform") == platform.code) & document.isNotNull(), platform.read(document))
+    readable = F.col("is_document") if platform.reads_oversized else document.isNotNull()
+    return F.when((F.col("platform") == platform.code) & readable, platform.read(document))
 
 
 @cache
 def _reason(platform: Platform) -> Column:
-    return F.when(F.col("platform") == platform.code, platform.check(F.col(_content_column(platform))))
+    content = F.col(_content_column(platform))
+    reason = F.when(content.isNull(), "too_large").otherwise(platform.check(content))
+    return F.when(F.col("platform") == platform.code, reason)
 
 
 @cache
@@ -54,23 +58,45 @@ def digest(
     """Digest the snapshots of `platforms` and of those that `extracts` draw on; given neither, of all platforms.
 
     `reason` is the first that applies of `bad_json`, `bad_shape`, `bad_date` and `bad_number`. A rejected snapshot
-    yields no rows at all, so a broken upload never overwrites good figures. This also works on a stream.
+    yields no rows at all, so a broken upload never overwrites good figures. Order snapshots may have any size; a sound
+    document of another platform that exceeds Spark's 128 MiB for a VARIANT is `too_large`. This also works on a stream.
     """
     platforms = tuple(dict.fromkeys([*platforms, *(extract.platform for extract in extracts)])) or PLATFORMS
-    snapshots = select_snapshots(objects, platforms)
-    parsed = evaluate_once(snapshots, document=parse_document(F.col("body")), n_bytes=or_zero(F.octet_length("body")))
-    read = evaluate_once(
-        parsed,
-        unparsed=F.when(F.isnull("document"), "bad_json"),
-        **{_content_column(platform): _content(platform) for platform in platforms},
-    )
-    checked = evaluate_once(read, reason=F.coalesce("unparsed", *map(_reason, platforms)))
+    return digest_bodies(with_bodies(select_snapshots(objects, platforms)), extracts, platforms, keep_rejected_bodies)
+
+
+def digest_bodies(
+    snapshots: DataFrame,
+    extracts: Sequence[Extract],
+    platforms: Sequence[Platform],
+    keep_rejected_bodies: bool = False,
+    carried: Sequence[str] = (),
+) -> DataFrame:
+    """Like `digest`, for versions that have their `platform` and `body` already. The `carried` columns are kept."""
+    body = F.col("body")
+    parsed = evaluate_once(snapshots, document=parse_document(body), n_bytes=or_zero(F.octet_length(body)))
+    sound = parsed.withColumn("is_document", F.isnotnull("document") | is_document(body))
+    read = evaluate_once(sound, **{_content_column(platform): _content(platform) for platform in platforms})
+    checked = evaluate_once(read, reason=F.coalesce(F.when(~F.col("is_document"), "bad_json"), *map(_reason, platforms)))
     outputs = {extract.name: _rows(extract) for extract in extracts}
     if keep_rejected_bodies:
         outputs["rejected_body"] = F.when(~is_accepted(), F.col("body"))
     if outputs:
         checked = evaluate_once(checked, **outputs)
-    return checked.select(*VERSION_KEY, "platform", "updated_at", "n_bytes", "reason", *outputs)
+    return checked.select(*dict.fromkeys([*VERSION_KEY, "platform", "updated_at", "n_bytes", "reason", *outputs, *carried]))
+
+
+def digest_newest(objects: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
+    """Digest just enough snapshots for `from_newest`, so that the cost doesn't grow with the length of history.
+
+    Each folder's highest generation is found without reading a body, and parsed. Older versions, however far back,
+    are parsed only where that one is rejected.
+    """
+    source = ["client_key", "folder"]
+    snapshots = select_snapshots(objects, [extract.platform for extract in extracts])
+    highest = snapshots.groupBy(source).agg(F.max("generation").alias("generation"))
+    newest = materialize(digest(narrow_to(objects, highest), extracts))
+    return newest.unionByName(digest(narrow_to(objects, newest.where(~is_accepted()), source), extracts))
 
 
 def verdicts(digests: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Scores and sales as they stood in the past."""
+"""Scores, sales and orders as they stood in the past."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from shopgrade.config import FACTORS, MAX_SCORE, Scorecard, ScoringOptions
 from shopgrade.functions.dates import utc_day
-from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, VIDEO_ROLLUP, DerivedGold
-from shopgrade.operators.digest import extracted
-from shopgrade.operators.relational import as_of_join
+from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, VIDEO_ROLLUP, GoldTable, version_precedence
+from shopgrade.operators.digest import extracted, is_accepted
+from shopgrade.operators.relational import as_of_join, latest_by, salted_join
 from shopgrade.operators.scoring import apply_scorecard, is_scored, scoring_inputs
 from shopgrade.operators.signals import Signals
 from shopgrade.operators.terms import Terms
 from shopgrade.operators.web import sum_by_month, web_days
+from shopgrade.platforms.sales import IDENTIFIED_ORDERS
 
 # A change of revenue up to this is rounding, not a restatement.
 _REVENUE_TOLERANCE = 0.005
@@ -31,6 +32,17 @@ def _on_each_day(rows: DataFrame, known_on: Column, days: Sequence[date]) -> Dat
     return dated.withColumn("as_of", F.explode(F.array_compact(F.array(_days_from(F.col("known_on"), days)))))
 
 
+def _in_force(digests: DataFrame, table: GoldTable, days: Sequence[date]) -> DataFrame:
+    """A gold table's rows on each of `days`. A row is in force from its upload until a higher version's arrives."""
+    ranking = [column.desc() for column in version_precedence()]
+    higher = Window.partitionBy("client_key", *table.key).orderBy(*ranking).rowsBetween(Window.unboundedPreceding, -1)
+    known, replaced = F.col("known_on"), F.coalesce("replaced_on", F.lit(date.max))
+    in_force = F.filter(F.lit(list(days)), lambda day: (known <= day) & (day < replaced))
+    rows = extracted(digests.withColumn("known_on", utc_day(F.col("updated_at"))), table.extract, "known_on")
+    ranked = rows.where(known <= days[-1]).withColumn("replaced_on", F.min(known).over(higher))
+    return ranked.select(F.explode(in_force).alias("as_of"), *table.column_names)
+
+
 def score_history(digests: DataFrame, web_daily: DataFrame, days: Sequence[date], options: ScoringOptions) -> DataFrame:
     """Score every client on each of `days`, as `as_of`, from only the uploads and web days known by then.
 
@@ -38,16 +50,15 @@ def score_history(digests: DataFrame, web_daily: DataFrame, days: Sequence[date]
     repeated for the days on which they count. Clients that were rejected on a day have no row for it.
     """
     days = sorted(set(days))
-    gold = DerivedGold(_on_each_day(digests, utc_day(F.col("updated_at")), days), scope=["as_of"])
     traffic = web_days(web_daily, replace(options, as_of=days[0]).lookback_start)
     first_known = F.coalesce(*_days_from(F.col("report_date"), days))
     web = sum_by_month(traffic.withColumn("first_known", first_known), "first_known")
     signals = Signals(
-        sales=gold.read(SALES_MONTHLY),
-        ads=gold.read(ADS_MONTHLY),
+        sales=_in_force(digests, SALES_MONTHLY, days),
+        ads=_in_force(digests, ADS_MONTHLY, days),
         web=_on_each_day(web, F.col("first_known"), days),
-        social_metrics=gold.read(SOCIAL_METRICS),
-        video_rollup=gold.read(VIDEO_ROLLUP),
+        social_metrics=_in_force(digests, SOCIAL_METRICS, days),
+        video_rollup=_in_force(digests, VIDEO_ROLLUP, days),
         subject=("as_of", "client_key"),
     )
     terms = replace(Terms.fixed(options), as_of=F.col("as_of"))
@@ -86,3 +97,30 @@ def sales_restatements(digests: DataFrame) -> DataFrame:
         *[column for name in figures for column in (name, f"previous_{name}")],
         (F.col("orders") < F.col("previous_orders")).alias("shrunk"),
     )
+
+
+def order_states(digests: DataFrame) -> DataFrame:
+    """Merge the orders of overlapping snapshots into each order's states, keeping orders that are no longer listed.
+
+    A state is a longest run of an order's sightings with one date, currency, total and payment. It lasts from its
+    first generation to the next state's, and is `still_listed` if the client's newest accepted snapshot shows it. Of an
+    id that a snapshot repeats, the last entry counts. `digests` must hold `IDENTIFIED_ORDERS`.
+    """
+    order, accepted = ["client_key", "order_id"], digests.where(is_accepted())
+    newest = accepted.groupBy("client_key").agg(F.max("generation").alias("newest"))
+    listed = (
+        salted_join(accepted, newest, ["client_key"], spread_by="generation")
+        .select("client_key", "generation", "newest", F.posexplode(IDENTIFIED_ORDERS.name).alias("pos", "entry"))
+        .select("client_key", "generation", "newest", "pos", "entry.*")
+    )
+    sightings = latest_by(listed.where(F.isnotnull("order_id")), [*order, "generation"], "pos")
+
+    values = ["order_date", "currency", "total", "paid"]
+    in_time = Window.partitionBy(order).orderBy("generation")
+    states = (
+        sightings.withColumn("changes", ~F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(in_time)))
+        .withColumn("from_generation", F.max(F.when(F.col("changes"), F.col("generation"))).over(in_time))
+        .groupBy(*order, "from_generation", *values)
+        .agg(F.count("*").alias("n_snapshots"), F.bool_or(F.col("generation") == F.col("newest")).alias("still_listed"))
+    )
+    return states.withColumn("to_generation", F.lead("from_generation").over(in_time.orderBy("from_generation")))

@@ -10,6 +10,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopgrade.functions.commerce import BAD_GRADE
+from shopgrade.functions.numbers import or_zero
 from shopgrade.functions.text import strip
 from shopgrade.operators.relational import salted_join, union_all
 from shopgrade.storage.scratch import materialize
@@ -82,3 +84,20 @@ def linked_merchants(clients: DataFrame, social_metrics: DataFrame, video_rollup
     return salted_join(grouped, sizes, ["group_key"], spread_by="client_key", how="left").select(
         "client_key", "group_key", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
+
+
+def group_exposure(linked: DataFrame, panel: DataFrame, standing: DataFrame) -> DataFrame:
+    """Total the panel revenue and the debt grades of each group of `linked_merchants`, which may fail together.
+
+    `n_graded` counts the members with a worst grade in `standing`, and `n_bad` those among them whose grade is bad.
+    """
+    revenue = panel.groupBy("client_key").agg(F.sum("purchase_revenue").alias("revenue"))
+    grade = F.col("worst_situation_12m")
+    members = linked.join(revenue, "client_key", "left").join(standing.select("client_key", grade), "client_key", "left")
+    return members.groupBy("group_key").agg(
+        F.count("*").alias("group_size"),
+        or_zero(F.sum("revenue")).alias("revenue"),
+        F.count(grade).alias("n_graded"),
+        F.count_if(grade >= BAD_GRADE).alias("n_bad"),
+        F.max(grade).alias("worst_grade"),
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.config import MONTHLY_FACTORS, Scorecard
+from shopgrade.functions.arrays import length, let, record, total
 from shopgrade.functions.numbers import or_zero, ramp, ratio_if_positive, ratio_or_zero
-from shopgrade.operators.relational import top_by, union_all
+from shopgrade.operators.relational import evaluate_once, top_by, union_all
 from shopgrade.operators.signals import Signals
 from shopgrade.operators.terms import Terms
 
@@ -32,31 +33,32 @@ def monthly_sources(signals: Signals) -> DataFrame:
     return stacked.where(F.isnotnull("month")).groupBy(keys).agg(*totals)
 
 
-def with_panel(sources: DataFrame, terms: Terms, web_has_lookback: bool) -> DataFrame:
-    """Add the panel's columns to `monthly_sources`, dropping the months that the lookback leaves without a source.
+def _panel_month(source: Column, terms: Terms, web_has_lookback: bool) -> tuple[Column, dict[str, Column]]:
+    """Whether the lookback leaves a struct of `monthly_sources` any source, and the panel's columns for it.
 
     Store sales win even when they are 0. Failing them, revenue is what web analytics reports, and failing that its
     purchases at the assumed order value. Ad cost never expires.
     """
-    recent = terms.in_lookback("month")
-    has_sales = F.isnotnull("orders") & recent
-    has_web = F.isnotnull("web_rows") & (recent if web_has_lookback else F.lit(True))
-    web_revenue = F.coalesce(F.nullif("revenue", F.lit(0)), F.col("transactions") * terms.ga_fallback_aov)
-    return sources.where(has_sales | has_web | F.isnotnull("spend")).withColumns(
-        {
-            "purchase_revenue": or_zero(F.when(has_sales, F.col("gross_revenue")).when(has_web, web_revenue)),
-            "purchases": or_zero(F.when(has_sales, F.col("orders")).when(has_web, F.col("transactions"))),
-            "user_conv_rate": F.when(has_web, ratio_or_zero(F.col("transactions"), F.col("sessions"))).otherwise(0.0),
-            "cost_meta": or_zero(F.col("spend")),
-            "cost_google": F.lit(0.0),
-        }
-    )
+    recent, transactions = terms.in_lookback(source["month"]), source["transactions"]
+    has_sales = source["orders"].isNotNull() & recent
+    has_web = source["web_rows"].isNotNull() & (recent if web_has_lookback else F.lit(True))
+    web_revenue = F.when(source["revenue"] != 0, source["revenue"]).otherwise(transactions * terms.ga_fallback_aov)
+    return has_sales | has_web | source["spend"].isNotNull(), {
+        "month": source["month"],
+        "purchase_revenue": or_zero(F.when(has_sales, source["gross_revenue"]).when(has_web, web_revenue)),
+        "purchases": or_zero(F.when(has_sales, source["orders"]).when(has_web, transactions)),
+        "user_conv_rate": F.when(has_web, ratio_or_zero(transactions, source["sessions"])).otherwise(0.0),
+        "cost_meta": or_zero(source["spend"]),
+        "cost_google": F.lit(0.0),
+    }
 
 
 def monthly_panel(signals: Signals, terms: Terms) -> DataFrame:
     """The panel: one row for each subject and month with data. Gaps are not filled."""
-    panel = with_panel(monthly_sources(signals), terms, signals.web_has_lookback)
-    return panel.select(*signals.subject, *PANEL_COLUMNS)
+    sources = monthly_sources(signals)
+    counts, columns = _panel_month(F.col("source"), terms, signals.web_has_lookback)
+    packed = sources.select(*signals.subject, F.struct(*sources.columns).alias("source"))
+    return packed.where(counts).withColumns(columns).drop("source")
 
 
 def factor_columns(month: Column, card: Scorecard) -> dict[str, Column]:
@@ -89,3 +91,23 @@ def factor_means(months: DataFrame, keys: Sequence[str], card: Scorecard, *aggre
     """Average each factor's score over a key's panel rows, counted in `months_used`, beside further `aggregates`."""
     means = [F.avg(f"{name}_score").alias(name) for name in MONTHLY_FACTORS]
     return with_factor_scores(months, card).groupBy(*keys).agg(F.count("*").alias("months_used"), *means, *aggregates)
+
+
+def packed_sources(signals: Signals) -> DataFrame:
+    """Each subject's `monthly_sources` as one array, `months`, latest first. The calendar bounds its length."""
+    sources = monthly_sources(signals)
+    month = F.struct(*sources.drop(*signals.subject).columns)
+    return sources.groupBy(*signals.subject).agg(F.sort_array(F.collect_list(month), asc=False).alias("months"))
+
+
+def with_factor_means(rows: DataFrame, terms: Terms, web_has_lookback: bool) -> DataFrame:
+    """Turn the `months` of `packed_sources` into the columns of `factor_means`, on each row's own terms."""
+
+    def scores_of(source: Column) -> Column:
+        counts, columns = _panel_month(source, terms, web_has_lookback)
+        return F.when(counts, let(record(**columns), lambda month: record(**factor_columns(month, terms.scorecard))))
+
+    recent = F.slice(F.array_compact(F.transform("months", scores_of)), 1, F.greatest(terms.aggregate_last_n, F.lit(0)))
+    used = F.nullif(length(F.col("recent")), F.lit(0))
+    means = {name: total(F.col(f"recent.{name}_score"), "double") / used for name in MONTHLY_FACTORS}
+    return evaluate_once(rows, recent=recent).withColumns({"months_used": used, **means}).drop("months", "recent")

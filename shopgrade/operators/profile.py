@@ -1,65 +1,67 @@
 """A census of the fields and value types in snapshots, to catch new aliases and schema drift."""
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Callable
-from itertools import chain, compress, repeat
-from types import NoneType
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.variants import parse_document
-from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
+from shopgrade.functions.arrays import record
+from shopgrade.functions.variants import is_array, is_object, parse_document
+from shopgrade.operators.relational import evaluate_once, union_all
+from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots, with_bodies
+from shopgrade.storage.scratch import materialize
 
 # Objects whose keys are data, such as days, and not field names.
-_MAP_PATHS = frozenset({"$.ventas_diarias"})
+_MAP_PATHS = ("$.ventas_diarias",)
 
-_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", NoneType: "null"}
+# One pass descends this far, which is further than any platform's documents go. Deeper ones take more passes.
+_LEVELS_PER_PASS = 8
 
+_SNAPSHOT = (*VERSION_KEY, "platform")
 
-def _field_counter() -> Callable[[Column], Column]:
-    """An Arrow function that counts a document's values by path and type.
 
-    No built-in expression descends to an unknown depth. The function is a closure, so it travels with its tasks.
-    """
+def _json_type(value: Column) -> Column:
+    initials = {'"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    scalar = F.create_map(*[F.lit(text) for pair in initials.items() for text in pair])[F.left(F.to_json(value), F.lit(1))]
+    return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(F.coalesce(scalar, F.lit("number")))
+
+
+def _descend(values: DataFrame) -> DataFrame:
+    """Give each row with a `value` its `json_type` instead, and add a row for each of the value's children."""
+    path, value, kind = F.col("path"), F.col("value"), F.col("json_type")
 
-    def census(body: str) -> list[tuple[bytes, str, int]]:
-        counts = Counter()
-        pending = defaultdict(list, {("$", dict): [json.loads(body, parse_int=float)]})
-        while pending:
-            (path, kind), containers = pending.popitem()
-            if kind is list:
-                prefix, steps, values = path, repeat("[]"), [*chain.from_iterable(containers)]
-            else:
-                steps = repeat("*") if path in _MAP_PATHS else chain.from_iterable(containers)
-                prefix, values = f"{path}.", [*chain.from_iterable(map(dict.values, containers))]
-            children = list(zip(steps, map(type, values), strict=False))
-            for (step, child_kind), n in Counter(children).items():
-                counts[(prefix + step).encode(errors="replace"), _TYPE_NAMES[child_kind]] += n
-            is_container = map(isinstance, values, repeat((dict, list)))
-            for (step, child_kind), value in compress(zip(children, values, strict=True), is_container):
-                pending[prefix + step, child_kind].append(value)
-        return [(*field, n) for field, n in counts.items()]
-
-    @F.arrow_udf("array<struct<path: string, json_type: string, n_values: bigint>>")
-    def count_fields(bodies: pa.Array) -> pa.Array:
-        entry = pa.struct([("path", pa.string()), ("json_type", pa.string()), ("n_values", pa.int64())])
-        return pa.array([census(body.as_py()) for body in bodies], pa.list_(entry))
-
-    return count_fields
+    def child(step: Column, item: Column) -> Column:
+        return record(path=F.concat(path, step), json_type=F.lit(None).cast("string"), value=item)
+
+    def member(entry: Column) -> Column:
+        return child(F.concat(F.lit("."), F.when(path.isin(*_MAP_PATHS), "*").otherwise(entry["key"])), entry["value"])
+
+    members = F.transform(F.map_entries(F.variant_get(value, "$", "map<string, variant>")), member)
+    elements = F.transform(F.variant_get(value, "$", "array<variant>"), lambda item: child(F.lit("[]"), item))
+    children = F.coalesce(F.when(kind == "object", members).when(kind == "array", elements), F.array())
+    itself = record(path=path, json_type=kind, value=F.lit(None).cast("variant"))
+    typed = values.withColumn("json_type", F.coalesce(kind, _json_type(value)))
+    return typed.select(*_SNAPSHOT, "n", F.inline(F.concat(F.array(itself), children)))
 
 
 def field_profile(objects: DataFrame) -> DataFrame:
     """Count the values, and the snapshots that hold any, for each platform, path and JSON type.
 
-    Every snapshot that is a JSON object counts once, also if it is rejected for another reason.
+    Every snapshot that is a JSON object counts once, also if it is rejected for another reason. Bodies are parsed
+    where they are read, and only each snapshot's counts are shuffled.
     """
-    body = F.when(parse_document(F.col("body")).isNotNull(), F.col("body")).otherwise("{}")
-    counted = select_snapshots(objects).select(*VERSION_KEY, "platform", _field_counter()(body).alias("fields"))
-    # For an inner `inline` Spark would add a test for empty arrays, and count every document again to evaluate it.
-    fields = counted.distinct().select("platform", F.inline_outer("fields")).where(F.isnotnull("path"))
-    return fields.groupBy("platform", "path", "json_type").agg(
-        F.sum("n_values").alias("n_values"), F.count("*").alias("n_snapshots")
+    snapshots = select_snapshots(objects)
+    values = evaluate_once(with_bodies(snapshots), value=parse_document(F.col("body"))).where(F.isnotnull("value"))
+    values = values.withColumns({"path": F.lit("$"), "json_type": F.lit(None).cast("string"), "n": F.lit(1)})
+    passes = []
+    while not passes or not values.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            values = _descend(values)
+        counted = values.groupBy(*_SNAPSHOT, "path", "json_type", F.to_json("value").alias("rest"))
+        passes.append(materialize(counted.agg(F.sum("n").alias("n"))))
+        values = passes[-1].where(F.isnull("json_type")).withColumn("value", F.parse_json("rest"))
+
+    fields = union_all(passes).where(F.isnotnull("json_type") & (F.col("path") != "$"))
+    deliveries = snapshots.groupBy(*VERSION_KEY).agg(F.count("*").alias("deliveries"))
+    each = fields.groupBy(*_SNAPSHOT, "path", "json_type").agg(F.sum("n").alias("n")).join(deliveries, list(VERSION_KEY))
+    return each.groupBy("platform", "path", "json_type").agg(
+        F.sum(F.expr("n div deliveries")).alias("n_values"), F.count("*").alias("n_snapshots")
     )

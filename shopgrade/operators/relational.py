@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from shopgrade.functions.arrays import record
 from shopgrade.functions.dates import MICROS_PER_HOUR
+from shopgrade.session import shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
 _FILTER_WORDS = 2**20
@@ -70,7 +71,7 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     The rows of `many` are salted by their column `spread_by`. A row of `few` is copied only to the salts that occur
     for its key, so there are never more copies than joined rows.
     """
-    salts = _SALTS_PER_PARTITION * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(many.sparkSession)
     salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     copies = few.join(salted.select(*keys, "_salt").distinct(), list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

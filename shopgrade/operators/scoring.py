@@ -10,7 +10,7 @@ from shopgrade.config import FACTORS, MAX_SCORE, MIN_SCORE, Scorecard, ScoringOp
 from shopgrade.functions.numbers import clip
 from shopgrade.functions.text import or_blank
 from shopgrade.operators.overlays import apply_risk_cap, blend_overlays, rate_standing
-from shopgrade.operators.panel import factor_means, monthly_panel, monthly_sources, recent_months, with_panel
+from shopgrade.operators.panel import factor_means, monthly_panel, packed_sources, recent_months, with_factor_means
 from shopgrade.operators.relational import empty_frame, salted_join
 from shopgrade.operators.signals import Signals
 from shopgrade.operators.social import blend_social, is_valid_profile, profile_score, social_scores, video_scores
@@ -143,13 +143,10 @@ def score_listed(signals: Signals, options: ScoringOptions, clients: DataFrame)
 def score_requests(signals: Signals, requests: DataFrame, options: ScoringOptions) -> DataFrame:
     """Answer a table of scoring calls, each with a `request_id`, a `client_key` and any of `REQUEST_ARGUMENTS`.
 
-    Sources and features are reduced once for each client, whatever the number of its requests. The joins are
-    salted, since one client may make most of them.
+    A client's months and features are packed into one row, whatever the number of its requests. The requests meet
+    those rows in a single join, which is salted, since one client may make most of them.
     """
     terms = Terms.requested(options, requests.columns)
-    months = salted_join(requests, monthly_sources(signals), ["client_key"], spread_by="request_id")
-    recent = recent_months(with_panel(months, terms, signals.web_has_lookback), ["request_id"], terms)
-    means = factor_means(recent, ["request_id"], terms.scorecard)
-    features = with_features(requests.select("client_key").distinct(), signals)
-    rows = salted_join(requests, features, ["client_key"], spread_by="request_id")
-    return apply_scorecard(rows.join(means, "request_id", "left"), terms)
+    clients = with_features(packed_sources(signals), signals)
+    rows = salted_join(requests, clients, ["client_key"], spread_by="request_id", how="left")
+    return apply_scorecard(with_factor_means(rows, terms, signals.web_has_lookback), terms)

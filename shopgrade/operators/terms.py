@@ -27,11 +27,9 @@ REQUEST_ARGUMENTS = (
 
 @dataclass(frozen=True)
 class Terms:
-    """The terms on which a row is scored: the fields of `ScoringOptions`, and four that only a request sets.
+    """The terms on which a row is scored: the fields of `ScoringOptions`, and two that only a request sets.
 
     Attributes:
-        seguidores: Followers given by hand.
-        engagement_rate_redes: Engagement given by hand. Only together do the two replace the stored profile.
         with_catalog: Whether the catalogue overlay applies.
         with_bureau: Whether the debt bureau overlay and its caps apply.
     """
@@ -58,8 +56,8 @@ class Terms:
             months_back=F.lit(options.months_back),
             aggregate_last_n=F.lit(options.rows_averaged),
             ga_fallback_aov=F.lit(float(options.ga_fallback_aov)),
-            seguidores=F.lit(None),
-            engagement_rate_redes=F.lit(None),
+            seguidores=F.lit(options.seguidores),
+            engagement_rate_redes=F.lit(options.engagement_rate_redes),
             rrss_policy=F.lit(options.rrss_policy),
             rrss_blend_policy=F.lit(options.rrss_blend_policy),
             with_catalog=F.lit(True),
@@ -76,6 +74,6 @@ class Terms:
         given = [name for name in REQUEST_ARGUMENTS if name in columns]
         return replace(defaults, **{name: F.coalesce(name, getattr(defaults, name)) for name in given})
 
-    def in_lookback(self, month: str) -> Column:
+    def in_lookback(self, month: Column | str) -> Column:
         """Whether a month is at most `months_back` months before that of `as_of`. There is no upper bound."""
         return month_number(self.as_of) - month_number(month) <= self.months_back

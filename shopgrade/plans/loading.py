@@ -1,12 +1,16 @@
 """Runs that validate snapshots and load them into stored gold tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopgrade import gold
+from shopgrade.functions.dates import utc_day
 from shopgrade.gold import GoldTable, StoredGold
-from shopgrade.jobs.transform import digest_for_loading, quarantine_rejected, transform
+from shopgrade.jobs.orders import store_order_history
+from shopgrade.jobs.publish import control_totals, publish
+from shopgrade.jobs.transform import digest_for_loading, load_snapshots, quarantine_rejected, transform
 from shopgrade.operators.digest import verdicts
-from shopgrade.plans.portfolio import Portfolio
+from shopgrade.plans.portfolio import AS_OF, Portfolio
 
 
 def transform_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +75,20 @@ def load_video_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_video_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each merchant's thirty-day video reach, engagement and posting consistency."""
     return _load(spark, data_dir, gold.VIDEO_ROLLUP)
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all overlapping order snapshots into one stored history of each order's states."""
+    portfolio = Portfolio(spark, data_dir)
+    return store_order_history(portfolio.objects, f"{portfolio.workspace}/order_history")
+
+
+def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and publish all but the last day's uploads, then those too, and give control totals of the plain tables."""
+    portfolio = Portfolio(spark, data_dir)
+    stored = StoredGold(spark, f"{portfolio.workspace}/gold").create(monthly=True)
+    place, earlier = f"{portfolio.workspace}/published", utc_day(F.col("updated_at")) < AS_OF
+    for uploads in (earlier, ~earlier):
+        load_snapshots(portfolio.objects.where(uploads), stored)
+        publish(spark, stored.path, place)
+    return control_totals(spark, place)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopgrade.config import ScoringOptions
 from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, DerivedGold, GoldTable, StoredGold
 from shopgrade.jobs.transform import load_snapshots
-from shopgrade.operators.digest import digest
+from shopgrade.operators.digest import digest, digest_newest
 from shopgrade.operators.history import score_history
 from shopgrade.operators.monitoring import with_outcomes
 from shopgrade.operators.overlays import OVERLAY_EXTRACTS
@@ -19,7 +19,7 @@ from shopgrade.operators.signals import Signals, scoring_tables
 from shopgrade.platforms.base import Extract
 from shopgrade.session import configure
 from shopgrade.sources.snapshots import select_snapshots
-from shopgrade.sources.tables import read_object_table, read_table
+from shopgrade.sources.tables import read_table
 from shopgrade.storage.scratch import materialize, scratch_folder
 
 AS_OF = date(2025, 6, 30)
@@ -56,13 +56,13 @@ class Portfolio:
 
     @cached_property
     def objects(self) -> DataFrame:
-        """The snapshot store, ready for parsing its bodies."""
-        return read_object_table(self.spark, self.path("snapshot_objects"))
+        """The snapshot store."""
+        return self.table("snapshot_objects")
 
     @cached_property
     def clients(self) -> DataFrame:
         """The clients that have any snapshot."""
-        return select_snapshots(self.table("snapshot_objects")).select("client_key").distinct()
+        return select_snapshots(self.objects).select("client_key").distinct()
 
     @cached_property
     def workspace(self) -> str:
@@ -89,10 +89,9 @@ class Portfolio:
         return replace(signals, social_metrics=gold.read(SOCIAL_METRICS)) if with_profiles else signals
 
     def signals(self, overlays: bool = False, since: date | None = OPTIONS.lookback_start) -> Signals:
-        """Everything that scoring reads, from one pass over the snapshots."""
-        digests = self.digests(*_SCORING_EXTRACTS, *(OVERLAY_EXTRACTS if overlays else ()))
-        signals = Signals.from_gold(DerivedGold(digests), self.table("ga_daily"), since)
-        return signals.with_overlays(digests) if overlays else signals
+        """Everything that scoring reads. No snapshot is parsed for more than one purpose."""
+        signals = Signals.from_gold(DerivedGold(self.digests(*_SCORING_EXTRACTS)), self.table("ga_daily"), since)
+        return signals.with_overlays(materialize(digest_newest(self.objects, OVERLAY_EXTRACTS))) if overlays else signals
 
     def history(self, days: Sequence[date]) -> DataFrame:
         """The scores on each of the given days, from what was known then."""

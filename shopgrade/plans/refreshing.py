@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgrade.gold import GOLD_TABLES
+from shopgrade.jobs.audit import audit_drift
 from shopgrade.jobs.refresh import Refresh
 from shopgrade.operators.manifest import SOURCE_KEY
 from shopgrade.plans.portfolio import OPTIONS, Portfolio
@@ -48,3 +50,13 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(KeyedTable(spark, refresh.score_path, SCORES).read(), "client_key", "left")
         .select(*cursor.columns, advanced.alias("advanced"), "score")
     )
+
+
+def refresh_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit refreshed gold tables against a full rebuild, to show what the versions that were never loaded change."""
+    portfolio = Portfolio(spark, data_dir)
+    refresh = _adopted(portfolio)
+    refresh.load_changes()
+    rebuilt, _ = Portfolio(spark, data_dir).load_gold(GOLD_TABLES, monthly=True)
+    report_path = f"{portfolio.workspace}/drift"
+    return audit_drift(refresh.gold, rebuilt, portfolio.clients, report_path, OPTIONS, portfolio.path("ga_daily"))

@@ -1,5 +1,6 @@
 """Runs that compute the credit score, and each of the steps on the way to it."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from shopgrade.config import MISSING_SOCIAL_POLICIES, MONTHLY_FACTORS, ScoringOp
 from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, VIDEO_ROLLUP, WEB_MONTHLY, DerivedGold
 from shopgrade.jobs.score import log_rejections, log_scores, score, store_scores
 from shopgrade.operators import benchmarks, overlays, panel, scoring, social, web
-from shopgrade.operators.digest import digest
+from shopgrade.operators.digest import digest, digest_newest
 from shopgrade.operators.history import score_history
 from shopgrade.operators.signals import Signals, scoring_tables
 from shopgrade.operators.terms import Terms
@@ -24,6 +25,10 @@ _SUMMARY = ("client_key", "status", "months_used", "social", "base", "score")
 # Without a daily web table, web purchases that report no revenue are valued at the benchmark order.
 _FALLBACK_OPTIONS = ScoringOptions(AS_OF, ga_fallback_aov=50_000)
 
+# The social figures that are given by hand for merchants without a usable profile.
+_ASSUMED_FOLLOWERS = 5000
+_ASSUMED_ENGAGEMENT = 0.03
+
 
 def web_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll daily web traffic up to months, with conversion rate and order value."""
@@ -61,12 +66,12 @@ def video_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each merchant's whole product catalogue from 0 to 1, with warning flags."""
-    return overlays.catalog_overlay(digest(Portfolio(spark, data_dir).objects, [catalog.SHARES]))
+    return overlays.catalog_overlay(digest_newest(Portfolio(spark, data_dir).objects, [catalog.SHARES]))
 
 
 def bureau_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each merchant's last twelve months at the debt bureau from 0 to 1, with the flags that cap its score."""
-    standing = overlays.bureau_standing(digest(Portfolio(spark, data_dir).objects, [bureau.STANDING]))
+    standing = overlays.bureau_standing(digest_newest(Portfolio(spark, data_dir).objects, [bureau.STANDING]))
     return overlays.rate_standing(standing, OPTIONS.scorecard)
 
 
@@ -150,6 +155,32 @@ def replace_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return KeyedTable(spark, score_path, SCORES).read()
 
 
+def rescore_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score everyone, then rescore the merchants without a valid social profile on figures given by hand.
+
+    The first call gives followers alone, which replace nothing. The result has each merchant's stored score after both.
+    """
+    portfolio = Portfolio(spark, data_dir)
+    gold, _ = portfolio.load_gold(scoring_tables(has_web_daily=True), monthly=True)
+    score_path, web_daily = f"{portfolio.workspace}/scores", portfolio.path("ga_daily")
+    options = replace(OPTIONS, seguidores=_ASSUMED_FOLLOWERS)
+    first = score(spark, gold.path, score_path, options, web_daily, roster=portfolio.clients)
+    previous = KeyedTable(spark, score_path, SCORES).read().withColumnRenamed("score", "previous_score")
+
+    profiled = social.social_scores(gold.read(SOCIAL_METRICS)).where("valid")
+    named = materialize(first.select("client_key").join(profiled, "client_key", "left_anti"))
+    options = replace(options, engagement_rate_redes=_ASSUMED_ENGAGEMENT)
+    second = score(spark, gold.path, score_path, options, web_daily, clients=named)
+
+    def outcome(results: DataFrame, overridden: bool) -> DataFrame:
+        rating = F.when(scoring.is_scored(), F.col("ig_score")).alias("ig_score")
+        return results.select("client_key", F.lit(overridden).alias("overridden"), "status", rating)
+
+    last = outcome(first.join(named, "client_key", "left_anti"), False).union(outcome(second, True))
+    stored = KeyedTable(spark, score_path, SCORES).read()
+    return last.join(previous, "client_key", "left").join(stored, "client_key", "left")
+
+
 def append_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the scoring runs of the last three month ends, in turn, to an audit log, and return the log."""
     portfolio = Portfolio(spark, data_dir)

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopgrade.gold import SOCIAL_METRICS, VIDEO_ROLLUP
-from shopgrade.operators import audience, history, linkage, manifest, profile
-from shopgrade.operators.digest import digest, from_newest
-from shopgrade.plans.portfolio import AS_OF, Portfolio
+from shopgrade.operators import audience, history, linkage, manifest, overlays, panel, profile
+from shopgrade.operators.digest import digest_newest, from_newest
+from shopgrade.operators.terms import Terms
+from shopgrade.plans.portfolio import AS_OF, OPTIONS, Portfolio
 from shopgrade.platforms import ads, bureau, catalog, sales, web
 from shopgrade.platforms.base import Extract
 
 
 def snapshot_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the platforms that each merchant has in the store, with the folder to read and its current version."""
-    return manifest.snapshot_manifest(Portfolio(spark, data_dir).table("snapshot_objects"))
+    return manifest.snapshot_manifest(Portfolio(spark, data_dir).objects)
 
 
 def changed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def snapshot_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newest(spark: SparkSession, data_dir: str, extract: Extract) -> DataFrame:
-    return from_newest(digest(Portfolio(spark, data_dir).objects, [extract]), extract).drop("folder", "platform")
+    digests = digest_newest(Portfolio(spark, data_dir).objects, [extract])
+    return from_newest(digests, extract).drop("folder", "platform")
 
 
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +86,11 @@ def linked_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio(spark, data_dir)
     gold = portfolio.derived_gold(SOCIAL_METRICS, VIDEO_ROLLUP)
     return linkage.linked_merchants(portfolio.clients, gold.read(SOCIAL_METRICS), gold.read(VIDEO_ROLLUP))
+
+
+def linked_group_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the revenue and worst debt grade of each group of linked merchants, which are likely to fail together."""
+    portfolio = Portfolio(spark, data_dir)
+    months = panel.monthly_panel(portfolio.commercial_signals(), Terms.fixed(OPTIONS))
+    standing = overlays.bureau_standing(digest_newest(portfolio.objects, [bureau.STANDING]))
+    return linkage.group_exposure(linked_merchants(spark, data_dir), months, standing)

@@ -18,12 +18,14 @@ class Platform:
         folders: Where its snapshots are stored, the preferred folder first.
         read: Turns a parsed document into typed content, in which null marks what could not be read.
         check: Gives the reason to reject that content, or null if it can be loaded.
+        reads_oversized: Whether `read` also copes with a document too large for one VARIANT, for which it gets null.
     """
 
     code: str
     folders: tuple[str, ...]
     read: Callable[[Column], Column]
     check: Callable[[Column], Column]
+    reads_oversized: bool = False
 
 
 @dataclass(frozen=True)
@@ -48,3 +50,8 @@ def has_junk(item: Column, fields: Iterable[str]) -> Column:
 def upload_time() -> Column:
     """When the snapshot was stored. It stands in for a missing fetch time, so that a reload yields the same keys."""
     return F.col("updated_at")
+
+
+def document_text() -> Column:
+    """The snapshot's unparsed body."""
+    return F.col("body")

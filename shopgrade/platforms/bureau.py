@@ -55,13 +55,14 @@ def _window(content: Column) -> Column:
 
 
 def _check(content: Column) -> Column:
-    periods = content["periods"]
+    """Lenders are checked only within the twelve months that count."""
+    periods, lenders = content["periods"], F.flatten(_window(content)["lenders"])
     reported = F.array_size(periods) > 0
     unlabelled = reported & F.array_max(periods["label"]).isNull()
     return rejection(
-        bad_shape=content["misshapen"] | has_null(periods) | has_null(F.flatten(periods["lenders"])) | unlabelled,
+        bad_shape=content["misshapen"] | has_null(periods) | has_null(lenders) | unlabelled,
         bad_date=reported & content["as_of_month"].isNull(),
-        bad_number=has_null(F.flatten(_window(content)["lenders"])["grade"]),
+        bad_number=has_null(lenders["grade"]),
     )
 
 
@@ -92,18 +93,21 @@ def _entries(content: Column) -> Column:
     """Every lender entry of every readable period. A period without lenders is kept as one row of nulls."""
 
     def entries_of(period: Column, period_pos: Column) -> Column:
-        lenders = F.when(F.array_size(period["lenders"]) > 0, period["lenders"]).otherwise(F.array(F.lit(None)))
-        return F.transform(
-            lenders,
-            lambda entry, lender_pos: record(
+        def row(entry: Column, lender_pos: Column) -> Column:
+            return record(
                 period_pos=period_pos.cast("bigint"),
                 lender_pos=F.when(entry.isNotNull(), lender_pos.cast("bigint")),
                 month=period["month"],
                 lender=entry["lender"],
                 grade=F.when(entry.isNotNull(), or_zero(entry["grade"])),
                 in_window=_in_window(period, content),
-            ),
-        )
+            )
+
+        def rows(has_lenders: Column) -> Column:
+            listed = F.transform(F.when(has_lenders, period["lenders"]).otherwise(F.array(F.lit(None))), row)
+            return F.filter(listed, lambda own: ~has_lenders | own["lender_pos"].isNotNull())
+
+        return let(F.exists(period["lenders"], F.isnotnull), rows)
 
     return F.filter(F.flatten(F.transform(content["periods"], entries_of)), lambda row: row["month"].isNotNull())
 

@@ -1,15 +1,19 @@
 """Store orders, listed under `ventas` or, failing that, day by day under `ventas_diarias`."""
 
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import count_where, group_by, has_null, length, record, total
+from shopgrade.functions.arrays import count_where, group_by, has_null, length, let, record, total
 from shopgrade.functions.commerce import currency_or_default, is_paid
 from shopgrade.functions.dates import month_of, parse_date
 from shopgrade.functions.numbers import parse_decimal
 from shopgrade.functions.text import is_empty
-from shopgrade.functions.variants import each, is_misshapen_object, objects
-from shopgrade.platforms.base import Extract, Platform, has_junk, rejection
+from shopgrade.functions.variants import each, is_misshapen_object, objects, text_at
+from shopgrade.platforms.base import Extract, Platform, document_text, has_junk, rejection
 
 _ORDER_FIELDS = (
     "created_at string, payment_status string, currency string, "
@@ -17,11 +21,26 @@ _ORDER_FIELDS = (
 )
 
 
-def _listed_orders(document: Column) -> Column:
+def _listed_one_by_one(fields: str) -> Column:
+    """The orders of a document that is too large for one VARIANT, each parsed as a VARIANT of its own."""
+
+    def orders_in(lists: Column) -> Column:
+        by_day = F.flatten(F.array_compact(F.map_values(lists["ventas_diarias"])))
+        misshapen = F.when(lists["_corrupt_record"].isNotNull(), F.array(F.lit(None)))
+        orders = F.when(F.array_size(lists["ventas"]) > 0, lists["ventas"]).otherwise(F.coalesce(by_day, misshapen))
+        return F.transform(orders, lambda order: F.try_variant_get(order, "$", f"struct<{fields}>"))
+
+    layout = "ventas array<variant>, ventas_diarias map<string, array<variant>>, _corrupt_record string"
+    return let(F.from_json(document_text(), layout), orders_in)
+
+
+def _listed_orders(document: Column, fields: str) -> Column:
+    """A VARIANT keeps an object's keys sorted, so daily lists come in the order of their keys."""
     days = F.map_values(F.try_variant_get(document, "$.ventas_diarias", "map<string, variant>"))
-    by_day = F.flatten(F.array_compact(F.transform(days, lambda day: objects(day, fields=_ORDER_FIELDS))))
+    by_day = F.flatten(F.array_compact(F.transform(days, lambda day: objects(day, fields=fields))))
     return F.coalesce(
-        objects(document, "$.ventas", fields=_ORDER_FIELDS),
+        F.when(document.isNull(), _listed_one_by_one(fields)),
+        objects(document, "$.ventas", fields=fields),
         by_day,
         F.when(is_misshapen_object(document, "$.ventas_diarias"), F.array(F.lit(None))),
     )
@@ -38,10 +57,16 @@ def _read_order(order: Column) -> Column:
     )
 
 
-def _read(document: Column) -> Column:
+def _read_identified_order(order: Column) -> Column:
+    """An order with its `order_id`: non-empty text, or the digits of a JSON integer. Any other id is null."""
+    is_id = F.schema_of_variant(order["id"]).rlike(r"^(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))$")
+    return _read_order(order).withField("order_id", F.when(is_id, F.nullif(text_at(order["id"]), F.lit(""))))
+
+
+def _read(document: Column, fields: str = _ORDER_FIELDS, read: Callable[[Column], Column] = _read_order) -> Column:
     """The dated orders. Undated ones are dropped unread, so their amounts cannot reject the snapshot."""
-    kept = F.filter(_listed_orders(document), lambda order: order.isNull() | ~is_empty(order["created_at"]))
-    return each(kept, _read_order)
+    kept = F.filter(_listed_orders(document, fields), lambda order: order.isNull() | ~is_empty(order["created_at"]))
+    return each(kept, read)
 
 
 def _check(orders: Column) -> Column:
@@ -75,7 +100,11 @@ def _paid_monthly(orders: Column) -> Column:
     return _monthly(F.filter(orders, lambda order: order["paid"]))
 
 
-PLATFORM = Platform("tn", ("tiendanube",), _read, _check)
+PLATFORM = Platform("tn", ("tiendanube",), _read, _check, reads_oversized=True)
 ORDERS = Extract("orders", PLATFORM, lambda orders: orders)
 MONTHLY = Extract("tn_sales_monthly", PLATFORM, _monthly)
 PAID_MONTHLY = Extract("tn_sales_monthly", PLATFORM, _paid_monthly)
+
+# Only the order history needs ids, so it reads the platform in a way of its own, in a digest of its own.
+_WITH_IDS = replace(PLATFORM, read=partial(_read, fields=f"id variant, {_ORDER_FIELDS}", read=_read_identified_order))
+IDENTIFIED_ORDERS = Extract("identified_orders", _WITH_IDS, lambda orders: orders)

@@ -1,7 +1,15 @@
-"""Spark session settings."""
+"""Spark session settings, and the library's own two."""
 
 from pyspark.sql import SparkSession
 
+# The number of hash buckets that a new table gets. A write replaces whole buckets, so a large portfolio wants many.
+TABLE_BUCKETS = "spark.shopgrade.table.buckets"
+
+# If set, bodies are shuffled into this many tasks before they are parsed. That suits a table with too few row groups
+# to keep the cores busy. If unset, each body is parsed where it is read.
+PARSING_TASKS = "spark.shopgrade.parsing.tasks"
+
+_DEFAULT_BUCKETS = 8
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # The jobs build large expressions and run many short queries. These settings stop Spark from recording the Python call
@@ -14,24 +22,30 @@ _STARTUP_SETTINGS = {
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.conf.get("spark.master").startswith("local")
+    """Whether the whole session runs in one process."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle starts out with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """The value of `TABLE_BUCKETS`."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or _DEFAULT_BUCKETS)
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs work best with, keeping every one that the session already has."""
-    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # A repeated key is valid JSON, and its last value counts.
         "spark.sql.variant.allowDuplicateKeys": "true",
-        # Spark would otherwise start one task for each daily partition just to list it.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # No stream drops late rows, so their state outgrows the executors' heaps.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     }
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(cores)
-    else:
-        # No stream drops late rows, so their state outgrows the executors' heaps.
-        defaults["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB_STATE_STORE
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

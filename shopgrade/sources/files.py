@@ -1,15 +1,17 @@
 """A snapshot store laid out as a folder tree, `<root>/<client_key>/<folder>/snapshot-latest.json`.
 
-Names are percent-encoded where a file system needs it, as for a slash or a colon, or for a leading dot or
-underscore, which would hide the folder from Spark. A lone `%` stands for the empty name.
+Names are percent-encoded where a file system needs it, as for a slash, a colon or a leading dot. A lone `%` stands for
+the empty name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrade.functions.variants import parse_document
-from shopgrade.sources.snapshots import SNAPSHOT_FILE_NAME, select_snapshots
-from shopgrade.storage.location import Location
+from shopgrade.functions.text import utf8_text
+from shopgrade.functions.variants import is_document
+from shopgrade.sources.listing import list_files, with_content
+from shopgrade.sources.snapshots import select_snapshots
+from shopgrade.storage.scratch import materialize
 
 
 def _decoded(name: Column) -> Column:
@@ -18,40 +20,34 @@ def _decoded(name: Column) -> Column:
     return F.when(name == "%", "").otherwise(F.coalesce(decoded, name))
 
 
-def _scan(spark: SparkSession, root: str) -> DataFrame:
-    """Scan the tree as it is listed now. A file that is deleted before it is read is skipped."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=SNAPSHOT_FILE_NAME, ignoreMissingFiles=True)
-    files = reader.format("binaryFile").load(root)
-    modified_at = F.col("_metadata.file_modification_time")
-    parts = F.split("path", "/")
-    depth = Location(spark, root).qualified().rstrip("/").count("/") + 4
-    return files.where(F.array_size(parts) == depth).select(
-        _decoded(F.element_at(parts, -3)).alias("client_key"),
-        _decoded(F.element_at(parts, -2)).alias("folder"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.unix_micros(modified_at).alias("generation"),
-        modified_at.alias("updated_at"),
-        "content",
-    )
-
-
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read a folder tree as a store of object versions, in which a file's modification time is its generation.
+    """List a folder tree, as it is now, as a store of object versions. A file's modification time is its generation.
 
-    A query that does not use `body` only lists the files, and a filter on `generation` spares the others from being
-    opened. A body that is not UTF-8 is null.
+    Each version has an `address` in place of a body. Jobs open only the files that they need, and skip any that has
+    been deleted in the meantime.
     """
-    return _scan(spark, root).withColumn("body", F.try_validate_utf8(F.col("content").cast("string"))).drop("content")
+    parts = F.split("relative", "/")
+    files = list_files(spark, root).where(F.array_size(parts) == 3)
+    return materialize(
+        files.select(
+            _decoded(parts[0]).alias("client_key"),
+            _decoded(parts[1]).alias("folder"),
+            parts[2].alias("file_name"),
+            F.col("modified").alias("generation"),
+            F.timestamp_micros("modified").alias("updated_at"),
+            "address",
+        )
+    )
 
 
 def inspect_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """List the snapshot files of a tree with their size, their SHA-256 and whether each is one JSON object."""
-    document = parse_document(F.try_validate_utf8(F.col("content").cast("string")))
-    return select_snapshots(_scan(spark, root)).select(
+    files = with_content(select_snapshots(read_object_tree(spark, root))).where(F.isnotnull("content"))
+    return files.select(
         "client_key",
         "folder",
         "platform",
         F.octet_length("content").cast("bigint").alias("n_bytes"),
         F.sha2("content", 256).alias("content_sha256"),
-        document.isNotNull().alias("is_object"),
+        is_document(utf8_text(F.col("content"))).alias("is_object"),
     )

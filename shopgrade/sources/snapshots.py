@@ -1,23 +1,27 @@
-"""Telling snapshots from the other objects in a store.
+"""Telling snapshots from the other objects in a store, and getting at the bodies of those that are wanted.
 
 A store is a DataFrame of object versions with the columns `client_key`, `folder`, `file_name`, `generation`,
-`updated_at` and `body`. A version may be delivered any number of times.
+`updated_at`, and either the `body` or the `address` of a file that holds it. A version may be delivered any number of
+times.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopgrade.functions.text import utf8_text
 from shopgrade.operators.relational import prefilter
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Platform
+from shopgrade.session import PARSING_TASKS
+from shopgrade.sources.listing import with_content
 
 SNAPSHOT_FILE_NAME = "snapshot-latest.json"
 VERSION_KEY = ("client_key", "folder", "generation")
 
-_NAMED_GENERATIONS = 500
-
 
-def select_snapshots(objects: DataFrame, platforms: tuple[Platform, ...] = PLATFORMS) -> DataFrame:
+def select_snapshots(objects: DataFrame, platforms: Sequence[Platform] = PLATFORMS) -> DataFrame:
     """Keep the versions that are snapshots of `platforms`, and add the `platform` of each."""
     codes = {folder: platform.code for platform in platforms for folder in platform.folders}
     lookup = F.create_map(*[F.lit(text) for pair in codes.items() for text in pair])
@@ -25,17 +29,23 @@ def select_snapshots(objects: DataFrame, platforms: tuple[Platform, ...] = PLATF
     return snapshots.withColumn("platform", lookup[F.col("folder")]).drop("file_name")
 
 
-def narrow_to_versions(objects: DataFrame, versions: DataFrame) -> DataFrame:
-    """Skip nearly all objects but the wanted `versions`, without shuffling any body.
+def narrow_to(objects: DataFrame, wanted: DataFrame, keys: Sequence[str] = VERSION_KEY) -> DataFrame:
+    """Pick the versions whose `keys` are in `wanted`, before any body is parsed and without shuffling one.
 
-    A filter on the generation reaches the scan, which then opens no other files or row groups. Wanted versions are
-    mostly recent, so it names the oldest few and gives a lower bound for the rest. A bit set thins out what is left.
+    Files are picked exactly, so no other is opened. Rows with bodies pass a bit set, which lets a few others through.
     """
-    oldest = [row.generation for row in versions.select("generation").orderBy("generation").take(_NAMED_GENERATIONS)]
-    wanted = F.expr(f"generation IN ({', '.join(map(str, oldest))})") if oldest else F.lit(False)
-    if len(oldest) == _NAMED_GENERATIONS:
-        wanted |= F.col("generation") > oldest[-1]
-    return prefilter(objects.where(wanted), versions, VERSION_KEY)
+    if "body" in objects.columns:
+        return prefilter(objects, wanted, keys)
+    return objects.join(wanted.select(*keys), list(keys), "left_semi")
+
+
+def with_bodies(versions: DataFrame) -> DataFrame:
+    """Make versions ready for parsing. Their files are read, if they have any; one that isn't UTF-8 has a null body."""
+    if "body" not in versions.columns:
+        found = with_content(versions).where(F.isnotnull("content"))
+        return found.select(*versions.columns, utf8_text(F.col("content")).alias("body"))
+    tasks = versions.sparkSession.conf.get(PARSING_TASKS, None)
+    return versions.repartition(int(tasks), *VERSION_KEY) if tasks else versions
 
 
 def is_preferred_folder() -> Column:

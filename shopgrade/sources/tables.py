@@ -42,9 +42,6 @@ SCHEMAS = {
     ),
 }
 
-# By default Spark gives a scan task no less than this many bytes.
-_SMALLEST_SPLIT = 4 * 1024 * 1024
-
 
 def _with_finite_doubles(rows: DataFrame) -> DataFrame:
     """In a raw table, a NaN or infinite double means null."""
@@ -61,19 +58,6 @@ def read_table_if_present(spark: SparkSession, name: str, path: str | None) -> D
     return read_table(spark, name, path) if path and Location(spark, path).exists() else None
 
 
-def read_object_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the table of stored object versions.
-
-    JSON compresses so well that a table too small to give every core a split can still be slow to parse. Only such
-    a table is spread over the cores; the bodies of a larger one are parsed where they are read.
-    """
-    objects = read_table(spark, "snapshot_objects", path)
-    cores, location = spark.sparkContext.defaultParallelism, Location(spark, path)
-    if location.exists() and location.size() < cores * _SMALLEST_SPLIT:
-        return objects.repartition(cores, "client_key", "folder", "generation")
-    return objects
-
-
 def read_stream(spark: SparkSession, name: str, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files of the raw table `name` as they land in a folder."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -36,10 +36,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """The number of bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self, prefix: str) -> list[str]:
         """The names in this folder that start with `prefix`; none if the folder is absent."""
         if not self.exists():
@@ -61,7 +57,7 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        draft = self._path.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(content)

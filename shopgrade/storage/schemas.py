@@ -2,12 +2,15 @@
 
 from shopgrade.storage.table import Partitioning, TableSpec
 
+_BY_UPLOAD_MONTH = Partitioning("upload_month", "updated_at", monthly=True)
+
 SCORES = TableSpec("client_key string, score bigint", key=("client_key",))
 
 SCORE_LOG = TableSpec(
     "run_at timestamp, customer_id string, score double",
     key=("run_at", "customer_id"),
     partitioning=Partitioning("run_day", "run_at"),
+    bucket_by="customer_id",
 )
 
 REJECTIONS = TableSpec(
@@ -22,11 +25,22 @@ CURSOR = TableSpec(
 )
 
 SNAPSHOT_QUARANTINE = TableSpec(
-    "client_key string, folder string, generation bigint, platform string, path string, reason string, body string",
-    key=("client_key", "folder", "generation"),
+    "client_key string, folder string, generation bigint, updated_at timestamp, platform string, path string, "
+    "reason string, body string",
+    key=("client_key", "folder", "generation", "updated_at", "path"),
+    partitioning=_BY_UPLOAD_MONTH,
 )
 
 ORDER_QUARANTINE = TableSpec(
     "order_id bigint, received_at timestamp, client_key string, created_at string",
     key=("order_id", "received_at"),
+    partitioning=Partitioning("received_month", "received_at", monthly=True),
+    bucket_by="order_id",
+)
+
+ORDER_HISTORY = TableSpec(
+    "client_key string, order_id string, from_generation bigint, to_generation bigint, order_date date, "
+    "currency string, total double, paid boolean, n_snapshots bigint, still_listed boolean",
+    key=("client_key", "order_id", "from_generation"),
+    bucket_by="order_id",
 )

@@ -1,13 +1,15 @@
 """Upserts and appends on plain Parquet.
 
-Each write goes to a new folder, `<table>/revision=<n>`, and ends by putting there a small index of the revisions that
-now make up each partition. The newest index defines the table. Nothing is overwritten or deleted, so a failed write
-changes nothing, and a DataFrame that was read earlier can still be recomputed after an executor is lost. A table has
-one writer at a time.
+A table's rows lie in *partitions*: one folder for each hash bucket and, if the table has one, each date. Each write
+goes to a new folder, `<table>/revision=<n>`, and ends by putting there a small index of the revisions that now make up
+each partition. The newest index defines the table. Nothing is overwritten or deleted, so a failed write changes
+nothing, and a DataFrame that was read earlier can still be recomputed after an executor is lost. A table has one writer
+at a time.
 """
 
 import json
 import math
+from collections import Counter
 from collections.abc import Container, Sequence
 from dataclasses import asdict, dataclass, replace
 from typing import Self
@@ -18,17 +20,19 @@ from pyspark.sql.types import StructType, TimestampType
 
 from shopgrade.functions.dates import month_of, utc_day
 from shopgrade.operators.relational import empty_frame, latest_by
+from shopgrade.session import table_buckets
 from shopgrade.storage.location import WITHOUT_SIDE_FILES, Location
+from shopgrade.storage.scratch import materialize
 
 _DEFINITION = "_table.json"
 _INDEX = "_index.json"
 _REVISION = "revision="
+_BUCKET = "bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE_TABLE = ""
-_IS_NEW = "_is_new"
 _ROWS_PER_FILE = 5_000_000
+_APPENDS_PER_PARTITION = 16
 
-# For each partition's folder name, the revisions that hold its current rows.
+# For each partition's folder, the revisions that hold its current rows.
 _Index = dict[str, list[int]]
 
 
@@ -40,14 +44,37 @@ class Partitioning:
     source: str
     monthly: bool = False
 
+    def value(self, rows: DataFrame) -> Column:
+        """The date of each row's folder."""
+        day = F.col(self.source)
+        if isinstance(rows.schema[self.source].dataType, TimestampType):
+            day = utc_day(day)
+        return month_of(day) if self.monthly else day
+
+    def folder(self, rows: DataFrame) -> Column:
+        """The name of each row's folder."""
+        return F.concat(F.lit(f"{self.column}="), F.coalesce(self.value(rows).cast("string"), F.lit(_NULL_PARTITION)))
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns in DDL, the key that identifies a row, and its partitioning."""
+    """A table's definition. An existing table keeps all but `columns` and `key` as it was created.
+
+    Attributes:
+        columns: The columns in DDL.
+        key: The columns that identify a row.
+        partitioning: The date folders, if any.
+        bucket_by: The key column whose hash picks a row's bucket.
+        buckets: The number of buckets; by default the session's `spark.shopgrade.table.buckets`.
+        variant: Which of several ways of filling the table it was created for.
+    """
 
     columns: str
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
+    bucket_by: str = "client_key"
+    buckets: int | None = None
+    variant: str = ""
 
 
 class _ParquetTable:
@@ -57,7 +84,7 @@ class _ParquetTable:
         self.spark = spark
         self.schema = StructType.fromDDL(spec.columns)
         self._root = Location(spark, path)
-        self.spec = self._as_created(spec) if self.exists() else spec
+        self.spec = self._as_created(replace(spec, buckets=spec.buckets or table_buckets(spark)))
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -69,27 +96,60 @@ class _ParquetTable:
             (self._root / _DEFINITION).write_text(json.dumps(asdict(self.spec), indent=2))
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. An absent table reads as empty."""
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; none if the table is absent.
+
+        With `near`, only the buckets that those rows fall into are read and, if they have the date, only their dates.
+        """
+        index = self._index()
+        if near is None:
+            return self._scan(index, index)
+        wanted = self._census(near)
+        return self._scan(index, {name for name in index if name in wanted or name.split("/")[0] in wanted})
+
+    def changes(self, after: int) -> tuple[int, DataFrame]:
+        """The number of the current revision, and all rows of the partitions written since revision `after`."""
+        index = self._index()
+        changed = {name for name, numbers in index.items() if max(numbers) > after}
+        return max(map(max, index.values()), default=0), self._scan(index, changed)
+
+    def bucket(self) -> Column:
+        """Each row's bucket."""
+        column = self.schema[self.spec.bucket_by]
+        return F.pmod(F.xxhash64(F.col(column.name).cast(column.dataType)), F.lit(self.spec.buckets))
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that later revisions replaced, which a retention policy may remove once nothing reads them."""
         index = self._index()
-        return self._scan(index, index.keys())
+        live = {number for numbers in index.values() for number in numbers}
+        paths = []
+        for number in self._revision_numbers():
+            revision = self._root / f"{_REVISION}{number}"
+            if number in live:
+                own = [name for name, numbers in self._index_of(number).items() if number in numbers]
+                paths += [f"{revision}/{name}" for name in sorted(own) if number not in index[name]]
+            elif number < max(live, default=0):
+                paths.append(str(revision))
+        return paths
 
     def _as_created(self, spec: TableSpec) -> TableSpec:
-        """An existing table keeps the partitioning that it was created with, and must match in all else."""
+        if not self.exists():
+            return spec
         stored = json.loads((self._root / _DEFINITION).read_text())
-        if (stored["columns"], tuple(stored["key"])) != (spec.columns, spec.key):
-            raise ValueError(f"{self._root} holds a different table: ({stored['columns']}) keyed by {stored['key']}")
-        return replace(spec, partitioning=stored["partitioning"] and Partitioning(**stored["partitioning"]))
+        if (stored["columns"], tuple(stored["key"])) != (spec.columns, spec.key) or "buckets" not in stored:
+            raise ValueError(f"{self._root} holds a different table: {stored}")
+        partitioning = stored["partitioning"] and Partitioning(**stored["partitioning"])
+        return TableSpec(**stored | {"key": spec.key, "partitioning": partitioning})
 
     def _revision_numbers(self) -> list[int]:
         return sorted(int(name.removeprefix(_REVISION)) for name in self._root.names(_REVISION))
 
+    def _index_of(self, number: int) -> _Index:
+        index = self._root / f"{_REVISION}{number}/{_INDEX}"
+        return json.loads(index.read_text()) if index.exists() else {}
+
     def _index(self) -> _Index:
-        for number in reversed(self._revision_numbers()):
-            index = self._root / f"{_REVISION}{number}/{_INDEX}"
-            if index.exists():
-                return json.loads(index.read_text())
-        return {}
+        return next(filter(None, map(self._index_of, reversed(self._revision_numbers()))), {})
 
     def _scan(self, index: _Index, partitions: Container[str]) -> DataFrame:
         paths = [f"{self._root}/{_REVISION}{n}/{name}" for name in index if name in partitions for n in index[name]]
@@ -101,51 +161,45 @@ class _ParquetTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema])
 
-    def _partition_value(self) -> Column:
-        partitioning = self.spec.partitioning
-        day = F.col(partitioning.source)
-        if isinstance(self.schema[partitioning.source].dataType, TimestampType):
-            day = utc_day(day)
-        return month_of(day) if partitioning.monthly else day
-
-    def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        """Count rows by the name of their partition. The calendar bounds the size of the result."""
-        name = F.lit(_WHOLE_TABLE)
-        if self.spec.partitioning:
-            value = F.coalesce(self._partition_value().cast("string"), F.lit(_NULL_PARTITION))
-            name = F.concat(F.lit(f"{self.spec.partitioning.column}="), value)
-        return dict(rows.groupBy(name.alias("partition")).count().collect())
+    def _census(self, rows: DataFrame) -> Counter[str]:
+        """Count rows by their partition's folder. The buckets and the calendar bound the size of the result."""
+        path = [F.concat(F.lit(f"{_BUCKET}="), self.bucket().cast("string"))]
+        if self.spec.partitioning and self.spec.partitioning.source in rows.columns:
+            path.append(self.spec.partitioning.folder(rows))
+        return Counter(dict(rows.groupBy(F.concat_ws("/", *path)).count().collect()))
 
-    def _clustered(self, rows: DataFrame, new_rows: int, *precedence: Column | str) -> DataFrame:
-        """Arrange rows for writing, keeping only the greatest of each key by `precedence`, if that is given.
+    def _clustered(self, rows: DataFrame, sizes: Counter[str], precedence: Sequence[Column | str]) -> DataFrame:
+        """Arrange rows for writing, given how many each partition has, and keep the greatest of each key.
 
-        One shuffle by range both brings each key's rows together and clusters the files, so that their statistics can
-        skip other clients. It spreads a busy day or a large client over as many tasks as it needs.
+        One shuffle brings together both a key's rows and a file's. Its tasks, and the pieces into which a large
+        partition is cut, follow from `sizes`. Files are sorted by key, so that their statistics can skip clients.
         """
-        key = self.spec.key
+        folders = {_BUCKET: self.bucket()}
         if partitioning := self.spec.partitioning:
-            key = tuple(dict.fromkeys((partitioning.column, *key)))
-            tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(new_rows / _ROWS_PER_FILE))
-            ranged = rows.withColumn(partitioning.column, self._partition_value()).repartitionByRange(tasks, *key)
-        else:
-            ranged = rows.repartitionByRange(*key)
-        return (latest_by(ranged, key, *precedence) if precedence else ranged).sortWithinPartitions(*key)
-
-    def _partitions_in(self, revision: Location) -> list[str]:
-        partitioning = self.spec.partitioning
-        return revision.names(f"{partitioning.column}=") if partitioning else [_WHOLE_TABLE]
-
-    def _write(self, rows: DataFrame, based_on: _Index, replaces: bool) -> None:
-        """Write the next revision, whose partitions either replace those of the index `based_on` or add to them."""
+            folders[partitioning.column] = partitioning.value(rows)
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(sizes.total() / _ROWS_PER_FILE))
+        piece = F.pmod(F.hash(*self.spec.key), F.lit(math.ceil(max(sizes.values()) / _ROWS_PER_FILE)))
+        key = list(dict.fromkeys([*folders, *self.spec.key, "_piece"]))
+        dealt = rows.withColumns(folders | {"_piece": piece}).repartition(tasks, *folders, "_piece")
+        ranked = latest_by(dealt, key, *precedence).sortWithinPartitions(*key)
+        return ranked.select(*dict.fromkeys([*self.schema.names, *folders]))
+
+    def _write(
+        self, rows: DataFrame, sizes: Counter[str], index: _Index, rewritten: set[str], precedence: Sequence[Column] = ()
+    ) -> None:
+        """Write the next revision: `rows`, merged with the stored ones in the `rewritten` partitions, else added."""
+        stored = self._scan(index, rewritten)
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
+        clustered = self._clustered(both, sizes + self._census(stored) if rewritten else sizes, [*precedence, "_is_new"])
         number = max(self._revision_numbers(), default=0) + 1
         revision = self._root / f"{_REVISION}{number}"
-        writer = rows.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **WITHOUT_SIDE_FILES)
-        writer.parquet(str(revision), partitionBy=self.spec.partitioning and self.spec.partitioning.column)
-        if self._index() != based_on:
+        folders = [_BUCKET, *([self.spec.partitioning.column] if self.spec.partitioning else [])]
+        writer = clustered.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **WITHOUT_SIDE_FILES)
+        writer.parquet(str(revision), partitionBy=folders)
+        if self._index() != index:
             raise RuntimeError(f"Another writer changed {self._root} in the meantime")
-        kept = {} if replaces else based_on
-        written = {name: [*kept.get(name, []), number] for name in self._partitions_in(revision)}
-        (revision / _INDEX).write_text(json.dumps(based_on | written))
+        written = {name: [number] if name in rewritten else [*index.get(name, []), number] for name in sizes}
+        (revision / _INDEX).write_text(json.dumps(index | written))
 
 
 class KeyedTable(_ParquetTable):
@@ -155,43 +209,33 @@ class KeyedTable(_ParquetTable):
         """Replace the rows whose key matches, insert the others and return the number of rows given.
 
         Null keys match each other. `rows` has one row for each key, unless there is a `precedence`: then the greatest
-        row of each key by those columns stays, be it stored or new. Empty input writes nothing. `rows` is read more
-        than once and should be cheap to recompute.
+        row of each key by those columns stays, be it stored or new. Empty input writes nothing. `rows` is read twice,
+        the first time only for its keys, and must not change in between.
         """
         self.create()
         rows = self._conform(rows)
-        touched = self._rows_per_partition(rows)
-        if count := sum(touched.values()):
+        if sizes := self._census(rows):
             index = self._index()
-            new = (latest_by(rows, self.spec.key, *precedence) if precedence else rows).withColumn(_IS_NEW, F.lit(True))
-            both = self._scan(index, touched).withColumn(_IS_NEW, F.lit(False)).unionByName(new)
-            self._write(self._clustered(both, count, *precedence, _IS_NEW).drop(_IS_NEW), index, replaces=True)
-        return count
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that later revisions replaced, which a retention policy may remove once nothing reads them."""
-        index = self._index()
-        live = {number for numbers in index.values() for number in numbers}
-        paths = []
-        for number in self._revision_numbers():
-            revision = self._root / f"{_REVISION}{number}"
-            if number in live:
-                paths += [f"{revision}/{name}" for name in self._partitions_in(revision) if number not in index[name]]
-            elif number < max(live, default=0):
-                paths.append(str(revision))
-        return paths
+            self._write(rows, sizes, index, sizes.keys() & index.keys(), precedence)
+        return sizes.total()
 
 
 class LogTable(_ParquetTable):
     """A table that only grows: stored rows never change."""
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, so that repeating an append changes nothing."""
+        """Add the rows whose key is not stored yet, so that repeating an append changes nothing.
+
+        Keys are looked up only in the partitions of `rows`. A partition of many appends is folded into one.
+        """
         self.create()
-        rows = self._conform(rows)
-        if index := self._index():
-            stored = self._scan(index, self._rows_per_partition(rows) if self.spec.partitioning else index)
+        rows, index = self._conform(rows), self._index()
+        sizes = self._census(rows)
+        if sizes.keys() & index.keys():
             key = F.struct(*self.spec.key)
-            rows = rows.join(stored.select(key.alias("stored_key")), key == F.col("stored_key"), "left_anti")
-        if count := rows.count():
-            self._write(self._clustered(rows.dropDuplicates(list(self.spec.key)), count), index, replaces=False)
+            stored = self._scan(index, sizes).select(key.alias("stored_key"))
+            rows = materialize(rows.join(stored, key == F.col("stored_key"), "left_anti"))
+            sizes = self._census(rows)
+        if sizes:
+            folded = {name for name in sizes if len(index.get(name, [])) >= _APPENDS_PER_PARTITION}
+            self._write(rows, sizes, index, folded)

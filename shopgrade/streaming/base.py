@@ -1,32 +1,16 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopgrade.storage.scratch import temporary_results
+from shopgrade.operators.relational import prefilter
+from shopgrade.storage.scratch import materialize, temporary_results
 from shopgrade.storage.table import KeyedTable, TableSpec
 
 
-def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass each record on once, however late it is repeated. Rows with the same `key` must be exact copies.
-
-    Streaming deduplication has no map-side step, so a record repeated millions of times would flood one task. Copies
-    are therefore first thinned out within each Arrow batch.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
-
-
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming job that keeps its progress and its tables in the folder `path`.
@@ -53,6 +37,17 @@ class StreamJob(ABC):
         """One of the job's own tables."""
         return KeyedTable(self.spark, f"{self.path}/{name}", spec)
 
+    def book(self, entries: DataFrame, ledger: TableSpec, totals: TableSpec, *sums: Column) -> None:
+        """Upsert entries into the table `ledger`, and sum the keys of `totals` that they touch again from there.
+
+        An entry that is delivered again, however late, only replaces itself; copies within a batch collapse before
+        they are shuffled. A key's entries must lie in one partition of the ledger, so that no other is read.
+        """
+        entries, stored = materialize(entries.distinct()), self.table("ledger", ledger)
+        stored.upsert(entries)
+        touched = prefilter(stored.read(near=entries), entries, totals.key)
+        self.table("totals", totals).upsert(materialize(touched.groupBy(*totals.key).agg(*sums)))
+
     @abstractmethod
     def updates(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan: the rows that each batch of input changes."""

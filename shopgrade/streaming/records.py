@@ -15,22 +15,28 @@ from shopgrade.operators.videos import typed_videos
 from shopgrade.operators.web import web_days
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import LogTable, Partitioning, TableSpec
-from shopgrade.streaming.base import StreamJob, first_deliveries
+from shopgrade.streaming.base import StreamJob
 
 _BY_MONTH = Partitioning("month", "month")
+_BY_REPORT_MONTH = Partitioning("month", "report_date", monthly=True)
 
-_ALERTS = TableSpec("client_key string, month date, level string", key=("client_key", "month", "level"))
+_ALERTS = TableSpec("client_key string, month date, level string", ("client_key", "month", "level"), _BY_MONTH)
+_DAY_ENTRIES = TableSpec(
+    "client_key string, report_date date, record_id bigint, spend double, transactions bigint, revenue double",
+    key=("client_key", "report_date", "record_id"),
+    partitioning=_BY_REPORT_MONTH,
+)
 _ECONOMICS = TableSpec(
     "client_key string, report_date date, cost double, purchases bigint, revenue double, cac double, roas double",
     key=("client_key", "report_date"),
-    partitioning=Partitioning("month", "report_date", monthly=True),
+    partitioning=_BY_REPORT_MONTH,
 )
 _VIDEOS = TableSpec(
     "client_key string, video_key string, first_seen_at timestamp, fetched_at timestamp, publish_ts timestamp, "
     "views bigint, likes bigint, comments bigint, shares bigint",
     key=("client_key", "video_key"),
 )
-_LEDGER = TableSpec(
+_ORDERS = TableSpec(
     "client_key string, month date, currency string, order_id bigint, total double, paid boolean",
     key=("client_key", "month", "currency", "order_id"),
     partitioning=_BY_MONTH,
@@ -65,16 +71,22 @@ class DebtAlerts(StreamJob):
 class DailyEconomics(StreamJob):
     """Combines ad spend and web sales into each day's acquisition cost and return on ad spend.
 
-    The two streams are stacked and summed, not joined, so either side may arrive first and however late.
+    The two streams are stacked and summed, not joined, so either side may arrive first and however late. A ledger
+    holds each ad record once, and beside them the running total of each day's web rows, which have no id.
     """
 
     def updates(self, ad_days: DataFrame, web_daily: DataFrame) -> DataFrame:
         keys = ["client_key", "report_date"]
         records = typed_ad_days(ad_days).select("record_id", *keys, "spend")
-        dated = first_deliveries(records, ["record_id"]).where(F.isnotnull("report_date"))
-        stacked = union_all([dated, web_days(web_daily)])
+        web = web_days(web_daily).groupBy(keys).agg(*[F.try_sum(name).alias(name) for name in ("transactions", "revenue")])
+        return union_all([web, records.where(F.isnotnull("report_date"))])
+
+    def store(self, batch: DataFrame) -> None:
         cost, purchases, revenue = (or_zero(F.try_sum(name)) for name in ("spend", "transactions", "revenue"))
-        return stacked.groupBy(keys).agg(
+        self.book(
+            batch,
+            _DAY_ENTRIES,
+            _ECONOMICS,
             cost.alias("cost"),
             purchases.alias("purchases"),
             revenue.alias("revenue"),
@@ -82,11 +94,8 @@ class DailyEconomics(StreamJob):
             ratio_if_positive(revenue, cost).alias("roas"),
         )
 
-    def store(self, batch: DataFrame) -> None:
-        self.table("economics", _ECONOMICS).upsert(materialize(batch))
-
     def result(self) -> DataFrame:
-        return self.table("economics", _ECONOMICS).read()
+        return self.table("totals", _ECONOMICS).read()
 
 
 class LatestVideos(StreamJob):
@@ -109,7 +118,7 @@ class MonthlySales(StreamJob):
 
     A later state may move an order to another client, month or currency. The stream remembers each order's latest
     state and the places it has been in. A ledger then holds the order at its current place and a blank at the others,
-    and only the months that a batch touches are summed again, so no rounding error builds up from subtractions.
+    and only the places that a batch touches are summed again, so no rounding error builds up from subtractions.
     """
 
     def updates(self, orders: DataFrame) -> DataFrame:
@@ -128,15 +137,8 @@ class MonthlySales(StreamJob):
             F.when(counts, F.col("latest.total")).alias("total"),
             F.when(counts, F.col("latest.paid")).alias("paid"),
         )
-        entries = materialize(entries)
-        ledger = self.table("ledger", _LEDGER)
-        ledger.upsert(entries)
-        months = [row.month for row in entries.select("month").distinct().collect()]
-        touched = ledger.read().where(F.col("month").isin(months))
-        totals = touched.groupBy(*_SALES.key).agg(
-            F.count("total").alias("orders"), F.sum("total").alias("gross_revenue"), F.count_if("paid").alias("paid")
-        )
-        self.table("sales", _SALES).upsert(materialize(totals))
+        sums = F.count("total").alias("orders"), F.sum("total").alias("gross_revenue"), F.count_if("paid").alias("paid")
+        self.book(entries, _ORDERS, _SALES, *sums)
 
     def result(self) -> DataFrame:
-        return self.table("sales", _SALES).read().where(F.col("orders") > 0)
+        return self.table("totals", _SALES).read().where(F.col("orders") > 0)

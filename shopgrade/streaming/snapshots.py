@@ -1,14 +1,13 @@
 """Streams over the snapshot store."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgrade import gold
 from shopgrade.config import ScoringOptions
 from shopgrade.functions.dates import MICROS_PER_HOUR, time_slot, utc_day
-from shopgrade.gold import StoredGold
+from shopgrade.gold import GOLD_TABLES, StoredGold
 from shopgrade.jobs.transform import load_snapshots, store_digests
 from shopgrade.operators.digest import digest, is_accepted
 from shopgrade.operators.relational import prefilter, union_all
@@ -19,30 +18,35 @@ from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
 from shopgrade.sources.tables import read_table_if_present
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import LogTable, Partitioning, TableSpec
-from shopgrade.streaming.base import StreamJob, first_deliveries
+from shopgrade.streaming.base import StreamJob
 
 _SESSION_GAP_MICROS = 6 * MICROS_PER_HOUR
 
-# The column whose sum serves as each gold table's control total.
-_CONTROL_COLUMNS = {
-    gold.ADS_MONTHLY: "spend",
-    gold.WEB_MONTHLY: "purchaseRevenue",
-    gold.SALES_MONTHLY: "gross_revenue",
-    gold.SOCIAL_METRICS: "followers",
-    gold.DEBT_METRICS: "worst_situation_12m",
-    gold.CATALOG_METRICS: "merchant_basic",
-    gold.VIDEO_METRICS: "view_count",
-    gold.VIDEO_ROLLUP: "views_30d",
-}
+_BY_UPLOAD_MONTH = Partitioning("month", "upload_date", monthly=True)
+_BY_SLOT_MONTH = Partitioning("month", "slot", monthly=True)
 
+_VERDICTS = TableSpec(
+    "upload_date date, platform string, client_key string, folder string, generation bigint, reason string, "
+    "n_bytes bigint",
+    key=("upload_date", "platform", *VERSION_KEY),
+    partitioning=_BY_UPLOAD_MONTH,
+    bucket_by="upload_date",
+)
 _HEALTH = TableSpec(
     "upload_date date, platform string, snapshots bigint, rejected bigint, reject_rate double, n_bytes bigint",
     key=("upload_date", "platform"),
+    bucket_by="upload_date",
+    buckets=1,
+)
+_UPLOADS = TableSpec(
+    "client_key string, slot timestamp, folder string, generation bigint, platform string, updated_at timestamp",
+    key=("client_key", "slot", "folder", "generation"),
+    partitioning=_BY_SLOT_MONTH,
 )
 _SLOTS = TableSpec(
     "client_key string, slot timestamp, first_at timestamp, last_at timestamp, snapshots bigint, platform_bits bigint",
     key=("client_key", "slot"),
-    partitioning=Partitioning("month", "slot", monthly=True),
+    partitioning=_BY_SLOT_MONTH,
 )
 _LOADED = TableSpec("client_key string, folder string, generation bigint", key=VERSION_KEY)
 _STANDINGS = TableSpec("client_key string, snapshots bigint, status string, score bigint", key=("client_key",))
@@ -66,9 +70,9 @@ class GoldLoads(StreamJob):
         """The row count and a control total for each gold table and client."""
         rows = union_all(
             self.gold.read(table).select(
-                F.lit(table.name).alias("gold_table"), "client_key", F.col(column).cast("double").alias("value")
+                F.lit(table.name).alias("gold_table"), "client_key", F.col(table.control).cast("double").alias("value")
             )
-            for table, column in _CONTROL_COLUMNS.items()
+            for table in GOLD_TABLES
         )
         return rows.groupBy("gold_table", "client_key").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
 
@@ -87,15 +91,16 @@ class Rescoring(StreamJob):
         web_daily = read_table_if_present(self.spark, "ga_daily", self.web_daily_path)
         tables = scoring_tables(has_web_daily=web_daily is not None)
         stored = StoredGold(self.spark, f"{self.path}/gold").create(tables, monthly=True)
+        tables = stored.as_created(tables)
         digests = materialize(digest(batch, [table.extract for table in tables], PLATFORMS, keep_rejected_bodies=True))
         store_digests(digests, stored, tables)
 
         accepted = digests.where(is_accepted())
         loaded = LogTable(self.spark, f"{self.path}/loaded", _LOADED)
         loaded.append(accepted)
-        affected = prefilter(loaded.read(), accepted, ["client_key"])
+        affected = prefilter(loaded.read(near=accepted), accepted, ["client_key"])
         counts = affected.groupBy("client_key").agg(F.count("*").alias("snapshots"))
-        signals = Signals.from_gold(stored, web_daily, self.options.lookback_start)
+        signals = Signals.from_gold(replace(stored, clients=accepted), web_daily, self.options.lookback_start)
         scores = score_listed(signals, self.options, accepted).select("client_key", "status", "score")
         self.table("standings", _STANDINGS).upsert(materialize(counts.join(scores, "client_key")))
 
@@ -108,19 +113,21 @@ class IngestHealth(StreamJob):
     """Monitors each platform's daily upload volume and rejection rate, counting every version once."""
 
     def updates(self, objects: DataFrame) -> DataFrame:
-        versions = first_deliveries(digest(objects), VERSION_KEY)
-        return versions.groupBy(utc_day(F.col("updated_at")).alias("upload_date"), "platform").agg(
+        return digest(objects).withColumn("upload_date", utc_day(F.col("updated_at")))
+
+    def store(self, batch: DataFrame) -> None:
+        self.book(
+            batch,
+            _VERDICTS,
+            _HEALTH,
             F.count("*").alias("snapshots"),
             F.count("reason").alias("rejected"),
             (F.count("reason") / F.count("*")).alias("reject_rate"),
             F.sum("n_bytes").alias("n_bytes"),
         )
 
-    def store(self, batch: DataFrame) -> None:
-        self.table("health", _HEALTH).upsert(materialize(batch))
-
     def result(self) -> DataFrame:
-        return self.table("health", _HEALTH).read()
+        return self.table("totals", _HEALTH).read()
 
 
 class UploadSessions(StreamJob):
@@ -132,23 +139,25 @@ class UploadSessions(StreamJob):
     """
 
     def updates(self, objects: DataFrame) -> DataFrame:
-        versions = first_deliveries(select_snapshots(objects).drop("body"), VERSION_KEY)
         slot = F.timestamp_micros(time_slot(F.col("updated_at"), _SESSION_GAP_MICROS) * _SESSION_GAP_MICROS)
+        return select_snapshots(objects).drop("body").withColumn("slot", slot)
+
+    def store(self, batch: DataFrame) -> None:
         bit = F.coalesce(*[F.when(F.col("platform") == code, 1 << place) for place, code in enumerate(PLATFORM_CODES)])
-        return versions.groupBy("client_key", slot.alias("slot")).agg(
+        self.book(
+            batch,
+            _UPLOADS,
+            _SLOTS,
             F.min("updated_at").alias("first_at"),
             F.max("updated_at").alias("last_at"),
             F.count("*").alias("snapshots"),
             F.bit_or(bit).alias("platform_bits"),
         )
 
-    def store(self, batch: DataFrame) -> None:
-        self.table("slots", _SLOTS).upsert(materialize(batch))
-
     def result(self) -> DataFrame:
         by_slot = Window.partitionBy("client_key").orderBy("slot")
         gap = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_slot))
-        slots = self.table("slots", _SLOTS).read().withColumn("opens", gap > _SESSION_GAP_MICROS)
+        slots = self.table("totals", _SLOTS).read().withColumn("opens", gap > _SESSION_GAP_MICROS)
         sessions = slots.withColumn("session", F.count_if("opens").over(by_slot)).groupBy("client_key", "session")
         return sessions.agg(
             F.min("first_at").alias("started_at"),

@@ -71,12 +71,13 @@ class Document:
 
     def _tn(self, root):
         lists = {"ventas": root["ventas"]} if root.get("ventas") else self.container(dict, root, "ventas_diarias")
-        for order in (order for key in lists for order in self.objects(lists, key)):
+        for order in (order for key in sorted(lists) for order in self.objects(lists, key)):
             if not is_empty(order.get("created_at")):
                 names = ("total", "subtotal", "discount", "discount_gateway")
                 amounts = {name: self.number(values.decimal, order.get(name)) for name in names}
                 amounts["discount"] += amounts.pop("discount_gateway")
                 yield amounts | {
+                    "order_id": text(order.get("id")) if type(order.get("id")) in (int, str) else "",
                     "order_date": self.day(order["created_at"]),
                     "currency": text(order.get("currency")) or "NA",
                     "paid": text(order.get("payment_status")).lower() == "paid",
@@ -117,12 +118,16 @@ class Document:
         self.fault_if(labels and not any(labels), "bad_shape")
         self.fault_if(labels and anchor is None, "bad_date")
         for period_pos, month in enumerate(map(values.period, labels)):
-            lenders = self.objects(periods[period_pos], "entidades")
             if month and anchor:
                 place = {"period_pos": period_pos, "month": month, "in_window": months_apart(month, anchor) < 12}
+                if place["in_window"]:
+                    self.objects(periods[period_pos], "entidades")
+                listed = periods[period_pos].get("entidades")
+                listed = enumerate(listed) if isinstance(listed, list) else ()
+                lenders = [(lender_pos, entry) for lender_pos, entry in listed if isinstance(entry, dict)]
                 if not lenders:
                     yield place | dict.fromkeys(("lender_pos", "lender", "grade"))
-                for lender_pos, entry in enumerate(lenders):
+                for lender_pos, entry in lenders:
                     grade = values.integer(entry.get("situacion"))
                     self.fault_if(grade is None and place["in_window"], "bad_number")
                     yield place | {"lender_pos": lender_pos, "lender": text(entry.get("entidad")), "grade": grade or 0}

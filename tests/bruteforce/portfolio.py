@@ -5,15 +5,16 @@ from collections import Counter
 from dataclasses import replace
 from datetime import UTC, date, datetime, time, timedelta
 from functools import cached_property
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 from statistics import fmean
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
+from shopgrade.gold import GOLD_TABLES
 from tests.bruteforce import scores
 from tests.bruteforce.documents import Document, parse_object
-from tests.bruteforce.gold import Gold, in_load_order, yielded
+from tests.bruteforce.gold import TABLES, Gold, in_load_order, yielded
 from tests.bruteforce.scores import AS_OF, WEIGHTS, Arguments
 from tests.bruteforce.values import column_sum, compact_day, groups
 
@@ -24,6 +25,16 @@ YEAR_END = date(2024, 12, 31)
 DEFAULTS = Arguments()
 OVERLAID = Arguments(with_catalog=True, with_bureau=True)
 FALLBACK = Arguments(ga_fallback_aov=50_000)
+CONTROL_COLUMNS = {
+    "ads_monthly": "spend",
+    "ga_monthly": "purchaseRevenue",
+    "tn_sales_monthly": "gross_revenue",
+    "social_metrics": "followers",
+    "bcra_metrics": "worst_situation_12m",
+    "merchant_metrics": "merchant_basic",
+    "tiktok_video_metrics": "view_count",
+    "tiktok_merchant_metrics": "views_30d",
+}
 
 
 def _newest(rows, column="generation"):
@@ -150,6 +161,29 @@ class _Loading(_Store):
     def load_video_rollup(self):
         return self.gold.rows("tiktok_merchant_metrics")
 
+    def publish_gold_tables(self):
+        for table, column in CONTROL_COLUMNS.items():
+            name = min(set(TABLES[table][1]) & {"month", "as_of_month", "as_of_date", "fetched_at"})
+            dated = [r | {"day": r[name].date() if name == "fetched_at" else r[name]} for r in self.gold.rows(table)]
+            for day, rows in groups(dated, "day").items():
+                counts = {"n_rows": len(rows), "n_clients": len(groups(rows, "client_key"))}
+                yield counts | {"gold_table": table, "partition_date": day, "total": column_sum(rows, column)}
+
+    def order_history(self):
+        accepted = [row for row in self.snapshots if row["platform"] == "tn" and row["accepted"]]
+        entries = [row | order for row in accepted for order in row["document"].records if order["order_id"]]
+        for (client, _), listed in groups(entries, "client_key", "order_id").items():
+            sightings = [repeats[-1] for repeats in groups(listed, "generation").values()]
+            runs = groupby(sightings, lambda row: (row["order_date"], row["currency"], row["total"], row["paid"]))
+            newest = self._newest_accepted(client, "tn")["generation"]
+            for state, following in pairwise([*(list(run) for _, run in runs), None]):
+                yield state[0] | {
+                    "from_generation": state[0]["generation"],
+                    "to_generation": following and following[0]["generation"],
+                    "n_snapshots": len(state),
+                    "still_listed": state[-1]["generation"] == newest,
+                }
+
     def _flatten(self, platform):
         newest = filter(None, (self._newest_accepted(client, platform) for client in self.clients))
         return [snapshot | row for snapshot in newest for row in snapshot["document"].records]
@@ -311,6 +345,15 @@ class _Scoring(_Store):
             given = {name: request[name] for name in vars(DEFAULTS) if request.get(name) is not None}
             yield request | self._score(request["client_key"], Arguments(**given))
 
+    def rescore_with_overrides(self):
+        profiled = {row["client_key"] for row in self.social_score() if row["valid"]}
+        for first in self.score_portfolio():
+            overridden = first["client_key"] not in profiled
+            by_hand = Arguments(seguidores=5000, engagement_rate_redes=0.03)
+            last = self._score(first["client_key"], by_hand) if overridden else first
+            stored = {"previous_score": first["score"], "score": last["score"] or first["score"]}
+            yield last | stored | {"overridden": overridden, "ig_score": last["score"] and last["ig_score"]}
+
     def scores_on(self, day):
         gold = Gold(row for row in self.snapshots if row["updated_at"].date() <= day)
         results = (self._score(client, Arguments(day), gold, day) for client in {*self.clients, *self.web_days})
@@ -487,6 +530,7 @@ class _Refreshing(_Loading, _Scoring):
             "loaded": len(loaded),
             "failed": len(changed) - len(loaded),
             "versions": loaded,
+            "gold": Gold(before + loaded),
         }
 
     def incremental_refresh(self):
@@ -499,6 +543,37 @@ class _Refreshing(_Loading, _Scoring):
             horizon = {name: request[name] for name in ("months_back", "aggregate_last_n") if request[name] is not None}
             yield request | self._refresh(client, entries or PLATFORMS, replace(DEFAULTS, **horizon))
 
+    def refresh_drift_audit(self):
+        for client in self.clients:
+            refreshed, drifts = self._refresh(client)["gold"], []
+            for table in GOLD_TABLES:
+                held = groups(refreshed.of(table.name, client), *table.key)
+                compared = set(table.column_names) - {"updated_at"}
+                for key, [row] in groups(self.gold.of(table.name, client), *table.key).items():
+                    differs = any(other[name] != row[name] for other in held[key] for name in compared)
+                    drifts.append({"table": table.name, "missing": not held[key], "different": differs})
+            yield {
+                "client_key": client,
+                "rows_rebuilt": len(drifts),
+                "rows_missing": column_sum(drifts, "missing"),
+                "rows_different": column_sum(drifts, "different"),
+                "drifted_tables": ",".join(sorted({r["table"] for r in drifts if r["missing"] or r["different"]})),
+                "refreshed_score": self._score(client, gold=refreshed)["score"],
+                "rebuilt_score": self._score(client)["score"],
+            }
+
+    def linked_group_exposure(self):
+        worst = {row["client_key"]: row["worst_situation_12m"] for row in self.bureau_score()}
+        for members in groups(self.linked_merchants(), "group_key").values():
+            clients = list(groups(members, "client_key"))
+            grades = [worst[client] for client in clients if worst.get(client) is not None]
+            yield members[0] | {
+                "revenue": sum(column_sum(self._panel(client), "purchase_revenue") for client in clients),
+                "n_graded": len(grades),
+                "n_bad": sum(grade >= 3 for grade in grades),
+                "worst_grade": max(grades, default=None),
+            }
+
     def refresh_restart(self):
         runs = {row["client_key"]: row for row in self.incremental_refresh()}
         cursors = [row | {"advanced": False} for row in self._table("snapshot_cursor")]
@@ -511,17 +586,7 @@ class _Refreshing(_Loading, _Scoring):
 
 class _Streams(_Loading, _Scoring):
     def stream_snapshot_loads(self):
-        totals = {
-            "ads_monthly": "spend",
-            "ga_monthly": "purchaseRevenue",
-            "tn_sales_monthly": "gross_revenue",
-            "social_metrics": "followers",
-            "bcra_metrics": "worst_situation_12m",
-            "merchant_metrics": "merchant_basic",
-            "tiktok_video_metrics": "view_count",
-            "tiktok_merchant_metrics": "views_30d",
-        }
-        for (table, column), client in product(totals.items(), self.clients):
+        for (table, column), client in product(CONTROL_COLUMNS.items(), self.clients):
             if rows := self.gold.of(table, client):
                 yield rows[0] | {"gold_table": table, "n_rows": len(rows), "total": column_sum(rows, column)}
 

@@ -3,9 +3,11 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from shopgrade.session import configure, session_builder
+from shopgrade.session import TABLE_BUCKETS, configure, session_builder
 from tests.bruteforce.portfolio import BruteForce
+from tests.helpers import physical_plan
 
 
 def pytest_addoption(parser):
@@ -21,6 +23,8 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(TABLE_BUCKETS, "2")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         # Far from UTC and with daylight saving time, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
@@ -32,9 +36,24 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
 @pytest.fixture(scope="session")
 def brute_force(data_dir):
     return BruteForce(data_dir)
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plan of every DataFrame that is written as Parquet during the test."""
+    written, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        written.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return written

@@ -56,8 +56,11 @@ def test_dates_are_the_day_as_written(spark):
         "\xa02024-01-31 23:30:00",
         "Wed, 31 Jan 2024 23:30:00 -0300",
         "31 JAN 2024 23:30 GMT",
+        "Wed, 31  Jan\t2024  23:30:00 -0300",
+        "Wed, 31 Jan 24 23:30:00 EST",
     ]
     unreadable = ["", " ", None, "2024-01", "2024-02-30", "20241301", "31/01/2024", "1706745600", "0000-01-01"]
+    unreadable += ["2024-1-5 10:00", "2024-1-31T10:00"]
     assert_gives(spark, dates.parse_date, dict.fromkeys(same_day, date(2024, 1, 31)) | dict.fromkeys(unreadable))
 
 
@@ -71,9 +74,15 @@ def test_times_are_instants(spark):
         "2024-02-01 02:30:00",
         "Wed, 31 Jan 2024 23:30:00 -0300",
         "Thu, 1 Feb 2024 02:30:00 GMT",
+        "Wed, 31 Jan 2024 21:30:00 EST",
+        "Wed, 31  Jan 24 19:30 pdt (Pacific)",
+        "20240131T233000-0300",
+        "2024-02-01T08+05:30",
     ]
     cases = dict.fromkeys(same_instant, utc("2024-02-01T02:30"))
     cases |= dict.fromkeys(["20240201", "2024-02-01"], utc("2024-02-01"))
+    cases |= {"2024-01-31T23Z": utc("2024-01-31T23:00"), "1 Jan 99 0:00 Z": utc("1999-01-01")}
+    cases |= dict.fromkeys(["2024-01-31T23:30:00,5Z", "2024-01-31 23:30:00.5000000001"], utc("2024-01-31T23:30:00.5"))
     cases |= dict.fromkeys(["", None, "1706745600", "2024-02", "2024-02-01 junk", "2024-02-01T25:00:00Z", "now"])
     assert_gives(spark, dates.parse_timestamp, cases)
 
@@ -92,7 +101,9 @@ def test_a_document_is_exactly_one_strict_object(spark):
     sound = ["{}", ' {\n"a": 1}\n', '{"a": 1, "a": 2}', '{"a": "\\u00e9"}']
     # Corrupted bodies, made up for the test.
     broken = [None, "", "[{}]", "null", '{"a": 1', "{} junk", "{}{}", "{},{}", "{}]", "{}}", "{'a': 1}", '{"a": NaN}']
+    broken += ['""', "{},", '{"a": "\t"}', '{"ventas":[{"created_at":"2025-01-05","total":9}]},"end of 68"] junk']
     cases = dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
+    assert_gives(spark, variants.is_document, cases)
     assert_gives(spark, lambda body: variants.parse_document(body).isNotNull(), cases)
 
 

@@ -2,13 +2,18 @@
 
 import json
 import os
+from dataclasses import replace
 from datetime import date
 
+import duckdb
 import pytest
 
 from shopgrade.cli import main
 from shopgrade.gold import GOLD_TABLES, SALES_MONTHLY, StoredGold
-from shopgrade.jobs.orders import clean_order_dates
+from shopgrade.jobs.audit import audit_drift
+from shopgrade.jobs.backfill import backfill
+from shopgrade.jobs.orders import clean_order_dates, store_order_history
+from shopgrade.jobs.publish import publish
 from shopgrade.jobs.refresh import Refresh
 from shopgrade.jobs.score import answer_requests, score
 from shopgrade.jobs.transform import transform
@@ -16,7 +21,7 @@ from shopgrade.sources.files import inspect_snapshot_files, read_object_tree
 from shopgrade.storage.schemas import ORDER_QUARANTINE, SCORE_LOG, SCORES
 from shopgrade.storage.table import KeyedTable, LogTable
 from tests.examples import DOCUMENTS, OPTIONS, PROFILE, merchant, sale
-from tests.helpers import raw_table, snapshot, utc, values_of
+from tests.helpers import frame, raw_table, snapshot, utc, values_of
 
 
 def upload(root, client, folder, document, at=1, name="snapshot-latest.json"):
@@ -58,7 +63,7 @@ def test_transform_loads_one_platform_and_quarantines_what_it_rejects(spark, tmp
         assert values_of(transform(objects, str(tmp_path), " TikTok ")) == [("c1", "tiktok", 2, 1, 5, 5)]
     gold = StoredGold(spark, str(tmp_path))
     assert all(gold.table(table).exists() for table in GOLD_TABLES)
-    assert (tmp_path / "tiktok_video_metrics/revision=1/fetch_day=2024-03-01").is_dir()
+    assert [day.name for day in tmp_path.glob("tiktok_video_metrics/revision=1/bucket=*/*")] == ["fetch_day=2024-03-01"]
     assert values_of(gold.quarantine().read(), "path", "generation", "reason", "body") == [
         ("c1/tiktok/snapshot-latest.json", 2, "bad_shape", broken["body"])
     ]
@@ -89,16 +94,114 @@ def test_a_refresh_touches_only_what_changed(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == written
 
 
-def test_a_refresh_opens_no_unchanged_file_and_skips_a_vanished_one(spark, tmp_path, request):
-    upload(tmp_path, "same", "ga", {"padding": "too long to be opened"}, at=1)
-    upload(tmp_path, "new", "ga", {}, at=2)
-    upload(tmp_path, "gone", "ga", {}, at=3)
+def test_a_refresh_opens_just_the_changed_files_and_skips_a_vanished_one(spark, tmp_path):
+    """Old broken files, recent changes and unchanged files in between, some at the very same times."""
+    times = {"broken": range(1, 521), "new": range(700, 740), "same": range(500, 720, 5), "gone": [3]}
+    for kind, moments in times.items():
+        for at in moments:
+            upload(tmp_path, f"{kind}-{at}", "ga", b"{" if kind == "broken" else {}, at)
     refresh = refresh_of(spark, tmp_path)
-    refresh.cursor.upsert(raw_table(spark, "snapshot_cursor", [("same", "ga", "1000000", None)]))
-    (tmp_path / "store/gone/ga/snapshot-latest.json").unlink()
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
-    request.addfinalizer(lambda: spark.conf.unset("spark.sql.sources.binaryFile.maxLength"))
-    assert values_of(refresh.load_changes(), "client_key", "outcome") == [("new", "loaded"), ("same", "unchanged")]
+    cursors = [(f"same-{at}", "ga", f"{at}000000", None) for at in times["same"]]
+    refresh.cursor.upsert(raw_table(spark, "snapshot_cursor", cursors))
+    (tmp_path / "store/gone-3/ga/snapshot-latest.json").unlink()
+
+    outcomes = refresh.load_changes().groupBy("outcome").count()
+    assert values_of(outcomes) == [("failed", 520), ("loaded", 40), ("unchanged", 44)]
+    opened = {file.parts[-3] for file in tmp_path.glob("store/*/ga/*") if file.stat().st_atime > file.stat().st_mtime}
+    if not opened:
+        pytest.skip("This file system doesn't record when files are read")
+    assert opened == {f"{kind}-{at}" for kind in ("broken", "new") for at in times[kind]}
+
+
+def test_sales_of_paid_orders_stay_so_through_a_refresh(spark, tmp_path):
+    unpaid = {"created_at": "2024-01-10", "total": 100}
+    upload(tmp_path, "c1", "tiendanube", {"ventas": [unpaid, unpaid | {"total": 1, "payment_status": "paid"}]})
+    refresh = refresh_of(spark, tmp_path)
+    transform(refresh.objects, refresh.gold_path, "tn", only_paid=True)
+    refresh.load_changes()
+    assert values_of(refresh.gold.read(SALES_MONTHLY), "gross_revenue") == [(1,)]
+
+    StoredGold(spark, str(tmp_path / "all")).create()
+    with pytest.raises(ValueError, match="count unpaid orders too"):
+        transform(refresh.objects, str(tmp_path / "all"), only_paid=True)
+
+
+def test_a_backfill_loads_listed_files_under_the_given_client_and_platform(spark, tmp_path):
+    # The cut-off file is made up for the test.
+    contents = {"a [1]*.gz": sale("2024-01-10", 7), "b": sale("2024-01-10", 9), "c": sale("never", 1), "cut": None}
+    for at, (name, document) in enumerate(contents.items()):
+        (tmp_path / name).write_text(json.dumps(document) if document else "{")
+        os.utime(tmp_path / name, (at, at))
+    listed = [("a [1]*.gz", " TN "), ("b", "tn"), ("b", "tn"), ("b", "fax"), ("c", "tn"), ("cut", None), ("gone", "tn")]
+    entries = [(str(tmp_path / name), "c1", platform) for name, platform in listed]
+    gold = StoredGold(spark, str(tmp_path / "gold"))
+    report = backfill(frame(spark, "path string, client_key string, platform string", entries), gold.path)
+    assert values_of(report, "status", "rows_written", "rows_stored") == [
+        ("bad_date", 0, 1),
+        ("bad_json", 0, 0),
+        ("loaded", 1, 1),
+        ("loaded", 1, 1),
+        ("not_found", 0, 1),
+        ("unknown_platform", 0, 0),
+    ]
+    assert values_of(gold.read(SALES_MONTHLY), "client_key", "gross_revenue") == [("c1", 9)]
+    assert values_of(gold.quarantine().read(), "path") == [(str(tmp_path / name),) for name in ("b", "c", "cut", "gone")]
+
+
+def test_a_publication_shows_any_reader_the_current_rows_and_rewrites_only_changes(spark, tmp_path):
+    gold, place = str(tmp_path / "gold"), tmp_path / "plain"
+
+    def load_and_publish(*snapshots):
+        transform(raw_table(spark, "snapshot_objects", snapshots), gold, "tn")
+        publish(spark, gold, str(place))
+        return {file.parent.name: file.stat().st_mtime_ns for file in place.rglob("*.parquet")}
+
+    months = [snapshot("tiendanube", sale(f"2024-0{month}-10", 1), generation=month) for month in (1, 2)]
+    first = load_and_publish(*months)
+    second = load_and_publish(snapshot("tiendanube", sale("2024-02-10", 5), generation=3))
+    assert [month for month in second if second[month] != first[month]] == ["month=2024-02-01"]
+    assert load_and_publish() == second
+    outside = duckdb.sql(f"SELECT month, gross_revenue FROM '{place}/tn_sales_monthly/*/*.parquet' ORDER BY ALL")
+    assert outside.fetchall() == [(date(2024, 1, 1), 1), (date(2024, 2, 1), 5)]
+    with pytest.raises(FileExistsError, match="not published from"):
+        publish(spark, gold, gold)
+
+
+def test_an_audit_reports_the_keys_that_are_missing_or_differ(spark, tmp_path):
+    sides = {"refreshed": [1e12, 5], "rebuilt": [1e12 + 1, 6, 7]}
+    for name, totals in sides.items():
+        orders = [{"created_at": f"2024-0{month}-10", "total": total} for month, total in enumerate(totals, start=1)]
+        objects = raw_table(spark, "snapshot_objects", [snapshot("tiendanube", {"ventas": orders})])
+        transform(objects, str(tmp_path / name), "tn")
+    golds = [StoredGold(spark, str(tmp_path / name)) for name in sides]
+    audit = audit_drift(*golds, objects, str(tmp_path / "report"), OPTIONS)
+    assert values_of(audit) == [("c1", 3, 1, 1, "tn_sales_monthly", 325, 267)]
+    report = values_of(spark.read.parquet(str(tmp_path / "report")), "drift", "key")
+    assert {drift: json.loads(key)["month"] for drift, key in report} == {"different": "2024-02-01", "missing": "2024-03-01"}
+
+
+def test_an_order_keeps_its_states_when_snapshots_stop_listing_it(spark, tmp_path):
+    listings = [[(7, 1), (8, 1), (7.5, 1), ("", 1)], [("7", 9), ("7", 1)], [], [(7, 2)], [(7, 1)], [(7, "junk")]]
+    documents = [{"ventas": [{"id": key, "created_at": "20240110", "total": n} for key, n in own]} for own in listings]
+    versions = [snapshot("tiendanube", document, generation=number) for number, document in enumerate(documents)]
+    history = store_order_history(raw_table(spark, "snapshot_objects", versions * 2), str(tmp_path))
+    assert values_of(history, "order_id", "from_generation", "to_generation", "total", "n_snapshots", "still_listed") == [
+        ("7", 0, 3, 1, 2, False),
+        ("7", 3, 4, 2, 1, False),
+        ("7", 4, None, 1, 1, True),
+        ("8", 0, None, 1, 1, False),
+    ]
+
+
+def test_social_figures_given_by_hand_need_no_table_of_requests(spark, tmp_path):
+    transform(raw_table(spark, "snapshot_objects", merchant("c1")), str(tmp_path / "gold"), "tn")
+    command = f"score --gold {tmp_path}/gold --scores {tmp_path}/scores --as-of 2024-03-15"
+    main(f"{command} --seguidores 5000 --engagement-rate-redes 1".split())
+    assert stored_scores(spark, tmp_path) == {"c1": 475}
+
+    invalid = replace(OPTIONS, seguidores=5000, engagement_rate_redes=3)
+    results = score(spark, str(tmp_path / "gold"), str(tmp_path / "scores"), invalid)
+    assert (values_of(results, "status"), stored_scores(spark, tmp_path)) == ([("invalid_social",)], {"c1": 475})
 
 
 def test_scoring_refuses_a_folder_without_gold_tables(spark, tmp_path):

@@ -1,17 +1,19 @@
 """Reading, checking and summarising each platform's snapshots."""
 
 import copy
+import json
 import math
 import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopgrade import gold
 from shopgrade.gold import GOLD_TABLES, DerivedGold
-from shopgrade.operators.digest import digest, verdicts
+from shopgrade.operators.digest import digest, digest_newest, from_newest, verdicts
 from shopgrade.operators.profile import field_profile
-from shopgrade.platforms import platform_named
+from shopgrade.platforms import platform_named, sales
 from shopgrade.storage.scratch import materialize
 from tests import examples
 from tests.bruteforce.portfolio import BruteForce
@@ -162,6 +164,8 @@ def test_each_fault_is_named(spark):
         ("bcra", periods(("202401", 1), ("202413", 1)), "bad_date"),
         ("bcra", periods(("202401", 1), ("202302", "x")), "bad_number"),
         ("bcra", periods(("202401", 1), ("202301", "x")), None),
+        ("bcra", {"historicas": {"periodos": [{"periodo": 202401}, {"periodo": 202302, "entidades": 1}]}}, "bad_shape"),
+        ("bcra", {"historicas": {"periodos": [{"periodo": 202401}, {"periodo": 202301, "entidades": 1}]}}, None),
         ("merchant", {"metrics": None}, "bad_shape"),
         ("merchant", {"metrics": {"products": [{"price": "5"}]}}, "bad_shape"),
         ("merchant", {"endDate": "31/01/2024"}, "bad_date"),
@@ -174,10 +178,10 @@ def test_each_fault_is_named(spark):
     assert [(*cases[place][:2], reason) for place, reason in reasons] == cases
 
 
-def test_the_field_profile_counts_each_sound_document_once_at_any_depth(spark):
+def test_the_field_profile_counts_each_sound_document_once_at_any_depth(spark, plans):
     deep = snapshot("tiendanube", {"ventas_diarias": {"a": [[[1, "1"]]], "b": None}, "x.y": True, "x": {"y": False}})
     profile = field_profile(raw_table(spark, "snapshot_objects", [deep, deep, snapshot("ga", "{"), snapshot("ig", {})]))
-    assert physical_plan(profile).count("ArrowEvalPython") == 1
+    assert [(plan.count("parseJson"), plan.count("Python")) for plan in plans] == [(1, 0)]
     assert values_of(profile, "path", "json_type", "n_values", "n_snapshots") == [
         ("$.ventas_diarias", "object", 1, 1),
         ("$.ventas_diarias.*", "array", 1, 1),
@@ -191,6 +195,37 @@ def test_the_field_profile_counts_each_sound_document_once_at_any_depth(spark):
     ]
 
 
+def test_the_field_profile_descends_further_than_one_pass(spark):
+    deep = snapshot("ga", '{"a": ' + "[" * 20 + "1, 1" + "]" * 20 + "}")
+    profile = field_profile(raw_table(spark, "snapshot_objects", [deep, deep]))
+    arrays = [("$.a" + "[]" * depth, "array", 1) for depth in range(20)]
+    assert values_of(profile, "path", "json_type", "n_values") == [*arrays, ("$.a" + "[]" * 20, "number", 2)]
+
+
+def test_older_versions_are_parsed_only_where_the_newest_is_rejected(spark):
+    def version(client, generation):
+        total = "junk" if client == "failing" and generation > 2 else generation
+        return snapshot("tiendanube", sale("2024-01-10", total), client, generation)
+
+    rows = [version(client, generation) for client in ("sound", "failing") for generation in range(1, 6)]
+    digests = materialize(digest_newest(raw_table(spark, "snapshot_objects", rows), [sales.ORDERS]))
+    assert values_of(from_newest(digests, sales.ORDERS), "client_key", "total") == [("failing", 2), ("sound", 5)]
+    assert values_of(digests.where("client_key = 'sound'"), "generation") == [(5,)]
+
+
+def test_a_document_beyond_the_variant_limit_is_never_bad_json(spark):
+    order = json.dumps({"created_at": "2024-01-10", "total": 2, "note": "n" * 2**20})
+    headers = [snapshot("tiendanube", "]}"), snapshot("tiendanube", "]", generation=2), snapshot("ga", "]}")]
+    body = F.concat(F.lit('{"ventas": [{}'), F.repeat(F.lit(f",{order}"), F.length("client_key") * 65), "body")
+    objects = materialize(raw_table(spark, "snapshot_objects", headers)).coalesce(1).withColumn("body", body)
+    digests = digest(objects, [sales.MONTHLY, gold.WEB_MONTHLY.extract])
+    assert values_of(digests, "folder", "reason", "tn_sales_monthly.gross_revenue") == [
+        ("ga", "too_large", None),
+        ("tiendanube", None, [260]),
+        ("tiendanube", "bad_json", None),
+    ]
+
+
 def test_a_digest_parses_each_body_once_and_shuffles_nothing(spark):
     objects = raw_table(spark, "snapshot_objects", examples.merchant("c1"))
     plan = physical_plan(digest(objects, [table.extract for table in GOLD_TABLES]).where("reason IS NULL"))

@@ -1,6 +1,7 @@
 """Stored tables and scratch space."""
 
 import os
+import re
 import tempfile
 from dataclasses import replace
 from datetime import date
@@ -13,7 +14,7 @@ from shopgrade.storage.scratch import materialize, scratch_folder, temporary_res
 from shopgrade.storage.table import KeyedTable, LogTable, Partitioning, TableSpec
 from tests.helpers import frame, values_of
 
-SPEC = TableSpec("client string, day date, value bigint", ("client", "day"), Partitioning("day", "day"))
+SPEC = TableSpec("client string, day date, value bigint", ("client", "day"), Partitioning("day", "day"), "client")
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
@@ -64,17 +65,37 @@ def test_an_earlier_read_can_be_recomputed_after_an_upsert(table, rows):
 
 
 def test_only_touched_partitions_are_rewritten(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SPEC)
+    table = KeyedTable(spark, str(tmp_path), replace(SPEC, buckets=1))
     table.upsert(rows(("a", MONDAY, 1), ("a", TUESDAY, 2)))
     table.upsert(rows(("b", TUESDAY, 3)))
-    assert [folder.name for folder in tmp_path.glob("revision=2/day=*")] == ["day=2024-01-02"]
-    assert table.superseded_paths() == [f"{tmp_path}/revision=1/day=2024-01-02"]
+    assert [folder.name for folder in tmp_path.glob("revision=2/*/day=*")] == ["day=2024-01-02"]
+    assert table.superseded_paths() == [f"{tmp_path}/revision=1/bucket=0/day=2024-01-02"]
 
     table.upsert(rows(("b", MONDAY, 4)))
     assert table.superseded_paths() == [f"{tmp_path}/revision=1"]
     assert not [path for path in table.read().inputFiles() if "revision=1" in path]
 
 
+def test_changing_one_client_of_many_rewrites_only_its_bucket(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), replace(SPEC, buckets=16))
+    table.upsert(rows(*[(f"c{number}", day, 0) for number in range(800) for day in (MONDAY, TUESDAY)]))
+    change = rows(("c7", MONDAY, 1))
+    table.upsert(change)
+    assert len(list(tmp_path.glob("revision=2/*/*/*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "revision=2")).count() == table.read(near=change).count() < 80
+    assert table.read(near=change.select("client")).count() == 2 * table.read(near=change).count()
+    assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (1600, 1)
+
+
+def test_an_upsert_has_one_shuffle_that_is_sized_by_the_stored_rows_too(table, rows, plans, monkeypatch):
+    monkeypatch.setattr("shopgrade.storage.table._ROWS_PER_FILE", 10)
+    table.upsert(rows(*[(f"c{number}", MONDAY, 0) for number in range(30 * os.cpu_count())]))
+    change = rows(("c7", MONDAY, 1))
+    tasks = table.read(near=change).count() // 10 + 1
+    table.upsert(change, precedence=[F.col("value")])
+    assert re.findall(r"Exchange .*?(\d+)\), ", plans[-1]) == [str(tasks)]
+
+
 def test_a_second_writer_is_noticed(spark, table, rows, tmp_path, monkeypatch):
     clustered = table._clustered
 
@@ -89,7 +110,7 @@ def test_a_second_writer_is_noticed(spark, table, rows, tmp_path, monkeypatch):
 
 
 def test_a_table_keeps_its_partitioning_and_refuses_other_columns(spark, tmp_path):
-    monthly = replace(SPEC, partitioning=Partitioning("month", "day", monthly=True))
+    monthly = replace(SPEC, partitioning=Partitioning("month", "day", monthly=True), buckets=5)
     KeyedTable(spark, str(tmp_path), monthly).create()
     assert KeyedTable(spark, str(tmp_path), SPEC).spec == monthly
     with pytest.raises(ValueError, match="different table"):
@@ -105,6 +126,15 @@ def test_a_log_adds_each_key_once_and_never_changes_a_row(spark, rows, tmp_path)
     assert len(list(tmp_path.glob("revision=*"))) == 2
 
 
+def test_a_log_folds_many_appends_into_one_file(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr("shopgrade.storage.table._APPENDS_PER_PARTITION", 2)
+    log = LogTable(spark, str(tmp_path), replace(SPEC, buckets=1))
+    for client in "abc":
+        log.append(rows((client, MONDAY, 1)))
+    assert (values_of(log.read(), "client"), len(log.read().inputFiles())) == ([("a",), ("b",), ("c",)], 1)
+    assert log.superseded_paths() == [f"{tmp_path}/revision={number}" for number in (1, 2)]
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir())
     assert os.path.dirname(scratch_folder(spark)) == shared.rstrip("/")

@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shopgrade.gold import SALES_MONTHLY
+from shopgrade.gold import PAID_SALES_MONTHLY, SALES_MONTHLY
+from shopgrade.session import TABLE_BUCKETS, table_buckets
 from shopgrade.sources.tables import read_stream
 from shopgrade.streaming.records import DailyEconomics, DebtAlerts, LatestVideos, MonthlySales
 from shopgrade.streaming.snapshots import GoldLoads, IngestHealth, Rescoring, UploadSessions
@@ -124,3 +126,30 @@ def test_rescoring_follows_every_accepted_snapshot(spark, tmp_path):
         ("c2", 1, "scored", 500),
         ("c3", 1, "no_panel", None),
     ]
+
+
+def test_sales_of_paid_orders_stay_so_through_a_batch(spark, tmp_path):
+    unpaid = {"created_at": "2024-01-10", "total": 100}
+    orders = {"ventas": [unpaid, unpaid | {"total": 1, "payment_status": "paid"}]}
+    job = GoldLoads(spark, str(tmp_path))
+    job.gold.create([PAID_SALES_MONTHLY])
+    deliver(job, snapshot_objects=[snapshot("tiendanube", orders)])
+    assert values_of(job.gold.read(SALES_MONTHLY), "gross_revenue") == [(1,)]
+
+
+@pytest.mark.parametrize("table", ["store_orders", "video_records", "snapshot_objects"])
+def test_a_batch_of_one_row_rewrites_one_bucket_of_each_table(spark, tmp_path, request, table):
+    def row(number):
+        client, at = f"c{number % 240}", utc("2024-03-01")
+        order = {"order_id": number, "received_at": at, "created_at": "20240105", "total": "1"}
+        return order | {"fetched_at": at, "id": str(number)} | snapshot("tiendanube", sale("20240105", 1), client, number)
+
+    request.addfinalizer(lambda before=table_buckets(spark): spark.conf.set(TABLE_BUCKETS, before))
+    spark.conf.set(TABLE_BUCKETS, 8)
+    jobs = {"store_orders": MonthlySales, "video_records": LatestVideos}
+    job = jobs[table](spark, str(tmp_path)) if table in jobs else Rescoring(spark, str(tmp_path), OPTIONS)
+    deliver(job, **{table: map(row, range(240))})
+    deliver(job, **{table: [row(240)]})
+    revisions = [list(revision.rglob("*.parquet")) for revision in tmp_path.rglob("revision=2")]
+    assert revisions and all(pq.read_metadata(file).num_rows < 50 for [file] in revisions)
+    assert table not in jobs or list(tmp_path.glob("progress/state/0/0/*.zip")), "state is not kept in RocksDB"
