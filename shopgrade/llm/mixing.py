@@ -15,6 +15,7 @@ from shopgrade.functions.arrays import let, record
 from shopgrade.llm.ordering import lane_bits, line_up, permute, quotient, sum_before
 from shopgrade.llm.runtime import store, whole_text
 from shopgrade.operators.relational import evaluate_once, salted_join
+from shopgrade.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -191,10 +192,8 @@ def _draws(counts: DataFrame, targets: DataFrame, total: int, recipe: Recipe) ->
         }
     )
     # A row of counts stands for thousands of draws, so these few bytes must not be coalesced into one task.
-    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    each = numbered.repartition(tasks, "stream", "shard").withColumn(
-        "nth", F.explode(F.sequence(F.lit(0), F.col("count") - 1))
-    )
+    spread = numbered.repartition(shuffle_partitions(counts.sparkSession), "stream", "shard")
+    each = spread.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
     seed, blocks, draw = F.lit(recipe.seed), F.col("blocks"), F.col("first_draw") + F.col("nth")
     epoch = quotient(draw, blocks)
     shard_size = F.least(F.lit(recipe.blocks_per_shard), total - F.col("shard") * recipe.blocks_per_shard)

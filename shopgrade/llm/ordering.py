@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.arrays import let
 from shopgrade.llm.runtime import store
+from shopgrade.session import shuffle_partitions
 
 _FEISTEL_ROUNDS = 6
 _LANES_PER_PARTITION = 8
@@ -26,7 +27,7 @@ def sum_before(value: Column | str, window: WindowSpec) -> Column:
 
 def lane_bits(spark: SparkSession) -> int:
     """The binary logarithm of the number of key ranges that it takes to fill the shuffle partitions evenly."""
-    return (_LANES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    return (_LANES_PER_PARTITION * shuffle_partitions(spark) - 1).bit_length()
 
 
 def permute(index: Column, size: Column | int, key: Column | int) -> Column:

@@ -13,8 +13,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.llm.runtime import arrow_schema, ship_library
+from shopgrade.llm.runtime import arrow_schema
 from shopgrade.operators.relational import union_all
+from shopgrade.storage.tasks import ship_library
 
 PARCEL_COLUMNS = "to bigint, kind string, arrays array<array<binary>>"
 

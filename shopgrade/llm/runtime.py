@@ -1,18 +1,12 @@
 """Running NumPy kernels in Spark tasks, and storing results between the steps of an operator."""
 
-import io
-import uuid
-import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import Context
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shopgrade.storage.location import WITHOUT_SIDE_FILES, Location
 from shopgrade.storage.scratch import scratch_folder
+from shopgrade.storage.tasks import ship_library
 
 # Kernels see about this much text at a time, which bounds their memory and keeps their arrays in the CPU's cache.
 CHUNK_BYTES = 2**20
@@ -27,7 +22,6 @@ _BYTES_PER_ROW = 256
 
 PARQUET_OPTIONS = {"compression": "zstd", **WITHOUT_SIDE_FILES}
 
-_LIBRARY_ARCHIVE = "shopgrade-library.zip"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,21 +30,6 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors once for each application, so that it needn't be installed there."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(path.endswith(_LIBRARY_ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    # A new context keeps the folder out of any enclosing `temporary_results`: executors that join later need it too.
-    target = Location(spark, Context().run(scratch_folder, spark)) / _LIBRARY_ARCHIVE
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
-
-
 def arrow_schema(columns: str) -> pa.Schema:
     """The Arrow schema of columns given in DDL."""
     return to_arrow_schema(StructType.fromDDL(columns))
@@ -119,25 +98,3 @@ def empty_folder(spark: SparkSession, folder: str) -> str:
     if location.names(""):
         raise FileExistsError(f"{folder} is not empty")
     return location.qualified()
-
-
-def _file_system(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(address.removeprefix("file:"))
-
-
-def open_file(address: str) -> pa.NativeFile:
-    """Open a file for random access, from a task or from a program without Spark."""
-    files, path = _file_system(address)
-    return files.open_input_file(path)
-
-
-@contextmanager
-def new_file(address: str) -> Iterator[pa.NativeFile]:
-    """Write a file from a task. It appears whole or not at all, so a task may be lost, retried or run twice."""
-    files, path = _file_system(address)
-    folder = path.rpartition("/")[0]
-    files.create_dir(folder)
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with files.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES) as stream:
-        yield stream
-    files.move(draft, path)

@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.arrays import let, record
 from shopgrade.llm.ordering import line_up, permute, quotient
-from shopgrade.llm.runtime import arrow_schema, empty_folder, new_file, open_file, releasing_shuffles, ship_library
+from shopgrade.llm.runtime import arrow_schema, empty_folder, releasing_shuffles
 from shopgrade.llm.tokens import Vocabulary
 from shopgrade.llm.words import text_bytes
 from shopgrade.storage.location import Location
 from shopgrade.storage.scratch import temporary_results
+from shopgrade.storage.tasks import new_file, open_file, ship_library
 
 _MANIFEST = "manifest.json"
 _TOKENS_PER_READ = 2**20

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.functions.arrays import let
-from shopgrade.llm.runtime import CHUNK_BYTES, empty_folder, new_file, open_file, releasing_shuffles, ship_library
+from shopgrade.llm.runtime import CHUNK_BYTES, empty_folder, releasing_shuffles
+from shopgrade.storage.tasks import new_file, open_file, ship_library
 
 _END_OF_RECORD = b"\r\n\r\n"
 _BLANK_LINES = (b"\r\n", b"\n")
