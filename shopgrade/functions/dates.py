@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopgrade.functions.text import PADDING, is_empty
+from shopgrade.functions.text import PADDING, is_empty, looked_up
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -87,8 +87,8 @@ def parse_timestamp(text: Column) -> Column:
     appended to every text, and the format skips it after an offset.
     """
     fields = _with_full_year(F.regexp_replace(text, _ANY_INSTANT, "$1/$2:$3:$4.$5$6Z"))
-    zones = F.create_map(*[F.lit(value) for pair in _HOURS_BEHIND.items() for value in pair])
-    behind = F.coalesce(zones[F.upper(F.regexp_extract(text, _ANY_INSTANT, 7))], F.lit(0)) * MICROS_PER_HOUR
+    zone = F.upper(F.regexp_extract(text, _ANY_INSTANT, 7))
+    behind = F.coalesce(looked_up(zone, _HOURS_BEHIND), F.lit(0)) * MICROS_PER_HOUR
     other = F.timestamp_micros(F.unix_micros(F.try_to_timestamp(fields, F.lit(_INSTANT_FORMAT))) + behind)
     return F.when(text.rlike(_PLAIN_INSTANT), text.try_cast("timestamp")).when(text.rlike(_ANY_INSTANT), other)
 

@@ -1,5 +1,7 @@
 """Cleaning of raw text columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,8 @@ def first_filled(*texts: Column, default: str = "") -> Column:
 def is_word(text: Column, *words: str) -> Column:
     """Whether the lower-cased, unstripped text is one of `words`; false for null."""
     return F.lower(or_blank(text)).isin(*words)
+
+
+def looked_up(text: Column, values: Mapping[str, object]) -> Column:
+    """The value that a small mapping has for the text, else null."""
+    return F.create_map(*[F.lit(item) for pair in values.items() for item in pair])[text]

@@ -64,11 +64,12 @@ def audit_drift(
     tallies.where(F.isnotnull("drift")).drop("count").write.parquet(report_path)
 
     drift = F.col("drift")
+    drifted = F.collect_set(F.when(drift.isNotNull(), F.col("gold_table")))
     summary = tallies.groupBy("client_key").agg(
         F.sum("count").alias("rows_rebuilt"),
         F.count_if(drift == "missing").alias("rows_missing"),
         F.count_if(drift == "different").alias("rows_different"),
-        F.array_join(F.sort_array(F.collect_set(F.when(drift.isNotNull(), F.col("gold_table")))), ",").alias("drifted_tables"),
+        F.array_join(F.sort_array(drifted), ",").alias("drifted_tables"),
     )
     result = clients.select("client_key").distinct().join(summary, "client_key", "left")
     result = result.fillna(0).fillna("", ["drifted_tables"])

@@ -18,7 +18,8 @@ from shopgrade.storage.scratch import materialize
 def _opened(files: DataFrame) -> DataFrame:
     """Read each listed file, and let its modification time stand in for what the list doesn't say about its version."""
     optional = empty_frame(files.sparkSession, "folder string, generation bigint, updated_at timestamp")
-    listed = union_all([files, optional]).withColumns({"platform": F.lower(strip(F.col("platform"))), "address": F.col("path")})
+    platform = F.lower(strip(F.col("platform")))
+    listed = union_all([files, optional]).withColumns({"platform": platform, "address": F.col("path")})
     uploaded = F.coalesce("updated_at", F.timestamp_micros("modified"))
     return with_content(listed.distinct()).withColumns(
         {

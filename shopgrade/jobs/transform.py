@@ -30,11 +30,13 @@ def digest_for_loading(
 ) -> DataFrame:
     """Read every snapshot that feeds `tables` once, and keep what it yields or, if it is rejected, its body.
 
-    `versions`, with one row for each wanted version, restricts the snapshots. No other file is opened, and bodies in a
-    table are picked roughly before parsing and exactly after it, so they are not shuffled however many are wanted.
+    `versions`, with one row for each wanted version, restricts the snapshots. No other file is opened. In a table,
+    the scan skips row groups older than all of them, and the rest is picked roughly before parsing and exactly after
+    it, so bodies are not shuffled however many are wanted.
     """
     if versions is not None:
-        objects = narrow_to(objects, versions)
+        oldest = versions.agg(F.min("generation")).first()[0]
+        objects = narrow_to(objects.where(F.col("generation") >= F.lit(oldest)), versions)
     digests = digest(objects, [table.extract for table in tables], keep_rejected_bodies=True)
     if versions is not None:
         digests = latest_by(digests, VERSION_KEY, "updated_at").join(versions.select(*VERSION_KEY), list(VERSION_KEY))

@@ -119,7 +119,8 @@ def detect_inflation(
     """
     unpaid = F.when(F.col("paid"), 0.0).otherwise(F.col("total")).alias("unpaid")
     sales = materialize(current_orders(orders).where("total > 0").select("client_key", "order_date", "total", unpaid))
-    measured = _order_signals(sales), _rating_signals(sales, card), _traffic_signals(web_daily), _video_signals(video_records)
+    measured = [_order_signals(sales), _rating_signals(sales, card)]
+    measured += [_traffic_signals(web_daily), _video_signals(video_records)]
     signals = materialize(union_all(measured).where(F.isnotnull("value")))
     median, p90 = (F.percentile_approx("value", [0.5, 0.9])[index] for index in range(2))
     spread = F.greatest((p90 - median) / _P90_DEVIATIONS, F.lit(_LEAST_SPREAD))

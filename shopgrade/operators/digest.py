@@ -77,13 +77,15 @@ def digest_bodies(
     parsed = evaluate_once(snapshots, document=parse_document(body), n_bytes=or_zero(F.octet_length(body)))
     sound = parsed.withColumn("is_document", F.isnotnull("document") | is_document(body))
     read = evaluate_once(sound, **{_content_column(platform): _content(platform) for platform in platforms})
-    checked = evaluate_once(read, reason=F.coalesce(F.when(~F.col("is_document"), "bad_json"), *map(_reason, platforms)))
+    reason = F.coalesce(F.when(~F.col("is_document"), "bad_json"), *map(_reason, platforms))
+    checked = evaluate_once(read, reason=reason)
     outputs = {extract.name: _rows(extract) for extract in extracts}
     if keep_rejected_bodies:
         outputs["rejected_body"] = F.when(~is_accepted(), F.col("body"))
     if outputs:
         checked = evaluate_once(checked, **outputs)
-    return checked.select(*dict.fromkeys([*VERSION_KEY, "platform", "updated_at", "n_bytes", "reason", *outputs, *carried]))
+    columns = [*VERSION_KEY, "platform", "updated_at", "n_bytes", "reason", *outputs, *carried]
+    return checked.select(*dict.fromkeys(columns))
 
 
 def digest_newest(objects: DataFrame, extracts: Sequence[Extract]) -> DataFrame:

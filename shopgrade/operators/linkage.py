@@ -93,7 +93,7 @@ def group_exposure(linked: DataFrame, panel: DataFrame, standing: DataFrame) ->
     """
     revenue = panel.groupBy("client_key").agg(F.sum("purchase_revenue").alias("revenue"))
     grade = F.col("worst_situation_12m")
-    members = linked.join(revenue, "client_key", "left").join(standing.select("client_key", grade), "client_key", "left")
+    members = linked.join(revenue, "client_key", "left").join(standing, "client_key", "left")
     return members.groupBy("group_key").agg(
         F.count("*").alias("group_size"),
         or_zero(F.sum("revenue")).alias("revenue"),

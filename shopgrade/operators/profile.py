@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.arrays import record
+from shopgrade.functions.text import looked_up
 from shopgrade.functions.variants import is_array, is_object, parse_document
 from shopgrade.operators.relational import evaluate_once, union_all
 from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots, with_bodies
@@ -15,13 +16,14 @@ _MAP_PATHS = ("$.ventas_diarias",)
 # One pass descends this far, which is further than any platform's documents go. Deeper ones take more passes.
 _LEVELS_PER_PASS = 8
 
+_SCALAR_INITIALS = {'"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _SNAPSHOT = (*VERSION_KEY, "platform")
 
 
 def _json_type(value: Column) -> Column:
-    initials = {'"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    scalar = F.create_map(*[F.lit(text) for pair in initials.items() for text in pair])[F.left(F.to_json(value), F.lit(1))]
-    return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(F.coalesce(scalar, F.lit("number")))
+    initial = F.substring(F.to_json(value), 1, 1)
+    scalar = F.coalesce(looked_up(initial, _SCALAR_INITIALS), F.lit("number"))
+    return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(scalar)
 
 
 def _descend(values: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def field_profile(objects: DataFrame) -> DataFrame:
 
     fields = union_all(passes).where(F.isnotnull("json_type") & (F.col("path") != "$"))
     deliveries = snapshots.groupBy(*VERSION_KEY).agg(F.count("*").alias("deliveries"))
-    each = fields.groupBy(*_SNAPSHOT, "path", "json_type").agg(F.sum("n").alias("n")).join(deliveries, list(VERSION_KEY))
-    return each.groupBy("platform", "path", "json_type").agg(
-        F.sum(F.expr("n div deliveries")).alias("n_values"), F.count("*").alias("n_snapshots")
+    each = fields.groupBy(*_SNAPSHOT, "path", "json_type").agg(F.sum("n").alias("n"))
+    return (
+        each.join(deliveries, list(VERSION_KEY))
+        .groupBy("platform", "path", "json_type")
+        .agg(F.sum(F.expr("n div deliveries")).alias("n_values"), F.count("*").alias("n_snapshots"))
     )

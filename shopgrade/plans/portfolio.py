@@ -91,7 +91,9 @@ class Portfolio:
     def signals(self, overlays: bool = False, since: date | None = OPTIONS.lookback_start) -> Signals:
         """Everything that scoring reads. No snapshot is parsed for more than one purpose."""
         signals = Signals.from_gold(DerivedGold(self.digests(*_SCORING_EXTRACTS)), self.table("ga_daily"), since)
-        return signals.with_overlays(materialize(digest_newest(self.objects, OVERLAY_EXTRACTS))) if overlays else signals
+        if overlays:
+            return signals.with_overlays(materialize(digest_newest(self.objects, OVERLAY_EXTRACTS)))
+        return signals
 
     def history(self, days: Sequence[date]) -> DataFrame:
         """The scores on each of the given days, from what was known then."""

@@ -42,8 +42,9 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                         rows.append({"address": f"{root}/{path}", "relative": path, "modified": entry.mtime_ns // 1000})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    names = spark.range(0, 1, 1, 1).mapInArrow(top_folders, "name string").repartition(shuffle_partitions(spark), "name")
-    return names.mapInArrow(files_below, "address string, relative string, modified bigint")
+    names = spark.range(0, 1, 1, 1).mapInArrow(top_folders, "name string")
+    spread = names.repartition(shuffle_partitions(spark), "name")
+    return spread.mapInArrow(files_below, "address string, relative string, modified bigint")
 
 
 def _read(address: str | None) -> tuple[bytes | None, int | None]:

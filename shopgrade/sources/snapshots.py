@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.text import utf8_text
+from shopgrade.functions.text import looked_up, utf8_text
 from shopgrade.operators.relational import prefilter
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Platform
@@ -24,9 +24,8 @@ VERSION_KEY = ("client_key", "folder", "generation")
 def select_snapshots(objects: DataFrame, platforms: Sequence[Platform] = PLATFORMS) -> DataFrame:
     """Keep the versions that are snapshots of `platforms`, and add the `platform` of each."""
     codes = {folder: platform.code for platform in platforms for folder in platform.folders}
-    lookup = F.create_map(*[F.lit(text) for pair in codes.items() for text in pair])
     snapshots = objects.where((F.col("file_name") == SNAPSHOT_FILE_NAME) & F.col("folder").isin(*codes))
-    return snapshots.withColumn("platform", lookup[F.col("folder")]).drop("file_name")
+    return snapshots.withColumn("platform", looked_up(F.col("folder"), codes)).drop("file_name")
 
 
 def narrow_to(objects: DataFrame, wanted: DataFrame, keys: Sequence[str] = VERSION_KEY) -> DataFrame:

@@ -185,12 +185,13 @@ class _ParquetTable:
         return ranked.select(*dict.fromkeys([*self.schema.names, *folders]))
 
     def _write(
-        self, rows: DataFrame, sizes: Counter[str], index: _Index, rewritten: set[str], precedence: Sequence[Column] = ()
+        self, rows: DataFrame, sizes: Counter[str], index: _Index, rewritten: set[str], precedence: Sequence[Column]
     ) -> None:
         """Write the next revision: `rows`, merged with the stored ones in the `rewritten` partitions, else added."""
         stored = self._scan(index, rewritten)
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-        clustered = self._clustered(both, sizes + self._census(stored) if rewritten else sizes, [*precedence, "_is_new"])
+        totals = sizes + self._census(stored) if rewritten else sizes
+        clustered = self._clustered(both, totals, [*precedence, "_is_new"])
         number = max(self._revision_numbers(), default=0) + 1
         revision = self._root / f"{_REVISION}{number}"
         folders = [_BUCKET, *([self.spec.partitioning.column] if self.spec.partitioning else [])]
@@ -238,4 +239,4 @@ class LogTable(_ParquetTable):
             sizes = self._census(rows)
         if sizes:
             folded = {name for name in sizes if len(index.get(name, [])) >= _APPENDS_PER_PARTITION}
-            self._write(rows, sizes, index, folded)
+            self._write(rows, sizes, index, folded, precedence=())

@@ -78,7 +78,8 @@ class DailyEconomics(StreamJob):
     def updates(self, ad_days: DataFrame, web_daily: DataFrame) -> DataFrame:
         keys = ["client_key", "report_date"]
         records = typed_ad_days(ad_days).select("record_id", *keys, "spend")
-        web = web_days(web_daily).groupBy(keys).agg(*[F.try_sum(name).alias(name) for name in ("transactions", "revenue")])
+        sums = [F.try_sum(name).alias(name) for name in ("transactions", "revenue")]
+        web = web_days(web_daily).groupBy(keys).agg(*sums)
         return union_all([web, records.where(F.isnotnull("report_date"))])
 
     def store(self, batch: DataFrame) -> None:

@@ -195,7 +195,8 @@ def test_planted_cheats_stand_out_from_honest_merchants(spark, tmp_path):
 
 
 def test_every_merchant_is_rated_for_inflation_and_few_are_flagged(spark, data_dir):
-    everyone = " UNION ".join(f"SELECT client_key FROM {name}" for name in ("store_orders", "ga_daily", "video_records"))
+    tables = ("store_orders", "ga_daily", "video_records")
+    everyone = " UNION ".join(f"SELECT client_key FROM {name}" for name in tables)
     rated = dict(values_of(learning.inflated_signal_detection(spark, data_dir), "client_key", "inflated"))
     assert set(rated) == {row["client_key"] for row in duckdb_rows(data_dir, everyone)} - {None}
     assert fmean(rated.values()) < 0.2
@@ -204,6 +205,7 @@ def test_every_merchant_is_rated_for_inflation_and_few_are_flagged(spark, data_d
 def test_one_merchant_with_huge_counts_stops_no_model(spark, tmp_path):
     web = [("c1", f"20250{month}01", 2**62, 2**62, 1.0) for month in range(1, 7)] * 2
     counts = dict.fromkeys(("view_count", "like_count", "comment_count", "share_count"), 2**62)
-    folder = write_tables(tmp_path, ga_daily=web, video_records=[{"client_key": "c1", "id": key} | counts for key in "ab"])
+    videos = [{"client_key": "c1", "id": key} | counts for key in "ab"]
+    folder = write_tables(tmp_path, ga_daily=web, video_records=videos)
     assert len(rows_of(learning.revenue_forecast(spark, folder))) == 1
     assert values_of(learning.inflated_signal_detection(spark, folder), "client_key", "inflated") == [("c1", False)]

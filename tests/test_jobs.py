@@ -145,7 +145,8 @@ def test_a_backfill_loads_listed_files_under_the_given_client_and_platform(spark
         ("unknown_platform", 0, 0),
     ]
     assert values_of(gold.read(SALES_MONTHLY), "client_key", "gross_revenue") == [("c1", 9)]
-    assert values_of(gold.quarantine().read(), "path") == [(str(tmp_path / name),) for name in ("b", "c", "cut", "gone")]
+    set_aside = [(str(tmp_path / name),) for name in ("b", "c", "cut", "gone")]
+    assert values_of(gold.quarantine().read(), "path") == set_aside
 
 
 def test_a_publication_shows_any_reader_the_current_rows_and_rewrites_only_changes(spark, tmp_path):
@@ -177,7 +178,8 @@ def test_an_audit_reports_the_keys_that_are_missing_or_differ(spark, tmp_path):
     audit = audit_drift(*golds, objects, str(tmp_path / "report"), OPTIONS)
     assert values_of(audit) == [("c1", 3, 1, 1, "tn_sales_monthly", 325, 267)]
     report = values_of(spark.read.parquet(str(tmp_path / "report")), "drift", "key")
-    assert {drift: json.loads(key)["month"] for drift, key in report} == {"different": "2024-02-01", "missing": "2024-03-01"}
+    months = {drift: json.loads(key)["month"] for drift, key in report}
+    assert months == {"different": "2024-02-01", "missing": "2024-03-01"}
 
 
 def test_an_order_keeps_its_states_when_snapshots_stop_listing_it(spark, tmp_path):
@@ -185,7 +187,7 @@ def test_an_order_keeps_its_states_when_snapshots_stop_listing_it(spark, tmp_pat
     documents = [{"ventas": [{"id": key, "created_at": "20240110", "total": n} for key, n in own]} for own in listings]
     versions = [snapshot("tiendanube", document, generation=number) for number, document in enumerate(documents)]
     history = store_order_history(raw_table(spark, "snapshot_objects", versions * 2), str(tmp_path))
-    assert values_of(history, "order_id", "from_generation", "to_generation", "total", "n_snapshots", "still_listed") == [
+    assert values_of(history.drop("client_key", "order_date", "currency", "paid")) == [
         ("7", 0, 3, 1, 2, False),
         ("7", 3, 4, 2, 1, False),
         ("7", 4, None, 1, 1, True),

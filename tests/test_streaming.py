@@ -142,7 +142,8 @@ def test_a_batch_of_one_row_rewrites_one_bucket_of_each_table(spark, tmp_path, r
     def row(number):
         client, at = f"c{number % 240}", utc("2024-03-01")
         order = {"order_id": number, "received_at": at, "created_at": "20240105", "total": "1"}
-        return order | {"fetched_at": at, "id": str(number)} | snapshot("tiendanube", sale("20240105", 1), client, number)
+        video = {"fetched_at": at, "id": str(number)}
+        return order | video | snapshot("tiendanube", sale("20240105", 1), client, number)
 
     request.addfinalizer(lambda before=table_buckets(spark): spark.conf.set(TABLE_BUCKETS, before))
     spark.conf.set(TABLE_BUCKETS, 8)
