@@ -46,13 +46,15 @@ class Evidence:
     min_consistency: float = 0.8
 
 
-def _windows(chunk: pa.RecordBatch, reading: Reading, templated: bool, width: int, sieve: np.ndarray | None) -> pa.Table:
+def _windows(
+    chunk: pa.RecordBatch, reading: Reading, templated: bool, width: int, sieve: np.ndarray | None
+) -> pa.Table:
     """The windows of a reading in which at most half of the tokens are slots, and which pass the sieve if given."""
     hashes, firsts = window_hashes(reading.symbols, reading.bounds, width)
     hashes = hashes.view(np.int64)
     for shift in () if sieve is None else _SIEVE_SHIFTS:
-        bits = hashes >> shift & 64 * len(sieve) - 1
-        passed = np.flatnonzero(sieve[bits >> 6] >> (bits & 63) & 1)
+        bits = (hashes >> shift) & (64 * len(sieve) - 1)
+        passed = np.flatnonzero((sieve[bits >> 6] >> (bits & 63)) & 1)
         hashes, firsts = hashes[passed], firsts[passed]
     fillers = reading.fillers[firsts[:, None] + np.arange(width)].view(np.int64)
     text = np.searchsorted(reading.bounds, firsts, side="right") - 1

@@ -69,7 +69,7 @@ class ContextTree:
         probabilities = counts / totals[context]
         in_parent = np.full(len(grams), 1 / 256)
         for depth in range(1, order + 1):
-            level = grams >> 8 * (depth + 1) == 1
+            level = grams // 256 ** (depth + 1) == 1
             in_parent[level] = probabilities[look_up(grams, _suffix(grams[level], depth - 1))]
         escape_bits = -np.log2(escapes / totals / (1 - np.bincount(context, in_parent)))
         return cls(order, grams, np.append(-np.log2(probabilities), 0), contexts, np.append(escape_bits, 0))
@@ -162,8 +162,8 @@ def _commonest_contexts(counts: DataFrame, max_grams: int) -> DataFrame:
     rarity = F.when(context == _ROOT, -1).otherwise(F.floor(4 * F.log2(F.col("size") / uses)))
     graded = counts.join(F.broadcast(sizes), "lang").withColumn("rarity", rarity)
     histogram = sorted(graded.groupBy("rarity").count().collect())
-    running = np.cumsum([grams for _, grams in histogram])
-    rarest = max((level for (level, _), total in zip(histogram, running, strict=True) if total <= max_grams), default=-1)
+    fitting = np.searchsorted(np.cumsum([grams for _, grams in histogram]), max_grams, side="right")
+    rarest = max((level for level, _ in histogram[:fitting]), default=-1)
     return graded.where(F.col("rarity") <= rarest).select(*counts.columns)
 
 

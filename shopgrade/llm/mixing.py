@@ -64,7 +64,7 @@ class Mixture:
 
         A line break separates the documents in a block. Only the last block of a source can be short.
         """
-        parts = self._with_parts(F.col("doc_id")).select("stream", "doc_id", F.inline("parts"))
+        parts = self._with_parts(F.col("doc_id")).select("stream", "start", "doc_id", F.inline("parts"))
         in_order = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text")))
         return parts.groupBy("shard", "slot", F.col("stream.source").alias("source"), "epoch").agg(
             F.sum("n_words").alias("n_words"),
@@ -78,13 +78,10 @@ class Mixture:
         `text` holds those words with their own white space, so a document that is drawn whole keeps its exact text.
         """
 
-        def copy_of(part: Column) -> Column:
-            return record(start=part["start"], epoch=part["epoch"])
+        def text_of(epoch: Column) -> Column:
+            return F.array_join(F.filter("parts", lambda part: part["epoch"] == epoch)["text"], "")
 
-        def text_of(copy: Column) -> Column:
-            return F.array_join(F.filter("parts", lambda part: copy_of(part) == copy)["text"], "")
-
-        texts = F.transform(F.array_distinct(F.transform("parts", copy_of)), text_of)
+        texts = F.transform(F.array_distinct(F.col("parts.epoch")), text_of)
         carried = {name: f"carried_{place}" for place, name in enumerate(self.documents.columns) if name != "text"}
         drawn = self._with_parts(*[self.documents[f"`{name}`"].alias(alias) for name, alias in carried.items()])
         copies = drawn.withColumn("text", F.explode(texts))
@@ -93,8 +90,8 @@ class Mixture:
     def _with_parts(self, *columns: Column) -> DataFrame:
         """The given columns of each drawn document, with its spans and their texts as `parts`."""
         key = ["stream", "identity"]
-        span = F.struct("first_word", "n_words", "start", "epoch", "shard", "slot")
-        wanted = self.spans.groupBy(*key).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        span = F.struct("first_word", "n_words", "epoch", "shard", "slot")
+        wanted = self.spans.groupBy(*key, "start").agg(F.sort_array(F.collect_list(span)).alias("spans"))
         rows = self.documents.select(*columns, "text", *_identified())
 
         def cut(words: Column) -> Column:

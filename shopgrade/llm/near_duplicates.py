@@ -43,6 +43,15 @@ class Matching:
         if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError(f"Impossible matching: {self}")
 
+    def load(self, text: str) -> Column:
+        """The bytes of a block that a text takes up. A text larger than a block takes up one."""
+        least = -(-self.block_bytes // self.block_texts)
+        return F.least(F.greatest(F.octet_length(text), F.lit(least)), F.lit(self.block_bytes))
+
+    def blocks(self, load: Column) -> Column:
+        """The number of blocks that a total load needs."""
+        return F.ceil(load / self.block_bytes)
+
 
 def _buckets(matching: Matching) -> Column:
     def kernel(texts: pa.Array) -> pa.Array:
@@ -74,15 +83,15 @@ def _first_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return blocks.withColumn("class_id", F.col("doc_id"))
 
 
-def _remaining_tiles(members: DataFrame) -> DataFrame:
+def _remaining_tiles(members: DataFrame, matching: Matching) -> DataFrame:
     """Pair each block of strays, the members outside a neighbourhood's largest class, with each other block."""
     classes = members.groupBy("pivot", "class_id").agg(F.sum("load").alias("load"))
     largest = F.max(F.struct("load", "class_id"))
     split = classes.groupBy("pivot").agg(
         F.count("*").alias("classes"),
         largest["class_id"].alias("core"),
-        F.ceil(largest["load"]).alias("core_blocks"),
-        F.ceil(F.sum("load") - largest["load"]).alias("stray_blocks"),
+        matching.blocks(largest["load"]).alias("core_blocks"),
+        matching.blocks(F.sum("load") - largest["load"]).alias("stray_blocks"),
     )
     in_core, strays = F.col("class_id") == F.col("core"), F.col("stray_blocks")
     block, other, blocks = F.col("block"), F.col("other"), strays + F.col("core_blocks")
@@ -91,7 +100,8 @@ def _remaining_tiles(members: DataFrame) -> DataFrame:
         .withColumn("block", F.when(in_core, strays + _block(F.col("core_blocks"))).otherwise(_block(strays)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, strays).otherwise(blocks) - 1)))
         .where(block != other)
-        .select("pivot", "doc_id", (F.least(block, other) * blocks + F.greatest(block, other)).alias("tile"), "class_id")
+        .withColumn("tile", F.least(block, other) * blocks + F.greatest(block, other))
+        .select("pivot", "doc_id", "tile", "class_id")
     )
 
 
@@ -114,10 +124,10 @@ def _with_class(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _components(originals: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
     members = store(_neighbourhoods(originals))
-    sizes = members.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("blocks"))
+    sizes = members.groupBy("pivot").agg(matching.blocks(F.sum("load")).alias("blocks"))
     components = components_of_edges(store(_verified_links(store(_first_tiles(members, sizes)), texts, matching)))
     crowded = salted_join(members, sizes.where(F.col("blocks") > 1), ["pivot"], spread_by="doc_id")
-    remaining = store(_remaining_tiles(store(_with_class(crowded, components))))
+    remaining = store(_remaining_tiles(store(_with_class(crowded, components)), matching))
     if remaining.isEmpty():
         return components
     return components_of_edges(components.union(store(_verified_links(remaining, texts, matching))))
@@ -133,14 +143,13 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
     table stays empty.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).dropna(subset="doc_id")
-    load = F.greatest(F.lit(1 / matching.block_texts), F.octet_length("text") / matching.block_bytes)
     folder = scratch_folder(documents.sparkSession)
     with temporary_results():
         signed = store(
             texts.select(
                 "doc_id",
                 F.unhex(F.sha2("text", 256)).alias("digest"),
-                F.least(load, F.lit(1)).alias("load"),
+                matching.load("text").alias("load"),
                 _buckets(matching).alias("buckets"),
             )
         )

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 from shopgrade.llm.words import GOLDEN, bounds_of, look_up, mix, owners, window_hashes, word_hashes
 
+# The bits above a shingle's hash hold the number of its text, so that one sort serves a whole chunk.
 _SHINGLE_BITS = 44
 _COLUMNS_PER_PRODUCT = 2048
 _TOLERANCE = 1e-9
@@ -40,10 +41,11 @@ def shingle(texts: pa.Array, width: int) -> Shingles:
     missing = np.maximum(width - np.diff(bounds), 0)
     words, bounds = np.insert(words, np.repeat(bounds[1:], missing), 0), bounds + bounds_of(missing)
     windows, firsts = window_hashes(words, bounds, width)
-    text = owners(bounds)[firsts]
-    keys, counts = np.unique(text << _SHINGLE_BITS | (windows >> 64 - _SHINGLE_BITS).view(np.int64), return_counts=True)
+    hashes = (windows >> (64 - _SHINGLE_BITS)).view(np.int64)
+    keys, counts = np.unique((owners(bounds)[firsts] << _SHINGLE_BITS) | hashes, return_counts=True)
     text, weights = keys >> _SHINGLE_BITS, 1 + np.log(counts)
-    return Shingles(keys & 2**_SHINGLE_BITS - 1, weights / np.bincount(text, weights)[text], bounds_of(np.bincount(text)))
+    weights /= np.bincount(text, weights)[text]
+    return Shingles(keys & (2**_SHINGLE_BITS - 1), weights, bounds_of(np.bincount(text)))
 
 
 def signatures(shingles: Shingles, size: int) -> np.ndarray:
@@ -62,7 +64,7 @@ def signatures(shingles: Shingles, size: int) -> np.ndarray:
         bits = mix(seeds + GOLDEN * np.arange(drawn + 1, drawn + burst + 1, dtype=np.uint64)[:, None])
         waits = -np.log(((bits >> 24).view(np.int64) + 0.5) / 2**40)
         times = clocks + np.cumsum(waits, axis=0) / rates
-        registers = text * size + ((bits & 2**24 - 1).view(np.int64) * size >> 24)
+        registers = text * size + (((bits & (2**24 - 1)).view(np.int64) * size) >> 24)
         np.minimum.at(earliest, registers.ravel(), times.ravel())
         won = np.flatnonzero(earliest[registers] == times)
         winners[registers.ravel()[won]] = seeds[won % len(seeds)]

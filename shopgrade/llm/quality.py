@@ -67,7 +67,9 @@ def forward(weights: _Weights, features: np.ndarray, bounds: np.ndarray) -> _Act
     return _Activations(encodings, content, gate, attention, pooled, scores)
 
 
-def gradients(weights: _Weights, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, noise: float) -> _Weights:
+def gradients(
+    weights: _Weights, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, noise: float
+) -> _Weights:
     """The gradient of the mean log loss of `labels`, each of which was flipped with probability `noise`."""
     bag = owners(bounds)
     encodings, content, gate, attention, pooled, scores = forward(weights, features, bounds)

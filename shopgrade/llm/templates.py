@@ -98,7 +98,7 @@ def readings(texts: list[str]) -> tuple[Reading, Reading]:
     """
     hashes, bounds, is_numeral, is_capitalised, adjoins = _tokenize(texts)
     listed_hashes, listed_roles = _lexicon()
-    at = hashes.view(np.int64) & len(listed_hashes) - 1
+    at = hashes.view(np.int64) & (len(listed_hashes) - 1)
     listed = listed_roles[at] * (listed_hashes[at] == hashes)
 
     is_number = is_numeral | (listed == _NUMBER)

@@ -81,7 +81,7 @@ class TokenShards:
                 file.seek(row * stride)
                 while slot < last:
                     count = min(_TOKENS_PER_READ // self.sequence_length + 1, last - slot)
-                    yield slot, np.frombuffer(file.read(count * stride), self.dtype).reshape(count, self.sequence_length)
+                    yield slot, np.ndarray((count, self.sequence_length), self.dtype, file.read(count * stride))
                     slot += count
 
     def read(self, spark: SparkSession, first_slot: int = 0) -> DataFrame:
@@ -186,7 +186,9 @@ def write_training_order(
     spark = documents.sparkSession
     folder = empty_folder(spark, folder)
     tokenized = documents.select(
-        F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("identity"), vocabulary.tokenize().alias("ids")
+        F.col("doc_id").cast("bigint"),
+        F.xxhash64("doc_id", "text").alias("identity"),
+        vocabulary.tokenize().alias("ids"),
     )
     with temporary_results(), releasing_shuffles(spark):
         stream = line_up(tokenized.withColumn("size", quotient(F.octet_length("ids"), vocabulary.dtype.itemsize)))
