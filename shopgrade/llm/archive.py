@@ -18,6 +18,8 @@ from shopgrade.operators.relational import salted_join
 # The profile of a revisit record whose payload equals that of an earlier record, from the WARC 1.1 standard.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_MANY_RECORDS = 256
+
 
 def _sha256(payload: Column) -> Column:
     return F.unhex(F.sha2(payload, 256))
@@ -38,9 +40,12 @@ class Archive:
     def records(self) -> DataFrame:
         """Restore the `header` and `payload` of every record. A payload that is missing or altered fails the job.
 
-        The join is salted, so a payload that a large share of all records have is spread over many tasks.
+        Payloads are shuffled once. Only those that many records share take a salted join, which spreads their records.
         """
-        joined = salted_join(self.headers, self.payloads, ["sha256"], spread_by="header", how="left")
+        common = store(self.headers.groupBy("sha256").count().where(F.col("count") > _MANY_RECORDS).select("sha256"))
+        shared = [table.join(common, "sha256", "left_semi") for table in (self.headers, self.payloads)]
+        plain = self.headers.join(common, "sha256", "left_anti").join(self.payloads, "sha256", "left")
+        joined = plain.unionByName(salted_join(*shared, ["sha256"], spread_by="header", how="left"))
         payload = F.coalesce("payload", F.lit(b""))
         damage = F.raise_error(F.concat(F.lit("The archive has lost the payload with SHA-256 "), F.hex("sha256")))
         verified = F.when(_sha256(payload) == F.col("sha256"), payload).otherwise(damage)
