@@ -64,12 +64,9 @@ def _order_signals(orders: DataFrame) -> DataFrame:
 def _rating_signals(orders: DataFrame, card: Scorecard) -> DataFrame:
     """How much of the revenue rating rests on unpaid orders. A single order can buy it, so this needs no evidence."""
     rating, paid_rating = (ramp(F.sum(amount), *card.revenue) for amount in ("total", F.col("total") - F.col("unpaid")))
-    months = (
-        orders.where(F.isnotnull("order_date"))
-        .groupBy("client_key", month_of("order_date"))
-        .agg(F.count("*").alias("n"), (rating - paid_rating).alias("lift"))
-    )
-    clients = months.groupBy("client_key").agg(F.sum("n").alias("evidence"), F.avg("lift").alias("lift"))
+    lift = F.when(F.count("order_date") > 0, rating - paid_rating)
+    months = orders.groupBy("client_key", month_of("order_date")).agg(F.count("*").alias("n"), lift.alias("lift"))
+    clients = months.groupBy("client_key").agg(F.sum("n").alias("evidence"), or_zero(F.avg("lift")).alias("lift"))
     return _signals(clients, "orders", exact=True, unpaid_rating=F.col("lift"))
 
 

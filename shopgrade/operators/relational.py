@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopgrade.functions.arrays import record
-from shopgrade.functions.dates import MICROS_PER_HOUR
 from shopgrade.session import shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
+_RANGES_PER_PARTITION = 4
 _FILTER_WORDS = 2**20
 
 
@@ -77,13 +77,29 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def range_number(rows: DataFrame, value: Column) -> Column:
+    """Cut a number's values into ascending ranges with about equally many of `rows`, and give each row's range.
+
+    The borders come from one pass with a quantile sketch, and there are a few for each shuffle partition.
+    """
+    count = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = [place / count for place in range(1, count)]
+    quantiles = rows.select(value.alias("value")).approxQuantile("value", shares, 0.25 / count)
+    borders = F.split(F.lit(" ".join(map(repr, sorted(set(quantiles))))), " ").try_cast("array<double>")
+
+    def bisect(below: Column, step: Column) -> Column:
+        return F.when(F.get(borders, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([2**power for power in range(count.bit_length(), -1, -1)]), F.lit(0), bisect)
+
+
 def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], at: Column, valid_from: str) -> DataFrame:
     """Attach to each probe the version with the same keys whose `valid_from` is the latest at or before `at`.
 
     Both are timestamps, or both are numbers that count microseconds, as generations do. A key has at most one version
-    for each instant, and the version's columns are null where there is none. Each key's time line is cut into hours
-    that are matched independently, and one row for each hour carries the version in force into it, so no task sorts
-    a whole key and no pairs are formed.
+    for each instant, and the version's columns are null where there is none. Time is cut into spans with equally many
+    rows, so a burst gets short ones. They are matched independently, and one row for each key and span carries the
+    version in force into it, so no task sorts a whole key and no pairs are formed.
     """
     fields = [name for name in versions.columns if name not in keys]
     micros = F.unix_micros("_at") if dict(versions.dtypes)[valid_from] == "timestamp" else F.col("_at")
@@ -92,16 +108,17 @@ def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], at:
             versions.select(*keys, F.col(valid_from).alias("_at"), F.struct(*fields).alias("_version")),
             probes.withColumns({"_at": at, "_is_probe": F.lit(True)}),
         ]
-    ).withColumn("_hour", F.floor(micros / MICROS_PER_HOUR))
+    )
+    events = events.withColumn("_span", range_number(events, micros))
 
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_spans = Window.partitionBy(*keys).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        events.groupBy(*keys, "_hour")
+        events.groupBy(*keys, "_span")
         .agg(F.max_by("_version", F.col("_version")[valid_from]).alias("_version"))
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(earlier_hours))
+        .withColumn("_version", F.last("_version", ignorenulls=True).over(earlier_spans))
     )
     so_far = (
-        Window.partitionBy(*keys, "_hour")
+        Window.partitionBy(*keys, "_span")
         .orderBy(F.asc_nulls_first("_at"), F.asc_nulls_first("_is_probe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgrade.functions.commerce import is_recent_video
-from shopgrade.functions.dates import MICROS_PER_HOUR, days_between, parse_timestamp, time_slot
+from shopgrade.functions.dates import days_between, parse_timestamp
 from shopgrade.functions.numbers import or_zero
 from shopgrade.functions.text import first_filled
-from shopgrade.operators.relational import latest_by
+from shopgrade.operators.relational import latest_by, range_number
+from shopgrade.storage.scratch import materialize
 
 _FETCH = ["client_key", "fetched_at"]
 
@@ -34,31 +35,31 @@ def normalize_videos(records: DataFrame) -> DataFrame:
 def posting_gaps(records: DataFrame) -> DataFrame:
     """Number the posts in each fetch's trailing thirty days, and give the days since the post before.
 
-    Posts are ordered within their hour of publication. One row for each hour, at most 721 to a fetch, tells how many
-    posts came earlier and when the last one did, so no task sorts a whole fetch.
+    Posts are ordered within spans of time that hold equally many. One row for each fetch and span tells how many posts
+    came earlier and when the last one did, so no task sorts a whole fetch, even one that is a single burst.
     """
     publish_ts = F.col("publish_ts")
-    recent = normalize_videos(records).where(is_recent_video(publish_ts, F.col("fetched_at")))
-    posts = recent.withColumn("hour", time_slot(publish_ts, MICROS_PER_HOUR))
+    recent = materialize(normalize_videos(records).where(is_recent_video(publish_ts, F.col("fetched_at"))))
+    posts = recent.withColumn("span", range_number(recent, F.unix_micros(publish_ts)))
 
-    earlier_hours = Window.partitionBy(_FETCH).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        posts.groupBy(*_FETCH, "hour")
+    earlier_spans = Window.partitionBy(_FETCH).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        posts.groupBy(*_FETCH, "span")
         .agg(F.count("*").alias("posts"), F.max(publish_ts).alias("last_post"))
         .select(
             *_FETCH,
-            "hour",
-            or_zero(F.sum("posts").over(earlier_hours)).alias("posts_before"),
-            F.max("last_post").over(earlier_hours).alias("post_before"),
+            "span",
+            or_zero(F.sum("posts").over(earlier_spans)).alias("posts_before"),
+            F.max("last_post").over(earlier_spans).alias("post_before"),
         )
     )
-    in_hour = Window.partitionBy(*_FETCH, "hour").orderBy(publish_ts, "video_key")
-    previous = F.coalesce(F.lag(publish_ts).over(in_hour), "post_before")
-    return posts.join(hours, [*_FETCH, "hour"]).select(
+    in_span = Window.partitionBy(*_FETCH, "span").orderBy(publish_ts, "video_key")
+    previous = F.coalesce(F.lag(publish_ts).over(in_span), "post_before")
+    return posts.join(spans, [*_FETCH, "span"]).select(
         *_FETCH,
         "video_key",
         publish_ts,
-        (F.col("posts_before") + F.row_number().over(in_hour)).alias("post_number"),
+        (F.col("posts_before") + F.row_number().over(in_span)).alias("post_number"),
         days_between(previous, publish_ts).alias("gap_days"),
     )
 
