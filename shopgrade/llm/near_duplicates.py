@@ -6,8 +6,9 @@
    and not once for each band or partner.
 3. A neighbourhood is cut into blocks that fit in a task. Each block, with the pivot, is verified there and gives at
    most one link for each text. Even a huge group of near copies so costs linear work.
-4. Where a neighbourhood of several blocks still holds several classes, the texts outside its largest class meet all
-   the others, block against block. No candidate pair is skipped.
+4. In neighbourhoods of several blocks, counting shingles rules out the texts that have too much of their own to match
+   any other, such as those that share only a common passage. Where several classes remain, the texts outside the
+   largest meet all the others, block against block. No candidate pair that could match is skipped.
 """
 
 from dataclasses import dataclass
@@ -17,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.llm.probminhash import band_hashes, join_classes, shingle, signatures
-from shopgrade.llm.runtime import store, text_function, whole_text
+from shopgrade.llm.probminhash import TOLERANCE, band_hashes, join_classes, shingle, signatures
+from shopgrade.llm.runtime import map_chunks, store, text_function, whole_text
+from shopgrade.llm.words import owners
 from shopgrade.operators.linkage import components_of_edges
 from shopgrade.operators.relational import prefilter, salted_join
 from shopgrade.storage.scratch import scratch_folder, temporary_results
@@ -83,6 +85,24 @@ def _first_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
     return blocks.withColumn("class_id", F.col("doc_id"))
 
 
+def _loners(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The ids that can match no other of these texts: a similarity is at most the weight of the shingles shared."""
+
+    def kernel(chunk: pa.RecordBatch) -> dict:
+        hashes, weights, bounds = shingle(chunk["text"], matching.shingle_words)
+        return {"doc_id": chunk["doc_id"].take(owners(bounds)), "shingle": hashes, "weight": weights}
+
+    unshared = (
+        map_chunks(texts, kernel, "doc_id bigint, shingle bigint, weight double")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"), F.max("weight").alias("weight"))
+        .where(F.col("holders") == 1)
+    )
+    weights = texts.select("doc_id", F.lit(1.0).alias("weight")).union(unshared.select("doc_id", -F.col("weight")))
+    shared = weights.groupBy("doc_id").agg(F.sum("weight").alias("shared"))
+    return shared.where(F.col("shared") < matching.threshold - TOLERANCE).select("doc_id")
+
+
 def _remaining_tiles(members: DataFrame, matching: Matching) -> DataFrame:
     """Pair each block of strays, the members outside a neighbourhood's largest class, with each other block."""
     classes = members.groupBy("pivot", "class_id").agg(F.sum("load").alias("load"))
@@ -127,9 +147,11 @@ def _components(originals: DataFrame, texts: DataFrame, matching: Matching) -> D
     sizes = members.groupBy("pivot").agg(matching.blocks(F.sum("load")).alias("blocks"))
     components = components_of_edges(store(_verified_links(store(_first_tiles(members, sizes)), texts, matching)))
     crowded = salted_join(members, sizes.where(F.col("blocks") > 1), ["pivot"], spread_by="doc_id")
-    remaining = store(_remaining_tiles(store(_with_class(crowded, components)), matching))
-    if remaining.isEmpty():
+    crowded = store(_with_class(crowded, components))
+    if crowded.isEmpty():
         return components
+    loners = _loners(store(prefilter(texts, crowded, ["doc_id"])), matching)
+    remaining = store(_remaining_tiles(store(crowded.join(loners, "doc_id", "left_anti")), matching))
     return components_of_edges(components.union(store(_verified_links(remaining, texts, matching))))
 
 
@@ -162,5 +184,5 @@ def near_duplicate_classes(documents: DataFrame, matching: Matching = Matching()
 
 def drop_near_duplicates(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each class. A repeated row stays once."""
-    kept = near_duplicate_classes(documents, matching).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*documents.columns)
+    kept = near_duplicate_classes(documents, matching).where(F.col("doc_id") == F.col("class_id"))
+    return documents.join(kept, documents["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"])

@@ -12,10 +12,12 @@ import pyarrow.compute as pc
 
 from shopgrade.llm.words import GOLDEN, bounds_of, look_up, mix, owners, window_hashes, word_hashes
 
+# A similarity that falls short of a threshold by less than this differs from it only by rounding.
+TOLERANCE = 1e-9
+
 # The bits above a shingle's hash hold the number of its text, so that one sort serves a whole chunk.
 _SHINGLE_BITS = 44
 _COLUMNS_PER_PRODUCT = 2048
-_TOLERANCE = 1e-9
 _SINGLE_PRECISION_TOLERANCE = 1e-3
 
 
@@ -127,7 +129,7 @@ def join_classes(shingles: Shingles, classes: np.ndarray, threshold: float) -> n
         candidates = candidates[np.argsort(-bounds[text, candidates])]
         while len(candidates := candidates[classes[candidates] != classes[text]]):
             other, candidates = candidates[0], candidates[1:]
-            if similarity(shingles, text, other) >= threshold - _TOLERANCE:
+            if similarity(shingles, text, other) >= threshold - TOLERANCE:
                 low, high = sorted((classes[text], classes[other]))
                 classes[classes == high] = low
     return classes
