@@ -1,6 +1,6 @@
 """The eight gold tables: their definitions, and two places to read them from."""
 
-from collections.abc import Container, Iterable, Sequence
+from collections.abc import Container, Iterable
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 

@@ -57,7 +57,7 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._path.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+        draft = Location(self._spark, f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")._path
         stream = self._fs.create(draft, False)
         try:
             stream.write(content)
