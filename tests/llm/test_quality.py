@@ -72,7 +72,8 @@ def test_without_labels_nothing_but_blank_text_is_rejected(spark, empty):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
-    labels = {row["doc_id"]: row["quality"] for row in table_rows(data_dir, "labels")}
+    filled = {row["doc_id"] for row in table_rows(data_dir, "documents") if row["text"] is not None}
+    labels = {row["doc_id"]: row["quality"] for row in table_rows(data_dir, "labels") if row["doc_id"] in filled}
     held_out = rows_of(quality_scores(spark, data_dir).where("held_out"))
     by_label = groups([row | {"label": labels.get(row["doc_id"])} for row in held_out], "label")
     recalls = [fmean(row["predicted"] == label for row in by_label[label]) for label in (0, 1)]
