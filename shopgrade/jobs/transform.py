@@ -39,7 +39,7 @@ def digest_for_loading(
         objects = narrow_to(objects.where(F.col("generation") >= F.lit(oldest)), versions)
     digests = digest(objects, [table.extract for table in tables], keep_rejected_bodies=True)
     if versions is not None:
-        digests = latest_by(digests, VERSION_KEY, "updated_at").join(versions.select(*VERSION_KEY), list(VERSION_KEY))
+        digests = latest_by(digests, VERSION_KEY, "updated_at").join(versions, list(VERSION_KEY), "left_semi")
     return materialize(digests)
 
 
