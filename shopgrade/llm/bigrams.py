@@ -6,9 +6,8 @@ context's stripe and whose column is its word's. A common token is so spread ove
 needs only two stripes of the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,49 +15,39 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.llm.parcels import PARCEL_COLUMNS, Parcel, as_rows, of_kind, relay
+from shopgrade.llm.parcels import PARCEL_COLUMNS, Parcel, Route, as_rows, in_batches, of_kind, relay
 from shopgrade.llm.runtime import map_chunks, store
-from shopgrade.llm.words import owners, word_hashes
+from shopgrade.llm.words import word_hashes
 
 # The larger a chunk, the fewer times the hash of a common token is sent.
 BLOCK_BYTES = 2**24
 
 _END = 0
 _TEXTS_PER_SLICE = 256
-_UNMERGED_PAIRS = 2**20
 
 
-class Pairs(NamedTuple):
-    """Bigrams, as indexes into sorted arrays of their distinct contexts and words."""
+def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """An end token followed by the tokens of all texts, and the number of tokens in each text."""
+    tokens, lengths = [], []
+    for first in range(0, len(texts), _TEXTS_PER_SLICE):
+        hashes, bounds = word_hashes(pc.ascii_lower(texts[first : first + _TEXTS_PER_SLICE]))
+        tokens.append(np.insert(hashes.view(np.int64), bounds[1:], _END))
+        lengths.append(np.diff(bounds) + 1)
+    return np.concatenate([[_END], *tokens]), np.concatenate(lengths)
 
-    contexts: np.ndarray
-    context_index: np.ndarray
-    words: np.ndarray
-    word_index: np.ndarray
 
-    @classmethod
-    def of(cls, contexts: np.ndarray, words: np.ndarray) -> "Pairs":
-        """Encode the bigrams of two equally long arrays of tokens."""
-        return cls(*np.unique(contexts, return_inverse=True), *np.unique(words, return_inverse=True))
+def _merged(tallies: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Add up tallies: sorted contexts, each bigram's index into them, the same two for words, and the counts."""
 
-    def tally(self, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """The fields of the distinct pairs in order, followed by the sum of each one's `counts`."""
-        keys = self.context_index * len(self.words) + self.word_index
-        if counts is None:
-            keys, totals = np.unique(keys, return_counts=True)
-        else:
-            keys, which = np.unique(keys, return_inverse=True)
-            totals = np.bincount(which, counts).astype(np.int64)
-        return self.contexts, keys // len(self.words), self.words, keys % len(self.words), totals
-
-
-def _merged(tallies: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     def pooled(field: int) -> tuple[np.ndarray, np.ndarray]:
         tokens, places = np.unique(np.concatenate([tally[field] for tally in tallies]), return_inverse=True)
         each = np.split(places, np.cumsum([len(tally[field]) for tally in tallies[:-1]]))
         return tokens, np.concatenate([own[tally[field + 1]] for own, tally in zip(each, tallies, strict=True)])
 
-    return Pairs(*pooled(0), *pooled(2)).tally(np.concatenate([tally[4] for tally in tallies]))
+    (contexts, context_index), (words, word_index) = pooled(0), pooled(2)
+    keys, which = np.unique(context_index * len(words) + word_index, return_inverse=True)
+    counts = np.bincount(which, np.concatenate([tally[4] for tally in tallies]))
+    return [contexts, keys // len(words), words, keys % len(words), counts]
 
 
 @dataclass(frozen=True)
@@ -67,20 +56,9 @@ class Grid:
 
     side: int
 
-    def split(self, texts: pa.Array) -> Iterator[tuple[int, Pairs, np.ndarray]]:
-        """For each cell, the bigrams of the texts that lie in it, and the number of the text that each comes from."""
-        tokens, lengths = [], []
-        for first in range(0, len(texts), _TEXTS_PER_SLICE):
-            hashes, bounds = word_hashes(pc.ascii_lower(texts[first : first + _TEXTS_PER_SLICE]))
-            tokens.append(np.insert(hashes.view(np.int64), bounds[1:], _END))
-            lengths.append(np.diff(bounds) + 1)
-        stream = np.concatenate([[_END], *tokens])
-        text = owners(np.cumsum(np.concatenate([[0], *lengths])))
-        stripes = (stream % self.side).astype(np.min_scalar_type(self.side**2))
-        cells = stripes[:-1] * self.side + stripes[1:]
-        order = np.argsort(cells, kind="stable")
-        for own in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
-            yield cells[own[0]], Pairs.of(stream[own], stream[own + 1]), text[own]
+    def cells(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The cell of each bigram."""
+        return contexts % self.side * self.side + words % self.side
 
     def spread(self, stripes: DataFrame, axis: str) -> DataFrame:
         """Copy each stripe's parcels to the cells of its `context` row or `word` column, prefixing their kind."""
@@ -89,17 +67,22 @@ class Grid:
         copies = stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.side - 1))))
         return copies.select(cell.alias("to"), F.concat(F.lit(f"{axis} "), "kind").alias("kind"), "arrays")
 
-    def count(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def count(self, documents: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
         """Count every token and bigram of the documents, giving two stored tables of parcels.
 
         Each stripe has a `vocabulary` of sorted tokens and their counts, and the `totals` of all and of distinct
         tokens. Each cell has its sorted `bigrams`: their contexts' and words' places in the vocabulary, and counts.
         """
+        route = Route("tally", self.side**2, fan_out, coded=2)
 
         def tally_chunk(chunk: pa.RecordBatch) -> dict:
-            return as_rows(Parcel(cell, "tally", pairs.tally()) for cell, pairs, _ in self.split(chunk["text"]))
+            stream = pa.array(token_stream(chunk["text"])[0]).dictionary_encode()
+            tokens, codes = stream.dictionary.to_numpy(), stream.indices.to_numpy().astype(np.int64)
+            keys, counts = np.unique(codes[:-1] * len(tokens) + codes[1:], return_counts=True)
+            contexts, words = tokens[keys // len(tokens)], tokens[keys % len(tokens)]
+            return as_rows(route.deal(self.cells(contexts, words), [contexts, words, counts]))
 
-        tallies = map_chunks(documents.select("text"), tally_chunk, PARCEL_COLUMNS, BLOCK_BYTES)
+        tallies = route.forward(map_chunks(documents.select("text"), tally_chunk, PARCEL_COLUMNS, BLOCK_BYTES))
         merged = store(relay([tallies], self._merge_cell))
         stripes = store(relay([of_kind(merged, "words")], _merge_stripe))
         vocabularies = [self.spread(of_kind(stripes, "vocabulary"), axis) for axis in ("context", "word")]
@@ -107,13 +90,10 @@ class Grid:
 
     def _merge_cell(self, cell: int, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
         """Add up tallies as they arrive, so that memory follows the distinct pairs and not how often they occur."""
-        tallies, unmerged = [], 0
-        for parcel in inbox:
-            if unmerged > _UNMERGED_PAIRS:
-                tallies, unmerged = [_merged(tallies)], 0
-            tallies.append(parcel.arrays)
-            unmerged += len(parcel.arrays[4])
-        _, _, words, word_index, counts = tally = _merged(tallies)
+        so_far = []
+        for batch in in_batches(inbox):
+            so_far = [_merged(so_far + batch)]
+        _, _, words, word_index, counts = tally = so_far[0]
         yield Parcel(cell, "tally", tally)
         yield Parcel(cell % self.side, "words", [words, np.bincount(word_index, counts)])
 

@@ -5,6 +5,8 @@ compressed arrays, with the number of the group that it goes `to` and a `kind` t
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +21,8 @@ from shopgrade.storage.tasks import ship_library
 
 PARCEL_COLUMNS = "to bigint, kind string, arrays array<array<binary>>"
 
+_ENTRIES_PER_BATCH = 2**21
+
 
 class Parcel(NamedTuple):
     """Arrays of 64-bit integers on their way to a group."""
@@ -79,3 +83,57 @@ def receive(
 def relay(parcels: Iterable[DataFrame], step: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]) -> DataFrame:
     """Like `receive`, for a step that answers with parcels."""
     return receive(parcels, lambda group, inbox: [as_rows(step(group, inbox))], PARCEL_COLUMNS)
+
+
+def in_batches(inbox: Iterator[Parcel]) -> Iterator[list[Sequence[np.ndarray]]]:
+    """The arrays of the parcels of a `Route`, a bounded number of entries at a time."""
+    batch, entries = [], 0
+    for parcel in inbox:
+        if entries > _ENTRIES_PER_BATCH:
+            yield batch
+            batch, entries = [], 0
+        batch.append(parcel.arrays)
+        entries += len(parcel.arrays[-1])
+    yield batch
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of entries, given column by column, to groups that are numbered below `groups`.
+
+    A chunk is cut into at most `fan_out` parcels, so parcels stay large however many groups there are; each further
+    power of `fan_out` takes one more shuffle. The first `coded` columns arrive as two arrays each, their sorted
+    distinct values and indexes into those. A parcel's last array is the route's own.
+    """
+
+    kind: str
+    groups: int
+    fan_out: int
+    coded: int = 0
+
+    def deal(self, to: np.ndarray, columns: Sequence[np.ndarray], via: int = 0, scale: int = 1) -> Iterator[Parcel]:
+        """Pack entries by the lowest digit of their group's number. `via` holds the digits that are used up."""
+        digits = (to % self.fan_out).astype(np.min_scalar_type(self.fan_out))
+        order = np.argsort(digits, kind="stable")
+        for own in np.split(order, np.flatnonzero(np.diff(digits[order])) + 1):
+            coded = [part for column in columns[: self.coded] for part in np.unique(column[own], return_inverse=True)]
+            plain = [column[own] for column in columns[self.coded :]]
+            yield Parcel(via + scale * int(digits[own[0]]), self.kind, [*coded, *plain, to[own] // self.fan_out])
+
+    def forward(self, parcels: DataFrame) -> DataFrame:
+        """Repack dealt parcels, digit by digit, until each is addressed to its entries' own group."""
+        scale = self.fan_out
+        while scale < self.groups:
+            lane = F.spark_partition_id().cast("bigint") % -(-self.groups // scale)
+            spread = parcels.withColumn("to", F.col("to") + scale * lane)
+            parcels = receive([spread], partial(self._deal_again, scale), PARCEL_COLUMNS)
+            scale *= self.fan_out
+        return parcels
+
+    def _deal_again(self, scale: int, group: int, inbox: Iterator[Parcel]) -> Iterator[dict]:
+        def decoded(arrays: Sequence[np.ndarray]) -> list[np.ndarray]:
+            return [*(arrays[2 * k][arrays[2 * k + 1]] for k in range(self.coded)), *arrays[2 * self.coded :]]
+
+        for batch in in_batches(inbox):
+            *columns, onward = map(np.concatenate, zip(*map(decoded, batch), strict=True))
+            yield as_rows(self.deal(onward, columns, group % scale, scale))

@@ -10,7 +10,7 @@ probability is the mean of its predictive probabilities under the seatings of th
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.llm.bigrams import BLOCK_BYTES, Grid
-from shopgrade.llm.parcels import PARCEL_COLUMNS, Parcel, as_rows, of_kind, receive, relay, totals
+from shopgrade.llm.bigrams import BLOCK_BYTES, Grid, token_stream
+from shopgrade.llm.parcels import PARCEL_COLUMNS, Parcel, Route, as_rows, in_batches, of_kind, receive, relay, totals
 from shopgrade.llm.runtime import map_chunks, store
 from shopgrade.llm.seating import Prior
-from shopgrade.llm.words import bounds_of, look_up
+from shopgrade.llm.words import look_up, mix
 from shopgrade.operators.relational import union_all
 from shopgrade.storage.scratch import scratch_folder, temporary_results
 
@@ -33,17 +33,21 @@ _BASE_PSEUDOCOUNT = 0.1
 
 @dataclass(frozen=True)
 class Sampling:
-    """The priors of both levels, the sweeps to discard and to average, and the text that one cell stands for."""
+    """The priors of both levels, and the sweeps to discard and to average.
+
+    One cell stands for about `cell_bytes` of text, and one chunk of text is cut into at most `fan_out` parcels.
+    """
 
     contexts: Prior = Prior()
     root: Prior = Prior()
     burn_in: int = 4
     samples: int = 3
     cell_bytes: int = 24 * 2**20
+    fan_out: int = 1024
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.burn_in < 0 or min(self.samples, self.cell_bytes) < 1:
+        if self.burn_in < 0 or min(self.samples, self.cell_bytes) < 1 or self.fan_out < 2:
             raise ValueError(f"Impossible sampling: {self}")
 
     def random(self, sweep: int, level: int, group: int) -> np.random.Generator:
@@ -113,6 +117,29 @@ def _text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
 
 
+def _document_starts(ids: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
+    """Where each run of entries of one document starts. `unnamed` marks a null id."""
+    return np.flatnonzero(np.append(True, np.diff(ids) | np.diff(unnamed)))
+
+
+def _by_document(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Add up arrays of ids, their `unnamed` marks and sums. Parcels hold integers, so sums are doubles seen as such."""
+    ids, unnamed, *sums = map(np.concatenate, zip(*parts, strict=True))
+    order = np.lexsort([ids, unnamed])
+    firsts = _document_starts(ids[order], unnamed[order])
+    sums = [np.add.reduceat(column[order].view("f8"), firsts).view("i8") for column in sums]
+    return [ids[order[firsts]], unnamed[order[firsts]], *sums]
+
+
+def _finish_lane(_: int, inbox: Iterator[Parcel]) -> Iterator[dict]:
+    so_far = []
+    for batch in in_batches(inbox):
+        so_far = [_by_document(so_far + [arrays[:-1] for arrays in batch])]
+    ids, unnamed, *sums = so_far[0]
+    named = zip(("n_tokens", "n_known", "base_score", "score"), sums, strict=True)
+    yield {"doc_id": pa.array(ids, mask=unnamed > 0)} | {name: column.view("f8") for name, column in named}
+
+
 @dataclass(frozen=True)
 class _Predictor:
     """What a cell needs to know about the whole model in order to score its bigrams."""
@@ -122,12 +149,20 @@ class _Predictor:
     train_tokens: int
     dishes: int
 
-    def score_cell(self, _: int, inbox: Iterator[Parcel]) -> Iterator[dict]:
+    def score_cell(self, back: Route, _: int, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
+        """Send each document's sums over a cell to the group that its id decides."""
+        if answers := list(self._answers(inbox)):
+            sums = _by_document(answers)
+            yield from back.deal(mix(sums[0].view(np.uint64)) % back.groups, sums)
+
+    def _answers(self, inbox: Iterator[Parcel]) -> Iterator[list[np.ndarray]]:
         """Answer each request with sums for each of its documents. Arrays end with an entry for what is unknown."""
         requests, parts = [], {}
         for parcel in inbox:
             if parcel.kind == "request":
-                requests.append(parcel.arrays)
+                *pairs, ids, unnamed, _ = parcel.arrays
+                firsts = _document_starts(ids, unnamed)
+                requests.append([*pairs, firsts, ids[firsts], unnamed[firsts]])
             else:
                 parts[parcel.kind] = parcel.arrays
 
@@ -150,18 +185,13 @@ class _Predictor:
         parent = np.column_stack([in_root(sample) for sample in self.samples]) / len(sweeps)
         parts.clear()
 
-        for ids, unnamed, lengths, own_contexts, context_index, own_words, word_index in requests:
+        for own_contexts, context_index, own_words, word_index, firsts, ids, unnamed in requests:
             context, word = look_up(contexts, own_contexts)[context_index], look_up(words, own_words)[word_index]
+            keys, which = np.unique(context * (len(words) + 1) + word, return_inverse=True)
             inherited = np.einsum("ts,ts->t", unseated.take(context, axis=0), parent.take(word, axis=0))
-            probability = (own[look_up(bigrams, context * (len(words) + 1) + word)] + inherited) / masses[context]
-            firsts = bounds_of(lengths)[:-1]
-            yield {
-                "doc_id": pa.array(ids, mask=unnamed > 0),
-                "n_tokens": lengths,
-                "n_known": np.add.reduceat(word < len(words), firsts, dtype=np.int64),
-                "base_score": np.add.reduceat(base[word], firsts),
-                "score": np.add.reduceat(np.log10(probability), firsts),
-            }
+            probability = (own[look_up(bigrams, keys)][which] + inherited) / masses[context]
+            by_token = np.array([np.ones(len(word)), word < len(words), base[word], np.log10(probability)])
+            yield [ids, unnamed, *np.add.reduceat(by_token, firsts, axis=1).view("i8")]
 
 
 @dataclass(frozen=True)
@@ -185,37 +215,41 @@ class PitmanYorModel:
         training set or because of a very common token, is served by several copies.
         """
         grid, side, train_tokens = self.grid, self.grid.side, self.predictor.train_tokens
-        load = max(round(_text_bytes(documents) / side**2 / self.predictor.sampling.cell_bytes), 1)
-        heat = [max(round(side * tokens / max(train_tokens, 1)), 1) for tokens in self.stripe_tokens]
+        sampling = self.predictor.sampling
+        load = max(round(_text_bytes(documents) / side**2 / sampling.cell_bytes), 1)
+        heat = np.array([max(round(side * tokens / max(train_tokens, 1)), 1) for tokens in self.stripe_tokens])
+        out = Route("request", load * (side * int(heat.max())) ** 2, sampling.fan_out, coded=2)
+        back = Route("sums", load * side**2, sampling.fan_out)
 
         def request(chunk: pa.RecordBatch) -> dict:
             ids, unnamed = chunk["doc_id"].fill_null(0).to_numpy(), chunk["doc_id"].is_null().to_numpy(False)
+            stream, lengths = token_stream(chunk["text"])
+            heats = heat[stream % side]
+            copy = np.repeat(chunk["salt"].to_numpy(), lengths) % (load * heats[:-1] * heats[1:])
+            entries = [stream[:-1], stream[1:], np.repeat(ids, lengths), np.repeat(unnamed, lengths)]
+            return as_rows(out.deal(grid.cells(*entries[:2]) + side**2 * copy, entries))
+
+        texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("salt"), "text")
+        requests = out.forward(map_chunks(texts, request, PARCEL_COLUMNS, BLOCK_BYTES))
+        sums = back.forward(relay([requests, self._copies(load, heat)], partial(self.predictor.score_cell, back)))
+        return receive([sums], _finish_lane, _SCORE_COLUMNS).select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(train_tokens).cast("bigint").alias("train_tokens"),
+            "base_score",
+            "score",
+            F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        )
 
-            def parcels() -> Iterator[Parcel]:
-                for cell, pairs, text in grid.split(chunk["text"]):
-                    texts, lengths = np.unique(text, return_counts=True)
-                    yield Parcel(cell, "request", [ids[texts], unnamed[texts], lengths, *pairs])
-
-            return as_rows(parcels())
-
-        cell, heats = F.col("to"), F.lit(heat)
-        copies = load * heats[F.floor(cell / side).cast("int")].cast("bigint") * heats[(cell % side).cast("int")]
-        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-        requests = map_chunks(texts, request, PARCEL_COLUMNS, BLOCK_BYTES)
+    def _copies(self, load: int, heat: np.ndarray) -> DataFrame:
+        """The parts that each cell needs, once for each of its copies: `load` times the `heat` of both its stripes."""
+        grid, cell, heats = self.grid, F.col("to"), F.lit(heat.tolist()).cast("array<bigint>")
         on = {axis: self.parts.where(F.col("axis") == axis).drop("axis") for axis in ("cell", "context", "word")}
-        model = union_all([on["cell"], grid.spread(on["context"], "context"), grid.spread(on["word"], "word")])
-        inbound = [
-            requests.withColumn("copy", F.spark_partition_id() % copies),
-            model.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))),
-        ]
-        addressed = [rows.withColumn("to", cell + side**2 * F.col("copy")).drop("copy") for rows in inbound]
-        sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
-        return (
-            receive(addressed, self.predictor.score_cell, _SCORE_COLUMNS)
-            .groupBy("doc_id")
-            .agg(*sums[:2], F.lit(train_tokens).cast("bigint").alias("train_tokens"), *sums[2:])
-            .withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
-        )
+        parts = union_all([on["cell"], grid.spread(on["context"], "context"), grid.spread(on["word"], "word")])
+        copies = load * heats[F.floor(cell / grid.side).cast("int")] * heats[(cell % grid.side).cast("int")]
+        copied = parts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        return copied.withColumn("to", cell + grid.side**2 * F.col("copy")).drop("copy")
 
 
 def fit_pitman_yor(documents: DataFrame, sampling: Sampling = Sampling()) -> PitmanYorModel:
@@ -227,7 +261,7 @@ def fit_pitman_yor(documents: DataFrame, sampling: Sampling = Sampling()) -> Pit
     grid = Grid(max(math.ceil(math.sqrt(_text_bytes(documents) / sampling.cell_bytes)), 1))
     folder = scratch_folder(documents.sparkSession)
     with temporary_results():
-        stripes, bigrams = grid.count(documents)
+        stripes, bigrams = grid.count(documents, sampling.fan_out)
         vocabulary = of_kind(stripes, "vocabulary")
         sizes = totals(stripes, grid.side)
         train_tokens, distinct = sizes.sum(axis=0).tolist()

@@ -92,7 +92,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return fit_pitman_yor(corpus(spark, numbered(training)), Sampling(cell_bytes=600))
+    return fit_pitman_yor(corpus(spark, numbered(training)), Sampling(cell_bytes=600, fan_out=4))
 
 
 @pytest.mark.parametrize(
