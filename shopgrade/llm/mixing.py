@@ -89,10 +89,11 @@ class Mixture:
 
     def _with_parts(self, *columns: Column) -> DataFrame:
         """The given columns of each drawn document, with its spans and their texts as `parts`."""
-        key = ["stream", "identity"]
+        key, owner = ["stream", "identity", "owner"], F.struct("doc_id").alias("owner")
         span = F.struct("first_word", "n_words", "epoch", "shard", "slot")
-        wanted = self.spans.groupBy(*key, "start").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-        rows = self.documents.select(*columns, "text", *_identified())
+        of_each_row = self.spans.select("*", owner).groupBy(*key, "start")
+        wanted = of_each_row.agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        rows = self.documents.select(*columns, "text", owner, *_identified())
 
         def cut(words: Column) -> Column:
             def with_text(span: Column) -> Column:
