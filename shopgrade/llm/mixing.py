@@ -195,13 +195,9 @@ def _draws(counts: DataFrame, targets: DataFrame, total: int, recipe: Recipe) ->
     seed, blocks, draw = F.lit(recipe.seed), F.col("blocks"), F.col("first_draw") + F.col("nth")
     epoch = quotient(draw, blocks)
     shard_size = F.least(F.lit(recipe.blocks_per_shard), total - F.col("shard") * recipe.blocks_per_shard)
-    return each.select(
-        "shard",
-        permute(F.col("first_place") + F.col("nth"), shard_size, F.xxhash64(seed, "shard")).alias("slot"),
-        "stream",
-        epoch.alias("epoch"),
-        permute(draw % blocks, blocks, F.xxhash64(seed, "stream", epoch)).alias("block"),
-    )
+    slot = permute(F.col("first_place") + F.col("nth"), shard_size, F.xxhash64(seed, "shard"))
+    block = permute(draw % blocks, blocks, F.xxhash64(seed, "stream", epoch))
+    return evaluate_once(each, slot=slot, epoch=epoch, block=block).select("shard", "slot", "stream", "epoch", "block")
 
 
 def _pieces(placed: DataFrame, block_words: int) -> DataFrame:

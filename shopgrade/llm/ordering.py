@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import let
+from shopgrade.functions.arrays import let, record
 from shopgrade.llm.runtime import store
 from shopgrade.session import shuffle_partitions
 
@@ -30,6 +30,23 @@ def lane_bits(spark: SparkSession) -> int:
     return (_LANES_PER_PARTITION * shuffle_partitions(spark) - 1).bit_length()
 
 
+def _encrypt(cell: Column, grid: Column) -> Column:
+    height, width = grid["height"], grid["width"]
+
+    def feistel_round(value: Column, number: Column) -> Column:
+        left, right = quotient(value, width), value % width
+        return height * right + (left + F.pmod(F.xxhash64(grid["key"], number, right), height)) % height
+
+    return F.aggregate(F.lit(list(range(_FEISTEL_ROUNDS))), cell, feistel_round)
+
+
+def _walk(cell: Column, grid: Column) -> Column:
+    size = grid["size"]
+    steps = F.array_repeat(F.lit(0), (grid["height"] * grid["width"] - size).cast("int"))
+    end = F.aggregate(steps, cell, lambda at, _: F.when(at < size, at).otherwise(_encrypt(at, grid)))
+    return F.when(cell < size, cell).otherwise(end)
+
+
 def permute(index: Column, size: Column | int, key: Column | int) -> Column:
     """Map `index` through the pseudorandom permutation of `range(size)` that `key` selects.
 
@@ -40,20 +57,8 @@ def permute(index: Column, size: Column | int, key: Column | int) -> Column:
     size, key = F.lit(size).cast("bigint"), F.lit(key).cast("bigint")
     height = F.greatest(F.ceil(F.sqrt(size)), F.lit(1))
     width = quotient(size + height - 1, height)
-
-    def feistel_round(cell: Column, number: Column) -> Column:
-        left, right = quotient(cell, width), cell % width
-        return height * right + (left + F.pmod(F.xxhash64(key, number, right), height)) % height
-
-    def encrypt(cell: Column) -> Column:
-        return F.aggregate(F.lit(list(range(_FEISTEL_ROUNDS))), cell, feistel_round)
-
-    def walk(cell: Column) -> Column:
-        steps = F.array_repeat(F.lit(0), (height * width - size).cast("int"))
-        end = F.aggregate(steps, cell, lambda at, _: F.when(at < size, at).otherwise(encrypt(at)))
-        return F.when(cell < size, cell).otherwise(end)
-
-    return let(encrypt(index.cast("bigint")), walk)
+    bound = record(index=index.cast("bigint"), size=size, key=key, height=height, width=width)
+    return let(bound, lambda grid: let(_encrypt(grid["index"], grid), lambda cell: _walk(cell, grid)))
 
 
 def line_up(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
