@@ -229,5 +229,7 @@ def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     targets = store(_targets(placed, weights, recipe))
     total = targets.agg(F.sum("quota")).first()[0] or 0
     counts = _shard_counts(targets, total, recipe)
-    spans = _pieces(placed, recipe.block_words).join(_draws(counts, targets, total, recipe), ["stream", "block"])
+    # Spark takes the draws to be as small as the counts that they come from, and would broadcast them.
+    draws = _draws(counts, targets, total, recipe).hint("merge")
+    spans = _pieces(placed, recipe.block_words).join(draws, ["stream", "block"])
     return Mixture(documents, placed, targets, counts, spans.drop("block"))
