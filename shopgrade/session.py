@@ -9,7 +9,7 @@ TABLE_BUCKETS = "spark.shopgrade.table.buckets"
 # to keep the cores busy. If unset, each body is parsed where it is read.
 PARSING_TASKS = "spark.shopgrade.parsing.tasks"
 
-_DEFAULT_BUCKETS = 8
+_DEFAULT_BUCKETS = 4
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # The jobs build large expressions and run many short queries. These settings stop Spark from recording the Python call
