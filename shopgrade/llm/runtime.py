@@ -36,10 +36,14 @@ def arrow_schema(columns: str) -> pa.Schema:
 
 
 def _chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
-    """Runs of whole texts that start within the same `chunk_bytes`."""
+    """Runs of whole texts that start within the same `chunk_bytes`.
+
+    Afterwards Arrow gives back the memory that it holds in reserve, since a worker outlives its task.
+    """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _BYTES_PER_ROW
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // chunk_bytes, prepend=-1))
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(

@@ -2,7 +2,6 @@
 
 import base64
 import os
-from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -10,6 +9,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 
@@ -20,8 +20,7 @@ from shopgrade.llm.words import is_ascii_space, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CHUNK_BYTES = 2**23
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 64
+_MEMORY_BYTES = 24 * 2**20
 
 
 @dataclass(frozen=True)
@@ -60,8 +59,7 @@ class Vocabulary:
         cuts = _token_borders(data, bounds)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = pa.array(list(map(_word_encoder(self), words.dictionary.to_numpy(False))), pa.large_binary())
-        ids, ends = text_bytes(encoded.take(words.indices))
+        ids, ends = text_bytes(_word_memory(self).encode(words.dictionary).take(words.indices))
         closing = np.array(self.end_of_text, self.dtype).tobytes()
         each_text = np.split(ids, ends[np.searchsorted(cuts, bounds[1:-1])])
         return pa.array([own.tobytes() + closing for own in each_text], pa.binary())
@@ -81,13 +79,27 @@ def _token_borders(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(border)
 
 
-@lru_cache(maxsize=1)
-def _word_encoder(vocabulary: Vocabulary) -> Callable[[str], bytes]:
-    """An encoder that a Python worker keeps from task to task, with a bounded memory of recent words."""
-    encoding, dtype = vocabulary.encoding(), vocabulary.dtype
+class _WordMemory:
+    """The ids of the words that a Python worker has met. It starts afresh once it outgrows `_MEMORY_BYTES`."""
 
-    def encode(word: str) -> bytes:
-        return np.array(encoding.encode_ordinary(word), dtype).tobytes()
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._encoding, self._dtype = vocabulary.encoding(), vocabulary.dtype
+        self._forget()
 
-    remembered = lru_cache(_CACHED_WORDS)(encode)
-    return lambda word: remembered(word) if len(word) <= _LONGEST_CACHED_WORD else encode(word)
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct words."""
+        if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        places = np.array(pc.index_in(words, self._words).fill_null(-1))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = [np.array(self._encoding.encode_ordinary(word), self._dtype).tobytes() for word in new.to_numpy(False)]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.large_binary())])
+        return self._ids.take(places)
+
+
+_word_memory = lru_cache(maxsize=1)(_WordMemory)
