@@ -16,18 +16,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.llm.bigrams import BLOCK_BYTES, Grid, token_stream
+from shopgrade.llm.ordering import quotient
 from shopgrade.llm.parcels import PARCEL_COLUMNS, Parcel, Route, as_rows, in_batches, of_kind, receive, relay, totals
-from shopgrade.llm.runtime import map_chunks, store
+from shopgrade.llm.runtime import map_chunks, store, whole_text
 from shopgrade.llm.seating import Prior
 from shopgrade.llm.words import look_up, mix
-from shopgrade.operators.relational import union_all
+from shopgrade.operators.relational import salted_join, union_all
 from shopgrade.storage.scratch import scratch_folder, temporary_results
 
-_SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+_SUM_COLUMNS = "identity bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _BASE_PSEUDOCOUNT = 0.1
 
 
@@ -113,31 +114,31 @@ def _seat_root(
     yield Parcel(stripe, f"root {sweep}", [customers, tables])
 
 
-def _text_bytes(documents: DataFrame) -> int:
-    return documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 0
+def _text_bytes() -> Column:
+    return F.zeroifnull(F.octet_length("text")) + 1
 
 
-def _document_starts(ids: np.ndarray, unnamed: np.ndarray) -> np.ndarray:
-    """Where each run of entries of one document starts. `unnamed` marks a null id."""
-    return np.flatnonzero(np.append(True, np.diff(ids) | np.diff(unnamed)))
+def _document_starts(identities: np.ndarray) -> np.ndarray:
+    """Where each run of entries of one document starts."""
+    return np.flatnonzero(np.append(True, identities[1:] != identities[:-1]))
 
 
 def _by_document(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Add up arrays of ids, their `unnamed` marks and sums. Parcels hold integers, so sums are doubles seen as such."""
-    ids, unnamed, *sums = map(np.concatenate, zip(*parts, strict=True))
-    order = np.lexsort([ids, unnamed])
-    firsts = _document_starts(ids[order], unnamed[order])
+    """Add up arrays of identities and their sums. Parcels hold integers, so sums are doubles seen as such."""
+    identities, *sums = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(identities, kind="stable")
+    firsts = _document_starts(identities[order])
     sums = [np.add.reduceat(column[order].view("f8"), firsts).view("i8") for column in sums]
-    return [ids[order[firsts]], unnamed[order[firsts]], *sums]
+    return [identities[order[firsts]], *sums]
 
 
 def _finish_lane(_: int, inbox: Iterator[Parcel]) -> Iterator[dict]:
     so_far = []
     for batch in in_batches(inbox):
         so_far = [_by_document(so_far + [arrays[:-1] for arrays in batch])]
-    ids, unnamed, *sums = so_far[0]
+    identities, *sums = so_far[0]
     named = zip(("n_tokens", "n_known", "base_score", "score"), sums, strict=True)
-    yield {"doc_id": pa.array(ids, mask=unnamed > 0)} | {name: column.view("f8") for name, column in named}
+    yield {"identity": identities} | {name: column.view("f8") for name, column in named}
 
 
 @dataclass(frozen=True)
@@ -160,9 +161,9 @@ class _Predictor:
         requests, parts = [], {}
         for parcel in inbox:
             if parcel.kind == "request":
-                *pairs, ids, unnamed, _ = parcel.arrays
-                firsts = _document_starts(ids, unnamed)
-                requests.append([*pairs, firsts, ids[firsts], unnamed[firsts]])
+                *pairs, identities, owners, _ = parcel.arrays
+                firsts = _document_starts(owners)
+                requests.append([*pairs, firsts, identities[owners[firsts]]])
             else:
                 parts[parcel.kind] = parcel.arrays
 
@@ -185,13 +186,13 @@ class _Predictor:
         parent = np.column_stack([in_root(sample) for sample in self.samples]) / len(sweeps)
         parts.clear()
 
-        for own_contexts, context_index, own_words, word_index, firsts, ids, unnamed in requests:
+        for own_contexts, context_index, own_words, word_index, firsts, identities in requests:
             context, word = look_up(contexts, own_contexts)[context_index], look_up(words, own_words)[word_index]
             keys, which = np.unique(context * (len(words) + 1) + word, return_inverse=True)
             inherited = np.einsum("ts,ts->t", unseated.take(context, axis=0), parent.take(word, axis=0))
             probability = (own[look_up(bigrams, keys)][which] + inherited) / masses[context]
             by_token = np.array([np.ones(len(word)), word < len(words), base[word], np.log10(probability)])
-            yield [ids, unnamed, *np.add.reduceat(by_token, firsts, axis=1).view("i8")]
+            yield [identities, *np.add.reduceat(by_token, firsts, axis=1).view("i8")]
 
 
 @dataclass(frozen=True)
@@ -208,39 +209,53 @@ class PitmanYorModel:
 
         Returns `doc_id`, `n_tokens`, `n_known` (seen in training), `train_tokens`, `base_score`, `score` and
         `perplexity`. `score` is the text's log10 probability, and `base_score` that under unigrams with 0.1 added to
-        every count. A null or empty text is just the end token. Rows that share an id, null included, are the parts of
-        one document and are added up. An empty table stays empty.
+        every count. A null or empty text is just the end token. Every row is scored on its own text alone, also a
+        repeated row and one whose id is null or shared. An empty table stays empty.
 
         Bigrams travel to their cells. A cell that would get more than its share, because the corpus is larger than the
         training set or because of a very common token, is served by several copies.
         """
+        texts = documents.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("identity"), "text")
+        size, origin = _text_bytes().alias("size"), F.spark_partition_id().alias("origin")
+        rows = store(texts.select(F.col("doc_id").cast("bigint"), "identity", size, origin))
+        sums = self._sums(texts.drop("doc_id"), rows.agg(F.sum("size")).first()[0] or 0)
+        copies = F.col("count")
+        scores = sums.join(rows.groupBy("identity").count().hint("merge"), "identity").select(
+            "identity",
+            *[quotient(F.col(name), copies).alias(name) for name in ("n_tokens", "n_known")],
+            *[(F.col(name) / copies).alias(name) for name in ("base_score", "score")],
+        )
+        return salted_join(rows.hint("merge"), store(scores).hint("merge"), ["identity"], spread_by="origin").select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(self.predictor.train_tokens).cast("bigint").alias("train_tokens"),
+            "base_score",
+            "score",
+            F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+        )
+
+    def _sums(self, texts: DataFrame, text_bytes: int) -> DataFrame:
+        """Add up the counts and log probabilities of all tokens of each `identity`."""
         grid, side, train_tokens = self.grid, self.grid.side, self.predictor.train_tokens
         sampling = self.predictor.sampling
-        load = max(round(_text_bytes(documents) / side**2 / sampling.cell_bytes), 1)
+        load = max(round(text_bytes / side**2 / sampling.cell_bytes), 1)
         heat = np.array([max(round(side * tokens / max(train_tokens, 1)), 1) for tokens in self.stripe_tokens])
-        out = Route("request", load * (side * int(heat.max())) ** 2, sampling.fan_out, coded=2)
+        out = Route("request", load * (side * int(heat.max())) ** 2, sampling.fan_out, coded=3)
         back = Route("sums", load * side**2, sampling.fan_out)
 
         def request(chunk: pa.RecordBatch) -> dict:
-            ids, unnamed = chunk["doc_id"].fill_null(0).to_numpy(), chunk["doc_id"].is_null().to_numpy(False)
+            # In this order the tokens' owners ascend within every parcel, which makes them compress well.
+            chunk = chunk.sort_by("identity")
             stream, lengths = token_stream(chunk["text"])
-            heats = heat[stream % side]
-            copy = np.repeat(chunk["salt"].to_numpy(), lengths) % (load * heats[:-1] * heats[1:])
-            entries = [stream[:-1], stream[1:], np.repeat(ids, lengths), np.repeat(unnamed, lengths)]
+            heats, identities = heat[stream % side], np.repeat(chunk["identity"].to_numpy(), lengths)
+            copy = identities % (load * heats[:-1] * heats[1:])
+            entries = [stream[:-1], stream[1:], identities]
             return as_rows(out.deal(grid.cells(*entries[:2]) + side**2 * copy, entries))
 
-        texts = documents.select(F.col("doc_id").cast("bigint"), F.xxhash64("doc_id", "text").alias("salt"), "text")
         requests = out.forward(map_chunks(texts, request, PARCEL_COLUMNS, BLOCK_BYTES))
         sums = back.forward(relay([requests, self._copies(load, heat)], partial(self.predictor.score_cell, back)))
-        return receive([sums], _finish_lane, _SCORE_COLUMNS).select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-            "base_score",
-            "score",
-            F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-        )
+        return receive([sums], _finish_lane, _SUM_COLUMNS)
 
     def _copies(self, load: int, heat: np.ndarray) -> DataFrame:
         """The parts that each cell needs, once for each of its copies: `load` times the `heat` of both its stripes."""
@@ -258,7 +273,8 @@ def fit_pitman_yor(documents: DataFrame, sampling: Sampling = Sampling()) -> Pit
     Repeated rows count as often as they occur. The same texts and seed give the same model however the input is
     partitioned. A model of an empty table knows only the unknown word, and gives every text the probability 1.
     """
-    grid = Grid(max(math.ceil(math.sqrt(_text_bytes(documents) / sampling.cell_bytes)), 1))
+    text_bytes = documents.agg(F.sum(_text_bytes())).first()[0] or 0
+    grid = Grid(max(math.ceil(math.sqrt(text_bytes / sampling.cell_bytes)), 1))
     folder = scratch_folder(documents.sparkSession)
     with temporary_results():
         stripes, bigrams = grid.count(documents, sampling.fan_out)

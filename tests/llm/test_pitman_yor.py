@@ -12,9 +12,9 @@ import pytest
 from shopgrade.llm.pitman_yor import Sampling, fit_pitman_yor
 from shopgrade.llm.runs import perplexities
 from shopgrade.llm.seating import Prior
-from tests.bruteforce.values import column_sum, groups
+from tests.bruteforce.values import column_sum
 from tests.helpers import assert_same_rows, rows_of, values_of
-from tests.llm.corpus import ODD_ROWS, corpus, numbered, table_rows
+from tests.llm.corpus import ODD_ROWS, corpus, document, numbered, table_rows
 
 PRIOR = Prior()
 WORDS = [f"w{rank}" for rank in range(30)]
@@ -37,10 +37,10 @@ def skewed_text(seed):
 def expected_counts(training, rows):
     counts = Counter(token for row in training for token in tokens_of(row["text"]))
     total, mass = counts.total(), counts.total() + 0.1 * (len(counts) + 1)
-    for doc_id, parts in groups(rows, "doc_id").items():
-        tokens = [token for row in parts for token in tokens_of(row["text"])]
+    for row in rows:
+        tokens = tokens_of(row["text"])
         yield {
-            "doc_id": doc_id,
+            "doc_id": row["doc_id"],
             "n_tokens": len(tokens),
             "n_known": sum(token in counts for token in tokens),
             "train_tokens": total,
@@ -145,6 +145,16 @@ def test_odd_rows_are_counted_exactly_however_they_are_partitioned(odd):
     assert_same_rows(again, rows_of(scores))
 
 
+def test_a_score_does_not_depend_on_other_rows_with_the_same_id(spark, model):
+    texts = ["w0 w1", "w0 w0 w2 w1"]
+    rows = numbered(texts) + [document(doc_id, text) for doc_id in (None, 7, 7, 7) for text in texts]
+    scored = rows_of(model.score(corpus(spark, rows)))
+    alone = {texts[row["doc_id"]]: row for row in scored if row["doc_id"] in (0, 1)}
+    assert Counter((row["doc_id"], row["n_tokens"], round(row["score"], 9)) for row in scored) == Counter(
+        (row["doc_id"], len(tokens_of(row["text"])), round(alone[row["text"]]["score"], 9)) for row in rows
+    )
+
+
 def test_a_model_of_nothing_is_sure_of_everything(spark, empty):
     model = fit_pitman_yor(empty, QUICK)
     assert model.score(empty).isEmpty()
