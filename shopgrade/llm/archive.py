@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from shopgrade.llm.runtime import empty_folder, store, whole_text
 from shopgrade.llm.warc import base32_sha1, header_field
 from shopgrade.operators.relational import salted_join
+from shopgrade.session import shuffle_partitions
 
 # The profile of a revisit record whose payload equals that of an earlier record, from the WARC 1.1 standard.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _MANY_RECORDS = 256
+_REPEATS_PER_BATCH = 2**16
 
 
 def _sha256(payload: Column) -> Column:
@@ -75,7 +77,7 @@ def archive_records(records: DataFrame, folder: str) -> Archive:
 
 
 def _record_id(page: Column) -> Column:
-    """A name-based UUID of a page's id, address and payload, so that a rerun writes the same records."""
+    """A name-based UUID of a page's id, address, repeat and payload, so that a rerun writes the same records."""
     digits = F.md5(F.concat(F.to_json(page), F.hex("sha256")))
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
@@ -86,6 +88,19 @@ def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
     return F.concat_ws("\r\n", F.lit(first_line), *lines, F.lit("\r\n"))
 
 
+def _with_repeats(counted: DataFrame) -> DataFrame:
+    """Turn each capture into `count` rows, numbered in `page.repeat`. Many tasks share the repeats of one capture."""
+    count, first = F.col("count"), F.col("first")
+    repeats = (
+        counted.where(count > 1)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), count - 1, F.lit(_REPEATS_PER_BATCH))))
+        .repartition(shuffle_partitions(counted.sparkSession), "page", "first")
+        .withColumn("repeat", F.explode(F.sequence(first, F.least(first + _REPEATS_PER_BATCH, count) - 1)))
+    )
+    numbered = counted.withColumn("repeat", F.lit(0)).unionByName(repeats.drop("first"))
+    return numbered.withColumn("page", F.col("page").withField("repeat", F.col("repeat"))).drop("count", "repeat")
+
+
 def _page_headers(captures: DataFrame, captured_at: datetime) -> DataFrame:
     """Describe the first `page` with each payload as a response, and the others as revisits of it."""
     originals = captures.groupBy("sha256").agg(F.min("page").alias("original"))
@@ -121,8 +136,8 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime) -> Archi
 
     The payload is the HTML in UTF-8, and empty if that is null. Of the pages with one payload, that with the smallest
     id is a response, and the others are revisits that refer to it. Null ids rank last, and equal ids by their address.
-    Rows that agree in all three columns are one page. White space in an address is percent-encoded, so it can't break
-    the header, and a null or empty address is `about:blank`. An empty table gives an empty archive.
+    Each repeat of a row is a revisit with a record id of its own. White space in an address is percent-encoded, so it
+    can't break the header, and a null or empty address is `about:blank`. An empty table gives an empty archive.
     """
     folder = empty_folder(pages.sparkSession, folder)
     payload = whole_text("html").cast("binary")
@@ -136,7 +151,8 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime) -> Archi
         F.octet_length(payload).alias("size"),
     )
     payloads = _store_payloads(pages.select(payload.alias("payload")), folder)
-    return Archive(store(_page_headers(store(captures.distinct()), captured_at), f"{folder}/headers"), payloads)
+    numbered = _with_repeats(store(captures.groupBy(*captures.columns).count()))
+    return Archive(store(_page_headers(numbered, captured_at), f"{folder}/headers"), payloads)
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -154,12 +170,13 @@ def index_pages(records: DataFrame) -> DataFrame:
             F.coalesce(header_field("WARC-Refers-To"), header_field("WARC-Record-ID")).alias("holder"),
             F.octet_length("payload").cast("bigint").alias("size"),
             base32_sha1(F.col("payload")).alias("digest"),
+            F.hash("header").alias("salt"),
         )
     )
     kind = F.col("record_type")
     responses = entries.where(kind == "response").groupBy("holder")
     held = responses.agg(F.min(F.struct("page_id", "size", "digest")).alias("held"))
-    return salted_join(entries.where(kind.isin("response", "revisit")), held, ["holder"], "page_id", "left").select(
+    return salted_join(entries.where(kind.isin("response", "revisit")), held, ["holder"], "salt", "left").select(
         "page_id",
         F.col("held.size").alias("payload_bytes"),
         F.col("held.digest").alias("payload_digest"),

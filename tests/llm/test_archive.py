@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.llm.archive import Archive, archive_pages, archive_records, index_pages
 from shopgrade.llm.runs import archive_index
-from shopgrade.llm.warc import parse_records, read_warc, write_warc
+from shopgrade.llm.warc import header_field, parse_records, read_warc, write_warc
 from tests.helpers import assert_same_rows, frame, utc, values_of
 from tests.llm.corpus import table_rows, with_clashing_columns
 
@@ -79,17 +79,27 @@ def test_odd_pages_make_the_round_trip(spark, tmp_path):
     pages = [(5, "http://a.example/ x\r\nWARC-Type: revisit", "é" * 700_000)]
     pages += [(4, None, None), (6, "", ""), (None, "u", "<p>")]
     pages += [(key, f"http://b.example/{key}", "<p>") for key in range(300, 7, -1)]
-    rows = with_clashing_columns(frame(spark, PAGE_COLUMNS, pages + pages[:2])).withColumn("payload", F.lit(1))
+    pages += pages[:2]
+    rows = with_clashing_columns(frame(spark, PAGE_COLUMNS, pages)).withColumn("payload", F.lit(1))
     archive = archive_pages(rows, str(tmp_path / "archive"), utc("2024-03-01"))
     write_warc(archive.records(), str(tmp_path / "files"))
     index = index_pages(read_warc(spark, str(tmp_path / "files")))
 
     assert archive.payloads.count() == 2
     assert_same_rows(index.drop("url"), expected_index({"page_id": key, "html": html} for key, _, html in pages))
-    addresses = [("about:blank",), ("about:blank",), ("http://a.example/%20x%0D%0AWARC-Type:%20revisit",)]
+    addresses = [("about:blank",)] * 3 + [("http://a.example/%20x%0D%0AWARC-Type:%20revisit",)] * 2
     assert values_of(index.where("page_id < 7"), "url") == addresses
 
 
+def test_every_repeat_of_a_row_is_a_revisit_of_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shopgrade.llm.archive._REPEATS_PER_BATCH", 4)
+    pages = frame(spark, PAGE_COLUMNS, [(1, "http://a.example/", "<p>")] * 10)
+    records = archive_pages(pages, str(tmp_path / "archive"), utc("2024-03-01")).records()
+    kinds, ids = zip(*records.select(header_field("WARC-Type"), header_field("WARC-Record-ID")).collect(), strict=True)
+    assert Counter(kinds) == {"response": 1, "revisit": 9}
+    assert len(set(ids)) == 10
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     archive = archive_pages(frame(spark, PAGE_COLUMNS, []), str(tmp_path / "archive"), utc("2024-03-01"))
     write_warc(archive.records(), str(tmp_path / "files"))
