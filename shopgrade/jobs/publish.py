@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from shopgrade.concurrency import run_together
 from shopgrade.gold import GOLD_TABLES, GoldTable, StoredGold
-from shopgrade.jobs.transform import run_together
 from shopgrade.operators.relational import union_all
 from shopgrade.storage.location import Location
 from shopgrade.storage.tasks import new_file, ship_library
@@ -66,7 +66,7 @@ def read_published(spark: SparkSession, place: str, table: GoldTable) -> DataFra
     return spark.read.schema(columns).parquet(f"{place}/{table.name}")
 
 
-def publish(spark: SparkSession, gold_path: str, place: str) -> DataFrame:
+def publish(spark: SparkSession, gold_path: str, place: str) -> None:
     """Bring the plain copies of all eight gold tables in `place` up to date, writing only what has changed.
 
     A place that holds anything else under a table's name is refused.

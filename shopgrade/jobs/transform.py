@@ -1,13 +1,12 @@
 """Loading snapshots into the gold tables."""
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopgrade.concurrency import run_together
 from shopgrade.functions.numbers import or_zero
 from shopgrade.gold import GOLD_TABLES, PAID_SALES_MONTHLY, GoldTable, StoredGold, tables_of, version_precedence
 from shopgrade.operators.digest import digest, extracted, is_accepted
@@ -18,13 +17,6 @@ from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, snapshot_path
 from shopgrade.storage.scratch import materialize
 
 
-def run_together(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
-    """Submit independent writes at once, so that small tables don't leave the cluster idle. Any failure is raised."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]:
-            outcome.result()
-
-
 def digest_for_loading(
     objects: DataFrame, tables: Sequence[GoldTable] = GOLD_TABLES, versions: DataFrame | None = None
 ) -> DataFrame:
