@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopgrade.concurrency import run_together
 from shopgrade.config import ScoringOptions
 from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, DerivedGold, GoldTable, StoredGold
 from shopgrade.jobs.transform import load_snapshots
@@ -90,10 +91,17 @@ class Portfolio:
 
     def signals(self, overlays: bool = False, since: date | None = OPTIONS.lookback_start) -> Signals:
         """Everything that scoring reads. No snapshot is parsed for more than one purpose."""
-        signals = Signals.from_gold(DerivedGold(self.digests(*_SCORING_EXTRACTS)), self.table("ga_daily"), since)
-        if overlays:
-            return signals.with_overlays(materialize(digest_newest(self.objects, OVERLAY_EXTRACTS)))
-        return signals
+
+        def from_gold() -> Signals:
+            return Signals.from_gold(DerivedGold(self.digests(*_SCORING_EXTRACTS)), self.table("ga_daily"), since)
+
+        def newest() -> DataFrame:
+            return materialize(digest_newest(self.objects, OVERLAY_EXTRACTS))
+
+        if not overlays:
+            return from_gold()
+        signals, digests = run_together(self.spark, [from_gold, newest])
+        return signals.with_overlays(digests)
 
     def history(self, days: Sequence[date]) -> DataFrame:
         """The scores on each of the given days, from what was known then."""
