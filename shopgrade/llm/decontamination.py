@@ -4,11 +4,15 @@ Items and documents are reduced to templates, and the hashes of all their window
 document shares with an item at one offset form an alignment. It counts if it covers enough of the item and fills the
 slots consistently: what was one value in the item is one value in the document, and different values stay different.
 
+Every window with a literal word is a *seed*, which can start an alignment. A window of slots alone would match every
+list of numbers at every offset, so it is compared only at the offsets that seeds have found.
+
 A second reading without slots goes through the same join. It finds copies in which names can't be seen, as in capitals
 throughout, and items that are too short or too full of numbers for their template to say anything.
 """
 
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +27,10 @@ from shopgrade.operators.relational import salted_join
 from shopgrade.storage.scratch import scratch_folder, temporary_results
 
 _WINDOW_COLUMNS = (
-    "id bigint, content bigint, templated boolean, hash bigint, position int, length int, fillers array<bigint>"
+    "id bigint, content bigint, templated boolean, hash bigint, position int, length int, fillers array<bigint>, "
+    "literal_words int"
 )
+_ALIGNMENT = ("id", "content", "item_id", "item_content", "templated", "item_length", "offset")
 _SIEVE_BITS_PER_WINDOW = 1024
 _LARGEST_SIEVE_BITS = 2**28
 _SIEVE_SHIFTS = (0, 32)
@@ -34,9 +40,10 @@ _SIEVE_SHIFTS = (0, 32)
 class Evidence:
     """What it takes to call a document contaminated.
 
-    Shared windows of `window` tokens must cover `min_tokens` of an item, or else the share `min_coverage` of it. An
-    item shorter than a window must occur whole and word for word, and one below `min_item_tokens` can't be told from
-    ordinary text. `min_consistency` is the least share of the slots' pairings that is one to one.
+    Shared windows of `window` tokens must cover `min_tokens` of an item, or else the share `min_coverage` of it, and
+    `min_literal_words` of the covered tokens must not be slots. An item or template shorter than a window must occur
+    whole, and with fewer than `min_item_tokens` literal words it can't be told from ordinary text. `min_consistency`
+    is the least share of the slots' pairings that is one to one.
     """
 
     window: int = 8
@@ -44,12 +51,13 @@ class Evidence:
     min_coverage: float = 0.7
     min_item_tokens: int = 4
     min_consistency: float = 0.8
+    min_literal_words: int = 3
 
 
 def _windows(
     chunk: pa.RecordBatch, reading: Reading, templated: bool, width: int, sieve: np.ndarray | None
 ) -> pa.Table:
-    """The windows of a reading in which at most half of the tokens are slots, and which pass the sieve if given."""
+    """The windows of a reading that pass the sieve if given, from the texts that have a seed among those."""
     hashes, firsts = window_hashes(reading.symbols, reading.bounds, width)
     hashes = hashes.view(np.int64)
     for shift in () if sieve is None else _SIEVE_SHIFTS:
@@ -58,6 +66,7 @@ def _windows(
         hashes, firsts = hashes[passed], firsts[passed]
     fillers = reading.fillers[firsts[:, None] + np.arange(width)].view(np.int64)
     text = np.searchsorted(reading.bounds, firsts, side="right") - 1
+    literal_words = width - np.count_nonzero(fillers, axis=1)
     columns = {
         "id": chunk["id"].take(text),
         "content": chunk["content"].take(text),
@@ -66,19 +75,21 @@ def _windows(
         "position": firsts - reading.bounds[text],
         "length": np.diff(reading.bounds)[text],
         "fillers": pa.ListArray.from_arrays(np.arange(len(text) + 1) * width, fillers.ravel()),
+        "literal_words": literal_words,
     }
-    return pa.table(columns).filter(2 * np.count_nonzero(fillers, axis=1) <= width)
+    return pa.table(columns).filter(np.isin(text, text[literal_words > 0]))
 
 
 def _all_windows(
-    texts: DataFrame, id_column: str, window: int, shorter: list[int], sieve: np.ndarray | None = None
+    texts: DataFrame, id_column: str, shapes: list[tuple[bool, int]], sieve: np.ndarray | None = None
 ) -> DataFrame:
-    """Both readings' windows of `window` tokens, and the literal ones of the `shorter` widths."""
+    """The windows of the given `shapes`, each of which says whether it is templated and how wide it is."""
 
     def kernel(chunk: pa.RecordBatch) -> dict:
         literal, template = readings(chunk["text"].to_pylist())
-        parts = [_windows(chunk, literal, False, width, sieve) for width in (window, *shorter)]
-        table = pa.concat_tables([*parts, _windows(chunk, template, True, window, sieve)])
+        table = pa.concat_tables(
+            _windows(chunk, template if templated else literal, templated, width, sieve) for templated, width in shapes
+        )
         return {name: table[name].combine_chunks() for name in table.column_names}
 
     rows = texts.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64("text").alias("content"), "text")
@@ -96,15 +107,31 @@ def _sieve(items: DataFrame) -> np.ndarray:
     return sieve
 
 
+def _shared_windows(found: DataFrame, items: DataFrame) -> DataFrame:
+    """The seeds that documents share with items, and the windows of slots that they share at a seed's `offset`."""
+    renamed = {name: f"item_{name}" for name in ("id", "content", "position", "length", "fillers")}
+    items, is_seed = items.withColumnsRenamed(renamed), F.col("literal_words") > 0
+    columns = [*_ALIGNMENT, "item_position", "item_fillers", "fillers"]
+    seeds = salted_join(found.where(is_seed), items.where(is_seed), ["templated", "hash"], spread_by="id")
+    seeds = store(seeds.withColumn("offset", F.col("position") - F.col("item_position")).select(*columns))
+
+    stretches = items.where(~is_seed).select("item_content", "item_position", "item_fillers", "hash").distinct()
+    seeded = seeds.where("templated").select(*_ALIGNMENT).distinct()
+    # Within a struct, null ids equal each other.
+    document = F.struct("id", "content")
+    expected = salted_join(seeded, stretches, ["item_content"], spread_by="id").withColumns(
+        {"document": document, "position": F.col("item_position") + F.col("offset")}
+    )
+    present = found.where(~is_seed).select(document.alias("document"), "position", "hash", "fillers")
+    return seeds.unionByName(expected.join(present, ["document", "position", "hash"]).select(*columns))
+
+
 def _alignments(found: DataFrame, items: DataFrame) -> DataFrame:
     """Join the windows and measure each alignment. An alignment has at most as many windows as its item."""
-    renamed = {name: f"item_{name}" for name in ("id", "content", "position", "length", "fillers")}
-    joined = salted_join(found, items.withColumnsRenamed(renamed), ["templated", "hash"], spread_by="id")
     paired = F.transform(
         "item_fillers", lambda was, k: record(at=F.col("item_position") + k, was=was, now=F.get("fillers", k))
     )
-    offset = (F.col("position") - F.col("item_position")).alias("offset")
-    aligned = joined.groupBy("id", "content", "item_id", "item_content", "templated", "item_length", offset).agg(
+    aligned = _shared_windows(found, items).groupBy(*_ALIGNMENT).agg(
         F.array_distinct(F.flatten(F.collect_list(paired))).alias("tokens")
     )
 
@@ -120,6 +147,8 @@ def _alignments(found: DataFrame, items: DataFrame) -> DataFrame:
         "item_id",
         (F.size("tokens") / F.col("item_length")).alias("coverage"),
         F.size("tokens").alias("matched_tokens"),
+        "templated",
+        (F.size("tokens") - F.size(slots)).alias("literal_words"),
         F.size(F.filter(slots, lambda slot: slot["was"] != slot["now"])).alias("changed_slots"),
         F.coalesce(F.try_divide(one_to_one, pairings), F.lit(1.0)).alias("consistency"),
     )
@@ -136,16 +165,20 @@ def find_benchmark_matches(documents: DataFrame, benchmark: DataFrame, evidence:
     folder = scratch_folder(documents.sparkSession)
     with temporary_results():
         width = F.size("fillers")
-        items = _all_windows(benchmark, "item_id", evidence.window, [*range(evidence.min_item_tokens, evidence.window)])
-        items = store(items.where(width == F.least("length", F.lit(evidence.window))).distinct())
-        shorter = [row[0] for row in items.where(width < evidence.window).select(width).distinct().collect()]
-        found = store(_all_windows(documents, "doc_id", evidence.window, shorter, _sieve(items)).distinct())
+        widths = [*range(evidence.min_item_tokens, evidence.window), evidence.window]
+        items = _all_windows(benchmark, "item_id", list(product((False, True), widths)))
+        is_whole = (width == F.col("length")) & (F.col("literal_words") >= evidence.min_item_tokens)
+        items = store(items.where((width == evidence.window) | is_whole).distinct())
+        shorter = items.where(width < evidence.window).select("templated", width).distinct().collect()
+        shapes = [(False, evidence.window), (True, evidence.window), *map(tuple, shorter)]
+        found = store(_all_windows(documents, "doc_id", shapes, _sieve(items)).distinct())
 
         enough = (F.col("matched_tokens") >= evidence.min_tokens) | (F.col("coverage") >= evidence.min_coverage)
+        worded = ~F.col("templated") | (F.col("literal_words") >= evidence.min_literal_words)
         best = F.max(F.struct("coverage", (-F.col("changed_slots")).alias("sameness"), "matched_tokens"))
         matches = (
             _alignments(found, items)
-            .where(enough & (F.col("consistency") >= evidence.min_consistency))
+            .where(enough & worded & (F.col("consistency") >= evidence.min_consistency))
             .groupBy("doc_id", "content", "item_id")
             .agg(
                 best["coverage"].alias("coverage"),

@@ -49,6 +49,39 @@ def test_items_are_found_just_where_they_are(report, case):
     assert (row["contaminated"], row["item_ids"], row["reparameterised"]) == (bool(items), items, changed)
 
 
+def test_items_rich_in_slots_are_matched_over_their_whole_template(spark):
+    run = "{0} ran {1} km on Monday, {2} km on Tuesday and {3} km on Friday. How far did {0} run?"
+    weights = "{} has {} kg, {} {} kg, {} {} kg and {} {} kg, {} {} kg together"
+    mean, short = "find the mean of {}", "How many apples are in {} baskets?"
+
+    def numbers(first, count=20):
+        return ", ".join(map(str, range(first, first + count)))
+
+    originals = [
+        run.format("Tom", 5, 7, 9),
+        weights.format("Tom", 1, "Ana", 2, "Li", 3, "Jo", 4, "Max", 5),
+        mean.format(numbers(1)),
+        short.format(12),
+    ]
+    cases = [
+        (run.format("Eva", 3, 4, 6), [0], 1),
+        (run.format("Eva", 3, 4, 6).partition(".")[0], [0], 0.75),
+        (weights.format("Eva", 9, "Bo", 8, "Al", 7, "Ida", 6, "Kim", 11), [1], 1),
+        (mean.format(numbers(50)), [2], 1),
+        (short.format(7), [3], 1),
+        (mean.format(", ".join(["7"] * 20)), [], 0),
+        (f"{mean.format(numbers(50, 4))} {'or ' * 20} {numbers(50)}", [], 0),
+        (f"a table of {numbers(50)}", [], 0),
+    ]
+    benchmark = frame(spark, ITEM_COLUMNS, list(enumerate(originals)))
+    documents = corpus(spark, numbered([f"it says {text} so far" for text, *_ in cases]))
+    found = values_of(contamination_report(documents, benchmark), "doc_id", "item_ids", "coverage")
+    assert found == [(doc_id, items, coverage) for doc_id, (_, items, coverage) in enumerate(cases)]
+    without_ids = frame(spark, "doc_id bigint, text string", [(None, text) for text, *_ in cases])
+    kept = {row["text"] for row in rows_of(drop_contaminated(without_ids, benchmark))}
+    assert kept == {text for text, items, _ in cases if not items}
+
+
 def test_odd_rows_of_both_tables(spark, odd):
     tail = " ".join(ODD_ROWS[5]["text"].split()[-20:])
     items = [(1, tail), (1, tail), (None, prose(9, 40)), (2, prose(10, 30)), (3, None), (4, "")]
