@@ -24,13 +24,12 @@ _Weights = dict[str, np.ndarray]
 class Training:
     """How the classifier is fitted.
 
-    The sample is at most `max_documents` labelled documents, chosen by a hash of their id, with at most `max_passages`
-    evenly spaced passages of each. Scoring has no such bounds. `label_noise` is the share of labels assumed to be
-    wrong; the model is not pushed to learn those by heart.
+    The sample is at most `max_documents` labelled documents, chosen by a hash of their id, with every passage of each:
+    any one of them may be what explains the label. `label_noise` is the share of labels assumed to be wrong; the model
+    is not pushed to learn those by heart.
     """
 
     max_documents: int = 4000
-    max_passages: int = 32
     label_noise: float = 0.05
     encoding_size: int = 32
     attention_size: int = 16
@@ -161,10 +160,9 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
     id count once. Without any usable label, every text that is not blank scores 0.5.
     """
 
-    def thinned_bags(texts: pa.Array) -> pa.Array:
+    def whole_bags(texts: pa.Array) -> pa.Array:
         features, bounds = passage_features(texts)
-        bags = np.split(features, bounds[1:-1])
-        return pa.array([bag[:: -(-len(bag) // training.max_passages) or 1].tobytes() for bag in bags], pa.binary())
+        return pa.array([bag.tobytes() for bag in np.split(features, bounds[1:-1])], pa.binary())
 
     sample = (
         labels.where(F.col("quality").isin(0, 1))
@@ -178,7 +176,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, training: Trainin
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "label")
-        .agg(F.max(text_function(thinned_bags, "binary", "text")).alias("bag"))
+        .agg(F.max(text_function(whole_bags, "binary", "text")).alias("bag"))
         .where(F.octet_length("bag") > 0)
         .toArrow()
         .sort_by("doc_id")

@@ -49,6 +49,14 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(spark, model)
     assert sum(spoilt["attention"]) == pytest.approx(1) and spoilt["attention"][39] > 0.5
 
 
+def test_fitting_sees_the_one_bad_passage_of_a_long_text(spark):
+    texts = [article(seed, 34, spoilt=None if seed % 2 else 33) for seed in range(44)]
+    labels = frame(spark, LABEL_COLUMNS, [(seed, seed % 2) for seed in range(32)])
+    documents = corpus(spark, numbered(texts))
+    model = fit_quality_model(documents, labels, Training(batch_documents=16))
+    assert values_of(model.keep_good(documents.where("doc_id >= 32")), "doc_id") == [(k,) for k in range(33, 44, 2)]
+
+
 def test_odd_rows_are_each_scored_and_blank_ones_rejected(odd, model):
     scored = rows_of(model.score(odd))
     assert len(scored) == len(ODD_ROWS)
