@@ -6,6 +6,9 @@ it, after an escape from each longer one that is in the tree. The counts are fro
 the few bytes before it, and each distinct such *gram* of a chunk is costed once.
 
 A gram is an integer: a leading 1, then its bytes, the predicted one last. Shifted by a byte, it names its context.
+
+The commonest contexts go to every executor. If there are too many for that, the rarer ones stay in a table that is
+joined with the texts' grams, which gives the same code lengths.
 """
 
 from dataclasses import dataclass
@@ -17,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopgrade.llm.runtime import map_chunks, store, text_function
-from shopgrade.llm.words import look_up, text_bytes
-from shopgrade.storage.scratch import temporary_results
+from shopgrade.llm.runtime import map_chunks, store, text_function, whole_text
+from shopgrade.llm.words import look_up, owners, text_bytes
+from shopgrade.operators.relational import evaluate_once, salted_join
+from shopgrade.storage.scratch import scratch_folder, temporary_results
 
 UNDETERMINED = "und"
 
@@ -90,10 +94,11 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A context tree for each language, in the order of their names."""
+    """A context tree for each language, in the order of their names, and the `rare` contexts beyond them, if any."""
 
     order: int
     trees: dict[str, ContextTree]
+    rare: DataFrame | None = None
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add `lang_pred`, `score` and `bits` to every row, replacing columns of those names.
@@ -102,11 +107,13 @@ class LanguageIdentifier:
         equal priors. Of languages that tie, the first by name wins. A text that is null or has no letter is `und`,
         with a score of 0 and null bits, and so is every text if no language was learned.
         """
+        if self.rare is not None:
+            return self._identify_by_join(documents)
         result = text_function(self._identify, "lang_pred string, score double, bits double", "text", _CHUNK_BYTES)
         return documents.withColumns({name: result[name] for name in ("lang_pred", "score", "bits")})
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each text, by row, takes in each language, by column."""
+        """The bits that each text, by row, takes in each language, by column, under the `trees` alone."""
         grams, bounds = _grams(texts, self.order)
         encoded = grams.dictionary_encode()
         distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
@@ -127,6 +134,52 @@ class LanguageIdentifier:
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
+    def _identify_by_join(self, documents: DataFrame) -> DataFrame:
+        common = LanguageIdentifier(self.order, self.trees)
+
+        def in_trees(texts: pa.Array) -> pa.Array:
+            lengths, unknown = common.code_lengths(texts), pc.invert(pc.match_substring_regex(texts, r"\pL"))
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * lengths.shape[1], lengths.ravel(), mask=unknown)
+
+        names, lengths, shortest = F.lit(list(self.trees)), F.col("_lengths"), F.col("_shortest")
+        whole = F.zip_with("_common", names, lambda bits, name: bits + F.zeroifnull(F.try_element_at("_rare", name)))
+        keyed = documents.withColumns(
+            {
+                "_common": text_function(in_trees, "array<double>", "text", _CHUNK_BYTES),
+                "_content": F.xxhash64(whole_text()),
+            }
+        )
+        joined = keyed.join(self._rare_bits(documents), F.col("_content") == F.col("_costed"), "left")
+        odds = F.aggregate(lengths, F.lit(0.0), lambda total, bits: total + F.pow(2, shortest - bits))
+        best = F.coalesce(F.get(names, F.array_position(lengths, shortest).cast("int") - 1), F.lit(UNDETERMINED))
+        columns = {"lang_pred": best, "score": F.zeroifnull(1 / odds), "bits": shortest}
+        costed = evaluate_once(joined, _lengths=whole).withColumn("_shortest", F.array_min(lengths))
+        return costed.withColumns(columns).drop("_common", "_content", "_costed", "_rare", "_lengths", "_shortest")
+
+    def _rare_bits(self, documents: DataFrame) -> DataFrame:
+        """For the hash `_costed` of each distinct text, the bits that `_rare` contexts add to it, by language."""
+        order, gram, total = self.order, F.col("gram"), F.sum("bits").alias("bits")
+
+        def tally(chunk: pa.RecordBatch) -> dict:
+            grams, bounds = _grams(chunk["text"], order)
+            pairs = pa.table({"_costed": chunk["_costed"].take(owners(bounds)), "gram": grams})
+            counted = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+            return {name: counted[name].combine_chunks() for name in counted.column_names}
+
+        texts = documents.select(F.xxhash64(whole_text()).alias("_costed"), whole_text().alias("text")).distinct()
+        suffixes = [_suffix(gram, depth) for depth in range(1, order + 1)]
+        keys = F.explode(F.array(*suffixes, *[-F.shiftright(suffix, 8) for suffix in suffixes])).alias("key")
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "bits"))).alias("_rare")
+        folder = scratch_folder(documents.sparkSession)
+        with temporary_results():
+            uses = store(map_chunks(texts, tally, "_costed bigint, gram bigint, count_all bigint"))
+            steps = salted_join(uses.select(gram).distinct().select(gram, keys), self.rare, ["key"], spread_by="gram")
+            costs = store(steps.groupBy(gram, "lang").agg(total).groupBy(gram).agg(by_language))
+            costed = salted_join(uses, costs, ["gram"], spread_by="_costed")
+            each = costed.select("_costed", "count_all", F.explode("_rare").alias("lang", "bits"))
+            sums = each.withColumn("bits", F.col("count_all") * F.col("bits")).groupBy("_costed", "lang").agg(total)
+            return store(sums.groupBy("_costed").agg(by_language), folder)
+
 
 def _gram_counts(documents: DataFrame, order: int) -> DataFrame:
     """Count the grams of all depths in each language. Chunks are counted in their task before anything is shuffled."""
@@ -149,10 +202,10 @@ def _gram_counts(documents: DataFrame, order: int) -> DataFrame:
     return summed.withColumn("gram", F.explode(suffixes)).groupBy("lang", "gram").agg(total)
 
 
-def _commonest_contexts(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Keep whole contexts, from the commonest within their language down, while there are at most `max_grams` grams.
+def _split_contexts(counts: DataFrame, max_grams: int) -> tuple[DataFrame, DataFrame | None]:
+    """The counts of the whole contexts that are commonest within their language, up to `max_grams`, and any others.
 
-    No context is commoner than its parent, so what is kept is a tree, and every language keeps its root.
+    No context is commoner than its parent, so the first part is a tree, and it holds every language's root.
     """
     context = F.shiftright("gram", 8)
     sizes = counts.where(context == _ROOT).groupBy("lang").agg(F.sum("count").alias("size"))
@@ -164,22 +217,49 @@ def _commonest_contexts(counts: DataFrame, max_grams: int) -> DataFrame:
     histogram = sorted(graded.groupBy("rarity").count().collect())
     fitting = np.searchsorted(np.cumsum([grams for _, grams in histogram]), max_grams, side="right")
     rarest = max((level for level, _ in histogram[:fitting]), default=-1)
-    return graded.where(F.col("rarity") <= rarest).select(*counts.columns)
+    is_common = F.col("rarity") <= rarest
+    common, rare = (graded.where(part).select(*counts.columns) for part in (is_common, ~is_common))
+    return common, rare if fitting < len(histogram) else None
+
+
+def _added_bits(rare: DataFrame, counts: DataFrame, order: int) -> DataFrame:
+    """The `bits` that each rare context of a `lang` adds to the cost that a byte has in the context's parent.
+
+    Every byte pays the escape, whose `key` is the negated context. One that the context has seen also has its gram as
+    a key, which gives back the escape and the cost in the parent, and charges the cost in the context itself.
+    """
+    gram, context = F.col("gram"), F.shiftright("gram", 8)
+    siblings = Window.partitionBy("lang", context)
+    escapes = F.count("*").over(siblings)
+    total = F.sum("count").over(siblings) + escapes
+    probability = F.col("count") / total
+    parents = counts.select("lang", gram.alias("parent"), probability.alias("in_parent"))
+    parent = F.coalesce(*[F.when(gram >= 256 ** (depth + 2), _suffix(gram, depth)) for depth in reversed(range(order))])
+    escape_bits = -F.log2(escapes / total / (1 - F.sum("in_parent").over(siblings)))
+    costed = rare.withColumn("parent", parent).join(parents, ["lang", "parent"])
+    costed = costed.withColumns({"escape": escape_bits, "change": F.log2(F.col("in_parent") / probability)})
+    seen = costed.select("lang", gram.alias("key"), (F.col("change") - F.col("escape")).alias("bits"))
+    return seen.unionByName(costed.groupBy("lang", (-context).alias("key")).agg(F.max("escape").alias("bits")))
 
 
 def fit_language_identifier(documents: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageIdentifier:
     """Count contexts of up to `order` bytes in every whole text whose `lang` is not null.
 
-    The model that goes to the executors holds at most `max_grams` counts. Beyond that, the rarest contexts are left
-    out and their bytes are coded in shorter ones. Repeated rows count as often as they occur, and a language that has
-    only empty texts is not learned.
+    The model that goes to the executors holds at most `max_grams` counts. Beyond that, the rarest contexts are stored
+    and joined, which is slower but changes no result. Repeated rows count as often as they occur, and a language that
+    has only empty texts is not learned.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"order must lie between 0 and {_HIGHEST_ORDER}")
+    folder = scratch_folder(documents.sparkSession)
     with temporary_results():
-        kept = _commonest_contexts(store(_gram_counts(documents, order)), max_grams).toArrow().sort_by("gram")
+        counts = store(_gram_counts(documents, order))
+        common, rare = _split_contexts(counts, max_grams)
+        kept = common.toArrow().sort_by("gram")
+        if rare is not None:
+            rare = store(_added_bits(rare, counts, order), folder)
     trees = {}
     for language in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], language))
         trees[language] = ContextTree.from_counts(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageIdentifier(order, trees)
+    return LanguageIdentifier(order, trees, rare)

@@ -64,6 +64,22 @@ def test_a_pruned_tree_is_within_its_bound_and_still_a_code(labelled):
             assert np.exp2(-tree.bits(grams)).sum() == pytest.approx(1)
 
 
+def test_contexts_beyond_the_bound_are_costed_exactly(spark, labelled, odd, empty):
+    texts = [prose(4, 60, "abcdé"), "a", "a", "cd", prose(5, 60, "cdefñ"), "z漢 abz", TRAINING["aa"][0]]
+    bounded = fit_language_identifier(labelled, ORDER, max_grams=600)
+    found = values_of(bounded.identify(corpus(spark, numbered(texts))), "doc_id", "lang_pred", "score", "bits")
+    for text, (_, language, *figures) in zip(texts, found, strict=True):
+        lengths = {name: code_length(training, text) for name, training in TRAINING.items()}
+        shortest = min(lengths.values())
+        assert language == min(lengths, key=lengths.get)
+        assert figures == pytest.approx([1 / sum(2 ** (shortest - bits) for bits in lengths.values()), shortest])
+
+    whole = fit_language_identifier(labelled, ORDER)
+    found, expected = (rows_of(model.identify(odd).orderBy("doc_id", "text")) for model in (bounded, whole))
+    assert found == [row | {name: pytest.approx(row[name]) for name in ("score", "bits")} for row in expected]
+    assert bounded.identify(empty).isEmpty()
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     identifier = fit_language_identifier(corpus(spark, [document(0, "same", "zz"), document(1, "same", "aa")]))
     assert values_of(identifier.identify(corpus(spark, numbered(["sam"]))), "lang_pred", "score") == [("aa", 0.5)]
