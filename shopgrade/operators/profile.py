@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import record
+from shopgrade.functions.arrays import let, record
 from shopgrade.functions.text import looked_up
-from shopgrade.functions.variants import is_array, is_object, parse_document
+from shopgrade.functions.variants import is_array, is_document, is_object, parse_document
 from shopgrade.operators.relational import evaluate_once, union_all
-from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots, with_bodies
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, with_bodies
 from shopgrade.storage.scratch import materialize
 
 # Objects whose keys are data, such as days, and not field names.
@@ -19,6 +19,14 @@ _LEVELS_PER_PASS = 8
 _SCALAR_INITIALS = {'"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 _SNAPSHOT = (*VERSION_KEY, "platform")
 
+# Stands in for the type of a document that is too large for one VARIANT.
+_OVERSIZED = "oversized"
+_CONTAINER_INITIALS = {"{": "object", "[": "array"}
+
+# The next string that is not a key, and as a group all that comes before it.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|{_STRING}\s*+:)*+){_STRING}'
+
 
 def _json_type(value: Column) -> Column:
     initial = F.substring(F.to_json(value), 1, 1)
@@ -26,6 +34,10 @@ def _json_type(value: Column) -> Column:
     return F.when(is_object(value), "object").when(is_array(value), "array").otherwise(scalar)
 
 
+def _member_step(key: Column) -> Column:
+    return F.concat(F.lit("."), F.when(F.col("path").isin(*_MAP_PATHS), "*").otherwise(key))
+
+
 def _descend(values: DataFrame) -> DataFrame:
     """Give each row with a `value` its `json_type` instead, and add a row for each of the value's children."""
     path, value, kind = F.col("path"), F.col("value"), F.col("json_type")
@@ -34,7 +46,7 @@ def _descend(values: DataFrame) -> DataFrame:
         return record(path=F.concat(path, step), json_type=F.lit(None).cast("string"), value=item)
 
     def member(entry: Column) -> Column:
-        return child(F.concat(F.lit("."), F.when(path.isin(*_MAP_PATHS), "*").otherwise(entry["key"])), entry["value"])
+        return child(_member_step(entry["key"]), entry["value"])
 
     members = F.transform(F.map_entries(F.variant_get(value, "$", "map<string, variant>")), member)
     elements = F.transform(F.variant_get(value, "$", "array<variant>"), lambda item: child(F.lit("[]"), item))
@@ -44,15 +56,32 @@ def _descend(values: DataFrame) -> DataFrame:
     return typed.select(*_SNAPSHOT, "n", F.inline(F.concat(F.array(itself), children)))
 
 
-def field_profile(objects: DataFrame) -> DataFrame:
-    """Count the values, and the snapshots that hold any, for each platform, path and JSON type.
+def _outline(body: Column) -> Column:
+    """A document in which every string value is two quotes, so that it is still a JSON string once it is unquoted."""
+    return F.regexp_replace(F.btrim(body, F.lit(" \t\r\n")), _NEXT_STRING_VALUE, r'$1"\\"\\""')
 
-    Every snapshot that is a JSON object counts once, also if it is rejected for another reason. Bodies are parsed
-    where they are read, and only each snapshot's counts are shuffled.
-    """
-    snapshots = select_snapshots(objects)
-    values = evaluate_once(with_bodies(snapshots), value=parse_document(F.col("body"))).where(F.isnotnull("value"))
-    values = values.withColumns({"path": F.lit("$"), "json_type": F.lit(None).cast("string"), "n": F.lit(1)})
+
+def _split(containers: DataFrame) -> DataFrame:
+    """Replace the outline `text` of each object or array by those of its children. A repeated key's last one counts."""
+    text = F.col("text")
+
+    def child(step: Column, item: Column) -> Column:
+        return record(path=F.concat("path", step), text=F.coalesce(item, F.lit("null")))
+
+    def last_of_each_key(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, k: ~entry["key"].eqNullSafe(F.get(entries, k + 1)["key"]))
+
+    listed = F.map_entries(F.from_json(text, "map<string, string>"))
+    by_key = F.sort_array(F.transform(listed, lambda entry, k: record(key=entry["key"], place=k, value=entry["value"])))
+    counted = let(by_key, last_of_each_key)
+    members = F.transform(counted, lambda entry: child(_member_step(entry["key"]), entry["value"]))
+    elements = F.transform(F.from_json(text, "array<string>"), lambda item: child(F.lit("[]"), item))
+    return containers.select(*_SNAPSHOT, F.inline(F.when(text.startswith("{"), members).otherwise(elements)))
+
+
+def _count(values: DataFrame) -> list[DataFrame]:
+    """Each snapshot's counts of the given values and of all below them, in one table for each pass."""
+    values = values.withColumn("n", F.lit(1))
     passes = []
     while not passes or not values.isEmpty():
         for _ in range(_LEVELS_PER_PASS):
@@ -60,6 +89,35 @@ def field_profile(objects: DataFrame) -> DataFrame:
         counted = values.groupBy(*_SNAPSHOT, "path", "json_type", F.to_json("value").alias("rest"))
         passes.append(materialize(counted.agg(F.sum("n").alias("n"))))
         values = passes[-1].where(F.isnull("json_type")).withColumn("value", F.parse_json("rest"))
+    return passes
+
+
+def _count_in_pieces(snapshots: DataFrame) -> list[DataFrame]:
+    """Like `_count`, for those snapshots that are too large for one VARIANT. They are split until every piece fits."""
+    body, unparsed = F.col("body"), F.isnull("value")
+    container_type = looked_up(F.substring("text", 1, 1), _CONTAINER_INITIALS)
+    bodies = evaluate_once(with_bodies(snapshots), oversized=F.isnull(parse_document(body)) & is_document(body))
+    containers = bodies.where("oversized").select(*_SNAPSHOT, F.lit("$").alias("path"), _outline(body).alias("text"))
+    passes = []
+    while not passes or not containers.isEmpty():
+        pieces = evaluate_once(_split(containers), value=F.try_parse_json("text"))
+        passes += _count(pieces.withColumn("json_type", F.when(unparsed, container_type)))
+        containers = pieces.where(unparsed & F.isnotnull(container_type)).drop("value")
+    return passes
+
+
+def field_profile(objects: DataFrame) -> DataFrame:
+    """Count the values, and the snapshots that hold any, for each platform, path and JSON type.
+
+    Every snapshot that is a JSON object counts once, also if it is too large for one VARIANT or is rejected for another
+    reason. Bodies are parsed where they are read, and only each snapshot's counts are shuffled.
+    """
+    snapshots, body, unparsed = select_snapshots(objects), F.col("body"), F.isnull("value")
+    values = evaluate_once(with_bodies(snapshots), value=parse_document(body)).where(~unparsed | is_document(body))
+    passes = _count(values.withColumns({"path": F.lit("$"), "json_type": F.when(unparsed, _OVERSIZED)}))
+    oversized = passes[0].where(F.col("json_type") == _OVERSIZED)
+    if not oversized.isEmpty():
+        passes += _count_in_pieces(narrow_to(snapshots, oversized))
 
     fields = union_all(passes).where(F.isnotnull("json_type") & (F.col("path") != "$"))
     deliveries = snapshots.groupBy(*VERSION_KEY).agg(F.count("*").alias("deliveries"))

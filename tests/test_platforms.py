@@ -202,6 +202,27 @@ def test_the_field_profile_descends_further_than_one_pass(spark):
     assert values_of(profile, "path", "json_type", "n_values") == [*arrays, ("$.a" + "[]" * 20, "number", 2)]
 
 
+def test_the_field_profile_counts_a_document_beyond_the_variant_limit(spark):
+    order = json.dumps({"total": 2, "note": "n" * 2**20})
+    start = r' {"a": {"b": 1}, "a": "{\"c\": 1}", "d\"" : "1", "e": null, "f": 1.5, "ventas": [true, null, "[]"'
+    headers = [snapshot("tiendanube", "]}"), snapshot("tiendanube", "]", generation=2)]
+    body = F.concat(F.lit(start), F.repeat(F.lit(f",{order}"), F.length("client_key") * 65), "body")
+    objects = materialize(raw_table(spark, "snapshot_objects", headers)).coalesce(1).withColumn("body", body)
+    assert values_of(field_profile(objects), "path", "json_type", "n_values", "n_snapshots") == [
+        ("$.a", "string", 1, 1),
+        ('$.d"', "string", 1, 1),
+        ("$.e", "null", 1, 1),
+        ("$.f", "number", 1, 1),
+        ("$.ventas", "array", 1, 1),
+        ("$.ventas[]", "boolean", 1, 1),
+        ("$.ventas[]", "null", 1, 1),
+        ("$.ventas[]", "object", 130, 1),
+        ("$.ventas[]", "string", 1, 1),
+        ("$.ventas[].note", "string", 130, 1),
+        ("$.ventas[].total", "number", 130, 1),
+    ]
+
+
 def test_older_versions_are_parsed_only_where_the_newest_is_rejected(spark):
     def version(client, generation):
         total = "junk" if client == "failing" and generation > 2 else generation
