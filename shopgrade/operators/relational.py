@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopgrade.functions.arrays import record
+from shopgrade.operators.key_filter import key_filter
 from shopgrade.session import shuffle_partitions
 
 _SALTS_PER_PARTITION = 4
 _RANGES_PER_PARTITION = 4
-_FILTER_WORDS = 2**20
 
 
 def empty_frame(spark: SparkSession, columns: str) -> DataFrame:
@@ -53,16 +53,8 @@ def latest_by(rows: DataFrame, keys: Sequence[str], *recency: Column | str) -> D
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, most of the rows whose key is not in `wanted`. A few others stay too.
-
-    The wanted keys are hashed into a bit set of at most a million 64-bit words, so what is broadcast has a fixed
-    bound however many there are. Follow it with an exact join once the rows have become small.
-    """
-    code = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(code, 6), F.lit(_FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(code, F.lit(64)).cast("int"))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    """Keep the rows whose `keys` are in `wanted`, and a few others. Follow it with an exact join if those matter."""
+    return key_filter(wanted, keys).passed(rows)
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
