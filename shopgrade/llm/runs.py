@@ -6,6 +6,7 @@
     labels      doc_id, quality
     benchmark   item_id, text
     pages       page_id, url, html
+    embeddings  vec_id, embedding
 
 Runs that write files keep them in scratch space. For lasting files, call the operators with a folder of your own.
 """
@@ -15,17 +16,22 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopgrade.functions.arrays import count_where
 from shopgrade.llm.archive import archive_pages, index_pages
+from shopgrade.llm.clustering import cluster_vectors
 from shopgrade.llm.decontamination import contamination_report
 from shopgrade.llm.language import fit_language_identifier
 from shopgrade.llm.mixing import mix
 from shopgrade.llm.near_duplicates import near_duplicate_classes
 from shopgrade.llm.pitman_yor import fit_pitman_yor
 from shopgrade.llm.quality import fit_quality_model
+from shopgrade.llm.secret_scan import BASE_RULES, find_secrets, span_list
 from shopgrade.llm.sharding import write_shards
 from shopgrade.llm.tokens import Vocabulary
 from shopgrade.llm.training_order import write_training_order
+from shopgrade.llm.vectors import quantize, usual_dimensions
 from shopgrade.llm.warc import read_warc, write_warc
+from shopgrade.llm.whitening import fit_whitening
 from shopgrade.session import configure
 from shopgrade.storage.scratch import scratch_folder, temporary_results
 
@@ -118,3 +124,52 @@ def mixture_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by `cyclic_weights` into as many words as they have, and say how much of each document is in."""
     documents = corpus_table(spark, data_dir, "documents")
     return mix(documents, cyclic_weights(documents)).usage()
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the embeddings, in steps of 1/256, along their four leading components: a row for each of those.
+
+    Each row also has the number `n` of distinct vectors, the vector's exact `deviation` from their mean, the share of
+    the variance that the component has `explained`, and the fit's `identity_error`.
+    """
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    dimensions = usual_dimensions(embeddings)
+    vectors = quantize(embeddings, scale=256, dimensions=dimensions)
+    model = fit_whitening(vectors, dimensions, components=4)
+    rows = vectors.select("vec_id", model.deviation().alias("deviation"), model.whitened().alias("coordinates"))
+    return rows.select("*", F.posexplode("coordinates").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the embeddings of 64 dimensions, in steps of 1/64, into 16 clusters, each with its inertia and digest."""
+    found = cluster_vectors(quantize(corpus_table(spark, data_dir, "embeddings"), scale=64, dimensions=64))
+    inertias, inertia = found.inertias()
+    return found.members.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.lit(inertias).cast("array<bigint>")[F.col("cluster")].alias("cluster_inertia"),
+        F.lit(inertia).cast("bigint").alias("inertia"),
+        F.lit(found.centroid_digests()).cast("array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document holds secrets, with a count for each base rule and a digest of those rules' spans."""
+    spans, kinds = F.col("spans"), [rule.kind for rule in BASE_RULES]
+
+    def count(kind: str) -> Column:
+        return count_where(spans, lambda span: span["kind"] == kind).alias(f"n_{kind}")
+
+    base = span_list(F.filter(spans, lambda span: span["kind"].isin(kinds)))
+    return find_secrets(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id", *map(count, kinds), F.sha2(base, 256).alias("base_sha256"), span_list(spans).alias("spans")
+    )
