@@ -1,7 +1,7 @@
-"""The command line: `shopgrade transform`, `backfill`, `score`, `refresh`, `publish` and `run`."""
+"""The command line, with a command for each job."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
@@ -9,16 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.config import AGGREGATION_METHODS, BLEND_POLICIES, MISSING_SOCIAL_POLICIES, ScoringOptions
+from shopgrade.jobs.archive import archive_inventory, archive_tree
 from shopgrade.jobs.backfill import backfill
 from shopgrade.jobs.publish import control_totals, publish
 from shopgrade.jobs.refresh import Refresh
+from shopgrade.jobs.replay import replay_quarantine
+from shopgrade.jobs.retract import retract
 from shopgrade.jobs.score import answer_requests, log_rejections, log_scores, score
 from shopgrade.jobs.transform import transform
+from shopgrade.jobs.warehouse import merchant_states, register_warehouse
+from shopgrade.jobs.web import WebRollup, fill_web_daily
 from shopgrade.plans import all_runs
 from shopgrade.platforms import platform_named
 from shopgrade.session import configure, session_builder
 from shopgrade.sources.files import read_object_tree
-from shopgrade.sources.tables import read_table
+from shopgrade.sources.tables import read_object_table, read_table, read_web_daily
 
 
 def _of_clients(rows: DataFrame, arguments: argparse.Namespace) -> DataFrame:
@@ -29,7 +34,7 @@ def _store(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame | No
     if arguments.object_tree:
         return _of_clients(read_object_tree(spark, arguments.object_tree), arguments)
     if arguments.object_table:
-        return _of_clients(read_table(spark, "snapshot_objects", arguments.object_table), arguments)
+        return _of_clients(read_object_table(spark, arguments.object_table), arguments)
     return None
 
 
@@ -79,6 +84,36 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return Refresh(store, *paths, _options(arguments), arguments.web_daily).run(_requests(spark, arguments))
 
 
+def _archive(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    archive_tree(spark, arguments.object_tree, arguments.to)
+    return archive_inventory(spark, arguments.to)
+
+
+def _replay(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return replay_quarantine(spark, arguments.gold, arguments.quarantine)
+
+
+def _retract(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    settings = arguments.gold, arguments.scores, _options(arguments), arguments.web_daily
+    return retract(_of_clients(spark.read.parquet(arguments.versions), arguments), _store(spark, arguments), *settings)
+
+
+def _register(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    register_warehouse(spark, arguments.database, arguments.gold, arguments.cursor, arguments.scores)
+    return merchant_states(spark, arguments.database)
+
+
+def _fill_web(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    objects = read_object_table(spark, arguments.object_table)
+    return fill_web_daily(objects, read_table(spark, "ga_daily", arguments.web_daily), arguments.to)
+
+
+def _roll_up_web(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    rollup = WebRollup(spark, arguments.web_daily, arguments.to)
+    rollup.update()
+    return read_web_daily(spark, rollup.totals_path)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return all_runs()[arguments.name](spark, arguments.data)
 
@@ -113,6 +148,32 @@ def _add_scoring_arguments(parser: argparse.ArgumentParser) -> None:
     options.add_argument("--rrss-blend-policy", choices=BLEND_POLICIES)
 
 
+def _add_upkeep_commands(commands: argparse._SubParsersAction, report: argparse.ArgumentParser) -> None:
+    def command(name: str, run: Callable, purpose: str, **paths: str) -> argparse.ArgumentParser:
+        parser = commands.add_parser(name, parents=[report], help=purpose)
+        for option, meaning in paths.items():
+            parser.add_argument(f"--{option.replace('_', '-')}", required=True, metavar="PATH", help=meaning)
+        parser.set_defaults(command=run)
+        return parser
+
+    gold, web = "the folder of the gold tables", {"web_daily": "the daily web table", "to": "where to keep the result"}
+    command("archive", _archive, "keep every version seen in a tree", object_tree="the tree", to="the archive table")
+    command("fill-web", _fill_web, "complete the daily web table from snapshots", object_table="the versions", **web)
+    command("roll-up-web", _roll_up_web, "keep monthly totals of the daily web table", **web)
+    command("publish", _publish, "keep bare Parquet copies of the gold tables", gold=gold, to="where to keep them")
+
+    replaying = command("replay", _replay, "repair and load quarantined snapshots", gold=gold)
+    replaying.add_argument("--quarantine", metavar="PATH", help="another quarantine than the gold tables' own")
+
+    retracting = command("retract", _retract, "withdraw uploads and rescore", versions="a Parquet table of versions")
+    _add_store_arguments(retracting, required=True)
+    _add_scoring_arguments(retracting)
+
+    tables = {"gold": gold, "cursor": "the cursor table", "scores": "the score table"}
+    naming = command("register", _register, "name the tables in Spark's catalog", **tables)
+    naming.add_argument("--database", required=True, metavar="NAME", help="the database, which is created if absent")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shopgrade", description="Credit scores for online merchants.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -149,10 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--requests", metavar="PATH", help="a Parquet table of requests to refresh on demand")
     refreshing.set_defaults(command=_refresh)
 
-    publishing = commands.add_parser("publish", parents=[report], help="keep plain Parquet copies of the gold tables")
-    publishing.add_argument("--gold", required=True, metavar="PATH", help="the folder of the gold tables")
-    publishing.add_argument("--to", required=True, metavar="PATH", help="the folder of the plain tables")
-    publishing.set_defaults(command=_publish)
+    _add_upkeep_commands(commands, report)
 
     running = commands.add_parser("run", parents=[report], help="compute a ready-made run over a folder of raw tables")
     running.add_argument("name", choices=sorted(all_runs()), metavar="NAME", help="one of: %(choices)s")

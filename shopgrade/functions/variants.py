@@ -21,6 +21,11 @@ _FALSY = r'^(?:null|""|0|-?0\.0|false|\[]|\{})\z'
 _END = f"end_{uuid.uuid4().hex}"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# In a piece of a large document, an object with this key stands for a list, whose elements in this piece are found
+# under the key's value in the map column `CUT_LISTS`. For a whole document that column is null.
+STUB_KEY = f"cut_{uuid.uuid4().hex}"
+CUT_LISTS = "cut_lists"
+
 
 def _followed_by_end(body: Column) -> Column:
     return F.concat(F.lit("["), body, F.lit(f',{{"{_END}":true}}]'))
@@ -97,6 +102,18 @@ def is_misshapen_object(parent: Column, path: str = "$", allow_null: bool = True
     return ~is_object(parent, path) & _is_intruder(value_at(parent, path), allow_null)
 
 
+def _whole_or_cut(whole: Column, parent: Column, stub_path: str, item_type: str) -> Column:
+    """A list as it stands in the document or, where there is a stub at `stub_path`, this piece's run of it."""
+    lists, name = F.col(CUT_LISTS), text_at(parent, f"{stub_path}.{STUB_KEY}")
+    run = F.transform(lists[name], lambda item: F.try_variant_get(item, "$", item_type))
+    return F.when(lists.isNotNull() & name.isNotNull(), F.coalesce(run, F.array())).otherwise(whole)
+
+
+def values_at(parent: Column, path: str) -> Column:
+    """The values of the object at a path, in the order of their keys; null if there is no object."""
+    return _whole_or_cut(F.map_values(F.try_variant_get(parent, path, "map<string, variant>")), parent, path, "variant")
+
+
 def objects(parent: Column, *paths: str, fields: str, allow_null: bool = True) -> Column:
     """The array of objects at the first of `paths` with a truthy value, as structs with `fields`.
 
@@ -106,7 +123,8 @@ def objects(parent: Column, *paths: str, fields: str, allow_null: bool = True) -
     """
 
     def listed(path: str) -> Column:
-        typed = F.try_variant_get(parent, path, f"array<struct<{fields}>>")
+        whole = F.try_variant_get(parent, path, f"array<struct<{fields}>>")
+        typed = _whole_or_cut(whole, parent, f"{path}[0]", f"struct<{fields}>")
         misshapen = _is_intruder(value_at(parent, path), allow_null)
         return F.when(has_elements(parent, path), typed).when(misshapen, F.array(F.lit(None)))
 

@@ -2,17 +2,20 @@
 
 from collections.abc import Container, Iterable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgrade.functions.numbers import or_zero
 from shopgrade.operators.digest import extracted
-from shopgrade.operators.relational import latest_by
+from shopgrade.operators.key_filter import KeyFilter, key_filter
+from shopgrade.operators.relational import latest_by, union_all
 from shopgrade.platforms import ads, bureau, catalog, sales, social, video, web
 from shopgrade.platforms.base import Extract
-from shopgrade.sources.snapshots import is_preferred_folder
-from shopgrade.storage.schemas import SNAPSHOT_QUARANTINE
+from shopgrade.sources.snapshots import VERSION_KEY, is_preferred_folder
+from shopgrade.storage.schemas import SNAPSHOT_QUARANTINE, VERSIONS
 from shopgrade.storage.table import KeyedTable, LogTable, Partitioning, TableSpec
 
 
@@ -140,6 +143,11 @@ def tables_of(platform_codes: Container[str]) -> list[GoldTable]:
     return [table for table in GOLD_TABLES if table.extract.platform.code in platform_codes]
 
 
+def rows_yielded(tables: Iterable[GoldTable]) -> Column:
+    """The number of rows that a digest has for the given tables."""
+    return sum(or_zero(F.array_size(table.name)) for table in tables).cast("bigint")
+
+
 def version_precedence() -> tuple[Column, Column]:
     """Among rows with one key the highest generation wins, and on a tie the preferred folder."""
     return F.col("generation"), is_preferred_folder()
@@ -156,7 +164,7 @@ class Gold(Protocol):
 class StoredGold:
     """Gold tables and their quarantine, kept in folders below `path`.
 
-    With `clients`, reading skips the buckets that hold none of them.
+    With `clients`, reading drops nearly all other clients' rows in the scan.
     """
 
     spark: SparkSession
@@ -194,14 +202,41 @@ class StoredGold:
             raise FileNotFoundError(f"There is no gold table {table.name} in {self.path}")
         return stored
 
-    def read(self, table: GoldTable) -> DataFrame:
-        """The current rows of a table."""
-        near = None if self.clients is None else self.clients.select("client_key")
-        return self.existing(table).read(near).select(table.column_names)
-
-    def quarantine(self) -> LogTable:
+    @cached_property
+    def _wanted(self) -> KeyFilter:
+        return key_filter(self.clients, ["client_key"])
+
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """Drop from any table most of the rows of other clients than `clients`, if there are such."""
+        return rows if self.clients is None else self._wanted.passed(rows)
+
+    def read(self, table: GoldTable, with_versions: bool = False) -> DataFrame:
+        """The current rows of a table and, if wanted, the `folder` and `generation` that each came from."""
+        rows = self.narrowed(self.existing(table).read())
+        return rows if with_versions else rows.select(table.column_names)
+
+    def control_totals(self) -> DataFrame:
+        """For each `gold_table` and client, its `n_rows` and the `total` of the table's control column."""
+        rows = union_all(
+            self.read(table).select(
+                F.lit(table.name).alias("gold_table"), "client_key", F.col(table.control).cast("double").alias("value")
+            )
+            for table in GOLD_TABLES
+        )
+        return rows.groupBy("gold_table", "client_key").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
+
+    def quarantine(self) -> KeyedTable:
         """The rejected snapshots, each with its path, reason and body."""
-        return LogTable(self.spark, f"{self.path}/quarantine", SNAPSHOT_QUARANTINE)
+        return KeyedTable(self.spark, f"{self.path}/quarantine", SNAPSHOT_QUARANTINE)
+
+    def withdrawn(self) -> LogTable:
+        """The versions that have been retracted, and are never loaded again."""
+        return LogTable(self.spark, f"{self.path}/withdrawn", VERSIONS)
+
+    def without_withdrawn(self, versions: DataFrame) -> DataFrame:
+        """The rows of the versions that have not been retracted."""
+        withdrawn = self.withdrawn()
+        return versions.join(withdrawn.read(), list(VERSION_KEY), "left_anti") if withdrawn.exists() else versions
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
 """Loading archived snapshot files from a list, wherever they lie."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.numbers import or_zero
 from shopgrade.functions.text import strip, utf8_text
-from shopgrade.gold import GOLD_TABLES, StoredGold
+from shopgrade.gold import GOLD_TABLES, StoredGold, rows_yielded
 from shopgrade.jobs.transform import store_digests
 from shopgrade.operators.digest import digest_bodies
 from shopgrade.operators.manifest import SOURCE_KEY
@@ -14,14 +16,14 @@ from shopgrade.platforms import PLATFORM_CODES, PLATFORMS
 from shopgrade.sources.listing import with_content
 from shopgrade.storage.scratch import materialize
 
+# A longer list is read in several parts, which bounds what is collected and broadcast.
+_ENTRIES_PER_PART = 100_000
+
 
-def _opened(files: DataFrame) -> DataFrame:
+def _opened(entries: DataFrame) -> DataFrame:
     """Read each listed file, and let its modification time stand in for what the list doesn't say about its version."""
-    optional = empty_frame(files.sparkSession, "folder string, generation bigint, updated_at timestamp")
-    platform = F.lower(strip(F.col("platform")))
-    listed = union_all([files, optional]).withColumns({"platform": platform, "address": F.col("path")})
     uploaded = F.coalesce("updated_at", F.timestamp_micros("modified"))
-    return with_content(listed.distinct()).withColumns(
+    return with_content(entries).withColumns(
         {
             "updated_at": uploaded,
             "generation": F.coalesce("generation", F.unix_micros(uploaded)),
@@ -35,8 +37,9 @@ def backfill(files: DataFrame, gold_path: str) -> DataFrame:
     """Load the listed files into the gold tables as `transform` would, and quarantine those that can't be loaded.
 
     Args:
-        files: Each file's absolute `path`, its `client_key` and its `platform` code in any case. A `generation` and an
-            `updated_at` are optional, and default to the file's modification time. Nothing is taken from the path.
+        files: Each file's `path`, its `client_key` and its `platform` code in any case. A `generation` and an
+            `updated_at` are optional, and default to the file's modification time. Nothing is taken from the path,
+            and one without a scheme is sought on the session's default file system.
         gold_path: The folder that holds the gold tables, which are created if they are absent.
 
     Returns:
@@ -53,14 +56,22 @@ def backfill(files: DataFrame, gold_path: str) -> DataFrame:
         .otherwise(F.coalesce("reason", F.lit("unknown_platform")))
     )
     extracts = [table.extract for table in tables]
-    digests = digest_bodies(_opened(files), extracts, PLATFORMS, keep_rejected_bodies=True, carried=[*columns, "found"])
-    digests = materialize(digests.withColumn("reason", reason))
+    optional = empty_frame(files.sparkSession, "folder string, generation bigint, updated_at timestamp")
+    platform = F.lower(strip(F.col("platform")))
+    entries = materialize(union_all([files, optional]).withColumn("platform", platform).distinct())
+    parts = max(math.ceil(entries.count() / _ENTRIES_PER_PART), 1)
+
+    def digested(part: int) -> DataFrame:
+        opened = _opened(entries.where(F.pmod(F.xxhash64("path", "client_key", "generation"), F.lit(parts)) == part))
+        return digest_bodies(opened, extracts, PLATFORMS, keep_rejected_bodies=True, carried=[*columns, "found"])
+
+    digests = union_all(map(digested, range(parts))).withColumn("reason", reason)
     store_digests(digests, gold, tables)
 
     report = digests.select(
         *columns,
         F.coalesce("reason", F.lit("loaded")).alias("status"),
-        sum(or_zero(F.array_size(table.name)) for table in tables).cast("bigint").alias("rows_written"),
+        rows_yielded(tables).alias("rows_written"),
     )
     stored = union_all(gold.read(table).select(SOURCE_KEY) for table in tables).groupBy(SOURCE_KEY).count()
     counted = salted_join(report, stored, SOURCE_KEY, spread_by="path", how="left")

@@ -23,5 +23,6 @@ def clean_order_dates(orders: DataFrame, quarantine_path: str) -> DataFrame:
 def store_order_history(objects: DataFrame, history_path: str) -> DataFrame:
     """Upsert the states of every order in all of a store's order snapshots into a table, and return that table."""
     history = KeyedTable(objects.sparkSession, history_path, ORDER_HISTORY)
-    history.upsert(materialize(order_states(materialize(digest(objects, [IDENTIFIED_ORDERS])))))
+    states = order_states(digest(objects, [IDENTIFIED_ORDERS])).select(history.schema.names)
+    history.upsert(materialize(states.subtract(history.read())))
     return history.read()

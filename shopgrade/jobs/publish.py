@@ -1,61 +1,58 @@
-"""Publishing the gold tables as plain Parquet, in which any reader finds one current row for each key.
+"""Publishing the gold tables as bare Parquet folders, for readers that can use neither a view nor a window function.
 
-A published table is `<place>/<table>/<date column>=<day>/bucket-<n>.parquet`. Gold keys are never deleted and never
-change their date or bucket, so a publication only adds files or swaps one for its successor, each in a single step. It
-removes nothing, and a reader never sees a key twice or misses one, even while it is under way or after it has failed.
+A published table is `<place>/<table>/<date column>=<day>/`, with one current row for each key. Spark appends the dates
+that differ from the gold table. The files that those replace are then set aside in `<place>/_superseded`, where they
+stay. In between, a reader may see such a date twice. A publication that fails at any point is mended by the next.
 """
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from urllib.parse import unquote
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopgrade.concurrency import run_together
 from shopgrade.gold import GOLD_TABLES, GoldTable, StoredGold
 from shopgrade.operators.relational import union_all
 from shopgrade.storage.location import Location
-from shopgrade.storage.tasks import new_file, ship_library
+from shopgrade.storage.table import RowCounts
 
-# The name of a file that says from where, and up to which revision, a table has been published.
-_RECEIPT = "_published-"
+# A file that says from where a table is published.
+_ORIGIN = "_published_from"
+_SUPERSEDED = "_superseded"
 
 
-def _write_files(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream rows that are sorted by their file's `address` to those files."""
-    ends = ((batch, pc.run_end_encode(batch["address"]).run_ends.to_pylist()) for batch in batches)
-    runs = (batch[first:end] for batch, own in ends for first, end in pairwise([0, *own]))
-    for address, parts in groupby(runs, key=lambda run: run["address"][0].as_py()):
-        with new_file(address) as file, pq.ParquetWriter(file, schema) as writer:
-            for part in parts:
-                writer.write_batch(part.drop_columns("address").cast(schema))
-        yield pa.record_batch({"address": [address]})
+def _stale_dates(current: DataFrame, published: DataFrame, table: GoldTable) -> RowCounts:
+    """The dates on which the two differ in their number of rows or their checksum, and the rows that each is to get."""
+    checksum = F.xxhash64(*[part for name in table.column_names for part in (F.isnull(name), F.col(name))])
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        day = table.partitioning.value(rows).alias("day")
+        return rows.select(day, F.lit(sign).alias("sign"), (checksum.cast("decimal(20, 0)") * sign).alias("checksum"))
+
+    differs = (F.sum("sign") != 0) | (F.sum("checksum") != 0)
+    days = signed(current, 1).union(signed(published, -1)).groupBy("day")
+    return dict(days.agg(F.count_if(F.col("sign") > 0), differs.alias("stale")).where("stale").drop("stale").collect())
 
 
 def _publish_table(gold: StoredGold, table: GoldTable, place: str) -> None:
-    stored = gold.existing(table)
+    current = gold.read(table)
     target, origin = Location(gold.spark, place) / table.name, Location(gold.spark, gold.path).qualified()
     if not target.names(""):
-        (target / f"{_RECEIPT}0").write_text(origin)
-    receipts = target.names(_RECEIPT)
-    if not receipts or (target / receipts[0]).read_text() != origin:
+        (target / _ORIGIN).write_text(origin)
+    if not (target / _ORIGIN).exists() or (target / _ORIGIN).read_text() != origin:
         raise FileExistsError(f"{target} holds something that was not published from {origin}")
 
-    published = max(int(name.removeprefix(_RECEIPT)) for name in receipts)
-    revision, rows = stored.changes(after=published)
-    if revision > published:
-        file = F.format_string("bucket-%d.parquet", stored.bucket())
-        address = F.concat_ws("/", F.lit(target.qualified()), table.partitioning.folder(rows), file)
-        placed = rows.select(*table.column_names, address.alias("address")).repartition("address")
-        ordered = placed.sortWithinPartitions("address", *stored.spec.key).drop(table.partitioning.column)
-        write = partial(_write_files, to_arrow_schema(ordered.drop("address").schema))
-        ordered.mapInArrow(write, "address string").write.format("noop").mode("append").save()
-        (target / f"{_RECEIPT}{revision}").write_text(origin)
+    published = read_published(gold.spark, place, table)
+    stale = _stale_dates(current, published, table)
+    is_stale = table.partitioning.within(stale)
+    replaced = published.where(is_stale).select("_metadata.file_path").distinct().collect()
+    if any(stale.values()):
+        dated = current.withColumn(table.partitioning.column, table.partitioning.value(current))
+        table.spec().write(dated.where(is_stale), stale, str(target), "append")
+    for address in (unquote(row["file_path"]) for row in replaced):
+        kept = "/".join([place, _SUPERSEDED, *address.split("/")[-3:]])
+        target.other(address).move_to(target.other(kept))
 
 
 def read_published(spark: SparkSession, place: str, table: GoldTable) -> DataFrame:
@@ -67,11 +64,10 @@ def read_published(spark: SparkSession, place: str, table: GoldTable) -> DataFra
 
 
 def publish(spark: SparkSession, gold_path: str, place: str) -> None:
-    """Bring the plain copies of all eight gold tables in `place` up to date, writing only what has changed.
+    """Bring the plain copies of all eight gold tables in `place` up to date, writing only the dates that have changed.
 
     A place that holds anything else under a table's name is refused.
     """
-    ship_library(spark)
     run_together(spark, [partial(_publish_table, StoredGold(spark, gold_path), table, place) for table in GOLD_TABLES])
 
 

@@ -1,19 +1,21 @@
 """Loading only the snapshots that changed, and rescoring only the merchants that they affect."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.config import ScoringOptions
-from shopgrade.gold import StoredGold, tables_of
+from shopgrade.gold import GOLD_TABLES, GoldTable, StoredGold, tables_of
 from shopgrade.jobs.score import store_scores, stored_signals
 from shopgrade.jobs.transform import digest_for_loading, store_digests
-from shopgrade.operators.digest import verdicts
+from shopgrade.operators.digest import digest, is_accepted, verdicts
 from shopgrade.operators.manifest import SOURCE_KEY, asks_for, compare_with_cursor, snapshot_manifest
-from shopgrade.operators.relational import empty_frame, latest_by, salted_join
+from shopgrade.operators.relational import empty_frame, latest_by, salted_join, union_all
 from shopgrade.operators.scoring import score_listed, score_requests
-from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
+from shopgrade.sources.listing import FILE_ID
+from shopgrade.sources.snapshots import SNAPSHOT_FILE_NAME, VERSION_KEY, narrow_to, select_snapshots, snapshot_path
 from shopgrade.storage.schemas import CURSOR, SCORES
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import KeyedTable
@@ -59,22 +61,48 @@ class Refresh:
         """The cursor table."""
         return KeyedTable(self.objects.sparkSession, self.cursor_path, CURSOR)
 
+    @property
+    def _located(self) -> list[str]:
+        """The column that names each version's file, if the store has it."""
+        return [FILE_ID] if FILE_ID in self.objects.columns else []
+
     def adopt(self, cursor: DataFrame) -> None:
-        """Take over from an earlier system: store its cursor, and load the versions that it says were loaded."""
+        """Take over from an earlier system: store its cursor, and load the versions that it says were loaded.
+
+        Broken ones among those were that system's to report, and are not quarantined.
+        """
         reached = F.regexp_extract("last_generation", r"^-?\d+\z", 0).try_cast("decimal(38, 0)").alias("reached")
         limits = compare_with_cursor(snapshot_manifest(self.objects), cursor).select("client_key", "folder", reached)
-        versions = select_snapshots(self.objects).select(*VERSION_KEY).distinct()
+        versions = select_snapshots(self.objects).select(*VERSION_KEY, *self._located)
         limited = salted_join(versions, limits, ["client_key", "folder"], spread_by="generation")
         loaded = materialize(limited.where(F.col("generation") <= F.col("reached")))
-        store_digests(digest_for_loading(self.objects, versions=loaded), self.gold)
+        digests = digest(narrow_to(self.objects, loaded), [table.extract for table in GOLD_TABLES], versions=loaded)
+        store_digests(digests, self.gold)
         self.cursor.upsert(cursor)
 
+    def _load(self, changed: DataFrame, tables: Sequence[GoldTable]) -> DataFrame:
+        """Load the changed versions and return their digests.
+
+        A version that has failed before is tried again from the quarantine, and leaves it if it is now accepted. So the
+        store is searched only for new versions, however old the broken ones are.
+        """
+        quarantine, upload = self.gold.quarantine(), [*VERSION_KEY, "updated_at"]
+        held = quarantine.read(near=changed).where(F.col("path") == snapshot_path())
+        retried = held.select(*upload, F.lit(SNAPSHOT_FILE_NAME).alias("file_name"), "body")
+        fresh = narrow_to(self.objects, materialize(changed.join(held, upload, "left_anti")))
+        digests = digest_for_loading(union_all([fresh, retried]), tables, versions=changed)
+        store_digests(digests, self.gold.create(), tables, keep_newer=False)
+        mended = held.select(*quarantine.spec.key).join(digests.where(is_accepted()), upload, "left_semi")
+        if not mended.isEmpty():
+            quarantine.delete(mended)
+        return digests
+
     def load_changes(self, requests: DataFrame | None = None) -> DataFrame:
         """Load the current version of each changed snapshot, and give each manifest row's `outcome`.
 
         With `requests`, one for each client, only those clients and the `platforms` that they ask for are considered.
         """
-        manifest = snapshot_manifest(self.objects)
+        manifest = snapshot_manifest(self.objects, *self._located)
         if requests is not None:
             requested = manifest.join(requests.select("client_key", "platforms"), "client_key")
             manifest = requested.where(asks_for(F.col("platforms"), F.col("platform"))).drop("platforms")
@@ -83,8 +111,7 @@ class Refresh:
         tables = self.gold.as_created(tables_of(changed.agg(F.collect_set("platform")).first()[0]))
         if not tables:
             return compared.select(*SOURCE_KEY, "generation", F.lit("unchanged").alias("outcome"))
-        digests = digest_for_loading(self.objects, tables, versions=changed)
-        store_digests(digests, self.gold.create(), tables, keep_newer=False)
+        digests = self._load(changed, tables)
 
         outcome = F.when(F.isnull("change"), "unchanged").when(F.col("accepted"), "loaded").otherwise("failed")
         checked = compared.join(verdicts(digests), [*VERSION_KEY, "platform"], "left")
@@ -101,7 +128,7 @@ class Refresh:
             signals = stored_signals(gold, self.web_daily_path, self.options.lookback_start)
             results = score_listed(signals, self.options, affected)
         else:
-            signals = stored_signals(gold, self.web_daily_path).narrowed_to(affected)
+            signals = stored_signals(gold, self.web_daily_path)
             results = score_requests(signals, requests.join(affected, "client_key", "left_semi"), self.options)
         return store_scores(results.select("client_key", "status", "score"), self.score_path)
 

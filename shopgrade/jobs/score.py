@@ -12,7 +12,7 @@ from shopgrade.operators.overlays import OVERLAY_EXTRACTS
 from shopgrade.operators.relational import latest_by
 from shopgrade.operators.scoring import is_scored, score_clients, score_listed, score_requests
 from shopgrade.operators.signals import Signals
-from shopgrade.sources.tables import read_table_if_present
+from shopgrade.sources.tables import read_web_daily
 from shopgrade.storage.schemas import REJECTIONS, SCORE_LOG, SCORES
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import KeyedTable, LogTable
@@ -45,10 +45,11 @@ def stored_signals(
     gold: StoredGold, web_daily_path: str | None, since: date | None = None, overlays_from: DataFrame | None = None
 ) -> Signals:
     """The signals in stored tables. Where there is no daily web table, traffic comes from the monthly gold table."""
-    signals = Signals.from_gold(gold, read_table_if_present(gold.spark, "ga_daily", web_daily_path), since)
+    web_daily = read_web_daily(gold.spark, web_daily_path)
+    signals = Signals.from_gold(gold, None if web_daily is None else gold.narrowed(web_daily), since)
     if overlays_from is None:
         return signals
-    return signals.with_overlays(materialize(digest_newest(overlays_from, OVERLAY_EXTRACTS)))
+    return signals.with_overlays(digest_newest(gold.narrowed(overlays_from), OVERLAY_EXTRACTS))
 
 
 def score(
@@ -97,7 +98,7 @@ def answer_requests(
 
     A client's stored score is that of its latest request that could be scored.
     """
-    signals = stored_signals(StoredGold(requests.sparkSession, gold_path), web_daily_path, None, overlays_from)
-    answers = materialize(score_requests(signals.narrowed_to(requests), requests, options))
+    gold = StoredGold(requests.sparkSession, gold_path, clients=requests)
+    answers = materialize(score_requests(stored_signals(gold, web_daily_path, None, overlays_from), requests, options))
     store_scores(latest_by(answers.where(is_scored()), ["client_key"], "requested_at", "request_id"), score_path)
     return answers

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.concurrency import run_together
-from shopgrade.functions.numbers import or_zero
-from shopgrade.gold import GOLD_TABLES, PAID_SALES_MONTHLY, GoldTable, StoredGold, tables_of, version_precedence
+from shopgrade.gold import (
+    GOLD_TABLES,
+    PAID_SALES_MONTHLY,
+    GoldTable,
+    StoredGold,
+    rows_yielded,
+    tables_of,
+    version_precedence,
+)
 from shopgrade.operators.digest import digest, extracted, is_accepted
 from shopgrade.operators.manifest import SOURCE_KEY
-from shopgrade.operators.relational import latest_by, union_all
+from shopgrade.operators.relational import union_all
 from shopgrade.platforms import platform_named
-from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, snapshot_path
-from shopgrade.storage.scratch import materialize
+from shopgrade.sources.snapshots import VERSION_KEY, snapshot_path
 
 
 def digest_for_loading(
@@ -22,17 +28,9 @@ def digest_for_loading(
 ) -> DataFrame:
     """Read every snapshot that feeds `tables` once, and keep what it yields or, if it is rejected, its body.
 
-    `versions`, with one row for each wanted version, restricts the snapshots. No other file is opened. In a table,
-    the scan skips row groups older than all of them, and the rest is picked roughly before parsing and exactly after
-    it, so bodies are not shuffled however many are wanted.
+    With `versions`, only their digests are kept.
     """
-    if versions is not None:
-        oldest = versions.agg(F.min("generation")).first()[0]
-        objects = narrow_to(objects.where(F.col("generation") >= F.lit(oldest)), versions)
-    digests = digest(objects, [table.extract for table in tables], keep_rejected_bodies=True)
-    if versions is not None:
-        digests = latest_by(digests, VERSION_KEY, "updated_at").join(versions, list(VERSION_KEY), "left_semi")
-    return materialize(digests)
+    return digest(objects, [table.extract for table in tables], keep_rejected_bodies=True, versions=versions)
 
 
 def quarantine_rejected(digests: DataFrame, gold: StoredGold) -> None:
@@ -44,18 +42,21 @@ def quarantine_rejected(digests: DataFrame, gold: StoredGold) -> None:
 def store_digests(
     digests: DataFrame, gold: StoredGold, tables: Sequence[GoldTable] = GOLD_TABLES, keep_newer: bool = True
 ) -> None:
-    """Upsert what the accepted snapshots yield into `tables`, and quarantine the others.
+    """Upsert what the accepted snapshots yield into `tables`, and quarantine the others if their bodies were kept.
 
-    With `keep_newer`, a stored row gives way only to one from the same or a higher generation, so loads may come in
-    any order. Without it the given snapshots, one for each client and platform, replace whatever is stored.
+    With `keep_newer`, a stored row gives way only to one from a higher generation, so loads may come in any order.
+    Without it the given snapshots, one for each client and platform, replace whatever is stored.
     """
     precedence = version_precedence() if keep_newer else ()
+    digests = gold.without_withdrawn(digests)
 
     def upsert(table: GoldTable) -> None:
         gold.table(table).upsert(extracted(digests, table.extract), precedence)
 
-    upserts = [partial(upsert, table) for table in tables]
-    run_together(gold.spark, [*upserts, partial(quarantine_rejected, digests, gold)])
+    steps = [partial(upsert, table) for table in tables]
+    if "rejected_body" in digests.columns:
+        steps.append(partial(quarantine_rejected, digests, gold))
+    run_together(gold.spark, steps)
 
 
 def load_snapshots(objects: DataFrame, gold: StoredGold, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:
@@ -67,8 +68,7 @@ def load_snapshots(objects: DataFrame, gold: StoredGold, tables: Sequence[GoldTa
 
 
 def _load_report(digests: DataFrame, gold: StoredGold, tables: Sequence[GoldTable]) -> DataFrame:
-    yielded = sum(or_zero(F.array_size(table.name)) for table in tables)
-    snapshots = digests.select(*VERSION_KEY, "platform", "reason", yielded.alias("yielded")).distinct()
+    snapshots = digests.select(*VERSION_KEY, "platform", "reason", rows_yielded(tables).alias("yielded")).distinct()
     stored = [gold.read(table).select(*SOURCE_KEY, F.lit(True).alias("stored")) for table in tables]
     totals = (
         union_all([snapshots, *stored])

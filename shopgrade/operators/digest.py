@@ -1,7 +1,8 @@
 """One pass over snapshot bodies that parses, validates and summarises each of them where it is read.
 
 The result, a *digest*, has one row for each delivered snapshot: its version, the `reason` for rejecting it, if any,
-and one array column for each extract. Bodies never cross a shuffle, and later steps see only the small digests.
+and one array column for each extract. Later steps see only the small digests. Only large bodies cross a shuffle: they
+are cut into pieces for many tasks, and those go through the same readers, checks and summaries as whole documents.
 """
 
 from collections.abc import Sequence
@@ -11,13 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.numbers import or_zero
-from shopgrade.functions.variants import is_document, parse_document
-from shopgrade.operators.relational import evaluate_once, latest_by
+from shopgrade.functions.variants import CUT_LISTS, parse_document
+from shopgrade.operators.relational import evaluate_once, latest_by, salted_join
+from shopgrade.operators.splitting import join_pieces, split_documents
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Extract, Platform
-from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, with_bodies
+from shopgrade.session import split_bytes
+from shopgrade.sources.listing import FILE_ID, file_ids, in_files, input_files
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, spread_for_parsing
 from shopgrade.storage.scratch import materialize
 
+_PIECES_PER_SPLIT = 8
+
+# A file is parsed whole if at least one of this many snapshots in it is its folder's newest.
+_SNAPSHOTS_PER_NEWEST = 8
+
 
 def _content_column(platform: Platform) -> str:
     return f"{platform.code.replace('-', '_')}_content"
@@ -27,14 +36,13 @@ def _content_column(platform: Platform) -> str:
 def _content(platform: Platform) -> Column:
     """Expressions like this one take thousands of calls into the JVM to build, so each is built only once."""
     document = F.col("document")
-    readable = F.col("is_document") if platform.reads_oversized else document.isNotNull()
-    return F.when((F.col("platform") == platform.code) & readable, platform.read(document))
+    return F.when((F.col("platform") == platform.code) & document.isNotNull(), platform.read(document))
 
 
 @cache
 def _reason(platform: Platform) -> Column:
     content = F.col(_content_column(platform))
-    reason = F.when(content.isNull(), "too_large").otherwise(platform.check(content))
+    reason = F.when(content.isNull(), "bad_shape").otherwise(platform.check(content))
     return F.when(F.col("platform") == platform.code, reason)
 
 
@@ -49,20 +57,52 @@ def is_accepted() -> Column:
     return F.isnull("reason")
 
 
+def _with_contents(documents: DataFrame, platforms: Sequence[Platform]) -> DataFrame:
+    return evaluate_once(documents, **{_content_column(platform): _content(platform) for platform in platforms})
+
+
+def _summarised(contents: DataFrame, extracts: Sequence[Extract], platforms: Sequence[Platform]) -> DataFrame:
+    reason = F.coalesce(F.when(~F.col("is_document"), "bad_json"), *map(_reason, platforms))
+    checked = evaluate_once(contents, reason=reason)
+    return evaluate_once(checked, **{extract.name: _rows(extract) for extract in extracts}) if extracts else checked
+
+
+def _digest_whole(snapshots: DataFrame, extracts: Sequence[Extract], platforms: Sequence[Platform]) -> DataFrame:
+    uncut = {"is_document": F.isnotnull("document"), CUT_LISTS: F.lit(None).cast("map<string, array<variant>>")}
+    documents = evaluate_once(spread_for_parsing(snapshots), document=parse_document(F.col("body"))).withColumns(uncut)
+    digests = _summarised(_with_contents(documents, platforms), extracts, platforms)
+    return digests.withColumn("rejected_body", F.when(~is_accepted(), F.col("body")))
+
+
+def _digest_in_pieces(snapshots: DataFrame, extracts: Sequence[Extract], platforms: Sequence[Platform]) -> DataFrame:
+    """Bodies are left behind once they are cut, and read again only if any is rejected."""
+    snapshots = snapshots.withColumn("_body_hash", F.xxhash64("body"))
+    keys = [name for name in snapshots.columns if name != "body"]
+    pieces = split_documents(snapshots, platforms, split_bytes(snapshots.sparkSession) // _PIECES_PER_SPLIT)
+    columns = [_content_column(platform) for platform in platforms]
+    contents = join_pieces(_with_contents(pieces, platforms), [*keys, "is_document"], columns)
+    digests = _summarised(contents, extracts, platforms)
+    digests = materialize(digests.select(*keys, "reason", *[extract.name for extract in extracts]))
+    rejected = digests.where(~is_accepted()).select(*keys)
+    bodies = narrow_to(snapshots, rejected, ["_body_hash"]).select("_body_hash", F.col("body").alias("rejected_body"))
+    return digests.join(latest_by(bodies, ["_body_hash"], "_body_hash").hint("merge"), "_body_hash", "left")
+
+
 def digest(
     objects: DataFrame,
     extracts: Sequence[Extract] = (),
     platforms: Sequence[Platform] = (),
     keep_rejected_bodies: bool = False,
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """Digest the snapshots of `platforms` and of those that `extracts` draw on; given neither, of all platforms.
 
     `reason` is the first that applies of `bad_json`, `bad_shape`, `bad_date` and `bad_number`. A rejected snapshot
-    yields no rows at all, so a broken upload never overwrites good figures. Order snapshots may have any size; a sound
-    document of another platform that exceeds Spark's 128 MiB for a VARIANT is `too_large`. This also works on a stream.
+    yields no rows at all, so a broken upload never overwrites good figures. A document's size changes neither its
+    reason nor its rows. With `versions`, only their digests are kept. The work is done at once, into scratch space.
     """
     platforms = tuple(dict.fromkeys([*platforms, *(extract.platform for extract in extracts)])) or PLATFORMS
-    return digest_bodies(with_bodies(select_snapshots(objects, platforms)), extracts, platforms, keep_rejected_bodies)
+    return digest_bodies(select_snapshots(objects, platforms), extracts, platforms, keep_rejected_bodies, (), versions)
 
 
 def digest_bodies(
@@ -71,34 +111,47 @@ def digest_bodies(
     platforms: Sequence[Platform],
     keep_rejected_bodies: bool = False,
     carried: Sequence[str] = (),
+    versions: DataFrame | None = None,
 ) -> DataFrame:
-    """Like `digest`, for versions that have their `platform` and `body` already. The `carried` columns are kept."""
-    body = F.col("body")
-    parsed = evaluate_once(snapshots, document=parse_document(body), n_bytes=or_zero(F.octet_length(body)))
-    sound = parsed.withColumn("is_document", F.isnotnull("document") | is_document(body))
-    read = evaluate_once(sound, **{_content_column(platform): _content(platform) for platform in platforms})
-    reason = F.coalesce(F.when(~F.col("is_document"), "bad_json"), *map(_reason, platforms))
-    checked = evaluate_once(read, reason=reason)
-    outputs = {extract.name: _rows(extract) for extract in extracts}
-    if keep_rejected_bodies:
-        outputs["rejected_body"] = F.when(~is_accepted(), F.col("body"))
-    if outputs:
-        checked = evaluate_once(checked, **outputs)
-    columns = [*VERSION_KEY, "platform", "updated_at", "n_bytes", "reason", *outputs, *carried]
-    return checked.select(*dict.fromkeys(columns))
+    """Like `digest`, for versions that have their `platform` already. The `carried` columns are kept."""
+    located = [FILE_ID] if FILE_ID in snapshots.columns else []
+    header = list(dict.fromkeys([*VERSION_KEY, "platform", "updated_at", "n_bytes", *carried, *located]))
+    outputs = ["reason", *(extract.name for extract in extracts), *(["rejected_body"] if keep_rejected_bodies else [])]
+
+    def stored(digests: DataFrame) -> DataFrame:
+        digests = digests.select(*header, *outputs)
+        return materialize(digests if versions is None else digests.join(versions, list(VERSION_KEY), "left_semi"))
+
+    sized = snapshots.withColumn("n_bytes", or_zero(F.octet_length("body"))).select(*header, "body")
+    is_large = F.col("n_bytes") > split_bytes(snapshots.sparkSession)
+    digests = stored(_digest_whole(sized.withColumn("body", F.when(~is_large, F.col("body"))), extracts, platforms))
+    if not digests.where(is_large).isEmpty():
+        large = (sized.where(in_files(file_ids(digests.where(is_large)))) if located else sized).where(is_large)
+        digests = digests.where(~is_large).unionByName(stored(_digest_in_pieces(large, extracts, platforms)))
+    return digests.drop(*located)
 
 
 def digest_newest(objects: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
-    """Digest just enough snapshots for `from_newest`, so that the cost doesn't grow with the length of history.
+    """Digest enough snapshots for `from_newest`, at a cost that hardly grows with history. No body is read twice.
 
-    Each folder's highest generation is found without reading a body, and parsed. Older versions, however far back,
-    are parsed only where that one is rejected.
+    The key columns tell which files are rich in their folders' newest versions, and those are parsed whole. From the
+    other files only the versions are taken that are newer than the best one accepted so far, and only the files that
+    hold such versions are opened.
     """
-    source = ["client_key", "folder"]
-    snapshots = select_snapshots(objects, [extract.platform for extract in extracts])
-    highest = snapshots.groupBy(source).agg(F.max("generation").alias("generation"))
-    newest = materialize(digest(narrow_to(objects, highest), extracts))
-    return newest.unionByName(digest(narrow_to(objects, newest.where(~is_accepted()), source), extracts))
+    source, generation = ["client_key", "folder"], F.col("generation")
+    if FILE_ID not in objects.columns or len(input_files(objects)) == 1:
+        return digest(objects, extracts)
+    versions = select_snapshots(objects, [extract.platform for extract in extracts]).select(*VERSION_KEY, FILE_ID)
+    versions = materialize(versions)
+    newest = latest_by(versions, source, generation).select(FILE_ID, F.lit(_SNAPSHOTS_PER_NEWEST).alias("credit"))
+    files = newest.union(versions.select(FILE_ID, F.lit(-1))).groupBy(FILE_ID).agg(F.sum("credit").alias("credit"))
+    is_rich = in_files(file_ids(files.where(F.col("credit") >= 0)))
+    digests = digest(objects.where(is_rich), extracts)
+
+    best = digests.where(is_accepted()).groupBy(source).agg(F.max(generation).alias("best"))
+    unread = salted_join(versions.where(~is_rich.eqNullSafe(True)), best, source, spread_by="generation", how="left")
+    wanted = materialize(unread.where(F.isnull("best") | (generation > F.col("best"))))
+    return digests if wanted.isEmpty() else digests.unionByName(digest(narrow_to(objects, wanted), extracts))
 
 
 def verdicts(digests: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from shopgrade.sources.snapshots import VERSION_KEY, is_preferred_folder, select
 SOURCE_KEY = ["client_key", "platform"]
 
 
-def snapshot_manifest(objects: DataFrame) -> DataFrame:
+def snapshot_manifest(objects: DataFrame, *carried: str) -> DataFrame:
     """The current version of each client's snapshot of each platform, without reading any body.
 
-    Where a platform has two folders the preferred one is taken, even if the other is newer.
+    Where a platform has two folders the preferred one is taken, even if the other is newer. `carried` columns stay.
     """
-    versions = select_snapshots(objects).select(*SOURCE_KEY, "folder", "generation", "updated_at")
+    versions = select_snapshots(objects).select(*SOURCE_KEY, "folder", "generation", "updated_at", *carried)
     return latest_by(versions, SOURCE_KEY, is_preferred_folder(), "generation")
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import let, record
+from shopgrade.functions.arrays import record
+from shopgrade.functions.json_text import entries
 from shopgrade.functions.text import looked_up
 from shopgrade.functions.variants import is_array, is_document, is_object, parse_document
 from shopgrade.operators.relational import evaluate_once, union_all
-from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, with_bodies
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, spread_for_parsing
 from shopgrade.storage.scratch import materialize
 
 # Objects whose keys are data, such as days, and not field names.
@@ -68,13 +69,7 @@ def _split(containers: DataFrame) -> DataFrame:
     def child(step: Column, item: Column) -> Column:
         return record(path=F.concat("path", step), text=F.coalesce(item, F.lit("null")))
 
-    def last_of_each_key(entries: Column) -> Column:
-        return F.filter(entries, lambda entry, k: ~entry["key"].eqNullSafe(F.get(entries, k + 1)["key"]))
-
-    listed = F.map_entries(F.from_json(text, "map<string, string>"))
-    by_key = F.sort_array(F.transform(listed, lambda entry, k: record(key=entry["key"], place=k, value=entry["value"])))
-    counted = let(by_key, last_of_each_key)
-    members = F.transform(counted, lambda entry: child(_member_step(entry["key"]), entry["value"]))
+    members = F.transform(entries(text), lambda entry: child(_member_step(entry["key"]), entry["value"]))
     elements = F.transform(F.from_json(text, "array<string>"), lambda item: child(F.lit("[]"), item))
     return containers.select(*_SNAPSHOT, F.inline(F.when(text.startswith("{"), members).otherwise(elements)))
 
@@ -96,7 +91,7 @@ def _count_in_pieces(snapshots: DataFrame) -> list[DataFrame]:
     """Like `_count`, for those snapshots that are too large for one VARIANT. They are split until every piece fits."""
     body, unparsed = F.col("body"), F.isnull("value")
     container_type = looked_up(F.substring("text", 1, 1), _CONTAINER_INITIALS)
-    bodies = evaluate_once(with_bodies(snapshots), oversized=F.isnull(parse_document(body)) & is_document(body))
+    bodies = evaluate_once(snapshots, oversized=F.isnull(parse_document(body)) & is_document(body))
     containers = bodies.where("oversized").select(*_SNAPSHOT, F.lit("$").alias("path"), _outline(body).alias("text"))
     passes = []
     while not passes or not containers.isEmpty():
@@ -113,7 +108,8 @@ def field_profile(objects: DataFrame) -> DataFrame:
     reason. Bodies are parsed where they are read, and only each snapshot's counts are shuffled.
     """
     snapshots, body, unparsed = select_snapshots(objects), F.col("body"), F.isnull("value")
-    values = evaluate_once(with_bodies(snapshots), value=parse_document(body)).where(~unparsed | is_document(body))
+    parsed = evaluate_once(spread_for_parsing(snapshots), value=parse_document(body))
+    values = parsed.where(~unparsed | is_document(body))
     passes = _count(values.withColumns({"path": F.lit("$"), "json_type": F.when(unparsed, _OVERSIZED)}))
     oversized = passes[0].where(F.col("json_type") == _OVERSIZED)
     if not oversized.isEmpty():

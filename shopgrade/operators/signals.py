@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from shopgrade.gold import ADS_MONTHLY, SALES_MONTHLY, SOCIAL_METRICS, VIDEO_ROLLUP, WEB_MONTHLY, Gold, GoldTable
 from shopgrade.operators.ads import campaign_ratios
 from shopgrade.operators.debts import latest_standing
-from shopgrade.operators.key_filter import key_filter
 from shopgrade.operators.orders import monthly_revenue
 from shopgrade.operators.overlays import bureau_standing, catalog_overlay
 from shopgrade.operators.web import web_daily_rollup
@@ -80,9 +79,3 @@ class Signals:
     def with_overlays(self, digests: DataFrame) -> Self:
         """Add both overlays from digests that hold `OVERLAY_EXTRACTS`."""
         return replace(self, catalog=catalog_overlay(digests), bureau=bureau_standing(digests))
-
-    def narrowed_to(self, clients: DataFrame) -> Self:
-        """Skip most rows of the clients that `clients` doesn't name. Those that it names keep all of theirs."""
-        present = {name: value for name, value in vars(self).items() if isinstance(value, DataFrame)}
-        wanted = key_filter(clients, ["client_key"])
-        return replace(self, **{name: wanted.passed(table) for name, table in present.items()})

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopgrade.functions.dates import month_of, parse_compact_date
-from shopgrade.operators.relational import evaluate_once
+from shopgrade.operators.digest import extracted
+from shopgrade.operators.relational import evaluate_once, latest_by, union_all
+from shopgrade.platforms import web
+from shopgrade.sources.snapshots import VERSION_KEY
 
 
 def web_days(web_daily: DataFrame, since: date | None = None) -> DataFrame:
@@ -37,3 +40,18 @@ def web_daily_rollup(web_daily: DataFrame, since: date | None = None) -> DataFra
             "order_value": F.try_divide("revenue", "transactions"),
         }
     )
+
+
+def completed_web_days(web_daily: DataFrame, digests: DataFrame) -> DataFrame:
+    """Each client's totals for every `report_date` in the daily table or in digests of its web snapshots' days.
+
+    The `source` of a day is the `table` if that has it at all, and else the `snapshot` of the highest `generation` that
+    lists it. The two are never added together.
+    """
+    day, measures = ["client_key", "report_date"], ("sessions", "transactions", "purchase_revenue")
+    listed = extracted(latest_by(digests, VERSION_KEY, "updated_at"), web.DAYS).select(*day, "generation", *measures)
+    both = union_all([web_days(web_daily).withColumnRenamed("revenue", "purchase_revenue"), listed])
+    totals = both.groupBy(*day, "generation").agg(*[F.try_sum(name).alias(name) for name in measures])
+    from_table = F.isnull("generation")
+    source = F.when(from_table, "table").otherwise("snapshot").alias("source")
+    return latest_by(totals, day, from_table, "generation").select(*day, source, "generation", *measures)

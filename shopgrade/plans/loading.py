@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopgrade import gold
 from shopgrade.functions.dates import utc_day
 from shopgrade.gold import GoldTable, StoredGold
+from shopgrade.jobs import replay, web
 from shopgrade.jobs.orders import store_order_history
 from shopgrade.jobs.publish import control_totals, publish
 from shopgrade.jobs.transform import digest_for_loading, load_snapshots, quarantine_rejected, transform
@@ -92,3 +93,17 @@ def publish_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         load_snapshots(portfolio.objects.where(uploads), stored)
         publish(spark, stored.path, place)
     return control_totals(spark, place)
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every snapshot, then repair and load those that junk numbers or unreadable dates have kept out."""
+    stored, _ = Portfolio(spark, data_dir).load_gold(gold.GOLD_TABLES, monthly=True)
+    return replay.replay_quarantine(spark, stored.path)
+
+
+def fill_web_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily web table completed with the days that only web snapshots hold, which scoring else ignores."""
+    portfolio = Portfolio(spark, data_dir)
+    days = web.fill_web_daily(portfolio.objects, portfolio.table("ga_daily"), f"{portfolio.workspace}/web_daily")
+    measures = ("sessions", "transactions", "purchase_revenue")
+    return days.select("client_key", "report_date", "source", "generation", *measures)

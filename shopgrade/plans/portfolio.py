@@ -20,8 +20,8 @@ from shopgrade.operators.signals import Signals, scoring_tables
 from shopgrade.platforms.base import Extract
 from shopgrade.session import configure
 from shopgrade.sources.snapshots import select_snapshots
-from shopgrade.sources.tables import read_table
-from shopgrade.storage.scratch import materialize, scratch_folder
+from shopgrade.sources.tables import read_object_table, read_table
+from shopgrade.storage.scratch import scratch_folder
 
 AS_OF = date(2025, 6, 30)
 OPTIONS = ScoringOptions(AS_OF)
@@ -58,7 +58,7 @@ class Portfolio:
     @cached_property
     def objects(self) -> DataFrame:
         """The snapshot store."""
-        return self.table("snapshot_objects")
+        return read_object_table(self.spark, self.path("snapshot_objects"))
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -72,7 +72,7 @@ class Portfolio:
 
     def digests(self, *extracts: Extract) -> DataFrame:
         """Parse the snapshots once for several readers."""
-        return materialize(digest(self.objects, extracts))
+        return digest(self.objects, extracts)
 
     def derived_gold(self, *tables: GoldTable) -> DerivedGold:
         """The given gold tables, computed from the snapshots without being stored."""
@@ -96,7 +96,7 @@ class Portfolio:
             return Signals.from_gold(DerivedGold(self.digests(*_SCORING_EXTRACTS)), self.table("ga_daily"), since)
 
         def newest() -> DataFrame:
-            return materialize(digest_newest(self.objects, OVERLAY_EXTRACTS))
+            return digest_newest(self.objects, OVERLAY_EXTRACTS)
 
         if not overlays:
             return from_gold()

@@ -1,16 +1,27 @@
-"""Runs that take over an existing cursor and refresh incrementally from it."""
+"""Runs that keep stored tables current: refreshing them from an existing cursor, and withdrawing uploads."""
+
+import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopgrade.functions.dates import utc_day
 from shopgrade.gold import GOLD_TABLES
 from shopgrade.jobs.audit import audit_drift
 from shopgrade.jobs.refresh import Refresh
+from shopgrade.jobs.retract import retract
+from shopgrade.jobs.score import score
+from shopgrade.jobs.warehouse import merchant_states, register_warehouse
 from shopgrade.operators.manifest import SOURCE_KEY
 from shopgrade.plans.portfolio import OPTIONS, Portfolio
+from shopgrade.sources.snapshots import select_snapshots
 from shopgrade.storage.schemas import SCORES
 from shopgrade.storage.table import KeyedTable
 
+# The first and the last day of the uploads that are withdrawn.
+_FAULTY_DAYS = date(2025, 6, 16), date(2025, 6, 27)
+
 
 def _adopted(portfolio: Portfolio) -> Refresh:
     """A refresh whose gold tables hold exactly what the portfolio's cursor says was loaded."""
@@ -60,3 +71,22 @@ def refresh_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt, _ = Portfolio(spark, data_dir).load_gold(GOLD_TABLES, monthly=True)
     report_path = f"{portfolio.workspace}/drift"
     return audit_drift(refresh.gold, rebuilt, portfolio.clients, report_path, OPTIONS, portfolio.path("ga_daily"))
+
+
+def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name a refresh's eleven tables in the catalog, run it twice, and read each merchant's state by those names."""
+    refresh, database = _adopted(Portfolio(spark, data_dir)), f"shopgrade_{uuid.uuid4().hex}"
+    register_warehouse(spark, database, refresh.gold_path, refresh.cursor_path, refresh.score_path)
+    refresh.run()
+    refresh.run()
+    return merchant_states(spark, database)
+
+
+def retract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and score everything, then withdraw twelve days' uploads, restore what they overwrote and rescore."""
+    portfolio = Portfolio(spark, data_dir)
+    gold, _ = portfolio.load_gold(GOLD_TABLES, monthly=True)
+    settings = gold.path, f"{portfolio.workspace}/scores", OPTIONS, portfolio.path("ga_daily")
+    score(spark, *settings, roster=portfolio.clients)
+    faulty = select_snapshots(portfolio.objects).where(utc_day(F.col("updated_at")).between(*_FAULTY_DAYS))
+    return retract(faulty, portfolio.objects, *settings)

@@ -19,20 +19,19 @@ def stream_snapshot_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio(spark, data_dir)
     job = GoldLoads(spark, portfolio.workspace)
     job.gold.create(monthly=True)
-    return replay(job, {"snapshot_objects": portfolio.objects})
+    return replay(job, {"snapshot_objects": portfolio.table("snapshot_objects")})
 
 
 def stream_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore merchants continuously, whenever one of their snapshots is accepted."""
     portfolio = Portfolio(spark, data_dir)
     job = Rescoring(spark, portfolio.workspace, OPTIONS, portfolio.path("ga_daily"))
-    return replay(job, {"snapshot_objects": portfolio.objects})
+    return replay(job, {"snapshot_objects": portfolio.table("snapshot_objects")})
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor each platform's daily upload volume and rejection rate as snapshots arrive."""
-    portfolio = Portfolio(spark, data_dir)
-    return replay(IngestHealth(spark, portfolio.workspace), {"snapshot_objects": portfolio.objects})
+    return _backfill(spark, data_dir, IngestHealth, "snapshot_objects")
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

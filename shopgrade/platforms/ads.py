@@ -10,6 +10,11 @@ from shopgrade.functions.numbers import or_zero, parse_decimal, ratio_or_infinit
 from shopgrade.functions.text import is_empty
 from shopgrade.functions.variants import each, integer, objects
 from shopgrade.platforms.base import Extract, Platform, has_junk, rejection
+from shopgrade.platforms.layout import ListOf, Value
+
+_DAY = {name: Value.DECIMAL if kind == "double" else Value.INTEGER for name, kind in AD_MEASURES.items()}
+_MONTH = {"month": Value.DATE, "days": ListOf(_DAY)}
+_LAYOUT = {"metrics": ListOf({"campaign_id": Value.ANY, "campaign_name": Value.ANY, "months": ListOf(_MONTH)})}
 
 _CAMPAIGN_FIELDS = "campaign_id string, campaign_name string, months variant"
 _MONTH_FIELDS = "month string, days variant"
@@ -107,6 +112,6 @@ def _days(campaigns: Column) -> Column:
     return F.flatten(F.transform(_campaign_months(campaigns), _days_of))
 
 
-PLATFORM = Platform("meta-ads", ("meta-ads",), _read, _check)
+PLATFORM = Platform("meta-ads", ("meta-ads",), _LAYOUT, _read, _check)
 DAYS = Extract("ad_days", PLATFORM, _days)
 MONTHLY = Extract("ads_monthly", PLATFORM, _monthly)

@@ -1,13 +1,15 @@
 """What every platform module declares."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shopgrade.platforms.layout import Layout
+
 
 @dataclass(frozen=True)
 class Platform:
@@ -16,16 +18,17 @@ class Platform:
     Attributes:
         code: The platform's name in gold tables, cursors and requests.
         folders: Where its snapshots are stored, the preferred folder first.
-        read: Turns a parsed document into typed content, in which null marks what could not be read.
+        layout: Every key that is read from its documents.
+        read: Turns a parsed document, or a piece of one, into typed content, in which null marks what could not be
+            read. Whatever it takes from lists it keeps in arrays, so that the pieces' contents can be laid end to end.
         check: Gives the reason to reject that content, or null if it can be loaded.
-        reads_oversized: Whether `read` also copes with a document too large for one VARIANT, for which it gets null.
     """
 
     code: str
     folders: tuple[str, ...]
+    layout: dict[str, Layout] = field(compare=False)
     read: Callable[[Column], Column]
     check: Callable[[Column], Column]
-    reads_oversized: bool = False
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,3 @@ def has_junk(item: Column, fields: Iterable[str]) -> Column:
 def upload_time() -> Column:
     """When the snapshot was stored. It stands in for a missing fetch time, so that a reload yields the same keys."""
     return F.col("updated_at")
-
-
-def document_text() -> Column:
-    """The snapshot's unparsed body."""
-    return F.col("body")

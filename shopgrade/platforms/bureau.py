@@ -1,5 +1,7 @@
 """The debt bureau's register: for each month of `historicas.periodos`, the grade that each lender reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from shopgrade.functions.variants import (
     timestamp_at,
 )
 from shopgrade.platforms.base import Extract, Platform, rejection
+from shopgrade.platforms.layout import ListOf, Value
+
+_PERIOD = {"periodo": Value.ANY, "entidades": ListOf({"entidad": Value.ANY, "situacion": Value.INTEGER})}
+_LAYOUT = {"fetched_at": Value.ANY, "historicas": {"periodos": ListOf(_PERIOD)}}
 
 
 def _read_lender(entry: Column) -> Column:
@@ -34,17 +40,22 @@ def _read_period(period: Column) -> Column:
 
 def _read(document: Column) -> Column:
     listed = objects(document, "$.historicas.periodos", fields="periodo variant, entidades variant")
-    return let(
-        each(listed, _read_period),
-        lambda periods: record(
-            misshapen=is_misshapen_object(document, "$.historicas"),
-            fetched_at=timestamp_at(document, "$.fetched_at"),
-            as_of_month=parse_period(F.array_max(periods["label"])),
-            periods=periods,
-        ),
+    return record(
+        misshapen=is_misshapen_object(document, "$.historicas"),
+        fetched_at=timestamp_at(document, "$.fetched_at"),
+        periods=each(listed, _read_period),
     )
 
 
+def _anchored(use: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Let a function of the content see its `as_of_month`: the greatest period of the whole snapshot."""
+
+    def with_anchor(content: Column) -> Column:
+        return let(content.withField("as_of_month", parse_period(F.array_max(content["periods"]["label"]))), use)
+
+    return with_anchor
+
+
 def _in_window(period: Column, content: Column) -> Column:
     """Whether a period lies in the twelve months that end at the snapshot's own latest period, not today."""
     return period["month"] > F.add_months(content["as_of_month"], -DEBT_WINDOW_MONTHS)
@@ -112,7 +123,7 @@ def _entries(content: Column) -> Column:
     return F.filter(F.flatten(F.transform(content["periods"], entries_of)), lambda row: row["month"].isNotNull())
 
 
-PLATFORM = Platform("bcra", ("bcra",), _read, _check)
-ENTRIES = Extract("debt_entries", PLATFORM, _entries)
-METRICS = Extract("bcra_metrics", PLATFORM, _metrics)
-STANDING = Extract("bureau_standing", PLATFORM, _standing)
+PLATFORM = Platform("bcra", ("bcra",), _LAYOUT, _read, _anchored(_check))
+ENTRIES = Extract("debt_entries", PLATFORM, _anchored(_entries))
+METRICS = Extract("bcra_metrics", PLATFORM, _anchored(_metrics))
+STANDING = Extract("bureau_standing", PLATFORM, _anchored(_standing))

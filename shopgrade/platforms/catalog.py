@@ -22,11 +22,25 @@ from shopgrade.functions.variants import (
     value_at,
 )
 from shopgrade.platforms.base import Extract, Platform, rejection, upload_time
+from shopgrade.platforms.layout import ListOf, Value
 
 # Weights of the share of sound products and of their inventory in the feed's health.
 _STATUS_WEIGHT = 0.75
 _INVENTORY_WEIGHT = 0.25
 
+_DESTINATIONS = ListOf({"approved": Value.ANY, "status": Value.ANY})
+_PRODUCTS = ListOf(
+    {
+        **dict.fromkeys(("offerId", "id", "source", "title", "link", "imageLink", "availability"), Value.ANY),
+        "price": {"value": Value.ANY, "currency": Value.ANY},
+        "issues": ListOf({"severity": Value.ANY}),
+        "destinationStatuses": _DESTINATIONS,
+        "destinations": _DESTINATIONS,
+    }
+)
+_WRAPPER = {"products": _PRODUCTS, "items": _PRODUCTS}
+_LAYOUT = {"fetched_at": Value.ANY, "endDate": Value.DATE, "metrics": {"products": (_PRODUCTS, _WRAPPER)}, **_WRAPPER}
+
 _LISTING = "$.metrics.products"
 _PRODUCT_FIELDS = (
     "offerId variant, id variant, source string, title string, link string, imageLink string, availability string, "
@@ -167,7 +181,7 @@ def _products(content: Column) -> Column:
     )
 
 
-PLATFORM = Platform("merchant", ("merchant",), _read, _check)
+PLATFORM = Platform("merchant", ("merchant",), _LAYOUT, _read, _check)
 PRODUCTS = Extract("products", PLATFORM, _products)
 FEED_HEALTH = Extract("merchant_metrics", PLATFORM, _feed_health)
 SHARES = Extract("catalog_shares", PLATFORM, _shares)

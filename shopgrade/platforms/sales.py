@@ -7,13 +7,21 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import count_where, group_by, has_null, length, let, record, total
+from shopgrade.functions.arrays import count_where, group_by, has_null, length, record, total
 from shopgrade.functions.commerce import currency_or_default, is_paid
 from shopgrade.functions.dates import month_of, parse_date
 from shopgrade.functions.numbers import parse_decimal
 from shopgrade.functions.text import is_empty
-from shopgrade.functions.variants import each, is_misshapen_object, objects, text_at
-from shopgrade.platforms.base import Extract, Platform, document_text, has_junk, rejection
+from shopgrade.functions.variants import each, is_misshapen_object, objects, text_at, values_at
+from shopgrade.platforms.base import Extract, Platform, has_junk, rejection
+from shopgrade.platforms.layout import ListOf, MapOf, Value
+
+_ORDER = {
+    **dict.fromkeys(("id", "payment_status", "currency"), Value.ANY),
+    "created_at": Value.DATE,
+    **dict.fromkeys(("total", "subtotal", "discount", "discount_gateway"), Value.DECIMAL),
+}
+_LAYOUT = {"ventas": ListOf(_ORDER), "ventas_diarias": MapOf(ListOf(_ORDER))}
 
 _ORDER_FIELDS = (
     "created_at string, payment_status string, currency string, "
@@ -21,25 +29,10 @@ _ORDER_FIELDS = (
 )
 
 
-def _listed_one_by_one(fields: str) -> Column:
-    """The orders of a document that is too large for one VARIANT, each parsed as a VARIANT of its own."""
-
-    def orders_in(lists: Column) -> Column:
-        by_day = F.flatten(F.array_compact(F.map_values(lists["ventas_diarias"])))
-        misshapen = F.when(lists["_corrupt_record"].isNotNull(), F.array(F.lit(None)))
-        orders = F.when(F.array_size(lists["ventas"]) > 0, lists["ventas"]).otherwise(F.coalesce(by_day, misshapen))
-        return F.transform(orders, lambda order: F.try_variant_get(order, "$", f"struct<{fields}>"))
-
-    layout = "ventas array<variant>, ventas_diarias map<string, array<variant>>, _corrupt_record string"
-    return let(F.from_json(document_text(), layout), orders_in)
-
-
 def _listed_orders(document: Column, fields: str) -> Column:
-    """A VARIANT keeps an object's keys sorted, so daily lists come in the order of their keys."""
-    days = F.map_values(F.try_variant_get(document, "$.ventas_diarias", "map<string, variant>"))
+    days = values_at(document, "$.ventas_diarias")
     by_day = F.flatten(F.array_compact(F.transform(days, lambda day: objects(day, fields=fields))))
     return F.coalesce(
-        F.when(document.isNull(), _listed_one_by_one(fields)),
         objects(document, "$.ventas", fields=fields),
         by_day,
         F.when(is_misshapen_object(document, "$.ventas_diarias"), F.array(F.lit(None))),
@@ -100,7 +93,7 @@ def _paid_monthly(orders: Column) -> Column:
     return _monthly(F.filter(orders, lambda order: order["paid"]))
 
 
-PLATFORM = Platform("tn", ("tiendanube",), _read, _check, reads_oversized=True)
+PLATFORM = Platform("tn", ("tiendanube",), _LAYOUT, _read, _check)
 ORDERS = Extract("orders", PLATFORM, lambda orders: orders)
 MONTHLY = Extract("tn_sales_monthly", PLATFORM, _monthly)
 PAID_MONTHLY = Extract("tn_sales_monthly", PLATFORM, _paid_monthly)

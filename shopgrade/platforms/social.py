@@ -7,6 +7,7 @@ from shopgrade.functions.arrays import let, record
 from shopgrade.functions.numbers import parse_decimal
 from shopgrade.functions.variants import integer, text_at, timestamp_at, value_at
 from shopgrade.platforms.base import Extract, Platform, has_junk, rejection, upload_time
+from shopgrade.platforms.layout import Value
 
 # The integer fields of a profile, named alike in the document and in the gold table.
 _COUNTS = (
@@ -20,6 +21,11 @@ _COUNTS = (
     "total_interactions",
     "media_count",
 )
+_LAYOUT = {
+    **dict.fromkeys(("fetched_at", "timestamp", "username"), Value.ANY),
+    "engagementRate": Value.DECIMAL,
+    **dict.fromkeys(_COUNTS, Value.INTEGER),
+}
 
 
 def _read(document: Column) -> Column:
@@ -41,5 +47,5 @@ def _metrics(profile: Column) -> Column:
     return F.array(profile.withField("fetched_at", fetched_at).withField("updated_at", F.current_timestamp()))
 
 
-PLATFORM = Platform("ig", ("ig", "instagram"), _read, _check)
+PLATFORM = Platform("ig", ("ig", "instagram"), _LAYOUT, _read, _check)
 METRICS = Extract("social_metrics", PLATFORM, _metrics)

@@ -19,6 +19,7 @@ from shopgrade.functions.variants import (
     value_at,
 )
 from shopgrade.platforms.base import Extract, Platform, has_junk, rejection, upload_time
+from shopgrade.platforms.layout import ListOf, Value
 
 # The least activity in thirty days from which an account can be judged.
 _OBSERVABLE_VIDEOS = 3
@@ -41,6 +42,14 @@ _RUNNING_COUNTS = ("view_count", "like_count", "comment_count", "share_count")
 _COUNTS = ("duration_sec", *_RUNNING_COUNTS)
 _VIDEO_FIELDS = ", ".join(f"{key} variant" for keys in _ALIASES.values() for key in keys)
 
+_VIDEO = {key: Value.INTEGER if name in _COUNTS else Value.ANY for name, keys in _ALIASES.items() for key in keys}
+_LAYOUT = {
+    "fetched_at": Value.ANY,
+    "user_info": {"open_id": Value.ANY, "openId": Value.ANY},
+    "user_stats": {"follower_count": Value.INTEGER, "followers": Value.INTEGER},
+    "videos": ListOf(_VIDEO),
+}
+
 
 def _read_video(video: Column) -> Column:
     chosen = {name: first_truthy(*[video[key] for key in keys]) for name, keys in _ALIASES.items()}
@@ -135,6 +144,6 @@ def _rollup(content: Column) -> Column:
     return F.array(let(let(recent, _activity), summarise))
 
 
-PLATFORM = Platform("tiktok", ("tiktok",), _read, _check)
+PLATFORM = Platform("tiktok", ("tiktok",), _LAYOUT, _read, _check)
 METRICS = Extract("tiktok_video_metrics", PLATFORM, _metrics)
 ROLLUP = Extract("tiktok_merchant_metrics", PLATFORM, _rollup)

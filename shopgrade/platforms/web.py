@@ -8,6 +8,10 @@ from shopgrade.functions.dates import month_of, parse_compact_date
 from shopgrade.functions.numbers import or_zero, parse_decimal, ratio_or_zero
 from shopgrade.functions.variants import each, integer, is_misshapen_object, objects, text_at
 from shopgrade.platforms.base import Extract, Platform, rejection
+from shopgrade.platforms.layout import ListOf, Value
+
+_MEASURES = {"sessions": Value.INTEGER, "transactions": Value.INTEGER, "purchaseRevenue": Value.DECIMAL}
+_LAYOUT = {"series": {"daily": ListOf({"date": Value.DAY, **_MEASURES})}}
 
 _DAY_FIELDS = "date string, sessions variant, transactions variant, purchaseRevenue variant"
 
@@ -24,12 +28,10 @@ def _read_day(day: Column) -> Column:
 
 def _read(document: Column) -> Column:
     def content(listed: Column) -> Column:
-        def on_no_day(measure: str) -> Column:
-            return F.forall(listed[measure], F.isnull)
-
-        lacks_measure = on_no_day("sessions") | on_no_day("transactions") | on_no_day("purchaseRevenue")
+        given = [F.when(F.exists(listed[measure], F.isnotnull), measure) for measure in _MEASURES]
         return record(
-            misshapen=is_misshapen_object(document, "$.series", allow_null=False) | lacks_measure,
+            misshapen=is_misshapen_object(document, "$.series", allow_null=False),
+            measures_given=F.array_compact(F.array(*given)),
             days=each(listed, _read_day),
         )
 
@@ -38,7 +40,9 @@ def _read(document: Column) -> Column:
 
 def _check(content: Column) -> Column:
     days = content["days"]
-    return rejection(bad_shape=content["misshapen"] | has_null(days), bad_date=has_null(days["report_date"]))
+    lacks_measure = (F.size(days) > 0) & (F.size(F.array_distinct(content["measures_given"])) < len(_MEASURES))
+    misshapen = content["misshapen"] | has_null(days) | lacks_measure
+    return rejection(bad_shape=misshapen, bad_date=has_null(days["report_date"]))
 
 
 def _summarise(days: Column) -> Column:
@@ -64,6 +68,6 @@ def _days(content: Column) -> Column:
     return F.transform(content["days"], lambda day, position: day.withField("pos", position.cast("bigint")))
 
 
-PLATFORM = Platform("ga", ("ga",), _read, _check)
+PLATFORM = Platform("ga", ("ga",), _LAYOUT, _read, _check)
 DAYS = Extract("web_days", PLATFORM, _days)
 MONTHLY = Extract("ga_monthly", PLATFORM, _monthly)

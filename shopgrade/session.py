@@ -2,14 +2,15 @@
 
 from pyspark.sql import SparkSession
 
-# The number of hash buckets that a new table gets. A write replaces whole buckets, so a large portfolio wants many.
-TABLE_BUCKETS = "spark.shopgrade.table.buckets"
+# A body of more bytes than this is cut into pieces, of an eighth of that, which many tasks parse. The result is the
+# same either way. The default is also the most that is allowed, since Spark can surely parse that much at once.
+SPLIT_BYTES = "spark.shopgrade.parsing.splitBytes"
 
 # If set, bodies are shuffled into this many tasks before they are parsed. That suits a table with too few row groups
 # to keep the cores busy. If unset, each body is parsed where it is read.
 PARSING_TASKS = "spark.shopgrade.parsing.tasks"
 
-_DEFAULT_BUCKETS = 4
+_MOST_SPLIT_BYTES = 2**24
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # The jobs build large expressions and run many short queries. These settings stop Spark from recording the Python call
@@ -31,9 +32,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """The value of `TABLE_BUCKETS`."""
-    return int(spark.conf.get(TABLE_BUCKETS, None) or _DEFAULT_BUCKETS)
+def split_bytes(spark: SparkSession) -> int:
+    """The value of `SPLIT_BYTES`."""
+    return min(int(spark.conf.get(SPLIT_BYTES, str(_MOST_SPLIT_BYTES))), _MOST_SPLIT_BYTES)
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -45,7 +46,8 @@ def configure(spark: SparkSession) -> SparkSession:
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
     }
     if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        tasks = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+        defaults |= dict.fromkeys(tasks, str(spark.sparkContext.defaultParallelism))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

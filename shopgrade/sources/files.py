@@ -1,7 +1,7 @@
 """A snapshot store laid out as a folder tree, `<root>/<client_key>/<folder>/snapshot-latest.json`.
 
-Names are percent-encoded where a file system needs it, as for a slash, a colon or a leading dot. A lone `%` stands for
-the empty name.
+Names are percent-encoded where a file system or Spark needs it: for a slash, a colon, and a leading dot or underscore.
+A lone `%` stands for the empty name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,45 +9,45 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.text import utf8_text
 from shopgrade.functions.variants import is_document
-from shopgrade.sources.listing import list_files, with_content
-from shopgrade.sources.snapshots import select_snapshots
-from shopgrade.storage.scratch import materialize
+from shopgrade.sources.listing import FILE_ID, read_files, uri_decoded
+from shopgrade.sources.snapshots import SNAPSHOT_FILE_NAME, select_snapshots
+from shopgrade.storage.location import Location
 
 
 def _decoded(name: Column) -> Column:
-    """Undo percent-encoding. A plus sign stands for itself, and a name that is not validly encoded stays as it is."""
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.when(name == "%", "").otherwise(F.coalesce(decoded, name))
+    """A name that is not validly encoded stays as it is."""
+    return F.when(name == "%", "").otherwise(F.coalesce(uri_decoded(name), name))
 
 
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """List a folder tree, as it is now, as a store of object versions. A file's modification time is its generation.
 
-    Each version has an `address` in place of a body. Jobs open only the files that they need, and skip any that has
-    been deleted in the meantime.
+    The tree may be on any file system that the session is set up for; without a scheme it is on the default one. Jobs
+    open only the files whose `body` they need. That is null for a file that isn't UTF-8, whose bytes are in `content`.
     """
-    parts = F.split("relative", "/")
-    files = list_files(spark, root).where(F.array_size(parts) == 3)
-    return materialize(
-        files.select(
-            _decoded(parts[0]).alias("client_key"),
-            _decoded(parts[1]).alias("folder"),
-            parts[2].alias("file_name"),
-            F.col("modified").alias("generation"),
-            F.timestamp_micros("modified").alias("updated_at"),
-            "address",
-        )
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(f"There is no folder {root}")
+    parts = F.split("path", "/")
+    files = read_files(spark, location.qualified(), SNAPSHOT_FILE_NAME).where(F.size(parts) == location.depth() + 4)
+    return files.select(
+        _decoded(F.try_element_at(parts, F.lit(-3))).alias("client_key"),
+        _decoded(F.try_element_at(parts, F.lit(-2))).alias("folder"),
+        F.lit(SNAPSHOT_FILE_NAME).alias("file_name"),
+        F.col("modified").alias("generation"),
+        F.timestamp_micros("modified").alias("updated_at"),
+        utf8_text(F.col("content")).alias("body"),
+        "content",
+        FILE_ID,
     )
 
 
+def content_facts(content: Column) -> list[Column]:
+    """The `n_bytes` and `content_sha256` of a file."""
+    return [F.octet_length(content).cast("bigint").alias("n_bytes"), F.sha2(content, 256).alias("content_sha256")]
+
+
 def inspect_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """List the snapshot files of a tree with their size, their SHA-256 and whether each is one JSON object."""
-    files = with_content(select_snapshots(read_object_tree(spark, root))).where(F.isnotnull("content"))
-    return files.select(
-        "client_key",
-        "folder",
-        "platform",
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
-        F.sha2("content", 256).alias("content_sha256"),
-        is_document(utf8_text(F.col("content"))).alias("is_object"),
-    )
+    files, is_object = select_snapshots(read_object_tree(spark, root)), is_document(F.col("body")).alias("is_object")
+    return files.select("client_key", "folder", "platform", *content_facts(F.col("content")), is_object)

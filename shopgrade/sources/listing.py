@@ -1,80 +1,104 @@
-"""Listing and reading files in tasks, so that no list of all files is ever held in one place."""
+"""Whole files as rows, through Spark's own file source, and opening only some of the files behind a DataFrame."""
 
-from collections.abc import Iterator
-from contextlib import suppress
+import re
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopgrade.session import shuffle_partitions
 from shopgrade.storage.location import Location
-from shopgrade.storage.tasks import file_system, ship_library
 
-_BYTES_PER_BATCH = 2**24
+# The column by which a DataFrame says which file each row is read from.
+FILE_ID = "file_id"
 
+_LOOKUP_THREADS = 16
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file in the folders of `root`: its `address`, its `relative` path and when it was `modified`, in µs.
 
-    One task lists the names of those folders, and all tasks share the listing of what is in them.
+def file_id() -> Column:
+    """A number for the file that a scan reads a row from. Spark applies a filter on it before it opens any file."""
+    return F.xxhash64("_metadata.file_path").alias(FILE_ID)
+
+
+def file_ids(rows: DataFrame) -> list[int | None]:
+    """The distinct files of some rows. The list is shorter than the one that Spark keeps for the scan behind them."""
+    return rows.select(FILE_ID).distinct().toArrow()[0].to_pylist()
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The addresses of all files that the scans behind a DataFrame have listed, fetched from the JVM in one call."""
+    sequences = getattr(rows.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return [unquote(uri) for uri in sequences.unsafeWrapArray(rows._jdf.inputFiles()).mkString(" ").split(" ") if uri]
+
+
+def in_files(ids: Collection[int | None]) -> Column:
+    """Whether a row comes from one of the given files. None stands for the rows that come from no file."""
+    listed = ", ".join(f"{number}L" for number in ids if number is not None)
+    known = F.expr(f"{FILE_ID} IN ({listed})") if listed else F.lit(False)
+    return known | F.isnull(FILE_ID) if None in ids else known
+
+
+def _without_store(uri: Column) -> Column:
+    return F.regexp_replace(uri, "^[^/]*(?://[^/]*)?", "")
+
+
+def uri_decoded(text: Column) -> Column:
+    """Undo percent-encoding, in which a plus sign stands for itself; null if the text is not validly encoded."""
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def scan_files(spark: SparkSession, paths: Sequence[str], name: str = "*") -> DataFrame:
+    """Spark's scan of the non-empty files called `name` at or below the paths, which are taken literally."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    options = {"recursiveFileLookup": True, "pathGlobFilter": name, "ignoreMissingFiles": True}
+    return spark.read.format("binaryFile").options(**options).load(literal)
+
+
+def look_up_files(spark: SparkSession, paths: Sequence[str]) -> pa.Table:
+    """For each `path` that is a file, its full `address`, its `length`, and when it was `modified`, in microseconds."""
+    anywhere = Location(spark, ".")
+    with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
+        found = pool.map(lambda path: anywhere.other(path).file_status(), paths)
+    schema = pa.schema({"path": pa.string(), "address": pa.string(), "length": pa.int64(), "modified": pa.int64()})
+    rows = [{"path": path, **status._asdict()} for path, status in zip(paths, found, strict=True) if status]
+    return pa.Table.from_pylist(rows, schema)
+
+
+def read_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """List the files called `name` below `root`: `path` within the store, when `modified`, `FILE_ID` and `content`.
+
+    A file is opened only by a query that needs its content. One that has been deleted or overwritten since this call
+    is skipped. Spark's scan leaves out empty files, so those are found in its listing and looked up one by one.
     """
-    if not Location(spark, root).exists():
-        raise FileNotFoundError(f"There is no folder {root}")
-    root = Location(spark, root).qualified().rstrip("/")
-    ship_library(spark)
-
-    def top_folders(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = file_system(root)
-        names = [entry.base_name for entry in files.get_file_info(FileSelector(base)) if not entry.is_file]
-        yield pa.record_batch({"name": pa.array(names, pa.string())})
-
-    def files_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = file_system(root)
-        schema = pa.schema({"address": pa.string(), "relative": pa.string(), "modified": pa.int64()})
-        for batch in batches:
-            rows = []
-            for name in batch["name"].to_pylist():
-                for entry in files.get_file_info(FileSelector(f"{base}/{name}", allow_not_found=True, recursive=True)):
-                    if entry.is_file:
-                        path = entry.path.removeprefix(f"{base}/")
-                        rows.append({"address": f"{root}/{path}", "relative": path, "modified": entry.mtime_ns // 1000})
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    names = spark.range(0, 1, 1, 1).mapInArrow(top_folders, "name string")
-    spread = names.repartition(shuffle_partitions(spark), "name")
-    return spread.mapInArrow(files_below, "address string, relative string, modified bigint")
-
-
-def _read(address: str | None) -> tuple[bytes | None, int | None]:
-    files, path = file_system(address or "/")
-    with suppress(FileNotFoundError):
-        if (entry := files.get_file_info(path)).type == FileType.File:
-            with files.open_input_stream(path, compression=None) as stream:
-                return stream.read(), entry.mtime_ns // 1000
-    return None, None
-
-
-def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found, size = [], 0
-        for end, address in enumerate(batch["address"].to_pylist(), start=1):
-            found.append(_read(address))
-            size += len(found[-1][0] or b"")
-            if size >= _BYTES_PER_BATCH or end == len(batch):
-                contents, times = zip(*found, strict=True)
-                rows = batch[end - len(found) : end].append_column("content", pa.array(contents, pa.binary()))
-                yield rows.append_column("modified", pa.array(times, pa.int64()))
-                found, size = [], 0
-
-
-def with_content(files: DataFrame) -> DataFrame:
-    """Add the `content` of the file at each row's `address`, and when it was `modified`; nulls where there is none.
-
-    Exactly these files are opened. Spark moves no later filter in front of this step, so pick the rows first.
+    scan = scan_files(spark, [root], name)
+    listed_at = F.col("_metadata.file_modification_time")
+    path = uri_decoded(_without_store(F.col("_metadata.file_path"))).alias("path")
+    unchanged = scan.where(F.col("modificationTime") == listed_at)
+    filled = unchanged.select(path, F.unix_micros(listed_at).alias("modified"), file_id(), "content")
+
+    listed = spark.createDataFrame(pa.table({"address": pa.array(input_files(scan), pa.string())}))
+    skipped = listed.join(filled, _without_store(F.col("address")) == F.col("path"), "left_anti")
+    empty = spark.createDataFrame(look_up_files(spark, skipped.toArrow()[0].to_pylist())).where("length = 0")
+    return filled.union(empty.select(_without_store(F.col("address")), "modified", F.lit(None), F.lit(b"")))
+
+
+def with_content(entries: DataFrame) -> DataFrame:
+    """Add the `content` of the file at each entry's `path` and when it was `modified`; nulls where there is no file.
+
+    Exactly these files are opened, and a path without a scheme is sought on the default file system. The entries are
+    collected and broadcast, so their number must be bounded.
     """
-    spark = files.sparkSession
-    ship_library(spark)
-    schema = StructType([*files.schema, StructField("content", BinaryType()), StructField("modified", LongType())])
-    return files.repartition(shuffle_partitions(spark), "address").mapInArrow(_read_batches, schema)
+    spark = entries.sparkSession
+    found = look_up_files(spark, entries.select("path").where(F.col("path") != "").distinct().toArrow()[0].to_pylist())
+    addresses = sorted({row["address"] for row in found.to_pylist() if row["length"]})
+    if hidden := [address for address in addresses if re.search(r"/(?:\.[^/]*|_[^/=]*)\Z", address)]:
+        raise ValueError(f"Spark reads no file whose name starts with a dot or an underscore, such as {hidden[0]}")
+
+    located = entries.join(spark.createDataFrame(found), "path", "left")
+    result = located.where(F.zeroifnull("length") == 0).withColumn("content", F.when(F.col("length") == 0, F.lit(b"")))
+    if addresses:
+        contents = scan_files(spark, addresses).select(F.col("path").alias("address"), "content", file_id())
+        result = result.unionByName(contents.join(F.broadcast(located), "address"), allowMissingColumns=True)
+    return result.drop("address", "length")

@@ -1,8 +1,8 @@
 """Telling snapshots from the other objects in a store, and getting at the bodies of those that are wanted.
 
 A store is a DataFrame of object versions with the columns `client_key`, `folder`, `file_name`, `generation`,
-`updated_at`, and either the `body` or the `address` of a file that holds it. A version may be delivered any number of
-times.
+`updated_at` and `body`. A version may be delivered any number of times. If the store also says which file each row is
+read from, jobs find the files that they need from the other columns, and read bodies from those alone.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.text import looked_up, utf8_text
+from shopgrade.functions.text import looked_up
 from shopgrade.operators.relational import prefilter
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Platform
 from shopgrade.session import PARSING_TASKS
-from shopgrade.sources.listing import with_content
+from shopgrade.sources.listing import FILE_ID, file_ids, in_files
 
 SNAPSHOT_FILE_NAME = "snapshot-latest.json"
 VERSION_KEY = ("client_key", "folder", "generation")
@@ -31,18 +31,17 @@ def select_snapshots(objects: DataFrame, platforms: Sequence[Platform] = PLATFOR
 def narrow_to(objects: DataFrame, wanted: DataFrame, keys: Sequence[str] = VERSION_KEY) -> DataFrame:
     """Pick the versions whose `keys` are in `wanted`, before any body is parsed and without shuffling one.
 
-    Files are picked exactly, so no other is opened. Rows with bodies pass a bit set, which lets a few others through.
+    Only the files that hold them are opened; if `wanted` doesn't name those, they are found from the keys. Of the other
+    versions in those files, a few get through.
     """
-    if "body" in objects.columns:
-        return prefilter(objects, wanted, keys)
-    return objects.join(wanted.select(*keys), list(keys), "left_semi")
+    if FILE_ID in objects.columns:
+        located = wanted if FILE_ID in wanted.columns else objects.join(wanted, list(keys), "left_semi")
+        objects = objects.where(in_files(file_ids(located)))
+    return prefilter(objects, wanted, keys)
 
 
-def with_bodies(versions: DataFrame) -> DataFrame:
-    """Make versions ready for parsing. Their files are read, if they have any; one that isn't UTF-8 has a null body."""
-    if "body" not in versions.columns:
-        found = with_content(versions).where(F.isnotnull("content"))
-        return found.select(*versions.columns, utf8_text(F.col("content")).alias("body"))
+def spread_for_parsing(versions: DataFrame) -> DataFrame:
+    """Shuffle versions into the session's `PARSING_TASKS`, if that is set."""
     tasks = versions.sparkSession.conf.get(PARSING_TASKS, None)
     return versions.repartition(int(tasks), *VERSION_KEY) if tasks else versions
 

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopgrade.functions.commerce import AD_MEASURES
 from shopgrade.functions.numbers import finite
+from shopgrade.sources.listing import file_id
 from shopgrade.storage.location import Location
 from shopgrade.storage.schemas import CURSOR
+from shopgrade.storage.table import KeyedTable, stored_spec
 
 SCHEMAS = {
     "snapshot_objects": (
@@ -53,9 +56,19 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return _with_finite_doubles(spark.read.schema(SCHEMAS[name]).parquet(path))
 
 
-def read_table_if_present(spark: SparkSession, name: str, path: str | None) -> DataFrame | None:
-    """Read an optional raw table; None if there is no path or nothing at it."""
-    return read_table(spark, name, path) if path and Location(spark, path).exists() else None
+def read_object_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of object versions as a snapshot store."""
+    return spark.read.schema(SCHEMAS["snapshot_objects"]).parquet(path).select("*", file_id())
+
+
+def read_web_daily(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """Read the raw daily web table, or a stored table that stands in for it; None without a path or anything at it."""
+    if not path or not Location(spark, path).exists():
+        return None
+    spec = None if Location(spark, path).file_status() else stored_spec(spark, path)
+    if spec is None:
+        return read_table(spark, "ga_daily", path)
+    return KeyedTable(spark, path, spec).read().select(StructType.fromDDL(SCHEMAS["ga_daily"]).names)
 
 
 def read_stream(spark: SparkSession, name: str, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Paths on the session's Hadoop file systems."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -13,20 +14,56 @@ WITHOUT_SIDE_FILES = {
 }
 
 
+class FileStatus(NamedTuple):
+    """A file's full address, its length and its modification time in microseconds."""
+
+    address: str
+    length: int
+    modified: int
+
+
 class Location:
-    """A file or folder on local disk, HDFS or an object store."""
+    """A file or folder on any file system that the session is set up for, by default on its default one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._text = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._point_at(path)
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self.other(f"{self}/{name}")
+
+    def _point_at(self, path: str) -> None:
+        self._text = path.rstrip("/")
+        self._path = self._parse(path)
+        self._fs = self._path.getFileSystem(self._settings)
+
+    def other(self, path: str) -> "Location":
+        """Another path under the same storage settings."""
+        location = Location.__new__(Location)
+        location._settings, location._parse = self._settings, self._parse
+        location._point_at(path)
+        return location
+
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._fs.makeQualified(self._path).depth()
+
+    def file_status(self) -> FileStatus | None:
+        """What is known of the file here without opening it; None if there is none, or a folder."""
+        if not self._fs.isFile(self._path):
+            return None
+        status = self._fs.getFileStatus(self._path)
+        return FileStatus(status.getPath().toString(), status.getLen(), status.getModificationTime() * 1000)
+
+    def move_to(self, target: "Location") -> None:
+        """Give a file another name on its file system. Nothing is overwritten."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{self} could not be moved to {target}")
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports it for the files that it scans."""
@@ -57,11 +94,10 @@ class Location:
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = Location(self._spark, f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")._path
-        stream = self._fs.create(draft, False)
+        draft = self.other(f"{self.qualified().rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        draft.move_to(self)

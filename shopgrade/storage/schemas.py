@@ -3,6 +3,7 @@
 from shopgrade.storage.table import Partitioning, TableSpec
 
 _BY_UPLOAD_MONTH = Partitioning("upload_month", "updated_at", monthly=True)
+_BODIES_PER_FILE = 50_000
 
 SCORES = TableSpec("client_key string, score bigint", key=("client_key",))
 
@@ -10,7 +11,6 @@ SCORE_LOG = TableSpec(
     "run_at timestamp, customer_id string, score double",
     key=("run_at", "customer_id"),
     partitioning=Partitioning("run_day", "run_at"),
-    bucket_by="customer_id",
 )
 
 REJECTIONS = TableSpec(
@@ -29,18 +29,27 @@ SNAPSHOT_QUARANTINE = TableSpec(
     "reason string, body string",
     key=("client_key", "folder", "generation", "updated_at", "path"),
     partitioning=_BY_UPLOAD_MONTH,
+    rows_per_file=_BODIES_PER_FILE,
 )
 
+SNAPSHOT_ARCHIVE = TableSpec(
+    "client_key string, folder string, file_name string, generation bigint, updated_at timestamp, platform string, "
+    "path string, run_number bigint, body string, undecodable binary",
+    key=("client_key", "folder", "generation", "updated_at"),
+    partitioning=_BY_UPLOAD_MONTH,
+    rows_per_file=_BODIES_PER_FILE,
+)
+
+VERSIONS = TableSpec("client_key string, folder string, generation bigint", key=("client_key", "folder", "generation"))
+
 ORDER_QUARANTINE = TableSpec(
     "order_id bigint, received_at timestamp, client_key string, created_at string",
     key=("order_id", "received_at"),
     partitioning=Partitioning("received_month", "received_at", monthly=True),
-    bucket_by="order_id",
 )
 
 ORDER_HISTORY = TableSpec(
     "client_key string, order_id string, from_generation bigint, to_generation bigint, order_date date, "
     "currency string, total double, paid boolean, n_snapshots bigint, still_listed boolean",
     key=("client_key", "order_id", "from_generation"),
-    bucket_by="order_id",
 )

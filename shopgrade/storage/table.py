@@ -1,39 +1,33 @@
-"""Upserts and appends on plain Parquet.
+"""Tables of plain Parquet that are only ever appended to.
 
-A table's rows lie in *partitions*: one folder for each hash bucket and, if the table has one, each date. Each write
-goes to a new folder, `<table>/revision=<n>`, and ends by putting there a small index of the revisions that now make up
-each partition. The newest index defines the table. Nothing is overwritten or deleted, so a failed write changes
-nothing, and a DataFrame that was read earlier can still be recomputed after an executor is lost. A table has one writer
-at a time.
+Each write is one ordinary Spark write of the rows that change, into a new folder `<table>/batch=<n>`. A key's current
+row is its row in the highest batch, unless that is marked `deleted`. So a write costs what it changes, and any reader
+finds the current rows with one window function. No file is ever replaced or removed, so a DataFrame that was read
+earlier can still be recomputed after an executor is lost.
 """
 
 import json
 import math
-from collections import Counter
-from collections.abc import Container, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields
+from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from shopgrade.functions.arrays import record
 from shopgrade.functions.dates import month_of, utc_day
-from shopgrade.operators.relational import empty_frame, latest_by
-from shopgrade.session import table_buckets
+from shopgrade.operators.relational import empty_frame, latest_by, prefilter, union_all
 from shopgrade.storage.location import WITHOUT_SIDE_FILES, Location
 from shopgrade.storage.scratch import materialize
 
 _DEFINITION = "_table.json"
-_INDEX = "_index.json"
-_REVISION = "revision="
-_BUCKET = "bucket"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ROWS_PER_FILE = 5_000_000
-_APPENDS_PER_PARTITION = 16
+_BATCH = "batch="
 
-# For each partition's folder, the revisions that hold its current rows.
-_Index = dict[str, list[int]]
+# The number of rows on each date. A table without dates has them all under None.
+RowCounts = Mapping[date | None, int]
 
 
 @dataclass(frozen=True)
@@ -51,9 +45,10 @@ class Partitioning:
             day = utc_day(day)
         return month_of(day) if self.monthly else day
 
-    def folder(self, rows: DataFrame) -> Column:
-        """The name of each row's folder."""
-        return F.concat(F.lit(f"{self.column}="), F.coalesce(self.value(rows).cast("string"), F.lit(_NULL_PARTITION)))
+    def within(self, dates: Collection[date | None]) -> Column:
+        """Whether a stored row lies in the folder of one of the dates."""
+        listed = ", ".join(f"DATE '{day}'" for day in dates if day is not None)
+        return F.expr(f"{self.column} IN ({listed or 'NULL'})") | (F.isnull(self.column) & F.lit(None in dates))
 
 
 @dataclass(frozen=True)
@@ -62,29 +57,66 @@ class TableSpec:
 
     Attributes:
         columns: The columns in DDL.
-        key: The columns that identify a row.
+        key: The columns that identify a row. Files are sorted by them, so that their statistics can skip keys.
         partitioning: The date folders, if any.
-        bucket_by: The key column whose hash picks a row's bucket.
-        buckets: The number of buckets; by default the session's `spark.shopgrade.table.buckets`.
         variant: Which of several ways of filling the table it was created for.
+        rows_per_file: About how many rows one task writes.
     """
 
     columns: str
     key: tuple[str, ...]
     partitioning: Partitioning | None = None
-    bucket_by: str = "client_key"
-    buckets: int | None = None
     variant: str = ""
+    rows_per_file: int = 5_000_000
 
+    @property
+    def folders(self) -> list[str]:
+        """The name of the date column, if there is one."""
+        return [self.partitioning.column] if self.partitioning else []
 
-class _ParquetTable:
-    """Creating, reading and writing the revisions of one table."""
+    def count_by_date(self, rows: DataFrame) -> RowCounts:
+        """Count rows by their folder. The calendar bounds the size of the result."""
+        day = self.partitioning.value(rows) if self.partitioning else F.lit(None)
+        return dict(rows.groupBy(day.alias("day")).count().collect())
+
+    def write(self, rows: DataFrame, counts: RowCounts, path: str, mode: str, *precedence: Column) -> None:
+        """Write the greatest row of each key by `precedence`, or any, given at most how many rows each date has.
+
+        One shuffle brings together both a key's rows and a file's. A large date is cut into pieces for many tasks.
+        """
+        if self.partitioning:
+            rows = rows.withColumn(self.partitioning.column, self.partitioning.value(rows))
+        parallelism = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(parallelism, len(counts)), math.ceil(sum(counts.values()) / self.rows_per_file))
+        piece = F.pmod(F.xxhash64(*self.key), F.lit(math.ceil(max(counts.values()) / self.rows_per_file)))
+        dealt = rows.withColumn("_piece", piece).repartition(tasks, *self.folders, "_piece")
+        order = list(dict.fromkeys([*self.folders, *self.key, "_piece"]))
+        ranked = latest_by(dealt, order, *precedence or ["_piece"]).sortWithinPartitions(*order).drop("_piece")
+        ranked.write.options(**WITHOUT_SIDE_FILES).parquet(path, mode, partitionBy=self.folders)
+
+
+def stored_spec(spark: SparkSession, path: str) -> TableSpec | None:
+    """The definition of the table at a path, if there is one."""
+    definition = Location(spark, path) / _DEFINITION
+    if not definition.exists():
+        return None
+    stored = json.loads(definition.read_text())
+    if stored.keys() != {field.name for field in fields(TableSpec)}:
+        raise ValueError(f"{path} holds a table of an earlier layout, which has to be loaded again")
+    partitioning = stored["partitioning"] and Partitioning(**stored["partitioning"])
+    return TableSpec(**stored | {"key": tuple(stored["key"]), "partitioning": partitioning})
+
+
+class _BatchTable:
+    """Creating a table, and reading and adding its batches."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark = spark
         self.schema = StructType.fromDDL(spec.columns)
+        self.spec = stored_spec(spark, path) or spec
         self._root = Location(spark, path)
-        self.spec = self._as_created(replace(spec, buckets=spec.buckets or table_buckets(spark)))
+        if (self.spec.columns, self.spec.key) != (spec.columns, spec.key):
+            raise ValueError(f"{path} holds a different table: {self.spec}")
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -99,144 +131,138 @@ class _ParquetTable:
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The current rows; none if the table is absent.
 
-        With `near`, only the buckets that those rows fall into are read and, if they have the date, only their dates.
+        `near` has some of the key columns. All rows that agree with one of its rows on those are read, and few others.
         """
-        index = self._index()
-        if near is None:
-            return self._scan(index, index)
-        wanted = self._census(near)
-        return self._scan(index, {name for name in index if name in wanted or name.split("/")[0] in wanted})
-
-    def changes(self, after: int) -> tuple[int, DataFrame]:
-        """The number of the current revision, and all rows of the partitions written since revision `after`."""
-        index = self._index()
-        changed = {name for name, numbers in index.items() if max(numbers) > after}
-        return max(map(max, index.values()), default=0), self._scan(index, changed)
-
-    def bucket(self) -> Column:
-        """Each row's bucket."""
-        column = self.schema[self.spec.bucket_by]
-        return F.pmod(F.xxhash64(F.col(column.name).cast(column.dataType)), F.lit(self.spec.buckets))
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that later revisions replaced, which a retention policy may remove once nothing reads them."""
-        index = self._index()
-        live = {number for numbers in index.values() for number in numbers}
-        paths = []
-        for number in self._revision_numbers():
-            revision = self._root / f"{_REVISION}{number}"
-            if number in live:
-                own = [name for name, numbers in self._index_of(number).items() if number in numbers]
-                paths += [f"{revision}/{name}" for name in sorted(own) if number not in index[name]]
-            elif number < max(live, default=0):
-                paths.append(str(revision))
-        return paths
-
-    def _as_created(self, spec: TableSpec) -> TableSpec:
-        if not self.exists():
-            return spec
-        stored = json.loads((self._root / _DEFINITION).read_text())
-        if (stored["columns"], tuple(stored["key"])) != (spec.columns, spec.key) or "buckets" not in stored:
-            raise ValueError(f"{self._root} holds a different table: {stored}")
-        partitioning = stored["partitioning"] and Partitioning(**stored["partitioning"])
-        return TableSpec(**stored | {"key": spec.key, "partitioning": partitioning})
-
-    def _revision_numbers(self) -> list[int]:
-        return sorted(int(name.removeprefix(_REVISION)) for name in self._root.names(_REVISION))
-
-    def _index_of(self, number: int) -> _Index:
-        index = self._root / f"{_REVISION}{number}/{_INDEX}"
-        return json.loads(index.read_text()) if index.exists() else {}
+        if near is None or not self._batches():
+            return self._current(self._scan())
+        near = self._conform(near, [name for name in self.spec.key if name in near.columns])
+        dated = self.spec.partitioning and self.spec.partitioning.source in near.columns
+        stored = self._scan(self.spec.count_by_date(near) if dated else None)
+        return prefilter(self._current(stored), near, near.columns)
+
+    def query(self, files: str | None = None) -> str:
+        """Standard SQL for the current rows, given how an engine names the table's files; by default as Spark does."""
+        files = files or f"parquet.`{self._root.qualified().replace('`', '``')}`"
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in (types | self._folder_types).items()]
+        return f"SELECT {', '.join(columns)} FROM {self._current_in(files)}"
+
+    def register(self, name: str) -> None:
+        """Give the table a name in Spark's catalog. That is a view of `query`, so it stays current on its own."""
+        self.create()
+        # Batch 0 is a file without rows, from which readers learn the columns while there is no other.
+        seed = self._root / "/".join([f"{_BATCH}0", *(f"{column}=1970-01-01" for column in self.spec.folders)])
+        if not seed.names("part-"):
+            nothing = empty_frame(self.spark, f"{self.spec.columns}, deleted boolean").drop(*self.spec.folders)
+            nothing.write.options(**WITHOUT_SIDE_FILES).parquet(str(seed), "append")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.query()}")
+
+    def copy_to(self, path: str) -> Self:
+        """Write the current rows as a new table, which leaves the superseded ones and the many small files behind."""
+        if Location(self.spark, path).names(""):
+            raise FileExistsError(f"{path} is not empty")
+        copy, rows = type(self)(self.spark, path, self.spec).create(), self.read()
+        copy._add(rows, self.spec.count_by_date(rows))
+        return copy
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored.select(self.schema.names)
+
+    def _current_in(self, files: str) -> str:
+        return files
+
+    @property
+    def _folder_types(self) -> dict[str, str]:
+        return {name: "date" for name in self.spec.folders if name not in self.schema.names}
+
+    def _batches(self) -> list[int]:
+        return sorted({int(name.removeprefix(_BATCH)) for name in self._root.names(_BATCH)} - {0})
+
+    def _scan(self, dates: Collection[date | None] | None = None) -> DataFrame:
+        extra = {"deleted": "boolean", "batch": "bigint"} | self._folder_types
+        columns = ", ".join([self.spec.columns, *(f"{name} {kind}" for name, kind in extra.items())])
+        paths = [f"{self._root}/{_BATCH}{number}" for number in self._batches()]
+        if not paths:
+            return empty_frame(self.spark, columns)
+        stored = self.spark.read.schema(columns).option("basePath", str(self._root)).parquet(*paths)
+        return stored.where(self.spec.partitioning.within(dates)) if dates is not None and self.spec.folders else stored
+
+    def _conform(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+        chosen = self.schema if names is None else [self.schema[name] for name in names]
+        return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in chosen])
+
+    def _add(self, rows: DataFrame, counts: RowCounts, *precedence: Column) -> None:
+        """Write the next batch, unless there are no rows."""
+        if counts:
+            rows = rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False))
+            number = max(self._batches(), default=0) + 1
+            self.spec.write(rows, counts, f"{self._root}/{_BATCH}{number}", "errorifexists", *precedence)
+
+    def _add_unless_held(self, rows: DataFrame, precedence: Sequence[Column]) -> int:
+        """Add the rows whose key is not held by a row that is at least as great. Only those columns of it are read."""
+        self.create()
+        rows = self._conform(rows)
+        given = counts = self.spec.count_by_date(rows)
+        if counts and self._batches():
+            key, rank = F.struct(*self.spec.key), record(**{f"by{n}": by for n, by in enumerate(precedence)})
+            stored = prefilter(self._current(self._scan(counts)), rows, self.spec.key[:1])
+            held = stored.select(key.alias("_key"), rank.alias("_rank"))
+            rows = materialize(rows.join(held, (key == F.col("_key")) & (rank <= F.col("_rank")), "left_anti"))
+            counts = self.spec.count_by_date(rows)
+        self._add(rows, counts, *precedence)
+        return sum(given.values())
 
-    def _index(self) -> _Index:
-        return next(filter(None, map(self._index_of, reversed(self._revision_numbers()))), {})
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not there yet, so that repeating an append changes nothing."""
+        self._add_unless_held(rows, precedence=())
 
-    def _scan(self, index: _Index, partitions: Container[str]) -> DataFrame:
-        paths = [f"{self._root}/{_REVISION}{n}/{name}" for name in index if name in partitions for n in index[name]]
-        if not paths:
-            return empty_frame(self.spark, self.spec.columns)
-        reader = self.spark.read.schema(self.schema).option("basePath", str(self._root))
-        return reader.parquet(*paths).select(self.schema.names)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr([f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema])
+class LogTable(_BatchTable):
+    """A table whose rows never change, so its folder can be read like any other folder of Parquet files."""
 
-    def _census(self, rows: DataFrame) -> Counter[str]:
-        """Count rows by their partition's folder. The buckets and the calendar bound the size of the result."""
-        path = [F.concat(F.lit(f"{_BUCKET}="), self.bucket().cast("string"))]
-        if self.spec.partitioning and self.spec.partitioning.source in rows.columns:
-            path.append(self.spec.partitioning.folder(rows))
-        return Counter(dict(rows.groupBy(F.concat_ws("/", *path)).count().collect()))
 
-    def _clustered(self, rows: DataFrame, sizes: Counter[str], precedence: Sequence[Column | str]) -> DataFrame:
-        """Arrange rows for writing, given how many each partition has, and keep the greatest of each key.
+class KeyedTable(_BatchTable):
+    """A table with one current row for each key. Null keys equal each other, and empty input writes nothing.
 
-        One shuffle brings together both a key's rows and a file's. Its tasks, and the pieces into which a large
-        partition is cut, follow from `sizes`. Files are sorted by key, so that their statistics can skip clients.
-        """
-        folders = {_BUCKET: self.bucket()}
-        if partitioning := self.spec.partitioning:
-            folders[partitioning.column] = partitioning.value(rows)
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(sizes.total() / _ROWS_PER_FILE))
-        piece = F.pmod(F.hash(*self.spec.key), F.lit(math.ceil(max(sizes.values()) / _ROWS_PER_FILE)))
-        key = list(dict.fromkeys([*folders, *self.spec.key, "_piece"]))
-        dealt = rows.withColumns(folders | {"_piece": piece}).repartition(tasks, *folders, "_piece")
-        ranked = latest_by(dealt, key, *precedence).sortWithinPartitions(*key)
-        return ranked.select(*dict.fromkeys([*self.schema.names, *folders]))
-
-    def _write(
-        self, rows: DataFrame, sizes: Counter[str], index: _Index, rewritten: set[str], precedence: Sequence[Column]
-    ) -> None:
-        """Write the next revision: `rows`, merged with the stored ones in the `rewritten` partitions, else added."""
-        stored = self._scan(index, rewritten)
-        both = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-        totals = sizes + self._census(stored) if rewritten else sizes
-        clustered = self._clustered(both, totals, [*precedence, "_is_new"])
-        number = max(self._revision_numbers(), default=0) + 1
-        revision = self._root / f"{_REVISION}{number}"
-        folders = [_BUCKET, *([self.spec.partitioning.column] if self.spec.partitioning else [])]
-        writer = clustered.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **WITHOUT_SIDE_FILES)
-        writer.parquet(str(revision), partitionBy=folders)
-        if self._index() != index:
-            raise RuntimeError(f"Another writer changed {self._root} in the meantime")
-        written = {name: [number] if name in rewritten else [*index.get(name, []), number] for name in sizes}
-        (revision / _INDEX).write_text(json.dumps(index | written))
-
-
-class KeyedTable(_ParquetTable):
-    """A table with one row for each key. An upsert rewrites only the partitions that it touches."""
+    The rows given to a write are read more than once, mostly for their keys alone, and must not change in between.
+    """
 
     def upsert(self, rows: DataFrame, precedence: Sequence[Column] = ()) -> int:
         """Replace the rows whose key matches, insert the others and return the number of rows given.
 
-        Null keys match each other. `rows` has one row for each key, unless there is a `precedence`: then the greatest
-        row of each key by those columns stays, be it stored or new. Empty input writes nothing. `rows` is read twice,
-        the first time only for its keys, and must not change in between.
+        Rows with one key must be equal, and nothing stored is read, unless there is a `precedence`. Then the greatest
+        row of each key by those columns is current afterwards, the stored one on a tie.
         """
-        self.create()
+        if precedence:
+            return self._add_unless_held(rows, precedence)
         rows = self._conform(rows)
-        if sizes := self._census(rows):
-            index = self._index()
-            self._write(rows, sizes, index, sizes.keys() & index.keys(), precedence)
-        return sizes.total()
-
-
-class LogTable(_ParquetTable):
-    """A table that only grows: stored rows never change."""
-
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows whose key is not stored yet, so that repeating an append changes nothing.
-
-        Keys are looked up only in the partitions of `rows`. A partition of many appends is folded into one.
-        """
-        self.create()
-        rows, index = self._conform(rows), self._index()
-        sizes = self._census(rows)
-        if sizes.keys() & index.keys():
-            key = F.struct(*self.spec.key)
-            stored = self._scan(index, sizes).select(key.alias("stored_key"))
-            rows = materialize(rows.join(stored, key == F.col("stored_key"), "left_anti"))
-            sizes = self._census(rows)
-        if sizes:
-            folded = {name for name in sizes if len(index.get(name, [])) >= _APPENDS_PER_PARTITION}
-            self._write(rows, sizes, index, folded, precedence=())
+        counts = self.spec.count_by_date(rows)
+        self.create()._add(rows, counts)
+        return sum(counts.values())
+
+    def delete(self, keys: DataFrame) -> None:
+        """Take the rows with the given keys out of the table."""
+        self.replace(keys.select(*self.spec.key), empty_frame(self.spark, self.spec.columns))
+
+    def replace(self, old: DataFrame, new: DataFrame) -> None:
+        """Put the `new` rows in place of some current ones, `old`, in one batch that holds only what differs."""
+        new, key = self._conform(new), F.struct(*self.spec.key)
+        old = self._conform(union_all([old, new.limit(0)]))
+        gone = old.select(*self.spec.key).join(new.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+        marked = [new.subtract(old).withColumn("deleted", F.lit(False)), gone.withColumn("deleted", F.lit(True))]
+        changes = materialize(union_all(marked))
+        self.create()._add(changes, self.spec.count_by_date(changes))
+
+    @property
+    def _merge_key(self) -> list[str]:
+        """The date follows from the key. Naming it lets a filter on it pass the window and skip folders."""
+        return list(dict.fromkeys([*self.spec.key, *self.spec.folders]))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        # A batch holds each key once, so a lone one needs no merging.
+        merged = latest_by(stored, self._merge_key, "batch") if len(self._batches()) > 1 else stored
+        return merged.where(~F.col("deleted")).select(self.schema.names)
+
+    def _current_in(self, files: str) -> str:
+        recency = f"row_number() OVER (PARTITION BY {', '.join(self._merge_key)} ORDER BY batch DESC)"
+        return f"(SELECT *, {recency} AS recency FROM {files}) AS versions WHERE recency = 1 AND NOT deleted"

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shopgrade.operators.relational import prefilter
 from shopgrade.storage.scratch import materialize, temporary_results
 from shopgrade.storage.table import KeyedTable, TableSpec
 
@@ -41,11 +40,11 @@ class StreamJob(ABC):
         """Upsert entries into the table `ledger`, and sum the keys of `totals` that they touch again from there.
 
         An entry that is delivered again, however late, only replaces itself; copies within a batch collapse before
-        they are shuffled. A key's entries must lie in one partition of the ledger, so that no other is read.
+        they are shuffled. The key of `totals` must be a part of the ledger's.
         """
         entries, stored = materialize(entries.distinct()), self.table("ledger", ledger)
         stored.upsert(entries)
-        touched = prefilter(stored.read(near=entries), entries, totals.key)
+        touched = stored.read(near=entries.select(*totals.key))
         self.table("totals", totals).upsert(materialize(touched.groupBy(*totals.key).agg(*sums)))
 
     @abstractmethod

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from shopgrade.config import ScoringOptions
 from shopgrade.functions.dates import MICROS_PER_HOUR, time_slot, utc_day
-from shopgrade.gold import GOLD_TABLES, StoredGold
+from shopgrade.gold import StoredGold
+from shopgrade.jobs.score import stored_signals
 from shopgrade.jobs.transform import load_snapshots, store_digests
+from shopgrade.jobs.web import WebRollup
 from shopgrade.operators.digest import digest, is_accepted
-from shopgrade.operators.relational import prefilter, union_all
 from shopgrade.operators.scoring import score_listed
-from shopgrade.operators.signals import Signals, scoring_tables
+from shopgrade.operators.signals import scoring_tables
 from shopgrade.platforms import PLATFORM_CODES, PLATFORMS
 from shopgrade.sources.snapshots import VERSION_KEY, select_snapshots
-from shopgrade.sources.tables import read_table_if_present
+from shopgrade.storage.location import Location
+from shopgrade.storage.schemas import VERSIONS
 from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import LogTable, Partitioning, TableSpec
 from shopgrade.streaming.base import StreamJob
@@ -30,13 +32,10 @@ _VERDICTS = TableSpec(
     "n_bytes bigint",
     key=("upload_date", "platform", *VERSION_KEY),
     partitioning=_BY_UPLOAD_MONTH,
-    bucket_by="upload_date",
 )
 _HEALTH = TableSpec(
     "upload_date date, platform string, snapshots bigint, rejected bigint, reject_rate double, n_bytes bigint",
     key=("upload_date", "platform"),
-    bucket_by="upload_date",
-    buckets=1,
 )
 _UPLOADS = TableSpec(
     "client_key string, slot timestamp, folder string, generation bigint, platform string, updated_at timestamp",
@@ -48,7 +47,6 @@ _SLOTS = TableSpec(
     key=("client_key", "slot"),
     partitioning=_BY_SLOT_MONTH,
 )
-_LOADED = TableSpec("client_key string, folder string, generation bigint", key=VERSION_KEY)
 _STANDINGS = TableSpec("client_key string, snapshots bigint, status string, score bigint", key=("client_key",))
 
 
@@ -68,18 +66,15 @@ class GoldLoads(StreamJob):
 
     def result(self) -> DataFrame:
         """The row count and a control total for each gold table and client."""
-        rows = union_all(
-            self.gold.read(table).select(
-                F.lit(table.name).alias("gold_table"), "client_key", F.col(table.control).cast("double").alias("value")
-            )
-            for table in GOLD_TABLES
-        )
-        return rows.groupBy("gold_table", "client_key").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
+        return self.gold.control_totals()
 
 
 @dataclass(frozen=True)
 class Rescoring(StreamJob):
-    """Rescores a merchant, on all its snapshots so far, whenever one of them is accepted."""
+    """Rescores a merchant, on all its snapshots so far, whenever one of them is accepted.
+
+    Web traffic comes from a monthly rollup, so a batch reads of the daily table only what has changed in it.
+    """
 
     options: ScoringOptions
     web_daily_path: str | None = None
@@ -88,22 +83,28 @@ class Rescoring(StreamJob):
         return objects
 
     def store(self, batch: DataFrame) -> None:
-        web_daily = read_table_if_present(self.spark, "ga_daily", self.web_daily_path)
-        tables = scoring_tables(has_web_daily=web_daily is not None)
+        has_web_daily = bool(self.web_daily_path) and Location(self.spark, self.web_daily_path).exists()
+        tables = scoring_tables(has_web_daily)
         stored = StoredGold(self.spark, f"{self.path}/gold").create(tables, monthly=True)
         tables = stored.as_created(tables)
-        digests = materialize(digest(batch, [table.extract for table in tables], PLATFORMS, keep_rejected_bodies=True))
+        digests = digest(batch, [table.extract for table in tables], PLATFORMS, keep_rejected_bodies=True)
         store_digests(digests, stored, tables)
 
         accepted = digests.where(is_accepted())
-        loaded = LogTable(self.spark, f"{self.path}/loaded", _LOADED)
+        loaded = LogTable(self.spark, f"{self.path}/loaded", VERSIONS)
         loaded.append(accepted)
-        affected = prefilter(loaded.read(near=accepted), accepted, ["client_key"])
-        counts = affected.groupBy("client_key").agg(F.count("*").alias("snapshots"))
-        signals = Signals.from_gold(replace(stored, clients=accepted), web_daily, self.options.lookback_start)
-        scores = score_listed(signals, self.options, accepted).select("client_key", "status", "score")
+        clients = accepted.select("client_key")
+        counts = loaded.read(near=clients).groupBy("client_key").agg(F.count("*").alias("snapshots"))
+        web_path = self._current_web_rollup() if has_web_daily else None
+        signals = stored_signals(replace(stored, clients=clients), web_path, self.options.lookback_start)
+        scores = score_listed(signals, self.options, clients).select("client_key", "status", "score")
         self.table("standings", _STANDINGS).upsert(materialize(counts.join(scores, "client_key")))
 
+    def _current_web_rollup(self) -> str:
+        rollup = WebRollup(self.spark, self.web_daily_path, f"{self.path}/web_rollup")
+        rollup.update()
+        return rollup.totals_path
+
     def result(self) -> DataFrame:
         """Each client's number of accepted snapshots, with its latest status and score."""
         return self.table("standings", _STANDINGS).read()
@@ -113,11 +114,11 @@ class IngestHealth(StreamJob):
     """Monitors each platform's daily upload volume and rejection rate, counting every version once."""
 
     def updates(self, objects: DataFrame) -> DataFrame:
-        return digest(objects).withColumn("upload_date", utc_day(F.col("updated_at")))
+        return objects
 
     def store(self, batch: DataFrame) -> None:
         self.book(
-            batch,
+            digest(batch).withColumn("upload_date", utc_day(F.col("updated_at"))),
             _VERDICTS,
             _HEALTH,
             F.count("*").alias("snapshots"),

@@ -15,6 +15,7 @@ from shopgrade.gold import GOLD_TABLES
 from tests.bruteforce import scores
 from tests.bruteforce.documents import Document, parse_object
 from tests.bruteforce.gold import TABLES, Gold, in_load_order, yielded
+from tests.bruteforce.repairs import repaired
 from tests.bruteforce.scores import AS_OF, WEIGHTS, Arguments
 from tests.bruteforce.values import column_sum, compact_day, groups
 
@@ -25,6 +26,7 @@ YEAR_END = date(2024, 12, 31)
 DEFAULTS = Arguments()
 OVERLAID = Arguments(with_catalog=True, with_bureau=True)
 FALLBACK = Arguments(ga_fallback_aov=50_000)
+WEB_MEASURES = ("sessions", "transactions", "purchase_revenue")
 CONTROL_COLUMNS = {
     "ads_monthly": "spend",
     "ga_monthly": "purchaseRevenue",
@@ -53,6 +55,17 @@ def _scored(rows):
     return [row for row in rows if row["status"] == "scored"]
 
 
+def _checked(snapshot):
+    document = Document(snapshot["platform"], snapshot["body"])
+    snapshot = snapshot | {"document": document, "reason": document.reason, "accepted": document.reason is None}
+    return snapshot | {"rows": list(yielded(snapshot))}
+
+
+def _winners(snapshots):
+    """The snapshot that wins each client's key in each table."""
+    return {(row["client_key"], table, key): row for row in in_load_order(snapshots) for table, key, _ in row["rows"]}
+
+
 class _Store:
     """The raw tables, the checked snapshots and the scoring of single clients."""
 
@@ -68,11 +81,7 @@ class _Store:
         objects = [row for row in self._table("snapshot_objects") if row["file_name"] == "snapshot-latest.json"]
         distinct = [copies[0] for copies in groups(objects, "client_key", "folder", "generation").values()]
         snapshots = [row | {"platform": FOLDERS[row["folder"]]} for row in distinct if row["folder"] in FOLDERS]
-        for snapshot in snapshots:
-            document = Document(snapshot["platform"], snapshot["body"])
-            snapshot.update(document=document, reason=document.reason, accepted=document.reason is None)
-            snapshot["rows"] = list(yielded(snapshot))
-        return in_load_order(snapshots)
+        return in_load_order(map(_checked, snapshots))
 
     @cached_property
     def sources(self):
@@ -169,6 +178,31 @@ class _Loading(_Store):
                 counts = {"n_rows": len(rows), "n_clients": len(groups(rows, "client_key"))}
                 yield counts | {"gold_table": table, "partition_date": day, "total": column_sum(rows, column)}
 
+    def replay_quarantine(self):
+        replayed = []
+        for row in self.snapshots:
+            if not row["accepted"]:
+                repairable = row["reason"] in ("bad_date", "bad_number")
+                body, repairs = repaired(row["platform"], row["body"]) if repairable else (row["body"], 0)
+                again = _checked(row | {"body": body, "repairs": repairs})
+                replayed.append(again | {"reason": row["reason"], "status": again["reason"] or "loaded"})
+        wins = Counter(map(id, _winners(self.snapshots + replayed).values()))
+        return [row | {"rows_written": len(row["rows"]), "rows_kept": wins[id(row)]} for row in replayed]
+
+    def fill_web_daily(self):
+        def day_of(rows, source):
+            known = {name: [row[name] for row in rows if row[name] is not None] for name in WEB_MEASURES}
+            sums = {name: sum(values) if values else None for name, values in known.items()}
+            return {"generation": None} | rows[0] | sums | {"source": source}
+
+        days = {}
+        for snapshot in (row for row in self.snapshots if row["platform"] == "ga" and row["accepted"]):
+            listed = groups([snapshot | row for row in snapshot["document"].records], "client_key", "report_date")
+            days |= {key: day_of(rows, "snapshot") for key, rows in listed.items()}
+        dated = [row | {"report_date": compact_day(row["ga_date"])} for row in self._table("ga_daily")]
+        tabled = groups(dated, "client_key", "report_date")
+        return (days | {key: day_of(rows, "table") for key, rows in tabled.items() if None not in key}).values()
+
     def order_history(self):
         accepted = [row for row in self.snapshots if row["platform"] == "tn" and row["accepted"]]
         entries = [row | order for row in accepted for order in row["document"].records if order["order_id"]]
@@ -530,6 +564,7 @@ class _Refreshing(_Loading, _Scoring):
             "loaded": len(loaded),
             "failed": len(changed) - len(loaded),
             "versions": loaded,
+            "rejected": [row for row in changed if not row["accepted"]],
             "gold": Gold(before + loaded),
         }
 
@@ -583,6 +618,37 @@ class _Refreshing(_Loading, _Scoring):
         for (client, _), states in groups(cursors, "client_key", "platform").items():
             yield states[-1] | {"score": runs.get(client, {}).get("score") or None}
 
+    def warehouse_overview(self):
+        cursors = groups(self.refresh_restart(), "client_key")
+        for client in self.clients | set(cursors):
+            run = self._refresh(client)
+            reached = sorted((row["platform"], row["last_generation"]) for row in cursors[client])
+            sales = run["gold"].of("tn_sales_monthly", client)
+            yield {
+                "client_key": client,
+                "gold_rows": sum(len(run["gold"].of(table, client)) for table in TABLES),
+                "quarantined": len(groups(run["rejected"], "folder", "generation")),
+                "revenue": column_sum(sales, "gross_revenue") if sales else None,
+                "cursors": ",".join(map(":".join, reached)),
+                "score": run["score"] or None,
+            }
+
+    def retract_snapshots(self):
+        def is_withdrawn(row):
+            return date(2025, 6, 16) <= row["updated_at"].date() <= date(2025, 6, 27)
+
+        for client, own in groups(self.snapshots, "client_key").items():
+            if withdrawn := sum(is_withdrawn(row) and row["accepted"] for row in own):
+                remaining = [row for row in own if not is_withdrawn(row)]
+                lost, after = {key for key, row in _winners(own).items() if is_withdrawn(row)}, set(_winners(remaining))
+                yield self._score(client, gold=Gold(remaining)) | {
+                    "withdrawn": withdrawn,
+                    "rows_restored": len(lost & after),
+                    "rows_removed": len(lost - after),
+                    "rows_stored": len(after),
+                    "previous_score": self._score(client)["score"],
+                }
+
 
 class _Streams(_Loading, _Scoring):
     def stream_snapshot_loads(self):

@@ -1,13 +1,14 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
+import uuid
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from shopgrade.session import TABLE_BUCKETS, configure, session_builder
+from shopgrade.session import configure, session_builder
 from tests.bruteforce.portfolio import BruteForce
-from tests.helpers import physical_plan
+from tests.helpers import physical_plan, scans_since
 
 
 def pytest_addoption(parser):
@@ -23,7 +24,6 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(TABLE_BUCKETS, "2")
         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
         # Far from UTC and with daylight saving time, so that any reliance on the session's zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -57,3 +57,39 @@ def plans(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     return written
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes a setting of the session until the test ends."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def mount(setting, tmp_path):
+    """An address of the test's folder that only the session's storage settings resolve."""
+    table = uuid.uuid4().hex
+    setting(f"fs.viewfs.mounttable.{table}.link./mounted", tmp_path.as_uri())
+    return f"viewfs://{table}/mounted"
+
+
+@pytest.fixture
+def rows_read(spark, setting):
+    """Runs a step, and tells how many rows Spark scanned during it with a given column from a given path."""
+    setting("spark.sql.maxMetadataStringLength", 1000)
+
+    def measure(step, path, column):
+        _, mark = scans_since(spark, None)
+        step()
+        scans, _ = scans_since(spark, mark)
+        return sum(rows for columns, location, rows in scans if column in columns and str(path) in location)
+
+    return measure

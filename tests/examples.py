@@ -1,5 +1,7 @@
 """One made-up merchant's snapshot of each platform, small enough to work out by hand."""
 
+import copy
+import random
 from datetime import date
 
 from shopgrade.config import ScoringOptions
@@ -115,3 +117,32 @@ def merchant(client, *folders):
 def sale(day, total):
     """An order snapshot with a single order."""
     return {"ventas": [{"created_at": day, "total": total}]}
+
+
+def mutated(document, chance):
+    """A made-up corruption of a document: one value, at any depth, is removed or replaced by an odd one."""
+
+    def places(value):
+        for key in value if isinstance(value, dict) else range(len(value)) if isinstance(value, list) else ():
+            yield value, key
+            yield from places(value[key])
+
+    document = copy.deepcopy(document)
+    parent, key = chance.choice(list(places(document)))
+    odd = [None, "", " ", 0, "0", -3, 7, 12.5, "12.5", " 8 ", "n/a", "20240229", "2024-02-30", "202405"]
+    if isinstance(parent[key], dict | list):
+        odd += [[], {}, [None], [[]], [{}], {"a": 1}, True, False]
+    parent[key] = chance.choice(odd)
+    if chance.random() < 0.1:
+        del parent[key]
+    return document
+
+
+def damaged_snapshots(copies, seed=7):
+    """Made-up corruptions of each of the example's snapshots, each as another client's."""
+    chance = random.Random(seed)
+    return [
+        snapshot(folder, mutated(mutated(document, chance) or document, chance), f"c{number}")
+        for folder, document in DOCUMENTS.items()
+        for number in range(copies)
+    ]

@@ -3,6 +3,8 @@
 import io
 import json
 import math
+import os
+import re
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
@@ -41,6 +43,21 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_file(folder, name, rows, table="snapshot_objects"):
+    """Store some rows of a raw table as one Parquet file in a folder, and return the folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def upload(root, client, folder, document, at=1, name="snapshot-latest.json"):
+    """Put a file into the folder tree `root/store`. Bytes are stored as they are, anything else as JSON."""
+    path = root / "store" / client / folder / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(document if isinstance(document, bytes) else json.dumps(document, indent=1).encode())
+    os.utime(path, (at, at))
+
+
 def snapshot(folder, document, client="c1", generation=1, uploaded="2024-03-02"):
     """A row of the snapshot store. A dict is stored as JSON, anything else as it is."""
     return {
@@ -69,6 +86,26 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+def scans_since(spark, mark):
+    """The columns, location and rows of each Parquet scan in the queries after `mark`, and the mark of the last one."""
+
+    def items(sequence):
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    history = spark._jsparkSession.sharedState().statusStore()
+    last = history.executionsList().last().executionId() if history.executionsCount() else -1
+    scans = {}
+    for query in () if mark is None else range(mark + 1, last + 1):
+        values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", history.executionMetrics(query).mkString("\n"), re.MULTILINE))
+        for node in items(history.planGraph(query).allNodes()):
+            if found := re.match(r"FileScan parquet \[(.*?)\].*Location: (.*?\])", node.desc()):
+                [metric] = [own.accumulatorId() for own in items(node.metrics()) if own.name().endswith("output rows")]
+                rows = int(values.get(str(metric), "0").replace(",", ""))
+                scans[metric] = re.findall(r"(\w+)#", found[1]), found[2], rows
+    return list(scans.values()), last
+
+
 def duckdb_rows(folder, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

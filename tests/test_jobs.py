@@ -21,14 +21,7 @@ from shopgrade.sources.files import inspect_snapshot_files, read_object_tree
 from shopgrade.storage.schemas import ORDER_QUARANTINE, SCORE_LOG, SCORES
 from shopgrade.storage.table import KeyedTable, LogTable
 from tests.examples import DOCUMENTS, OPTIONS, PROFILE, merchant, sale
-from tests.helpers import frame, raw_table, snapshot, utc, values_of
-
-
-def upload(root, client, folder, document, at=1, name="snapshot-latest.json"):
-    path = root / "store" / client / folder / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(document if isinstance(document, bytes) else json.dumps(document, indent=1).encode())
-    os.utime(path, (at, at))
+from tests.helpers import frame, raw_table, snapshot, upload, utc, values_of
 
 
 def refresh_of(spark, root):
@@ -63,7 +56,7 @@ def test_transform_loads_one_platform_and_quarantines_what_it_rejects(spark, tmp
         assert values_of(transform(objects, str(tmp_path), " TikTok ")) == [("c1", "tiktok", 2, 1, 5, 5)]
     gold = StoredGold(spark, str(tmp_path))
     assert all(gold.table(table).exists() for table in GOLD_TABLES)
-    assert [day.name for day in tmp_path.glob("tiktok_video_metrics/revision=1/bucket=*/*")] == ["fetch_day=2024-03-01"]
+    assert [day.name for day in tmp_path.glob("tiktok_video_metrics/batch=1/*")] == ["fetch_day=2024-03-01"]
     assert values_of(gold.quarantine().read(), "path", "generation", "reason", "body") == [
         ("c1/tiktok/snapshot-latest.json", 2, "bad_shape", broken["body"])
     ]
@@ -155,13 +148,14 @@ def test_a_publication_shows_any_reader_the_current_rows_and_rewrites_only_chang
     def load_and_publish(*snapshots):
         transform(raw_table(spark, "snapshot_objects", snapshots), gold, "tn")
         publish(spark, gold, str(place))
-        return {file.parent.name: file.stat().st_mtime_ns for file in place.rglob("*.parquet")}
+        return {file.parent.name: file.stat().st_mtime_ns for file in place.glob("*/*/*.parquet")}
 
     months = [snapshot("tiendanube", sale(f"2024-0{month}-10", 1), generation=month) for month in (1, 2)]
     first = load_and_publish(*months)
     second = load_and_publish(snapshot("tiendanube", sale("2024-02-10", 5), generation=3))
     assert [month for month in second if second[month] != first[month]] == ["month=2024-02-01"]
     assert load_and_publish() == second
+    assert [file.stat().st_mtime_ns for file in place.glob("_superseded/*/*/*")] == [first["month=2024-02-01"]]
     outside = duckdb.sql(f"SELECT month, gross_revenue FROM '{place}/tn_sales_monthly/*/*.parquet' ORDER BY ALL")
     assert outside.fetchall() == [(date(2024, 1, 1), 1), (date(2024, 2, 1), 5)]
     with pytest.raises(FileExistsError, match="not published from"):

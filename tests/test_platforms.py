@@ -1,9 +1,7 @@
 """Reading, checking and summarising each platform's snapshots."""
 
-import copy
 import json
 import math
-import random
 from datetime import date
 
 import pytest
@@ -14,11 +12,13 @@ from shopgrade.gold import GOLD_TABLES, DerivedGold
 from shopgrade.operators.digest import digest, digest_newest, from_newest, verdicts
 from shopgrade.operators.profile import field_profile
 from shopgrade.platforms import platform_named, sales
+from shopgrade.session import SPLIT_BYTES
+from shopgrade.sources.tables import read_object_table
 from shopgrade.storage.scratch import materialize
 from tests import examples
 from tests.bruteforce.portfolio import BruteForce
 from tests.examples import PRODUCT, sale
-from tests.helpers import assert_same_rows, physical_plan, raw_table, snapshot, utc, values_of, write_tables
+from tests.helpers import assert_same_rows, raw_table, snapshot, utc, values_of, write_file, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -223,15 +223,33 @@ def test_the_field_profile_counts_a_document_beyond_the_variant_limit(spark):
     ]
 
 
-def test_older_versions_are_parsed_only_where_the_newest_is_rejected(spark):
+def test_older_versions_are_parsed_only_where_the_newest_is_rejected(spark, tmp_path, rows_read):
     def version(client, generation):
         total = "junk" if client == "failing" and generation > 2 else generation
         return snapshot("tiendanube", sale("2024-01-10", total), client, generation)
 
-    rows = [version(client, generation) for client in ("sound", "failing") for generation in range(1, 6)]
-    digests = materialize(digest_newest(raw_table(spark, "snapshot_objects", rows), [sales.ORDERS]))
-    assert values_of(from_newest(digests, sales.ORDERS), "client_key", "total") == [("failing", 2), ("sound", 5)]
-    assert values_of(digests.where("client_key = 'sound'"), "generation") == [(5,)]
+    def bodies_read(objects):
+        return rows_read(lambda: digests.append(digest_newest(objects, [sales.ORDERS])), tmp_path, "body")
+
+    for generation in range(1, 6):
+        write_file(tmp_path, generation, [version(client, generation) for client in ("sound", "failing")])
+    store, digests = read_object_table(spark, str(tmp_path)), []
+    assert (bodies_read(store), bodies_read(store.where("client_key = 'sound'"))) == (10, 2)
+    assert values_of(from_newest(digests[0], sales.ORDERS), "client_key", "total") == [("failing", 2), ("sound", 5)]
+    assert values_of(digests[0].where("client_key = 'sound'"), "generation") == [(5,)]
+
+
+def test_a_dormant_merchant_is_found_without_parsing_its_neighbours(spark, tmp_path):
+    def uploads(generation, *clients):
+        return [snapshot("tiendanube", sale("2024-01-10", generation), client, generation) for client in clients]
+
+    active = [f"c{number}" for number in range(20)]
+    for generation in (1, 2, 3):
+        write_file(tmp_path, generation, uploads(generation, *active, *["dormant"] * (generation < 3)))
+    digests = digest_newest(read_object_table(spark, str(tmp_path)), [sales.ORDERS])
+    assert values_of(digests.where("generation < 3").select("client_key").distinct()) == [("dormant",)]
+    newest = values_of(from_newest(digests, sales.ORDERS), "client_key", "total")
+    assert dict(newest) == dict.fromkeys(active, 3) | {"dormant": 2}
 
 
 def test_a_document_beyond_the_variant_limit_is_never_bad_json(spark):
@@ -241,46 +259,25 @@ def test_a_document_beyond_the_variant_limit_is_never_bad_json(spark):
     objects = materialize(raw_table(spark, "snapshot_objects", headers)).coalesce(1).withColumn("body", body)
     digests = digest(objects, [sales.MONTHLY, gold.WEB_MONTHLY.extract])
     assert values_of(digests, "folder", "reason", "tn_sales_monthly.gross_revenue") == [
-        ("ga", "too_large", None),
+        ("ga", None, None),
         ("tiendanube", None, [260]),
         ("tiendanube", "bad_json", None),
     ]
 
 
-def test_a_digest_parses_each_body_once_and_shuffles_nothing(spark):
+def test_a_digest_parses_each_body_once_and_shuffles_nothing(spark, plans):
     objects = raw_table(spark, "snapshot_objects", examples.merchant("c1"))
-    plan = physical_plan(digest(objects, [table.extract for table in GOLD_TABLES]).where("reason IS NULL"))
+    digest(objects, [table.extract for table in GOLD_TABLES])
+    [plan] = plans
     assert (plan.count("parseJson"), plan.count("Exchange"), plan.count("Python")) == (1, 0, 0)
 
 
-def mutated(document, chance):
-    """A made-up corruption of a document: one value, at any depth, is removed or replaced by an odd one."""
-
-    def places(value):
-        for key in value if isinstance(value, dict) else range(len(value)) if isinstance(value, list) else ():
-            yield value, key
-            yield from places(value[key])
-
-    document = copy.deepcopy(document)
-    parent, key = chance.choice(list(places(document)))
-    odd = [None, "", " ", 0, "0", -3, 7, 12.5, "12.5", " 8 ", "n/a", "20240229", "2024-02-30", "202405"]
-    if isinstance(parent[key], dict | list):
-        odd += [[], {}, [None], [[]], [{}], {"a": 1}, True, False]
-    parent[key] = chance.choice(odd)
-    if chance.random() < 0.1:
-        del parent[key]
-    return document
-
-
-def test_randomly_damaged_snapshots_load_as_by_brute_force(spark, tmp_path):
-    chance = random.Random(7)
-    rows = [
-        snapshot(folder, mutated(mutated(document, chance) or document, chance), f"c{number}")
-        for folder, document in examples.DOCUMENTS.items()
-        for number in range(400)
-    ]
+@pytest.mark.parametrize("split_bytes", [2**24, 0], ids=["whole", "cut at every level"])
+def test_randomly_damaged_snapshots_load_as_by_brute_force(spark, tmp_path, setting, split_bytes):
+    setting(SPLIT_BYTES, split_bytes)
+    rows = examples.damaged_snapshots(400)
     expected = BruteForce(write_tables(tmp_path, snapshot_objects=rows))
-    digests = materialize(digest(raw_table(spark, "snapshot_objects", rows), [table.extract for table in GOLD_TABLES]))
+    digests = digest(raw_table(spark, "snapshot_objects", rows), [table.extract for table in GOLD_TABLES])
     assert_same_rows(verdicts(digests), expected.snapshots)
     for table in GOLD_TABLES:
         assert_same_rows(DerivedGold(digests).read(table).drop("updated_at"), expected.gold.rows(table.name))

@@ -6,6 +6,8 @@ import tempfile
 from dataclasses import replace
 from datetime import date
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shopgrade.storage.scratch import materialize, scratch_folder, temporary_res
 from shopgrade.storage.table import KeyedTable, LogTable, Partitioning, TableSpec
 from tests.helpers import frame, values_of
 
-SPEC = TableSpec("client string, day date, value bigint", ("client", "day"), Partitioning("day", "day"), "client")
+SPEC = TableSpec("client string, day date, value bigint", ("client", "day"), Partitioning("day", "day"))
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
@@ -46,12 +48,16 @@ def test_empty_input_creates_the_table_and_writes_nothing(table, rows, tmp_path)
     assert table.upsert(rows()) == 0
     assert table.exists()
     assert table.read().dtypes == [("client", "string"), ("day", "date"), ("value", "bigint")]
-    assert not list(tmp_path.glob("revision=*"))
+    assert not list(tmp_path.glob("batch=*"))
 
 
-def test_a_write_that_did_not_finish_changes_nothing(table, rows, tmp_path):
+def test_a_write_that_did_not_finish_changes_nothing(spark, table, rows, tmp_path):
     table.upsert(rows(("a", MONDAY, 1)))
-    rows(("a", MONDAY, 99)).write.partitionBy("day").parquet(str(tmp_path / "revision=2"))
+    value = F.when(F.col("id") < 9, 99).otherwise(F.raise_error("the executor is lost"))
+    failing = spark.range(10).withColumns({"client": F.char(97 + F.col("id")), "day": F.lit(MONDAY), "value": value})
+    with pytest.raises(Exception, match="the executor is lost"):
+        table.upsert(failing)
+    rows(("a", MONDAY, 99)).write.partitionBy("day").parquet(str(tmp_path / "batch=2/_temporary/0/task"))
     assert values_of(table.read()) == [("a", MONDAY, 1)]
     table.upsert(rows(("b", MONDAY, 2)))
     assert values_of(table.read()) == [("a", MONDAY, 1), ("b", MONDAY, 2)]
@@ -64,53 +70,84 @@ def test_an_earlier_read_can_be_recomputed_after_an_upsert(table, rows):
     assert (values_of(before, "value"), values_of(table.read(), "value")) == ([(1,)], [(2,)])
 
 
-def test_only_touched_partitions_are_rewritten(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), replace(SPEC, buckets=1))
-    table.upsert(rows(("a", MONDAY, 1), ("a", TUESDAY, 2)))
-    table.upsert(rows(("b", TUESDAY, 3)))
-    assert [folder.name for folder in tmp_path.glob("revision=2/*/day=*")] == ["day=2024-01-02"]
-    assert table.superseded_paths() == [f"{tmp_path}/revision=1/bucket=0/day=2024-01-02"]
+def written(tmp_path, batch):
+    """The number of rows in each file of a batch."""
+    return [pq.read_metadata(file).num_rows for file in (tmp_path / f"batch={batch}").rglob("*.parquet")]
 
-    table.upsert(rows(("b", MONDAY, 4)))
-    assert table.superseded_paths() == [f"{tmp_path}/revision=1"]
-    assert not [path for path in table.read().inputFiles() if "revision=1" in path]
 
-
-def test_changing_one_client_of_many_rewrites_only_its_bucket(spark, rows, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), replace(SPEC, buckets=16))
+def test_changing_one_row_of_many_writes_one_row_and_touches_no_earlier_file(table, rows, tmp_path):
     table.upsert(rows(*[(f"c{number}", day, 0) for number in range(800) for day in (MONDAY, TUESDAY)]))
+    earlier = {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
     change = rows(("c7", MONDAY, 1))
-    table.upsert(change)
-    assert len(list(tmp_path.glob("revision=2/*/*/*.parquet"))) == 1
-    assert spark.read.parquet(str(tmp_path / "revision=2")).count() == table.read(near=change).count() < 80
-    assert table.read(near=change.select("client")).count() == 2 * table.read(near=change).count()
+    for _ in range(2):
+        table.upsert(change, precedence=[F.col("value")])
+    assert (written(tmp_path, 2), written(tmp_path, 3)) == ([1], [])
+    assert all(file.read_bytes() == content for file, content in earlier.items())
+    assert [table.read(near).count() for near in (change, change.select("client"))] == [1, 2]
     assert tuple(table.read().agg(F.count("*"), F.sum("value")).first()) == (1600, 1)
 
 
-def test_an_upsert_has_one_shuffle_that_is_sized_by_the_stored_rows_too(table, rows, plans, monkeypatch):
-    monkeypatch.setattr("shopgrade.storage.table._ROWS_PER_FILE", 10)
-    table.upsert(rows(*[(f"c{number}", MONDAY, 0) for number in range(30 * os.cpu_count())]))
-    change = rows(("c7", MONDAY, 1))
-    tasks = table.read(near=change).count() // 10 + 1
-    table.upsert(change, precedence=[F.col("value")])
-    assert re.findall(r"Exchange .*?(\d+)\), ", plans[-1]) == [str(tasks)]
+def test_an_upsert_has_one_shuffle_and_many_tasks_share_a_large_date(spark, rows, tmp_path, plans):
+    table = KeyedTable(spark, str(tmp_path), replace(SPEC, rows_per_file=100))
+    for value in range(2):
+        table.upsert(rows(*[(f"c{number}", MONDAY, value) for number in range(2000)]))
+    assert re.findall(r"Exchange .*?(\d+)\), ", plans[-1]) == ["20"] and "FileScan" not in plans[-1]
+    assert len(written(tmp_path, 2)) >= 10
+
+
+def test_filters_on_keys_reach_the_files_before_the_merge(spark, rows, tmp_path, rows_read):
+    table = KeyedTable(spark, str(tmp_path), SPEC)
+    for client in "abc":
+        table.upsert(rows((client, MONDAY, 1), (client, TUESDAY, 2)))
+    assert rows_read(lambda: table.read(near=rows(("b", MONDAY, 0))).collect(), tmp_path, "value") == 1
+
+
+def test_a_replacement_writes_only_what_differs_and_a_deleted_key_may_return(table, rows, tmp_path):
+    table.upsert(rows(("a", MONDAY, 1), ("b", MONDAY, 2), (None, None, 3), ("other", MONDAY, 4)))
+    table.replace(table.read().where("value < 4"), rows(("a", MONDAY, 1), ("b", MONDAY, None), ("c", MONDAY, 5)))
+    assert (sum(written(tmp_path, 2)), values_of(table.read(), "value")) == (3, [(None,), (1,), (4,), (5,)])
+    table.delete(rows(("other", MONDAY, 0), ("c", MONDAY, 0)))
+    table.upsert(rows(("c", MONDAY, 0)), precedence=[F.col("value")])
+    assert values_of(table.read(), "client", "value") == [("a", 1), ("b", None), ("c", 0)]
+
+
+def test_other_readers_see_the_current_rows_by_name_or_by_plain_sql(spark, table, rows, tmp_path):
+    name, reader = f"view_{abs(hash(tmp_path))}", spark.newSession()
+    table.register(name)
+    assert (reader.table(name).dtypes, reader.table(name).count()) == (table.read().dtypes, 0)
+    table.upsert(rows(("a", MONDAY, 1), ("b", TUESDAY, 2), ("c", MONDAY, 3)))
+    table.upsert(rows(("a", MONDAY, 4)))
+    table.delete(rows(("c", MONDAY, 3)))
+    elsewhere = duckdb.sql(table.query(f"read_parquet('{tmp_path}/**/*.parquet', hive_partitioning = true)"))
+    assert values_of(reader.table(name)) == sorted(elsewhere.fetchall()) == [("a", MONDAY, 4), ("b", TUESDAY, 2)]
+
+
+def test_a_copy_holds_only_the_current_rows(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "old"), SPEC)
+    for value in range(3):
+        table.upsert(rows(("a", MONDAY, value)))
+    assert values_of(table.copy_to(str(tmp_path / "new")).read()) == [("a", MONDAY, 2)]
+    assert written(tmp_path / "new", 1) == [1]
+    with pytest.raises(FileExistsError):
+        table.copy_to(str(tmp_path / "new"))
 
 
 def test_a_second_writer_is_noticed(spark, table, rows, tmp_path, monkeypatch):
-    clustered = table._clustered
+    write = TableSpec.write
 
     def overtaken(*arguments):
+        monkeypatch.undo()
         KeyedTable(spark, str(tmp_path), table.spec).upsert(rows(("other", MONDAY, 2)))
-        return clustered(*arguments)
+        write(*arguments)
 
-    monkeypatch.setattr(table, "_clustered", overtaken)
-    with pytest.raises(RuntimeError, match="Another writer"):
+    monkeypatch.setattr(TableSpec, "write", overtaken)
+    with pytest.raises(Exception, match="already exists"):
         table.upsert(rows(("a", MONDAY, 1)))
     assert values_of(table.read()) == [("other", MONDAY, 2)]
 
 
 def test_a_table_keeps_its_partitioning_and_refuses_other_columns(spark, tmp_path):
-    monthly = replace(SPEC, partitioning=Partitioning("month", "day", monthly=True), buckets=5)
+    monthly = replace(SPEC, partitioning=Partitioning("month", "day", monthly=True), rows_per_file=5)
     KeyedTable(spark, str(tmp_path), monthly).create()
     assert KeyedTable(spark, str(tmp_path), SPEC).spec == monthly
     with pytest.raises(ValueError, match="different table"):
@@ -123,16 +160,7 @@ def test_a_log_adds_each_key_once_and_never_changes_a_row(spark, rows, tmp_path)
     for _ in range(2):
         log.append(rows(("a", MONDAY, 9), (None, MONDAY, 9), ("a", TUESDAY, 3)))
     assert values_of(log.read()) == [(None, MONDAY, 2), ("a", MONDAY, 1), ("a", TUESDAY, 3)]
-    assert len(list(tmp_path.glob("revision=*"))) == 2
-
-
-def test_a_log_folds_many_appends_into_one_file(spark, rows, tmp_path, monkeypatch):
-    monkeypatch.setattr("shopgrade.storage.table._APPENDS_PER_PARTITION", 2)
-    log = LogTable(spark, str(tmp_path), replace(SPEC, buckets=1))
-    for client in "abc":
-        log.append(rows((client, MONDAY, 1)))
-    assert (values_of(log.read(), "client"), len(log.read().inputFiles())) == ([("a",), ("b",), ("c",)], 1)
-    assert log.superseded_paths() == [f"{tmp_path}/revision={number}" for number in (1, 2)]
+    assert len(list(tmp_path.glob("batch=*"))) == 2
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):

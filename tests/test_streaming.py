@@ -7,12 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopgrade.gold import PAID_SALES_MONTHLY, SALES_MONTHLY
-from shopgrade.session import TABLE_BUCKETS, table_buckets
 from shopgrade.sources.tables import read_stream
 from shopgrade.streaming.records import DailyEconomics, DebtAlerts, LatestVideos, MonthlySales
 from shopgrade.streaming.snapshots import GoldLoads, IngestHealth, Rescoring, UploadSessions
 from tests.examples import OPTIONS, PROFILE, sale
-from tests.helpers import raw_table, snapshot, utc, values_of
+from tests.helpers import raw_table, snapshot, utc, values_of, write_file
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -128,6 +127,19 @@ def test_rescoring_follows_every_accepted_snapshot(spark, tmp_path):
     ]
 
 
+def test_rescoring_reads_the_daily_web_table_only_when_that_has_changed(spark, tmp_path, rows_read):
+    def daily_rows_read(generation):
+        batch = [snapshot("bcra", {}, generation=generation)]
+        return rows_read(lambda: deliver(job, snapshot_objects=batch), daily, "sessions")
+
+    days = [(client, "20240110", 0, 0, 5e6) for client in ("c1", "c2", "c3")]
+    daily = write_file(tmp_path / "daily", "january", days, "ga_daily")
+    job = Rescoring(spark, str(tmp_path / "job"), OPTIONS, daily)
+    assert (daily_rows_read(1), daily_rows_read(2), values_of(job.result(), "score")) == (3, 0, [(150,)])
+    write_file(tmp_path / "daily", "february", [("c1", "20240210", 0, 0, 2e7)], "ga_daily")
+    assert (daily_rows_read(3), values_of(job.result(), "score")) == (1, [(325,)])
+
+
 def test_sales_of_paid_orders_stay_so_through_a_batch(spark, tmp_path):
     unpaid = {"created_at": "2024-01-10", "total": 100}
     orders = {"ventas": [unpaid, unpaid | {"total": 1, "payment_status": "paid"}]}
@@ -138,19 +150,17 @@ def test_sales_of_paid_orders_stay_so_through_a_batch(spark, tmp_path):
 
 
 @pytest.mark.parametrize("table", ["store_orders", "video_records", "snapshot_objects"])
-def test_a_batch_of_one_row_rewrites_one_bucket_of_each_table(spark, tmp_path, request, table):
+def test_a_batch_of_one_row_writes_one_row_to_each_table(spark, tmp_path, table):
     def row(number):
         client, at = f"c{number % 240}", utc("2024-03-01")
         order = {"order_id": number, "received_at": at, "created_at": "20240105", "total": "1"}
         video = {"fetched_at": at, "id": str(number)}
         return order | video | snapshot("tiendanube", sale("20240105", 1), client, number)
 
-    request.addfinalizer(lambda before=table_buckets(spark): spark.conf.set(TABLE_BUCKETS, before))
-    spark.conf.set(TABLE_BUCKETS, 8)
     jobs = {"store_orders": MonthlySales, "video_records": LatestVideos}
     job = jobs[table](spark, str(tmp_path)) if table in jobs else Rescoring(spark, str(tmp_path), OPTIONS)
     deliver(job, **{table: map(row, range(240))})
     deliver(job, **{table: [row(240)]})
-    revisions = [list(revision.rglob("*.parquet")) for revision in tmp_path.rglob("revision=2")]
-    assert revisions and all(pq.read_metadata(file).num_rows < 50 for [file] in revisions)
+    batches = [list(batch.rglob("*.parquet")) for batch in tmp_path.rglob("batch=2")]
+    assert batches and all(pq.read_metadata(file).num_rows == 1 for [file] in batches)
     assert table not in jobs or list(tmp_path.glob("progress/state/0/0/*.zip")), "state is not kept in RocksDB"
