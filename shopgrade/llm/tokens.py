@@ -32,7 +32,9 @@ class Vocabulary:
     @classmethod
     def load(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> Self:
         """Read a rank file from `folder`, by default `TOKENIZER_DIR`. Executors get a copy and don't need the file."""
-        return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes())
+        if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+            raise ValueError("Name the folder of the rank files, or set TOKENIZER_DIR")
+        return cls(Path(folder, name).read_bytes())
 
     @cached_property
     def end_of_text(self) -> int:

@@ -178,8 +178,8 @@ def write_training_order(
     each of which reads the stored ids and shuffles only its own share: more passes need less scratch disk.
 
     A null or empty text is a lone `end_of_text`. A long text runs over as many sequences as it needs. Rows with a null
-    id are written like any other, and repeated rows as often as they occur, apart from each other. An empty table
-    gives a manifest without shards.
+    id are written like any other, and repeated rows as often as they occur, apart from each other. Other columns are
+    ignored, and an empty table gives a manifest without shards.
     """
     if min(sequence_length, sequences_per_shard, passes) < 1:
         raise ValueError("sequence_length, sequences_per_shard and passes must be at least 1")

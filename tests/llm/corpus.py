@@ -13,6 +13,7 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 CLASHING = """
     score bits lang_pred held_out quality label shard slot row identity size start lane lap stream parts spans weight
     block epoch class_id node parent pivot digest content id hash position item_id ids to kind count gram _word _salt
+    common rare lengths salt carried_0 owed run
 """.split()
 
 
@@ -22,6 +23,11 @@ def prose(seed, words, alphabet="abcdefghijklmnop"):
     return " ".join("".join(draw.choices(alphabet, k=draw.randint(2, 8))) for _ in range(words))
 
 
+def unspaced(seed, characters):
+    """Random ideographs without any space."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5600), k=characters)))
+
+
 def edited(text, places, mark="x"):
     """A text with the words at some places replaced by new ones."""
     return " ".join(f"{mark}{place}" if place in places else word for place, word in enumerate(text.split()))

@@ -15,12 +15,19 @@ from shopgrade.llm.sharding import assign_shards, write_shards
 from tests.bruteforce.values import groups
 from tests.helpers import physical_plan, rows_of, values_of
 from tests.llm.corpus import ODD_ROWS, corpus, numbered, table_rows
+from tests.llm.feistel import permuted
 
 
 def assert_evenly_dealt(rows, shards):
     assert sorted(row["slot"] * shards + row["shard"] for row in rows) == list(range(len(rows)))
 
 
+@pytest.mark.parametrize("size", [1, 2, 17, 1001])
+def test_slots_equal_those_of_a_plain_cycle_walk(spark, size):
+    images = spark.range(size).select("id", permute(F.col("id"), size, -5).alias("image"))
+    assert values_of(images) == [(index, permuted(index, size, -5)) for index in range(size)]
+
+
 def test_every_size_is_permuted(spark):
     sizes = spark.range(1, 131).union(spark.range(10_001, 10_002)).toDF("size")
     indexes = sizes.withColumn("index", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))

@@ -1,6 +1,9 @@
 """The quality classifier: its gradients, its attention and its held-out accuracy."""
 
+import math
+from itertools import pairwise
 from statistics import fmean
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -65,6 +68,21 @@ def test_odd_rows_are_each_scored_and_blank_ones_rejected(odd, model):
     assert values_of(kept, "score") == [("mine",)] * sum(row["score"] >= 0.5 for row in scored)
 
 
+def test_scores_equal_plain_gated_attention_over_one_bag_at_a_time():
+    def score(bag):
+        encoded = [np.tanh(passage @ weights["encoder"] + weights["encoder_bias"]) for passage in bag]
+        gated = [np.tanh(own @ weights["content"]) / (1 + np.exp(-own @ weights["gate"])) for own in encoded]
+        odds = [math.exp(own @ weights["attention"]) for own in gated]
+        pooled = sum(share * own for share, own in zip(odds, encoded, strict=True)) / sum(odds)
+        return 1 / (1 + math.exp(-pooled @ weights["output"] - weights["output_bias"][0]))
+
+    chance, bounds = np.random.default_rng(0), np.array([0, 1, 4, 30])
+    weights = {name: chance.normal(0, 0.3, own.shape) for name, own in initial_weights(Training()).items()}
+    features = chance.normal(size=(30, FEATURES))
+    expected = [score(features[first:end]) for first, end in pairwise(bounds)]
+    assert forward(weights, features, bounds).scores == pytest.approx(expected)
+
+
 def test_odd_labels_give_the_same_model_as_their_usable_part(spark, odd):
     usable = [(1, 1), (6, 1), (7, 0), (9, 1)]
     others = [(None, 0), (2, None), (8, 7), (4, 1), (9, 1), (404, 0)]
@@ -83,6 +101,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     filled = {row["doc_id"] for row in table_rows(data_dir, "documents") if row["text"] is not None}
     labels = {row["doc_id"]: row["quality"] for row in table_rows(data_dir, "labels") if row["doc_id"] in filled}
     held_out = rows_of(quality_scores(spark, data_dir).where("held_out"))
+    ids = [row["doc_id"] for row in table_rows(data_dir, "documents")]
+    assert sorted(row["doc_id"] for row in held_out) == sorted(key for key in ids if crc32(b"%d" % key) % 3 == 1)
     by_label = groups([row | {"label": labels.get(row["doc_id"])} for row in held_out], "label")
     recalls = [fmean(row["predicted"] == label for row in by_label[label]) for label in (0, 1)]
     assert recalls[0] >= 0.9 and recalls[1] >= 0.98
