@@ -4,33 +4,41 @@ Items and documents are reduced to templates, and the hashes of all their window
 document shares with an item at one offset form an alignment. It counts if it covers enough of the item and fills the
 slots consistently: what was one value in the item is one value in the document, and different values stay different.
 
-Every window with a literal word is a *seed*, which can start an alignment. A window of slots alone would match every
-list of numbers at every offset, so it is compared only at the offsets that seeds have found.
+Only a *seed* can start an alignment: a window with a literal word that few items have. A window of slots alone would
+match every list of numbers, and one from an instruction that many items share would pair a document with all of them.
+Those are compared only at the offsets that seeds have found, and shared text is no evidence of any one item.
 
 A second reading without slots goes through the same join. It finds copies in which names can't be seen, as in capitals
 throughout, and items that are too short or too full of numbers for their template to say anything.
 """
 
 from dataclasses import dataclass
-from itertools import product
+from hashlib import blake2b
+from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgrade.functions.arrays import record
 from shopgrade.llm.runtime import map_chunks, store
-from shopgrade.llm.templates import Reading, readings
+from shopgrade.llm.templates import LINE_BREAK, SENTENCE_BREAK, Reading, readings
 from shopgrade.llm.words import window_hashes
-from shopgrade.operators.relational import salted_join
+from shopgrade.operators.relational import salted_join, top_by
 from shopgrade.storage.scratch import scratch_folder, temporary_results
 
 _WINDOW_COLUMNS = (
-    "id bigint, content bigint, templated boolean, hash bigint, position int, length int, fillers array<bigint>, "
-    "literal_words int"
+    "id bigint, content bigint, form bigint, templated boolean, alone boolean, hash bigint, position int, length int, "
+    "fillers array<bigint>, literal_words int"
 )
-_ALIGNMENT = ("id", "content", "item_id", "item_content", "templated", "item_length", "offset")
+_ALIGNMENT = ("id", "content", "item_id", "item_content", "templated", "item_length", "own_length", "offset")
+_WINDOW = ("templated", "alone", "hash")
+
+# From this many tokens on, a line break sets a sentence off, and so does a capital letter at its start. Fewer could
+# be the last words of a wrapped line, or a name.
+_TOKENS_OF_A_LINE = 3
 _SIEVE_BITS_PER_WINDOW = 1024
 _LARGEST_SIEVE_BITS = 2**28
 _SIEVE_SHIFTS = (0, 32)
@@ -41,61 +49,134 @@ class Evidence:
     """What it takes to call a document contaminated.
 
     Shared windows of `window` tokens must cover `min_tokens` of an item, or else the share `min_coverage` of it, and
-    `min_literal_words` of the covered tokens must not be slots. An item or template shorter than a window must occur
-    whole, and with fewer than `min_item_tokens` literal words it can't be told from ordinary text. `min_consistency`
-    is the least share of the slots' pairings that is one to one.
+    `min_literal_words` of the covered tokens must not be slots. `min_consistency` is the least share of the slots'
+    pairings that is one to one.
+
+    Text that more than `max_sharers` items have is left out of those measures. An item that has no other must occur
+    whole.
+
+    So must an item shorter than a window. If it has fewer than `min_embedded_words` literal words, it can't be told
+    from a part of an ordinary sentence, so it counts only where it stands alone as a sentence or a line. There its
+    template needs only `min_lone_words` literal words.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_coverage: float = 0.7
-    min_item_tokens: int = 4
     min_consistency: float = 0.8
     min_literal_words: int = 3
+    max_sharers: int = 8
+    min_embedded_words: int = 4
+    min_lone_words: int = 2
+
+
+class _Shape(NamedTuple):
+    """A kind of window: of which reading it is, whether it must stand alone as a sentence, and how wide it is."""
+
+    templated: bool
+    alone: bool
+    width: int
 
 
-def _windows(
-    chunk: pa.RecordBatch, reading: Reading, templated: bool, width: int, sieve: np.ndarray | None
-) -> pa.Table:
-    """The windows of a reading that pass the sieve if given, from the texts that have a seed among those."""
-    hashes, firsts = window_hashes(reading.symbols, reading.bounds, width)
+def _forms(reading: Reading) -> np.ndarray:
+    """A hash of each text's symbols and of which of its slots are equal. Texts of one form match the same documents."""
+
+    def form(first: int, end: int) -> bytes:
+        _, earliest, which = np.unique(reading.fillers[first:end], return_index=True, return_inverse=True)
+        return blake2b(reading.symbols[first:end].tobytes() + earliest[which].tobytes(), digest_size=8).digest()
+
+    return np.frombuffer(b"".join(form(*span) for span in pairwise(reading.bounds)), np.int64)
+
+
+def _windows(texts: pa.RecordBatch, reading: Reading, shape: _Shape, sieve: np.ndarray | None) -> pa.Table:
+    """The windows of a reading that pass the sieve if given, from the texts with a literal word in one of those."""
+    hashes, firsts = window_hashes(reading.symbols, reading.bounds, shape.width)
     hashes = hashes.view(np.int64)
     for shift in () if sieve is None else _SIEVE_SHIFTS:
         bits = (hashes >> shift) & (64 * len(sieve) - 1)
         passed = np.flatnonzero((sieve[bits >> 6] >> (bits & 63)) & 1)
         hashes, firsts = hashes[passed], firsts[passed]
-    fillers = reading.fillers[firsts[:, None] + np.arange(width)].view(np.int64)
+    if shape.alone:
+        before, after = reading.breaks[firsts], reading.breaks[firsts + shape.width]
+        stands_alone = np.minimum(before, after) == SENTENCE_BREAK
+        if shape.width >= _TOKENS_OF_A_LINE:
+            stands_alone = ((before >= LINE_BREAK) | reading.is_capitalised[firsts]) & (after >= LINE_BREAK)
+        hashes, firsts = hashes[stands_alone], firsts[stands_alone]
+    fillers = reading.fillers[firsts[:, None] + np.arange(shape.width)].view(np.int64)
     text = np.searchsorted(reading.bounds, firsts, side="right") - 1
-    literal_words = width - np.count_nonzero(fillers, axis=1)
+    literal_words = shape.width - np.count_nonzero(fillers, axis=1)
     columns = {
-        "id": chunk["id"].take(text),
-        "content": chunk["content"].take(text),
-        "templated": np.full(len(text), templated),
+        **{name: texts[name].take(text) for name in ("id", "content", "form")},
+        "templated": np.full(len(text), shape.templated),
+        "alone": np.full(len(text), shape.alone),
         "hash": hashes,
         "position": firsts - reading.bounds[text],
         "length": np.diff(reading.bounds)[text],
-        "fillers": pa.ListArray.from_arrays(np.arange(len(text) + 1) * width, fillers.ravel()),
+        "fillers": pa.ListArray.from_arrays(np.arange(len(text) + 1) * shape.width, fillers.ravel()),
         "literal_words": literal_words,
     }
     return pa.table(columns).filter(np.isin(text, text[literal_words > 0]))
 
 
-def _all_windows(
-    texts: DataFrame, id_column: str, shapes: list[tuple[bool, int]], sieve: np.ndarray | None = None
-) -> DataFrame:
-    """The windows of the given `shapes`, each of which says whether it is templated and how wide it is."""
+def _all_windows(texts: DataFrame, id_column: str, shapes: list[_Shape], sieve: np.ndarray | None = None) -> DataFrame:
+    """The windows of the given shapes. Only items, which pass no sieve, have their `form` worked out."""
 
     def kernel(chunk: pa.RecordBatch) -> dict:
-        literal, template = readings(chunk["text"].to_pylist())
-        table = pa.concat_tables(
-            _windows(chunk, template if templated else literal, templated, width, sieve) for templated, width in shapes
-        )
+        tables = []
+        for templated, reading in enumerate(readings(chunk["text"].to_pylist())):
+            forms = _forms(reading) if sieve is None else np.zeros(len(chunk), np.int64)
+            formed = chunk.append_column("form", pa.array(forms))
+            tables += [_windows(formed, reading, shape, sieve) for shape in shapes if shape.templated == templated]
+        table = pa.concat_tables(tables)
         return {name: table[name].combine_chunks() for name in table.column_names}
 
     rows = texts.select(F.col(id_column).cast("bigint").alias("id"), F.xxhash64("text").alias("content"), "text")
     return map_chunks(rows, kernel, _WINDOW_COLUMNS)
 
 
+def _with_sharers(windows: DataFrame) -> DataFrame:
+    """Add the number of items that have each window's very words or, if more, of forms that have its template."""
+    windows = windows.withColumn("values", F.xxhash64("fillers"))
+    counted = windows
+    for keys, owner in (([*_WINDOW, "values"], "content"), (list(_WINDOW), "form")):
+        counts = windows.groupBy(keys).agg(F.count_distinct(owner).alias(f"{owner}s")).where(f"{owner}s > 1")
+        counted = store(salted_join(counted, counts, keys, spread_by="content", how="left"))
+    return counted.withColumn("sharers", F.greatest("contents", "forms", F.lit(1)))
+
+
+def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
+    """The windows to look for. Each says whether it `is_seed`, and which of its tokens are the item's own.
+
+    Those lie from `own_from` up to `own_until`, and the item has `own_length` of them in all.
+    """
+    width, position, full = F.size("fillers"), F.col("position"), evidence.window
+    shapes = [_Shape(templated, False, own) for templated, own in product((False, True), range(1, full + 1))]
+    worded = ~F.col("templated") | (F.col("literal_words") >= evidence.min_lone_words)
+    windows = _all_windows(benchmark, "item_id", shapes).where((width == full) | ((width == F.col("length")) & worded))
+    alone = (width < full) & (F.col("literal_words") < evidence.min_embedded_words)
+    windows = store(windows.withColumn("alone", alone).distinct())
+
+    # One item stands for all that have its template, which keeps a family of items from multiplying the matches.
+    family, item = F.when(F.col("templated"), F.col("form")), F.struct("templated", "id", "content")
+    members = windows.where(position == 0).select(family.alias("family"), item.alias("item"))
+    leaders = top_by(members.where(F.isnotnull("family")), ["family"], ["item"], 1, "place").drop("place")
+    sought = members.where(F.isnull("family")).union(leaders)
+
+    along = Window.partitionBy("templated", "id", "content").orderBy(position)
+    whole_item = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared_at = F.when(F.col("sharers") > evidence.max_sharers, position)
+    shared_before = F.max(shared_at).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    rarity = F.when(F.col("literal_words") > 0, F.struct("sharers", "position"))
+    marks = {
+        "is_seed": rarity.isNotNull() & (shared_at.isNull() | (rarity == F.min(rarity).over(whole_item))),
+        "own_from": F.zeroifnull(F.max(shared_at).over(along) + width),
+        "own_until": F.coalesce(F.min(shared_at).over(along.orderBy(position.desc())), "length"),
+        "newly_shared": F.when(shared_at.isNotNull(), F.least(width, position - shared_before)).otherwise(0),
+    }
+    marked = _with_sharers(windows).join(sought, item == F.col("item"), "left_semi").withColumns(marks)
+    return marked.withColumn("own_length", F.col("length") - F.sum("newly_shared").over(whole_item))
+
+
 def _sieve(items: DataFrame) -> np.ndarray:
     """A Bloom filter of the items' windows, of at most 32 MiB, that keeps nearly all others out of the shuffle."""
     bits = min(1 << (_SIEVE_BITS_PER_WINDOW * (items.count() + 1)).bit_length(), _LARGEST_SIEVE_BITS)
@@ -108,29 +189,34 @@ def _sieve(items: DataFrame) -> np.ndarray:
 
 
 def _shared_windows(found: DataFrame, items: DataFrame) -> DataFrame:
-    """The seeds that documents share with items, and the windows of slots that they share at a seed's `offset`."""
+    """The seeds that documents share with items, and the other windows that they share at a seed's `offset`."""
     renamed = {name: f"item_{name}" for name in ("id", "content", "position", "length", "fillers")}
-    items, is_seed = items.withColumnsRenamed(renamed), F.col("literal_words") > 0
-    columns = [*_ALIGNMENT, "item_position", "item_fillers", "fillers"]
-    seeds = salted_join(found.where(is_seed), items.where(is_seed), ["templated", "hash"], spread_by="id")
+    items, is_seed = items.withColumnsRenamed(renamed), F.col("is_seed")
+    of_item = ["item_position", "item_fillers", "own_from", "own_until"]
+    columns = [*_ALIGNMENT, *of_item, "fillers"]
+    seeds = salted_join(found, items.where(is_seed), _WINDOW, spread_by="id")
     seeds = store(seeds.withColumn("offset", F.col("position") - F.col("item_position")).select(*columns))
 
-    stretches = items.where(~is_seed).select("item_content", "item_position", "item_fillers", "hash").distinct()
-    seeded = seeds.where("templated").select(*_ALIGNMENT).distinct()
+    item = ["item_content", "templated"]
+    stretches = items.where(~is_seed).select(*item, *of_item, "hash").distinct()
     # Within a struct, null ids equal each other.
-    document = F.struct("id", "content")
-    expected = salted_join(seeded, stretches, ["item_content"], spread_by="id").withColumns(
+    document = F.struct("id", "content", "templated")
+    expected = salted_join(seeds.select(*_ALIGNMENT).distinct(), stretches, item, spread_by="id").withColumns(
         {"document": document, "position": F.col("item_position") + F.col("offset")}
     )
-    present = found.where(~is_seed).select(document.alias("document"), "position", "hash", "fillers")
+    present = found.select(document.alias("document"), "position", "hash", "fillers")
     return seeds.unionByName(expected.join(present, ["document", "position", "hash"]).select(*columns))
 
 
 def _alignments(found: DataFrame, items: DataFrame) -> DataFrame:
     """Join the windows and measure each alignment. An alignment has at most as many windows as its item."""
-    paired = F.transform(
-        "item_fillers", lambda was, k: record(at=F.col("item_position") + k, was=was, now=F.get("fillers", k))
-    )
+
+    def token(was: Column, k: Column) -> Column:
+        at = F.col("item_position") + k
+        is_own = (at >= F.col("own_from")) & (at < F.col("own_until"))
+        return record(at=at, is_own=is_own, was=was, now=F.get("fillers", k))
+
+    paired = F.transform("item_fillers", token)
     aligned = _shared_windows(found, items).groupBy(*_ALIGNMENT).agg(
         F.array_distinct(F.flatten(F.collect_list(paired))).alias("tokens")
     )
@@ -148,37 +234,47 @@ def _alignments(found: DataFrame, items: DataFrame) -> DataFrame:
         (F.size("tokens") / F.col("item_length")).alias("coverage"),
         F.size("tokens").alias("matched_tokens"),
         "templated",
+        "item_length",
+        "own_length",
+        F.size(F.filter("tokens", lambda token: token["is_own"])).alias("own_tokens"),
         (F.size("tokens") - F.size(slots)).alias("literal_words"),
         F.size(F.filter(slots, lambda slot: slot["was"] != slot["now"])).alias("changed_slots"),
         F.coalesce(F.try_divide(one_to_one, pairings), F.lit(1.0)).alias("consistency"),
     )
 
 
+def _is_convincing(evidence: Evidence) -> Column:
+    """Whether an alignment shows that the document contains the item."""
+    own, own_length, coverage = F.col("own_tokens"), F.col("own_length"), F.col("coverage")
+    substantial = (F.col("matched_tokens") >= evidence.min_tokens) | (coverage >= evidence.min_coverage)
+    mostly_there = (own / own_length >= evidence.min_coverage) & (substantial | (own >= evidence.window))
+    enough = F.when(own_length == 0, coverage == 1).otherwise((own >= evidence.min_tokens) | mostly_there)
+    is_short = F.col("item_length") < evidence.window
+    worded = ~F.col("templated") | is_short | (F.col("literal_words") >= evidence.min_literal_words)
+    return enough & worded & (F.col("consistency") >= evidence.min_consistency)
+
+
 def find_benchmark_matches(documents: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
     """The best alignment of each document with each item of `benchmark`, by `item_id` and `text`, that it contains.
 
     Returns `doc_id`, the hash `content` of its text, `item_id`, the item's `coverage`, `matched_tokens`, and how many
-    of those are `changed_slots`. Null ids are kept as they are, null and empty texts match nothing, and repeated rows
-    of either table count once. Other columns are ignored. The benchmark may have any size: only a filter of bounded
-    size is broadcast.
+    of those are `changed_slots`. Of items with one template, a copy with other values names only the lowest id.
+
+    Null ids are kept as they are, null and empty texts match nothing, and repeated rows of either table count once.
+    Other columns are ignored. The benchmark may have any size: only a filter of bounded size is broadcast.
     """
     folder = scratch_folder(documents.sparkSession)
     with temporary_results():
-        width = F.size("fillers")
-        widths = [*range(evidence.min_item_tokens, evidence.window), evidence.window]
-        items = _all_windows(benchmark, "item_id", list(product((False, True), widths)))
-        is_whole = (width == F.col("length")) & (F.col("literal_words") >= evidence.min_item_tokens)
-        items = store(items.where((width == evidence.window) | is_whole).distinct())
-        shorter = items.where(width < evidence.window).select("templated", width).distinct().collect()
-        shapes = [(False, evidence.window), (True, evidence.window), *map(tuple, shorter)]
+        items, width = store(_item_windows(benchmark, evidence)), F.size("fillers")
+        shorter = items.where(width < evidence.window).select("templated", "alone", width).distinct().collect()
+        shapes = [_Shape(templated, False, evidence.window) for templated in (False, True)]
+        shapes += [_Shape(*shape) for shape in shorter]
         found = store(_all_windows(documents, "doc_id", shapes, _sieve(items)).distinct())
 
-        enough = (F.col("matched_tokens") >= evidence.min_tokens) | (F.col("coverage") >= evidence.min_coverage)
-        worded = ~F.col("templated") | (F.col("literal_words") >= evidence.min_literal_words)
         best = F.max(F.struct("coverage", (-F.col("changed_slots")).alias("sameness"), "matched_tokens"))
         matches = (
             _alignments(found, items)
-            .where(enough & worded & (F.col("consistency") >= evidence.min_consistency))
+            .where(_is_convincing(evidence))
             .groupBy("doc_id", "content", "item_id")
             .agg(
                 best["coverage"].alias("coverage"),

@@ -1,8 +1,8 @@
 """Reducing texts to templates, in which numbers, units and names are typed placeholders.
 
 Tokens are runs of letters, single ideographs, and numbers such as `1,250.5`. Case, punctuation, symbols and white space
-are ignored, and compatibility forms are folded. A name is a run of capitalised words; that takes in the first word of a
-sentence, which can't be told from a name without knowing the language.
+are ignored, and compatibility forms are folded. A name is a run of capitalised words, other than the common words that
+are capitalised only because they open a sentence.
 """
 
 import unicodedata
@@ -34,17 +34,41 @@ UNIT_WORDS = """
 # Pronouns that change along with a name.
 PRONOUNS = "he she him her his hers himself herself"
 
-_NUMBER, _UNIT, _NAME, _PRONOUN = 1, 2, 3, 4
+# Words that open sentences and are no names: question words, other function words, and the verbs that set a task.
+OPENING_WORDS = """
+    how what when where which who whom whose why
+    an the this that these those each every all any both either neither no none some many much most more few several
+    it its we our you your they their my there here
+    and but or nor so yet if unless because since although though while whether then than thus therefore however
+    about above after against among as at before below between by during for from in into of on over through to under
+    until with without not also too very only just now first next last finally again today yesterday tomorrow yes
+    is are was were be been am has have had do does did can could shall should would might must
+    add answer assume calculate choose classify compare complete compute consider convert count define describe
+    determine divide estimate evaluate explain express factor find give given identify let list multiply name please
+    prove rewrite round select show simplify solve sort state subtract summarize suppose translate use write
+"""
+
+# The characters that end a sentence or set off a quotation.
+SENTENCE_MARKS = '.!?:;"“”。'
+
+LINE_BREAK, SENTENCE_BREAK = 1, 2
+
+_NUMBER, _UNIT, _NAME, _PRONOUN, _OPENING = 1, 2, 3, 4, 5
 _DIGITS, _LETTERS = 1, 2
 _IDEOGRAPHS = range(0x2E80, 0xA000)
 
 
 class Reading(NamedTuple):
-    """Texts as tokens: a hash of each token or placeholder, a hash of what fills each slot or else 0, and bounds."""
+    """Texts as tokens: a hash of each token or placeholder, a hash of what fills each slot or else 0, and bounds.
+
+    `breaks` has the strongest break before each token, else 0, and one more for the very end. Texts are sentences.
+    """
 
     symbols: np.ndarray
     fillers: np.ndarray
     bounds: np.ndarray
+    breaks: np.ndarray
+    is_capitalised: np.ndarray
 
 
 class _Tokens(NamedTuple):
@@ -53,6 +77,7 @@ class _Tokens(NamedTuple):
     is_numeral: np.ndarray
     is_capitalised: np.ndarray
     adjoins_previous: np.ndarray
+    breaks: np.ndarray
 
 
 def _tokenize(texts: list[str]) -> _Tokens:
@@ -74,13 +99,18 @@ def _tokenize(texts: list[str]) -> _Tokens:
     adjoins[token_bounds] = False
     capitalised = (kinds[starts] == Kind.UPPER) & (kinds[starts + 1] == Kind.LOWER)
     hashes = hash_spans(lower_of[points], starts, ends)
-    return _Tokens(hashes, token_bounds, digits[starts], capitalised, adjoins[:-1])
+    gaps = np.flatnonzero((runs == 0) & (kinds != Kind.SPACE))
+    breaks = np.zeros(len(starts) + 1, np.uint8)
+    breaks[np.searchsorted(starts, gaps[kinds[gaps] == Kind.NEWLINE])] = LINE_BREAK
+    breaks[np.searchsorted(starts, gaps[np.isin(points[gaps], list(map(ord, SENTENCE_MARKS)))])] = SENTENCE_BREAK
+    breaks[token_bounds] = SENTENCE_BREAK
+    return _Tokens(hashes, token_bounds, digits[starts], capitalised, adjoins[:-1], breaks)
 
 
 @cache
 def _lexicon() -> tuple[np.ndarray, np.ndarray]:
     """The listed words' hashes and roles, in tables that a hash's remainder indexes without collisions."""
-    lists = {_NUMBER: NUMBER_WORDS, _UNIT: UNIT_WORDS, _PRONOUN: PRONOUNS}
+    lists = {_NUMBER: NUMBER_WORDS, _UNIT: UNIT_WORDS, _PRONOUN: PRONOUNS, _OPENING: OPENING_WORDS}
     words = _tokenize(list(lists.values()))
     size = 2**12
     while len(set(words.hashes % size)) < len(set(words.hashes)):
@@ -96,7 +126,7 @@ def readings(texts: list[str]) -> tuple[Reading, Reading]:
 
     Adjoining names, and adjoining number words, are one slot, so that `Mary Ann` can stand for `Tom`.
     """
-    hashes, bounds, is_numeral, is_capitalised, adjoins = _tokenize(texts)
+    hashes, bounds, is_numeral, is_capitalised, adjoins, breaks = _tokenize(texts)
     listed_hashes, listed_roles = _lexicon()
     at = hashes.view(np.int64) & (len(listed_hashes) - 1)
     listed = listed_roles[at] * (listed_hashes[at] == hashes)
@@ -104,7 +134,7 @@ def readings(texts: list[str]) -> tuple[Reading, Reading]:
     is_number = is_numeral | (listed == _NUMBER)
     after_number = np.append(False, is_number)
     after_number[bounds] = False
-    roles = is_capitalised.view(np.uint8) * _NAME
+    roles = (is_capitalised & (listed != _OPENING)).view(np.uint8) * _NAME
     roles[listed == _PRONOUN] = _PRONOUN
     roles[is_number] = _NUMBER
     roles[(listed == _UNIT) & after_number[:-1]] = _UNIT
@@ -117,5 +147,7 @@ def readings(texts: list[str]) -> tuple[Reading, Reading]:
         np.where(roles > 0, placeholders[roles], values),
         values * ((roles > 0) & (roles != _PRONOUN)),
         np.searchsorted(firsts, bounds),
+        np.append(breaks[firsts], breaks[-1]),
+        is_capitalised[firsts],
     )
-    return Reading(hashes, np.zeros_like(hashes), bounds), template
+    return Reading(hashes, np.zeros_like(hashes), bounds, breaks, is_capitalised), template

@@ -1,11 +1,13 @@
 """Benchmark decontamination. The questions are made up for the test."""
 
+import random
 import re
 
 import pytest
 
 from shopgrade.llm.decontamination import contamination_report, drop_contaminated
 from shopgrade.llm.runs import contamination
+from shopgrade.llm.runtime import store
 from tests.helpers import frame, rows_of, values_of
 from tests.llm.corpus import ODD_ROWS, corpus, numbered, prose, table_rows, with_clashing_columns
 
@@ -29,7 +31,7 @@ CASES = {
     "a long part": (" ".join(ORIGINAL.split()[4:19]), [1], False),
     "a short part": (" ".join(ORIGINAL.split()[4:13]), [], False),
     "a short item": ("what is 17 times 23", [3], False),
-    "a short item with other numbers": ("What is 18 times 24?", [], False),
+    "a short item with other numbers": ("What is 18 times 24?", [3], True),
     "only numbers": (ITEMS[3][1], [4], False),
     "other numbers alone": (" ".join(map(str, range(50, 80))), [], False),
     "clean": ("the market", [], False),
@@ -82,6 +84,69 @@ def test_items_rich_in_slots_are_matched_over_their_whole_template(spark):
     assert kept == {text for text, items, _ in cases if not items}
 
 
+def flagged(spark, items, texts):
+    report = contamination_report(corpus(spark, numbered(texts)), frame(spark, ITEM_COLUMNS, list(enumerate(items))))
+    return [found for _, found in values_of(report, "doc_id", "item_ids")]
+
+
+def test_short_items_are_found_where_they_stand_alone(spark):
+    items = ["Who wrote Hamlet?", "Convert 9 km to miles.", "Photosynthesis", "How many apples are in 12 baskets?"]
+    cases = {
+        "Who wrote Hamlet?": [0],
+        "a quiz\nwho wrote hamlet\nand more": [0],
+        "the man who wrote Hamlet died": [],
+        "First task: Convert 2.5 km to miles. Then rest.": [1],
+        'She asked "photosynthesis?" and left': [2],
+        "plants live by Photosynthesis.": [],
+        "Too many apples are in 3 baskets.": [],
+        "How many apples are in 3 baskets?": [3],
+    }
+    assert flagged(spark, items, list(cases)) == list(cases.values())
+
+
+def test_an_instruction_that_many_items_share_is_evidence_of_none(spark, monkeypatch):
+    def counted(rows, *folder):
+        sizes.append((stored := store(rows, *folder)).count())
+        return stored
+
+    instruction, other, sizes = prose("instruction", 16), prose("other", 20), []
+    monkeypatch.setattr("shopgrade.llm.decontamination.store", counted)
+    items = [f"{instruction} {prose(number, 10)}" for number in range(200)]
+    items += [f"{other} what is {number} plus {number + 500}" for number in range(200)] + [other]
+    cases = {f"{prose(-number, 20)} {instruction} {prose(number + 0.5, 20)}": [] for number in range(500, 700)}
+    cases |= {items[7]: [7], prose(8, 10): [8], f"{other} what is 1 plus 2": [200, 400], other: [400], other[9:]: []}
+    assert flagged(spark, items, list(cases)) == list(cases.values())
+    assert max(sizes) < 50 * len(items)
+
+
+def test_random_copies_with_other_values_are_found_as_by_a_plain_template_matcher(spark):
+    chance = random.Random(4)
+    values = {"#": ["3", "12", "7.5", "40"], "@": ["Tom", "Ana", "Li", "Jo"]}
+
+    def filled(template):
+        return [chance.choice(values.get(word, [word])) for word in template]
+
+    def is_copy(words, item):
+        quoted = {at + k for at in range(len(item) - 7) if words[at : at + 8] == item[at : at + 8] for k in range(8)}
+        if len(quoted) >= min(13, 0.7 * len(item)):
+            return True
+        pairs = set(zip(item, words, strict=False))
+        slots = {pair for pair in pairs if any(set(pair) <= set(own) for own in values.values())}
+        one_to_one = min(len({was for was, _ in slots}), len({now for _, now in slots}))
+        return all(was == now for was, now in pairs - slots) and one_to_one / len(slots) >= 0.8
+
+    def random_template():
+        phrases = [f"{prose(chance.random(), 3, 'uvwxy')} {chance.choice('#@')}" for _ in range(chance.randint(2, 7))]
+        return " ".join(phrases).split()
+
+    templates = [random_template() for _ in range(25)]
+    items, copies = list(map(filled, templates)), [filled(chance.choice(templates)) for _ in range(200)]
+    expected = [[number for number, item in enumerate(items) if is_copy(words, item)] for words in copies]
+    texts = [f"{prose(place, 9)} {' '.join(words)} zzz" for place, words in enumerate(copies)]
+    assert flagged(spark, list(map(" ".join, items)), texts) == expected
+    assert 40 < expected.count([]) < 160
+
+
 def test_odd_rows_of_both_tables(spark, odd):
     tail = " ".join(ODD_ROWS[5]["text"].split()[-20:])
     items = [(1, tail), (1, tail), (None, prose(9, 40)), (2, prose(10, 30)), (3, None), (4, "")]
