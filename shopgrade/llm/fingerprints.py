@@ -15,13 +15,32 @@ from shopgrade.functions.arrays import let
 from shopgrade.llm.runtime import whole_text
 from shopgrade.operators.relational import salted_join
 
+# A run of more bytes than this without white space is no word, and each of its characters counts as one.
+_LONGEST_WORD = 48
+
+
+def _words(text: Column | str) -> Column:
+    def is_long(run: Column) -> Column:
+        return F.octet_length(run) > _LONGEST_WORD
+
+    def cut(runs: Column) -> Column:
+        parts = F.transform(runs, lambda run: F.when(is_long(run), F.split(run, "")).otherwise(F.array(run)))
+        return F.when(F.exists(runs, is_long), F.flatten(parts)).otherwise(runs)
+
+    return F.array_remove(let(F.split(F.lower(whole_text(text)), r"\s+"), cut), "")
+
+
+def _or_else(hashes: Column, stand_in: Column) -> Column:
+    return let(hashes, lambda own: F.when(F.size(own) > 0, own).otherwise(F.array_compact(F.array(stand_in))))
+
 
 def sketch(text: Column | str, fraction: float = 0.25, shingle_words: int = 5) -> Column:
     """The sorted distinct 63-bit hashes of a text's word shingles that lie in the lowest `fraction` of their range.
 
-    Case and the amount of white space are ignored. A text with fewer words than a shingle is one shingle. A null or
-    blank text has an empty sketch, and so by chance may one with few distinct shingles. Estimates from `k` retained
-    hashes have a standard error of at most `0.5 / sqrt(k)`; the default suits texts of a few hundred words.
+    Case and the amount of white space are ignored, and text written without spaces is shingled by characters. A text
+    with fewer words than a shingle is one shingle. If none of a text's few hashes is low enough, its sketch is the
+    complement of the lowest, which is negative. So only a null or blank text has an empty sketch. Estimates from `k`
+    retained hashes have a standard error of at most `0.5 / sqrt(k)`; the default suits texts of a few hundred words.
     """
     if not 0 < fraction <= 1 or shingle_words < 1:
         raise ValueError("fraction must lie in (0, 1] and shingle_words must be at least 1")
@@ -32,21 +51,27 @@ def sketch(text: Column | str, fraction: float = 0.25, shingle_words: int = 5) -
             return F.shiftrightunsigned(F.xxhash64(*[F.get(words, first + k) for k in range(shingle_words)]), 1)
 
         hashes = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0))), shingle)
-        return F.filter(hashes, lambda value: (value <= highest) & (F.size(words) > 0))
+        return F.when(F.size(words) > 0, let(hashes, below_threshold)).otherwise(F.array())
+
+    def below_threshold(hashes: Column) -> Column:
+        return _or_else(F.filter(hashes, lambda value: value <= highest), F.bitwise_not(F.array_min(hashes)))
 
-    words = F.array_remove(F.split(F.lower(whole_text(text)), r"\s+"), "")
-    return F.sort_array(F.array_distinct(let(F.transform(words, lambda word: F.xxhash64(word)), retained)))
+    return F.sort_array(F.array_distinct(let(F.transform(_words(text), lambda word: F.xxhash64(word)), retained)))
 
 
 def merge(left: Column, right: Column) -> Column:
     """The sketch of two texts taken together."""
-    return F.sort_array(F.array_union(left, right))
+
+    def merged(both: Column) -> Column:
+        return _or_else(F.filter(both, lambda value: value >= 0), F.array_max(both))
+
+    return F.sort_array(let(F.array_union(left, right), merged))
 
 
 def containment(part: Column, whole: Column) -> Column:
     """Estimate from their sketches what share of the shingles of one text occur in another, whatever their sizes.
 
-    An empty sketch gives no evidence: its containment is 1 in another empty sketch and 0 in any other.
+    A blank text is contained in another blank one, and in no other.
     """
     shared = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(shared, (F.size(whole) == 0).cast("double"))

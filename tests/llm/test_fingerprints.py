@@ -1,15 +1,17 @@
 """Scaled sketches, against exact shingle sets."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopgrade.llm.fingerprints import as_text, containment, containment_in_corpus, merge, merge_groups, sketch
 from tests.helpers import frame, physical_plan, rows_of, values_of
-from tests.llm.corpus import corpus, edited, numbered, prose, words_of
+from tests.llm.corpus import corpus, edited, numbered, prose, unspaced, words_of
 
 
 def shingles(text):
-    words = words_of((text or "").lower())
+    words = [word for run in words_of((text or "").lower()) for word in (run if len(run.encode()) > 48 else [run])]
     return {(*words[first : first + 5],) for first in range(max(len(words) - 4, 1))} - {()}
 
 
@@ -30,6 +32,14 @@ def test_a_passage_is_found_in_a_text_a_hundred_times_its_size(spark):
     assert estimates(spark, pairs, 0.25) == [1, pytest.approx(0.5, abs=0.1), pytest.approx(0.01, abs=0.003), 0]
 
 
+def test_short_and_unspaced_texts_resemble_their_copies_and_nothing_else(spark):
+    short, long = [prose(seed, 4) for seed in range(60)], [unspaced(seed, 3000) for seed in range(20)]
+    assert set(estimates(spark, [*pairwise(short), *pairwise(long)], 0.25)) == {0}
+    assert set(estimates(spark, [(text, text) for text in short], 0.25)) == {1}
+    edits = [(text, text[:2000] + other[:1000]) for text, other in pairwise(long)]
+    assert estimates(spark, edits, 0.25) == pytest.approx([2 / 3] * len(edits), abs=0.06)
+
+
 def test_an_empty_sketch_is_contained_only_in_an_empty_one(spark):
     assert estimates(spark, [(None, " "), ("", "word"), ("word", None)], 1) == [1, 0, 0]
 
@@ -39,8 +49,8 @@ def test_odd_rows_keep_exactly_the_hashes_below_the_threshold(odd):
     assert "Python" not in physical_plan(sketched)
     for row in rows_of(sketched.withColumn("printed", as_text(F.col("kept")))):
         assert len(row["all"]) == len(shingles(row["text"]))
-        assert row["kept"] == sorted(value for value in row["all"] if value < 2**60)
-        assert [int(digits, 16) for digits in row["printed"].split()] == row["kept"]
+        assert row["kept"] == ([value for value in row["all"] if value < 2**60] or [~value for value in row["all"][:1]])
+        assert [int(digits, 16) for digits in row["printed"].split()] == [value % 2**64 for value in row["kept"]]
 
 
 def test_the_sketches_of_overlapping_halves_merge_into_that_of_the_whole(spark):
@@ -52,6 +62,12 @@ def test_the_sketches_of_overlapping_halves_merge_into_that_of_the_whole(spark):
     assert merged == whole == [value for (value,) in values_of(merge_groups(halves))]
 
 
+def test_sketches_without_a_retained_hash_merge_too(spark):
+    texts = [prose(seed, 7).split() for seed in range(40)]
+    rows = frame(spark, "a string, b string, whole string", [map(" ".join, (w[:5], w[1:], w)) for w in texts])
+    assert rows.where(merge(sketch("a"), sketch("b")) != sketch("whole")).isEmpty()
+
+
 def test_a_text_pieced_together_from_a_corpus_is_contained_in_it(spark, empty):
     def sketched(rows):
         return rows.withColumn("sketch", sketch("text", 1))
