@@ -38,9 +38,9 @@ class Mixture:
     """A drawn mix. `stream` is a struct around `source`, in which a null source joins like any other.
 
     - `placed` has a row for each input row: `stream`, `doc_id`, `identity`, `size`, and its `start` in the stream.
-    - `targets` has a row for each source: `stream`, `source_size`, `target` words, `blocks` and their `quota`.
+    - `targets` has a row for each source: `stream`, `source_size`, `target` words, `blocks` and the `quota` of draws.
     - `counts` has the number of blocks, `count`, that each `shard` takes from each `stream`.
-    - `spans` has a row for each part of a document in a drawn block: `shard`, `slot`, `epoch`, `first_word`,
+    - `spans` has a row for each part of a document in a drawn block: `shard`, `slot`, `epoch`, `block`, `first_word`,
       `n_words` and the columns of `placed`.
     """
 
@@ -62,7 +62,7 @@ class Mixture:
     def blocks(self) -> DataFrame:
         """The mix in training order: `shard`, `slot`, `source`, `epoch`, `n_words`, `doc_ids` and the block's `text`.
 
-        A line break separates the documents in a block. Only the last block of a source can be short.
+        A line break separates the documents in a block. Only a source's last block of each epoch can be short.
         """
         parts = self._with_parts(F.col("doc_id")).select("stream", "start", "doc_id", F.inline("parts"))
         in_order = F.sort_array(F.collect_list(F.struct("start", "doc_id", "text")))
@@ -73,15 +73,27 @@ class Mixture:
         )
 
     def as_documents(self) -> DataFrame:
-        """The mix with the columns of the input: a row for each epoch in which any of a document's words are drawn.
+        """The mix with the columns of the input: a row for each unbroken run of a document's words in each epoch.
 
-        `text` holds those words with their own white space, so a document that is drawn whole keeps its exact text.
+        `text` holds that run with its own white space. So it is always a part of the document's text, and all of it if
+        the document is drawn whole.
         """
 
-        def text_of(epoch: Column) -> Column:
-            return F.array_join(F.filter("parts", lambda part: part["epoch"] == epoch)["text"], "")
+        def texts_of(parts: Column) -> Column:
+            def if_first_of_run(part: Column, at: Column) -> Column:
+                before = F.get(parts, at - 1)
+                return F.when(~part["first_word"].eqNullSafe(before["first_word"] + before["n_words"]), at)
 
-        texts = F.transform(F.array_distinct(F.col("parts.epoch")), text_of)
+            def joined(first: Column, end: Column) -> Column:
+                return F.array_join(F.slice(parts, first + 1, F.coalesce(end, F.size(parts)) - first)["text"], "")
+
+            firsts = F.array_compact(F.transform(parts, if_first_of_run))
+            return let(firsts, lambda own: F.zip_with(own, F.slice(own, 2, F.size(own)), joined))
+
+        def in_epoch(epoch: Column) -> Column:
+            return let(F.filter("parts", lambda part: part["epoch"] == epoch), texts_of)
+
+        texts = F.flatten(F.transform(F.array_distinct(F.col("parts.epoch")), in_epoch))
         carried = {name: f"carried_{place}" for place, name in enumerate(self.documents.columns) if name != "text"}
         drawn = self._with_parts(*[self.documents[f"`{name}`"].alias(alias) for name, alias in carried.items()])
         copies = drawn.withColumn("text", F.explode(texts))
@@ -128,11 +140,16 @@ def _targets(placed: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
     left = recipe.budget * F.sum(size).over(everything) - sum_before(limit, by_headroom)
     uncapped = F.sum(weight).over(everything) - sum_before(weight, by_headroom)
     target = F.least(limit, weight * F.max("level").over(everything)).cast("double")
-    blocks = quotient(size + recipe.block_words - 1, recipe.block_words)
+
+    def blocks_for(words: Column) -> Column:
+        return quotient(words + recipe.block_words - 1, recipe.block_words)
+
+    wanted, epoch_words = F.col("wanted"), F.greatest(size, F.lit(1))
     return (
         sources.withColumn("level", F.try_divide(left, uncapped))
-        .select("stream", "source_size", target.alias("target"), blocks.alias("blocks"))
-        .withColumn("quota", F.round(F.col("target") / F.greatest(size, F.lit(1)) * F.col("blocks")).cast("bigint"))
+        .select("stream", "source_size", target.alias("target"), blocks_for(size).alias("blocks"))
+        .withColumn("wanted", F.round("target").cast("bigint"))
+        .withColumn("quota", quotient(wanted, epoch_words) * F.col("blocks") + blocks_for(wanted % epoch_words))
     )
 
 
@@ -182,8 +199,11 @@ def _shard_counts(targets: DataFrame, total: int, recipe: Recipe) -> DataFrame:
 
 
 def _draws(counts: DataFrame, targets: DataFrame, total: int, recipe: Recipe) -> DataFrame:
-    """Name the `block` and `epoch` of a `stream` that fill each `slot` of each `shard`."""
-    numbered = counts.join(targets.select("stream", "blocks"), "stream").withColumns(
+    """Name the `block` and `epoch` of a `stream` that fill each `slot` of each `shard`.
+
+    A source's short block comes last in each epoch, so the words that it is still `owed` follow from a draw's number.
+    """
+    numbered = counts.join(targets.select("stream", "source_size", "blocks", "wanted"), "stream").withColumns(
         {
             "first_draw": sum_before("count", Window.partitionBy("stream").orderBy("shard")),
             "first_place": sum_before("count", Window.partitionBy("shard").orderBy("stream")),
@@ -196,8 +216,11 @@ def _draws(counts: DataFrame, targets: DataFrame, total: int, recipe: Recipe) ->
     epoch = quotient(draw, blocks)
     shard_size = F.least(F.lit(recipe.blocks_per_shard), total - F.col("shard") * recipe.blocks_per_shard)
     slot = permute(F.col("first_place") + F.col("nth"), shard_size, F.xxhash64(seed, "shard"))
-    block = permute(draw % blocks, blocks, F.xxhash64(seed, "stream", epoch))
-    return evaluate_once(each, slot=slot, epoch=epoch, block=block).select("shard", "slot", "stream", "epoch", "block")
+    place, full_blocks = draw % blocks, quotient(F.col("source_size"), recipe.block_words)
+    block = F.when(place < full_blocks, permute(place, full_blocks, F.xxhash64(seed, "stream", epoch))).otherwise(place)
+    owed = F.col("wanted") - epoch * F.col("source_size") - place * recipe.block_words
+    drawn = evaluate_once(each, slot=slot, epoch=epoch, block=block, owed=owed)
+    return drawn.select("shard", "slot", "stream", "epoch", "block", "owed")
 
 
 def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
@@ -216,13 +239,13 @@ def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
 def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mixture:
     """Draw a mix from documents with a `source`, given a table of each `source` and its `weight`.
 
-    Every source gives its target number of words to within a block and a half, and no word is taken more than
-    `max_epochs` times. If the limits add up to less than the budget, the mix is that much smaller. The same rows and
-    recipe give the same mix however the input is partitioned.
+    Every source gives its target number of words, rounded, since its last drawn block is trimmed to fit. No word is
+    taken more than `max_epochs` times. If the limits add up to less than the budget, the mix is that much smaller. The
+    same rows and recipe give the same mix however the input is partitioned.
 
     Null is a source like any other. A source without a positive, finite weight gives nothing; of several weights the
     greatest counts. Texts without words are never drawn. Repeated rows and rows with a null id are documents of their
-    own, and an empty table gives an empty mix.
+    own, other columns are carried along under any name, and an empty table gives an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("bigint")
     placed = store(line_up(documents.select("doc_id", *_identified(), size.alias("size")), by=["stream"]))
@@ -232,4 +255,6 @@ def mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     # Spark takes the draws to be as small as the counts that they come from, and would broadcast them.
     draws = _draws(counts, targets, total, recipe).hint("merge")
     spans = _pieces(placed, recipe.block_words).join(draws, ["stream", "block"])
-    return Mixture(documents, placed, targets, counts, spans.drop("block"))
+    into_block = F.col("start") + F.col("first_word") - F.col("block") * recipe.block_words
+    trimmed = spans.withColumn("n_words", F.least("n_words", F.col("owed") - into_block).cast("int"))
+    return Mixture(documents, placed, targets, counts, trimmed.where(F.col("n_words") > 0).drop("owed"))
