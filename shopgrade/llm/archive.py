@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shopgrade.llm.runtime import empty_folder, store, whole_text
 from shopgrade.llm.warc import base32_sha1, header_field
-from shopgrade.operators.relational import salted_join
+from shopgrade.operators.key_filter import key_filter
+from shopgrade.operators.relational import salted_join, union_all
 from shopgrade.session import shuffle_partitions
 
 # The profile of a revisit record whose payload equals that of an earlier record, from the WARC 1.1 standard.
@@ -42,12 +43,15 @@ class Archive:
     def records(self) -> DataFrame:
         """Restore the `header` and `payload` of every record. A payload that is missing or altered fails the job.
 
-        Payloads are shuffled once. Only those that many records share take a salted join, which spreads their records.
+        Payloads are shuffled once. Those that many records share are parted from the rest before any shuffle, and take
+        a salted join, which spreads their records. Records without a payload, as all revisits are, take no join.
         """
-        common = store(self.headers.groupBy("sha256").count().where(F.col("count") > _MANY_RECORDS).select("sha256"))
-        shared = [table.join(common, "sha256", "left_semi") for table in (self.headers, self.payloads)]
-        plain = self.headers.join(common, "sha256", "left_anti").join(self.payloads, "sha256", "left")
-        joined = plain.unionByName(salted_join(*shared, ["sha256"], spread_by="header", how="left"))
+        is_bare = F.col("sha256") == _sha256(F.lit(b""))
+        filled = self.headers.where(~is_bare)
+        common = key_filter(store(filled.groupBy("sha256").count().where(F.col("count") > _MANY_RECORDS)), ["sha256"])
+        shared = salted_join(common.passed(filled), common.passed(self.payloads), ["sha256"], "header", how="left")
+        plain = common.failed(filled).join(self.payloads, "sha256", "left")
+        joined = union_all([plain, shared, self.headers.where(is_bare)])
         payload = F.coalesce("payload", F.lit(b""))
         damage = F.raise_error(F.concat(F.lit("The archive has lost the payload with SHA-256 "), F.hex("sha256")))
         verified = F.when(_sha256(payload) == F.col("sha256"), payload).otherwise(damage)
@@ -137,7 +141,8 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: datetime) -> Archi
     The payload is the HTML in UTF-8, and empty if that is null. Of the pages with one payload, that with the smallest
     id is a response, and the others are revisits that refer to it. Null ids rank last, and equal ids by their address.
     Each repeat of a row is a revisit with a record id of its own. White space in an address is percent-encoded, so it
-    can't break the header, and a null or empty address is `about:blank`. An empty table gives an empty archive.
+    can't break the header, and a null or empty address is `about:blank`. Other columns are ignored, and an empty table
+    gives an empty archive.
     """
     folder = empty_folder(pages.sparkSession, folder)
     payload = whole_text("html").cast("binary")

@@ -37,6 +37,9 @@ from shopgrade.storage.scratch import scratch_folder, temporary_results
 
 _SHARDS = 16
 
+# The pages have no time of their own. A fixed one makes every run write the same records.
+_CAPTURED_AT = datetime(2025, 6, 30, tzinfo=UTC)
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables."""
@@ -105,7 +108,7 @@ def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages by content, restore their records into WARC files, and index what those files hold."""
     pages, files = corpus_table(spark, data_dir, "pages"), scratch_folder(spark)
     with temporary_results():
-        write_warc(archive_pages(pages, scratch_folder(spark), datetime.now(UTC)).records(), files)
+        write_warc(archive_pages(pages, scratch_folder(spark), _CAPTURED_AT).records(), files)
     return index_pages(read_warc(spark, files))
 
 
