@@ -37,9 +37,10 @@ class Shingles(NamedTuple):
 def shingle(texts: pa.Array, width: int) -> Shingles:
     """The shingles of `width` lower-cased words. A shorter text, even an empty one, is padded to one shingle.
 
-    A shingle that occurs n times weighs 1 + ln n, so that repetition counts but can't outweigh the rest of a text.
+    Each ideograph is a word. A shingle that occurs n times weighs 1 + ln n, so that repetition counts but can't
+    outweigh the rest of a text.
     """
-    words, bounds = word_hashes(pc.utf8_lower(texts))
+    words, bounds = word_hashes(pc.utf8_lower(texts), single_ideographs=True)
     missing = np.maximum(width - np.diff(bounds), 0)
     words, bounds = np.insert(words, np.repeat(bounds[1:], missing), 0), bounds + bounds_of(missing)
     windows, firsts = window_hashes(words, bounds, width)

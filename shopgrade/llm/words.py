@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The first bytes in UTF-8 of U+3000 to U+9FFF, which are written without spaces and take three bytes each.
+_IDEOGRAPH_LEADS = 0xE3, 0xE9
+
 
 class Kind(IntEnum):
     """Classes of characters. `LOWER` includes marks and the letters of scripts without case."""
@@ -136,11 +139,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(np.add.reduceat(pieces, bounds[:-1]) + sizes.view(np.uint64))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word, and the bounds of each text's words."""
+def word_hashes(texts: pa.Array, single_ideographs: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the bounds of each text's words. Each ideograph or kana may count as a word."""
     data, bounds = text_bytes(texts)
-    words = spans_of(~is_ascii_space(data), bounds)
-    return hash_spans(data, words.starts, words.ends), words.bounds
+    leads = np.flatnonzero((data >= _IDEOGRAPH_LEADS[0]) & (data <= _IDEOGRAPH_LEADS[1])) if single_ideographs else []
+    words = spans_of(~is_ascii_space(data), np.concatenate([bounds, leads, np.add(leads, 3)]).astype(np.int64))
+    return hash_spans(data, words.starts, words.ends), words.bounds[: len(bounds)]
 
 
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
