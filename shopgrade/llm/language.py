@@ -7,10 +7,13 @@ the few bytes before it, and each distinct such *gram* of a chunk is costed once
 
 A gram is an integer: a leading 1, then its bytes, the predicted one last. Shifted by a byte, it names its context.
 
-The commonest contexts go to every executor. If there are too many for that, the rarer ones stay in a table that is
-joined with the texts' grams, which gives the same code lengths.
+A code length is a sum over the contexts that it uses, so a model of any size is applied in parts that each fit in a
+task: first the trees of the commonest contexts, then each slice of the others. A part costs one pass over the texts
+where they lie, and gives one short array for each text.
 """
 
+import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -21,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopgrade.llm.runtime import map_chunks, store, text_function, whole_text
-from shopgrade.llm.words import look_up, owners, text_bytes
-from shopgrade.operators.relational import evaluate_once, salted_join
+from shopgrade.llm.vectors import as_lists
+from shopgrade.llm.words import look_up, text_bytes
+from shopgrade.operators.relational import evaluate_once, salted_join, union_all
 from shopgrade.storage.scratch import scratch_folder, temporary_results
 
 UNDETERMINED = "und"
@@ -31,6 +35,9 @@ _CHUNK_BYTES = 2**22
 _HIGHEST_ORDER = 6
 _ROOT = 1
 
+# A prime. Remainders by it depend on every byte of a key, so they deal keys evenly into slices.
+_SCATTER = 1_000_003
+
 
 def _suffix(gram: np.ndarray | Column, depth: int) -> np.ndarray | Column:
     """The same byte in the context of only the last `depth` bytes."""
@@ -50,6 +57,42 @@ def _grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     return pa.array(grams), bounds
 
 
+def _summed(texts: pa.Array, order: int, costs: Callable[[np.ndarray], Iterable[np.ndarray]]) -> np.ndarray:
+    """Add up for each text, by row, the `costs` of its grams in each language, by column."""
+    grams, bounds = _grams(texts, order)
+    encoded = grams.dictionary_encode()
+    which, filled = encoded.indices.to_numpy().astype(np.intp), np.diff(bounds) > 0
+    sums = [np.add.reduceat(bits[which], bounds[:-1][filled]) for bits in costs(encoded.dictionary.to_numpy())]
+    lengths = np.zeros((len(texts), len(sums)))
+    lengths[filled] = np.column_stack(sums)
+    return lengths
+
+
+def _slice_of(key: np.ndarray | Column, slices: int) -> np.ndarray | Column:
+    return (key % _SCATTER + _SCATTER) % _SCATTER % slices
+
+
+@dataclass(frozen=True)
+class _Slice:
+    """The `number`th of some `slices` of the rare contexts: each language's sorted keys, their bits and then a 0."""
+
+    order: int
+    number: int
+    slices: int
+    tables: list[tuple[np.ndarray, np.ndarray]]
+
+    def added_bits(self, texts: pa.Array) -> pa.Array:
+        return as_lists(_summed(texts, self.order, self._costs))
+
+    def _costs(self, grams: np.ndarray) -> Iterable[np.ndarray]:
+        suffixes = np.concatenate([_suffix(grams, depth) for depth in range(1, self.order + 1)])
+        keys = np.concatenate([suffixes, -(suffixes >> 8)])
+        here = np.flatnonzero(_slice_of(keys, self.slices) == self.number)
+        distinct, which = np.unique(keys[here], return_inverse=True)
+        for own_keys, bits in self.tables:
+            yield np.bincount(here % len(grams), bits[look_up(own_keys, distinct)][which], len(grams))
+
+
 @dataclass(frozen=True)
 class ContextTree:
     """One language's sorted grams and contexts, with their costs in bits. Both costs end with a 0 for absent keys."""
@@ -94,34 +137,29 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A context tree for each language, in the order of their names, and the `rare` contexts beyond them, if any."""
+    """A context tree for each language, in the order of their names, and any `rare` contexts, in so many `slices`."""
 
     order: int
     trees: dict[str, ContextTree]
     rare: DataFrame | None = None
+    slices: int = 0
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add `lang_pred`, `score` and `bits` to every row, replacing columns of those names.
 
         `bits` is the whole text's code length in the predicted language, and `score` that language's posterior under
         equal priors. Of languages that tie, the first by name wins. A text that is null or has no letter is `und`,
-        with a score of 0 and null bits, and so is every text if no language was learned.
+        with a score of 0 and null bits, and so is every text if no language was learned. Other columns stay, whatever
+        their names, and so do repeated rows.
         """
         if self.rare is not None:
-            return self._identify_by_join(documents)
+            return self._identify_in_parts(documents)
         result = text_function(self._identify, "lang_pred string, score double, bits double", "text", _CHUNK_BYTES)
         return documents.withColumns({name: result[name] for name in ("lang_pred", "score", "bits")})
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each text, by row, takes in each language, by column, under the `trees` alone."""
-        grams, bounds = _grams(texts, self.order)
-        encoded = grams.dictionary_encode()
-        distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-        filled = np.diff(bounds) > 0
-        lengths = np.zeros((len(texts), len(self.trees)))
-        for column, tree in enumerate(self.trees.values()):
-            lengths[filled, column] = np.add.reduceat(tree.bits(distinct)[which], bounds[:-1][filled])
-        return lengths
+        return _summed(texts, self.order, lambda grams: (tree.bits(grams) for tree in self.trees.values()))
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         lengths = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
@@ -134,51 +172,42 @@ class LanguageIdentifier:
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
-    def _identify_by_join(self, documents: DataFrame) -> DataFrame:
+    def _identify_in_parts(self, documents: DataFrame) -> DataFrame:
         common = LanguageIdentifier(self.order, self.trees)
 
         def in_trees(texts: pa.Array) -> pa.Array:
-            lengths, unknown = common.code_lengths(texts), pc.invert(pc.match_substring_regex(texts, r"\pL"))
-            return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * lengths.shape[1], lengths.ravel(), mask=unknown)
-
-        names, lengths, shortest = F.lit(list(self.trees)), F.col("_lengths"), F.col("_shortest")
-        whole = F.zip_with("_common", names, lambda bits, name: bits + F.zeroifnull(F.try_element_at("_rare", name)))
-        keyed = documents.withColumns(
-            {
-                "_common": text_function(in_trees, "array<double>", "text", _CHUNK_BYTES),
-                "_content": F.xxhash64(whole_text()),
-            }
-        )
-        joined = keyed.join(self._rare_bits(documents), F.col("_content") == F.col("_costed"), "left")
+            return pc.if_else(pc.match_substring_regex(texts, r"\pL"), as_lists(common.code_lengths(texts)), None)
+
+        carried = [f"carried_{place}" for place in range(len(documents.columns))]
+        in_common = text_function(in_trees, "array<double>", "text", _CHUNK_BYTES)
+        keyed = documents.select("*", in_common, F.xxhash64(whole_text()), F.xxhash64("doc_id"))
+        keyed = keyed.toDF(*carried, "common", "content", "salt")
+        joined = salted_join(keyed, self._rare_bits(documents), ["content"], spread_by="salt")
+        costed = evaluate_once(joined, lengths=F.zip_with("common", "rare", lambda left, right: left + right))
+
+        names, lengths, shortest = F.lit(list(self.trees)), F.col("lengths"), F.array_min("lengths")
         odds = F.aggregate(lengths, F.lit(0.0), lambda total, bits: total + F.pow(2, shortest - bits))
         best = F.coalesce(F.get(names, F.array_position(lengths, shortest).cast("int") - 1), F.lit(UNDETERMINED))
-        columns = {"lang_pred": best, "score": F.zeroifnull(1 / odds), "bits": shortest}
-        costed = evaluate_once(joined, _lengths=whole).withColumn("_shortest", F.array_min(lengths))
-        return costed.withColumns(columns).drop("_common", "_content", "_costed", "_rare", "_lengths", "_shortest")
+        columns = dict(zip(documents.columns, map(F.col, carried), strict=True))
+        columns |= {"lang_pred": best, "score": F.zeroifnull(1 / odds), "bits": shortest}
+        return costed.select(*[value.alias(name) for name, value in columns.items()])
 
     def _rare_bits(self, documents: DataFrame) -> DataFrame:
-        """For the hash `_costed` of each distinct text, the bits that `_rare` contexts add to it, by language."""
-        order, gram, total = self.order, F.col("gram"), F.sum("bits").alias("bits")
-
-        def tally(chunk: pa.RecordBatch) -> dict:
-            grams, bounds = _grams(chunk["text"], order)
-            pairs = pa.table({"_costed": chunk["_costed"].take(owners(bounds)), "gram": grams})
-            counted = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
-            return {name: counted[name].combine_chunks() for name in counted.column_names}
-
-        texts = documents.select(F.xxhash64(whole_text()).alias("_costed"), whole_text().alias("text")).distinct()
-        suffixes = [_suffix(gram, depth) for depth in range(1, order + 1)]
-        keys = F.explode(F.array(*suffixes, *[-F.shiftright(suffix, 8) for suffix in suffixes])).alias("key")
-        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "bits"))).alias("_rare")
+        """For the hash `content` of each distinct text, the bits that `rare` contexts add to it in each language."""
+        content = F.xxhash64(whole_text()).alias("content")
+
+        def one_pass(number: int) -> DataFrame:
+            entries = self.rare.where(_slice_of(F.col("key"), self.slices) == number).toArrow().sort_by("key")
+            owned = (entries.filter(pc.equal(entries["lang"], language)) for language in self.trees)
+            tables = [(own["key"].to_numpy(), np.append(own["bits"].to_numpy(), 0)) for own in owned]
+            part = _Slice(self.order, number, self.slices, tables)
+            added = text_function(part.added_bits, "array<double>", "text", _CHUNK_BYTES)
+            return store(documents.select(content, added.alias("added")).dropDuplicates(["content"]))
+
+        totals = F.array(*[F.sum(F.col("added")[place]) for place in range(len(self.trees))]).alias("rare")
         folder = scratch_folder(documents.sparkSession)
         with temporary_results():
-            uses = store(map_chunks(texts, tally, "_costed bigint, gram bigint, count_all bigint"))
-            steps = salted_join(uses.select(gram).distinct().select(gram, keys), self.rare, ["key"], spread_by="gram")
-            costs = store(steps.groupBy(gram, "lang").agg(total).groupBy(gram).agg(by_language))
-            costed = salted_join(uses, costs, ["gram"], spread_by="_costed")
-            each = costed.select("_costed", "count_all", F.explode("_rare").alias("lang", "bits"))
-            sums = each.withColumn("bits", F.col("count_all") * F.col("bits")).groupBy("_costed", "lang").agg(total)
-            return store(sums.groupBy("_costed").agg(by_language), folder)
+            return store(union_all(map(one_pass, range(self.slices))).groupBy("content").agg(totals), folder)
 
 
 def _gram_counts(documents: DataFrame, order: int) -> DataFrame:
@@ -245,9 +274,9 @@ def _added_bits(rare: DataFrame, counts: DataFrame, order: int) -> DataFrame:
 def fit_language_identifier(documents: DataFrame, order: int = 4, max_grams: int = 2_000_000) -> LanguageIdentifier:
     """Count contexts of up to `order` bytes in every whole text whose `lang` is not null.
 
-    The model that goes to the executors holds at most `max_grams` counts. Beyond that, the rarest contexts are stored
-    and joined, which is slower but changes no result. Repeated rows count as often as they occur, and a language that
-    has only empty texts is not learned.
+    The trees hold at most `max_grams` counts. The rarer contexts are stored, and applied in slices of about that size,
+    which changes no result. Repeated rows count as often as they occur, and a language that has only empty texts is
+    not learned.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"order must lie between 0 and {_HIGHEST_ORDER}")
@@ -262,4 +291,4 @@ def fit_language_identifier(documents: DataFrame, order: int = 4, max_grams: int
     for language in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], language))
         trees[language] = ContextTree.from_counts(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageIdentifier(order, trees, rare)
+    return LanguageIdentifier(order, trees, rare, 0 if rare is None else math.ceil(rare.count() / max_grams))

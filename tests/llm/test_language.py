@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from statistics import fmean
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,7 @@ def test_contexts_beyond_the_bound_are_costed_exactly(spark, labelled, odd, empt
     found, expected = (rows_of(model.identify(odd).orderBy("doc_id", "text")) for model in (bounded, whole))
     assert found == [row | {name: pytest.approx(row[name]) for name in ("score", "bits")} for row in expected]
     assert bounded.identify(empty).isEmpty()
+    assert bounded.slices > 1
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -104,4 +106,6 @@ def test_an_empty_table_teaches_no_language(spark, empty):
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] for row in table_rows(data_dir, "documents") if row["text"] and row["lang"]}
     held_out = rows_of(languages(spark, data_dir).where("held_out"))
+    ids = [row["doc_id"] for row in table_rows(data_dir, "documents")]
+    assert sorted(row["doc_id"] for row in held_out) == sorted(key for key in ids if crc32(b"%d" % key) % 4 == 2)
     assert fmean(row["lang_pred"] == truth[row["doc_id"]] for row in held_out if row["doc_id"] in truth) >= 0.98
