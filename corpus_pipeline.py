@@ -1,7 +1,8 @@
 """From raw documents to shuffled training sequences.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is a folder of the tables that `shopgrade.llm.runs`
-describes. All stages but the last return documents with the columns that they were given.
+describes. All stages but the last return documents with the columns that they were given, whatever their names, and
+every stage turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,43 @@ from shopgrade.storage.scratch import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop all that the classifier rejects."""
+    """Learn quality from the labelled documents, and drop all that the classifier rejects.
+
+    Null and blank texts are rejected. Texts of any length are scored whole, and repeated rows each on their own.
+    """
     return fit_quality_model(docs, corpus_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the lowest id.
+
+    Rows without an id go, a repeated row stays once, and all null and blank texts are one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item anywhere. Null texts, null ids and repeats are no reason to."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document has a row for each time it is drawn, with the words drawn."""
+    """Bring the sources to their weights. A document has a row for each unbroken run of its words that is drawn.
+
+    Null is a source like any other, texts without words go, and repeated rows are drawn apart. If there is a column
+    `n_chars`, it is the length of the drawn text.
+    """
     mixed = mix(docs, cyclic_weights(docs)).as_documents()
-    return mixed.withColumn("n_chars", F.length("text").cast("bigint"))
+    if "n_chars" not in docs.columns:
+        return mixed
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write shuffled binary token shards, and return every sequence as read back from them."""
+    """Write shuffled binary token shards, and return every sequence as read back from them.
+
+    Every row counts, repeated or not, and a null text is an empty one.
+    """
     return write_training_order(docs, scratch_folder(spark), Vocabulary.load()).read(spark)
 
 

@@ -3,20 +3,19 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
 from shopgrade.llm.runtime import store
 from shopgrade.llm.tokens import Vocabulary
 from tests.helpers import arrow_table, rows_of
-from tests.llm.corpus import COLUMNS, corpus, document, edited, prose, with_clashing_columns
+from tests.llm.corpus import COLUMNS, corpus, document, edited, prose, table_rows, with_clashing_columns
 from tests.llm.test_training_order import as_given, decoded_documents
 
 ITEM = prose("item", 25)
 CLEAN = [document(key, prose(key, 300), lang=None, source="a" if key < 30 else None) for key in range(60)]
 JUNK = [document(key, prose(key, 300).upper().replace(" ", "!! ")) for key in range(100, 120)]
 COPIES = [CLEAN[0], document(200, CLEAN[1]["text"]), document(201, edited(CLEAN[2]["text"], {9})), document(None, ITEM)]
-LEAK = document(300, f"{prose(300, 150)} {ITEM} {prose(301, 150)}")
+LEAK = document(300, f"{prose(300, 100_000)} {ITEM} {prose(301, 150)}")
 
 
 def write_tables(folder, labels=(), benchmark=()):
@@ -44,10 +43,18 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
 
     assert (ids(good), ids(distinct), ids(clean)) == (ids([*CLEAN, *COPIES, LEAK]), ids([*CLEAN, LEAK]), ids(CLEAN))
     words = Counter(row["source"] for row in mixed for _ in row["text"].split())
-    assert dict(words) == pytest.approx({"a": 6000, None: 12_000}, abs=384)
-    assert all(row["n_chars"] == len(row["text"]) for row in mixed)
+    assert dict(words) == {"a": 6000, None: 12_000}
+    assert all(row["n_chars"] == len(row["text"]) and row["text"] in CLEAN[row["doc_id"]]["text"] for row in mixed)
     assert decoded_documents(sequences, Vocabulary.load().encoding()) == as_given(mixed)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).isEmpty()
+
+
+def test_the_sample_corpus_becomes_sequences_of_its_own_text_without_any_benchmark_item(spark, data_dir):
+    decoded = decoded_documents(rows_of(corpus_pipeline.run(spark, data_dir)), Vocabulary.load().encoding())
+    texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
+    items = [row["text"] for row in table_rows(data_dir, "benchmark")]
+    assert len(decoded) > len(texts) / 3
+    assert all(text in texts[doc_id] and not any(item in text for item in items) for doc_id, text in decoded)
