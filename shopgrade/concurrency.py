@@ -16,7 +16,7 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) ->
 
     The steps inherit the caller's job group and its `temporary_results`, so a stream's batch leaves no scratch behind.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        outcomes = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        # Spark passes a query's settings to its tasks in the thread's properties, so each step needs its own copy.
+        outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [outcome.result() for outcome in outcomes]

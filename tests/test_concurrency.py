@@ -33,3 +33,14 @@ def test_a_failed_step_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [lambda: 1 / 0, lambda: ended.append(spark.range(2).count())])
     assert ended == [2]
+
+
+def test_steps_do_not_see_each_others_properties(spark):
+    everyone, context = Barrier(2, timeout=60), spark.sparkContext
+
+    def set_and_get(value):
+        context.setLocalProperty("step", value)
+        everyone.wait()
+        return context.getLocalProperty("step")
+
+    assert run_together(spark, [partial(set_and_get, value) for value in "ab"]) == ["a", "b"]
