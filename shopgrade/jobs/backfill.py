@@ -27,7 +27,7 @@ def _opened(entries: DataFrame) -> DataFrame:
         {
             "updated_at": uploaded,
             "generation": F.coalesce("generation", F.unix_micros(uploaded)),
-            "found": F.isnotnull("content"),
+            "unread": F.when(F.isnull("modified"), "not_found").when(F.isnull("content"), "hidden_name"),
             "body": utf8_text(F.col("content")),
         }
     )
@@ -45,13 +45,14 @@ def backfill(files: DataFrame, gold_path: str) -> DataFrame:
     Returns:
         Each distinct entry with its `status`, the rows that it yielded (`rows_written`) and those that the tables now
         hold for its client and platform (`rows_stored`). The status is the first that applies of `not_found`,
-        `bad_json`, `unknown_platform`, any other reason for rejecting a snapshot, and `loaded`.
+        `hidden_name` (Spark reads no file whose name starts with a dot or an underscore), `bad_json`,
+        `unknown_platform`, any other reason for rejecting a snapshot, and `loaded`.
     """
     gold = StoredGold(files.sparkSession, gold_path).create()
     tables = gold.as_created(GOLD_TABLES)
     columns = list(dict.fromkeys([*files.columns, "generation", "updated_at"]))
     reason = (
-        F.when(~F.col("found"), "not_found")
+        F.when(F.isnotnull("unread"), F.col("unread"))
         .when(F.col("platform").isin(*PLATFORM_CODES), F.col("reason"))
         .otherwise(F.coalesce("reason", F.lit("unknown_platform")))
     )
@@ -63,7 +64,7 @@ def backfill(files: DataFrame, gold_path: str) -> DataFrame:
 
     def digested(part: int) -> DataFrame:
         opened = _opened(entries.where(F.pmod(F.xxhash64("path", "client_key", "generation"), F.lit(parts)) == part))
-        return digest_bodies(opened, extracts, PLATFORMS, keep_rejected_bodies=True, carried=[*columns, "found"])
+        return digest_bodies(opened, extracts, PLATFORMS, keep_rejected_bodies=True, carried=[*columns, "unread"])
 
     digests = union_all(map(digested, range(parts))).withColumn("reason", reason)
     store_digests(digests, gold, tables)

@@ -1,7 +1,7 @@
 """A snapshot store laid out as a folder tree, `<root>/<client_key>/<folder>/snapshot-latest.json`.
 
-Names are percent-encoded where a file system or Spark needs it: for a slash, a colon, and a leading dot or underscore.
-A lone `%` stands for the empty name.
+Names are percent-encoded where a file system needs it, as for a slash, a colon or a leading dot. A lone `%` stands for
+the empty name.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,11 +25,9 @@ def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     The tree may be on any file system that the session is set up for; without a scheme it is on the default one. Jobs
     open only the files whose `body` they need. That is null for a file that isn't UTF-8, whose bytes are in `content`.
     """
-    location = Location(spark, root)
-    if not location.exists():
+    if not Location(spark, root).exists():
         raise FileNotFoundError(f"There is no folder {root}")
-    parts = F.split("path", "/")
-    files = read_files(spark, location.qualified(), SNAPSHOT_FILE_NAME).where(F.size(parts) == location.depth() + 4)
+    files, parts = read_files(spark, root, SNAPSHOT_FILE_NAME), F.split("path", "/")
     return files.select(
         _decoded(F.try_element_at(parts, F.lit(-3))).alias("client_key"),
         _decoded(F.try_element_at(parts, F.lit(-2))).alias("folder"),

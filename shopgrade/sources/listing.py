@@ -49,11 +49,13 @@ def uri_decoded(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def scan_files(spark: SparkSession, paths: Sequence[str], name: str = "*") -> DataFrame:
-    """Spark's scan of the non-empty files called `name` at or below the paths, which are taken literally."""
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    options = {"recursiveFileLookup": True, "pathGlobFilter": name, "ignoreMissingFiles": True}
-    return spark.read.format("binaryFile").options(**options).load(literal)
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def scan_files(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
+    """Spark's scan of the non-empty files at or below the paths, which are not taken as patterns."""
+    return spark.read.load(list(map(_literal, paths)), "binaryFile", recursiveFileLookup=True, **options)
 
 
 def look_up_files(spark: SparkSession, paths: Sequence[str]) -> pa.Table:
@@ -67,12 +69,15 @@ def look_up_files(spark: SparkSession, paths: Sequence[str]) -> pa.Table:
 
 
 def read_files(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """List the files called `name` below `root`: `path` within the store, when `modified`, `FILE_ID` and `content`.
+    """List the files `<root>/*/*/<name>`: their `path` within the store, when `modified`, `FILE_ID` and `content`.
 
     A file is opened only by a query that needs its content. One that has been deleted or overwritten since this call
-    is skipped. Spark's scan leaves out empty files, so those are found in its listing and looked up one by one.
+    is skipped. Spark passes over empty files, and folders whose name starts with a dot or an underscore, so those few
+    are looked up one by one.
     """
-    scan = scan_files(spark, [root], name)
+    location = Location(spark, root)
+    hidden = location.other(f"{_literal(location.qualified())}/[._]*/*/{name}").matches()
+    scan = scan_files(spark, [location.qualified(), *hidden], pathGlobFilter=name, ignoreMissingFiles=True)
     listed_at = F.col("_metadata.file_modification_time")
     path = uri_decoded(_without_store(F.col("_metadata.file_path"))).alias("path")
     unchanged = scan.where(F.col("modificationTime") == listed_at)
@@ -81,24 +86,24 @@ def read_files(spark: SparkSession, root: str, name: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"address": pa.array(input_files(scan), pa.string())}))
     skipped = listed.join(filled, _without_store(F.col("address")) == F.col("path"), "left_anti")
     empty = spark.createDataFrame(look_up_files(spark, skipped.toArrow()[0].to_pylist())).where("length = 0")
-    return filled.union(empty.select(_without_store(F.col("address")), "modified", F.lit(None), F.lit(b"")))
+    files = filled.union(empty.select(_without_store(F.col("address")), "modified", F.lit(None), F.lit(b"")))
+    return files.where(F.regexp_count("path", F.lit("/")) == location.depth() + 3)
 
 
 def with_content(entries: DataFrame) -> DataFrame:
-    """Add the `content` of the file at each entry's `path` and when it was `modified`; nulls where there is no file.
+    """Add when the file at each entry's `path` was `modified`, and its `content`; nulls where there is no file.
 
-    Exactly these files are opened, and a path without a scheme is sought on the default file system. The entries are
-    collected and broadcast, so their number must be bounded.
+    Exactly these files are opened, and a path without a scheme is sought on the default file system. Spark opens none
+    whose name starts with a dot or an underscore, so such a file has a time but no content. The entries are collected
+    and broadcast, so their number must be bounded.
     """
     spark = entries.sparkSession
-    found = look_up_files(spark, entries.select("path").where(F.col("path") != "").distinct().toArrow()[0].to_pylist())
-    addresses = sorted({row["address"] for row in found.to_pylist() if row["length"]})
-    if hidden := [address for address in addresses if re.search(r"/(?:\.[^/]*|_[^/=]*)\Z", address)]:
-        raise ValueError(f"Spark reads no file whose name starts with a dot or an underscore, such as {hidden[0]}")
-
-    located = entries.join(spark.createDataFrame(found), "path", "left")
-    result = located.where(F.zeroifnull("length") == 0).withColumn("content", F.when(F.col("length") == 0, F.lit(b"")))
-    if addresses:
+    paths = entries.select("path").where(F.col("path") != "").distinct().toArrow()[0].to_pylist()
+    found = spark.createDataFrame(look_up_files(spark, paths))
+    is_scanned = (F.zeroifnull("length") > 0) & ~F.col("address").rlike(r"/(?:\.[^/]*|_[^/=]*)\z")
+    located = entries.join(found, "path", "left")
+    result = located.where(~is_scanned).withColumn("content", F.when(F.col("length") == 0, F.lit(b"")))
+    if addresses := found.where(is_scanned).select("address").distinct().toArrow()[0].to_pylist():
         contents = scan_files(spark, addresses).select(F.col("path").alias("address"), "content", file_id())
         result = result.unionByName(contents.join(F.broadcast(located), "address"), allowMissingColumns=True)
     return result.drop("address", "length")

@@ -52,6 +52,10 @@ class Location:
         """The number of names in the absolute path."""
         return self._fs.makeQualified(self._path).depth()
 
+    def matches(self) -> list[str]:
+        """The full addresses that this path names when it is taken as a pattern."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
+
     def file_status(self) -> FileStatus | None:
         """What is known of the file here without opening it; None if there is none, or a folder."""
         if not self._fs.isFile(self._path):

@@ -38,12 +38,16 @@ def test_the_tree_gives_client_and_platform_and_ignores_strays(spark, tmp_path):
     # Corrupted files, made up for the test.
     upload(tmp_path, "%5Fx%2Fy", "instagram", b'{"cut": ')
     upload(tmp_path, "100%", "ga", b'{"name": "\xff"}')
+    upload(tmp_path, "_shy", "ga", {})
+    upload(tmp_path, ".shy and empty", "ga", b"")
     upload(tmp_path, "c1", "GA", {})
     upload(tmp_path, "c1", "ga", {}, name="snapshot-latest.json.tmp")
     upload(tmp_path, "c1", "backup/ga", {})
     files = inspect_snapshot_files(spark, str(tmp_path / "store"))
     assert values_of(files, "client_key", "platform", "n_bytes", "is_object") == [
+        (".shy and empty", "ga", 0, False),
         ("100%", "ga", 13, False),
+        ("_shy", "ga", 2, True),
         ("_x/y", "ig", 8, False),
         ("a+b c@shop.example", "tn", 17, True),
     ]
@@ -142,6 +146,14 @@ def test_a_backfill_loads_listed_files_under_the_given_client_and_platform(spark
     assert values_of(gold.quarantine().read(), "path") == set_aside
 
 
+def test_a_listed_file_that_spark_cannot_open_is_quarantined_and_stops_no_other(spark, tmp_path):
+    for name in ("_hidden", "plain"):
+        (tmp_path / name).write_text("{}")
+    entries = [(path, "c1", "tn") for path in (f"{tmp_path}/_hidden", f"{tmp_path}/plain", str(tmp_path), "", None)]
+    report = backfill(frame(spark, "path string, client_key string, platform string", entries), f"{tmp_path}/gold")
+    assert values_of(report, "status") == [("hidden_name",), ("loaded",), *[("not_found",)] * 3]
+
+
 def test_a_publication_shows_any_reader_the_current_rows_and_rewrites_only_changes(spark, tmp_path):
     gold, place = str(tmp_path / "gold"), tmp_path / "plain"
 
