@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopgrade.functions.numbers import or_zero
 from shopgrade.functions.variants import CUT_LISTS, parse_document
-from shopgrade.operators.relational import evaluate_once, latest_by, salted_join
+from shopgrade.operators.relational import evaluate_once, latest_by, salted_join, union_all
 from shopgrade.operators.splitting import join_pieces, split_documents
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Extract, Platform
@@ -116,18 +116,23 @@ def digest_bodies(
     """Like `digest`, for versions that have their `platform` already. The `carried` columns are kept."""
     located = [FILE_ID] if FILE_ID in snapshots.columns else []
     header = list(dict.fromkeys([*VERSION_KEY, "platform", "updated_at", "n_bytes", *carried, *located]))
-    outputs = ["reason", *(extract.name for extract in extracts), *(["rejected_body"] if keep_rejected_bodies else [])]
+    rejected_body = ["rejected_body"] if keep_rejected_bodies else []
 
     def stored(digests: DataFrame) -> DataFrame:
-        digests = digests.select(*header, *outputs)
+        outputs = [extract.name for extract in extracts if extract.name in digests.columns]
+        digests = digests.select(*header, "reason", *outputs, *rejected_body)
         return materialize(digests if versions is None else digests.join(versions, list(VERSION_KEY), "left_semi"))
 
     sized = snapshots.withColumn("n_bytes", or_zero(F.octet_length("body"))).select(*header, "body")
     is_large = F.col("n_bytes") > split_bytes(snapshots.sparkSession)
     digests = stored(_digest_whole(sized.withColumn("body", F.when(~is_large, F.col("body"))), extracts, platforms))
-    if not digests.where(is_large).isEmpty():
-        large = (sized.where(in_files(file_ids(digests.where(is_large)))) if located else sized).where(is_large)
-        digests = digests.where(~is_large).unionByName(stored(_digest_in_pieces(large, extracts, platforms)))
+    passed_over = digests.where(is_large)
+    if not passed_over.isEmpty():
+        codes = passed_over.agg(F.collect_set("platform")).first()[0]
+        needed = [platform for platform in platforms if platform.code in codes] or platforms[:1]
+        large = (sized.where(in_files(file_ids(passed_over))) if located else sized).where(is_large)
+        in_pieces = _digest_in_pieces(large, [extract for extract in extracts if extract.platform in needed], needed)
+        digests = union_all([digests.where(~is_large), stored(in_pieces)])
     return digests.drop(*located)
 
 
