@@ -24,6 +24,7 @@ from shopgrade.platforms import platform_named
 from shopgrade.session import configure, session_builder
 from shopgrade.sources.files import read_object_tree
 from shopgrade.sources.tables import read_object_table, read_table, read_web_daily
+from shopgrade.storage.table import KeyedTable, stored_spec
 
 
 def _of_clients(rows: DataFrame, arguments: argparse.Namespace) -> DataFrame:
@@ -114,6 +115,12 @@ def _roll_up_web(spark: SparkSession, arguments: argparse.Namespace) -> DataFram
     return read_web_daily(spark, rollup.totals_path)
 
 
+def _copy(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if (spec := stored_spec(spark, arguments.table)) is None:
+        raise FileNotFoundError(f"There is no table in {arguments.table}")
+    return KeyedTable(spark, arguments.table, spec).copy_to(arguments.to).read()
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return all_runs()[arguments.name](spark, arguments.data)
 
@@ -161,6 +168,7 @@ def _add_upkeep_commands(commands: argparse._SubParsersAction, report: argparse.
     command("fill-web", _fill_web, "complete the daily web table from snapshots", object_table="the versions", **web)
     command("roll-up-web", _roll_up_web, "keep monthly totals of the daily web table", **web)
     command("publish", _publish, "keep bare Parquet copies of the gold tables", gold=gold, to="where to keep them")
+    command("copy", _copy, "write a table's current rows as a new table", table="the table", to="an empty folder")
 
     replaying = command("replay", _replay, "repair and load quarantined snapshots", gold=gold)
     replaying.add_argument("--quarantine", metavar="PATH", help="another quarantine than the gold tables' own")

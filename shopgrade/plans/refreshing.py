@@ -17,6 +17,7 @@ from shopgrade.operators.manifest import SOURCE_KEY
 from shopgrade.plans.portfolio import OPTIONS, Portfolio
 from shopgrade.sources.snapshots import select_snapshots
 from shopgrade.storage.schemas import SCORES
+from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import KeyedTable
 
 # The first and the last day of the uploads that are withdrawn.
@@ -79,7 +80,10 @@ def warehouse_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     register_warehouse(spark, database, refresh.gold_path, refresh.cursor_path, refresh.score_path)
     refresh.run()
     refresh.run()
-    return merchant_states(spark, database)
+    states = materialize(merchant_states(spark, database))
+    # The tables are in scratch space, so their names must not outlast the run.
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    return states
 
 
 def retract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

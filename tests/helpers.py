@@ -106,9 +106,9 @@ def scans_since(spark, mark):
     return list(scans.values()), last
 
 
-def duckdb_rows(folder, sql):
+def duckdb_rows(folder, sql, tables=SCHEMAS):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
