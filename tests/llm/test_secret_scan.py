@@ -7,11 +7,12 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
+from shopgrade.llm import sql
 from shopgrade.llm.runs import secret_spans
 from shopgrade.llm.secret_scan import RULES, Rule, find_secrets
 from shopgrade.llm.trigram_index import build_trigram_index
 from shopgrade.llm.trigram_query import ANY_TEXT, trigram_query
-from tests.helpers import arrow_table, assert_same_rows, physical_plan, values_of
+from tests.helpers import arrow_table, assert_same_rows, duckdb_rows, physical_plan, values_of
 from tests.llm.corpus import COLUMNS, ODD_ROWS, corpus, document, numbered, prose, table_rows, with_clashing_columns
 
 # The base rules as they are defined: a pattern, the group that is measured and its least length.
@@ -142,5 +143,7 @@ def test_other_columns_are_ignored_and_an_empty_table_stays_empty(spark, empty):
     assert find_secrets(empty).collect() == []
 
 
-def test_the_sample_corpus_is_scanned_as_by_brute_force(spark, data_dir):
-    assert_same_rows(secret_spans(spark, data_dir), expected_report(table_rows(data_dir, "documents")))
+def test_the_sample_corpus_is_scanned_as_by_brute_force_and_by_sql(spark, data_dir):
+    report = secret_spans(spark, data_dir)
+    assert_same_rows(report, expected_report(table_rows(data_dir, "documents")))
+    assert_same_rows(report.drop("spans"), duckdb_rows(data_dir, sql.statement("base_secret_spans"), ["documents"]))
