@@ -28,7 +28,7 @@ def _outcome(text: Column | None, repairs: Column | int) -> Column:
 def _is_typed(layout: Layout) -> bool:
     """Whether a layout has any number or date in it."""
     if isinstance(layout, Value):
-        return layout is not Value.ANY
+        return layout not in (Value.ANY, Value.TEXT)
     parts = layout.values() if isinstance(layout, dict) else layout if isinstance(layout, tuple) else [layout.item]
     return any(map(_is_typed, parts))
 

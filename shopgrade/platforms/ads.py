@@ -10,15 +10,12 @@ from shopgrade.functions.numbers import or_zero, parse_decimal, ratio_or_infinit
 from shopgrade.functions.text import is_empty
 from shopgrade.functions.variants import each, integer, objects
 from shopgrade.platforms.base import Extract, Platform, has_junk, rejection
-from shopgrade.platforms.layout import ListOf, Value
+from shopgrade.platforms.layout import ListOf, Value, as_fields
 
 _DAY = {name: Value.DECIMAL if kind == "double" else Value.INTEGER for name, kind in AD_MEASURES.items()}
 _MONTH = {"month": Value.DATE, "days": ListOf(_DAY)}
-_LAYOUT = {"metrics": ListOf({"campaign_id": Value.ANY, "campaign_name": Value.ANY, "months": ListOf(_MONTH)})}
-
-_CAMPAIGN_FIELDS = "campaign_id string, campaign_name string, months variant"
-_MONTH_FIELDS = "month string, days variant"
-_DAY_FIELDS = ", ".join(f"{name} {'string' if kind == 'double' else 'variant'}" for name, kind in AD_MEASURES.items())
+_CAMPAIGN = {"campaign_id": Value.TEXT, "campaign_name": Value.TEXT, "months": ListOf(_MONTH)}
+_LAYOUT = {"metrics": ListOf(_CAMPAIGN)}
 
 
 def _read_day(day: Column) -> Column:
@@ -30,7 +27,7 @@ def _read_month(month: Column) -> Column:
     return record(
         dated=~is_empty(month["month"]),
         month=parse_date(month["month"]),
-        days=each(objects(month["days"], fields=_DAY_FIELDS, allow_null=False), _read_day),
+        days=each(objects(month["days"], fields=as_fields(_DAY), allow_null=False), _read_day),
     )
 
 
@@ -38,12 +35,12 @@ def _read_campaign(campaign: Column) -> Column:
     return record(
         campaign_id=campaign["campaign_id"],
         campaign_name=campaign["campaign_name"],
-        months=each(objects(campaign["months"], fields=_MONTH_FIELDS, allow_null=False), _read_month),
+        months=each(objects(campaign["months"], fields=as_fields(_MONTH), allow_null=False), _read_month),
     )
 
 
 def _read(document: Column) -> Column:
-    return each(objects(document, "$.metrics", fields=_CAMPAIGN_FIELDS, allow_null=False), _read_campaign)
+    return each(objects(document, "$.metrics", fields=as_fields(_CAMPAIGN), allow_null=False), _read_campaign)
 
 
 def _check(campaigns: Column) -> Column:

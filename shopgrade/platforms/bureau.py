@@ -20,10 +20,11 @@ from shopgrade.functions.variants import (
     timestamp_at,
 )
 from shopgrade.platforms.base import Extract, Platform, rejection
-from shopgrade.platforms.layout import ListOf, Value
+from shopgrade.platforms.layout import ListOf, Value, as_fields
 
-_PERIOD = {"periodo": Value.ANY, "entidades": ListOf({"entidad": Value.ANY, "situacion": Value.INTEGER})}
-_LAYOUT = {"fetched_at": Value.ANY, "historicas": {"periodos": ListOf(_PERIOD)}}
+_LENDER = {"entidad": Value.TEXT, "situacion": Value.INTEGER}
+_PERIOD = {"periodo": Value.ANY, "entidades": ListOf(_LENDER)}
+_LAYOUT = {"fetched_at": Value.TEXT, "historicas": {"periodos": ListOf(_PERIOD)}}
 
 
 def _read_lender(entry: Column) -> Column:
@@ -31,7 +32,7 @@ def _read_lender(entry: Column) -> Column:
 
 
 def _read_period(period: Column) -> Column:
-    lenders = each(objects(period["entidades"], fields="entidad string, situacion variant"), _read_lender)
+    lenders = each(objects(period["entidades"], fields=as_fields(_LENDER)), _read_lender)
     return let(
         text_at(first_truthy(period["periodo"])),
         lambda label: record(label=label, month=parse_period(label), lenders=lenders),
@@ -39,7 +40,7 @@ def _read_period(period: Column) -> Column:
 
 
 def _read(document: Column) -> Column:
-    listed = objects(document, "$.historicas.periodos", fields="periodo variant, entidades variant")
+    listed = objects(document, "$.historicas.periodos", fields=as_fields(_PERIOD))
     return record(
         misshapen=is_misshapen_object(document, "$.historicas"),
         fetched_at=timestamp_at(document, "$.fetched_at"),

@@ -22,38 +22,37 @@ from shopgrade.functions.variants import (
     value_at,
 )
 from shopgrade.platforms.base import Extract, Platform, rejection, upload_time
-from shopgrade.platforms.layout import ListOf, Value
+from shopgrade.platforms.layout import ListOf, Value, as_fields
 
 # Weights of the share of sound products and of their inventory in the feed's health.
 _STATUS_WEIGHT = 0.75
 _INVENTORY_WEIGHT = 0.25
 
-_DESTINATIONS = ListOf({"approved": Value.ANY, "status": Value.ANY})
-_PRODUCTS = ListOf(
-    {
-        **dict.fromkeys(("offerId", "id", "source", "title", "link", "imageLink", "availability"), Value.ANY),
-        "price": {"value": Value.ANY, "currency": Value.ANY},
-        "issues": ListOf({"severity": Value.ANY}),
-        "destinationStatuses": _DESTINATIONS,
-        "destinations": _DESTINATIONS,
-    }
-)
-_WRAPPER = {"products": _PRODUCTS, "items": _PRODUCTS}
-_LAYOUT = {"fetched_at": Value.ANY, "endDate": Value.DATE, "metrics": {"products": (_PRODUCTS, _WRAPPER)}, **_WRAPPER}
+_ISSUE = {"severity": Value.TEXT}
+_DESTINATION = {"approved": Value.ANY, "status": Value.TEXT}
+_PRODUCT = {
+    **dict.fromkeys(("offerId", "id"), Value.ANY),
+    **dict.fromkeys(("source", "title", "link", "imageLink", "availability"), Value.TEXT),
+    "price": {"value": Value.ANY, "currency": Value.ANY},
+    "issues": ListOf(_ISSUE),
+    **dict.fromkeys(("destinationStatuses", "destinations"), ListOf(_DESTINATION)),
+}
+_WRAPPER = dict.fromkeys(("products", "items"), ListOf(_PRODUCT))
+_LAYOUT = {
+    "fetched_at": Value.TEXT,
+    "endDate": Value.DATE,
+    "metrics": {"products": (ListOf(_PRODUCT), _WRAPPER)},
+    **_WRAPPER,
+}
 
 _LISTING = "$.metrics.products"
-_PRODUCT_FIELDS = (
-    "offerId variant, id variant, source string, title string, link string, imageLink string, availability string, "
-    "price variant, issues variant, destinationStatuses variant, destinations variant"
-)
-_DESTINATION_FIELDS = "approved variant, status string"
 
 
 def _listed_products(document: Column) -> Column:
     """The listing is the array itself, an object around it, or a placeholder for an array at the top level."""
 
     def products_at(*paths: str) -> Column:
-        return objects(document, *paths, fields=_PRODUCT_FIELDS)
+        return objects(document, *paths, fields=as_fields(_PRODUCT))
 
     return (
         F.when(is_object(document, _LISTING), products_at(f"{_LISTING}.products", f"{_LISTING}.items"))
@@ -72,8 +71,8 @@ def _read_destination(entry: Column) -> Column:
 def _read_product(product: Column) -> Column:
     price = product["price"]
     destinations = F.coalesce(
-        objects(product["destinationStatuses"], fields=_DESTINATION_FIELDS),
-        objects(product["destinations"], fields=_DESTINATION_FIELDS),
+        objects(product["destinationStatuses"], fields=as_fields(_DESTINATION)),
+        objects(product["destinations"], fields=as_fields(_DESTINATION)),
     )
     return record(
         product_key=or_blank(strip(text_at(first_truthy(product["offerId"], product["id"])))),
@@ -84,7 +83,7 @@ def _read_product(product: Column) -> Column:
         described=is_described(product["title"], product["link"], product["imageLink"]),
         misshapen_price=is_misshapen_object(price),
         has_price=truthy(value_at(price, "$.value")) & truthy(value_at(price, "$.currency")),
-        issues=F.coalesce(objects(product["issues"], fields="severity string"), F.array()),
+        issues=F.coalesce(objects(product["issues"], fields=as_fields(_ISSUE)), F.array()),
         destinations=each(destinations, _read_destination),
     )
 

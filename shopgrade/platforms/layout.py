@@ -8,9 +8,14 @@ from enum import Enum, auto
 
 
 class Value(Enum):
-    """The kinds of single values. `DAY` starts with YYYYMMDD, and its object means nothing without it."""
+    """The kinds of single values.
+
+    The JSON type of `ANY` matters, while `TEXT` is read as text whatever its type. A `DAY` starts with YYYYMMDD, and
+    its object means nothing without it.
+    """
 
     ANY = auto()
+    TEXT = auto()
     DECIMAL = auto()
     INTEGER = auto()
     DATE = auto()
@@ -38,3 +43,9 @@ def containers(layout: Layout) -> dict[str, Layout]:
     """The containers that a layout allows, by the bracket that opens them."""
     options = () if isinstance(layout, Value) else layout if isinstance(layout, tuple) else (layout,)
     return {"[" if isinstance(option, ListOf) else "{": option for option in options}
+
+
+def as_fields(layout: dict[str, Layout]) -> str:
+    """An object's keys as the fields of a struct, in DDL: text where that tells all, and else VARIANT."""
+    textual = (Value.TEXT, Value.DECIMAL, Value.DATE, Value.DAY)
+    return ", ".join(f"{key} {'string' if own in textual else 'variant'}" for key, own in layout.items())

@@ -14,19 +14,15 @@ from shopgrade.functions.numbers import parse_decimal
 from shopgrade.functions.text import is_empty
 from shopgrade.functions.variants import each, is_misshapen_object, objects, text_at, values_at
 from shopgrade.platforms.base import Extract, Platform, has_junk, rejection
-from shopgrade.platforms.layout import ListOf, MapOf, Value
+from shopgrade.platforms.layout import ListOf, MapOf, Value, as_fields
 
 _ORDER = {
-    **dict.fromkeys(("id", "payment_status", "currency"), Value.ANY),
     "created_at": Value.DATE,
+    **dict.fromkeys(("payment_status", "currency"), Value.TEXT),
     **dict.fromkeys(("total", "subtotal", "discount", "discount_gateway"), Value.DECIMAL),
 }
-_LAYOUT = {"ventas": ListOf(_ORDER), "ventas_diarias": MapOf(ListOf(_ORDER))}
-
-_ORDER_FIELDS = (
-    "created_at string, payment_status string, currency string, "
-    "total string, subtotal string, discount string, discount_gateway string"
-)
+_IDENTIFIED_ORDER = {"id": Value.ANY, **_ORDER}
+_LAYOUT = {"ventas": ListOf(_IDENTIFIED_ORDER), "ventas_diarias": MapOf(ListOf(_IDENTIFIED_ORDER))}
 
 
 def _listed_orders(document: Column, fields: str) -> Column:
@@ -56,9 +52,9 @@ def _read_identified_order(order: Column) -> Column:
     return _read_order(order).withField("order_id", F.when(is_id, F.nullif(text_at(order["id"]), F.lit(""))))
 
 
-def _read(document: Column, fields: str = _ORDER_FIELDS, read: Callable[[Column], Column] = _read_order) -> Column:
+def _read(document: Column, order: dict = _ORDER, read: Callable[[Column], Column] = _read_order) -> Column:
     """The dated orders. Undated ones are dropped unread, so their amounts cannot reject the snapshot."""
-    kept = F.filter(_listed_orders(document, fields), lambda order: order.isNull() | ~is_empty(order["created_at"]))
+    kept = F.filter(_listed_orders(document, as_fields(order)), lambda own: own.isNull() | ~is_empty(own["created_at"]))
     return each(kept, read)
 
 
@@ -99,5 +95,5 @@ MONTHLY = Extract("tn_sales_monthly", PLATFORM, _monthly)
 PAID_MONTHLY = Extract("tn_sales_monthly", PLATFORM, _paid_monthly)
 
 # Only the order history needs ids, so it reads the platform in a way of its own, in a digest of its own.
-_WITH_IDS = replace(PLATFORM, read=partial(_read, fields=f"id variant, {_ORDER_FIELDS}", read=_read_identified_order))
+_WITH_IDS = replace(PLATFORM, read=partial(_read, order=_IDENTIFIED_ORDER, read=_read_identified_order))
 IDENTIFIED_ORDERS = Extract("identified_orders", _WITH_IDS, lambda orders: orders)

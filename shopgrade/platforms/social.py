@@ -22,7 +22,7 @@ _COUNTS = (
     "media_count",
 )
 _LAYOUT = {
-    **dict.fromkeys(("fetched_at", "timestamp", "username"), Value.ANY),
+    **dict.fromkeys(("fetched_at", "timestamp", "username"), Value.TEXT),
     "engagementRate": Value.DECIMAL,
     **dict.fromkeys(_COUNTS, Value.INTEGER),
 }

@@ -19,7 +19,7 @@ from shopgrade.functions.variants import (
     value_at,
 )
 from shopgrade.platforms.base import Extract, Platform, has_junk, rejection, upload_time
-from shopgrade.platforms.layout import ListOf, Value
+from shopgrade.platforms.layout import ListOf, Value, as_fields
 
 # The least activity in thirty days from which an account can be judged.
 _OBSERVABLE_VIDEOS = 3
@@ -40,11 +40,10 @@ _ALIASES = {
 }
 _RUNNING_COUNTS = ("view_count", "like_count", "comment_count", "share_count")
 _COUNTS = ("duration_sec", *_RUNNING_COUNTS)
-_VIDEO_FIELDS = ", ".join(f"{key} variant" for keys in _ALIASES.values() for key in keys)
 
 _VIDEO = {key: Value.INTEGER if name in _COUNTS else Value.ANY for name, keys in _ALIASES.items() for key in keys}
 _LAYOUT = {
-    "fetched_at": Value.ANY,
+    "fetched_at": Value.TEXT,
     "user_info": {"open_id": Value.ANY, "openId": Value.ANY},
     "user_stats": {"follower_count": Value.INTEGER, "followers": Value.INTEGER},
     "videos": ListOf(_VIDEO),
@@ -69,7 +68,7 @@ def _read(document: Column) -> Column:
         fetched_at=F.coalesce(timestamp_at(document, "$.fetched_at"), upload_time()),
         open_id=or_blank(text_at(either("$.user_info.open_id", "$.user_info.openId"))),
         followers=let(either("$.user_stats.follower_count", "$.user_stats.followers"), integer),
-        videos=each(objects(document, "$.videos", fields=_VIDEO_FIELDS), _read_video),
+        videos=each(objects(document, "$.videos", fields=as_fields(_VIDEO)), _read_video),
     )
 
 

@@ -8,12 +8,13 @@ from shopgrade.functions.dates import month_of, parse_compact_date
 from shopgrade.functions.numbers import or_zero, parse_decimal, ratio_or_zero
 from shopgrade.functions.variants import each, integer, is_misshapen_object, objects, text_at
 from shopgrade.platforms.base import Extract, Platform, rejection
-from shopgrade.platforms.layout import ListOf, Value
+from shopgrade.platforms.layout import ListOf, Value, as_fields
 
 _MEASURES = {"sessions": Value.INTEGER, "transactions": Value.INTEGER, "purchaseRevenue": Value.DECIMAL}
 _LAYOUT = {"series": {"daily": ListOf({"date": Value.DAY, **_MEASURES})}}
 
-_DAY_FIELDS = "date string, sessions variant, transactions variant, purchaseRevenue variant"
+# A measure that is null must be told from a missing one, so each keeps its JSON type.
+_DAY_FIELDS = as_fields({"date": Value.DAY, **dict.fromkeys(_MEASURES, Value.ANY)})
 
 
 def _read_day(day: Column) -> Column:
