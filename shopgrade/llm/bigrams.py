@@ -1,115 +1,128 @@
-"""Counting all bigrams of a corpus into a grid of cells that each fit in a task.
+"""Counting all tokens and bigrams of a corpus.
 
-Tokens are a text's words with A-Z lowered, then one end token, which is also the context of the first word. A token is
-known by a 64-bit hash, and that modulo the grid's `side` is its *stripe*. A bigram lies in the cell whose row is its
-context's stripe and whose column is its word's. A common token is so spread over a whole row and column, and a cell
-needs only two stripes of the vocabulary.
+Tokens are a text's words with A-Z lowered, then one end token, which is also the context of the first word. Tokens and
+bigrams are known by 64-bit hashes, so the bigrams of even the commonest word are spread over all shards. Texts are
+counted in *blocks* of some megabytes before anything is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shopgrade.llm.parcels import PARCEL_COLUMNS, Parcel, Route, as_rows, in_batches, of_kind, relay
-from shopgrade.llm.runtime import map_chunks, store
-from shopgrade.llm.words import word_hashes
+from shopgrade.llm.key_ranges import Rows, by_shard, each_group, each_row, flat, one_row
+from shopgrade.llm.runtime import map_chunks
+from shopgrade.llm.words import GOLDEN, mix, word_hashes
 
-# The larger a chunk, the fewer times the hash of a common token is sent.
-BLOCK_BYTES = 2**24
+BLOCK_BYTES = 2**23
 
 _END = 0
 _TEXTS_PER_SLICE = 256
 
+_TOKEN_SUMS = ("occurrences", "opened", "sent")
+_VOCABULARY_COLUMNS = "shard bigint, " + ", ".join(f"{name} array<bigint>" for name in ("keys", *_TOKEN_SUMS))
+_BIGRAM_COLUMNS = (
+    f"{_VOCABULARY_COLUMNS}, is_repeated array<boolean>, tokens array<bigint>, "
+    "repeated_tokens array<bigint>, contexts array<int>, words array<int>, customers array<bigint>"
+)
 
-def token_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """An end token followed by the tokens of all texts, and the number of tokens in each text."""
-    tokens, lengths = [], []
+
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(contexts.view(np.uint64) * GOLDEN + words.view(np.uint64)).view(np.int64)
+
+
+class Block(NamedTuple):
+    """Some texts as their sorted distinct `tokens`, and as `codes`, which index those and start with an end token."""
+
+    tokens: np.ndarray
+    codes: np.ndarray
+
+    def bigram_keys(self) -> np.ndarray:
+        """The hash of the bigram that each token of the texts ends."""
+        stream = self.tokens[self.codes]
+        return _pair_keys(stream[:-1], stream[1:])
+
+
+def tokenized(texts: pa.Array) -> tuple[Block, np.ndarray]:
+    """Texts as a block, and the number of tokens in each."""
+    stream, lengths = [[_END]], []
     for first in range(0, len(texts), _TEXTS_PER_SLICE):
         hashes, bounds = word_hashes(pc.ascii_lower(texts[first : first + _TEXTS_PER_SLICE]))
-        tokens.append(np.insert(hashes.view(np.int64), bounds[1:], _END))
+        stream.append(np.insert(hashes.view(np.int64), bounds[1:], _END))
         lengths.append(np.diff(bounds) + 1)
-    return np.concatenate([[_END], *tokens]), np.concatenate(lengths)
-
-
-def _merged(tallies: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Add up tallies: sorted contexts, each bigram's index into them, the same two for words, and the counts."""
-
-    def pooled(field: int) -> tuple[np.ndarray, np.ndarray]:
-        tokens, places = np.unique(np.concatenate([tally[field] for tally in tallies]), return_inverse=True)
-        each = np.split(places, np.cumsum([len(tally[field]) for tally in tallies[:-1]]))
-        return tokens, np.concatenate([own[tally[field + 1]] for own, tally in zip(each, tallies, strict=True)])
-
-    (contexts, context_index), (words, word_index) = pooled(0), pooled(2)
-    keys, which = np.unique(context_index * len(words) + word_index, return_inverse=True)
-    counts = np.bincount(which, np.concatenate([tally[4] for tally in tallies]))
-    return [contexts, keys // len(words), words, keys % len(words), counts]
-
-
-@dataclass(frozen=True)
-class Grid:
-    """A square of cells, numbered row by row."""
-
-    side: int
-
-    def cells(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The cell of each bigram."""
-        return contexts % self.side * self.side + words % self.side
-
-    def spread(self, stripes: DataFrame, axis: str) -> DataFrame:
-        """Copy each stripe's parcels to the cells of its `context` row or `word` column, prefixing their kind."""
-        other = F.col("other")
-        cell = F.col("to") * self.side + other if axis == "context" else other * self.side + F.col("to")
-        copies = stripes.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.side - 1))))
-        return copies.select(cell.alias("to"), F.concat(F.lit(f"{axis} "), "kind").alias("kind"), "arrays")
-
-    def count(self, documents: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
-        """Count every token and bigram of the documents, giving two stored tables of parcels.
-
-        Each stripe has a `vocabulary` of sorted tokens and their counts, and the `totals` of all and of distinct
-        tokens. Each cell has its sorted `bigrams`: their contexts' and words' places in the vocabulary, and counts.
-        """
-        route = Route("tally", self.side**2, fan_out, coded=2)
-
-        def tally_chunk(chunk: pa.RecordBatch) -> dict:
-            stream = pa.array(token_stream(chunk["text"])[0]).dictionary_encode()
-            tokens, codes = stream.dictionary.to_numpy(), stream.indices.to_numpy().astype(np.int64)
-            keys, counts = np.unique(codes[:-1] * len(tokens) + codes[1:], return_counts=True)
-            contexts, words = tokens[keys // len(tokens)], tokens[keys % len(tokens)]
-            return as_rows(route.deal(self.cells(contexts, words), [contexts, words, counts]))
-
-        tallies = route.forward(map_chunks(documents.select("text"), tally_chunk, PARCEL_COLUMNS, BLOCK_BYTES))
-        merged = store(relay([tallies], self._merge_cell))
-        stripes = store(relay([of_kind(merged, "words")], _merge_stripe))
-        vocabularies = [self.spread(of_kind(stripes, "vocabulary"), axis) for axis in ("context", "word")]
-        return stripes, store(relay([of_kind(merged, "tally"), *vocabularies], _index_cell))
-
-    def _merge_cell(self, cell: int, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
-        """Add up tallies as they arrive, so that memory follows the distinct pairs and not how often they occur."""
-        so_far = []
-        for batch in in_batches(inbox):
-            so_far = [_merged(so_far + batch)]
-        _, _, words, word_index, counts = tally = so_far[0]
-        yield Parcel(cell, "tally", tally)
-        yield Parcel(cell % self.side, "words", [words, np.bincount(word_index, counts)])
-
-
-def _merge_stripe(stripe: int, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
-    tokens, counts = np.zeros(0, np.int64), np.zeros(0)
-    for _, _, (more_tokens, more_counts) in inbox:
-        tokens, which = np.unique(np.concatenate([tokens, more_tokens]), return_inverse=True)
-        counts = np.bincount(which, np.concatenate([counts, more_counts]))
-    yield Parcel(stripe, "vocabulary", [tokens, counts])
-    yield Parcel(stripe, "totals", [np.array([counts.sum(), len(tokens)])])
-
-
-def _index_cell(cell: int, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
-    parts = {parcel.kind: parcel.arrays for parcel in inbox}
-    contexts, context_index, words, word_index, counts = parts["tally"]
-    rows = np.searchsorted(parts["context vocabulary"][0], contexts)[context_index]
-    columns = np.searchsorted(parts["word vocabulary"][0], words)[word_index]
-    yield Parcel(cell, "bigrams", [rows, columns, counts])
+    return Block(*_indexed(np.concatenate(stream))), np.concatenate(lengths)
+
+
+def _indexed(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct tokens and each token's index among them. Hashing first leaves few to sort."""
+    encoded = pa.array(tokens).dictionary_encode()
+    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.astype(np.int32)[encoded.indices.to_numpy()]
+
+
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys, and where each distinct key starts in it."""
+    order = np.argsort(keys)
+    return order, np.flatnonzero(np.append(True, np.diff(keys[order])))
+
+
+def _tally(shards: int, chunk: Rows) -> dict:
+    block, _ = tokenized(chunk["text"])
+    keys = block.bigram_keys()
+    order, firsts = _runs(keys)
+    at = order[firsts]
+    pairs = {"contexts": block.tokens[block.codes[at]], "words": block.tokens[block.codes[at + 1]]}
+    return by_shard(shards, keys[at], counts=np.diff(firsts, append=len(keys)).astype(np.int32), **pairs)
+
+
+def _merge_bigrams(tallies: Rows) -> dict:
+    contexts, words = flat(tallies, "contexts"), flat(tallies, "words")
+    keys = _pair_keys(contexts, words)
+    order, firsts = _runs(keys)
+    at, counts = order[firsts], np.add.reduceat(flat(tallies, "counts")[order], firsts, dtype=np.int64)
+    tokens, places = _indexed(np.concatenate([contexts[at], words[at]]))
+    (contexts, words), is_repeated = places.reshape(2, -1), counts > 1
+    repeated_tokens, places = _indexed(np.concatenate([contexts[is_repeated], words[is_repeated]]))
+    return one_row(
+        shard=tallies["shard"][0].as_py(),
+        keys=keys[at],
+        is_repeated=is_repeated,
+        tokens=tokens,
+        occurrences=np.bincount(words, counts, len(tokens)),
+        opened=np.bincount(contexts[~is_repeated], minlength=len(tokens)),
+        sent=np.bincount(words[~is_repeated], minlength=len(tokens)),
+        repeated_tokens=tokens[repeated_tokens],
+        contexts=places[: len(places) // 2],
+        words=places[len(places) // 2 :],
+        customers=counts[is_repeated],
+    )
+
+
+def count_bigrams(documents: DataFrame, shards: int) -> DataFrame:
+    """A row for each `shard` of the bigrams: their `keys`, and whether each `is_repeated`.
+
+    The repeated ones have their `customers`, and their `contexts` and `words` as indexes into `repeated_tokens`. The
+    others are only totalled: each of all the shard's `tokens` has its `occurrences`, and how many bigrams that occur
+    once it has `opened` as their context and `sent` as their word.
+    """
+    columns = "shard bigint, contexts array<bigint>, words array<bigint>, counts array<int>"
+    tallies = map_chunks(documents.select("text"), partial(_tally, shards), columns, BLOCK_BYTES)
+    return each_group(["shard"], [tallies], _merge_bigrams, _BIGRAM_COLUMNS)
+
+
+def count_tokens(bigrams: DataFrame, shards: int) -> DataFrame:
+    """A row for each `shard` of the tokens: their `keys`, and their `occurrences`, `opened` and `sent` in all."""
+
+    def spread(row: Rows) -> dict:
+        return by_shard(shards, flat(row, "tokens"), **{name: flat(row, name) for name in _TOKEN_SUMS})
+
+    def merge(parts: Rows) -> dict:
+        keys, places = _indexed(flat(parts, "keys"))
+        sums = {name: np.bincount(places, flat(parts, name)) for name in _TOKEN_SUMS}
+        return one_row(shard=parts["shard"][0].as_py(), keys=keys, **sums)
+
+    parts = each_row(bigrams.select("tokens", *_TOKEN_SUMS), spread, _VOCABULARY_COLUMNS)
+    return each_group(["shard"], [parts], merge, _VOCABULARY_COLUMNS)

@@ -4,56 +4,61 @@ Every context word is a Chinese restaurant whose customers are the tokens that f
 customer to the root restaurant that all contexts share, and the root's tables draw from a uniform distribution over
 the vocabulary and one unknown word (Teh, "A Hierarchical Bayesian Language Model based on Pitman-Yor Processes", 2006).
 
-The model is never in one place. In a sweep, the cells of the bigram grid reseat the context restaurants, then the
-stripes of the vocabulary reseat the root, and only two totals for each stripe leave the executors. A token's
-probability is the mean of its predictive probabilities under the seatings of the last sweeps.
+The model is never in one place. In a sweep, the shards of the bigrams reseat the context restaurants, and then the
+shards of the vocabulary reseat the root. A bigram that occurs once always has one table, so it takes no part. Each
+shard, and in scoring each block of texts, is sent the values of just the keys that it holds, so every shuffle grows at
+most in proportion to the corpus. A token's probability is the mean of its predictive probabilities under the seatings
+of the last sweeps.
 """
 
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.llm.bigrams import BLOCK_BYTES, Grid, token_stream
-from shopgrade.llm.ordering import quotient
-from shopgrade.llm.parcels import PARCEL_COLUMNS, Parcel, Route, as_rows, in_batches, of_kind, receive, relay, totals
-from shopgrade.llm.runtime import map_chunks, store, whole_text
+from shopgrade.functions.arrays import total
+from shopgrade.llm.bigrams import BLOCK_BYTES, Block, count_bigrams, count_tokens, tokenized
+from shopgrade.llm.key_ranges import Rows, by_shard, each_group, each_row, flat, one_row, store_arrays, values_for
+from shopgrade.llm.runtime import map_chunks, store
 from shopgrade.llm.seating import Prior
-from shopgrade.llm.words import look_up, mix
-from shopgrade.operators.relational import salted_join, union_all
+from shopgrade.llm.words import bounds_of
+from shopgrade.operators.relational import empty_frame, union_all
 from shopgrade.storage.scratch import scratch_folder, temporary_results
 
-_SUM_COLUMNS = "identity bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 _BASE_PSEUDOCOUNT = 0.1
 
+_REPORT_COLUMNS = "shard bigint, keys array<bigint>, opened array<bigint>, sent array<bigint>"
+_RATE_COLUMNS = "openings array<float>, dishes array<float>"
+_ROOT_COLUMNS = (
+    f"shard bigint, keys array<bigint>, {_RATE_COLUMNS}, opened array<bigint>, seated array<double>, "
+    "customers bigint, tables bigint"
+)
+_BLOCK_COLUMNS = "size bigint, doc_ids array<bigint>, lengths array<bigint>, tokens array<bigint>, codes array<int>"
+_SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+
 
 @dataclass(frozen=True)
 class Sampling:
-    """The priors of both levels, and the sweeps to discard and to average.
-
-    One cell stands for about `cell_bytes` of text, and one chunk of text is cut into at most `fan_out` parcels.
-    """
+    """The priors of both levels, and the sweeps to discard and to average. A shard stands for `shard_bytes` of text."""
 
     contexts: Prior = Prior()
     root: Prior = Prior()
     burn_in: int = 4
     samples: int = 3
-    cell_bytes: int = 24 * 2**20
-    fan_out: int = 1024
+    shard_bytes: int = 2**23
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.burn_in < 0 or min(self.samples, self.cell_bytes) < 1 or self.fan_out < 2:
+        if self.burn_in < 0 or min(self.samples, self.shard_bytes) < 1:
             raise ValueError(f"Impossible sampling: {self}")
 
-    def random(self, sweep: int, level: int, group: int) -> np.random.Generator:
+    def random(self, sweep: int, level: int, shard: int) -> np.random.Generator:
         """A generator of its own for each step, so that a task that is run again draws the same seating."""
-        return np.random.default_rng([self.seed, sweep, level, group])
+        return np.random.default_rng([self.seed, sweep, level, shard])
 
 
 @dataclass(frozen=True)
@@ -65,146 +70,113 @@ class RootSample:
     tables: int
 
 
-def _as_integers(rates: np.ndarray) -> np.ndarray:
-    return np.maximum(rates, np.finfo(np.float32).tiny).astype(np.float32).view(np.uint32)
-
-
-def _as_rates(integers: np.ndarray) -> np.ndarray:
-    return integers.astype(np.uint32).view(np.float32).astype(np.float64)
-
-
-def _seat_contexts(
-    sampling: Sampling, grid: Grid, before: RootSample, cell: int, inbox: Iterator[Parcel]
-) -> Iterator[Parcel]:
-    """Draw the tables of a cell's bigrams, and report them to both stripes. At first each bigram has one table."""
-    parts = {parcel.kind: parcel.arrays for parcel in inbox}
-    if "bigrams" not in parts:
-        return
-    contexts, words, customers = parts["bigrams"]
-    sweep, tables = before.sweep + 1, np.ones_like(customers)
+def _seat_contexts(sampling: Sampling, before: RootSample, bigrams: Rows, rates: Rows) -> dict:
+    """Draw the tables of a shard's repeated bigrams, and total them by token. At first each bigram has one table."""
+    keys, contexts, words, customers = (flat(bigrams, name) for name in ("keys", "contexts", "words", "customers"))
+    shard, sweep, tables = bigrams["block"][0].as_py(), before.sweep + 1, np.ones_like(customers)
     if sweep:
-        in_root = _as_rates(parts["word dishes"][0]) / (sampling.root.strength + before.customers)
-        rates = _as_rates(parts["context openings"][0])[contexts] * in_root[words]
-        tables = sampling.contexts.draw_tables(customers, rates, sampling.random(sweep, 2, cell))
-    yield Parcel(cell, f"tables {sweep}", [tables])
-    yield Parcel(cell // grid.side, "opened", [np.bincount(contexts, tables)])
-    yield Parcel(cell % grid.side, "sent", [np.bincount(words, tables)])
+        rates = rates.sort_by("shard")
+        in_root = flat(rates, "dishes").astype(float) / (sampling.root.strength + before.customers)
+        of_bigrams = flat(rates, "openings")[contexts] * in_root[words]
+        tables = sampling.contexts.draw_tables(customers, of_bigrams, sampling.random(sweep, 2, shard))
+    opened, sent = (np.bincount(tokens, tables, len(keys)) for tokens in (contexts, words))
+    return one_row(shard=shard, keys=keys, opened=opened, sent=sent, tables=tables)
 
 
-def _seat_root(
-    sampling: Sampling, dishes: int, before: RootSample, stripe: int, inbox: Iterator[Parcel]
-) -> Iterator[Parcel]:
-    """Draw the root's tables for a stripe, then the rates at which its contexts and words open tables next sweep.
+def _seat_root(sampling: Sampling, dishes: int, before: RootSample, vocabulary: Rows, reports: Rows) -> dict:
+    """Draw the root's tables for a shard of tokens, then the rates at which they open tables in the next sweep.
 
     The root's distribution is drawn for its occupied tables; the rest of its mass, and its total, enter by their means.
     """
-    sums = {"opened": np.zeros(0, np.int64), "sent": np.zeros(0, np.int64)}
-    for _, kind, (counts,) in inbox:
-        shorter, sums[kind] = sorted([counts, sums[kind]], key=len)
-        sums[kind][: len(shorter)] += shorter
-    root, sweep, customers = sampling.root, before.sweep + 1, sums["sent"]
+    shard, keys = vocabulary["shard"][0].as_py(), flat(vocabulary, "keys")
+    places = np.searchsorted(keys, flat(reports, "keys"))
+    opened, customers = (
+        flat(vocabulary, name) + np.bincount(places, flat(reports, name), len(keys)).astype(np.int64)
+        for name in ("opened", "sent")
+    )
+    root, sweep = sampling.root, before.sweep + 1
     opening = root.opening_rates(before.tables, sampling.random(sweep, 0, 0))
-    random = sampling.random(sweep, 1, stripe)
-    tables = root.draw_tables(customers, np.full(len(customers), opening / dishes), random)
-    weights = random.gamma(customers - root.discount * tables) + root.unseated_mass(before.tables) / dishes
-    yield Parcel(stripe, "totals", [np.array([customers.sum(), tables.sum()])])
-    yield Parcel(stripe, "openings", [_as_integers(sampling.contexts.opening_rates(sums["opened"], random))])
-    yield Parcel(stripe, "dishes", [_as_integers(weights)])
-    yield Parcel(stripe, f"tables {sweep}", [sums["opened"]])
-    yield Parcel(stripe, f"root {sweep}", [customers, tables])
-
+    random = sampling.random(sweep, 1, shard)
+    tables = root.draw_tables(customers, np.full(len(keys), opening / dishes), random)
+    seated = customers - root.discount * tables
+    rates = {
+        "openings": sampling.contexts.opening_rates(opened, random),
+        "dishes": random.gamma(seated) + root.unseated_mass(before.tables) / dishes,
+    }
+    rates = {name: np.maximum(own, np.finfo(np.float32).tiny) for name, own in rates.items()}
+    totals = {"customers": customers.sum(), "tables": tables.sum()}
+    return one_row(shard=shard, keys=keys, opened=opened, seated=seated, **rates, **totals)
 
-def _text_bytes() -> Column:
-    return F.zeroifnull(F.octet_length("text")) + 1
 
+def _mean_tables(samples: Rows) -> dict:
+    return one_row(shard=samples["shard"][0].as_py(), tables=flat(samples, "tables").reshape(len(samples), -1).mean(0))
 
-def _document_starts(identities: np.ndarray) -> np.ndarray:
-    """Where each run of entries of one document starts."""
-    return np.flatnonzero(np.append(True, identities[1:] != identities[:-1]))
 
-
-def _by_document(parts: Sequence[Sequence[np.ndarray]]) -> list[np.ndarray]:
-    """Add up arrays of identities and their sums. Parcels hold integers, so sums are doubles seen as such."""
-    identities, *sums = map(np.concatenate, zip(*parts, strict=True))
-    order = np.argsort(identities, kind="stable")
-    firsts = _document_starts(identities[order])
-    sums = [np.add.reduceat(column[order].view("f8"), firsts).view("i8") for column in sums]
-    return [identities[order[firsts]], *sums]
-
-
-def _finish_lane(_: int, inbox: Iterator[Parcel]) -> Iterator[dict]:
-    so_far = []
-    for batch in in_batches(inbox):
-        so_far = [_by_document(so_far + [arrays[:-1] for arrays in batch])]
-    identities, *sums = so_far[0]
-    named = zip(("n_tokens", "n_known", "base_score", "score"), sums, strict=True)
-    yield {"identity": identities} | {name: column.view("f8") for name, column in named}
+def _own_mass(prior: Prior, bigrams: Rows, means: Rows) -> dict:
+    """What is left of each bigram's count once its tables have given their discount to the parent."""
+    is_repeated = flat(bigrams, "is_repeated")
+    own = np.full(len(is_repeated), 1 - prior.discount)
+    own[is_repeated] = flat(bigrams, "customers") - prior.discount * flat(means, "tables")
+    return one_row(shard=bigrams["shard"][0].as_py(), keys=flat(bigrams, "keys"), own=own)
 
 
 @dataclass(frozen=True)
 class _Predictor:
-    """What a cell needs to know about the whole model in order to score its bigrams."""
+    """What a task needs to know about the whole model in order to score a block of texts."""
 
     sampling: Sampling
     samples: list[RootSample]
     train_tokens: int
     dishes: int
 
-    def score_cell(self, back: Route, _: int, inbox: Iterator[Parcel]) -> Iterator[Parcel]:
-        """Send each document's sums over a cell to the group that its id decides."""
-        if answers := list(self._answers(inbox)):
-            sums = _by_document(answers)
-            yield from back.deal(mix(sums[0].view(np.uint64)) % back.groups, sums)
-
-    def _answers(self, inbox: Iterator[Parcel]) -> Iterator[list[np.ndarray]]:
-        """Answer each request with sums for each of its documents. Arrays end with an entry for what is unknown."""
-        requests, parts = [], {}
-        for parcel in inbox:
-            if parcel.kind == "request":
-                *pairs, identities, owners, _ = parcel.arrays
-                firsts = _document_starts(owners)
-                requests.append([*pairs, firsts, identities[owners[firsts]]])
-            else:
-                parts[parcel.kind] = parcel.arrays
-
-        def part(kind: str, place: int) -> np.ndarray:
-            return np.append(parts[kind][place], 0) if kind in parts else np.zeros(1, np.int64)
-
+    def score_block(self, texts: Rows, values: Rows) -> dict:
+        block, values = Block(flat(texts, "tokens"), flat(texts, "codes")), values.sort_by("shard")
+        contexts, words, counts = block.codes[:-1], block.codes[1:], flat(values, "occurrences")
         prior, root = self.sampling.contexts, self.sampling.root
-        contexts, words = part("context vocabulary", 0)[:-1], part("word vocabulary", 0)[:-1]
-        bigrams = (part("bigrams", 0) * (len(words) + 1) + part("bigrams", 1))[:-1]
-        word_counts, masses = part("word vocabulary", 1), prior.strength + part("context vocabulary", 1)
-        base = np.log10((word_counts + _BASE_PSEUDOCOUNT) / (self.train_tokens + _BASE_PSEUDOCOUNT * self.dishes))
-
-        def in_root(sample: RootSample) -> np.ndarray:
-            seated = part(f"word root {sample.sweep}", 0) - root.discount * part(f"word root {sample.sweep}", 1)
-            return (seated + root.unseated_mass(sample.tables) / self.dishes) / (root.strength + sample.customers)
-
-        sweeps = [sample.sweep for sample in self.samples]
-        own = part("bigrams", 2) - prior.discount * sum(part(f"tables {sweep}", 0) for sweep in sweeps) / len(sweeps)
-        unseated = np.column_stack([prior.unseated_mass(part(f"context tables {sweep}", 0)) for sweep in sweeps])
-        parent = np.column_stack([in_root(sample) for sample in self.samples]) / len(sweeps)
-        parts.clear()
-
-        for own_contexts, context_index, own_words, word_index, firsts, identities in requests:
-            context, word = look_up(contexts, own_contexts)[context_index], look_up(words, own_words)[word_index]
-            keys, which = np.unique(context * (len(words) + 1) + word, return_inverse=True)
-            inherited = np.einsum("ts,ts->t", unseated.take(context, axis=0), parent.take(word, axis=0))
-            probability = (own[look_up(bigrams, keys)][which] + inherited) / masses[context]
-            by_token = np.array([np.ones(len(word)), word < len(words), base[word], np.log10(probability)])
-            yield [identities, *np.add.reduceat(by_token, firsts, axis=1).view("i8")]
+        mass = flat(values, "own")[np.unique(block.bigram_keys(), return_inverse=True)[1]]
+        for sample in self.samples:
+            in_root = flat(values, f"seated{sample.sweep}") + root.unseated_mass(sample.tables) / self.dishes
+            in_root /= (root.strength + sample.customers) * len(self.samples)
+            mass += prior.unseated_mass(flat(values, f"opened{sample.sweep}"))[contexts] * in_root[words]
+        base = np.log10((counts + _BASE_PSEUDOCOUNT) / (self.train_tokens + _BASE_PSEUDOCOUNT * self.dishes))
+
+        lengths = flat(texts, "lengths")
+        firsts = bounds_of(lengths)[:-1]
+        return {
+            "doc_id": pc.list_flatten(texts["doc_ids"]),
+            "n_tokens": lengths,
+            "n_known": np.add.reduceat((counts > 0)[words], firsts, dtype=np.int64),
+            "train_tokens": np.full(len(lengths), self.train_tokens),
+            "base_score": np.add.reduceat(base[words], firsts),
+            "score": np.add.reduceat(np.log10(mass / (prior.strength + counts)[contexts]), firsts),
+        }
+
+
+def _as_block(chunk: Rows) -> dict:
+    block, lengths = tokenized(chunk["text"])
+    size = pc.sum(pc.binary_length(chunk["text"])).as_py() + len(chunk)
+    return one_row(size=size, doc_ids=chunk["doc_id"], lengths=lengths, **block._asdict())
+
+
+def _bigrams_in(texts: Rows) -> np.ndarray:
+    keys = np.sort(Block(flat(texts, "tokens"), flat(texts, "codes")).bigram_keys())
+    return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A fitted model. `parts` is a stored table of parcels, each for the `axis` of a cell, a context or a word."""
+    """A fitted model: two stored tables in so many `shards`.
+
+    `bigrams` has each bigram's `own` mass. `tokens` has each token's `occurrences` and, for each sampled sweep, the
+    tables that it has `opened` as a context and the mass that it has `seated` in the root.
+    """
 
-    grid: Grid
-    parts: DataFrame
-    stripe_tokens: list[int]
+    shards: int
+    bigrams: DataFrame
+    tokens: DataFrame
     predictor: _Predictor
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, passes: int = 2) -> DataFrame:
         """Score every whole text. Other columns than `doc_id` and `text` are ignored.
 
         Returns `doc_id`, `n_tokens`, `n_known` (seen in training), `train_tokens`, `base_score`, `score` and
@@ -212,59 +184,72 @@ class PitmanYorModel:
         every count. A null or empty text is just the end token. Every row is scored on its own text alone, also a
         repeated row and one whose id is null or shared. An empty table stays empty.
 
-        Bigrams travel to their cells. A cell that would get more than its share, because the corpus is larger than the
-        training set or because of a very common token, is served by several copies.
+        Each block of texts fetches the values of its distinct tokens and bigrams, and is then scored in one task. Each
+        of the `passes` takes its share of the blocks: more passes need less scratch disk.
         """
-        texts = documents.select("doc_id", F.xxhash64("doc_id", whole_text()).alias("identity"), "text")
-        size, origin = _text_bytes().alias("size"), F.spark_partition_id().alias("origin")
-        rows = store(texts.select(F.col("doc_id").cast("bigint"), "identity", size, origin))
-        sums = self._sums(texts.drop("doc_id"), rows.agg(F.sum("size")).first()[0] or 0)
-        copies = F.col("count")
-        scores = sums.join(rows.groupBy("identity").count().hint("merge"), "identity").select(
-            "identity",
-            *[quotient(F.col(name), copies).alias(name) for name in ("n_tokens", "n_known")],
-            *[(F.col(name) / copies).alias(name) for name in ("base_score", "score")],
-        )
-        return salted_join(rows.hint("merge"), store(scores).hint("merge"), ["identity"], spread_by="origin").select(
-            "doc_id",
-            "n_tokens",
-            "n_known",
-            F.lit(self.predictor.train_tokens).cast("bigint").alias("train_tokens"),
-            "base_score",
-            "score",
-            F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
-        )
-
-    def _sums(self, texts: DataFrame, text_bytes: int) -> DataFrame:
-        """Add up the counts and log probabilities of all tokens of each `identity`."""
-        grid, side, train_tokens = self.grid, self.grid.side, self.predictor.train_tokens
-        sampling = self.predictor.sampling
-        load = max(round(text_bytes / side**2 / sampling.cell_bytes), 1)
-        heat = np.array([max(round(side * tokens / max(train_tokens, 1)), 1) for tokens in self.stripe_tokens])
-        out = Route("request", load * (side * int(heat.max())) ** 2, sampling.fan_out, coded=3)
-        back = Route("sums", load * side**2, sampling.fan_out)
-
-        def request(chunk: pa.RecordBatch) -> dict:
-            # In this order the tokens' owners ascend within every parcel, which makes them compress well.
-            chunk = chunk.sort_by("identity")
-            stream, lengths = token_stream(chunk["text"])
-            heats, identities = heat[stream % side], np.repeat(chunk["identity"].to_numpy(), lengths)
-            copy = identities % (load * heats[:-1] * heats[1:])
-            entries = [stream[:-1], stream[1:], identities]
-            return as_rows(out.deal(grid.cells(*entries[:2]) + side**2 * copy, entries))
-
-        requests = out.forward(map_chunks(texts, request, PARCEL_COLUMNS, BLOCK_BYTES))
-        sums = back.forward(relay([requests, self._copies(load, heat)], partial(self.predictor.score_cell, back)))
-        return receive([sums], _finish_lane, _SUM_COLUMNS)
-
-    def _copies(self, load: int, heat: np.ndarray) -> DataFrame:
-        """The parts that each cell needs, once for each of its copies: `load` times the `heat` of both its stripes."""
-        grid, cell, heats = self.grid, F.col("to"), F.lit(heat.tolist()).cast("array<bigint>")
-        on = {axis: self.parts.where(F.col("axis") == axis).drop("axis") for axis in ("cell", "context", "word")}
-        parts = union_all([on["cell"], grid.spread(on["context"], "context"), grid.spread(on["word"], "word")])
-        copies = load * heats[F.floor(cell / grid.side).cast("int")] * heats[(cell % grid.side).cast("int")]
-        copied = parts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return copied.withColumn("to", cell + grid.side**2 * F.col("copy")).drop("copy")
+        folders = [scratch_folder(documents.sparkSession) for _ in range(passes)]
+        with temporary_results():
+            texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+            blocks = map_chunks(texts, _as_block, _BLOCK_COLUMNS, BLOCK_BYTES)
+            blocks = store_arrays(blocks.withColumn("block", F.monotonically_increasing_id()))
+            text_bytes = blocks.agg(F.sum("size")).first()[0] or 1
+            copies = math.ceil(text_bytes / passes / self.shards / self.predictor.sampling.shard_bytes)
+            share = F.pmod(F.xxhash64("block"), F.lit(passes))
+            return union_all(self._scored(blocks.where(share == n), copies, folders[n]) for n in range(passes))
+
+    def _scored(self, blocks: DataFrame, copies: int, folder: str) -> DataFrame:
+        with temporary_results():
+            pairs, singles = blocks.select("block", "tokens", "codes"), blocks.select("block", "tokens")
+            of_bigrams = store_arrays(values_for(pairs, _bigrams_in, self.bigrams, self.shards, copies))
+            of_tokens = values_for(singles, partial(flat, name="tokens"), self.tokens, self.shards, copies)
+            sides = [blocks, union_all([of_bigrams, of_tokens])]
+            scores = each_group(["block"], sides, self.predictor.score_block, _SCORE_COLUMNS)
+            return store(scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens"))), folder)
+
+
+@dataclass(frozen=True)
+class _Sampler:
+    """The counts that the sweeps work on. Each shard of the `repeated` bigrams is a `block` that needs its `keys`."""
+
+    sampling: Sampling
+    shards: int
+    repeated: DataFrame
+    vocabulary: DataFrame
+    dishes: int
+
+    def seat_contexts(self, before: RootSample, root: DataFrame | None) -> DataFrame:
+        rates = empty_frame(self.repeated.sparkSession, f"block bigint, {_RATE_COLUMNS}")
+        if root is not None:
+            wanting, held = self.repeated.select("block", "keys"), root.select("shard", "keys", "openings", "dishes")
+            rates = values_for(wanting, partial(flat, name="keys"), held, self.shards)
+        kernel = partial(_seat_contexts, self.sampling, before)
+        return each_group(["block"], [self.repeated, rates], kernel, f"{_REPORT_COLUMNS}, tables array<bigint>")
+
+    def seat_root(self, before: RootSample, contexts: DataFrame) -> DataFrame:
+        def report(row: Rows, shards: int = self.shards) -> dict:
+            return by_shard(shards, flat(row, "keys"), opened=flat(row, "opened"), sent=flat(row, "sent"))
+
+        reports = each_row(contexts.drop("tables"), report, _REPORT_COLUMNS)
+        kernel = partial(_seat_root, self.sampling, self.dishes, before)
+        return each_group(["shard"], [self.vocabulary, reports], kernel, _ROOT_COLUMNS)
+
+    def run(self) -> tuple[list[RootSample], DataFrame, DataFrame]:
+        """The sampled sweeps' totals, the tokens with their state in each, and the repeated bigrams' mean tables."""
+        state, root = RootSample(-1, 0, self.dishes - 1), None
+        samples, tokens, tables = [], self.vocabulary.select("shard", "keys", "occurrences"), []
+        for sweep in range(self.sampling.burn_in + self.sampling.samples + 1):
+            is_sample = sweep > self.sampling.burn_in
+            contexts = self.seat_contexts(state, root)
+            contexts = store_arrays(contexts) if is_sample else contexts
+            root = store_arrays(self.seat_root(state, contexts))
+            state = RootSample(sweep, *root.agg(F.sum("customers"), F.sum("tables")).fillna(0).first())
+            if is_sample:
+                samples.append(state)
+                tables.append(contexts.select("shard", "tables"))
+                kept = root.select("shard", *[F.col(name).alias(f"{name}{sweep}") for name in ("opened", "seated")])
+                tokens = tokens.join(kept.hint("merge"), "shard")
+        means = each_group(["shard"], [union_all(tables)], _mean_tables, "shard bigint, tables array<double>")
+        return samples, tokens, means
 
 
 def fit_pitman_yor(documents: DataFrame, sampling: Sampling = Sampling()) -> PitmanYorModel:
@@ -273,27 +258,22 @@ def fit_pitman_yor(documents: DataFrame, sampling: Sampling = Sampling()) -> Pit
     Repeated rows count as often as they occur. The same texts and seed give the same model however the input is
     partitioned. A model of an empty table knows only the unknown word, and gives every text the probability 1.
     """
-    text_bytes = documents.agg(F.sum(_text_bytes())).first()[0] or 0
-    grid = Grid(max(math.ceil(math.sqrt(text_bytes / sampling.cell_bytes)), 1))
-    folder = scratch_folder(documents.sparkSession)
+    spark = documents.sparkSession
+    text_bytes = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0] or 1
+    shards = math.ceil(text_bytes / sampling.shard_bytes)
+    bigram_folder, token_folder = scratch_folder(spark), scratch_folder(spark)
     with temporary_results():
-        stripes, bigrams = grid.count(documents, sampling.fan_out)
-        vocabulary = of_kind(stripes, "vocabulary")
-        sizes = totals(stripes, grid.side)
-        train_tokens, distinct = sizes.sum(axis=0).tolist()
-        parts = {"cell": [bigrams], "context": [vocabulary], "word": [vocabulary]}
-        state, rates, samples = RootSample(-1, 0, distinct), [], []
-        for sweep in range(sampling.burn_in + sampling.samples + 1):
-            is_sample = sweep > sampling.burn_in
-            seated = relay([bigrams, *rates], partial(_seat_contexts, sampling, grid, state))
-            seated = store(seated) if is_sample else seated
-            root = store(relay([of_kind(seated, "opened", "sent")], partial(_seat_root, sampling, distinct + 1, state)))
-            state = RootSample(sweep, *totals(root, grid.side).sum(axis=0).tolist())
-            rates = [grid.spread(of_kind(root, "openings"), "context"), grid.spread(of_kind(root, "dishes"), "word")]
-            if is_sample:
-                samples.append(state)
-                parts["cell"].append(of_kind(seated, f"tables {sweep}"))
-                parts["context"].append(of_kind(root, f"tables {sweep}"))
-                parts["word"].append(of_kind(root, f"root {sweep}"))
-        stored = store(union_all(union_all(own).withColumn("axis", F.lit(axis)) for axis, own in parts.items()), folder)
-    return PitmanYorModel(grid, stored, sizes[:, 0].tolist(), _Predictor(sampling, samples, train_tokens, distinct + 1))
+        counted, mean_folder = store_arrays(count_bigrams(documents, shards)), scratch_folder(spark)
+        with temporary_results():
+            vocabulary = store_arrays(count_tokens(counted, shards))
+            sizes = F.sum(total("occurrences", "bigint")), F.sum(F.size("occurrences"))
+            train_tokens, distinct = vocabulary.agg(*sizes).toDF("all", "distinct").fillna(0).first()
+            named = F.col("shard").alias("block"), F.col("repeated_tokens").alias("keys")
+            repeated = counted.select(*named, "contexts", "words", "customers")
+            samples, tokens, means = _Sampler(sampling, shards, repeated, vocabulary, distinct + 1).run()
+            tokens, means = store_arrays(tokens, token_folder), store_arrays(means, mean_folder)
+        sides = [counted.select("shard", "keys", "is_repeated", "customers"), means]
+        columns = "shard bigint, keys array<bigint>, own array<double>"
+        bigrams = each_group(["shard"], sides, partial(_own_mass, sampling.contexts), columns)
+        bigrams = store_arrays(bigrams, bigram_folder)
+    return PitmanYorModel(shards, bigrams, tokens, _Predictor(sampling, samples, train_tokens, distinct + 1))

@@ -84,7 +84,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def store(rows: DataFrame, folder: str | None = None, **options: int | bool) -> DataFrame:
     """Compute a DataFrame once, into shared scratch space or an empty `folder`, and return a scan of the result.
 
     The result outlives any executor. It is compressed, and the shuffles that led to it no longer take up disk.
@@ -92,7 +92,7 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark)
     with releasing_shuffles(spark):
-        rows.write.mode("append").options(**PARQUET_OPTIONS).parquet(folder)
+        rows.write.mode("append").options(**PARQUET_OPTIONS, **options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -92,7 +92,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return fit_pitman_yor(corpus(spark, numbered(training)), Sampling(cell_bytes=600, fan_out=4))
+    return fit_pitman_yor(corpus(spark, numbered(training)), Sampling(shard_bytes=600))
 
 
 @pytest.mark.parametrize(
@@ -135,7 +135,7 @@ def test_the_predictions_after_a_word_add_up_to_one(spark, training, model):
     scored = values_of(model.score(corpus(spark, numbered(texts)).repartition(4)), "doc_id", "score")
     shortest, single, double = np.split(10 ** np.array(scored)[:, 1], [1, 1 + len(words)])
     steps = double.reshape(len(words), -1) / single[:, None]
-    assert model.grid.side == 3
+    assert model.shards == 8
     assert shortest[0] + single @ np.linalg.inv(np.eye(len(words)) - steps).sum(axis=1) == pytest.approx(1)
 
 
