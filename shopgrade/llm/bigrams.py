@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shopgrade.llm.key_ranges import Rows, by_shard, each_group, each_row, flat, one_row
+from shopgrade.llm.key_ranges import Rows, by_shard, each_group, each_row, flat, one_row, shard_of
 from shopgrade.llm.runtime import map_chunks
 from shopgrade.llm.words import GOLDEN, mix, word_hashes
 
@@ -63,25 +63,21 @@ def _indexed(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, places.astype(np.int32)[encoded.indices.to_numpy()]
 
 
-def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys, and where each distinct key starts in it."""
-    order = np.argsort(keys)
-    return order, np.flatnonzero(np.append(True, np.diff(keys[order])))
-
-
 def _tally(shards: int, chunk: Rows) -> dict:
-    block, _ = tokenized(chunk["text"])
-    keys = block.bigram_keys()
-    order, firsts = _runs(keys)
-    at = order[firsts]
-    pairs = {"contexts": block.tokens[block.codes[at]], "words": block.tokens[block.codes[at + 1]]}
-    return by_shard(shards, keys[at], counts=np.diff(firsts, append=len(keys)).astype(np.int32), **pairs)
+    """A block's distinct bigrams. Within a shard they stay in the order of their contexts, which compresses well."""
+    (tokens, codes), _ = tokenized(chunk["text"])
+    pairs, counts = np.unique(codes[:-1].astype(np.int64) << 32 | codes[1:], return_counts=True)
+    contexts, words = tokens[pairs >> 32], tokens[pairs & 0xFFFFFFFF]
+    keys = _pair_keys(contexts, words)
+    order = np.argsort(shard_of(keys, shards), kind="stable")
+    return by_shard(shards, keys[order], contexts=contexts[order], words=words[order], counts=counts[order])
 
 
 def _merge_bigrams(tallies: Rows) -> dict:
     contexts, words = flat(tallies, "contexts"), flat(tallies, "words")
     keys = _pair_keys(contexts, words)
-    order, firsts = _runs(keys)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.append(True, np.diff(keys[order])))
     at, counts = order[firsts], np.add.reduceat(flat(tallies, "counts")[order], firsts, dtype=np.int64)
     tokens, places = _indexed(np.concatenate([contexts[at], words[at]]))
     (contexts, words), is_repeated = places.reshape(2, -1), counts > 1

@@ -35,9 +35,14 @@ def one_row(**values: np.ndarray | pa.Array | int) -> dict:
     }
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Each key's shard, in the narrowest type, which sorts fastest. Shards ascend with the keys."""
+    return (((keys >> 33) + 2**30) * shards >> 31).astype(np.min_scalar_type(-shards))
+
+
 def by_shard(shards: int, keys: np.ndarray, **values: np.ndarray) -> dict:
-    """The columns of a row for each shard that any of the sorted keys lies in."""
-    shard = ((keys >> 33) + 2**30) * shards >> 31
+    """The columns of a row for each shard that any of the keys lies in. They must be in the order of their shards."""
+    shard = shard_of(keys, shards)
     bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
     arrays = {name: pa.ListArray.from_arrays(bounds, array) for name, array in ({"keys": keys} | values).items()}
     return {"shard": shard[bounds[:-1]]} | arrays

@@ -176,7 +176,7 @@ class PitmanYorModel:
     tokens: DataFrame
     predictor: _Predictor
 
-    def score(self, documents: DataFrame, passes: int = 2) -> DataFrame:
+    def score(self, documents: DataFrame, passes: int = 3) -> DataFrame:
         """Score every whole text. Other columns than `doc_id` and `text` are ignored.
 
         Returns `doc_id`, `n_tokens`, `n_known` (seen in training), `train_tokens`, `base_score`, `score` and
@@ -194,7 +194,8 @@ class PitmanYorModel:
             blocks = store_arrays(blocks.withColumn("block", F.monotonically_increasing_id()))
             text_bytes = blocks.agg(F.sum("size")).first()[0] or 1
             copies = math.ceil(text_bytes / passes / self.shards / self.predictor.sampling.shard_bytes)
-            share = F.pmod(F.xxhash64("block"), F.lit(passes))
+            # A block's number is that of its task, in the upper bits, and its place in the task.
+            share = (F.shiftright("block", 33) + F.col("block") % 2**33) % passes
             return union_all(self._scored(blocks.where(share == n), copies, folders[n]) for n in range(passes))
 
     def _scored(self, blocks: DataFrame, copies: int, folder: str) -> DataFrame:
