@@ -27,7 +27,7 @@ def _stale_dates(current: DataFrame, published: DataFrame, table: GoldTable) ->
     checksum = F.xxhash64(*[part for name in table.column_names for part in (F.isnull(name), F.col(name))])
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        day = table.partitioning.value(rows).alias("day")
+        day = table.partitioning.value(rows).cast("string").alias("day")
         return rows.select(day, F.lit(sign).alias("sign"), (checksum.cast("decimal(20, 0)") * sign).alias("checksum"))
 
     differs = (F.sum("sign") != 0) | (F.sum("checksum") != 0)

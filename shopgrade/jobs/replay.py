@@ -34,6 +34,8 @@ def replay_quarantine(spark: SparkSession, gold_path: str, quarantine_path: str
     """
     gold, entry = StoredGold(spark, gold_path), SNAPSHOT_QUARANTINE.key
     quarantine = KeyedTable(spark, quarantine_path, SNAPSHOT_QUARANTINE) if quarantine_path else gold.quarantine()
+    if not quarantine.exists():
+        raise FileNotFoundError(f"There is no quarantine in {quarantine_path or gold_path}")
     held, tables = quarantine.read(), gold.as_created(GOLD_TABLES)
     is_repairable = F.col("reason").isin(*REPAIRABLE_REASONS)
     repaired = repair_bodies(held.where(is_repairable)).withColumnRenamed("reason", "first_reason")

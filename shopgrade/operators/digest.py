@@ -141,7 +141,7 @@ def digest_newest(objects: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
 
     The key columns tell which files are rich in their folders' newest versions, and those are parsed whole. From the
     other files only the versions are taken that are newer than the best one accepted so far, and only the files that
-    hold such versions are opened.
+    hold such versions are opened. A store of one file, or one that doesn't name its files, is parsed whole.
     """
     source, generation = ["client_key", "folder"], F.col("generation")
     if FILE_ID not in objects.columns or len(input_files(objects)) == 1:

@@ -10,7 +10,6 @@ import json
 import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
-from datetime import date
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,8 +25,9 @@ from shopgrade.storage.scratch import materialize
 _DEFINITION = "_table.json"
 _BATCH = "batch="
 
-# The number of rows on each date. A table without dates has them all under None.
-RowCounts = Mapping[date | None, int]
+# The number of rows on each date. Dates are text, since Python has none beyond the years 1 to 9999. A table without
+# dates has all its rows under None.
+RowCounts = Mapping[str | None, int]
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Partitioning:
             day = utc_day(day)
         return month_of(day) if self.monthly else day
 
-    def within(self, dates: Collection[date | None]) -> Column:
+    def within(self, dates: Collection[str | None]) -> Column:
         """Whether a stored row lies in the folder of one of the dates."""
         listed = ", ".join(f"DATE '{day}'" for day in dates if day is not None)
         return F.expr(f"{self.column} IN ({listed or 'NULL'})") | (F.isnull(self.column) & F.lit(None in dates))
@@ -77,7 +77,7 @@ class TableSpec:
     def count_by_date(self, rows: DataFrame) -> RowCounts:
         """Count rows by their folder. The calendar bounds the size of the result."""
         day = self.partitioning.value(rows) if self.partitioning else F.lit(None)
-        return dict(rows.groupBy(day.alias("day")).count().collect())
+        return dict(rows.groupBy(day.cast("string").alias("day")).count().collect())
 
     def write(self, rows: DataFrame, counts: RowCounts, path: str, mode: str, *precedence: Column) -> None:
         """Write the greatest row of each key by `precedence`, or any, given at most how many rows each date has.
@@ -178,7 +178,7 @@ class _BatchTable:
     def _batches(self) -> list[int]:
         return sorted({int(name.removeprefix(_BATCH)) for name in self._root.names(_BATCH)} - {0})
 
-    def _scan(self, dates: Collection[date | None] | None = None) -> DataFrame:
+    def _scan(self, dates: Collection[str | None] | None = None) -> DataFrame:
         extra = {"deleted": "boolean", "batch": "bigint"} | self._folder_types
         columns = ", ".join([self.spec.columns, *(f"{name} {kind}" for name, kind in extra.items())])
         paths = [f"{self._root}/{_BATCH}{number}" for number in self._batches()]

@@ -104,3 +104,9 @@ def test_without_variance_there_are_no_components(spark, tmp_path, rows):
 def test_the_sample_embeddings_are_whitened_as_by_a_dense_decomposition(spark, data_dir):
     expected = expected_whitening(table_rows(data_dir, "embeddings"))
     assert_table_holds(whitened_embeddings(spark, data_dir).toArrow(), expected)
+
+
+def test_entries_beyond_64_bits_saturate_and_drown_the_other_components(spark, tmp_path):
+    rows = [*random_rows(9, 3), {"vec_id": 9, "embedding": [3e38, -1e308, 0.0]}]
+    result = whitened_embeddings(spark, write_embeddings(tmp_path, rows)).where("vec_id = 9").collect()
+    assert [(row["deviation"], abs(row["whitened"])) for row in result] == [(None, pytest.approx(3))]

@@ -122,6 +122,14 @@ def test_other_readers_see_the_current_rows_by_name_or_by_plain_sql(spark, table
     assert values_of(reader.table(name)) == sorted(elsewhere.fetchall()) == [("a", MONDAY, 4), ("b", TUESDAY, 2)]
 
 
+def test_instants_beyond_the_years_of_python_are_stored_like_any_other(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TableSpec("at timestamp, value int", ("at",), Partitioning("day", "at")))
+    instants = frame(spark, "at string", [("9999-12-31T23:00:00-05:00",), ("0001-01-01T00:00:00+05:00",)])
+    for value in (1, 3, 2):
+        table.upsert(instants.withColumn("value", F.lit(value)), precedence=[F.col("value")])
+    assert values_of(table.read(), "value") == [(3,), (3,)]
+
+
 def test_a_copy_holds_only_the_current_rows(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "old"), SPEC)
     for value in range(3):

@@ -180,3 +180,26 @@ def test_the_web_rollup_follows_added_rewritten_and_removed_files(spark, tmp_pat
     deliver("first", ("a", "20240110"))
     (daily / "march.parquet").unlink()
     assert_current()
+
+
+def test_the_command_line_chains_the_upkeep_jobs(spark, tmp_path):
+    def run(command):
+        output = tmp_path / "reports" / command.split()[0]
+        main([*command.replace("@", f"{tmp_path}/").split(), "--output", str(output)])
+        return spark.read.parquet(str(output))
+
+    upload(tmp_path, "c1", "ga", WEB)
+    upload(tmp_path, "c1", "tiendanube", sale("2024-01-10", 1))
+    assert run("archive --object-tree @store --to @versions").count() == 2
+    write_file(tmp_path / "daily", "none", [], "ga_daily")
+    assert run("fill-web --object-table @versions --web-daily @daily --to @days").count() == 3
+    assert values_of(run("roll-up-web --web-daily @days --to @months"), "sessions") == [(1000,), (2000,)]
+
+    run("transform --object-table @versions --gold @gold --platform tn")
+    write_file(tmp_path / "faulty", "sales", [sales("c1", 1_000_000)])
+    scoring = "--gold @gold --scores @scores --as-of 2024-03-15 --web-daily @months/totals"
+    retracted = run(f"retract --versions @faulty --object-table @versions {scoring}")
+    assert values_of(retracted, "rows_removed", "status") == [(1, "scored")]
+    assert run("copy --table @gold/tn_sales_monthly --to @copied").isEmpty()
+    states = run("register --database upkeep --gold @gold --cursor @cursor --scores @scores")
+    assert values_of(states) == [("c1", 0, 0, None, "", retracted.first()["score"])]
