@@ -13,20 +13,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from shopgrade.llm.key_ranges import Rows, by_shard, each_group, each_row, flat, one_row, shard_of
-from shopgrade.llm.runtime import map_chunks
+from shopgrade.llm.key_ranges import (
+    FLAGS,
+    INTS,
+    LONGS,
+    Rows,
+    by_shard,
+    each_block,
+    each_group,
+    each_row,
+    flat,
+    one_row,
+    shard_of,
+)
 from shopgrade.llm.words import GOLDEN, mix, word_hashes
 
-BLOCK_BYTES = 2**23
-
 _END = 0
 _TEXTS_PER_SLICE = 256
 
 _TOKEN_SUMS = ("occurrences", "opened", "sent")
-_VOCABULARY_COLUMNS = "shard bigint, " + ", ".join(f"{name} array<bigint>" for name in ("keys", *_TOKEN_SUMS))
+_VOCABULARY_COLUMNS = "shard bigint, " + ", ".join(f"{name} {LONGS}" for name in ("keys", *_TOKEN_SUMS))
 _BIGRAM_COLUMNS = (
-    f"{_VOCABULARY_COLUMNS}, is_repeated array<boolean>, tokens array<bigint>, "
-    "repeated_tokens array<bigint>, contexts array<int>, words array<int>, customers array<bigint>"
+    f"{_VOCABULARY_COLUMNS}, is_repeated {FLAGS}, tokens {LONGS}, "
+    f"repeated_tokens {LONGS}, contexts {INTS}, words {INTS}, customers {LONGS}"
 )
 
 
@@ -104,13 +113,16 @@ def count_bigrams(documents: DataFrame, shards: int) -> DataFrame:
     others are only totalled: each of all the shard's `tokens` has its `occurrences`, and how many bigrams that occur
     once it has `opened` as their context and `sent` as their word.
     """
-    columns = "shard bigint, contexts array<bigint>, words array<bigint>, counts array<int>"
-    tallies = map_chunks(documents.select("text"), partial(_tally, shards), columns, BLOCK_BYTES)
+    columns = f"shard bigint, contexts {LONGS}, words {LONGS}, counts {INTS}"
+    tallies = each_block(documents.select("text"), partial(_tally, shards), columns)
     return each_group(["shard"], [tallies], _merge_bigrams, _BIGRAM_COLUMNS)
 
 
 def count_tokens(bigrams: DataFrame, shards: int) -> DataFrame:
-    """A row for each `shard` of the tokens: their `keys`, and their `occurrences`, `opened` and `sent` in all."""
+    """A row for each `shard` of the tokens: their `keys`, and their `occurrences`, `opened` and `sent` in all.
+
+    `n_tokens` sums the shard's occurrences, and `n_distinct` counts its keys.
+    """
 
     def spread(row: Rows) -> dict:
         return by_shard(shards, flat(row, "tokens"), **{name: flat(row, name) for name in _TOKEN_SUMS})
@@ -118,7 +130,8 @@ def count_tokens(bigrams: DataFrame, shards: int) -> DataFrame:
     def merge(parts: Rows) -> dict:
         keys, places = _indexed(flat(parts, "keys"))
         sums = {name: np.bincount(places, flat(parts, name)) for name in _TOKEN_SUMS}
-        return one_row(shard=parts["shard"][0].as_py(), keys=keys, **sums)
+        sizes = {"n_tokens": flat(parts, "occurrences").sum(), "n_distinct": len(keys)}
+        return one_row(shard=parts["shard"][0].as_py(), keys=keys, **sums, **sizes)
 
     parts = each_row(bigrams.select("tokens", *_TOKEN_SUMS), spread, _VOCABULARY_COLUMNS)
-    return each_group(["shard"], [parts], merge, _VOCABULARY_COLUMNS)
+    return each_group(["shard"], [parts], merge, f"{_VOCABULARY_COLUMNS}, n_tokens bigint, n_distinct bigint")

@@ -1,7 +1,7 @@
 """Values for billions of hashed keys, held as arrays so that NumPy works on them and Spark moves few rows.
 
 The range of 64-bit hashes is cut evenly into *shards*. A table has a row for each `shard`, with its sorted `keys` and
-an array for each kind of value. Everything is a typed column, and meets through a plain `groupBy` or `cogroup`.
+an array for each kind of value. Rows meet through a plain `groupBy` or `cogroup`.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,19 +12,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.llm.runtime import arrow_schema, store
-from shopgrade.llm.words import look_up
+from shopgrade.llm.runtime import arrow_schema, map_chunks, store
+from shopgrade.llm.words import look_up, text_bytes
 from shopgrade.storage.tasks import ship_library
 
 Rows = pa.Table | pa.RecordBatch
 
+# Column types for long arrays: their bytes, under the name of their NumPy type. Spark copies those whole, whereas it
+# converts an `array<...>` element by element on every way to or from Parquet and Python, which doubles the cost.
+LONGS, INTS, FLOATS, DOUBLES, FLAGS = (
+    f"struct<{name}: binary>" for name in ("int64", "int32", "float32", "float64", "int8")
+)
+
+_BLOCK_BYTES = 2**23
+
 # A row takes megabytes, so a reader must not fetch thousands of them at once.
 _ONE_ROW_AT_A_TIME = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
 
 
+def _unpacked(arrays: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of all arrays of a column, and the bounds of each array."""
+    element, packed = np.dtype(arrays.type[0].name), pc.struct_field(arrays, [0])
+    data, bounds = text_bytes(packed.combine_chunks() if isinstance(packed, pa.ChunkedArray) else packed)
+    return data.view(element), bounds // element.itemsize
+
+
+def _packed(arrays: pa.ListArray, kind: pa.StructType) -> pa.StructArray:
+    elements = arrays.values.to_numpy(zero_copy_only=False).astype(kind[0].name, copy=False)
+    bounds = pc.multiply_checked(arrays.offsets, pa.scalar(elements.itemsize, pa.int32()))
+    packed = pa.Array.from_buffers(pa.binary(), len(arrays), [None, bounds.buffers()[1], pa.py_buffer(elements)])
+    return pa.StructArray.from_arrays([packed], fields=list(kind))
+
+
 def flat(rows: Rows, name: str) -> np.ndarray:
     """The arrays of a column, end to end."""
-    return pc.list_flatten(rows[name]).to_numpy()
+    return _unpacked(rows[name])[0]
 
 
 def one_row(**values: np.ndarray | pa.Array | int) -> dict:
@@ -49,11 +71,22 @@ def by_shard(shards: int, keys: np.ndarray, **values: np.ndarray) -> dict:
 
 
 def _typed(values: dict, schema: pa.Schema) -> pa.Table:
-    return pa.table(values).select(schema.names).cast(schema)
+    packed = {own.name: _packed(values[own.name], own.type) for own in schema if pa.types.is_struct(own.type)}
+    return pa.table(values | packed).select(schema.names).cast(schema)
+
+
+def each_block(texts: DataFrame, kernel: Callable[[Rows], dict], columns: str) -> DataFrame:
+    """Turn each block of rows with a `text` into any number of rows, which `kernel` returns column by column."""
+    schema = arrow_schema(columns)
+
+    def typed(block: Rows) -> dict:
+        return dict(zip(schema.names, (own.combine_chunks() for own in _typed(kernel(block), schema)), strict=True))
+
+    return map_chunks(texts, typed, columns, _BLOCK_BYTES)
 
 
 def each_row(rows: DataFrame, kernel: Callable[[Rows], dict], columns: str) -> DataFrame:
-    """Turn each row into any number of rows, which `kernel` returns column by column."""
+    """Like `each_block`, for each single row."""
     ship_library(rows.sparkSession)
     schema = arrow_schema(columns)
 
@@ -66,7 +99,7 @@ def each_row(rows: DataFrame, kernel: Callable[[Rows], dict], columns: str) -> D
 
 
 def each_group(keys: list[str], sides: list[DataFrame], kernel: Callable[..., dict], columns: str) -> DataFrame:
-    """Like `each_row`, for the rows that one or two DataFrames have for each value of `keys`."""
+    """Like `each_block`, for the rows that one or two DataFrames have for each value of `keys`."""
     ship_library(sides[0].sparkSession)
     schema, (groups, *others) = arrow_schema(columns), [side.groupBy(keys) for side in sides]
     if others:
@@ -94,13 +127,13 @@ def values_for(
         return requests | {"block": np.full(len(requests["shard"]), block["block"][0].as_py())}
 
     def answer(requests: Rows, held: Rows) -> dict:
-        keys = requests["keys"].combine_chunks()
-        places = look_up(flat(held, "keys"), keys.values.to_numpy())
+        keys, bounds = _unpacked(requests["keys"])
+        places = look_up(flat(held, "keys"), keys)
         found = {name: np.append(flat(held, name), 0)[places] for name in value_types}
-        arrays = {name: pa.ListArray.from_arrays(keys.offsets, values) for name, values in found.items()}
+        arrays = {name: pa.ListArray.from_arrays(bounds, values) for name, values in found.items()}
         return {"block": requests["block"], "shard": requests["shard"]} | arrays
 
-    requests = each_row(blocks, ask, "block bigint, shard bigint, keys array<bigint>")
+    requests = each_row(blocks, ask, f"block bigint, shard bigint, keys {LONGS}")
     sides = [
         requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))),
         table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),

@@ -20,10 +20,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.arrays import total
-from shopgrade.llm.bigrams import BLOCK_BYTES, Block, count_bigrams, count_tokens, tokenized
-from shopgrade.llm.key_ranges import Rows, by_shard, each_group, each_row, flat, one_row, store_arrays, values_for
-from shopgrade.llm.runtime import map_chunks, store
+from shopgrade.llm.bigrams import Block, count_bigrams, count_tokens, tokenized
+from shopgrade.llm.key_ranges import (
+    DOUBLES,
+    FLOATS,
+    INTS,
+    LONGS,
+    Rows,
+    by_shard,
+    each_block,
+    each_group,
+    each_row,
+    flat,
+    one_row,
+    store_arrays,
+    values_for,
+)
+from shopgrade.llm.runtime import store
 from shopgrade.llm.seating import Prior
 from shopgrade.llm.words import bounds_of
 from shopgrade.operators.relational import empty_frame, union_all
@@ -31,13 +44,12 @@ from shopgrade.storage.scratch import scratch_folder, temporary_results
 
 _BASE_PSEUDOCOUNT = 0.1
 
-_REPORT_COLUMNS = "shard bigint, keys array<bigint>, opened array<bigint>, sent array<bigint>"
-_RATE_COLUMNS = "openings array<float>, dishes array<float>"
+_REPORT_COLUMNS = f"shard bigint, keys {LONGS}, opened {LONGS}, sent {LONGS}"
+_RATE_COLUMNS = f"openings {FLOATS}, dishes {FLOATS}"
 _ROOT_COLUMNS = (
-    f"shard bigint, keys array<bigint>, {_RATE_COLUMNS}, opened array<bigint>, seated array<double>, "
-    "customers bigint, tables bigint"
+    f"shard bigint, keys {LONGS}, {_RATE_COLUMNS}, opened {LONGS}, seated {DOUBLES}, customers bigint, tables bigint"
 )
-_BLOCK_COLUMNS = "size bigint, doc_ids array<bigint>, lengths array<bigint>, tokens array<bigint>, codes array<int>"
+_BLOCK_COLUMNS = f"size bigint, doc_ids array<bigint>, lengths {LONGS}, tokens {LONGS}, codes {INTS}"
 _SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -114,7 +126,7 @@ def _mean_tables(samples: Rows) -> dict:
 
 def _own_mass(prior: Prior, bigrams: Rows, means: Rows) -> dict:
     """What is left of each bigram's count once its tables have given their discount to the parent."""
-    is_repeated = flat(bigrams, "is_repeated")
+    is_repeated = flat(bigrams, "is_repeated") > 0
     own = np.full(len(is_repeated), 1 - prior.discount)
     own[is_repeated] = flat(bigrams, "customers") - prior.discount * flat(means, "tables")
     return one_row(shard=bigrams["shard"][0].as_py(), keys=flat(bigrams, "keys"), own=own)
@@ -190,7 +202,7 @@ class PitmanYorModel:
         folders = [scratch_folder(documents.sparkSession) for _ in range(passes)]
         with temporary_results():
             texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-            blocks = map_chunks(texts, _as_block, _BLOCK_COLUMNS, BLOCK_BYTES)
+            blocks = each_block(texts, _as_block, _BLOCK_COLUMNS)
             blocks = store_arrays(blocks.withColumn("block", F.monotonically_increasing_id()))
             text_bytes = blocks.agg(F.sum("size")).first()[0] or 1
             copies = math.ceil(text_bytes / passes / self.shards / self.predictor.sampling.shard_bytes)
@@ -224,32 +236,39 @@ class _Sampler:
             wanting, held = self.repeated.select("block", "keys"), root.select("shard", "keys", "openings", "dishes")
             rates = values_for(wanting, partial(flat, name="keys"), held, self.shards)
         kernel = partial(_seat_contexts, self.sampling, before)
-        return each_group(["block"], [self.repeated, rates], kernel, f"{_REPORT_COLUMNS}, tables array<bigint>")
+        return each_group(["block"], [self.repeated, rates], kernel, f"{_REPORT_COLUMNS}, tables {LONGS}")
 
-    def seat_root(self, before: RootSample, contexts: DataFrame) -> DataFrame:
+    def seat_root(
+        self, before: RootSample, contexts: DataFrame, folder: str | None = None
+    ) -> tuple[RootSample, DataFrame]:
         def report(row: Rows, shards: int = self.shards) -> dict:
             return by_shard(shards, flat(row, "keys"), opened=flat(row, "opened"), sent=flat(row, "sent"))
 
         reports = each_row(contexts.drop("tables"), report, _REPORT_COLUMNS)
         kernel = partial(_seat_root, self.sampling, self.dishes, before)
-        return each_group(["shard"], [self.vocabulary, reports], kernel, _ROOT_COLUMNS)
+        root = store_arrays(each_group(["shard"], [self.vocabulary, reports], kernel, _ROOT_COLUMNS), folder)
+        return RootSample(before.sweep + 1, *root.agg(F.sum("customers"), F.sum("tables")).fillna(0).first()), root
+
+    def burn_in(self) -> tuple[RootSample, DataFrame]:
+        """The first seating and the sweeps to discard, of which only the last root stays on disk."""
+        state, root, folder = RootSample(-1, 0, self.dishes - 1), None, scratch_folder(self.repeated.sparkSession)
+        with temporary_results():
+            for _ in range(self.sampling.burn_in):
+                state, root = self.seat_root(state, self.seat_contexts(state, root))
+            return self.seat_root(state, self.seat_contexts(state, root), folder)
 
     def run(self) -> tuple[list[RootSample], DataFrame, DataFrame]:
         """The sampled sweeps' totals, the tokens with their state in each, and the repeated bigrams' mean tables."""
-        state, root = RootSample(-1, 0, self.dishes - 1), None
+        state, root = self.burn_in()
         samples, tokens, tables = [], self.vocabulary.select("shard", "keys", "occurrences"), []
-        for sweep in range(self.sampling.burn_in + self.sampling.samples + 1):
-            is_sample = sweep > self.sampling.burn_in
-            contexts = self.seat_contexts(state, root)
-            contexts = store_arrays(contexts) if is_sample else contexts
-            root = store_arrays(self.seat_root(state, contexts))
-            state = RootSample(sweep, *root.agg(F.sum("customers"), F.sum("tables")).fillna(0).first())
-            if is_sample:
-                samples.append(state)
-                tables.append(contexts.select("shard", "tables"))
-                kept = root.select("shard", *[F.col(name).alias(f"{name}{sweep}") for name in ("opened", "seated")])
-                tokens = tokens.join(kept.hint("merge"), "shard")
-        means = each_group(["shard"], [union_all(tables)], _mean_tables, "shard bigint, tables array<double>")
+        for _ in range(self.sampling.samples):
+            contexts = store_arrays(self.seat_contexts(state, root))
+            state, root = self.seat_root(state, contexts)
+            samples.append(state)
+            tables.append(contexts.select("shard", "tables"))
+            kept = root.select("shard", *[F.col(name).alias(f"{name}{state.sweep}") for name in ("opened", "seated")])
+            tokens = tokens.join(kept.hint("merge"), "shard")
+        means = each_group(["shard"], [union_all(tables)], _mean_tables, f"shard bigint, tables {DOUBLES}")
         return samples, tokens, means
 
 
@@ -267,14 +286,13 @@ def fit_pitman_yor(documents: DataFrame, sampling: Sampling = Sampling()) -> Pit
         counted, mean_folder = store_arrays(count_bigrams(documents, shards)), scratch_folder(spark)
         with temporary_results():
             vocabulary = store_arrays(count_tokens(counted, shards))
-            sizes = F.sum(total("occurrences", "bigint")), F.sum(F.size("occurrences"))
-            train_tokens, distinct = vocabulary.agg(*sizes).toDF("all", "distinct").fillna(0).first()
+            train_tokens, distinct = vocabulary.agg(F.sum("n_tokens"), F.sum("n_distinct")).fillna(0).first()
             named = F.col("shard").alias("block"), F.col("repeated_tokens").alias("keys")
             repeated = counted.select(*named, "contexts", "words", "customers")
             samples, tokens, means = _Sampler(sampling, shards, repeated, vocabulary, distinct + 1).run()
             tokens, means = store_arrays(tokens, token_folder), store_arrays(means, mean_folder)
         sides = [counted.select("shard", "keys", "is_repeated", "customers"), means]
-        columns = "shard bigint, keys array<bigint>, own array<double>"
+        columns = f"shard bigint, keys {LONGS}, own {DOUBLES}"
         bigrams = each_group(["shard"], sides, partial(_own_mass, sampling.contexts), columns)
         bigrams = store_arrays(bigrams, bigram_folder)
     return PitmanYorModel(shards, bigrams, tokens, _Predictor(sampling, samples, train_tokens, distinct + 1))
