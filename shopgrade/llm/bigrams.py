@@ -23,6 +23,7 @@ from shopgrade.llm.key_ranges import (
     each_group,
     each_row,
     flat,
+    hash_order,
     one_row,
     shard_of,
 )
@@ -85,12 +86,13 @@ def _tally(shards: int, chunk: Rows) -> dict:
 def _merge_bigrams(tallies: Rows) -> dict:
     contexts, words = flat(tallies, "contexts"), flat(tallies, "words")
     keys = _pair_keys(contexts, words)
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(np.append(True, np.diff(keys[order])))
+    order, firsts = hash_order(keys)
     at, counts = order[firsts], np.add.reduceat(flat(tallies, "counts")[order], firsts, dtype=np.int64)
     tokens, places = _indexed(np.concatenate([contexts[at], words[at]]))
     (contexts, words), is_repeated = places.reshape(2, -1), counts > 1
-    repeated_tokens, places = _indexed(np.concatenate([contexts[is_repeated], words[is_repeated]]))
+    repeated = np.concatenate([contexts[is_repeated], words[is_repeated]])
+    in_repeated = np.bincount(repeated, minlength=len(tokens)) > 0
+    places = (np.cumsum(in_repeated) - 1)[repeated]
     return one_row(
         shard=tallies["shard"][0].as_py(),
         keys=keys[at],
@@ -99,7 +101,7 @@ def _merge_bigrams(tallies: Rows) -> dict:
         occurrences=np.bincount(words, counts, len(tokens)),
         opened=np.bincount(contexts[~is_repeated], minlength=len(tokens)),
         sent=np.bincount(words[~is_repeated], minlength=len(tokens)),
-        repeated_tokens=tokens[repeated_tokens],
+        repeated_tokens=tokens[in_repeated],
         contexts=places[: len(places) // 2],
         words=places[len(places) // 2 :],
         customers=counts[is_repeated],

@@ -29,6 +29,9 @@ _BLOCK_BYTES = 2**23
 # A row takes megabytes, so a reader must not fetch thousands of them at once.
 _ONE_ROW_AT_A_TIME = {"parquet.block.row.count.limit": 1, "parquet.enable.dictionary": False}
 
+# Most of the bytes are hashes, which no effort would compress.
+_LIGHT_COMPRESSION = {"parquet.compression.codec.zstd.level": 1}
+
 
 def _unpacked(arrays: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The elements of all arrays of a column, and the bounds of each array."""
@@ -57,6 +60,18 @@ def one_row(**values: np.ndarray | pa.Array | int) -> dict:
     }
 
 
+def hash_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hashes, and where each distinct one starts in it.
+
+    Sorting their upper bits together with their places is much faster than `argsort`, and leaves it next to no work.
+    """
+    bits = len(keys).bit_length()
+    rough = np.sort(keys >> bits << bits | np.arange(len(keys))) & (2**bits - 1)
+    nearly_sorted = keys[rough]
+    mended = np.argsort(nearly_sorted, kind="stable")
+    return rough[mended], np.flatnonzero(np.append(True, np.diff(nearly_sorted[mended]) != 0))
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Each key's shard, in the narrowest type, which sorts fastest. Shards ascend with the keys."""
     return (((keys >> 33) + 2**30) * shards >> 31).astype(np.min_scalar_type(-shards))
@@ -109,31 +124,34 @@ def each_group(keys: list[str], sides: list[DataFrame], kernel: Callable[..., di
 
 def store_arrays(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """`store` for rows of long arrays."""
-    return store(rows, folder, **_ONE_ROW_AT_A_TIME)
-
+    return store(rows, folder, **_ONE_ROW_AT_A_TIME, **_LIGHT_COMPRESSION)
 
-def values_for(
-    blocks: DataFrame, wanted: Callable[[Rows], np.ndarray], table: DataFrame, shards: int, copies: int = 1
-) -> DataFrame:
-    """The table's values for the sorted keys that each numbered `block` has `wanted`, and 0 for keys that it lacks.
 
-    There is a row for each block and shard, and a block's rows in the order of their shards line up with its keys. The
-    blocks are dealt out over `copies` of the table, so that no group grows with their number.
-    """
-    value_types = {name: kind for name, kind in table.dtypes if name not in ("shard", "keys")}
+def requests_of(blocks: DataFrame, wanted: Callable[[Rows], np.ndarray], shards: int) -> DataFrame:
+    """The sorted keys that each numbered `block` has `wanted`, in a row for each shard that any of them lies in."""
 
     def ask(block: Rows) -> dict:
         requests = by_shard(shards, wanted(block))
         return requests | {"block": np.full(len(requests["shard"]), block["block"][0].as_py())}
 
-    def answer(requests: Rows, held: Rows) -> dict:
-        keys, bounds = _unpacked(requests["keys"])
+    return each_row(blocks, ask, f"block bigint, shard bigint, keys {LONGS}")
+
+
+def values_for(requests: DataFrame, table: DataFrame, copies: int = 1) -> DataFrame:
+    """The table's values for the keys of each request, and 0 for keys that it lacks.
+
+    A block's rows in the order of their shards line up with its keys. The blocks are dealt out over `copies` of the
+    table, so that no group grows with their number.
+    """
+    value_types = {name: kind for name, kind in table.dtypes if name not in ("shard", "keys")}
+
+    def answer(asked: Rows, held: Rows) -> dict:
+        keys, bounds = _unpacked(asked["keys"])
         places = look_up(flat(held, "keys"), keys)
-        found = {name: np.append(flat(held, name), 0)[places] for name in value_types}
+        found = {name: np.pad(flat(held, name), (0, 1))[places] for name in value_types}
         arrays = {name: pa.ListArray.from_arrays(bounds, values) for name, values in found.items()}
-        return {"block": requests["block"], "shard": requests["shard"]} | arrays
+        return {"block": asked["block"], "shard": asked["shard"]} | arrays
 
-    requests = each_row(blocks, ask, f"block bigint, shard bigint, keys {LONGS}")
     sides = [
         requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(copies))),
         table.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),

@@ -32,7 +32,9 @@ from shopgrade.llm.key_ranges import (
     each_group,
     each_row,
     flat,
+    hash_order,
     one_row,
+    requests_of,
     store_arrays,
     values_for,
 )
@@ -47,7 +49,7 @@ _BASE_PSEUDOCOUNT = 0.1
 _REPORT_COLUMNS = f"shard bigint, keys {LONGS}, opened {LONGS}, sent {LONGS}"
 _RATE_COLUMNS = f"openings {FLOATS}, dishes {FLOATS}"
 _ROOT_COLUMNS = (
-    f"shard bigint, keys {LONGS}, {_RATE_COLUMNS}, opened {LONGS}, seated {DOUBLES}, customers bigint, tables bigint"
+    f"shard bigint, keys {LONGS}, {_RATE_COLUMNS}, opened {FLOATS}, seated {FLOATS}, customers bigint, tables bigint"
 )
 _BLOCK_COLUMNS = f"size bigint, doc_ids array<bigint>, lengths {LONGS}, tokens {LONGS}, codes {INTS}"
 _SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -142,14 +144,16 @@ class _Predictor:
     dishes: int
 
     def score_block(self, texts: Rows, values: Rows) -> dict:
-        block, values = Block(flat(texts, "tokens"), flat(texts, "codes")), values.sort_by("shard")
+        block, values = Block(flat(texts, "tokens"), flat(texts, "codes").astype(np.intp)), values.sort_by("shard")
         contexts, words, counts = block.codes[:-1], block.codes[1:], flat(values, "occurrences")
         prior, root = self.sampling.contexts, self.sampling.root
-        mass = flat(values, "own")[np.unique(block.bigram_keys(), return_inverse=True)[1]]
+        (order, distinct), mass = hash_order(block.bigram_keys()), np.empty(len(words))
+        mass[order] = np.repeat(flat(values, "own"), np.diff(distinct, append=len(words)))
         for sample in self.samples:
-            in_root = flat(values, f"seated{sample.sweep}") + root.unseated_mass(sample.tables) / self.dishes
+            opened, seated = (flat(values, f"{name}{sample.sweep}").astype(float) for name in ("opened", "seated"))
+            in_root = seated + root.unseated_mass(sample.tables) / self.dishes
             in_root /= (root.strength + sample.customers) * len(self.samples)
-            mass += prior.unseated_mass(flat(values, f"opened{sample.sweep}"))[contexts] * in_root[words]
+            mass += prior.unseated_mass(opened)[contexts] * in_root[words]
         base = np.log10((counts + _BASE_PSEUDOCOUNT) / (self.train_tokens + _BASE_PSEUDOCOUNT * self.dishes))
 
         lengths = flat(texts, "lengths")
@@ -202,19 +206,21 @@ class PitmanYorModel:
         folders = [scratch_folder(documents.sparkSession) for _ in range(passes)]
         with temporary_results():
             texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-            blocks = each_block(texts, _as_block, _BLOCK_COLUMNS)
-            blocks = store_arrays(blocks.withColumn("block", F.monotonically_increasing_id()))
+            blocks = each_block(texts, _as_block, _BLOCK_COLUMNS).withColumn("block", F.monotonically_increasing_id())
+            # A block's number is that of its task, in the upper bits, and its place in the task. Its share is stored,
+            # so that each pass skips the row groups of the others.
+            share = (F.shiftright("block", 33) + F.col("block") % 2**33) % passes
+            blocks = store_arrays(blocks.withColumn("share", share))
             text_bytes = blocks.agg(F.sum("size")).first()[0] or 1
             copies = math.ceil(text_bytes / passes / self.shards / self.predictor.sampling.shard_bytes)
-            # A block's number is that of its task, in the upper bits, and its place in the task.
-            share = (F.shiftright("block", 33) + F.col("block") % 2**33) % passes
-            return union_all(self._scored(blocks.where(share == n), copies, folders[n]) for n in range(passes))
+            return union_all(self._scored(blocks.where(F.col("share") == n), copies, folders[n]) for n in range(passes))
 
     def _scored(self, blocks: DataFrame, copies: int, folder: str) -> DataFrame:
         with temporary_results():
-            pairs, singles = blocks.select("block", "tokens", "codes"), blocks.select("block", "tokens")
-            of_bigrams = store_arrays(values_for(pairs, _bigrams_in, self.bigrams, self.shards, copies))
-            of_tokens = values_for(singles, partial(flat, name="tokens"), self.tokens, self.shards, copies)
+            pairs = requests_of(blocks.select("block", "tokens", "codes"), _bigrams_in, self.shards)
+            singles = requests_of(blocks.select("block", "tokens"), partial(flat, name="tokens"), self.shards)
+            of_bigrams = store_arrays(values_for(pairs, self.bigrams, copies))
+            of_tokens = values_for(singles, self.tokens, copies)
             sides = [blocks, union_all([of_bigrams, of_tokens])]
             scores = each_group(["block"], sides, self.predictor.score_block, _SCORE_COLUMNS)
             return store(scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens"))), folder)
@@ -222,19 +228,19 @@ class PitmanYorModel:
 
 @dataclass(frozen=True)
 class _Sampler:
-    """The counts that the sweeps work on. Each shard of the `repeated` bigrams is a `block` that needs its `keys`."""
+    """The counts that the sweeps work on. Each shard of the `repeated` bigrams is a `block` with its `requests`."""
 
     sampling: Sampling
     shards: int
     repeated: DataFrame
+    requests: DataFrame
     vocabulary: DataFrame
     dishes: int
 
     def seat_contexts(self, before: RootSample, root: DataFrame | None) -> DataFrame:
         rates = empty_frame(self.repeated.sparkSession, f"block bigint, {_RATE_COLUMNS}")
         if root is not None:
-            wanting, held = self.repeated.select("block", "keys"), root.select("shard", "keys", "openings", "dishes")
-            rates = values_for(wanting, partial(flat, name="keys"), held, self.shards)
+            rates = values_for(self.requests, root.select("shard", "keys", "openings", "dishes"))
         kernel = partial(_seat_contexts, self.sampling, before)
         return each_group(["block"], [self.repeated, rates], kernel, f"{_REPORT_COLUMNS}, tables {LONGS}")
 
@@ -289,10 +295,11 @@ def fit_pitman_yor(documents: DataFrame, sampling: Sampling = Sampling()) -> Pit
             train_tokens, distinct = vocabulary.agg(F.sum("n_tokens"), F.sum("n_distinct")).fillna(0).first()
             named = F.col("shard").alias("block"), F.col("repeated_tokens").alias("keys")
             repeated = counted.select(*named, "contexts", "words", "customers")
-            samples, tokens, means = _Sampler(sampling, shards, repeated, vocabulary, distinct + 1).run()
+            requests = store(requests_of(repeated.select("block", "keys"), partial(flat, name="keys"), shards))
+            samples, tokens, means = _Sampler(sampling, shards, repeated, requests, vocabulary, distinct + 1).run()
             tokens, means = store_arrays(tokens, token_folder), store_arrays(means, mean_folder)
         sides = [counted.select("shard", "keys", "is_repeated", "customers"), means]
-        columns = f"shard bigint, keys {LONGS}, own {DOUBLES}"
+        columns = f"shard bigint, keys {LONGS}, own {FLOATS}"
         bigrams = each_group(["shard"], sides, partial(_own_mass, sampling.contexts), columns)
         bigrams = store_arrays(bigrams, bigram_folder)
     return PitmanYorModel(shards, bigrams, tokens, _Predictor(sampling, samples, train_tokens, distinct + 1))

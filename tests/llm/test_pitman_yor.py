@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from shopgrade.llm.key_ranges import hash_order
 from shopgrade.llm.pitman_yor import Sampling, fit_pitman_yor
 from shopgrade.llm.runs import perplexities
 from shopgrade.llm.seating import Prior
@@ -111,6 +112,14 @@ def test_table_counts_follow_their_exact_distribution(customers, rate):
     assert drawn.std() == pytest.approx(math.sqrt(exact @ (counts - mean) ** 2), rel=0.1)
 
 
+def test_hashes_that_differ_only_in_their_last_bits_are_ordered_and_told_apart():
+    generator = np.random.default_rng(0)
+    keys = generator.choice([-(2**63), -64, 0, 2**63 - 40], 500) + generator.integers(0, 40, 500)
+    order, firsts = hash_order(keys)
+    assert order.tolist() == np.argsort(keys, kind="stable").tolist()
+    assert keys[order[firsts]].tolist() == np.unique(keys).tolist()
+
+
 def test_scores_agree_with_moving_one_customer_at_a_time(spark, training, model):
     bigrams = [pair for text in training for pair in bigrams_of(text)]
     texts = [skewed_text(-seed) for seed in range(30, 40)]
