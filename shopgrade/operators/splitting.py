@@ -85,9 +85,15 @@ def _cut(child: Column, layout: Layout, name: Column, piece_bytes: int, nested:
 
 
 @cache
-def _cut_body(platform: Platform, piece_bytes: int) -> Column:
-    cut = _cut_object(json_text.marked(F.col("body")), platform.layout, F.lit("$"), piece_bytes, nested=False)
-    return F.when(F.col("platform") == platform.code, cut)
+def _cut_body(platforms: tuple[Platform, ...], piece_bytes: int) -> Column:
+    """All platforms share one marking, since each such expression keeps a buffer as large as its largest text."""
+
+    def cut(text: Column, platform: Platform) -> Column:
+        outline = _cut_object(text, platform.layout, F.lit("$"), piece_bytes, nested=False)
+        return F.when(F.col("platform") == platform.code, outline)
+
+    marked = json_text.marked(F.col("body"))
+    return let(marked, lambda text: F.coalesce(*[cut(text, own) for own in platforms], _uncut(F.lit(None))))
 
 
 def split_documents(snapshots: DataFrame, platforms: Sequence[Platform], piece_bytes: int) -> DataFrame:
@@ -97,14 +103,13 @@ def split_documents(snapshots: DataFrame, platforms: Sequence[Platform], piece_b
     `is_document` has a single piece without an outline.
     """
     keys = [name for name in snapshots.columns if name != "body"]
-    cuts = [_cut_body(platform, piece_bytes) for platform in platforms]
 
     def with_outline(cut: Column) -> Column:
         no_run = record(piece=F.lit(0), name=F.lit(""), elements=F.array().cast("array<string>"))
         runs = F.concat(F.array(no_run), F.coalesce(cut["runs"], F.array()))
         return F.transform(runs, lambda run: record(is_document=cut.isNotNull(), outline=cut["text"], run=run))
 
-    cut = F.when(is_document(F.col("body")), F.coalesce(*cuts, _uncut(F.lit(None))))
+    cut = F.when(is_document(F.col("body")), _cut_body(tuple(platforms), piece_bytes))
     runs = snapshots.select(*keys, F.inline(let(cut, with_outline))).select("*", "run.*").drop("run")
     parsed = F.transform_values("lists", lambda _, items: F.transform(items, json_text.parse_marked))
     pieces = (
