@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 _Result = TypeVar("_Result")
 
 
-def run_together(spark: SparkSession, steps: Sequence[Callable[[], _Result]]) -> list[_Result]:
+def run_together(
+    spark: SparkSession, steps: Sequence[Callable[[], _Result]], most: int | None = None
+) -> list[_Result]:
     """Run each step in a thread of its own and return their results in order. A failure is raised once all have ended.
 
     The steps inherit the caller's job group and its `temporary_results`, so a stream's batch leaves no scratch behind.
+    With `most`, only that many run at a time.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(most or max(len(steps), 1)) as pool:
         # Spark passes a query's settings to its tasks in the thread's properties, so each step needs its own copy.
         outcomes = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [outcome.result() for outcome in outcomes]

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.sources.files import content_facts, read_object_tree
-from shopgrade.sources.listing import file_ids, in_files
-from shopgrade.sources.snapshots import select_snapshots, snapshot_path
+from shopgrade.sources.snapshots import select_snapshots, snapshot_path, with_bodies
 from shopgrade.storage.schemas import SNAPSHOT_ARCHIVE
-from shopgrade.storage.scratch import materialize
 from shopgrade.storage.table import LogTable
 
 
@@ -26,9 +24,8 @@ def archive_tree(spark: SparkSession, root: str, archive_path: str, run_number:
     archive, key = LogTable(spark, archive_path, SNAPSHOT_ARCHIVE), list(SNAPSHOT_ARCHIVE.key)
     if run_number is None:
         run_number = (archive.read().agg(F.max("run_number")).first()[0] or 0) + 1
-    files = select_snapshots(read_object_tree(spark, root))
-    listed = materialize(files.drop("body", "content"))
-    unseen = files.where(in_files(file_ids(listed.join(archive.read(near=listed), key, "left_anti"))))
+    listed = select_snapshots(read_object_tree(spark, root))
+    unseen = with_bodies(listed.join(archive.read(near=listed), key, "left_anti"))
     described = {
         "path": snapshot_path(),
         "file_name": F.substring_index(snapshot_path(), "/", -1),

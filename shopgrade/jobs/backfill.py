@@ -1,7 +1,5 @@
 """Loading archived snapshot files from a list, wherever they lie."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +11,17 @@ from shopgrade.operators.digest import digest_bodies
 from shopgrade.operators.manifest import SOURCE_KEY
 from shopgrade.operators.relational import empty_frame, salted_join, union_all
 from shopgrade.platforms import PLATFORM_CODES, PLATFORMS
-from shopgrade.sources.listing import with_content
+from shopgrade.sources.listing import FILES_PER_PART, with_content
 from shopgrade.storage.scratch import materialize
 
 # A longer list is read in several parts, which bounds what is collected and broadcast.
-_ENTRIES_PER_PART = 100_000
+_ENTRIES_PER_PART = FILES_PER_PART
 
 
 def _opened(entries: DataFrame) -> DataFrame:
     """Read each listed file, and let its modification time stand in for what the list doesn't say about its version."""
     uploaded = F.coalesce("updated_at", F.timestamp_micros("modified"))
-    return with_content(entries).withColumns(
+    return with_content(entries, _ENTRIES_PER_PART).withColumns(
         {
             "updated_at": uploaded,
             "generation": F.coalesce("generation", F.unix_micros(uploaded)),
@@ -60,13 +58,9 @@ def backfill(files: DataFrame, gold_path: str) -> DataFrame:
     optional = empty_frame(files.sparkSession, "folder string, generation bigint, updated_at timestamp")
     platform = F.lower(strip(F.col("platform")))
     entries = materialize(union_all([files, optional]).withColumn("platform", platform).distinct())
-    parts = max(math.ceil(entries.count() / _ENTRIES_PER_PART), 1)
-
-    def digested(part: int) -> DataFrame:
-        opened = _opened(entries.where(F.pmod(F.xxhash64("path", "client_key", "generation"), F.lit(parts)) == part))
-        return digest_bodies(opened, extracts, PLATFORMS, keep_rejected_bodies=True, carried=[*columns, "unread"])
-
-    digests = union_all(map(digested, range(parts))).withColumn("reason", reason)
+    carried = [*columns, "unread"]
+    digests = digest_bodies(_opened(entries), extracts, PLATFORMS, keep_rejected_bodies=True, carried=carried)
+    digests = digests.withColumn("reason", reason)
     store_digests(digests, gold, tables)
 
     report = digests.select(

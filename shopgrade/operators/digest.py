@@ -19,7 +19,7 @@ from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Extract, Platform
 from shopgrade.session import split_bytes
 from shopgrade.sources.listing import FILE_ID, file_ids, in_files, input_files
-from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, spread_for_parsing
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, spread_for_parsing, with_bodies
 from shopgrade.storage.scratch import materialize
 
 _PIECES_PER_SPLIT = 8
@@ -102,7 +102,8 @@ def digest(
     reason nor its rows. With `versions`, only their digests are kept. The work is done at once, into scratch space.
     """
     platforms = tuple(dict.fromkeys([*platforms, *(extract.platform for extract in extracts)])) or PLATFORMS
-    return digest_bodies(select_snapshots(objects, platforms), extracts, platforms, keep_rejected_bodies, (), versions)
+    snapshots = with_bodies(select_snapshots(objects, platforms))
+    return digest_bodies(snapshots, extracts, platforms, keep_rejected_bodies, (), versions)
 
 
 def digest_bodies(

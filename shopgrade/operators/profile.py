@@ -8,7 +8,7 @@ from shopgrade.functions.json_text import entries
 from shopgrade.functions.text import looked_up
 from shopgrade.functions.variants import is_array, is_document, is_object, parse_document
 from shopgrade.operators.relational import evaluate_once, union_all
-from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, spread_for_parsing
+from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, spread_for_parsing, with_bodies
 from shopgrade.storage.scratch import materialize
 
 # Objects whose keys are data, such as days, and not field names.
@@ -107,7 +107,7 @@ def field_profile(objects: DataFrame) -> DataFrame:
     Every snapshot that is a JSON object counts once, also if it is too large for one VARIANT or is rejected for another
     reason. Bodies are parsed where they are read, and only each snapshot's counts are shuffled.
     """
-    snapshots, body, unparsed = select_snapshots(objects), F.col("body"), F.isnull("value")
+    snapshots, body, unparsed = with_bodies(select_snapshots(objects)), F.col("body"), F.isnull("value")
     parsed = evaluate_once(spread_for_parsing(snapshots), value=parse_document(body))
     values = parsed.where(~unparsed | is_document(body))
     passes = _count(values.withColumns({"path": F.lit("$"), "json_type": F.when(unparsed, _OVERSIZED)}))

@@ -7,10 +7,9 @@ the empty name.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrade.functions.text import utf8_text
 from shopgrade.functions.variants import is_document
-from shopgrade.sources.listing import FILE_ID, read_files, uri_decoded
-from shopgrade.sources.snapshots import SNAPSHOT_FILE_NAME, select_snapshots
+from shopgrade.sources.listing import list_files, uri_decoded
+from shopgrade.sources.snapshots import SNAPSHOT_FILE_NAME, select_snapshots, with_bodies
 from shopgrade.storage.location import Location
 
 
@@ -22,21 +21,19 @@ def _decoded(name: Column) -> Column:
 def read_object_tree(spark: SparkSession, root: str) -> DataFrame:
     """List a folder tree, as it is now, as a store of object versions. A file's modification time is its generation.
 
-    The tree may be on any file system that the session is set up for; without a scheme it is on the default one. Jobs
-    open only the files whose `body` they need. That is null for a file that isn't UTF-8, whose bytes are in `content`.
+    The tree may be on any file system that the session is set up for; without a scheme it is on the default one. Each
+    version has its file's `path` in place of a body. Jobs open only the files that they need, through `with_bodies`.
     """
     if not Location(spark, root).exists():
         raise FileNotFoundError(f"There is no folder {root}")
-    files, parts = read_files(spark, root, SNAPSHOT_FILE_NAME), F.split("path", "/")
+    files, parts = list_files(spark, root, SNAPSHOT_FILE_NAME), F.split("path", "/")
     return files.select(
         _decoded(F.try_element_at(parts, F.lit(-3))).alias("client_key"),
         _decoded(F.try_element_at(parts, F.lit(-2))).alias("folder"),
         F.lit(SNAPSHOT_FILE_NAME).alias("file_name"),
         F.col("modified").alias("generation"),
         F.timestamp_micros("modified").alias("updated_at"),
-        utf8_text(F.col("content")).alias("body"),
-        "content",
-        FILE_ID,
+        "path",
     )
 
 
@@ -47,5 +44,6 @@ def content_facts(content: Column) -> list[Column]:
 
 def inspect_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     """List the snapshot files of a tree with their size, their SHA-256 and whether each is one JSON object."""
-    files, is_object = select_snapshots(read_object_tree(spark, root)), is_document(F.col("body")).alias("is_object")
+    files = with_bodies(select_snapshots(read_object_tree(spark, root)))
+    is_object = is_document(F.col("body")).alias("is_object")
     return files.select("client_key", "folder", "platform", *content_facts(F.col("content")), is_object)

@@ -1,20 +1,54 @@
-"""Whole files as rows, through Spark's own file source, and opening only some of the files behind a DataFrame."""
+"""Whole files as rows, through Spark's own file source, and opening only some of the files behind a DataFrame.
 
+Spark keeps every file of a scan in the application's memory. So many files are listed and read in parts of a bounded
+size, each of which is written to scratch space and then forgotten.
+"""
+
+import gc
+import math
 import re
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopgrade.storage.location import Location
+from shopgrade.concurrency import run_together
+from shopgrade.storage.location import WITHOUT_SIDE_FILES, FileStatus, Location
+from shopgrade.storage.scratch import materialize, scratch_folder, temporary_results
 
 # The column by which a DataFrame says which file each row is read from.
 FILE_ID = "file_id"
 
-_LOOKUP_THREADS = 16
+FILES_PER_PART = 20_000
+_FOLDERS_PER_PART = 2_500
+_PARTS_AT_ONCE = 3
+
+_LOOKUP_THREADS = 8
+_PATHS_PER_LOOKUP = 2_500
+
+# Where a path starts, and the names from there on, if none of them has a meaning of its own in a path or a pattern.
+_PLAIN_NAME = r"(?!\.\.?(?:/|\Z))[^/\\*?\[\]{},:\0]+"
+_PLAIN_PATH = re.compile(rf"((?:\w+:(?://[\w.:@-]*)?)?/|)({_PLAIN_NAME}(?:/{_PLAIN_NAME})*)")
+
+_SMALL_FILE_SETTINGS = {
+    # By default a file weighs at least 4 MiB, which makes a task of every few files.
+    "spark.sql.files.openCostInBytes": str(2**12),
+    # Asking where a file's blocks lie costs more than reading it. Behind a mount of a local disk it starts a process.
+    "spark.sql.sources.ignoreDataLocality": "true",
+    # This cache would keep the listings of the parts that are done.
+    "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+    # What has been looked up goes to the executors as it is, and doesn't become a part of the query plan.
+    "spark.sql.execution.arrow.localRelationThreshold": "0",
+}
+
+# A file may have any size, so a row group must be able to end after any row.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2**23, "parquet.page.size.row.check.min": 1}
 
 
 def file_id() -> Column:
@@ -40,8 +74,8 @@ def in_files(ids: Collection[int | None]) -> Column:
     return known | F.isnull(FILE_ID) if None in ids else known
 
 
-def _without_store(uri: Column) -> Column:
-    return F.regexp_replace(uri, "^[^/]*(?://[^/]*)?", "")
+def _without_store(address: str) -> str:
+    return re.sub("^[^/]*(?://[^/]*)?", "", address)
 
 
 def uri_decoded(text: Column) -> Column:
@@ -55,55 +89,129 @@ def _literal(path: str) -> str:
 
 def scan_files(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> DataFrame:
     """Spark's scan of the non-empty files at or below the paths, which are not taken as patterns."""
-    return spark.read.load(list(map(_literal, paths)), "binaryFile", recursiveFileLookup=True, **options)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, **options)
+    # PySpark would hand a list to the JVM with one call for each path.
+    texts = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils")
+    return DataFrame(reader._jreader.load(texts.split("\0".join(map(_literal, paths)), "\0")), spark)
+
+
+def _scan_remaining(spark: SparkSession, addresses: Sequence[str], **options: str) -> DataFrame:
+    """Like `scan_files`, in a store from which anything may be deleted at any moment."""
+    try:
+        return scan_files(spark, addresses, ignoreMissingFiles=True, **options)
+    except AnalysisException:
+        anywhere = Location(spark, ".")
+        remaining = [address for address in addresses if anywhere.other(address).exists()]
+        if len(remaining) == len(addresses):
+            raise
+        return _scan_remaining(spark, remaining, **options)
 
 
 def look_up_files(spark: SparkSession, paths: Sequence[str]) -> pa.Table:
     """For each `path` that is a file, its full `address`, its `length`, and when it was `modified`, in microseconds."""
     anywhere = Location(spark, ".")
+
+    def alone(path: str) -> list[tuple[str, FileStatus | None]]:
+        return [(path, anywhere.other(path).file_status())]
+
+    def together(start: str, names: Sequence[str]) -> list[tuple[str, FileStatus | None]]:
+        # Alternatives with a slash in them are looked up directly, and no folder is listed.
+        base = anywhere.other(start or ".").qualified().removesuffix("/")
+        pattern = f"{_literal(base)}/{{./{',./'.join(names)}}}"
+        found = {status.address: status for status in anywhere.other(pattern).matching_files()}
+        pairs = [(start + name, found.pop(f"{base}/{name}", None)) for name in names]
+        # Any that are left come from a store that reports its files under other addresses than it is asked for.
+        return [pair for name in names for pair in alone(start + name)] if found else pairs
+
+    steps, plain = [], defaultdict(list)
+    for path in paths:
+        if parts := _PLAIN_PATH.fullmatch(path):
+            plain[parts[1]].append(parts[2])
+        else:
+            steps.append(partial(alone, path))
+    for start, names in plain.items():
+        steps += [partial(together, start, own) for own in _slices(names, _PATHS_PER_LOOKUP)]
     with ThreadPoolExecutor(_LOOKUP_THREADS) as pool:
-        found = pool.map(lambda path: anywhere.other(path).file_status(), paths)
+        rows = [(path, *status) for pairs in pool.map(lambda step: step(), steps) for path, status in pairs if status]
     schema = pa.schema({"path": pa.string(), "address": pa.string(), "length": pa.int64(), "modified": pa.int64()})
-    rows = [{"path": path, **status._asdict()} for path, status in zip(paths, found, strict=True) if status]
-    return pa.Table.from_pylist(rows, schema)
+    return pa.table([[row[place] for row in rows] for place in range(len(schema))], schema=schema)
+
+
+def _slices(items: Sequence[str], size: int) -> list[Sequence[str]]:
+    return [items[first : first + size] for first in range(0, max(len(items), 1), size)]
+
+
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of the given one, its storage access among them, but tuned to many small files."""
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | _SMALL_FILE_SETTINGS | listing_tasks).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
+
 
+def _gathered(spark: SparkSession, parts: Sequence[Callable[[SparkSession], DataFrame]]) -> DataFrame:
+    """Write the rows of all parts to scratch space, a few parts at a time, and return them as one scan."""
+    session, folder = _small_file_session(spark), scratch_folder(spark)
 
-def read_files(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """List the files `<root>/*/*/<name>`: their `path` within the store, when `modified`, `FILE_ID` and `content`.
+    def write(number: int) -> None:
+        with temporary_results():
+            parts[number](session).write.options(**WITHOUT_SIDE_FILES | _SMALL_ROW_GROUPS).parquet(f"{folder}/{number}")
+        # Python's handles on the scan refer to each other, and keep its listing alive until they are collected.
+        gc.collect()
 
-    A file is opened only by a query that needs its content. One that has been deleted or overwritten since this call
-    is skipped. Spark passes over empty files, and folders whose name starts with a dot or an underscore, so those few
-    are looked up one by one.
+    run_together(spark, [partial(write, number) for number in range(len(parts))], _PARTS_AT_ONCE)
+    return spark.read.parquet(folder, recursiveFileLookup=True)
+
+
+def list_files(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """List the files `<root>/*/*/<name>` without opening any: each one's full `path`, and when it was `modified`.
+
+    The root's own folders are listed here, and all below them by the executors. Spark passes over empty files, so
+    those are looked up afterwards.
     """
     location = Location(spark, root)
-    hidden = location.other(f"{_literal(location.qualified())}/[._]*/*/{name}").matches()
-    scan = scan_files(spark, [location.qualified(), *hidden], pathGlobFilter=name, ignoreMissingFiles=True)
-    listed_at = F.col("_metadata.file_modification_time")
-    path = uri_decoded(_without_store(F.col("_metadata.file_path"))).alias("path")
-    unchanged = scan.where(F.col("modificationTime") == listed_at)
-    filled = unchanged.select(path, F.unix_micros(listed_at).alias("modified"), file_id(), "content")
+    depth = location.qualified().rstrip("/").count("/") + 3
 
-    listed = spark.createDataFrame(pa.table({"address": pa.array(input_files(scan), pa.string())}))
-    skipped = listed.join(filled, _without_store(F.col("address")) == F.col("path"), "left_anti")
-    empty = spark.createDataFrame(look_up_files(spark, skipped.toArrow()[0].to_pylist())).where("length = 0")
-    files = filled.union(empty.select(_without_store(F.col("address")), "modified", F.lit(None), F.lit(b"")))
-    return files.where(F.regexp_count("path", F.lit("/")) == location.depth() + 3)
+    def listed(folders: Sequence[str], session: SparkSession) -> DataFrame:
+        scan = _scan_remaining(session, folders, pathGlobFilter=name)
+        filled = materialize(scan.select("path", F.unix_micros("modificationTime").alias("modified")))
+        seen = set(map(_without_store, filled.select("path").toArrow()[0].to_pylist()))
+        skipped = [address for address in input_files(scan) if _without_store(address) not in seen]
+        empty = session.createDataFrame(look_up_files(session, skipped)).where("length = 0")
+        files = filled.union(empty.select("address", "modified"))
+        return files.where(F.regexp_count("path", F.lit("/")) == depth).coalesce(1)
 
+    return _gathered(spark, [partial(listed, own) for own in _slices(location.folders(), _FOLDERS_PER_PART)])
 
-def with_content(entries: DataFrame) -> DataFrame:
-    """Add when the file at each entry's `path` was `modified`, and its `content`; nulls where there is no file.
 
-    Exactly these files are opened, and a path without a scheme is sought on the default file system. Spark opens none
-    whose name starts with a dot or an underscore, so such a file has a time but no content. The entries are collected
-    and broadcast, so their number must be bounded.
-    """
+def _part_with_content(entries: DataFrame, skip_deleted: bool) -> DataFrame:
     spark = entries.sparkSession
-    paths = entries.select("path").where(F.col("path") != "").distinct().toArrow()[0].to_pylist()
+    paths = sorted(set(filter(None, entries.select("path").toArrow()[0].to_pylist())))
     found = spark.createDataFrame(look_up_files(spark, paths))
     is_scanned = (F.zeroifnull("length") > 0) & ~F.col("address").rlike(r"/(?:\.[^/]*|_[^/=]*)\z")
-    located = entries.join(found, "path", "left")
+    located = materialize(entries.join(F.broadcast(found), "path", "left"))
     result = located.where(~is_scanned).withColumn("content", F.when(F.col("length") == 0, F.lit(b"")))
-    if addresses := found.where(is_scanned).select("address").distinct().toArrow()[0].to_pylist():
-        contents = scan_files(spark, addresses).select(F.col("path").alias("address"), "content", file_id())
-        result = result.unionByName(contents.join(F.broadcast(located), "address"), allowMissingColumns=True)
+    if addresses := sorted(set(located.where(is_scanned).select("address").toArrow()[0].to_pylist())):
+        scan = _scan_remaining(spark, addresses) if skip_deleted else scan_files(spark, addresses)
+        contents = scan.selectExpr("path AS address", "unix_micros(modificationTime) AS modified", "content")
+        result = result.unionByName(contents.join(F.broadcast(located.drop("modified")), "address"))
     return result.drop("address", "length")
+
+
+def with_content(entries: DataFrame, per_part: int = FILES_PER_PART, skip_deleted: bool = False) -> DataFrame:
+    """Add when the file at each entry's `path` was `modified`, and its `content`; nulls where there is no file.
+
+    Exactly these files are opened, at once, and a path without a scheme is sought on the default file system. Spark
+    opens none whose name starts with a dot or an underscore, so such a file has a time but no content. A file that is
+    deleted while this runs is an error, unless `skip_deleted` is set: then its entry may be left out.
+    """
+
+    def opened(part: str, session: SparkSession) -> DataFrame:
+        return _part_with_content(session.read.schema(entries.schema).parquet(_literal(part)), skip_deleted)
+
+    dealt = materialize(entries.repartition(max(math.ceil(entries.count() / per_part), 1)))
+    parts = [partial(opened, part) for part in input_files(dealt)]
+    return _gathered(entries.sparkSession, parts).select("*", file_id())

@@ -2,7 +2,8 @@
 
 A store is a DataFrame of object versions with the columns `client_key`, `folder`, `file_name`, `generation`,
 `updated_at` and `body`. A version may be delivered any number of times. If the store also says which file each row is
-read from, jobs find the files that they need from the other columns, and read bodies from those alone.
+read from, jobs find the files that they need from the other columns, and read bodies from those alone. A folder tree's
+store has the `path` of each version's own file in place of its body.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopgrade.functions.text import looked_up
+from shopgrade.functions.text import looked_up, utf8_text
 from shopgrade.operators.relational import prefilter
 from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Platform
 from shopgrade.session import PARSING_TASKS
-from shopgrade.sources.listing import FILE_ID, file_ids, in_files
+from shopgrade.sources.listing import FILE_ID, file_ids, in_files, with_content
 
 SNAPSHOT_FILE_NAME = "snapshot-latest.json"
 VERSION_KEY = ("client_key", "folder", "generation")
@@ -28,12 +29,26 @@ def select_snapshots(objects: DataFrame, platforms: Sequence[Platform] = PLATFOR
     return snapshots.withColumn("platform", looked_up(F.col("folder"), codes)).drop("file_name")
 
 
+def with_bodies(versions: DataFrame) -> DataFrame:
+    """Read the files of a folder tree's versions. Versions that have their `body` already stay as they are.
+
+    A file that has been deleted or overwritten since it was listed is skipped. One that isn't UTF-8 has a null `body`,
+    and its bytes in `content`.
+    """
+    if "body" in versions.columns:
+        return versions
+    files = with_content(versions, skip_deleted=True).where(F.col("modified") == F.col("generation"))
+    return files.withColumn("body", utf8_text(F.col("content"))).drop("path", "modified")
+
+
 def narrow_to(objects: DataFrame, wanted: DataFrame, keys: Sequence[str] = VERSION_KEY) -> DataFrame:
     """Pick the versions whose `keys` are in `wanted`, before any body is parsed and without shuffling one.
 
     Only the files that hold them are opened; if `wanted` doesn't name those, they are found from the keys. Of the other
     versions in those files, a few get through.
     """
+    if "body" not in objects.columns:
+        return with_bodies(objects.join(wanted, list(keys), "left_semi"))
     if FILE_ID in objects.columns:
         located = wanted if FILE_ID in wanted.columns else objects.join(wanted, list(keys), "left_semi")
         objects = objects.where(in_files(file_ids(located)))

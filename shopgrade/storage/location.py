@@ -3,6 +3,7 @@
 import uuid
 from typing import NamedTuple
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import SparkSession
 
 # Parquet checksums its own pages, and no reader here waits for a marker. On local disk, where Hadoop starts a process
@@ -27,7 +28,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm, self._parse = spark._jvm, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._point_at(path)
 
     def __str__(self) -> str:
@@ -44,17 +45,34 @@ class Location:
     def other(self, path: str) -> "Location":
         """Another path under the same storage settings."""
         location = Location.__new__(Location)
-        location._settings, location._parse = self._settings, self._parse
+        location._settings, location._jvm, location._parse = self._settings, self._jvm, self._parse
         location._point_at(path)
         return location
 
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._fs.makeQualified(self._path).depth()
-
-    def matches(self) -> list[str]:
-        """The full addresses that this path names when it is taken as a pattern."""
-        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or ()]
+    def _of_each(self, statuses: JavaArray, getter: str) -> list[str]:
+        """One property of many files as text. A call into the JVM for each file would cost more than finding it."""
+        method = getattr(self._jvm, "org.apache.hadoop.fs.FileStatus")._java_lang_class.getMethod(getter, None)
+        function = getattr(self._jvm, "org.apache.commons.lang3.function.MethodInvokers").asFunction(method)
+        function = getattr(self._jvm, "scala.jdk.javaapi.FunctionConverters").asScalaFromFunction(function)
+        sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(statuses)
+        return [text for text in sequence.map(function).mkString("\0").split("\0") if text]
+
+    def folders(self) -> list[str]:
+        """The full addresses of the folders in this one, hidden ones too."""
+        statuses = self._fs.listStatus(self._path)
+        found = zip(self._of_each(statuses, "getPath"), self._of_each(statuses, "isDirectory"), strict=True)
+        return sorted(address for address, is_folder in found if is_folder == "true")
+
+    def matching_files(self) -> list[FileStatus]:
+        """The files that this path names when it is taken as a pattern."""
+        if not (statuses := self._fs.globStatus(self._path)):
+            return []
+        columns = [self._of_each(statuses, name) for name in ("isFile", "getPath", "getLen", "getModificationTime")]
+        return [
+            FileStatus(address, int(length), int(modified) * 1000)
+            for is_file, address, length, modified in zip(*columns, strict=True)
+            if is_file == "true"
+        ]
 
     def file_status(self) -> FileStatus | None:
         """What is known of the file here without opening it; None if there is none, or a folder."""
