@@ -3,10 +3,12 @@
 import pytest
 
 from shopgrade.jobs.archive import archive_inventory, archive_tree
+from shopgrade.jobs.refresh import Refresh
 from shopgrade.sources import listing
 from shopgrade.sources.files import read_object_tree
 from shopgrade.sources.snapshots import with_bodies
-from tests.helpers import upload, values_of
+from tests.examples import OPTIONS
+from tests.helpers import raw_table, upload, values_of
 
 CLIENTS = [f"c{number:02}" for number in range(60)]
 
@@ -51,3 +53,13 @@ def test_a_file_that_is_overwritten_after_the_listing_is_skipped(spark, tmp_path
     listed = read_object_tree(spark, str(store))
     upload(tmp_path, CLIENTS[0], "ga", {"newer": True}, at=2)
     assert values_of(with_bodies(listed), "client_key", "body") == [(client, "{}") for client in CLIENTS[1:]]
+
+
+def test_a_refresh_holds_no_scan_of_the_whole_tree(spark, tmp_path, store, scanned):
+    paths = [str(tmp_path / name) for name in ("gold", "cursor", "scores")]
+    refresh = Refresh(read_object_tree(spark, str(store)), *paths, OPTIONS)
+    cursors = [(client, "ga", "1000000", None) for client in CLIENTS[5:]]
+    refresh.cursor.upsert(raw_table(spark, "snapshot_cursor", cursors))
+    assert values_of(refresh.load_changes().groupBy("outcome").count()) == [("loaded", 5), ("unchanged", 55)]
+    assert [files for files, _ in scanned] == [30, 30, 5]
+    assert not any(str(store) in address for address in refresh.objects.inputFiles())
