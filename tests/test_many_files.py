@@ -3,12 +3,14 @@
 import pytest
 
 from shopgrade.jobs.archive import archive_inventory, archive_tree
+from shopgrade.jobs.backfill import backfill
 from shopgrade.jobs.refresh import Refresh
 from shopgrade.sources import listing
 from shopgrade.sources.files import read_object_tree
 from shopgrade.sources.snapshots import with_bodies
+from shopgrade.storage.location import Location
 from tests.examples import OPTIONS
-from tests.helpers import raw_table, upload, values_of
+from tests.helpers import frame, raw_table, upload, values_of
 
 CLIENTS = [f"c{number:02}" for number in range(60)]
 
@@ -63,3 +65,25 @@ def test_a_refresh_holds_no_scan_of_the_whole_tree(spark, tmp_path, store, scann
     assert values_of(refresh.load_changes().groupBy("outcome").count()) == [("loaded", 5), ("unchanged", 55)]
     assert [files for files, _ in scanned] == [30, 30, 5]
     assert not any(str(store) in address for address in refresh.objects.inputFiles())
+
+
+def test_a_backfill_looks_files_up_in_bulk_and_parses_all_parts_in_one_pass(spark, tmp_path, store, plans, monkeypatch):
+    monkeypatch.setattr("shopgrade.jobs.backfill._ENTRIES_PER_PART", 25)
+    monkeypatch.setattr(Location, "file_status", lambda place: pytest.fail(f"{place} was looked up alone"))
+    entries = [(f"{store}/{client}/ga/snapshot-latest.json", client, "ga") for client in (*CLIENTS, "absent")]
+    report = backfill(frame(spark, "path string, client_key string, platform string", entries), f"{tmp_path}/gold")
+    assert values_of(report.groupBy("status").count()) == [("loaded", 60), ("not_found", 1)]
+    assert sum("ga_content" in plan for plan in plans) == 1
+
+
+def test_any_spelling_of_a_path_is_found_in_bulk_as_it_is_alone(spark, tmp_path, mount):
+    names = ["plain", "a b+%41", "ñ(x)$^|", "a,b", "{a}", "a*", "10:00/late"]
+    (tmp_path / "10:00").mkdir()
+    (tmp_path / "folder").mkdir()
+    for name in names:
+        (tmp_path / name).write_text(name)
+    roots = [tmp_path, f"file:{tmp_path}", tmp_path.as_uri(), f"{tmp_path}/", f"{tmp_path}/folder/..", mount]
+    paths = [f"{root}/{name}" for root in roots for name in (*names, "folder", "absent")]
+    alone = {path: status._asdict() for path in paths if (status := Location(spark, path).file_status())}
+    assert len(alone) == len(roots) * len(names)
+    assert {row.pop("path"): row for row in listing.look_up_files(spark, paths).to_pylist()} == alone
