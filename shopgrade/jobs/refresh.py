@@ -66,17 +66,21 @@ class Refresh:
         """The column that names each version's file, if the store has it."""
         return [FILE_ID] if FILE_ID in self.objects.columns else []
 
-    def adopt(self, cursor: DataFrame) -> None:
+    def adopt(self, cursor: DataFrame, digests: DataFrame | None = None) -> None:
         """Take over from an earlier system: store its cursor, and load the versions that it says were loaded.
 
-        Broken ones among those were that system's to report, and are not quarantined.
+        Broken ones among those were that system's to report, and are not quarantined. If the store's `digests` for all
+        gold tables are at hand, as after a full load elsewhere, no snapshot is parsed again.
         """
         reached = F.regexp_extract("last_generation", r"^-?\d+\z", 0).try_cast("decimal(38, 0)").alias("reached")
         limits = compare_with_cursor(snapshot_manifest(self.objects), cursor).select("client_key", "folder", reached)
         versions = select_snapshots(self.objects).select(*VERSION_KEY, *self._located)
         limited = salted_join(versions, limits, ["client_key", "folder"], spread_by="generation")
         loaded = materialize(limited.where(F.col("generation") <= F.col("reached")))
-        digests = digest(narrow_to(self.objects, loaded), [table.extract for table in GOLD_TABLES], versions=loaded)
+        if digests is None:
+            digests = digest(narrow_to(self.objects, loaded), [table.extract for table in GOLD_TABLES], versions=loaded)
+        else:
+            digests = materialize(digests.drop("rejected_body").join(loaded, list(VERSION_KEY), "left_semi"))
         store_digests(digests, self.gold)
         self.cursor.upsert(cursor)
 

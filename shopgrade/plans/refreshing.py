@@ -24,12 +24,12 @@ from shopgrade.storage.table import KeyedTable
 _FAULTY_DAYS = date(2025, 6, 16), date(2025, 6, 27)
 
 
-def _adopted(portfolio: Portfolio) -> Refresh:
+def _adopted(portfolio: Portfolio, digests: DataFrame | None = None) -> Refresh:
     """A refresh whose gold tables hold exactly what the portfolio's cursor says was loaded."""
     paths = [f"{portfolio.workspace}/{name}" for name in ("gold", "cursor", "scores")]
     refresh = Refresh(portfolio.objects, *paths, OPTIONS, portfolio.path("ga_daily"))
     refresh.gold.create(monthly=True)
-    refresh.adopt(portfolio.table("snapshot_cursor"))
+    refresh.adopt(portfolio.table("snapshot_cursor"), digests)
     return refresh
 
 
@@ -67,9 +67,9 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit refreshed gold tables against a full rebuild, to show what the versions that were never loaded change."""
     portfolio = Portfolio(spark, data_dir)
-    refresh = _adopted(portfolio)
+    rebuilt, digests = Portfolio(spark, data_dir).load_gold(GOLD_TABLES, monthly=True)
+    refresh = _adopted(portfolio, digests)
     refresh.load_changes()
-    rebuilt, _ = Portfolio(spark, data_dir).load_gold(GOLD_TABLES, monthly=True)
     report_path = f"{portfolio.workspace}/drift"
     return audit_drift(refresh.gold, rebuilt, portfolio.clients, report_path, OPTIONS, portfolio.path("ga_daily"))
 
