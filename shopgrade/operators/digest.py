@@ -1,8 +1,9 @@
-"""One pass over snapshot bodies that parses, validates and summarises each of them where it is read.
+"""One pass over snapshot bodies that parses, validates and summarises each of them.
 
 The result, a *digest*, has one row for each delivered snapshot: its version, the `reason` for rejecting it, if any,
-and one array column for each extract. Later steps see only the small digests. Only large bodies cross a shuffle: they
-are cut into pieces for many tasks, and those go through the same readers, checks and summaries as whole documents.
+and one array column for each extract. Later steps see only the small digests. Bodies are parsed where they are read,
+unless that would leave cores idle. Large ones are cut into pieces for many tasks, and those go through the same
+readers, checks and summaries as whole documents.
 """
 
 from collections.abc import Sequence
@@ -19,7 +20,7 @@ from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Extract, Platform
 from shopgrade.session import split_bytes
 from shopgrade.sources.listing import FILE_ID, file_ids, in_files, input_files
-from shopgrade.sources.snapshots import VERSION_KEY, narrow_to, select_snapshots, spread_for_parsing, with_bodies
+from shopgrade.sources.snapshots import VERSION_KEY, balanced_for_parsing, narrow_to, select_snapshots, with_bodies
 from shopgrade.storage.scratch import materialize
 
 _PIECES_PER_SPLIT = 8
@@ -69,8 +70,8 @@ def _summarised(contents: DataFrame, extracts: Sequence[Extract], platforms: Seq
 
 def _digest_whole(snapshots: DataFrame, extracts: Sequence[Extract], platforms: Sequence[Platform]) -> DataFrame:
     uncut = {"is_document": F.isnotnull("document"), CUT_LISTS: F.lit(None).cast("map<string, array<variant>>")}
-    documents = evaluate_once(spread_for_parsing(snapshots), document=parse_document(F.col("body"))).withColumns(uncut)
-    digests = _summarised(_with_contents(documents, platforms), extracts, platforms)
+    documents = evaluate_once(balanced_for_parsing(snapshots), document=parse_document(F.col("body")))
+    digests = _summarised(_with_contents(documents.withColumns(uncut), platforms), extracts, platforms)
     return digests.withColumn("rejected_body", F.when(~is_accepted(), F.col("body")))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 SPLIT_BYTES = "spark.shopgrade.parsing.splitBytes"
 
 # If set, bodies are shuffled into this many tasks before they are parsed. That suits a table with too few row groups
-# to keep the cores busy. If unset, each body is parsed where it is read.
+# to keep the cores busy. If unset, loads shuffle them only where a few tasks would have to parse most.
 PARSING_TASKS = "spark.shopgrade.parsing.tasks"
 
 _MOST_SPLIT_BYTES = 2**24

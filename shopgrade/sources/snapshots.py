@@ -21,6 +21,11 @@ from shopgrade.sources.listing import FILE_ID, file_ids, in_files, with_content
 SNAPSHOT_FILE_NAME = "snapshot-latest.json"
 VERSION_KEY = ("client_key", "folder", "generation")
 
+_PARSING_TASKS_PER_CORE = 3
+
+# A task parses this many ordinary bodies in a few seconds, which no shuffle would shorten.
+_FEW_BODIES = 4_000
+
 
 def select_snapshots(objects: DataFrame, platforms: Sequence[Platform] = PLATFORMS) -> DataFrame:
     """Keep the versions that are snapshots of `platforms`, and add the `platform` of each."""
@@ -61,6 +66,23 @@ def spread_for_parsing(versions: DataFrame) -> DataFrame:
     return versions.repartition(int(tasks), *VERSION_KEY) if tasks else versions
 
 
+def balanced_for_parsing(versions: DataFrame) -> DataFrame:
+    """Deal versions out evenly if one task would have more than half a core's share, unless `PARSING_TASKS` is set.
+
+    Stores grow in the order of uploads, so the versions that one run wants tend to lie in a few files. Moving a body
+    costs far less than parsing it, and none is read to count them.
+    """
+    spark = versions.sparkSession
+    if spark.conf.get(PARSING_TASKS, None):
+        return spread_for_parsing(versions)
+    loads = versions.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    total, most = loads.agg(F.sum("count"), F.max("count")).first()
+    cores = spark.sparkContext.defaultParallelism
+    if not total or most <= max(_FEW_BODIES, total / cores / 2):
+        return versions
+    return versions.repartition(_PARSING_TASKS_PER_CORE * cores)
+
+
 def is_preferred_folder() -> Column:
     """Whether a snapshot lies in its platform's preferred folder, and not under an alias."""
     return F.col("folder").isin(*[platform.folders[0] for platform in PLATFORMS])

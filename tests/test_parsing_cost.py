@@ -1,8 +1,28 @@
 """Parsing is most of a load's work, so it is neither repeated nor left to a few tasks."""
 
+import pytest
+
+from shopgrade.operators.digest import digest
 from shopgrade.plans.refreshing import refresh_drift_audit
+from shopgrade.sources.snapshots import narrow_to
+from shopgrade.sources.tables import read_object_table
 from tests.examples import sale
-from tests.helpers import snapshot, values_of, write_tables
+from tests.helpers import snapshot, values_of, write_file, write_tables
+
+UPLOADS = 6_000
+
+
+@pytest.fixture
+def daily_files(spark, tmp_path):
+    """A store with one file for each of two days' uploads."""
+    for day in (1, 2):
+        uploads = [snapshot("ga", {}, f"c{number}", day, f"2024-03-0{day}") for number in range(UPLOADS)]
+        write_file(tmp_path / "objects", day, uploads)
+    return read_object_table(spark, str(tmp_path / "objects"))
+
+
+def rows_by_task(digests):
+    return [count for _, count in values_of(digests.selectExpr("input_file_name() AS file").groupBy("file").count())]
 
 
 def test_an_audit_parses_the_adopted_history_once(spark, tmp_path, rows_read):
@@ -14,3 +34,8 @@ def test_an_audit_parses_the_adopted_history_once(spark, tmp_path, rows_read):
     folder = write_tables(tmp_path, snapshot_objects=months, snapshot_cursor=cursor, ga_daily=[])
     assert rows_read(audit, f"{folder}/snapshot_objects", "body") == len(months)
     assert results == [(6, 0, 0)]
+
+
+def test_changed_versions_in_one_file_are_parsed_by_all_cores(spark, daily_files):
+    counts = rows_by_task(digest(narrow_to(daily_files, daily_files.where("generation = 2"))))
+    assert sum(counts) == UPLOADS and max(counts) < UPLOADS / spark.sparkContext.defaultParallelism
