@@ -19,6 +19,9 @@ _ARRIVAL_COLUMNS = {
     "video_records": "fetched_at",
 }
 
+# A span of arrivals lands in few files, and only one task can read a row group.
+_ROW_GROUP_BYTES = 2**20
+
 
 def _in_arrival_order(name: str, rows: DataFrame, parts: int) -> list[DataFrame]:
     """Cut a table into parts of about equal size, the earliest arrivals first. Every row is in exactly one."""
@@ -38,6 +41,6 @@ def replay(job: StreamJob, tables: Mapping[str, DataFrame], batches: int = 3) ->
     parts = {name: _in_arrival_order(name, rows, batches) for name, rows in tables.items()}
     for number in range(batches):
         for name, folder in landing.items():
-            parts[name][number].write.mode("append").parquet(folder)
+            parts[name][number].write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         job.start(*[read_stream(job.spark, name, folder) for name, folder in landing.items()]).awaitTermination()
     return job.result()

@@ -1,11 +1,14 @@
 """Parsing is most of a load's work, so it is neither repeated nor left to a few tasks."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopgrade.operators.digest import digest
 from shopgrade.plans.refreshing import refresh_drift_audit
 from shopgrade.sources.snapshots import narrow_to
 from shopgrade.sources.tables import read_object_table
+from shopgrade.streaming.replay import replay
+from shopgrade.streaming.snapshots import UploadSessions
 from tests.examples import sale
 from tests.helpers import snapshot, values_of, write_file, write_tables
 
@@ -39,3 +42,13 @@ def test_an_audit_parses_the_adopted_history_once(spark, tmp_path, rows_read):
 def test_changed_versions_in_one_file_are_parsed_by_all_cores(spark, daily_files):
     counts = rows_by_task(digest(narrow_to(daily_files, daily_files.where("generation = 2"))))
     assert sum(counts) == UPLOADS and max(counts) < UPLOADS / spark.sparkContext.defaultParallelism
+
+
+def test_a_replayed_batch_lands_in_row_groups_for_many_tasks(spark, tmp_path, daily_files):
+    # The bodies are made up for the test, as text that doesn't compress.
+    noise = "array_join(transform(sequence(1, 16), n -> sha2(concat(client_key, generation, n), 256)), '') AS body"
+    job = UploadSessions(spark, str(tmp_path / "job"))
+    replay(job, {"snapshot_objects": daily_files.selectExpr("* EXCEPT (body)", noise)}, batches=2)
+    files = map(pq.read_metadata, tmp_path.glob("job/landing/*/*.parquet"))
+    counts = [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
+    assert sum(counts) == 2 * UPLOADS and max(counts) < UPLOADS / 3
