@@ -72,8 +72,8 @@ def is_array(parent: Column, path: str = "$") -> Column:
 
 
 def has_elements(parent: Column, path: str = "$") -> Column:
-    """Whether there is a JSON array with at least one element at a path."""
-    return F.isnotnull(value_at(parent, f"{path}[0]"))
+    """Whether there is a JSON array with at least one element at a path. An object is seen there without a copy."""
+    return is_object(parent, f"{path}[0]") | F.isnotnull(value_at(parent, f"{path}[0]"))
 
 
 def truthy(value: Column) -> Column:

@@ -3,6 +3,8 @@
 import pyarrow.parquet as pq
 import pytest
 
+from shopgrade.gold import WEB_MONTHLY, StoredGold
+from shopgrade.jobs.transform import load_snapshots
 from shopgrade.operators.digest import digest
 from shopgrade.plans.refreshing import refresh_drift_audit
 from shopgrade.sources.snapshots import narrow_to
@@ -52,3 +54,9 @@ def test_a_replayed_batch_lands_in_row_groups_for_many_tasks(spark, tmp_path, da
     files = map(pq.read_metadata, tmp_path.glob("job/landing/*/*.parquet"))
     counts = [file.row_group(number).num_rows for file in files for number in range(file.num_row_groups)]
     assert sum(counts) == 2 * UPLOADS and max(counts) < UPLOADS / 3
+
+
+def test_a_load_of_the_latest_uploads_keeps_all_cores_busy(spark, tmp_path, daily_files):
+    latest = daily_files.where("updated_at >= TIMESTAMP '2024-03-02 00:00:00Z'")
+    counts = rows_by_task(load_snapshots(latest, StoredGold(spark, str(tmp_path / "gold")), [WEB_MONTHLY]))
+    assert sum(counts) == UPLOADS and max(counts) < UPLOADS / spark.sparkContext.defaultParallelism
