@@ -26,9 +26,14 @@ def unmarked(text: Column) -> Column:
     return F.regexp_replace(text, f"(\")'({_STRING_CONTENT}\")|\"([^']++)'\"", "$1$2$3")
 
 
+def parse_any(text: Column) -> Column:
+    """Valid JSON text as a VARIANT. The faster parser gives way to the other for very long strings."""
+    return let(text, lambda own: F.coalesce(F.try_parse_json(own), F.from_json(own, "variant", _ANY_LENGTH)))
+
+
 def parse_marked(text: Column) -> Column:
-    """The VARIANT that marked text stands for. The faster parser gives way to the other for very long strings."""
-    return let(unmarked(text), lambda own: F.coalesce(F.try_parse_json(own), F.from_json(own, "variant", _ANY_LENGTH)))
+    """The VARIANT that marked text stands for."""
+    return parse_any(unmarked(text))
 
 
 def as_text(child: Column) -> Column:

@@ -7,11 +7,12 @@ readers, checks and summaries as whole documents.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopgrade.functions.arrays import let, record
 from shopgrade.functions.numbers import or_zero
 from shopgrade.functions.variants import CUT_LISTS, parse_document
 from shopgrade.operators.relational import evaluate_once, latest_by, salted_join, union_all
@@ -40,11 +41,13 @@ def _content(platform: Platform) -> Column:
     return F.when((F.col("platform") == platform.code) & document.isNotNull(), platform.read(document))
 
 
+def _fault(platform: Platform, content: Column) -> Column:
+    return F.when(content.isNull(), "bad_shape").otherwise(platform.check(content))
+
+
 @cache
 def _reason(platform: Platform) -> Column:
-    content = F.col(_content_column(platform))
-    reason = F.when(content.isNull(), "bad_shape").otherwise(platform.check(content))
-    return F.when(F.col("platform") == platform.code, reason)
+    return F.when(F.col("platform") == platform.code, _fault(platform, F.col(_content_column(platform))))
 
 
 @cache
@@ -75,15 +78,34 @@ def _digest_whole(snapshots: DataFrame, extracts: Sequence[Extract], platforms:
     return digests.withColumn("rejected_body", F.when(~is_accepted(), F.col("body")))
 
 
-def _digest_in_pieces(snapshots: DataFrame, extracts: Sequence[Extract], platforms: Sequence[Platform]) -> DataFrame:
+def _digest_joined(
+    pieces: DataFrame, keys: Sequence[str], extracts: Sequence[Extract], platform: Platform
+) -> DataFrame:
+    """Each platform gets tasks of its own, since an expression holds on to the last content that it saw."""
+    own = [extract for extract in extracts if extract.platform == platform]
+
+    def summarise(content: Column) -> Column:
+        def with_rows(reason: Column) -> Column:
+            rows = {extract.name: F.when(reason.isNull(), extract.rows(content)) for extract in own}
+            return record(reason=reason, **rows)
+
+        return let(_fault(platform, content), with_rows)
+
+    contents = _with_contents(pieces.where(F.col("is_document") & (F.col("platform") == platform.code)), [platform])
+    return join_pieces(contents, keys, _content_column(platform), summarise)
+
+
+def _digest_in_pieces(
+    snapshots: DataFrame, extracts: Sequence[Extract], platforms: Sequence[Platform], largest: int
+) -> DataFrame:
     """Bodies are left behind once they are cut, and read again only if any is rejected."""
     snapshots = snapshots.withColumn("_body_hash", F.xxhash64("body"))
     keys = [name for name in snapshots.columns if name != "body"]
-    pieces = split_documents(snapshots, platforms, split_bytes(snapshots.sparkSession) // _PIECES_PER_SPLIT)
-    columns = [_content_column(platform) for platform in platforms]
-    contents = join_pieces(_with_contents(pieces, platforms), [*keys, "is_document"], columns)
-    digests = _summarised(contents, extracts, platforms)
-    digests = materialize(digests.select(*keys, "reason", *[extract.name for extract in extracts]))
+    pieces = split_documents(snapshots, platforms, split_bytes(snapshots.sparkSession) // _PIECES_PER_SPLIT, largest)
+    is_read = F.col("is_document") & F.col("platform").isin([platform.code for platform in platforms])
+    unread = pieces.select(*keys, "is_document").where(~is_read.eqNullSafe(True))
+    unread = unread.select(*keys, F.when(~F.col("is_document"), "bad_json").alias("reason"))
+    digests = materialize(union_all([*map(partial(_digest_joined, pieces, keys, extracts), platforms), unread]))
     rejected = digests.where(~is_accepted()).select(*keys)
     bodies = narrow_to(snapshots, rejected, ["_body_hash"]).select("_body_hash", F.col("body").alias("rejected_body"))
     return digests.join(latest_by(bodies, ["_body_hash"], "_body_hash").hint("merge"), "_body_hash", "left")
@@ -130,10 +152,10 @@ def digest_bodies(
     digests = stored(_digest_whole(sized.withColumn("body", F.when(~is_large, F.col("body"))), extracts, platforms))
     passed_over = digests.where(is_large)
     if not passed_over.isEmpty():
-        codes = passed_over.agg(F.collect_set("platform")).first()[0]
+        codes, largest = passed_over.agg(F.collect_set("platform"), F.max("n_bytes")).first()
         needed = [platform for platform in platforms if platform.code in codes] or platforms[:1]
         large = (sized.where(in_files(file_ids(passed_over))) if located else sized).where(is_large)
-        in_pieces = _digest_in_pieces(large, [extract for extract in extracts if extract.platform in needed], needed)
+        in_pieces = _digest_in_pieces(large, [own for own in extracts if own.platform in needed], needed, largest)
         digests = union_all([digests.where(~is_large), stored(in_pieces)])
     return digests.drop(*located)
 

@@ -1,125 +1,177 @@
 """Cutting large documents into pieces that many tasks can parse, whatever their platform.
 
 A document becomes an *outline*, in which a stub stands for each list, and runs of those lists' elements. A *piece* is
-the outline with one run of each list. A platform reads a piece just as it reads a whole document, since the stubs keep
+the outline with one run of one list. A platform reads a piece just as it reads a whole document, since the stubs keep
 every list as truthy as it was. An element that is too long is cut in the same way, and its lists stay in its piece.
 Keys that the platform's layout doesn't name are skipped, however much they hold.
+
+Each of Spark's JSON functions makes several copies of the text that it is given. So a document is streamed through the
+cutter in chunks, and those functions see only pieces.
 """
 
-from collections.abc import Sequence
-from functools import cache
+import json
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shopgrade.functions import json_text
 from shopgrade.functions.arrays import has_null, let, record
-from shopgrade.functions.variants import CUT_LISTS, STUB_KEY, is_document
+from shopgrade.functions.json_reader import JsonReader, utf16
+from shopgrade.functions.json_text import parse_any
+from shopgrade.functions.variants import CUT_LISTS, STUB_KEY
 from shopgrade.operators.relational import evaluate_once
 from shopgrade.platforms.base import Platform
 from shopgrade.platforms.layout import Layout, ListOf, MapOf, Value, containers
-from shopgrade.session import shuffle_partitions
-
-_RUNS_TYPE = "array<struct<piece: int, name: string, elements: array<string>>>"
-
-# No falsy value is longer than this: the longest is a zero with as many digits as the parser allows.
-_LONGEST_FALSY = 2000
-
-
-def _uncut(text: Column) -> Column:
-    return record(text=text, runs=F.array().cast(_RUNS_TYPE))
-
-
-def _cut_object(text: Column, layout: dict[str, Layout], name: Column, piece_bytes: int, nested: bool) -> Column:
-    inner = [key for key, own in layout.items() if not isinstance(own, Value)]
-
-    def cut_members(found: Column) -> Column:
-        def assembled(parts: Column) -> Column:
-            texts = {key: json_text.as_text(found[key]) for key in layout if key not in inner}
-            texts |= {key: parts[place]["text"] for place, key in enumerate(inner)}
-            return record(text=json_text.object_text(texts), runs=F.flatten(parts["runs"]))
-
-        cuts = [_cut(found[key], layout[key], F.concat(name, F.lit(f".{key}")), piece_bytes, nested) for key in inner]
-        return let(F.array(*cuts, _uncut(F.lit(""))), assembled)
-
-    return let(json_text.members(text, layout), cut_members)
-
+from shopgrade.session import arrow_batches_within, tasks_that_fit
+from shopgrade.storage.scratch import materialize
+from shopgrade.storage.tasks import ship_library
 
-def _cut_list(text: Column, layout: ListOf | MapOf, name: Column, piece_bytes: int, nested: bool) -> Column:
-    stub = json_text.object_text({STUB_KEY: F.concat(F.lit("\"'"), name, F.lit('"'))})
-    if isinstance(layout, ListOf):
-        listed, stub = json_text.elements(text), F.concat(F.lit("["), stub, F.lit("]"))
-    else:
-        listed = json_text.entries(text)["value"]
+_CHUNK_BYTES = 2**18
+_BATCH_BYTES = 2**22
+_FILE_BYTES = 2**23
 
-    def cut_items(items: Column) -> Column:
-        count = F.size(items)
-        stride = count if nested else F.least(count, count / F.octet_length(text) * piece_bytes + 1).cast("int")
-
-        def runs_from(first: Column, piece: Column) -> Column:
-            def cut_item(item: Column, place: Column) -> Column:
-                return _cut(item, layout.item, F.concat_ws("/", name, first + place), piece_bytes, nested=True)
-
-            def runs(parts: Column) -> Column:
-                inner = F.transform(F.flatten(parts["runs"]), lambda run: run.withField("piece", piece))
-                return F.array_append(inner, record(piece=piece, name=name, elements=parts["text"]))
-
-            return let(F.transform(F.slice(items, first + 1, stride), cut_item), runs)
-
-        all_runs = F.flatten(F.transform(F.sequence(F.lit(0), count - 1, stride), runs_from))
-        return F.when(count > 0, record(text=stub, runs=all_runs)).otherwise(_uncut(text))
-
-    return let(listed, cut_items)
-
-
-def _cut(child: Column, layout: Layout, name: Column, piece_bytes: int, nested: bool) -> Column:
-    """The `text` that stands for a container in the outline, and the `runs` that were taken out of it."""
-    size, whole = F.octet_length(child), json_text.as_text(child)
-    # All that matters of a long value of the wrong type is that it is truthy.
-    result = _uncut(F.when(size > _LONGEST_FALSY, "true").otherwise(whole))
-    for bracket, option in containers(layout).items():
-        cut = _cut_object if isinstance(option, dict) else _cut_list
-        result = F.when(child.startswith(bracket), cut(child, option, name, piece_bytes, nested)).otherwise(result)
-    return F.when(size <= piece_bytes, _uncut(whole)).otherwise(result) if nested else result
-
-
-@cache
-def _cut_body(platforms: tuple[Platform, ...], piece_bytes: int) -> Column:
-    """All platforms share one marking, since each such expression keeps a buffer as large as its largest text."""
-
-    def cut(text: Column, platform: Platform) -> Column:
-        outline = _cut_object(text, platform.layout, F.lit("$"), piece_bytes, nested=False)
-        return F.when(F.col("platform") == platform.code, outline)
-
-    marked = json_text.marked(F.col("body"))
-    return let(marked, lambda text: F.coalesce(*[cut(text, own) for own in platforms], _uncut(F.lit(None))))
+# Before it is in chunks, Spark's scan and row buffers may take this many times a body's size.
+_HEAP_PER_BODY = 8
 
+# No falsy number or text is longer than this: the longest is a zero with as many digits as the parser allows.
+_LONGEST_FALSY = 2000
 
-def split_documents(snapshots: DataFrame, platforms: Sequence[Platform], piece_bytes: int) -> DataFrame:
-    """Replace each row's `body` by pieces of about `piece_bytes`, spread over all tasks. Equal rows are split once.
+_PIECE_COLUMNS = "_row bigint, piece int, outline binary, lists map<string, array<binary>>"
+_LISTS_TYPE = pa.map_(pa.string(), pa.list_(pa.binary()))
+
+# The runs of one piece by the name of their list. A run is a few JSON arrays, to be laid end to end.
+_Lists = dict[str, list[bytes]]
+
+
+class _Cut(NamedTuple):
+    """The `text` that stands for a value in the outline, and the runs that were taken out of it, piece by piece."""
+
+    text: bytes
+    pieces: Sequence[_Lists] = ()
+
+
+class _Cutter(NamedTuple):
+    """Cuts the values at a reader's place."""
+
+    reader: JsonReader
+    piece_bytes: int
+    stub_key: str
+
+    def document(self, layout: dict[str, Layout]) -> _Cut | None:
+        try:
+            cut = self._object(layout, "$") if self.reader.peek() == "{" else None
+        except ValueError:
+            return None
+        return None if self.reader.peek() else cut
+
+    def _value(self, layout: Layout, name: str) -> _Cut:
+        if isinstance(layout, Value):
+            return _Cut(self.reader.value())
+        if (option := containers(layout).get(self.reader.peek())) is None:
+            return _Cut(self.reader.take(_LONGEST_FALSY) or self._truth())
+        return self._object(option, name) if isinstance(option, dict) else self._list(option, name)
+
+    def _truth(self) -> bytes:
+        """All that matters of a long value of the wrong type is whether it is truthy."""
+        if self.reader.peek() == '"':
+            self.reader.skip()
+            return b"true"
+        text = b"[]" if self.reader.peek() == "[" else b"{}"
+        for _ in self.reader.children():
+            self.reader.skip()
+            text = b"true"
+        return text
+
+    def _object(self, layout: dict[str, Layout], name: str) -> _Cut:
+        members = {}
+        for key in self.reader.children():
+            if key in layout:
+                members[key] = self._value(layout[key], f"{name}.{key}")
+            else:
+                self.reader.skip()
+        text = b",".join(b'"%s":%s' % (key.encode(), cut.text) for key, cut in members.items())
+        return _Cut(b"{%s}" % text, [piece for cut in members.values() for piece in cut.pieces])
+
+    def _list(self, layout: ListOf | MapOf, name: str) -> _Cut:
+        items, reached = {}, self.reader.position
+        for place, key in enumerate(self.reader.children()):
+            whole = self.reader.take(self.piece_bytes, several=key is None)
+            cut = _Cut(whole) if whole else self._value(layout.item, f"{name}/{place}")
+            items[place if key is None else utf16(key)] = b"[%s]" % cut.text, cut.pieces, self.reader.position - reached
+            reached = self.reader.position
+
+        pieces, room = [], 0
+        for _, (text, inner, size) in sorted(items.items()):
+            if size > room:
+                pieces.append({name: []})
+                room = self.piece_bytes
+            room -= size
+            pieces[-1][name].append(text)
+            for inner_name, run in chain.from_iterable(lists.items() for lists in inner):
+                pieces[-1].setdefault(inner_name, []).extend(run)
+        stub = json.dumps({self.stub_key: name}).encode() if items else b""
+        return _Cut(b"[%s]" % stub if isinstance(layout, ListOf) else stub or b"{}", pieces)
+
+
+def _cut_rows(
+    layouts: dict[str, Layout], piece_bytes: int, stub_key: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn the chunks of each row, which arrive in order, into its pieces."""
+    chunks = (batch.slice(place, 1) for batch in batches for place in range(len(batch)))
+    for _, own in groupby(chunks, lambda chunk: chunk["_row"][0].as_py()):
+        first = next(own)
+        reader = JsonReader(chunk["chunk"][0].as_py() for chunk in chain([first], own))
+        cut = _Cutter(reader, piece_bytes, stub_key).document(layouts.get(first["platform"][0].as_py(), {}))
+        header, outline = first.drop_columns("chunk"), pa.array([cut and cut.text], pa.binary())
+        for number, lists in enumerate(cut and cut.pieces or [{}]):
+            piece = {"piece": pa.array([number], pa.int32()), "outline": outline}
+            piece["lists"] = pa.array([list(lists.items())], _LISTS_TYPE)
+            yield pa.record_batch([*header.columns, *piece.values()], [*header.column_names, *piece])
+
+
+def _chunks(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    content = F.coalesce(F.col("body").cast("binary"), F.lit(b""))
+    rows = snapshots.select(*keys, F.monotonically_increasing_id().alias("_row"), content.alias("_content"))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("_content"), F.lit(1)), F.lit(_CHUNK_BYTES))
+    chunk = F.substring("_content", F.col("_start"), _CHUNK_BYTES)
+    return rows.withColumn("_start", F.explode(starts)).select(*keys, "_row", chunk.alias("chunk"))
+
+
+def _elements(run: Column) -> Column:
+    return F.flatten(F.transform(run, lambda text: parse_any(text.cast("string")).cast("array<variant>")))
+
+
+def split_documents(
+    snapshots: DataFrame, platforms: Sequence[Platform], piece_bytes: int, largest: int = 0
+) -> DataFrame:
+    """Replace each row's `body` by pieces of about `piece_bytes`, spread over all tasks. Equal rows count once.
 
     A piece has its number `piece`, the outline as `document` and its runs in the column `CUT_LISTS`. A body that fails
-    `is_document` has a single piece without an outline.
+    `is_document` has a single piece without an outline. The cutting is done at once, into scratch space. If an
+    executor's heap can't hold a body of the `largest` size for each core, fewer tasks take the bodies in turn.
     """
-    keys = [name for name in snapshots.columns if name != "body"]
-
-    def with_outline(cut: Column) -> Column:
-        no_run = record(piece=F.lit(0), name=F.lit(""), elements=F.array().cast("array<string>"))
-        runs = F.concat(F.array(no_run), F.coalesce(cut["runs"], F.array()))
-        return F.transform(runs, lambda run: record(is_document=cut.isNotNull(), outline=cut["text"], run=run))
-
-    cut = F.when(is_document(F.col("body")), _cut_body(tuple(platforms), piece_bytes))
-    runs = snapshots.select(*keys, F.inline(let(cut, with_outline))).select("*", "run.*").drop("run")
-    parsed = F.transform_values("lists", lambda _, items: F.transform(items, json_text.parse_marked))
-    pieces = (
-        runs.repartition(shuffle_partitions(snapshots.sparkSession), *keys, "piece")
-        .dropDuplicates([*keys, "piece", "name"])
-        .groupBy(*keys, "piece", "is_document", "outline")
-        .agg(F.map_from_entries(F.collect_list(F.struct("name", "elements"))).alias("lists"))
-    )
-    document = json_text.parse_marked(F.col("outline"))
-    return evaluate_once(pieces, document=document, **{CUT_LISTS: parsed}).drop("outline", "lists")
+    spark, keys = snapshots.sparkSession, [name for name in snapshots.columns if name != "body"]
+    cut = partial(_cut_rows, {own.code: own.layout for own in platforms}, piece_bytes, STUB_KEY)
+    schema = StructType([*snapshots.select(*keys).schema, *StructType.fromDDL(_PIECE_COLUMNS)])
+    per_file = _FILE_BYTES // max(piece_bytes, 1)
+    chunks = _chunks(snapshots, keys)
+    if tasks := tasks_that_fit(spark, _HEAP_PER_BODY * largest):
+        chunks = chunks.coalesce(tasks)
+    ship_library(spark)
+    with arrow_batches_within(spark, _BATCH_BYTES):
+        pieces = chunks.mapInArrow(cut, schema).withColumn("is_document", F.isnotnull("outline"))
+        pieces = materialize(pieces, compression="zstd", maxRecordsPerFile=per_file)
+
+    distinct = materialize(pieces.groupBy(*keys).agg(F.min("_row").alias("_row")).select("_row"))
+    pieces = pieces.join(F.broadcast(distinct), "_row", "left_semi")
+    parsed = F.transform_values("lists", lambda _, run: _elements(run))
+    document = parse_any(F.col("outline").cast("string"))
+    return evaluate_once(pieces, document=document, **{CUT_LISTS: parsed}).drop("_row", "outline", "lists")
 
 
 def _joined(parts: Column, data_type: DataType) -> Column:
@@ -131,11 +183,14 @@ def _joined(parts: Column, data_type: DataType) -> Column:
     return parts[0]
 
 
-def join_pieces(pieces: DataFrame, keys: Sequence[str], contents: Sequence[str]) -> DataFrame:
-    """Put together the `contents` that were read from the pieces of each document.
+def join_pieces(
+    pieces: DataFrame, keys: Sequence[str], content: str, summarise: Callable[[Column], Column]
+) -> DataFrame:
+    """Put together the `content` that was read from the pieces of each document, and keep the fields of its summary.
 
-    Arrays are laid end to end. Everything else comes from the outline, and so is the same in every piece.
+    Arrays are laid end to end. Everything else comes from the outline, and so is the same in every piece. The whole
+    never becomes a column, which every later step would copy.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("piece", *contents)))
-    whole = let(in_order, lambda parts: _joined(parts, pieces.select(*contents).schema))
-    return pieces.groupBy(*keys).agg(F.array(whole).alias("whole")).select(*keys, F.inline("whole"))
+    in_order = F.sort_array(F.collect_list(F.struct("piece", content)))[content]
+    whole = let(in_order, lambda parts: _joined(parts, pieces.schema[content].dataType))
+    return pieces.groupBy(*keys).agg(F.array(let(whole, summarise)).alias("summary")).select(*keys, F.inline("summary"))

@@ -1,5 +1,9 @@
 """Spark session settings, and the library's own two."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import RLock
+
 from pyspark.sql import SparkSession
 
 # A body of more bytes than this is cut into pieces, of an eighth of that, which many tasks parse. The result is the
@@ -12,6 +16,8 @@ PARSING_TASKS = "spark.shopgrade.parsing.tasks"
 
 _MOST_SPLIT_BYTES = 2**24
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_LOCK = RLock()
 
 # The jobs build large expressions and run many short queries. These settings stop Spark from recording the Python call
 # site of every expression, and let generated code be reused from one query and one streaming batch to the next.
@@ -37,6 +43,30 @@ def split_bytes(spark: SparkSession) -> int:
     return min(int(spark.conf.get(SPLIT_BYTES, str(_MOST_SPLIT_BYTES))), _MOST_SPLIT_BYTES)
 
 
+def tasks_that_fit(spark: SparkSession, size: int) -> int | None:
+    """How many tasks that need `size` bytes fit in one executor's heap, at least 1; None if one fits for each core."""
+    context = spark.sparkContext._jsc.sc()
+    if context.isLocal():
+        heap = spark._jvm.Runtime.getRuntime().maxMemory()
+    else:
+        heap = context.getConf().getSizeAsMb("spark.executor.memory", "1g") * 2**20
+    executors = max(len(context.statusTracker().getExecutorInfos()) - 1, 1)
+    cores = int(spark.conf.get("spark.executor.cores", None) or context.defaultParallelism() // executors)
+    return None if size * cores <= heap else max(heap // size, 1)
+
+
+@contextmanager
+def arrow_batches_within(spark: SparkSession, size: int) -> Iterator[None]:
+    """Let the jobs in the block send rows to Python about `size` bytes at a time. Threads take turns."""
+    with _ARROW_BATCH_LOCK:
+        before = spark.conf.get(_ARROW_BATCH_BYTES, None)
+        spark.conf.set(_ARROW_BATCH_BYTES, str(size))
+        try:
+            yield
+        finally:
+            spark.conf.unset(_ARROW_BATCH_BYTES) if before is None else spark.conf.set(_ARROW_BATCH_BYTES, before)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs work best with, keeping every one that the session already has."""
     defaults = {

@@ -56,9 +56,9 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return _with_finite_doubles(spark.read.schema(SCHEMAS[name]).parquet(path))
 
 
-def read_object_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table of object versions as a snapshot store."""
-    return spark.read.schema(SCHEMAS["snapshot_objects"]).parquet(path).select("*", file_id())
+def read_object_table(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """Read a Parquet table of object versions as a snapshot store, or several that have no partition folders."""
+    return spark.read.schema(SCHEMAS["snapshot_objects"]).parquet(path, *more).select("*", file_id())
 
 
 def read_web_daily(spark: SparkSession, path: str | None) -> DataFrame | None:

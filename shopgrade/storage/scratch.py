@@ -57,13 +57,13 @@ def temporary_results() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **options: str | int) -> DataFrame:
     """Compute a DataFrame once and return it as a scan of the written result.
 
     Unlike a cache this survives the loss of executors, lets each reader prune columns, and gives the optimizer the
-    true size when it chooses a join strategy.
+    true size when it chooses a join strategy. The `options` are those of the Parquet writer.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.mode("append").options(**WITHOUT_SIDE_FILES).parquet(folder)
+    frame.write.mode("append").options(**WITHOUT_SIDE_FILES | options).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
