@@ -1,7 +1,8 @@
 """Whole files as rows, through Spark's own file source, and opening only some of the files behind a DataFrame.
 
 Spark keeps every file of a scan in the application's memory. So many files are listed and read in parts of a bounded
-size, each of which is written to scratch space and then forgotten.
+size, each of which is written to scratch space and then forgotten. Even so the application looks at each file. That
+is avoided on a mounted file system, where the tasks do it all unless there are only a few.
 """
 
 import gc
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopgrade.concurrency import run_together
+from shopgrade.sources import mounted
 from shopgrade.storage.location import WITHOUT_SIDE_FILES, FileStatus, Location
 from shopgrade.storage.scratch import materialize, scratch_folder, temporary_results
 
@@ -29,6 +31,9 @@ FILES_PER_PART = 20_000
 _FOLDERS_PER_PART = 2_500
 _PARTS_AT_ONCE = 3
 
+# So few files or folders aren't worth starting Python on the executors.
+_FEW = 100
+
 _LOOKUP_THREADS = 8
 _PATHS_PER_LOOKUP = 2_500
 
@@ -169,10 +174,12 @@ def _gathered(spark: SparkSession, parts: Sequence[Callable[[SparkSession], Data
 def list_files(spark: SparkSession, root: str, name: str) -> DataFrame:
     """List the files `<root>/*/*/<name>` without opening any: each one's full `path`, and when it was `modified`.
 
-    The root's own folders are listed here, and all below them by the executors. Spark passes over empty files, so
-    those are looked up afterwards.
+    Where Spark's file source is used, the root's own folders are listed here, and all below them by the executors. It
+    passes over empty files, so those are looked up afterwards.
     """
     location = Location(spark, root)
+    if mounted.is_mounted(location.qualified()) and mounted.has_more_folders(location.qualified(), _FEW):
+        return materialize(mounted.list_in_tasks(spark, location.qualified(), name))
     depth = location.qualified().rstrip("/").count("/") + 3
 
     def listed(folders: Sequence[str], session: SparkSession) -> DataFrame:
@@ -206,12 +213,24 @@ def with_content(entries: DataFrame, per_part: int = FILES_PER_PART, skip_delete
 
     Exactly these files are opened, at once, and a path without a scheme is sought on the default file system. Spark
     opens none whose name starts with a dot or an underscore, so such a file has a time but no content. A file that is
-    deleted while this runs is an error, unless `skip_deleted` is set: then its entry may be left out.
+    deleted while this runs may be an error, unless `skip_deleted` is set: then its entry may be left out.
     """
 
     def opened(part: str, session: SparkSession) -> DataFrame:
         return _part_with_content(session.read.schema(entries.schema).parquet(_literal(part)), skip_deleted)
 
-    dealt = materialize(entries.repartition(max(math.ceil(entries.count() / per_part), 1)))
-    parts = [partial(opened, part) for part in input_files(dealt)]
-    return _gathered(entries.sparkSession, parts).select("*", file_id())
+    def in_parts(own: DataFrame, count: int) -> DataFrame:
+        dealt = materialize(own.repartition(max(math.ceil(count / per_part), 1)))
+        return _gathered(spark, [partial(opened, part) for part in input_files(dealt)]).select("*", file_id())
+
+    def in_tasks(own: DataFrame, count: int) -> DataFrame:
+        dealt = own.repartition(max(math.ceil(count / per_part), mounted.file_tasks(spark)))
+        return materialize(mounted.read_in_tasks(dealt), **_SMALL_ROW_GROUPS).select("*", file_id())
+
+    spark = entries.sparkSession
+    on_mount = mounted.on_mount(spark)
+    total, direct = entries.agg(F.count("*"), F.count_if(on_mount)).first()
+    if direct <= _FEW:
+        return in_parts(entries, total)
+    files = in_tasks(entries.where(on_mount), direct)
+    return files if direct == total else files.unionByName(in_parts(entries.where(~on_mount), total - direct))
