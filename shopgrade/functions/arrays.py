@@ -5,6 +5,8 @@ equal results that later collapse on their own.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,14 +50,17 @@ def group_by(items: Column, *fields: str) -> Column:
 
     Nulls are equal to each other, and every group keeps its elements in their original order.
     """
+    # The keys are not wrapped in a struct of their own, for which Spark would build an ordering at every comparison.
+    keys = {f"key_{name}": name for name in fields}
 
     def decorate(item: Column, position: Column) -> Column:
-        key = F.struct(*[item[name].alias(name) for name in fields])
-        return F.struct(key.alias("key"), position.alias("position"), item.alias("item"))
+        return record(**{key: item[name] for key, name in keys.items()}, position=position, item=item)
 
     def split(ordered: Column) -> Column:
         def end_of_group(entry: Column, index: Column) -> Column:
-            return F.when(~entry["key"].eqNullSafe(F.get(ordered, index + 1)["key"]), index + 1)
+            following = F.get(ordered, index + 1)
+            changes = [~entry[key].eqNullSafe(following[key]) for key in keys]
+            return F.when(reduce(or_, changes, following.isNull()), index + 1)
 
         def group(ends: Column, index: Column) -> Column:
             start = F.coalesce(F.get(ends, index - 1), F.lit(0))

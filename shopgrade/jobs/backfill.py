@@ -1,5 +1,7 @@
 """Loading archived snapshot files from a list, wherever they lie."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +13,19 @@ from shopgrade.operators.digest import digest_bodies
 from shopgrade.operators.manifest import SOURCE_KEY
 from shopgrade.operators.relational import empty_frame, salted_join, union_all
 from shopgrade.platforms import PLATFORM_CODES, PLATFORMS
-from shopgrade.sources.listing import FILES_PER_PART, with_content
+from shopgrade.platforms.base import Extract
+from shopgrade.sources.listing import FILES_PER_PART, open_files
+from shopgrade.sources.mounted import file_tasks, read_in_tasks
 from shopgrade.storage.scratch import materialize
 
 # A longer list is read in several parts, which bounds what is collected and broadcast.
 _ENTRIES_PER_PART = FILES_PER_PART
 
 
-def _opened(entries: DataFrame) -> DataFrame:
-    """Read each listed file, and let its modification time stand in for what the list doesn't say about its version."""
+def _as_versions(files: DataFrame) -> DataFrame:
+    """Decode each file, and let its modification time stand in for what the list doesn't say about its version."""
     uploaded = F.coalesce("updated_at", F.timestamp_micros("modified"))
-    return with_content(entries, _ENTRIES_PER_PART).withColumns(
+    return files.withColumns(
         {
             "updated_at": uploaded,
             "generation": F.coalesce("generation", F.unix_micros(uploaded)),
@@ -31,6 +35,21 @@ def _opened(entries: DataFrame) -> DataFrame:
     )
 
 
+def _digested(entries: DataFrame, extracts: Sequence[Extract], carried: Sequence[str]) -> DataFrame:
+    """A task that reads files itself parses them as they come, so they are neither copied nor shuffled."""
+
+    def reopen(large: DataFrame) -> DataFrame:
+        own = entries.join(large.select("path"), "path", "left_semi")
+        return _as_versions(read_in_tasks(own.repartition(file_tasks(entries.sparkSession))))
+
+    streamed, copied = open_files(entries, _ENTRIES_PER_PART)
+    return union_all(
+        digest_bodies(_as_versions(own), extracts, PLATFORMS, keep_rejected_bodies=True, carried=carried, reopen=again)
+        for own, again in [(streamed, reopen), (copied, None)]
+        if own is not None
+    )
+
+
 def backfill(files: DataFrame, gold_path: str) -> DataFrame:
     """Load the listed files into the gold tables as `transform` would, and quarantine those that can't be loaded.
 
@@ -58,9 +77,7 @@ def backfill(files: DataFrame, gold_path: str) -> DataFrame:
     optional = empty_frame(files.sparkSession, "folder string, generation bigint, updated_at timestamp")
     platform = F.lower(strip(F.col("platform")))
     entries = materialize(union_all([files, optional]).withColumn("platform", platform).distinct())
-    carried = [*columns, "unread"]
-    digests = digest_bodies(_opened(entries), extracts, PLATFORMS, keep_rejected_bodies=True, carried=carried)
-    digests = digests.withColumn("reason", reason)
+    digests = _digested(entries, extracts, [*columns, "unread"]).withColumn("reason", reason)
     store_digests(digests, gold, tables)
 
     report = digests.select(

@@ -6,7 +6,7 @@ unless that would leave cores idle. Large ones are cut into pieces for many task
 readers, checks and summaries as whole documents.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,14 @@ from shopgrade.platforms import PLATFORMS
 from shopgrade.platforms.base import Extract, Platform
 from shopgrade.session import split_bytes
 from shopgrade.sources.listing import FILE_ID, file_ids, in_files, input_files
-from shopgrade.sources.snapshots import VERSION_KEY, balanced_for_parsing, narrow_to, select_snapshots, with_bodies
+from shopgrade.sources.snapshots import (
+    VERSION_KEY,
+    balanced_for_parsing,
+    narrow_to,
+    select_snapshots,
+    spread_for_parsing,
+    with_bodies,
+)
 from shopgrade.storage.scratch import materialize
 
 _PIECES_PER_SPLIT = 8
@@ -73,7 +80,7 @@ def _summarised(contents: DataFrame, extracts: Sequence[Extract], platforms: Seq
 
 def _digest_whole(snapshots: DataFrame, extracts: Sequence[Extract], platforms: Sequence[Platform]) -> DataFrame:
     uncut = {"is_document": F.isnotnull("document"), CUT_LISTS: F.lit(None).cast("map<string, array<variant>>")}
-    documents = evaluate_once(balanced_for_parsing(snapshots), document=parse_document(F.col("body")))
+    documents = evaluate_once(snapshots, document=parse_document(F.col("body")))
     digests = _summarised(_with_contents(documents.withColumns(uncut), platforms), extracts, platforms)
     return digests.withColumn("rejected_body", F.when(~is_accepted(), F.col("body")))
 
@@ -136,8 +143,13 @@ def digest_bodies(
     keep_rejected_bodies: bool = False,
     carried: Sequence[str] = (),
     versions: DataFrame | None = None,
+    reopen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Like `digest`, for versions that have their `platform` already. The `carried` columns are kept."""
+    """Like `digest`, for versions that have their `platform` already. The `carried` columns are kept.
+
+    With `reopen`, the snapshots are taken to be dealt out evenly, and are computed only once. It gets the digests of
+    those that are too large to be parsed whole, and gives those snapshots again.
+    """
     located = [FILE_ID] if FILE_ID in snapshots.columns else []
     header = list(dict.fromkeys([*VERSION_KEY, "platform", "updated_at", "n_bytes", *carried, *located]))
     rejected_body = ["rejected_body"] if keep_rejected_bodies else []
@@ -147,14 +159,21 @@ def digest_bodies(
         digests = digests.select(*header, "reason", *outputs, *rejected_body)
         return materialize(digests if versions is None else digests.join(versions, list(VERSION_KEY), "left_semi"))
 
-    sized = snapshots.withColumn("n_bytes", or_zero(F.octet_length("body"))).select(*header, "body")
+    def with_sizes(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("n_bytes", or_zero(F.octet_length("body"))).select(*header, "body")
+
+    sized, deal = with_sizes(snapshots), spread_for_parsing if reopen else balanced_for_parsing
     is_large = F.col("n_bytes") > split_bytes(snapshots.sparkSession)
-    digests = stored(_digest_whole(sized.withColumn("body", F.when(~is_large, F.col("body"))), extracts, platforms))
+    small = deal(sized.withColumn("body", F.when(~is_large, F.col("body"))))
+    digests = stored(_digest_whole(small, extracts, platforms))
     passed_over = digests.where(is_large)
     if not passed_over.isEmpty():
         codes, largest = passed_over.agg(F.collect_set("platform"), F.max("n_bytes")).first()
         needed = [platform for platform in platforms if platform.code in codes] or platforms[:1]
-        large = (sized.where(in_files(file_ids(passed_over))) if located else sized).where(is_large)
+        if reopen:
+            large = with_sizes(reopen(passed_over))
+        else:
+            large = (sized.where(in_files(file_ids(passed_over))) if located else sized).where(is_large)
         in_pieces = _digest_in_pieces(large, [own for own in extracts if own.platform in needed], needed, largest)
         digests = union_all([digests.where(~is_large), stored(in_pieces)])
     return digests.drop(*located)

@@ -208,12 +208,13 @@ def _part_with_content(entries: DataFrame, skip_deleted: bool) -> DataFrame:
     return result.drop("address", "length")
 
 
-def with_content(entries: DataFrame, per_part: int = FILES_PER_PART, skip_deleted: bool = False) -> DataFrame:
-    """Add when the file at each entry's `path` was `modified`, and its `content`; nulls where there is no file.
+def open_files(
+    entries: DataFrame, per_part: int = FILES_PER_PART, skip_deleted: bool = False
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The rows of `with_content` in two groups, one of which may be None.
 
-    Exactly these files are opened, at once, and a path without a scheme is sought on the default file system. Spark
-    opens none whose name starts with a dot or an underscore, so such a file has a time but no content. A file that is
-    deleted while this runs may be an error, unless `skip_deleted` is set: then its entry may be left out.
+    The files of the first are dealt out evenly, and the tasks read them anew whenever those rows are computed. Those of
+    the second have been copied to scratch space.
     """
 
     def opened(part: str, session: SparkSession) -> DataFrame:
@@ -224,13 +225,26 @@ def with_content(entries: DataFrame, per_part: int = FILES_PER_PART, skip_delete
         return _gathered(spark, [partial(opened, part) for part in input_files(dealt)]).select("*", file_id())
 
     def in_tasks(own: DataFrame, count: int) -> DataFrame:
-        dealt = own.repartition(max(math.ceil(count / per_part), mounted.file_tasks(spark)))
-        return materialize(mounted.read_in_tasks(dealt), **_SMALL_ROW_GROUPS).select("*", file_id())
+        return mounted.read_in_tasks(own.repartition(max(math.ceil(count / per_part), mounted.file_tasks(spark))))
 
     spark = entries.sparkSession
     on_mount = mounted.on_mount(spark)
     total, direct = entries.agg(F.count("*"), F.count_if(on_mount)).first()
     if direct <= _FEW:
-        return in_parts(entries, total)
-    files = in_tasks(entries.where(on_mount), direct)
-    return files if direct == total else files.unionByName(in_parts(entries.where(~on_mount), total - direct))
+        return None, in_parts(entries, total)
+    copied = None if direct == total else in_parts(entries.where(~on_mount), total - direct)
+    return in_tasks(entries.where(on_mount), direct), copied
+
+
+def with_content(entries: DataFrame, per_part: int = FILES_PER_PART, skip_deleted: bool = False) -> DataFrame:
+    """Add when the file at each entry's `path` was `modified`, and its `content`; nulls where there is no file.
+
+    Exactly these files are opened, at once, and a path without a scheme is sought on the default file system. Spark
+    opens none whose name starts with a dot or an underscore, so such a file has a time but no content. A file that is
+    deleted while this runs may be an error, unless `skip_deleted` is set: then its entry may be left out.
+    """
+    streamed, copied = open_files(entries, per_part, skip_deleted)
+    if streamed is None:
+        return copied
+    files = materialize(streamed, **_SMALL_ROW_GROUPS).select("*", file_id())
+    return files if copied is None else files.unionByName(copied)

@@ -1,9 +1,14 @@
 """The tasks read a long list of files on a mounted file system, and get what Spark's own file source gets."""
 
+import json
+
 import pytest
 
+from shopgrade.gold import SALES_MONTHLY, StoredGold
 from shopgrade.jobs.backfill import backfill
+from shopgrade.session import SPLIT_BYTES
 from shopgrade.sources import listing
+from tests.examples import sale
 from tests.helpers import frame, values_of
 
 NAMES = [f"f{number:03}" for number in range(150)]
@@ -25,6 +30,32 @@ def test_no_entry_of_a_long_list_passes_through_the_application(spark, tmp_path,
     assert values_of(report.groupBy("status").count()) == [("loaded", 150), ("not_found", 1)]
 
 
+def test_files_are_read_once_and_parsed_by_the_task_that_reads_them(spark, tmp_path, archive, plans):
+    entries = [(f"{archive}/{name}", name, "ga") for name in NAMES]
+    report = backfill(frame(spark, "path string, client_key string, platform string", entries), f"{tmp_path}/gold")
+    assert values_of(report.groupBy("status").count()) == [("loaded", 150)]
+    (after_reading,) = [plan.partition("MapInArrow")[0] for plan in plans if "MapInArrow" in plan]
+    assert "ga_content" in after_reading and "Exchange" not in after_reading
+
+
+def test_large_files_of_a_mixed_list_are_loaded_or_quarantined_whole(spark, tmp_path, archive, mount, setting):
+    setting(SPLIT_BYTES, 1000)
+    orders = json.dumps({"ventas": sale("2024-01-10", 2)["ventas"] * 50})
+    # The cut-off file is made up for the test.
+    contents = {"large": orders, "cut": orders[:-1]}
+    for name, content in contents.items():
+        (archive / name).write_text(content)
+    roots = {"near": archive, "far": f"{mount}/archive"}
+    entries = [(f"{archive}/{name}", name, "ga") for name in NAMES] + [(f"{archive}/large", "other", "fax")]
+    entries += [(f"{root}/{name}", client, "tn") for client, root in roots.items() for name in contents]
+    gold = StoredGold(spark, f"{tmp_path}/gold")
+    report = backfill(frame(spark, "path string, client_key string, platform string", entries), gold.path)
+    assert values_of(report.groupBy("status").count()) == [("bad_json", 2), ("loaded", 152), ("unknown_platform", 1)]
+    assert values_of(gold.read(SALES_MONTHLY), "client_key", "gross_revenue") == [("far", 100), ("near", 100)]
+    set_aside = [(client, "bad_json", orders[:-1]) for client in sorted(roots)] + [("other", "unknown_platform", None)]
+    assert values_of(gold.quarantine().read(), "client_key", "reason", "body") == set_aside
+
+
 def test_odd_entries_of_a_mixed_list_are_read_as_in_any_other_store(spark, archive, mount):
     contents = {"empty": b"", "_hidden": b"1", ".empty": b"", "_k=v": b"2", "a b+%41,ñ*{x}": b"\xff"}
     for name, content in contents.items():
